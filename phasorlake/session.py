@@ -1,0 +1,9 @@
+"""A Spark session for the command line. The library itself works with any session."""
+
+from pyspark.sql import SparkSession
+
+
+def get_session(app_name: str = "phasorlake") -> SparkSession:
+    """The session that ``spark-submit`` describes, showing times in UTC."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
