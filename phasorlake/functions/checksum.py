@@ -5,6 +5,7 @@ from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -24,13 +25,16 @@ _POWERS = np.fromiter(
 )
 
 
-@F.arrow_udf(IntegerType())
-def crc16(data: pa.Array) -> pa.Array:
-    """The CRC of each value. Bytes that end with their own CRC give 0."""
+def _crc16(data: pa.Array) -> pa.Array:
     values = data.fill_null(b"").to_numpy(zero_copy_only=False)
     return pa.array(np.fromiter(map(crc_hqx, values, repeat(INITIAL)), np.int32, len(values)))
 
 
+def crc16(data: Column | str) -> Column:
+    """The CRC of a binary column, in Arrow batches. Bytes that end with their own CRC give 0."""
+    return F.arrow_udf(_crc16, IntegerType())(data)
+
+
 def spans_pass_crc(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each ``data[start:end]`` ends with its own CRC, reading ``data`` only once.
 

@@ -27,6 +27,12 @@ def is_usable(polar: Column) -> Column:
     return is_finite(polar["magnitude"]) & is_finite(polar["angle_rad"])
 
 
+def has_three_phases(phasors: str) -> Column:
+    """Whether phases A, B and C are all there and usable."""
+    a, b, c = (is_usable(phase(phasors, index)) for index in range(3))
+    return a & b & c
+
+
 def wrapped_degrees(radians: Column) -> Column:
     """An angle in degrees, brought by whole turns above -180 and up to 180."""
     angle = F.degrees(radians) % 360.0
@@ -71,6 +77,13 @@ class Complex:
             self.re * other.re - self.im * other.im, self.re * other.im + self.im * other.re
         )
 
+    def __truediv__(self, other: "Complex") -> "Complex":
+        return (self * other.conjugate()).scaled(F.try_divide(F.lit(1), F.pow(other.modulus(), 2)))
+
+    def scaled(self, factor: Column) -> "Complex":
+        """The product with a real number."""
+        return Complex(self.re * factor, self.im * factor)
+
     def conjugate(self) -> "Complex":
         """The mirror image in the real axis."""
         return Complex(self.re, -self.im)

@@ -29,6 +29,7 @@ from phasorlake.schemas import FRAME_KEY
 
 DAMAGED = ("bad_sync", "bad_length", "bad_crc")
 UNDECODABLE = ("bad_config", "no_config", "bad_layout")
+REJECTED = DAMAGED + UNDECODABLE
 
 # Blocks for frames whose seq is a byte offset, and so ascends by a frame's length.
 BYTE_BLOCK_BITS = 22
@@ -135,7 +136,7 @@ def records_of(bound: DataFrame) -> DataFrame:
 
 def rejects_of(bound: DataFrame) -> DataFrame:
     """The bound frames that are damaged or cannot be decoded, each with its ``reason``."""
-    return bound.where(F.col("outcome").isin(*DAMAGED, *UNDECODABLE)).select(
+    return bound.where(F.col("outcome").isin(*REJECTED)).select(
         *FRAME_KEY, "frame", F.col("outcome").alias("reason")
     )
 

@@ -45,7 +45,7 @@ def pmu_blocks(rows: DataFrame) -> DataFrame:
 
     It has ``pmu_index`` (from 1), the PMU's layout entry ``pmu``, and its own details.
     """
-    details = {name: F.expr(f"{name}[pmu_index]") for name in config.PMU_DETAILS if name in rows.columns}
+    details = {name: F.expr(f"get({name}, pmu_index)") for name in config.PMU_DETAILS if name in rows.columns}
     return rows.selectExpr("*", "posexplode(layout) AS (pmu_index, pmu)").withColumns(
         {**details, "pmu_index": F.expr("pmu_index + 1")}
     )

@@ -39,17 +39,19 @@ def pmu_readings(records: DataFrame) -> DataFrame:
     return pmu_blocks(records).select("*", "pmu.pmu_idcode", *wire.columns(stat=_BLOCK.stat(), **_RATES))
 
 
-def with_phases(blocks: DataFrame) -> DataFrame:
-    """Add ``voltages`` and ``currents`` to PMU rows: magnitude and angle, in engineering units."""
+def with_channels(blocks: DataFrame) -> DataFrame:
+    """Add the lists ``voltages`` and ``currents`` (polar, scaled), ``analogs`` and ``digitals``."""
     forms = units.phasor_forms(_BLOCK, "raw.a", "raw.b", "channel.scale")
     polar = wire.struct(magnitude=forms["magnitude"], angle_rad=forms["angle_rad"])
     scaled = wire.struct(kind="channel.kind", polar=polar)
     phasors = f"zip_with({_BLOCK.phasors()}, phasor_channels, (raw, channel) -> {scaled})"
-    by_kind = {
-        name: f"filter(scaled, p -> p.kind = '{kind}').polar"
-        for name, kind in (("voltages", "V"), ("currents", "I"))
-    }
-    return blocks.select("*", *wire.columns(scaled=phasors)).select(*blocks.columns, *wire.columns(**by_kind))
+    lists = wire.columns(
+        voltages="filter(scaled, p -> p.kind = 'V').polar",
+        currents="filter(scaled, p -> p.kind = 'I').polar",
+        analogs=_BLOCK.analogs(),
+        digitals=_BLOCK.digitals(),
+    )
+    return blocks.select("*", *wire.columns(scaled=phasors)).select(*blocks.columns, *lists)
 
 
 def pmu_status(records: DataFrame) -> DataFrame:

@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 
 from phasorlake.functions.checksum import spans_pass_crc
 from phasorlake.functions.header import MAX_FRAME_BYTES, MIN_FRAME_BYTES, SYNC
-from phasorlake.operators import runs
-from phasorlake.operators.runs import SEGMENT_KEY, Run
+from phasorlake.operators.runs import (
+    SEGMENT_KEY,
+    Run,
+    in_segment_order,
+    runs_in,
+    slice_into_segments,
+    without_overlaps,
+)
 from phasorlake.plans.groups import map_sorted_groups
 
 SEGMENT_BYTES = 2 << 20
@@ -134,7 +140,7 @@ def _entries(pieces: DataFrame, segment_bytes: int) -> DataFrame:
         borders = table["border"].to_numpy().tolist()
         crossing = [
             run
-            for run in runs.runs_in(table, segments)
+            for run in runs_in(table, segments)
             if run.start < borders[run.row] < run.start + len(run.data)
         ]
         rows = pa.array([run.row for run in crossing], pa.int64())
@@ -144,9 +150,9 @@ def _entries(pieces: DataFrame, segment_bytes: int) -> DataFrame:
             "passage": [_summarize(run, borders[run.row], segment_bytes) for run in crossing],
         }
 
-    whole_segment = runs.in_segment_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_segment = in_segment_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reaches_border = F.max(F.expr("start < border AND border <= end")).over(whole_segment)
-    candidates = runs.without_overlaps(pieces.withColumn("reaches_border", reaches_border))
+    candidates = without_overlaps(pieces.withColumn("reaches_border", reaches_border))
     return (
         map_sorted_groups(candidates.where("reaches_border"), SEGMENT_KEY, summarize, _PASSAGES)
         .repartition("stream_id")
@@ -159,7 +165,7 @@ def _entries(pieces: DataFrame, segment_bytes: int) -> DataFrame:
 def _cut_segments(table: pa.Table, segments: np.ndarray) -> dict:
     entries, borders = (table[name].to_numpy().tolist() for name in ("entry", "border"))
     rows, cuts = [], []
-    for run in runs.runs_in(table, segments):
+    for run in runs_in(table, segments):
         cuts.extend(_cut(run, max(run.start, entries[run.row]), borders[run.row]))
         rows.extend([run.row] * (len(cuts) - len(rows)))
     seq, intact, frame = zip(*cuts) if cuts else ([], [], [])
@@ -176,10 +182,10 @@ def split_frames(chunks: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataF
     """
     if segment_bytes < MAX_FRAME_BYTES:
         raise ValueError(f"a segment must hold the longest frame, {MAX_FRAME_BYTES} bytes")
-    pieces = runs.slice_into_segments(chunks, segment_bytes, LOOKAHEAD).withColumn(
+    pieces = slice_into_segments(chunks, segment_bytes, LOOKAHEAD).withColumn(
         "border", (F.col("segment") + 1) * segment_bytes - LOOKAHEAD
     )
     entered = pieces.join(_entries(pieces, segment_bytes), SEGMENT_KEY, "left").withColumn(
         "entry", F.coalesce("entry", "start")
     )
-    return map_sorted_groups(runs.without_overlaps(entered), SEGMENT_KEY, _cut_segments, PIECES)
+    return map_sorted_groups(without_overlaps(entered), SEGMENT_KEY, _cut_segments, PIECES)

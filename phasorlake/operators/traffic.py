@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.functions import clock, header, wire
-from phasorlake.operators.binding import DAMAGED, UNDECODABLE, frame_outcomes
+from phasorlake.functions.quantiles import estimated_quantiles
+from phasorlake.operators.binding import REJECTED, frame_outcomes
 from phasorlake.operators.frames import validate_frames
 from phasorlake.plans.series import Series, compare_with_previous
 from phasorlake.schemas import FRAME_KEY
 
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
 # Sketches of 2 ** 15 buckets estimate distinct counts with a standard error under 0.6 percent.
 _SKETCH_BITS = 15
 
@@ -28,8 +27,8 @@ def stream_quality_report(frames: DataFrame, sessions: DataFrame) -> DataFrame:
     A row is either ``repeated`` or counted under its outcome. ``reject_share`` is the share of the
     distinct frames that are damaged or undecodable.
     """
-    rejects = (*DAMAGED, *UNDECODABLE)
-    classes = {**dict(zip(rejects, rejects)), "configs": "config", "records": "record", "other_frames": "other"}
+    classes = {reason: reason for reason in REJECTED}
+    classes |= {"configs": "config", "records": "record", "other_frames": "other"}
     outcome = F.col("outcome")
     judged = (
         frame_outcomes(frames)
@@ -37,7 +36,7 @@ def stream_quality_report(frames: DataFrame, sessions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("distinct_frames"),
             *(F.count_if(outcome == value).alias(name) for name, value in classes.items()),
-            (F.count_if(outcome.isin(*rejects)) / F.count("*")).alias("reject_share"),
+            (F.count_if(outcome.isin(*REJECTED)) / F.count("*")).alias("reject_share"),
         )
     )
     received = frames.groupBy("stream_id").agg(F.count("*").alias("received"))
@@ -106,7 +105,6 @@ def clock_faults(records: DataFrame) -> DataFrame:
 
 def latency_quantiles(records: DataFrame, sessions: DataFrame) -> DataFrame:
     """Estimated quantiles of each endpoint's delivery delay, to set waiting times."""
-    shares = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
     delays = records.where("time_base > 0").select(
         "stream_id", clock.elapsed_us("event_time", "received_at").alias("delay_us")
     )
@@ -116,10 +114,8 @@ def latency_quantiles(records: DataFrame, sessions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("record_count"),
             F.count_if(F.col("delay_us") > clock.SECOND).alias("over_one_second"),
-            F.percentile_approx("delay_us", list(shares.values()), QUANTILE_ACCURACY).alias("found"),
+            *estimated_quantiles("delay_us", p50_us=0.5, p95_us=0.95, p99_us=0.99),
         )
-        .withColumns({name: F.col("found")[place] for place, name in enumerate(shares)})
-        .drop("found")
     )
 
 

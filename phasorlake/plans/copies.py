@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 
-@F.arrow_udf(BooleanType())
 def _first_in_batch(key: pa.Array, position: pa.Array) -> pa.Array:
     rows = pa.table({"key": key, "position": position, "row": np.arange(len(key))})
     firsts = rows.group_by(["key", "position"], use_threads=False).aggregate([("row", "min")])
@@ -24,4 +23,4 @@ def thin_copies(rows: DataFrame, key: str, position: str) -> DataFrame:
     was repeated millions of times cannot swamp one task. At least one copy always survives, so
     results don't depend on where batches end.
     """
-    return rows.where(_first_in_batch(key, position))
+    return rows.where(F.arrow_udf(_first_in_batch, BooleanType())(key, position))

@@ -116,8 +116,9 @@ def episodes(
     for group in _levels(series):
         window = Window.partitionBy(*group).orderBy(order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        unsettled = F.col("_settled").isNull()
-        goes_on = unsettled & F.lag(label).over(window).eqNullSafe(F.col(label))
+        # A stretch that already knows its successor is over, even if it is next to an equal one here.
+        open_ended = F.lag(F.isnull("followed_at")).over(window)
+        goes_on = open_ended & F.lag(label).over(window).eqNullSafe(F.col(label))
         if max_gap_us is not None:
             goes_on &= clock.elapsed_us(F.lag("until").over(window), order) <= max_gap_us
         marked = rows.withColumns(
@@ -127,7 +128,7 @@ def episodes(
                 "_next": F.lead(order).over(window),
             }
         )
-        at_edge = unsettled & (F.col("_is_first") | F.col("_next").isNull())
+        at_edge = F.isnull("_settled") & (F.col("_is_first") | F.col("_next").isNull())
         rows = (
             marked.withColumn("_episode", F.sum("_opens").over(so_far))
             .groupBy(*group, "_episode")
@@ -185,13 +186,20 @@ def with_max_before(rows: DataFrame, series: Series, name: str, value: Column) -
 
 
 def with_margins(rows: DataFrame, time: str, before_us: int = 0, after_us: int = 0) -> DataFrame:
-    """Add ``time_block``, and lend each block the rows just before and after it.
+    """Add ``time_block`` and ``time_us``, and lend each block the rows just before and after it.
 
     Work that looks a bounded time back or ahead then needs one window per block and nothing more.
     Lent rows have ``in_margin`` set and must not give results of their own.
     """
     first = clock.period_number(clock.shifted(time, -after_us), TIME_BLOCK_US)
     last = clock.period_number(clock.shifted(time, before_us), TIME_BLOCK_US)
-    return rows.withColumn("time_block", F.explode(F.sequence(first, last))).withColumn(
-        "in_margin", F.col("time_block") != clock.period_number(time, TIME_BLOCK_US)
+    in_margin = F.col("time_block") != clock.period_number(time, TIME_BLOCK_US)
+    return rows.withColumn("time_block", F.explode(F.sequence(first, last))).withColumns(
+        {"in_margin": in_margin, "time_us": F.unix_micros(time)}
     )
+
+
+def value_at(column: str, keys: Sequence[str], offset_us: int) -> Column:
+    """The column in the row exactly ``offset_us`` away, if there is one; needs ``with_margins``."""
+    in_block = Window.partitionBy(*keys, "time_block").orderBy("time_us")
+    return F.first(column).over(in_block.rangeBetween(offset_us, offset_us))

@@ -1,0 +1,106 @@
+"""Stored tables that grow load by load, and that late input can correct.
+
+A changelog is only ever appended to. A row with ``retracted`` set withdraws the row of the same
+identity that an earlier commit added. Beside it lies an index of the positions that each file holds
+per key, so a load reads only the files around the positions that it touches. For input that arrives
+in order, those are the newest files or none.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from phasorlake.sources.store import Commit, Snapshot
+
+
+@dataclass(frozen=True)
+class Changelog:
+    """A table whose rows lie at a ``position`` in the series of their ``key``.
+
+    These two and the columns in ``also`` identify a row. *Marks* are rows of the key and a ``start``
+    position, at most one per key.
+    """
+
+    name: str
+    key: str
+    position: str
+    also: tuple[str, ...] = ()
+
+    @property
+    def _identity(self) -> list[str]:
+        return list(dict.fromkeys([self.key, self.position, *self.also]))
+
+    @property
+    def _index(self) -> str:
+        return f"{self.name}_index"
+
+    def marks_of(self, rows: DataFrame, position: str | None = None) -> DataFrame:
+        """Marks at the least position of each key among the rows."""
+        return rows.groupBy(self.key).agg(F.min(position or self.position).alias("start"))
+
+    def record(self, commit: Commit, changes: DataFrame) -> DataFrame:
+        """Append rows that have a ``retracted`` column, and return them as written."""
+        written = commit.append(self.name, changes)
+        file = F.concat(F.lit(f"{commit.part}/"), F.substring_index(F.input_file_name(), "/", -1))
+        extents = (
+            written.withColumn("file", file)
+            .groupBy(self.key, "file", "retracted")
+            .agg(F.min(self.position).alias("low"), F.max(self.position).alias("high"))
+        )
+        commit.append(self._index, extents)
+        return written
+
+    def add(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Append new rows."""
+        return self.record(commit, rows.withColumn("retracted", F.lit(False)))
+
+    def revise(self, commit: Commit, rows: DataFrame, marks: DataFrame) -> DataFrame:
+        """Let ``rows`` take the place of everything from the marks on, recording only differences."""
+        if self.name not in commit:
+            return self.add(commit, rows)
+        old, new = (
+            side.select(*self._identity, F.struct(*rows.columns, F.lit(gone).alias("retracted")).alias(name))
+            for side, name, gone in ((self.since(commit, marks), "old", True), (rows, "new", False))
+        )
+        differences = (
+            old.join(new, self._identity, "full")
+            .where(~F.col("old").dropFields("retracted").eqNullSafe(F.col("new").dropFields("retracted")))
+            .selectExpr("inline(array_compact(array(old, new)))")
+        )
+        return self.record(commit, differences)
+
+    def current(self, snapshot: Snapshot) -> DataFrame:
+        """The rows that stand."""
+        files = snapshot.read(self._index).where("retracted").select("file").distinct().collect()
+        withdrawing = snapshot.read_parts(self.name, [row.file for row in files])
+        return self._standing(snapshot.read_parts(self.name), withdrawing)
+
+    def since(self, snapshot: Snapshot, marks: DataFrame) -> DataFrame:
+        """The standing rows of the marked keys, from their marks on."""
+        extents = snapshot.read(self._index).join(marks, self.key).where("high >= start")
+        files = extents.groupBy("file").agg(F.max("retracted")).collect()
+        rows = snapshot.read_parts(self.name, [file for file, _ in files])
+        in_range = rows.join(marks, self.key).where(f"{self.position} >= start").select(*rows.columns)
+        withdrawing = [file for file, retracts in files if retracts]
+        return self._standing(in_range, snapshot.read_parts(self.name, withdrawing))
+
+    def rewound(self, snapshot: Snapshot, marks: DataFrame) -> DataFrame:
+        """The marks moved back far enough that ``since`` also gives the row before each."""
+        later = Window.partitionBy(self.key).orderBy(F.desc("commit"))
+        # Below the least position that this or a later commit retracts, a file's rows surely stand.
+        limit = F.least("start", F.min(F.expr("if(retracted, low, NULL)")).over(later))
+        standing = F.expr("CASE WHEN high < limit THEN high WHEN low < limit THEN low END")
+        return (
+            snapshot.read_parts(self._index)
+            .join(marks, self.key)
+            .withColumn("limit", limit)
+            .groupBy(self.key)
+            .agg(F.coalesce(F.max(standing), F.min("low")).alias("start"))
+        )
+
+    def _standing(self, rows: DataFrame, withdrawing: DataFrame) -> DataFrame:
+        same = " AND ".join(f"added.{column} = gone.{column}" for column in self._identity)
+        added, gone = rows.where("NOT retracted").alias("added"), withdrawing.where("retracted").alias("gone")
+        standing = added.join(gone, F.expr(f"{same} AND added.commit < gone.commit"), "left_anti")
+        return standing.drop("retracted", "commit")

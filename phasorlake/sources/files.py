@@ -15,6 +15,10 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(root).toString()
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._fs.mkdirs(self._new_path(self.path))
+
     def names(self, child: str) -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; empty if it doesn't exist."""
         folder = self._new_path(self.path, child)

@@ -2,18 +2,19 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a job that stops halfway
 loses both. A store never deletes or changes a file. Every commit writes new folders and then a
-marker, and readers see only folders with a marker:
+marker, and readers see only the folders that have a marker:
 
     <root>/<table>/commit=<name>/[<column>=<value>/]part-...
     <root>/_commits/<name>
 
-One job at a time may write to a store.
+Names sort in the order of their commits. One job at a time may write to a store.
 """
 
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,90 +33,65 @@ _CSV = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # Null is written as nothing and empty text as "". The reader only keeps the two apart if its own
 # stand-in for null is something else, here a character that Unicode reserves for such use.
-READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "﷐"}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": chr(0xFDD0)}}
 
 _MARKERS = "_commits"
 
 
-class Store:
-    """A folder of named tables, as of the last commit when it was opened or made through it."""
+@dataclass
+class Snapshot:
+    """The tables and notes of a store as of some commits."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self._folder = Folder(spark, root)
-        self._commits = self._folder.names(_MARKERS)
-        self._state = {"tables": {}, "notes": {}}
-        if self._commits:
-            self._state = json.loads(self._folder.read_text(f"{_MARKERS}/{self._commits[-1]}"))
+    spark: SparkSession
+    root: Folder
+    commits: list[str]
+    tables: dict[str, dict]
+    notes: dict[str, Any]
 
     def __contains__(self, table: str) -> bool:
-        return table in self._state["tables"]
-
-    def note(self, key: str, default: Any = None) -> Any:
-        """What the last commit that mentioned ``key`` noted under it."""
-        return self._state["notes"].get(key, default)
+        return table in self.tables
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table now, for tools that read its files directly."""
-        about = self._state["tables"][table]
-        committed = {f"commit={name}" for name in self._commits if name >= about["since"]}
-        folders = [f"{table}/{name}" for name in self._folder.names(table) if name in committed]
-        if about["mode"] == "replace_partitions":
-            newest = {part: folder for folder in folders for part in self._folder.names(folder)}
-            folders = [f"{folder}/{part}" for part, folder in newest.items()]
-        return [f"{self._folder.path}/{folder}" for folder in folders]
+        return [f"{self.root.path}/{table}/{part}" for part in self._live_parts(table)]
 
     def read(self, table: str) -> DataFrame:
-        """The table's rows."""
-        return self.read_commits(table).drop("commit")
+        """The table's rows, under the schema that it was written with."""
+        return self.read_parts(table).drop("commit")
 
-    def read_commits(self, table: str, commits: Sequence[str] | None = None) -> DataFrame:
-        """The rows with the name of their ``commit``, optionally of some commits only.
+    def read_parts(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """Rows with the name of their ``commit``, optionally from some files or folders only.
 
-        Names sort in the order of their commits.
+        ``parts`` are paths below the table's folder.
         """
-        folders = self.folders(table) if commits is None else [self._path(table, c) for c in commits]
-        return self._load(table, self._state["tables"][table], folders)
-
-    @contextmanager
-    def commit(self, **notes: Any) -> Iterator["Commit"]:
-        """Write tables that become visible together, with the ``notes``, if the block succeeds."""
-        pending = Commit(self, f"{len(self._commits):010d}-{uuid.uuid4().hex[:8]}")
-        yield pending
-        state = {
-            "tables": self._state["tables"] | pending.tables,
-            "notes": self._state["notes"] | notes,
-        }
-        self._folder.create_text(f"{_MARKERS}/{pending.name}", json.dumps(state))
-        self._commits.append(pending.name)
-        self._state = state
-
-    def publish(self, table: str, rows: DataFrame, **layout: str) -> DataFrame:
-        """Replace one table in a commit of its own, and read it back."""
-        with self.commit() as commit:
-            return commit.replace(table, rows, **layout)
-
-    def _path(self, table: str, commit: str) -> str:
-        return f"{self._folder.path}/{table}/commit={commit}"
-
-    def _load(self, table: str, about: dict, folders: Sequence[str]) -> DataFrame:
+        about, base = self.tables[table], f"{self.root.path}/{table}"
         schema = StructType.fromJson(about["schema"]).add("commit", "string")
-        if not folders:
+        paths = [f"{base}/{part}" for part in (self._live_parts(table) if parts is None else parts)]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.options(basePath=f"{self._folder.path}/{table}", **READ_OPTIONS[about["format"]])
-        return reader.load(list(folders), about["format"], schema).select(*schema.names)
+        reader = self.spark.read.options(basePath=base, **_READ_OPTIONS[about["format"]])
+        return reader.load(paths, about["format"], schema).select(*schema.names)
 
+    def _live_parts(self, table: str) -> list[str]:
+        about = self.tables[table]
+        committed = {f"commit={name}" for name in self.commits if name >= about["since"]}
+        parts = [name for name in self.root.names(table) if name in committed]
+        if about["mode"] != "replace_partitions":
+            return parts
+        newest = {name: part for part in parts for name in self.root.names(f"{table}/{part}")}
+        return [f"{part}/{name}" for name, part in newest.items()]
 
-class Commit:
-    """The writes of one commit. Each returns the rows that it wrote, read from their files."""
 
-    def __init__(self, store: Store, name: str) -> None:
-        self.name = name
-        self.tables: dict[str, dict] = {}
-        self._store = store
+class Commit(Snapshot):
+    """A commit in the making. It reads its own writes, and each write returns what it wrote."""
+
+    @property
+    def part(self) -> str:
+        """The name of this commit's folder below each table."""
+        return f"commit={self.commits[-1]}"
 
     def replace(self, table: str, rows: DataFrame, **layout: str) -> DataFrame:
         """Make ``rows`` the whole table. The layout is ``partition_by`` and ``file_format``."""
@@ -129,6 +105,15 @@ class Commit:
         """Replace the partitions that occur in ``rows``, and keep the others as they are."""
         return self._write(table, rows, "replace_partitions", partition_by)
 
+    def new_folder(self, name: str, mode: str = "replace") -> str:
+        """This commit's folder for ``name``, to save something in it that is not a table."""
+        before = self.tables.get(name)
+        if before and before["mode"] != mode:
+            raise ValueError(f"{name!r} is kept by {before['mode']}, not by {mode}")
+        since = before["since"] if before and mode != "replace" else self.commits[-1]
+        self.tables[name] = {"mode": mode, "since": since}
+        return f"{self.root.path}/{name}/{self.part}"
+
     def _write(
         self,
         table: str,
@@ -137,18 +122,36 @@ class Commit:
         partition_by: str | None = None,
         file_format: str = "parquet",
     ) -> DataFrame:
-        before = self._store._state["tables"].get(table)
-        if before and before["mode"] != mode:
-            raise ValueError(f"table {table!r} is kept by {before['mode']}, not by {mode}")
-        path = self._store._path(table, self.name)
         if partition_by:
             # Gathers small partitions into few files, and spreads large ones over many tasks.
             rows = rows.hint("rebalance", partition_by)
-        rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
-        self.tables[table] = {
-            "mode": mode,
-            "since": before["since"] if before and mode != "replace" else self.name,
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-        }
-        return self._store._load(table, self.tables[table], [path]).drop("commit")
+        folder = self.new_folder(table, mode)
+        rows.write.save(folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
+        self.tables[table] |= {"format": file_format, "schema": rows.schema.jsonValue()}
+        return self.read_parts(table, [self.part]).drop("commit")
+
+
+class Store(Snapshot):
+    """A folder of tables, as of the last commit when it was opened or that was made through it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        root = Folder(spark, path)
+        commits = root.names(_MARKERS)
+        state = json.loads(root.read_text(f"{_MARKERS}/{commits[-1]}")) if commits else {}
+        super().__init__(spark, root, commits, state.get("tables", {}), state.get("notes", {}))
+
+    @contextmanager
+    def commit(self, **notes: Any) -> Iterator[Commit]:
+        """Write tables that become visible together, with the ``notes``, if the block succeeds."""
+        name = f"{len(self.commits):010d}-{uuid.uuid4().hex[:8]}"
+        draft = Commit(self.spark, self.root, [*self.commits, name], dict(self.tables), self.notes | notes)
+        yield draft
+        state = {"tables": draft.tables, "notes": draft.notes}
+        self.root.create_text(f"{_MARKERS}/{name}", json.dumps(state))
+        self.commits, self.tables, self.notes = draft.commits, draft.tables, draft.notes
+
+
+def publish(rows: DataFrame, output: str, table: str, **layout: str) -> DataFrame:
+    """Replace one table of the store at ``output``, and read it back."""
+    with Store(rows.sparkSession, output).commit() as commit:
+        return commit.replace(table, rows, **layout)

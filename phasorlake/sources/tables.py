@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phasorlake import schemas
 
+BATCH_BYTES = 64 << 30
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -22,12 +24,26 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table, table_path(data_dir, table))
 
 
+def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Several tables of a data folder."""
+    return [load(spark, data_dir, table) for table in tables]
+
+
+def batching(files_per_batch: int | None) -> dict[str, str]:
+    """Options of a file stream: a backlog is worked off in bounded batches, and no file is too old."""
+    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    return {**limit, "maxFileAge": "36500d"}
+
+
 def stream_table(
     spark: SparkSession, table: str, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at ``path``, and those that land there later, as a stream."""
-    reader = spark.readStream.schema(schemas.BY_TABLE[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.BY_TABLE[table]).options(**batching(files_per_batch))
     # Spark only streams from a lone file if it is named by a pattern; folders match it as well.
     return reader.parquet(re.sub(r"(?<!/)/([\w.=-]+)/?$", r"/{\1}", path))
+
+
+def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The named table of a data folder as a stream."""
+    return stream_table(spark, table, table_path(data_dir, table))

@@ -1,0 +1,55 @@
+"""Exact removal of repeated rows from a stream, however late a copy comes.
+
+``dropDuplicates`` keeps a state entry for every row unless a watermark lets it forget, and a watermark
+drops late rows. Here the state is one entry per key and block of positions, holding the compressed
+steps between the positions seen. Devices report at a steady pace, so that is a few hundred bytes for
+tens of thousands of rows, and a busy key is spread over its blocks.
+"""
+
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from phasorlake.plans.copies import thin_copies
+
+
+def _pack(positions: np.ndarray) -> bytes:
+    return zlib.compress(np.diff(positions, prepend=0).astype("<i8").tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), "<i8"))
+
+
+def first_seen(stream: DataFrame, key: str, position: str, block_bits: int) -> DataFrame:
+    """The first row for each ``key`` and ``position``, which is a bigint or a timestamp.
+
+    A block spans ``2 ** block_bits`` positions or microseconds.
+    """
+
+    def admit(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = _unpack(state.get[0]) if state.exists else np.empty(0, np.int64)
+        for rows in batches:
+            known = len(seen)
+            seen, firsts = np.unique(np.concatenate([seen, rows[position]]), return_index=True)
+            yield rows.take(firsts[firsts >= known] - known)
+        state.update((_pack(seen),))
+
+    # Timestamps pass as numbers, since pandas would shift them to local time and limit their range.
+    times = [name for name, kind in stream.dtypes if kind == "timestamp"]
+    numeric = (
+        thin_copies(stream, key, position)
+        .withColumns({name: F.unix_micros(name) for name in times})
+        .withColumn("_block", F.shiftright(position, block_bits))
+    )
+    return (
+        numeric.groupBy(key, "_block")
+        .applyInPandasWithState(admit, numeric.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        .withColumns({name: F.timestamp_micros(name) for name in times})
+        .drop("_block")
+    )
