@@ -16,7 +16,9 @@ MAX_GAP_US = clock.SECOND
 
 def once(readings: DataFrame, *columns: Column | str) -> DataFrame:
     """``pmu_id``, ``event_time`` and the given columns of every reading, without copies."""
-    return readings.select(*READING_KEY, *columns).dropDuplicates(READING_KEY)
+    # Joins add this filter to some branches of a plan. With it on all, they share one shuffle.
+    keyed = readings.where("pmu_id IS NOT NULL AND event_time IS NOT NULL")
+    return keyed.select(*READING_KEY, *columns).dropDuplicates(READING_KEY)
 
 
 def is_sample() -> Column:

@@ -88,7 +88,7 @@ def unwrap_angles(readings: DataFrame) -> DataFrame:
     rise = F.col("angle_rad") - F.lag("angle_rad").over(in_block)
     goes_on = clock.elapsed_us(F.lag("event_time").over(in_block), "event_time") <= MAX_GAP_US
     steps = (
-        with_margins(voltage_angles(readings).dropna(subset=READING_KEY), "event_time", before_us=MAX_GAP_US)
+        with_margins(voltage_angles(readings), "event_time", before_us=MAX_GAP_US)
         .withColumn("rise", F.when(goes_on, rise))
         .where("NOT in_margin")
         .selectExpr(

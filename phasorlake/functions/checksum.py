@@ -43,9 +43,9 @@ def spans_pass_crc(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     two ends, after multiplying the first by x to the power of the span's length in bits.
     """
     stops, place = np.unique(np.concatenate([starts, ends]), return_inverse=True)
-    between = (data[left:right] for left, right in pairwise(stops.tolist()))
-    running = np.fromiter(accumulate(between, lambda crc, part: crc_hqx(part, crc), initial=0), "<u2")
-    at_start, at_end = running[place].reshape(2, -1)
+    running = [crc := 0]
+    running += [crc := crc_hqx(data[left:right], crc) for left, right in pairwise(stops.tolist())]
+    at_start, at_end = np.array(running, "<u2")[place].reshape(2, -1)
     terms = np.unpackbits((at_start ^ INITIAL).view(np.uint8), bitorder="little").reshape(-1, 16)
     powers = np.lib.stride_tricks.sliding_window_view(_POWERS, 16)[8 * (ends - starts) % _PERIOD]
     return np.bitwise_xor.reduce(terms * powers, axis=1) == at_end

@@ -16,10 +16,6 @@ FORMAT_BITS = {"freq_float": 3, "analog_float": 2, "phasor_float": 1, "polar": 0
 COUNTS = ("phasor_count", "analog_count", "digital_count")
 
 
-def _width(is_float: Sql | bool) -> Sql:
-    return f"if({is_float}, 4, 2)"
-
-
 @dataclass(frozen=True)
 class BlockShape:
     """The number formats and channel counts of one PMU, as constants or SQL expressions.
@@ -36,13 +32,13 @@ class BlockShape:
     digital_count: Sql | int = 0
 
     def _before_freq(self) -> Sql:
-        return f"2 + 2 * {self.phasor_count} * {_width(self.phasor_float)}"
+        return f"2 + 2 * {self.phasor_count} * {wire.width(self.phasor_float)}"
 
     def size(self) -> Sql:
         """The bytes that the PMU takes up in a data frame."""
         return (
-            f"({self._before_freq()} + 2 * {_width(self.freq_float)}"
-            f" + {self.analog_count} * {_width(self.analog_float)} + 2 * {self.digital_count})"
+            f"({self._before_freq()} + 2 * {wire.width(self.freq_float)}"
+            f" + {self.analog_count} * {wire.width(self.analog_float)} + 2 * {self.digital_count})"
         )
 
     def entry(self, data_at: Sql, **more: Sql) -> Sql:
@@ -65,58 +61,58 @@ class DataBlock:
     """The raw values of one PMU in the column ``frame``, given its entry ``pmu`` of the layout.
 
     Floats are as sent. Integers are signed, except STAT, digital words and polar magnitudes; with
-    ``signed=False`` none is. Methods that take an index (from 0) compile to generated code, while
-    those that return arrays are interpreted and so cost more per value.
+    ``signed=False`` none is. Single values compile to generated code. Arrays are built by lambdas,
+    which Spark interprets; set ``in_lambda`` if the block itself is read inside one.
     """
 
     pmu: Sql = "pmu"
     signed: bool = True
+    in_lambda: bool = False
 
     def stat(self) -> Sql:
         """The status word."""
         return wire.unsigned("frame", f"{self.pmu}.data_at", 2)
 
     def phasor(self, index: Sql) -> dict[str, Sql]:
-        """``a`` and ``b``: real and imaginary part, or magnitude and angle."""
-        return self._phasor_numbers(*self._phasor_patterns(index))
-
-    def phasors(self) -> Sql:
-        """Every phasor as a struct of ``a`` and ``b``."""
-        first, second = self._phasor_patterns("i")
-        patterns = wire.repeated(f"{self.pmu}.phasor_count", "i", wire.struct(a=first, b=second))
-        return f"transform({patterns}, p -> {wire.struct(**self._phasor_numbers('p.a', 'p.b'))})"
+        """``a`` and ``b`` of the phasor at ``index``: real and imaginary, or magnitude and angle."""
+        start, first_signed = f"{self.pmu}.data_at + 2", f"NOT {self.pmu}.polar"
+        return {
+            "a": self._number(start, f"2 * ({index})", "phasor_float", first_signed),
+            "b": self._number(start, f"2 * ({index}) + 1", "phasor_float"),
+        }
 
     def phasor_numbers(self) -> Sql:
         """Both numbers of every phasor in one flat list, in wire order."""
-        is_float = f"{self.pmu}.phasor_float"
-        pattern = self._pattern(f"{self.pmu}.data_at + 2", "i", is_float)
-        is_signed = f"{self.signed} AND (i % 2 = 1 OR NOT {self.pmu}.polar)"
-        patterns = wire.repeated(f"2 * {self.pmu}.phasor_count", "i", pattern)
-        return f"transform({patterns}, (p, i) -> {wire.number('p', is_float, is_signed)})"
+        count, is_signed = f"2 * {self.pmu}.phasor_count", f"NOT {self.pmu}.polar OR i % 2 = 1"
+        return self._numbers(f"{self.pmu}.data_at + 2", count, "phasor_float", is_signed)
+
+    def phasors(self) -> Sql:
+        """Every phasor as a struct of ``a`` and ``b``."""
+        pair = wire.struct(a="flat[2 * i]", b="flat[2 * i + 1]")
+        # As a lambda's argument the numbers are decoded once, and not once per phasor.
+        pairs = wire.repeated(f"{self.pmu}.phasor_count", "i", pair)
+        return f"transform(array({self.phasor_numbers()}), flat -> {pairs})[0]"
 
     def freq(self) -> Sql:
         """Hertz as a float, or millihertz off nominal as an integer."""
-        return self._number(f"{self.pmu}.freq_at", 0, f"{self.pmu}.freq_float")
+        return self._number(f"{self.pmu}.freq_at", 0, "freq_float")
 
     def dfreq(self) -> Sql:
         """Hertz per second as a float, or hundredths of that as an integer."""
-        return self._number(f"{self.pmu}.freq_at", 1, f"{self.pmu}.freq_float")
+        return self._number(f"{self.pmu}.freq_at", 1, "freq_float")
 
     def analog(self, index: Sql) -> Sql:
-        """One analog value."""
-        return self._number(self._analogs_at(), index, f"{self.pmu}.analog_float")
+        """The analog value at ``index``."""
+        return self._number(self._analogs_at(), index, "analog_float")
 
     def analogs(self) -> Sql:
         """Every analog value."""
-        is_float = f"{self.pmu}.analog_float"
-        pattern = self._pattern(self._analogs_at(), "i", is_float)
-        patterns = wire.repeated(f"{self.pmu}.analog_count", "i", pattern)
-        return f"transform({patterns}, p -> {wire.number('p', is_float, self.signed)})"
+        return self._numbers(self._analogs_at(), f"{self.pmu}.analog_count", "analog_float")
 
     def digital(self, index: Sql) -> Sql:
-        """One word of sixteen digital inputs."""
-        analogs = f"{self.pmu}.analog_count * {_width(f'{self.pmu}.analog_float')}"
-        return wire.unsigned("frame", f"{self._analogs_at()} + {analogs} + 2 * ({index})", 2)
+        """The word of sixteen digital inputs at ``index``."""
+        start = self._offset(self._analogs_at(), f"{self.pmu}.analog_count", "analog_float")
+        return wire.unsigned("frame", f"{start} + 2 * ({index})", 2)
 
     def digitals(self) -> Sql:
         """Every digital word."""
@@ -133,24 +129,17 @@ class DataBlock:
             "digitals": self.digitals(),
         }
 
-    def _analogs_at(self) -> Sql:
-        return f"{self.pmu}.freq_at + 2 * {_width(f'{self.pmu}.freq_float')}"
-
-    def _phasor_patterns(self, index: Sql) -> list[Sql]:
-        start, is_float = f"{self.pmu}.data_at + 2", f"{self.pmu}.phasor_float"
-        return [self._pattern(start, f"2 * ({index}) + {part}", is_float) for part in (0, 1)]
+    def _offset(self, start: Sql, index: Sql | int, flag: str) -> Sql:
+        return f"{start} + ({index}) * {wire.width(f'{self.pmu}.{flag}')}" if index else start
 
-    def _phasor_numbers(self, first: Sql, second: Sql) -> dict[str, Sql]:
-        is_float = f"{self.pmu}.phasor_float"
-        return {
-            "a": wire.number(first, is_float, f"{self.signed} AND NOT {self.pmu}.polar"),
-            "b": wire.number(second, is_float, self.signed),
-        }
+    def _analogs_at(self) -> Sql:
+        return self._offset(f"{self.pmu}.freq_at", 2, "freq_float")
 
-    @staticmethod
-    def _pattern(start: Sql, index: Sql | int, is_float: Sql) -> Sql:
-        width = _width(is_float)
-        return wire.unsigned("frame", f"{start} + ({index}) * {width}", width)
+    def _numbers(self, start: Sql, count: Sql | int, flag: str, is_signed: Sql | bool = True) -> Sql:
+        return wire.numbers("frame", start, count, f"{self.pmu}.{flag}", self.signed and is_signed)
 
-    def _number(self, start: Sql, index: Sql | int, is_float: Sql) -> Sql:
-        return wire.number(self._pattern(start, index, is_float), is_float, self.signed)
+    def _number(self, start: Sql, index: Sql | int, flag: str, is_signed: Sql | bool = True) -> Sql:
+        offset = self._offset(start, index, flag)
+        if self.in_lambda:
+            return f"{self._numbers(offset, 1, flag, is_signed)}[0]"
+        return wire.number("frame", offset, f"{self.pmu}.{flag}", self.signed and is_signed)

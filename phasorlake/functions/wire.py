@@ -63,20 +63,40 @@ def is_set(value: Sql | int, position: Sql | int) -> Sql:
     return f"boolean(bit_get({value}, {position}))"
 
 
-def number(pattern: Sql, is_float: Sql, is_signed: Sql | bool = True) -> Sql:
-    """The double that an IEEE 754 single, or else a 16-bit integer, stands for.
+def _single(pattern: Sql, unless: Sql = "") -> Sql:
+    """An IEEE 754 single as a double; exact for subnormals, negative zero, infinities and NaN too.
 
-    Every single is exact as a double, subnormals, negative zero, infinities and NaN included.
-    Testing the pattern first lets generated code read its bytes once for all branches.
+    The pattern is used twice outside any branch, which makes generated code read its bytes only once.
     """
-    exponent, mantissa = bits(pattern, 30, 23), bits(pattern, 22, 0)
-    sign = f"(1d - 2 * shiftright({pattern}, 31))"
-    significand = f"({mantissa} + if({exponent} = 0, {mantissa}, {1 << 23}))"
-    return f"""CASE
-        WHEN {exponent} = 255 THEN {sign} * if({mantissa} = 0, double('inf'), double('nan'))
-        WHEN {is_float} THEN {sign} * {significand} * pow(2, {exponent} - 150)
-        WHEN {is_signed} THEN {sign_extended(pattern, 2)}
-        ELSE {pattern} END"""
+    size = f"({pattern} & {0x7FFFFFFF}L)"
+    # Taking all but one step of the exponent out of the pattern leaves the significand, with its
+    # leading 1 unless it is subnormal. The greatest exponent overflows a float into infinity.
+    steps = f"greatest(shiftright({size}, 23) - 1L, 0L)"
+    magnitude = f"float(({size} - shiftleft({steps}, 23)) * pow(2d, {steps} - 149d))"
+    return f"""(if({pattern} < {1 << 31}L, 1d, -1d)
+        * CASE WHEN {size} > {0x7F800000}L THEN double('nan') {unless} ELSE {magnitude} END)"""
+
+
+def _short(pattern: Sql, is_signed: Sql | bool) -> Sql:
+    return f"double(if({is_signed}, {sign_extended(pattern, 2)}, {pattern}))"
+
+
+def width(is_float: Sql | bool) -> Sql:
+    """The bytes of a number, which is an IEEE 754 single or else a 16-bit integer."""
+    return f"if({is_float}, 4, 2)"
+
+
+def number(data: Sql, offset: Sql | int, is_float: Sql | bool, is_signed: Sql | bool = True) -> Sql:
+    """The number at ``offset``, as a double. Inside a lambda, ``numbers`` is the faster one."""
+    pattern = unsigned(data, offset, width(is_float))
+    return _single(pattern, unless=f"WHEN NOT {is_float} THEN {_short(pattern, is_signed)}")
+
+
+def numbers(data: Sql, offset: Sql, count: Sql | int, is_float: Sql, is_signed: Sql | bool) -> Sql:
+    """An array of consecutive numbers; ``is_signed`` may depend on their index ``i``."""
+    patterns = repeated(count, "i", unsigned(data, f"4 * i + {offset}", 4))
+    shorts = repeated(count, "i", _short(unsigned(data, f"2 * i + {offset}", 2), is_signed))
+    return f"if({is_float}, transform({patterns}, p -> {_single('p')}), {shorts})"
 
 
 def name(data: Sql, offset: Sql | int) -> Sql:

@@ -2,7 +2,8 @@
 
 The table ``archive`` has the columns of the readings, one folder per ``event_date``, and a row's
 origin: its ``action`` compared with the original readings (``kept``, ``updated`` or ``inserted``) and
-the ``backfill_id`` or ``stream_id`` that it came from. A merge rewrites only the dates that it
+the ``backfill_id`` or ``stream_id`` that it came from. The first merge into an output
+starts from a copy of ``readings``, which are never changed. A merge rewrites only the dates that it
 touches, in one commit, so one that was stopped or has already run can simply be run again.
 """
 
@@ -40,7 +41,7 @@ def _upsert(commit: Commit, incoming: DataFrame, survivor: Column) -> None:
     _write(commit, old.join(incoming, READING_KEY, "full"), survivor)
 
 
-def open_archive(readings: DataFrame, output: str) -> Store:
+def _open_archive(readings: DataFrame, output: str) -> Store:
     """The store at ``output``. If it has no archive yet, it starts as a copy of ``readings``."""
     store = Store(readings.sparkSession, output)
     if ARCHIVE not in store:
@@ -49,7 +50,7 @@ def open_archive(readings: DataFrame, output: str) -> Store:
     return store
 
 
-def merge_backfills(store: Store, backfills: DataFrame) -> DataFrame:
+def backfill_merge(readings: DataFrame, backfills: DataFrame, output: str) -> DataFrame:
     """Upsert devices' own uploads, which fill gaps and replace spoiled values; return the archive.
 
     An upload beats any live reading. Among uploads the one received last wins, then the highest id.
@@ -61,6 +62,7 @@ def merge_backfills(store: Store, backfills: DataFrame) -> DataFrame:
         "old.backfill_id IS NULL OR (new.received_at, new.backfill_id) > (old.received_at, old.backfill_id)"
     )
     action = F.expr("if(old.action IN ('kept', 'updated'), 'updated', 'inserted')")
+    store = _open_archive(readings, output)
     with store.commit() as commit:
         _upsert(
             commit,
@@ -70,7 +72,7 @@ def merge_backfills(store: Store, backfills: DataFrame) -> DataFrame:
     return store.read(ARCHIVE)
 
 
-def merge_frames(store: Store, frames: DataFrame, sessions: DataFrame, sites: DataFrame) -> DataFrame:
+def archive_frames_merge(readings: DataFrame, frames: DataFrame, sessions: DataFrame, sites: DataFrame, output: str) -> DataFrame:
     """Insert the readings in newly stored frames that the archive lacks; return the archive.
 
     Where redundant feeds deliver one measurement, the first to arrive wins. Blocks that cannot be given
@@ -89,6 +91,7 @@ def merge_frames(store: Store, frames: DataFrame, sessions: DataFrame, sites: Da
     first = F.min_by(_entry("inserted", stream_id="stream_id"), F.struct("received_at", *PMU_ROW_KEY))
     winners = candidates.where("reason IS NULL").groupBy(*READING_KEY).agg(first.alias("new"))
     set_aside = candidates.where("reason IS NOT NULL")
+    store = _open_archive(readings, output)
     if "set_aside" in store:
         set_aside = set_aside.join(store.read("set_aside"), PMU_ROW_KEY, "left_anti")
     with store.commit() as commit:

@@ -7,6 +7,7 @@ from phasorlake.functions import clock, header, wire
 from phasorlake.operators import binding
 from phasorlake.operators.configs import configs_of, decode_configs
 from phasorlake.operators.measurements import pmu_readings, with_channels
+from phasorlake.operators.records import frequency_series
 from phasorlake.operators.splitting import split_frames
 from phasorlake.schemas import FRAME_KEY, PMU_ROW_KEY
 from phasorlake.sources.scratch import materialize
@@ -35,6 +36,12 @@ def _measurements_and_rejects(outcomes: DataFrame, channels: bool) -> tuple[Data
     return staged.where(is_record).select(*columns), binding.rejects_of(staged)
 
 
+def write_frequency_series(frames: DataFrame, output: str, pmu_index: int = 1) -> DataFrame:
+    """Write one PMU's frequency for every stored frame to ``frequency_series``, and return it."""
+    series = frequency_series(binding.bind_records(frames), pmu_index)
+    return publish(series, output, "frequency_series")
+
+
 def write_measurements(frames: DataFrame, output: str, channels: bool = False) -> DataFrame:
     """Decode stored frames into engineering units, and return the table as written.
 

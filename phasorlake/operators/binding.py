@@ -79,7 +79,8 @@ def resolve(
     """Each of the checked ``frames`` once, with its ``outcome`` and the settings in force.
 
     ``frames`` have a ``destination``, and ``config_frames`` are intact Config-2 frames. ``keys`` may
-    offer a cheaper way to the ``stream_id`` and ``seq`` of at least all the frames.
+    offer a cheaper way to the ``stream_id`` and ``seq`` of at least all the frames. A block spans
+    ``2 ** block_bits`` values of ``seq``, and should be widened if those ascend in large steps.
 
     The settings are ``config_seq``, ``config_frame`` and ``configs.SETTINGS``, all null without a
     configuration. The result stays partitioned by ``stream_id`` and ``seq_block``, which later
@@ -119,9 +120,10 @@ def bind_checked(
     return resolve(data_frames.withColumn("destination", F.lit("Data")), config_frames, keys, block_bits)
 
 
-def bind_config(frames: DataFrame) -> DataFrame:
+def bind_config(frames: DataFrame, block_bits: int = SEQ_BLOCK_BITS) -> DataFrame:
     """Every intact data frame once, with its outcome and the settings described in ``resolve``."""
-    return bind_checked(intact_of_type(frames, "Data"), intact_of_type(frames, "Config-2"), frames)
+    data_frames, config_frames = intact_of_type(frames, "Data"), intact_of_type(frames, "Config-2")
+    return bind_checked(data_frames, config_frames, frames, block_bits)
 
 
 def frame_outcomes(frames: DataFrame) -> DataFrame:
@@ -141,6 +143,6 @@ def rejects_of(bound: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(frames: DataFrame) -> DataFrame:
+def bind_records(frames: DataFrame, block_bits: int = SEQ_BLOCK_BITS) -> DataFrame:
     """Every data frame that fits its configuration, once, ready for the decoders."""
-    return records_of(bind_config(frames))
+    return records_of(bind_config(frames, block_bits))

@@ -52,7 +52,7 @@ def bind_fixed_layout(
 
 def decode_data(records: DataFrame, signed: bool = True) -> DataFrame:
     """Each record's header fields, and the raw values of all its PMUs nested in ``pmus``."""
-    block = wire.struct(**DataBlock(signed=signed).values())
+    block = wire.struct(**DataBlock(signed=signed, in_lambda=True).values())
     pmus = wire.columns(pmus=f"transform(layout, pmu -> {block})")
     return records.select(*FRAME_KEY, "config_seq", *header.fields(), *pmus)
 
@@ -96,7 +96,7 @@ def keyed_records(records: DataFrame) -> DataFrame:
 
     ``map_from_entries(fields)`` turns them into a map, and ``inline(fields)`` into rows.
     """
-    per_pmu = {key: read(DataBlock()) for key, read in PMU_KEYS.items()}
+    per_pmu = {key: read(DataBlock(in_lambda=True)) for key, read in PMU_KEYS.items()}
     pmu_entries = _entries(per_pmu, prefix="concat(n + 1, '-')")
     fields = f"concat({_entries(HEADER_KEYS)}, flatten(transform(layout, (pmu, n) -> {pmu_entries})))"
     return records.select(*FRAME_KEY, *wire.columns(fields=fields))

@@ -4,7 +4,6 @@ Chunks may be repeated, overlap and come in any order. Where they overlap, the o
 ``byte_offset`` counts. A stream is never assembled whole, only in segments of a fixed size.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,18 +13,37 @@ from pyspark.sql import functions as F
 
 from phasorlake.functions import clock, wire
 from phasorlake.plans.copies import thin_copies
-from phasorlake.plans.groups import group_slices, map_sorted_groups
+from phasorlake.plans.groups import map_sorted_groups
 
 SEGMENT_KEY = ["stream_id", "segment"]
 
 
-class Run(NamedTuple):
-    """The part of a run that lies in one segment, and the row that it begins with."""
+class Runs(NamedTuple):
+    """The runs of some segments, laid end to end in ``data``.
 
-    row: int
-    start: int
+    Run i is ``data[bounds[i]:bounds[i + 1]]``. It begins with the piece ``rows[i]``, at the offset
+    ``starts[i]`` of its stream.
+    """
+
+    rows: np.ndarray
+    starts: np.ndarray
+    bounds: np.ndarray
     data: bytes
 
+    @classmethod
+    def of(cls, pieces: pa.Table, segments: np.ndarray) -> "Runs":
+        """Join the adjoining pieces of whole segments from ``without_overlaps``."""
+        starts, ends = pieces["start"].to_numpy(), pieces["end"].to_numpy()
+        breaks = (starts[1:] != ends[:-1]) | (segments[1:] != segments[:-1])
+        rows = np.flatnonzero(np.append(True, breaks))
+        bounds = np.append(0, np.cumsum(np.add.reduceat(ends - starts, rows)))
+        return cls(rows, starts[rows], bounds, b"".join(pieces["payload"].to_numpy()))
+
+    def sliced(self, bounds: np.ndarray) -> pa.Array:
+        """The bytes between each two successive positions of ``data``, without copying them."""
+        buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
 
 def in_segment_order() -> WindowSpec:
     """The pieces of a segment, in their order of precedence."""
@@ -70,21 +88,16 @@ def without_overlaps(pieces: DataFrame) -> DataFrame:
     )
 
 
-def runs_in(pieces: pa.Table, segments: np.ndarray) -> Iterator[Run]:
-    """Join the adjoining pieces of whole segments from ``without_overlaps``."""
-    starts, ends = pieces["start"].to_numpy(), pieces["end"].to_numpy()
-    payloads = pieces["payload"].to_numpy()
-    holes_before = np.cumsum(np.append(False, starts[1:] != ends[:-1]))
-    for rows in group_slices(segments + holes_before):
-        yield Run(rows.start, int(starts[rows.start]), b"".join(payloads[rows]))
-
-
 def assemble_runs(chunks: DataFrame, segment_bytes: int) -> DataFrame:
     """The same bytes as tidy chunks: each run whole, but cut at multiples of ``segment_bytes``."""
 
     def join(pieces: pa.Table, segments: np.ndarray) -> dict:
-        rows, starts, payloads = zip(*runs_in(pieces, segments))
-        return {"stream_id": pieces["stream_id"].take(list(rows)), "byte_offset": starts, "payload": payloads}
+        runs = Runs.of(pieces, segments)
+        return {
+            "stream_id": pieces["stream_id"].take(runs.rows),
+            "byte_offset": runs.starts,
+            "payload": runs.sliced(runs.bounds),
+        }
 
     pieces = without_overlaps(slice_into_segments(chunks, segment_bytes))
     return map_sorted_groups(pieces, SEGMENT_KEY, join, "stream_id string, byte_offset bigint, payload binary")

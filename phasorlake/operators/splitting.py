@@ -25,9 +25,8 @@ from phasorlake.functions.checksum import spans_pass_crc
 from phasorlake.functions.header import MAX_FRAME_BYTES, MIN_FRAME_BYTES, SYNC
 from phasorlake.operators.runs import (
     SEGMENT_KEY,
-    Run,
+    Runs,
     in_segment_order,
-    runs_in,
     slice_into_segments,
     without_overlaps,
 )
@@ -67,26 +66,23 @@ class _Passage(NamedTuple):
         return min(self.border + (entry - self.border) % MAX_FRAME_BYTES, self.barrier)
 
 
-def _intact_spans(run: Run, first: int) -> tuple[list[int], list[int]]:
-    """Start and end of every intact frame from offset ``first`` on, overlapping ones included.
-
-    Both lists close with the run's end.
-    """
-    data = run.data[first - run.start :]
+def _intact_spans(data: bytes, run_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every intact frame that lies within one run, overlapping ones included."""
     octets = np.frombuffer(data, np.uint8)
     starts = np.flatnonzero(octets[: 1 - MIN_FRAME_BYTES] == SYNC)
     ends = starts + (octets[starts + 2].astype(np.int64) << 8 | octets[starts + 3])
-    intact = (ends - starts >= MIN_FRAME_BYTES) & (ends <= len(data))
+    limits = run_ends[np.searchsorted(run_ends, starts, "right")]
+    intact = (ends - starts >= MIN_FRAME_BYTES) & (ends <= limits)
     if intact.any():
         intact[intact] = spans_pass_crc(data, starts[intact], ends[intact])
-    return tuple((np.append(bounds[intact], len(data)) + first).tolist() for bounds in (starts, ends))
+    return starts[intact], ends[intact]
 
 
-def _passage(run: Run, first: int, border: int) -> _Passage:
-    """The passage for a cut whose first row at or behind ``first`` is yet unknown."""
-    starts, ends = _intact_spans(run, first)
+def _passage(data: bytes, first: int, border: int) -> _Passage:
+    """The passage through bytes that start at offset ``first``, wherever the cut enters them."""
+    starts, ends = ((at + first).tolist() for at in _intact_spans(data, np.array([len(data)])))
     count = bisect_left(starts, border)
-    full = _Passage(border, starts[:count], [0] * count, starts[count])
+    full = _Passage(border, starts[:count], [0] * count, [*starts, first + len(data)][count])
     for place in reversed(range(count)):
         full.exits[place] = full.exit_from(ends[place])
     last = min(bisect_left(starts, first + MAX_FRAME_BYTES), count - 1)
@@ -94,30 +90,28 @@ def _passage(run: Run, first: int, border: int) -> _Passage:
     return full._replace(up_to=[starts[i] for i in telling], exits=[full.exits[i] for i in telling])
 
 
-def _summarize(run: Run, border: int, segment_bytes: int) -> _Passage:
-    """The passage through a segment, from its last bytes alone if those decide it."""
+def _summarize_run(data: bytes, start: int, border: int) -> _Passage:
+    """The passage through a run, from its last bytes alone if all ways through those agree."""
     tail = border - LOOKAHEAD
-    if tail > run.start:
-        passage = _passage(run, tail, border)
+    if tail > start:
+        passage = _passage(data[tail - start :], tail, border)
         if len(passage.up_to) == 1 and passage.up_to[0] >= tail + MAX_FRAME_BYTES:
             return passage
-    passage = _passage(run, run.start, border)
-    if run.start > border - segment_bytes:
-        return passage._replace(up_to=[border], exits=[passage.exit_from(run.start)])
-    return passage
+    return _passage(data, start, border)
 
 
-def _cut(run: Run, position: int, border: int) -> Iterator[tuple[int, bool, bytes]]:
-    """The rows that start from ``position`` up to the border."""
-    starts, ends = _intact_spans(run, position)
-    stop, place = min(border, run.start + len(run.data)), 0
-    while position < stop:
-        while starts[place] < position:
-            place += 1
-        intact = starts[place] == position
-        end = ends[place] if intact else min(starts[place], position + MAX_FRAME_BYTES)
-        yield position, intact, run.data[position - run.start : end - run.start]
-        position = end
+def _summarize_segments(pieces: pa.Table, segments: np.ndarray) -> dict:
+    """The passage of every run that goes on beyond its segment's border."""
+    runs = Runs.of(pieces, segments)
+    borders = pieces["border"].to_numpy()[runs.rows]
+    crosses = (runs.starts < borders) & (borders < runs.starts + np.diff(runs.bounds))
+    crossing = runs.sliced(runs.bounds).filter(crosses).to_pylist()
+    starts = runs.starts[crosses].tolist()
+    return {
+        **{key: pieces[key].take(runs.rows[crosses]) for key in SEGMENT_KEY},
+        "run_start": starts,
+        "passage": list(map(_summarize_run, crossing, starts, borders[crosses].tolist())),
+    }
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,35 +120,20 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         entries = []
         for stream_id, segment, run_start, passage in zip(*batch.to_pydict().values()):
-            carried_over = reached == (stream_id, segment)
-            entry = _Passage(**passage).exit_from(entry if carried_over else run_start)
+            first_row = max(entry, run_start) if reached == (stream_id, segment) else run_start
+            entry = _Passage(**passage).exit_from(first_row)
             reached = (stream_id, segment + 1)
             entries.append(entry)
         yield batch.select(SEGMENT_KEY).append_column("entry", pa.array(entries, pa.int64()))
 
 
-def _entries(pieces: DataFrame, segment_bytes: int) -> DataFrame:
+def _entries(pieces: DataFrame) -> DataFrame:
     """The offset of the first row in each segment that a run enters from the one before."""
-
-    def summarize(table: pa.Table, segments: np.ndarray) -> dict:
-        borders = table["border"].to_numpy().tolist()
-        crossing = [
-            run
-            for run in runs_in(table, segments)
-            if run.start < borders[run.row] < run.start + len(run.data)
-        ]
-        rows = pa.array([run.row for run in crossing], pa.int64())
-        return {
-            **{key: table[key].take(rows) for key in SEGMENT_KEY},
-            "run_start": [run.start for run in crossing],
-            "passage": [_summarize(run, borders[run.row], segment_bytes) for run in crossing],
-        }
-
     whole_segment = in_segment_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reaches_border = F.max(F.expr("start < border AND border <= end")).over(whole_segment)
     candidates = without_overlaps(pieces.withColumn("reaches_border", reaches_border))
     return (
-        map_sorted_groups(candidates.where("reaches_border"), SEGMENT_KEY, summarize, _PASSAGES)
+        map_sorted_groups(candidates.where("reaches_border"), SEGMENT_KEY, _summarize_segments, _PASSAGES)
         .repartition("stream_id")
         .sortWithinPartitions(*SEGMENT_KEY)
         .mapInArrow(_chain, "stream_id string, segment bigint, entry bigint")
@@ -162,15 +141,45 @@ def _entries(pieces: DataFrame, segment_bytes: int) -> DataFrame:
     )
 
 
-def _cut_segments(table: pa.Table, segments: np.ndarray) -> dict:
-    entries, borders = (table[name].to_numpy().tolist() for name in ("entry", "border"))
-    rows, cuts = [], []
-    for run in runs_in(table, segments):
-        cuts.extend(_cut(run, max(run.start, entries[run.row]), borders[run.row]))
-        rows.extend([run.row] * (len(cuts) - len(rows)))
-    seq, intact, frame = zip(*cuts) if cuts else ([], [], [])
-    stream_id = table["stream_id"].take(pa.array(rows, pa.int64()))
-    return {"stream_id": stream_id, "seq": seq, "intact": intact, "frame": frame}
+def _not_quoted(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which frames a cut from the left takes: those that don't begin inside one that it took."""
+    contested = starts < np.append(0, np.maximum.accumulate(ends))[:-1]
+    taken, reach = ~contested, 0
+    for place in np.flatnonzero(contested):
+        if taken[place - 1]:
+            reach = ends[place - 1]
+        taken[place] = starts[place] >= reach
+    return taken
+
+
+def _cut_segments(pieces: pa.Table, segments: np.ndarray) -> dict:
+    """The rows that start between each segment's entry and its border."""
+    runs = Runs.of(pieces, segments)
+    run_ends, to_offset = runs.bounds[1:], runs.starts - runs.bounds[:-1]
+    entries, borders = (
+        np.clip(pieces[name].to_numpy()[runs.rows] - to_offset, runs.bounds[:-1], run_ends)
+        for name in ("entry", "border")
+    )
+    starts, ends = _intact_spans(runs.data, run_ends)
+    taken = starts >= entries[np.searchsorted(run_ends, starts, "right")]
+    taken[taken] = _not_quoted(starts[taken], ends[taken])
+
+    cuts = np.zeros(len(runs.data) + 1, bool)
+    cuts[np.concatenate([runs.bounds, entries, starts[taken], ends[taken]])] = True
+    bounds = np.flatnonzero(cuts)
+    for place in np.flatnonzero(np.diff(bounds) > MAX_FRAME_BYTES):
+        cuts[bounds[place] : bounds[place + 1] : MAX_FRAME_BYTES] = True
+
+    bounds = np.flatnonzero(cuts)
+    firsts = bounds[:-1]
+    run = np.searchsorted(run_ends, firsts, "right")
+    own = (entries[run] <= firsts) & (firsts < borders[run])
+    return {
+        "stream_id": pieces["stream_id"].take(runs.rows[run[own]]),
+        "seq": (firsts + to_offset[run])[own],
+        "intact": np.isin(firsts[own], starts[taken], kind="table"),
+        "frame": runs.sliced(bounds).filter(own),
+    }
 
 
 def split_frames(chunks: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
@@ -182,10 +191,12 @@ def split_frames(chunks: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataF
     """
     if segment_bytes < MAX_FRAME_BYTES:
         raise ValueError(f"a segment must hold the longest frame, {MAX_FRAME_BYTES} bytes")
-    pieces = slice_into_segments(chunks, segment_bytes, LOOKAHEAD).withColumn(
-        "border", (F.col("segment") + 1) * segment_bytes - LOOKAHEAD
-    )
-    entered = pieces.join(_entries(pieces, segment_bytes), SEGMENT_KEY, "left").withColumn(
-        "entry", F.coalesce("entry", "start")
+    pieces = (
+        slice_into_segments(chunks, segment_bytes, LOOKAHEAD)
+        .repartition(*SEGMENT_KEY)
+        .withColumn("border", (F.col("segment") + 1) * segment_bytes - LOOKAHEAD)
     )
+    # Joining by shuffle, on the segment's key, is what lets both passes share the shuffled pieces.
+    entries = _entries(pieces).hint("shuffle_hash")
+    entered = pieces.join(entries, SEGMENT_KEY, "left").withColumn("entry", F.coalesce("entry", "start"))
     return map_sorted_groups(without_overlaps(entered), SEGMENT_KEY, _cut_segments, PIECES)

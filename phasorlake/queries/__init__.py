@@ -8,12 +8,28 @@ Where SQL can state a query's result, ``sql/<query>.sql`` does so in DuckDB's di
 the Spark plan. The tests compare the two.
 """
 
+import inspect
 import re
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+from phasorlake.queries import configs, frames, grid, loads, models, records, streams
+
 _SQL = Path(__file__).parent / "sql"
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: query
+        for module in (frames, configs, records, loads, streams, grid, models)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def queries_with_sql() -> list[str]:
     """The names of the queries that ``equivalent_sql`` knows."""
     return sorted(path.stem for path in _SQL.glob("*.sql"))

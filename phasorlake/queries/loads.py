@@ -42,14 +42,14 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_frames_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the readings in the stored frames to a copy of the archive, each measurement once."""
-    store = archive.open_archive(load(spark, data_dir, "readings"), scratch_folder(spark, "archive"))
-    tables = load_all(spark, data_dir, "frames", "device_sessions", "pmu_sites")
-    return archive.merge_frames(store, *tables).select(*READING_KEY, *_READING, "stream_id")
+    tables = load_all(spark, data_dir, "readings", "frames", "device_sessions", "pmu_sites")
+    merged = archive.archive_frames_merge(*tables, scratch_folder(spark, "archive"))
+    return merged.select(*READING_KEY, *_READING, "stream_id")
 
 
 def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the devices' nightly uploads into a copy of the archive."""
-    store = archive.open_archive(load(spark, data_dir, "readings"), scratch_folder(spark, "archive"))
-    merged = archive.merge_backfills(store, load(spark, data_dir, "reading_backfills"))
+    tables = load_all(spark, data_dir, "readings", "reading_backfills")
+    merged = archive.backfill_merge(*tables, scratch_folder(spark, "archive"))
     voltage = "get(voltages, 0).magnitude AS voltage_a"
     return merged.selectExpr(*READING_KEY, "action", "backfill_id", *_READING, voltage)

@@ -1,23 +1,12 @@
 """Queries that run a streaming job until it has caught up, and return its final result."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from phasorlake.schemas import FRAME_KEY
-from phasorlake.sources.scratch import scratch_folder
 from phasorlake.sources.store import Store
 from phasorlake.sources.tables import load, load_stream
 from phasorlake.streaming import chunks, frames, readings
-from phasorlake.streaming.runner import UNTIL_CAUGHT_UP
-
-
-def catch_up(job: Callable[..., StreamingQuery], *inputs: DataFrame) -> str:
-    """Run a streaming job in a new folder over all the input there is; return its output location."""
-    folder = scratch_folder(inputs[0].sparkSession, job.__name__)
-    job(*inputs, f"{folder}/output", f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
-    return f"{folder}/output"
+from phasorlake.streaming.runner import catch_up
 
 
 def frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,15 @@ Stream ids are percent-encoded, so that any id makes a valid, visible folder nam
 """
 
 import re
-import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from phasorlake.operators.runs import assemble_runs
-from phasorlake.sources.files import Folder, arrow_location
+from phasorlake.sources.files import Folder, arrow_location, create_file
+from phasorlake.sources.tables import batching
 
 # Spark reads a file whole, so captures are rolled at this size.
 FILE_BYTES = 1 << 20
@@ -25,33 +24,27 @@ _EMPTY_ID = "%"
 
 
 def _folder_name(stream_id: str) -> str:
-    hidden_start = re.compile(r"^[._]|[._]$")
-    return hidden_start.sub(lambda mark: f"%{ord(mark[0]):02X}", quote(stream_id, safe="")) or _EMPTY_ID
+    # Spark passes over names that begin with a dot or an underscore, and over some that end with one.
+    encoded = re.sub(r"^[._]|[._]$", lambda mark: f"%{ord(mark[0]):02X}", quote(stream_id, safe=""))
+    return encoded or _EMPTY_ID
 
 
 def write_captures(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Write each run of bytes to files, starting a new one at every multiple of ``file_bytes``.
 
-    A file gets its name only once it is complete, and a retried task writes the same bytes again.
+    A file gets its name only once it is complete. One that is already there is never replaced: with the
+    same bytes it counts as written, so tasks can be retried, and with others the job fails.
     """
     root = Folder(chunks.sparkSession, folder)
     root.create()
     location = root.path
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(rows: Iterator[Row]) -> None:
         files, base = arrow_location(location)
-        for batch in batches:
-            for stream_id, byte_offset, payload in zip(*batch.to_pydict().values()):
-                parent = f"{base}/{_folder_name(stream_id)}"
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                files.create_dir(parent)
-                with files.open_output_stream(draft) as file:
-                    file.write(payload)
-                files.move(draft, f"{parent}/{byte_offset}.bin")
-            yield batch.select(["stream_id"])
+        for stream_id, byte_offset, payload in rows:
+            create_file(files, f"{base}/{_folder_name(stream_id)}/{byte_offset}.bin", payload)
 
-    written = assemble_runs(chunks, file_bytes).mapInArrow(write, "stream_id string")
-    written.write.format("noop").mode("append").save()
+    assemble_runs(chunks, file_bytes).foreachPartition(write)
 
 
 def _as_chunks(files: DataFrame, root: str) -> DataFrame:
@@ -74,7 +67,6 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_captures(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_captures`` as a stream, which also takes up files that land later, however old."""
-    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     root = Folder(spark, folder).path
-    files = spark.readStream.load(root, "binaryFile", _FILES, **_OPTIONS, **limit, maxFileAge="36500d")
+    files = spark.readStream.load(root, "binaryFile", _FILES, **_OPTIONS, **batching(files_per_batch))
     return _as_chunks(files, root)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from phasorlake.sources.store import Commit, Snapshot
 
+# Every lookup reads the index, so its small files are merged after this many commits.
+_COMPACT_EVERY = 16
+
 
 @dataclass(frozen=True)
 class Changelog:
@@ -48,7 +51,8 @@ class Changelog:
             .groupBy(self.key, "file", "retracted")
             .agg(F.min(self.position).alias("low"), F.max(self.position).alias("high"))
         )
-        commit.append(self._index, extents)
+        write = commit.append if len(commit.commits) % _COMPACT_EVERY else commit.compact
+        write(self._index, extents)
         return written
 
     def add(self, commit: Commit, rows: DataFrame) -> DataFrame:
@@ -87,12 +91,12 @@ class Changelog:
 
     def rewound(self, snapshot: Snapshot, marks: DataFrame) -> DataFrame:
         """The marks moved back far enough that ``since`` also gives the row before each."""
-        later = Window.partitionBy(self.key).orderBy(F.desc("commit"))
+        later = Window.partitionBy(self.key).orderBy(F.substring_index("file", "/", 1).desc())
         # Below the least position that this or a later commit retracts, a file's rows surely stand.
         limit = F.least("start", F.min(F.expr("if(retracted, low, NULL)")).over(later))
         standing = F.expr("CASE WHEN high < limit THEN high WHEN low < limit THEN low END")
         return (
-            snapshot.read_parts(self._index)
+            snapshot.read(self._index)
             .join(marks, self.key)
             .withColumn("limit", limit)
             .groupBy(self.key)

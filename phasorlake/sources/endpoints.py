@@ -1,5 +1,6 @@
 """Reading a fleet of live devices on the executors, by polling or over standing connections."""
 
+import io
 import math
 import time
 import uuid
@@ -7,8 +8,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from phasorlake import schemas
 from phasorlake.operators.commands import usable_idcode
 from phasorlake.sources.client import Client, Endpoint
-from phasorlake.sources.files import Folder, arrow_location
+from phasorlake.sources.files import Folder, arrow_location, create_file
 from phasorlake.sources.scratch import scratch_folder
 
 # A task holds one thread and one connection for each of its endpoints.
@@ -105,21 +106,18 @@ def collect_endpoints(
     root.create()
     location, earlier_stops = root.path, len(root.names(_STOP_MARKER))
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collect(share: Iterator[Row]) -> None:
         files, folder = arrow_location(location)
-        share = [Endpoint(**row) for batch in batches for row in batch.to_pylist()]
 
         def should_stop() -> bool:
-            return files.get_file_info(f"{folder}/{_STOP_MARKER}/{earlier_stops}").type == FileType.File
+            return files.get_file_info(f"{folder}/{_STOP_MARKER}/{earlier_stops}").is_file
 
-        for received in client.receive(share, should_stop, flush_s):
-            name = f"{uuid.uuid4().hex}.parquet"
-            pq.write_table(pa.table(received), f"{folder}/.{name}", filesystem=files)
-            files.move(f"{folder}/.{name}", f"{folder}/{name}")
-            yield received.select(["stream_id"])
+        for received in client.receive([Endpoint(*row) for row in share], should_stop, flush_s):
+            content = io.BytesIO()
+            pq.write_table(pa.table(received), content)
+            create_file(files, f"{folder}/{uuid.uuid4().hex}.parquet", content.getvalue())
 
-    landed = _shares(endpoints, per_task).mapInArrow(collect, "stream_id string")
-    landed.write.format("noop").mode("append").save()
+    _shares(endpoints, per_task).foreachPartition(collect)
 
 
 def stop_collecting(spark: SparkSession, landing: str) -> None:

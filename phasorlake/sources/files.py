@@ -1,6 +1,7 @@
 """Small file operations on whatever storage Spark itself can reach."""
 
 import re
+import uuid
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -52,3 +53,18 @@ def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if path.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
+def create_file(files: pyarrow.fs.FileSystem, path: str, content: bytes) -> None:
+    """From a task, create a file that readers see whole or not at all, unless it is there already."""
+    if files.get_file_info(path).is_file:
+        with files.open_input_stream(path) as existing:
+            if existing.read() != content:
+                raise FileExistsError(f"{path} exists and holds other bytes")
+        return
+    parent = path.rpartition("/")[0]
+    draft = f"{parent}/.{uuid.uuid4().hex}"
+    files.create_dir(parent)
+    with files.open_output_stream(draft) as file:
+        file.write(content)
+    files.move(draft, path)

@@ -27,6 +27,7 @@ _CSV = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -58,6 +59,12 @@ class Snapshot:
         """The folders that hold the table now, for tools that read its files directly."""
         return [f"{self.root.path}/{table}/{part}" for part in self._live_parts(table)]
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders of replaced or failed commits. With no job running, they may be removed."""
+        in_use = {part.partition("/")[0] for part in self._live_parts(table)}
+        unused = (name for name in self.root.names(table) if name not in in_use)
+        return [f"{self.root.path}/{table}/{name}" for name in unused]
+
     def read(self, table: str) -> DataFrame:
         """The table's rows, under the schema that it was written with."""
         return self.read_parts(table).drop("commit")
@@ -77,8 +84,7 @@ class Snapshot:
 
     def _live_parts(self, table: str) -> list[str]:
         about = self.tables[table]
-        committed = {f"commit={name}" for name in self.commits if name >= about["since"]}
-        parts = [name for name in self.root.names(table) if name in committed]
+        parts = [f"commit={name}" for span in about["spans"] for name in self.commits[slice(*span)]]
         if about["mode"] != "replace_partitions":
             return parts
         newest = {name: part for part in parts for name in self.root.names(f"{table}/{part}")}
@@ -101,6 +107,12 @@ class Commit(Snapshot):
         """Add ``rows`` to the table."""
         return self._write(table, rows, "append", **layout)
 
+    def compact(self, table: str, rows: DataFrame) -> DataFrame:
+        """Like ``append``, but rewrite the earlier rows too, so that the table has few files again."""
+        everything = self.read(table).unionByName(rows).hint("rebalance") if table in self else rows
+        self.tables.pop(table, None)
+        return self.append(table, everything)
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that occur in ``rows``, and keep the others as they are."""
         return self._write(table, rows, "replace_partitions", partition_by)
@@ -110,8 +122,10 @@ class Commit(Snapshot):
         before = self.tables.get(name)
         if before and before["mode"] != mode:
             raise ValueError(f"{name!r} is kept by {before['mode']}, not by {mode}")
-        since = before["since"] if before and mode != "replace" else self.commits[-1]
-        self.tables[name] = {"mode": mode, "since": since}
+        # The commits that count are kept as ranges, so a marker stays small however long a stream runs.
+        spans, number = list(before["spans"]) if before and mode != "replace" else [], len(self.commits) - 1
+        first = spans.pop()[0] if spans and spans[-1][1] == number else number
+        self.tables[name] = {"mode": mode, "spans": [*spans, (first, number + 1)]}
         return f"{self.root.path}/{name}/{self.part}"
 
     def _write(

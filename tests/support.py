@@ -1,9 +1,11 @@
 """Making tables from plain rows, comparing results, and the cut done one byte at a time."""
 
+import io
 import math
 from binascii import crc_hqx
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import redirect_stdout
 from itertools import groupby
 from pathlib import Path
 
@@ -138,3 +140,10 @@ def plain_samples(readings: DataFrame) -> dict[int, dict[int, float]]:
         if stat is not None and not stat & 0xE000 and is_usable(freq_hz):
             series[pmu_id][time] = freq_hz
     return series
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after the result was fetched, the one that adaptive execution ended with."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("\n+- == Initial Plan ==")[0]

@@ -86,10 +86,10 @@ def test_report_can_show_scales_and_rates_unsigned(spark):
 def test_every_kind_of_float_is_exact(spark):
     rng = random.Random(0)
     mantissas = [0, 1, 0x7FFFFF, *(rng.getrandbits(23) for _ in range(20))]
-    patterns = [(top << 23 | mantissa,) for top in range(512) for mantissa in mantissas]
-    decoded = spark.createDataFrame(patterns, "p bigint").selectExpr("p", wire.number("p", "true"))
+    patterns = [((top << 23 | mantissa).to_bytes(4),) for top in range(512) for mantissa in mantissas]
+    decoded = spark.createDataFrame(patterns, "p binary").selectExpr("p", wire.number("p", 0, True))
     for pattern, value in rows_of(decoded):
-        assert repr(value) == repr(struct.unpack(">f", pattern.to_bytes(4))[0])
+        assert repr(value) == repr(struct.unpack(">f", pattern)[0])
 
 
 def test_random_layouts_decode_like_struct(spark):

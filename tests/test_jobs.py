@@ -115,28 +115,34 @@ def test_a_late_load_never_brings_old_settings_back(spark, tmp_path):
 
 def test_uploads_may_come_in_any_order_and_twice(spark, tmp_path, stop_before_commit):
     readings, uploads = odd_rows("readings"), odd_rows("reading_backfills")
-    store = archive.open_archive(dataframe(spark, "readings", readings), str(tmp_path))
-    original = set(store.folders(archive.ARCHIVE))
-    stop_before_commit(archive.merge_backfills, store, dataframe(spark, "reading_backfills", uploads))
-    for rows in (uploads[::2], uploads[1::2], uploads[::2]):
-        merged = archive.merge_backfills(store, dataframe(spark, "reading_backfills", rows))
+
+    def merge(rows):
+        tables = dataframe(spark, "readings", readings), dataframe(spark, "reading_backfills", rows)
+        return archive.backfill_merge(*tables, str(tmp_path))
+
+    merge(uploads[::2])
+    earlier = set(Store(spark, str(tmp_path)).folders(archive.ARCHIVE))
+    stop_before_commit(merge, uploads[1::2])
+    merge(uploads[1::2])
+    merged = merge(uploads[::2])
 
     expected = stated_on("backfill_merge", readings=readings, reading_backfills=uploads)
     columns = ["pmu_id", "event_time", "action", "backfill_id", "received_at", "stat", "freq_hz", "rocof_hz_s"]
     assert_same_rows(merged.select(*columns, F.get("voltages", 0)["magnitude"]), expected)
-    assert len(original - set(store.folders(archive.ARCHIVE))) == 2
+    assert len(earlier - set(Store(spark, str(tmp_path)).folders(archive.ARCHIVE))) == 2
 
 
 def test_redundant_feeds_give_one_reading(spark, tmp_path):
     delays = {"slow": 9, "quick": 1, "stray": 0}
     frames = [(feed, seq, data, at + delay) for feed, delay in delays.items() for _, seq, data, at in SESSION]
     tables = (
+        dataframe(spark, "readings", []),
         dataframe(spark, "frames", frames),
         dataframe(spark, "device_sessions", [(feed, "e", 0, None, None) for feed in ("slow", "quick")]),
         dataframe(spark, "pmu_sites", [(77, "e", PMU.idcode, None, None, None, None)]),
     )
     for _ in range(2):
-        store = archive.open_archive(dataframe(spark, "readings", []), str(tmp_path))
-        (reading,) = archive.merge_frames(store, *tables).collect()
+        (reading,) = archive.archive_frames_merge(*tables, str(tmp_path)).collect()
+        store = Store(spark, str(tmp_path))
         assert (reading.pmu_id, reading.stream_id, reading.currents[0].magnitude) == (77, "quick", 5)
         assert rows_of(store.read("set_aside").select("stream_id", "reason")) == [("stray", "unknown_stream")]

@@ -9,12 +9,12 @@ from unittest import mock
 
 import pytest
 
-from phasorlake.queries.streams import catch_up
 from phasorlake.sources import captures, endpoints
 from phasorlake.sources.client import Client, Endpoint, TcpConnection
 from phasorlake.sources.store import Store
 from phasorlake.streaming import chunks, fleet
 from phasorlake.streaming.frames import RECORDS
+from phasorlake.streaming.runner import catch_up
 from tests.builders import Pmu, config_frame, data_frame
 from tests.odd_rows import STREAMS
 from tests.support import assert_same_rows, dataframe, rows_of

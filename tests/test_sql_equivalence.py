@@ -1,30 +1,22 @@
-"""Every query that SQL can state gives the same columns and rows as DuckDB."""
+"""Every query that SQL can state agrees with DuckDB, without cross joins or row-wise Python."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from phasorlake.queries import (
-    configs,
-    equivalent_sql,
-    frames,
-    grid,
-    loads,
-    queries_with_sql,
-    records,
-    streams,
-)
-from tests.support import assert_same_rows
-
-MODULES = (configs, frames, grid, loads, records, streams)
+from phasorlake.queries import all_queries, equivalent_sql, queries_with_sql
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
 def test_query_matches_its_sql(spark, duck, data_dir, name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
+    query = all_queries()[name]
     with ThreadPoolExecutor() as meanwhile:
         stated = meanwhile.submit(lambda: duck.sql(equivalent_sql(name)).to_arrow_table())
-        actual, expected = query(spark, data_dir).toArrow(), stated.result()
+        result = query(spark, data_dir)
+        actual, expected = result.toArrow(), stated.result()
     assert actual.column_names == expected.column_names
     assert len(expected) > 0
     assert_same_rows(actual, expected, tolerance=1e-9)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))

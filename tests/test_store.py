@@ -25,6 +25,7 @@ def test_a_failed_commit_leaves_no_trace_and_removes_nothing(spark, tmp_path):
     assert publish(spark.range(7), str(tmp_path), "numbers").count() == 7
     assert store.read("numbers").count() == 3
     assert files < set(tmp_path.rglob("*"))
+    assert len(Store(spark, str(tmp_path)).unused_folders("numbers")) == 2
 
 
 def test_only_the_partitions_written_are_replaced(spark, tmp_path):
@@ -59,7 +60,8 @@ def test_a_revision_records_only_differences(spark, tmp_path):
     assert sorted(around)[-2:] == [("a", 3, 1), ("a", 5, 0)]
 
 
-def test_lookups_leave_earlier_files_unopened(spark, tmp_path):
+def test_lookups_leave_earlier_files_unopened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("phasorlake.sources.changelog._COMPACT_EVERY", 2)
     store = Store(spark, str(tmp_path))
     for load in range(3):
         with store.commit() as commit:
@@ -68,3 +70,4 @@ def test_lookups_leave_earlier_files_unopened(spark, tmp_path):
     recent, with_previous = LOG.since(store, marks), LOG.since(store, LOG.rewound(store, marks))
     assert (recent.count(), len(recent.inputFiles())) == (10, 1)
     assert min(rows_of(with_previous)) == ("a", 19)
+    assert len(store.folders("log_index")) == 2
