@@ -31,8 +31,9 @@ CLEAR_HZ = 0.1
 def frequency_rollup(readings: DataFrame) -> DataFrame:
     """Each PMU's frequency statistics per second, minute, hour and day.
 
-    Removing copies scatters a PMU's samples over all tasks. They are gathered by block of time again
-    first, so that they are combined before the shuffle instead of passing it once per resolution.
+    Removing copies scatters a PMU's samples over all tasks. They are gathered by block of time
+    again first, so that they are combined before the shuffle instead of passing it once per
+    resolution.
     """
     low, high = F.min("freq_hz"), F.max("freq_hz")
     return (
@@ -52,12 +53,15 @@ def frequency_rollup(readings: DataFrame) -> DataFrame:
 
 
 def frequency_quantiles(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """Estimated daily quantiles of each area's frequency; PMUs without an area form the null area."""
+    """Estimated daily quantiles of each area's frequency; PMUs without one form the null area."""
     return (
         frequency_samples(readings)
         .join(areas_of(sites), "pmu_id", "left")
         .groupBy("grid_area", clock.utc_date("event_time").alias("event_date"))
-        .agg(F.count("*").alias("samples"), *estimated_quantiles("freq_hz", p01_hz=0.01, p50_hz=0.5, p99_hz=0.99))
+        .agg(
+            F.count("*").alias("samples"),
+            *estimated_quantiles("freq_hz", p01_hz=0.01, p50_hz=0.5, p99_hz=0.99),
+        )
     )
 
 
@@ -71,13 +75,16 @@ def resample(samples: DataFrame, step_us: int) -> DataFrame:
     in_block = Window.partitionBy("pmu_id", "time_block").orderBy("time_us")
     now, then, at = F.col("time_us"), F.col("next_us"), F.col("step") * step_us
     freq = F.col("freq_hz")
-    # A sample serves the grid from its own time up to just before a next sample that is near enough.
+    # A sample serves the grid from its own time up to just before a next sample that is near
+    # enough.
     first = clock.floor_quotient(now + (step_us - 1), step_us)
     last = clock.floor_quotient(F.when(then - now <= MAX_GAP_US, then - 1).otherwise(now), step_us)
     on_line = freq + (F.col("next_hz") - freq) * ((at - now) / (then - now))
     return (
         with_margins(samples, "event_time", after_us=MAX_GAP_US)
-        .withColumns({"next_us": F.lead(now).over(in_block), "next_hz": F.lead(freq).over(in_block)})
+        .withColumns(
+            {"next_us": F.lead(now).over(in_block), "next_hz": F.lead(freq).over(in_block)}
+        )
         .where("NOT in_margin")
         .withColumn("step", F.explode(F.when(first <= last, F.sequence(first, last))))
         .select(
@@ -89,18 +96,24 @@ def resample(samples: DataFrame, step_us: int) -> DataFrame:
     )
 
 
-def frequency_excursions(readings: DataFrame, sites: DataFrame, band_hz: float = ALARM_HZ) -> DataFrame:
+def frequency_excursions(
+    readings: DataFrame, sites: DataFrame, band_hz: float = ALARM_HZ
+) -> DataFrame:
     """The episodes in which a PMU's frequency stays on one side outside the normal band."""
     deviation = F.col("deviation_hz")
     samples = with_deviation(frequency_samples(readings), sites).withColumns(
         {
             "sign": F.when(F.abs(deviation) > band_hz, F.signum(deviation)),
             "samples": F.lit(1),
-            "extreme": F.when(F.abs(deviation) > band_hz, F.struct(-F.abs(deviation), "event_time", "freq_hz")),
+            "extreme": F.when(
+                F.abs(deviation) > band_hz, F.struct(-F.abs(deviation), "event_time", "freq_hz")
+            ),
         }
     )
     totals = {"samples": F.sum, "extreme": F.min}
-    found = episodes(samples, Series.in_time("pmu_id"), "sign", totals, MAX_GAP_US, F.isnotnull("sign"))
+    found = episodes(
+        samples, Series.in_time("pmu_id"), "sign", totals, MAX_GAP_US, F.isnotnull("sign")
+    )
     return found.selectExpr(
         "pmu_id",
         "event_time AS start_time",
@@ -121,13 +134,17 @@ def alarm_signals(readings: DataFrame, sites: DataFrame) -> DataFrame:
         .when(F.abs(deviation) <= CLEAR_HZ, "normal")
     )
     samples = with_deviation(frequency_samples(readings), sites)
-    return samples.select(*READING_KEY, "freq_hz", state.alias("new_state")).where("new_state IS NOT NULL")
+    return samples.select(*READING_KEY, "freq_hz", state.alias("new_state")).where(
+        "new_state IS NOT NULL"
+    )
 
 
 def alarms_of(signals: DataFrame) -> DataFrame:
     """The ``alarm_signals`` that change their PMU's state, which starts as ``normal``."""
     old_state = F.coalesce("previous.new_state", F.lit("normal"))
-    changes = compare_with_previous(signals, Series.in_time("pmu_id"), ["new_state"], old_state != F.col("new_state"))
+    changes = compare_with_previous(
+        signals, Series.in_time("pmu_id"), ["new_state"], old_state != F.col("new_state")
+    )
     return changes.select(*READING_KEY, "freq_hz", old_state.alias("old_state"), "new_state")
 
 
@@ -140,7 +157,9 @@ def steepest_rocof(
     readings: DataFrame, sites: DataFrame, places: int = 10, span_us: int = 500 * clock.MILLISECOND
 ) -> DataFrame:
     """Each area's fastest frequency changes over ``span_us``, at most one per PMU and minute."""
-    slope = (F.col("freq_hz") - value_at("freq_hz", ["pmu_id"], -span_us)) / (span_us / clock.SECOND)
+    slope = (
+        (F.col("freq_hz") - value_at("freq_hz", ["pmu_id"], -span_us)) / (span_us / clock.SECOND)
+    )
     steepest_first = [-F.abs("slope_hz_s"), "event_time"]
     ranking = Window.partitionBy("grid_area").orderBy(*steepest_first, "pmu_id")
     return (
@@ -160,8 +179,9 @@ def steepest_rocof(
 def _corners(times: list[int], values: list[float], tolerance: float) -> Iterator[int]:
     """The points to keep, by the swinging door method.
 
-    ``low`` and ``high`` bound the slopes of the lines from the last kept point that pass close enough
-    to every point since. When the line to a point falls outside, the point before it is kept.
+    ``low`` and ``high`` bound the slopes of the lines from the last kept point that pass close
+    enough to every point since. When the line to a point falls outside, the point before it is
+    kept.
     """
     anchor, low, high = 0, -math.inf, math.inf
     yield anchor
@@ -178,8 +198,8 @@ def _corners(times: list[int], values: list[float], tolerance: float) -> Iterato
 def trend_compression(readings: DataFrame, tolerance_hz: float = 0.005) -> DataFrame:
     """Thin each series to the samples needed to redraw it by straight lines within a tolerance.
 
-    Both ends of every stretch without a long gap are kept, as are those of each block of time, which
-    lets the blocks be thinned independently.
+    Both ends of every stretch without a long gap are kept, as are those of each block of time,
+    which lets the blocks be thinned independently.
     """
 
     def thin(samples: pa.Table, blocks: np.ndarray) -> dict:
@@ -199,6 +219,5 @@ def trend_compression(readings: DataFrame, tolerance_hz: float = 0.005) -> DataF
         "freq_hz",
     )
     schema = "pmu_id bigint, time_us bigint, freq_hz double"
-    return map_groups(samples, ["pmu_id", "time_block"], thin, schema, order=["time_us"]).selectExpr(
-        "pmu_id", "timestamp_micros(time_us) AS event_time", "freq_hz"
-    )
+    kept = map_groups(samples, ["pmu_id", "time_block"], thin, schema, order=["time_us"])
+    return kept.selectExpr("pmu_id", "timestamp_micros(time_us) AS event_time", "freq_hz")

@@ -11,7 +11,9 @@ from phasorlake.plans.series import Series, episodes, with_max_before
 SPELL_GAP_US = 250 * clock.MILLISECOND
 
 
-def pmu_daily_quality(readings: DataFrame, sites: DataFrame, late_us: int = clock.SECOND) -> DataFrame:
+def pmu_daily_quality(
+    readings: DataFrame, sites: DataFrame, late_us: int = clock.SECOND
+) -> DataFrame:
     """Each PMU's daily scorecard. Registered PMUs get a row on every day with any reading."""
     classes = {
         "no_status": F.isnull("stat"),
@@ -25,7 +27,9 @@ def pmu_daily_quality(readings: DataFrame, sites: DataFrame, late_us: int = cloc
     counted = (
         once(readings, *(test.alias(name) for name, test in classes.items()))
         .groupBy("pmu_id", event_date)
-        .agg(F.count("*").alias("reading_count"), *(F.count_if(name).alias(name) for name in classes))
+        .agg(
+            F.count("*").alias("reading_count"), *(F.count_if(name).alias(name) for name in classes)
+        )
     )
     # One value per calendar day, which no number of readings can make large.
     days = readings.select(event_date).distinct().agg(F.collect_list("event_date")).scalar()
@@ -45,8 +49,12 @@ def stuck_values(readings: DataFrame, min_samples: int = 10) -> DataFrame:
     """Stretches in which a PMU repeats one frequency while it reports a good status."""
     samples = frequency_samples(readings).withColumn("samples", F.lit(1))
     long_enough = F.col("samples") >= min_samples
-    stretches = episodes(samples, Series.in_time("pmu_id"), "freq_hz", {"samples": F.sum}, MAX_GAP_US, long_enough)
-    return stretches.selectExpr("pmu_id", "event_time AS start_time", "until AS end_time", "samples", "freq_hz")
+    stretches = episodes(
+        samples, Series.in_time("pmu_id"), "freq_hz", {"samples": F.sum}, MAX_GAP_US, long_enough
+    )
+    return stretches.selectExpr(
+        "pmu_id", "event_time AS start_time", "until AS end_time", "samples", "freq_hz"
+    )
 
 
 def align_readings(
@@ -54,8 +62,8 @@ def align_readings(
 ) -> DataFrame:
     """Do a concentrator's work: gather each area's readings of one instant within a waiting time.
 
-    The wait starts with the first arrival. The area's frequency comes from the trusted readings that
-    made it in time. A group holds at most one row per registered PMU of the area.
+    The wait starts with the first arrival. The area's frequency comes from the trusted readings
+    that made it in time. A group holds at most one row per registered PMU of the area.
     """
     areas = areas_of(sites)
     instant = ["grid_area", "event_time"]
@@ -80,7 +88,11 @@ def align_readings(
 def spells_of(instants: DataFrame, gap_us: int = SPELL_GAP_US) -> DataFrame:
     """Fold distinct rows of ``pmu_id``, ``event_time`` and ``trusted`` into spells of reporting."""
     rows = instants.withColumns(
-        {"reporting": F.lit(True), "reading_count": F.lit(1), "trusted_count": F.expr("if(trusted, 1, 0)")}
+        {
+            "reporting": F.lit(True),
+            "reading_count": F.lit(1),
+            "trusted_count": F.expr("if(trusted, 1, 0)"),
+        }
     )
     totals = {"reading_count": F.sum, "trusted_count": F.sum}
     return episodes(rows, Series.in_time("pmu_id"), "reporting", totals, gap_us).selectExpr(

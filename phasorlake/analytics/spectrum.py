@@ -16,8 +16,8 @@ _TIE = 1e-9
 def oscillation_spectrum(readings: DataFrame, min_samples: int = 50) -> DataFrame:
     """The strongest swing of each PMU's frequency in every ten seconds.
 
-    The Fourier sums use each sample's own time, so gaps and different rates need no filling. They are
-    plain aggregates. Windows with too few samples or a constant frequency give no row.
+    The Fourier sums use each sample's own time, so gaps and different rates need no filling. They
+    are plain aggregates. Windows with too few samples or a constant frequency give no row.
     """
     window_us = _WINDOW_SECONDS * clock.SECOND
     swings = frequency_samples(readings).select(
@@ -26,11 +26,15 @@ def oscillation_spectrum(readings: DataFrame, min_samples: int = 50) -> DataFram
         clock.period_start("event_time", window_us).alias("window_start"),
         (clock.into_period("event_time", window_us) / window_us * 2 * F.pi()).alias("turn"),
     )
-    swings = swings.selectExpr("*", "freq_hz - avg(freq_hz) OVER (PARTITION BY pmu_id, window_start) AS x")
+    swings = swings.selectExpr(
+        "*", "freq_hz - avg(freq_hz) OVER (PARTITION BY pmu_id, window_start) AS x"
+    )
     amplitudes = ", ".join(
         f"2 * hypot(avg(x * cos({k} * turn)), avg(x * sin({k} * turn)))" for k in _HARMONICS
     )
-    strongest = f"array_position(transform(amplitudes, a -> a >= amplitude_hz * (1 - {_TIE})), true)"
+    strongest = (
+        f"array_position(transform(amplitudes, a -> a >= amplitude_hz * (1 - {_TIE})), true)"
+    )
     return (
         swings.groupBy("pmu_id", "window_start")
         .agg(
@@ -40,5 +44,11 @@ def oscillation_spectrum(readings: DataFrame, min_samples: int = 50) -> DataFram
         )
         .where(F.col("varies") & (F.col("samples") >= min_samples))
         .withColumn("amplitude_hz", F.array_max("amplitudes"))
-        .selectExpr("pmu_id", "window_start", "samples", f"{strongest} / {_WINDOW_SECONDS} AS peak_hz", "amplitude_hz")
+        .selectExpr(
+            "pmu_id",
+            "window_start",
+            "samples",
+            f"{strongest} / {_WINDOW_SECONDS} AS peak_hz",
+            "amplitude_hz",
+        )
     )

@@ -14,10 +14,12 @@ TRIGGER_KEY = ["trigger_pmu", "trigger_time"]
 
 
 def find_triggers(readings: DataFrame) -> DataFrame:
-    """The readings at which a PMU's trigger flag comes on. Those without a status are passed over."""
+    """The readings at which a PMU's trigger flag comes on, among those that have a status."""
     flags = once(readings.where("stat IS NOT NULL"), status.flag("triggered").alias("triggered"))
     comes_on = F.expr("triggered AND previous.triggered IS NOT TRUE")
-    return compare_with_previous(flags, Series.in_time("pmu_id"), ["triggered"], comes_on).select(*READING_KEY)
+    return compare_with_previous(flags, Series.in_time("pmu_id"), ["triggered"], comes_on).select(
+        *READING_KEY
+    )
 
 
 def _with_scope(rows: DataFrame, sites: DataFrame) -> DataFrame:
@@ -41,7 +43,9 @@ def captured_readings(
         clock.shifted("event_time", after_us + 1).alias("capture_end"),
     )
     points = _with_scope(readings.dropDuplicates(READING_KEY), sites)
-    captured = join_to_ranges(points, spans, ["scope"], "event_time", "capture_start", "capture_end")
+    captured = join_to_ranges(
+        points, spans, ["scope"], "event_time", "capture_start", "capture_end"
+    )
     return captured.select(*TRIGGER_KEY, *readings.columns)
 
 

@@ -24,7 +24,9 @@ def sequence_components(readings: DataFrame) -> DataFrame:
         "negative_v": a + behind * b + ahead * c,
     }
     complete = readings.where(status.is_trusted() & phasor.has_three_phases("voltages"))
-    components = once(complete, *((total.modulus() / 3).alias(name) for name, total in sums.items()))
+    components = once(
+        complete, *((total.modulus() / 3).alias(name) for name, total in sums.items())
+    )
     return components.withColumn("unbalance", F.try_divide("negative_v", "positive_v"))
 
 
@@ -38,14 +40,16 @@ def voltage_sags(
     below ``end_level``, less the readings that lead in before the first one below ``start_level``.
     """
     level, series = F.col("lowest_level"), Series.in_time("pmu_id")
-    lowest = F.array_min(F.filter("voltages.magnitude", phasor.is_finite))
+    lowest = phasor.lowest_magnitude("voltages")
     rated = sites.where(phasor.is_finite("nominal_volts") & (F.col("nominal_volts") > 0))
     levels = (
         once(readings.where(status.is_trusted()), lowest.alias("volts"))
         .where("volts IS NOT NULL")
         .join(rated.select("pmu_id", "nominal_volts"), "pmu_id")
         .selectExpr(*READING_KEY, "volts / nominal_volts AS lowest_level", "1L AS reading_count")
-        .withColumn("limits_broken", (level < end_level).cast("int") + (level < start_level).cast("int"))
+        .withColumn(
+            "limits_broken", (level < end_level).cast("int") + (level < start_level).cast("int")
+        )
     )
     totals = {"reading_count": F.sum, "lowest_level": F.min}
     stretches = episodes(levels, series, "limits_broken", totals, MAX_GAP_US).selectExpr(
@@ -55,20 +59,25 @@ def voltage_sags(
         "if(limits_broken = 1, reading_count, 0) AS lead_in",
     )
     totals |= {"start_time": F.min, "lead_in": lambda count: F.min_by(count, "event_time")}
-    return episodes(stretches, series, "is_low", totals, MAX_GAP_US, F.isnotnull("start_time")).select(
+    sags = episodes(stretches, series, "is_low", totals, MAX_GAP_US, F.isnotnull("start_time"))
+    return sags.select(
         "pmu_id",
         "start_time",
         F.col("until").alias("end_time"),
         F.expr("reading_count - lead_in AS reading_count"),
         "lowest_level",
-        (clock.elapsed_us("until", "followed_at") <= MAX_GAP_US).eqNullSafe(True).alias("recovered"),
+        (clock.elapsed_us("until", "followed_at") <= MAX_GAP_US)
+        .eqNullSafe(True)
+        .alias("recovered"),
     )
 
 
 def _accumulate_turns(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add up ``turns`` from each row that has a ``stretch_start``, and hand that start on."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_start = F.last(F.expr("if(stretch_start IS NULL, NULL, total - turns)"), True).over(so_far)
+    before_start = F.last(F.expr("if(stretch_start IS NULL, NULL, total - turns)"), True).over(
+        so_far
+    )
     return steps.withColumn("total", F.sum("turns").over(so_far)).withColumns(
         {
             "stretch_start": F.max("stretch_start").over(so_far),
@@ -80,8 +89,8 @@ def _accumulate_turns(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 def unwrap_angles(readings: DataFrame) -> DataFrame:
     """Each PMU's first voltage angle as a continuous series, which restarts after a long gap.
 
-    Turns are counted within blocks of time. The same count over the blocks' last rows then tells each
-    block what it carries in, so a stretch may be of any length.
+    Turns are counted within blocks of time. The same count over the blocks' last rows then tells
+    each block what it carries in, so a stretch may be of any length.
     """
     block = ["pmu_id", "time_block"]
     in_block = Window.partitionBy(*block).orderBy("event_time")
@@ -99,10 +108,15 @@ def unwrap_angles(readings: DataFrame) -> DataFrame:
     )
     within = _accumulate_turns(steps, in_block)
     ends = within.groupBy(*block).agg(
-        F.max("stretch_start").alias("stretch_start"), F.max_by("turns", "event_time").alias("turns")
+        F.max("stretch_start").alias("stretch_start"),
+        F.max_by("turns", "event_time").alias("turns"),
     )
-    carried = _accumulate_turns(ends, Window.partitionBy("pmu_id").orderBy("time_block")).selectExpr(
-        "pmu_id", "time_block + 1 AS time_block", "stretch_start AS carried_start", "turns AS carried_turns"
+    across_blocks = Window.partitionBy("pmu_id").orderBy("time_block")
+    carried = _accumulate_turns(ends, across_blocks).selectExpr(
+        "pmu_id",
+        "time_block + 1 AS time_block",
+        "stretch_start AS carried_start",
+        "turns AS carried_turns",
     )
     return (
         within.join(carried, block, "left")

@@ -18,10 +18,14 @@ def grid_islands(readings: DataFrame, lines: DataFrame, tolerance_hz: float = 0.
 
     A PMU's frequency is its lower median in that second. An island is named by its lowest PMU.
     """
+    ascending = "PARTITION BY pmu_id, second ORDER BY freq_hz"
+    count = f"count(*) OVER ({ascending} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     medians = materialize(
         frequency_samples(readings)
-        .groupBy(clock.period_number("event_time", clock.SECOND).alias("second"), "pmu_id")
-        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY freq_hz) AS median_hz"))
+        .withColumn("second", clock.period_number("event_time", clock.SECOND))
+        .selectExpr("*", f"row_number() OVER ({ascending}) = ({count} + 1) div 2 AS is_median")
+        .where("is_median")
+        .selectExpr("second", "pmu_id", "freq_hz AS median_hz")
     )
     far_ends = medians.selectExpr("second", "pmu_id AS neighbour", "median_hz AS far_hz")
     links = (
@@ -54,7 +58,9 @@ def disturbed_seconds(disturbed: DataFrame, sites: DataFrame, lines: DataFrame)
             F.max(F.abs("deviation_hz")).alias("worst_deviation_hz"),
         )
     )
-    steps = neighbours(lines).selectExpr("*", "explode(if(pmu_id < neighbour, array(0, 1), array(1))) AS later")
+    steps = neighbours(lines).selectExpr(
+        "*", "explode(if(pmu_id < neighbour, array(0, 1), array(1))) AS later"
+    )
     steps = steps.unionByName(sites.selectExpr("pmu_id", "pmu_id AS neighbour", "1 AS later"))
     links = (
         hits.join(steps, "pmu_id")

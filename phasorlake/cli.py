@@ -89,16 +89,31 @@ def _show_batch(rows: DataFrame, _: int) -> None:
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        option, kind, table = f"--{name.replace('_', '-')}", parameter.annotation, _TABLES.get(name, name)
+        option, kind, table = (
+            f"--{name.replace('_', '-')}",
+            parameter.annotation,
+            _TABLES.get(name, name),
+        )
         if kind is DataFrame:
-            parser.add_argument(option, required=True, metavar="PATH", help=_INPUT_HELP.get(table, f"Parquet {table}"))
+            parser.add_argument(
+                option,
+                required=True,
+                metavar="PATH",
+                help=_INPUT_HELP.get(table, f"Parquet {table}"),
+            )
         elif kind is str:
             parser.add_argument(option, required=True, metavar="FOLDER")
         elif kind is bool:
             parser.add_argument(option, action="store_true")
         elif kind in (int, int | None, float):
             number = float if kind is float else int
-            parser.add_argument(option, type=number, default=parameter.default, metavar="N", help="default: %(default)s")
+            parser.add_argument(
+                option,
+                type=number,
+                default=parameter.default,
+                metavar="N",
+                help="default: %(default)s",
+            )
         elif name == "trigger":
             parser.add_argument(
                 "--catch-up",
@@ -109,7 +124,13 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
                 help="end once all present input is processed, instead of running every second",
             )
         elif name == "sink":
-            parser.add_argument("--show", dest=name, action="store_const", const=_show_batch, help="print each batch's first rows")
+            parser.add_argument(
+                "--show",
+                dest=name,
+                action="store_const",
+                const=_show_batch,
+                help="print each batch's first rows",
+            )
 
 
 def _run_job(job: Callable, spark: SparkSession, options: dict) -> None:
@@ -135,18 +156,24 @@ def _run_query(spark: SparkSession, options: dict) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("phasorlake", description="Spark jobs for power-grid telemetry.")
+    parser = argparse.ArgumentParser(
+        "phasorlake", description="Spark jobs for power-grid telemetry."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     queries = commands.add_parser("query", help="Run a ready-made query over a data folder.")
     names = queries.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in all_queries().items():
         command = names.add_parser(name, help=_summary(query), description=_summary(query))
-        command.add_argument("--data", required=True, metavar="FOLDER", help="holds <table>.parquet")
+        command.add_argument(
+            "--data", required=True, metavar="FOLDER", help="holds <table>.parquet"
+        )
         command.add_argument("--output", metavar="FOLDER", help="a store to write the result to")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         command.set_defaults(run=_run_query)
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(
+            job.__name__, help=_summary(job), description=inspect.getdoc(job)
+        )
         _add_job_options(command, job)
         command.set_defaults(run=partial(_run_job, job))
     return parser

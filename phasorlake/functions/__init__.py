@@ -1,6 +1,6 @@
 """Expressions shared by the operators, made of Spark's built-in functions.
 
-The byte-level decoders (``wire``, ``config``, ``layout``, ``units``) compose SQL text. A decoder has
-hundreds of nodes, and building those through the Column API costs several calls into the JVM each,
-which adds seconds to every query and every micro-batch. The other modules return Columns.
+The byte-level decoders (``wire``, ``config``, ``layout``, ``units``) compose SQL text. A decoder
+has hundreds of nodes, and building those through the Column API costs several calls into the JVM
+each, which adds seconds to every query and every micro-batch. The other modules return Columns.
 """

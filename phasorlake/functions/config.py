@@ -80,7 +80,9 @@ def layout(bounds: Sql) -> Sql:
 
 
 def _name(index: Sql) -> Sql:
-    return wire.name("frame", f"pmu.config_at + {_BYTES_BEFORE_NAMES} + {wire.NAME_BYTES} * ({index})")
+    return wire.name(
+        "frame", f"pmu.config_at + {_BYTES_BEFORE_NAMES} + {wire.NAME_BYTES} * ({index})"
+    )
 
 
 def _unit_at(index: Sql) -> Sql:

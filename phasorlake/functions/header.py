@@ -41,7 +41,9 @@ def frame_type() -> Column:
 def has_type(name: str) -> Column:
     """Whether the frame claims the named type. Only compares bytes, so it suits a first filter."""
     byte, low = wire.field("frame", 1, 1), FRAME_TYPES.index(name) << 4
-    ranges = (f"{byte} BETWEEN X'{first:02X}' AND X'{first + 15:02X}'" for first in (low, low + 128))
+    ranges = (
+        f"{byte} BETWEEN X'{first:02X}' AND X'{first + 15:02X}'" for first in (low, low + 128)
+    )
     return F.expr(" OR ".join(ranges))
 
 

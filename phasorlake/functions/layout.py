@@ -1,7 +1,8 @@
 """Where the values of each PMU lie in a data frame, and SQL expressions that read them.
 
 A data frame carries neither counts nor formats, so it can only be read with a *layout*: an array
-with one struct per PMU that holds its format flags, its channel counts and the offsets in its block:
+with one struct per PMU that holds its format flags, its channel counts and the offsets in its
+block:
 
     STAT [2]  phasors  FREQ  DFREQ  analogs  digital words [2 each]
 """
@@ -47,7 +48,7 @@ class BlockShape:
         return wire.struct(**vars(self), data_at=data_at, freq_at=freq_at, **more)
 
     def layout(self, pmu_count: int) -> Sql:
-        """The layout of a frame with so many PMUs of this shape, which Spark folds to a constant."""
+        """The layout of a frame with so many PMUs of this shape; Spark folds it to a constant."""
         starts = [f"{header.HEADER_BYTES} + {i} * {self.size()}" for i in range(max(pmu_count, 1))]
         return f"slice(array({', '.join(map(self.entry, starts))}), 1, {pmu_count})"
 
@@ -74,7 +75,7 @@ class DataBlock:
         return wire.unsigned("frame", f"{self.pmu}.data_at", 2)
 
     def phasor(self, index: Sql) -> dict[str, Sql]:
-        """``a`` and ``b`` of the phasor at ``index``: real and imaginary, or magnitude and angle."""
+        """``a`` and ``b`` of one phasor: real and imaginary, or magnitude and angle."""
         start, first_signed = f"{self.pmu}.data_at + 2", f"NOT {self.pmu}.polar"
         return {
             "a": self._number(start, f"2 * ({index})", "phasor_float", first_signed),
@@ -135,7 +136,9 @@ class DataBlock:
     def _analogs_at(self) -> Sql:
         return self._offset(f"{self.pmu}.freq_at", 2, "freq_float")
 
-    def _numbers(self, start: Sql, count: Sql | int, flag: str, is_signed: Sql | bool = True) -> Sql:
+    def _numbers(
+        self, start: Sql, count: Sql | int, flag: str, is_signed: Sql | bool = True
+    ) -> Sql:
         return wire.numbers("frame", start, count, f"{self.pmu}.{flag}", self.signed and is_signed)
 
     def _number(self, start: Sql, index: Sql | int, flag: str, is_signed: Sql | bool = True) -> Sql:

@@ -27,6 +27,11 @@ def is_usable(polar: Column) -> Column:
     return is_finite(polar["magnitude"]) & is_finite(polar["angle_rad"])
 
 
+def lowest_magnitude(phasors: str) -> Column:
+    """The lowest finite magnitude among any number of phases, or null."""
+    return if_finite(F.array_min(F.array_remove(f"{phasors}.magnitude", -math.inf)))
+
+
 def has_three_phases(phasors: str) -> Column:
     """Whether phases A, B and C are all there and usable."""
     a, b, c = (is_usable(phase(phasors, index)) for index in range(3))

@@ -14,7 +14,10 @@ def freq_hz(block: DataBlock) -> Sql:
     """The frequency. An integer FREQ is the distance from nominal."""
     is_float = f"{block.pmu}.freq_float"
     # Subtracting zero, unlike adding it, leaves a float of negative zero as it is.
-    steps, origin = f"if({is_float}, 1, {_FREQ_STEPS})", f"if({is_float}, 0, -{block.pmu}.nominal_hz)"
+    steps, origin = (
+        f"if({is_float}, 1, {_FREQ_STEPS})",
+        f"if({is_float}, 0, -{block.pmu}.nominal_hz)",
+    )
     return f"({block.freq()} / {steps} - {origin})"
 
 

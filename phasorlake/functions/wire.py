@@ -66,7 +66,8 @@ def is_set(value: Sql | int, position: Sql | int) -> Sql:
 def _single(pattern: Sql, unless: Sql = "") -> Sql:
     """An IEEE 754 single as a double; exact for subnormals, negative zero, infinities and NaN too.
 
-    The pattern is used twice outside any branch, which makes generated code read its bytes only once.
+    The pattern is used twice outside any branch, which makes generated code read its bytes only
+    once.
     """
     size = f"({pattern} & {0x7FFFFFFF}L)"
     # Taking all but one step of the exponent out of the pattern leaves the significand, with its

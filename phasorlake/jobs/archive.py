@@ -1,9 +1,9 @@
 """The reading archive, and the two merges that add to it.
 
 The table ``archive`` has the columns of the readings, one folder per ``event_date``, and a row's
-origin: its ``action`` compared with the original readings (``kept``, ``updated`` or ``inserted``) and
-the ``backfill_id`` or ``stream_id`` that it came from. The first merge into an output
-starts from a copy of ``readings``, which are never changed. A merge rewrites only the dates that it
+origin: its ``action`` compared with the original readings (``kept``, ``updated`` or ``inserted``)
+and the ``backfill_id`` or ``stream_id`` that it came from. The first merge into an output starts
+from a copy of ``readings``, which are never changed. A merge rewrites only the dates that it
 touches, in one commit, so one that was stopped or has already run can simply be run again.
 """
 
@@ -15,38 +15,51 @@ from phasorlake.operators.binding import bind_records
 from phasorlake.operators.measurements import pmu_readings, with_channels
 from phasorlake.schemas import PMU_ROW_KEY, READING_KEY
 from phasorlake.sources.scratch import materialize
-from phasorlake.sources.store import Commit, Store
+from phasorlake.sources.store import Commit, Store, by_partition
 
 ARCHIVE = "archive"
 _MEASURED = ["received_at", "stat", "freq_hz", "rocof_hz_s", "voltages", "currents"]
 
 
 def _entry(action: str, backfill_id: str = "NULL", stream_id: str = "NULL") -> Column:
-    origin = (f"'{action}' AS action", f"bigint({backfill_id}) AS backfill_id", f"string({stream_id}) AS stream_id")
+    origin = (
+        f"'{action}' AS action",
+        f"bigint({backfill_id}) AS backfill_id",
+        f"string({stream_id}) AS stream_id",
+    )
     return F.struct(*_MEASURED, *map(F.expr, origin))
 
 
-def _write(commit: Commit, rows: DataFrame, entry: Column) -> None:
+def _archive_rows(rows: DataFrame, entry: Column) -> DataFrame:
     flat = rows.select(*READING_KEY, entry.alias("entry")).select(*READING_KEY, "entry.*")
-    dated = flat.withColumn("event_date", clock.utc_date("event_time"))
-    commit.replace_partitions(ARCHIVE, dated, "event_date")
+    return flat.withColumn("event_date", clock.utc_date("event_time"))
 
 
 def _upsert(commit: Commit, incoming: DataFrame, survivor: Column) -> None:
-    """Merge rows of key and ``new`` entry; ``survivor`` picks between that and the ``old`` one."""
+    """Merge rows of key and ``new`` entry; ``survivor`` picks between that and the ``old`` one.
+
+    Spark knows the size of the materialized load. If it is small, the untouched rows are copied
+    without being shuffled.
+    """
+    incoming = materialize(incoming)
     # One value per calendar day, known before the scan so that other dates are never opened.
     dates = [row[0] for row in incoming.select(clock.utc_date("event_time")).distinct().collect()]
     stored = commit.read(ARCHIVE).where(F.col("event_date").isin(dates))
-    old = stored.select(*READING_KEY, F.struct(*incoming.select("new.*").columns).alias("old"))
-    _write(commit, old.join(incoming, READING_KEY, "full"), survivor)
+    old = F.struct(*incoming.select("new.*").columns).alias("old")
+    contested = stored.join(incoming, READING_KEY, "left_semi").select(*READING_KEY, old)
+    merged = _archive_rows(incoming.join(contested, READING_KEY, "left"), survivor)
+    untouched = stored.join(incoming, READING_KEY, "left_anti")
+    rows = untouched.unionByName(by_partition(merged, "event_date"))
+    commit.replace_partitions(ARCHIVE, rows, "event_date")
 
 
 def _open_archive(readings: DataFrame, output: str) -> Store:
     """The store at ``output``. If it has no archive yet, it starts as a copy of ``readings``."""
     store = Store(readings.sparkSession, output)
     if ARCHIVE not in store:
+        rows = _archive_rows(readings.dropDuplicates(READING_KEY), _entry("kept"))
         with store.commit() as commit:
-            _write(commit, readings.dropDuplicates(READING_KEY), _entry("kept"))
+            commit.replace_partitions(ARCHIVE, by_partition(rows, "event_date"), "event_date")
     return store
 
 
@@ -56,10 +69,13 @@ def backfill_merge(readings: DataFrame, backfills: DataFrame, output: str) -> Da
     An upload beats any live reading. Among uploads the one received last wins, then the highest id.
     Stored rows keep both, so loads may come in any order.
     """
-    newest = F.max_by(_entry("inserted", backfill_id="backfill_id"), F.struct("received_at", "backfill_id"))
+    newest = F.max_by(
+        _entry("inserted", backfill_id="backfill_id"), F.struct("received_at", "backfill_id")
+    )
     old, new = F.col("old"), F.col("new")
     wins = F.expr(
-        "old.backfill_id IS NULL OR (new.received_at, new.backfill_id) > (old.received_at, old.backfill_id)"
+        "old.backfill_id IS NULL "
+        "OR (new.received_at, new.backfill_id) > (old.received_at, old.backfill_id)"
     )
     action = F.expr("if(old.action IN ('kept', 'updated'), 'updated', 'inserted')")
     store = _open_archive(readings, output)
@@ -72,11 +88,13 @@ def backfill_merge(readings: DataFrame, backfills: DataFrame, output: str) -> Da
     return store.read(ARCHIVE)
 
 
-def archive_frames_merge(readings: DataFrame, frames: DataFrame, sessions: DataFrame, sites: DataFrame, output: str) -> DataFrame:
+def archive_frames_merge(
+    readings: DataFrame, frames: DataFrame, sessions: DataFrame, sites: DataFrame, output: str
+) -> DataFrame:
     """Insert the readings in newly stored frames that the archive lacks; return the archive.
 
-    Where redundant feeds deliver one measurement, the first to arrive wins. Blocks that cannot be given
-    a PMU or a time go to the table ``set_aside``, with a reason.
+    Where redundant feeds deliver one measurement, the first to arrive wins. Blocks that cannot be
+    given a PMU or a time go to the table ``set_aside``, with a reason.
     """
     reason = """CASE WHEN endpoint_id IS NULL THEN 'unknown_stream'
         WHEN pmu_id IS NULL THEN 'unregistered_pmu'
@@ -85,10 +103,16 @@ def archive_frames_merge(readings: DataFrame, frames: DataFrame, sessions: DataF
         with_channels(pmu_readings(bind_records(frames)))
         .select(*PMU_ROW_KEY, "pmu_idcode", "event_time", *_MEASURED)
         .join(sessions.select("stream_id", "endpoint_id"), "stream_id", "left")
-        .join(sites.select("endpoint_id", "pmu_idcode", "pmu_id"), ["endpoint_id", "pmu_idcode"], "left")
+        .join(
+            sites.select("endpoint_id", "pmu_idcode", "pmu_id"),
+            ["endpoint_id", "pmu_idcode"],
+            "left",
+        )
         .withColumn("reason", F.expr(reason))
     )
-    first = F.min_by(_entry("inserted", stream_id="stream_id"), F.struct("received_at", *PMU_ROW_KEY))
+    first = F.min_by(
+        _entry("inserted", stream_id="stream_id"), F.struct("received_at", *PMU_ROW_KEY)
+    )
     winners = candidates.where("reason IS NULL").groupBy(*READING_KEY).agg(first.alias("new"))
     set_aside = candidates.where("reason IS NOT NULL")
     store = _open_archive(readings, output)

@@ -1,7 +1,7 @@
 """Jobs that keep a table up to date as frames land, in loads of whole UTC days of arrival.
 
-The days that are loaded are noted in the same commit as their rows. So a load that was stopped leaves
-no trace, and one that is repeated does nothing. Pass only frames of days that are complete.
+The days that are loaded are noted in the same commit as their rows. So a load that was stopped
+leaves no trace, and one that is repeated does nothing. Pass only frames of days that are complete.
 """
 
 import math
@@ -25,7 +25,10 @@ DECODED = Changelog("decoded", "stream_id", "seq")
 
 
 def _load_new_days(
-    store: Store, frames: DataFrame, max_loads: int | None, apply: Callable[[Commit, DataFrame], None]
+    store: Store,
+    frames: DataFrame,
+    max_loads: int | None,
+    apply: Callable[[Commit, DataFrame], None],
 ) -> None:
     """Apply the days that the store lacks, oldest first: one by one, or in ``max_loads`` groups."""
     day = clock.utc_date("received_at")
@@ -34,7 +37,9 @@ def _load_new_days(
     size = max(math.ceil(len(days) / max_loads), 1) if max_loads else 1
     for load in (days[first : first + size] for first in range(0, len(days), size)):
         # Unlike the date, a plain range of arrival times is pushed down to the scan.
-        start, end = (datetime.combine(edge, time(), UTC) for edge in (load[0], load[-1] + timedelta(1)))
+        start, end = (
+            datetime.combine(edge, time(), UTC) for edge in (load[0], load[-1] + timedelta(1))
+        )
         arrived = frames.where(F.col("received_at").between(start, end) & day.isin(load))
         with store.commit(days=[*store.notes.get("days", []), *map(str, load)]) as commit:
             apply(commit, arrived)

@@ -18,7 +18,7 @@ _CHANNELS = ["voltages", "currents", "analogs", "digitals"]
 
 
 def _measurements_and_rejects(outcomes: DataFrame, channels: bool) -> tuple[DataFrame, DataFrame]:
-    """Decode bound frames in one pass, in which a reject rides along as a single row without a PMU."""
+    """Decode bound frames in one pass, in which a reject rides along as a row without a PMU."""
     columns = [*PMU_ROW_KEY, *_VALUES, *(_CHANNELS if channels else [])]
     is_record = F.col("outcome") == "record"
     wanted = outcomes.where(is_record | F.col("outcome").isin(*binding.REJECTED)).withColumns(
@@ -46,8 +46,8 @@ def write_measurements(frames: DataFrame, output: str, channels: bool = False) -
     """Decode stored frames into engineering units, and return the table as written.
 
     Replaces ``measurements`` (one row per record and PMU, one folder per event date) and
-    ``quarantine`` (damaged and undecodable frames with a reason). With ``channels``, the rows also hold
-    voltages, currents, analogs and digital words.
+    ``quarantine`` (damaged and undecodable frames with a reason). With ``channels``, the rows also
+    hold voltages, currents, analogs and digital words.
     """
     measurements, rejects = _measurements_and_rejects(binding.frame_outcomes(frames), channels)
     with Store(frames.sparkSession, output).commit() as commit:
@@ -58,8 +58,8 @@ def write_measurements(frames: DataFrame, output: str, channels: bool = False) -
 def export_frequency_csv(frames: DataFrame, sessions: DataFrame, output: str) -> DataFrame:
     """Export every station's frequency as CSV for outside tools, and return it as read back.
 
-    Replaces ``frequency``, which has one folder per endpoint. A folder's name cannot hold every id, so
-    it is URL-encoded and the lines carry the id as well.
+    Replaces ``frequency``, which has one folder per endpoint. A folder's name cannot hold every id,
+    so it is URL-encoded and the lines carry the id as well.
     """
     lines = (
         pmu_readings(binding.bind_records(frames))
@@ -67,21 +67,29 @@ def export_frequency_csv(frames: DataFrame, sessions: DataFrame, output: str) ->
         .join(sessions.select("stream_id", "endpoint_id"), "stream_id", "left")
         .selectExpr("endpoint_id", "* EXCEPT (endpoint_id)", "url_encode(endpoint_id) AS endpoint")
     )
-    return publish(lines, output, "frequency", partition_by="endpoint", file_format="csv").drop("endpoint")
+    return publish(lines, output, "frequency", partition_by="endpoint", file_format="csv").drop(
+        "endpoint"
+    )
 
 
 def ingest_captures(chunks: DataFrame, output: str) -> DataFrame:
     """Load recorded bytes into tables, and return an account of every byte of every stream.
 
-    Replaces ``frames`` (intact, with header fields), ``configs``, ``measurements`` and ``quarantine``
-    (skipped bytes and undecodable frames with a reason), all in one commit.
+    Replaces ``frames`` (intact, with header fields), ``configs``, ``measurements`` and
+    ``quarantine`` (skipped bytes and undecodable frames with a reason), all in one commit.
     """
     pieces = materialize(split_frames(chunks))
-    intact = pieces.where("intact").select(*FRAME_KEY, header.frame_type().alias("frame_type"), *header.fields(), "frame")
-    skipped = pieces.where("NOT intact").selectExpr(*FRAME_KEY, "frame", "'skipped_bytes' AS reason")
+    intact = pieces.where("intact").select(
+        *FRAME_KEY, header.frame_type().alias("frame_type"), *header.fields(), "frame"
+    )
+    skipped = pieces.where("NOT intact").selectExpr(
+        *FRAME_KEY, "frame", "'skipped_bytes' AS reason"
+    )
     store = Store(chunks.sparkSession, output)
     with store.commit() as commit:
-        frames = commit.replace("frames", intact).selectExpr(*FRAME_KEY, "frame", "frame_type AS destination")
+        frames = commit.replace("frames", intact).selectExpr(
+            *FRAME_KEY, "frame", "frame_type AS destination"
+        )
         announced = frames.where("destination = 'Config-2'")
         commit.replace("configs", decode_configs(configs_of(announced)))
         outcomes = binding.resolve(frames, announced, block_bits=binding.BYTE_BLOCK_BITS)
@@ -113,5 +121,9 @@ def _account(tables: Snapshot, streams: DataFrame) -> DataFrame:
     for table, counts in shares.items():
         rows = tables.read(table).select("stream_id", *wire.columns(**counts))
         streams = streams.unionByName(rows, allowMissingColumns=True)
-    totals = "byte_count frame_bytes skipped_bytes configs records pmu_rows undecodable other_frames"
-    return streams.groupBy("stream_id").agg(*wire.columns(**{name: f"coalesce(sum({name}), 0)" for name in totals.split()}))
+    totals = (
+        "byte_count frame_bytes skipped_bytes configs records pmu_rows undecodable other_frames"
+    )
+    return streams.groupBy("stream_id").agg(
+        *wire.columns(**{name: f"coalesce(sum({name}), 0)" for name in totals.split()})
+    )

@@ -1,8 +1,8 @@
 """Decoding frames load by load, with the result of decoding them all at once.
 
-A new data frame only needs the configurations around it. But a Config-2 frame that arrives late, or a
-frame that is withdrawn, changes how stored frames behind it read. Those are decoded again, and the
-rows that come out differently are corrected.
+A new data frame only needs the configurations around it. But a Config-2 frame that arrives late, or
+a frame that is withdrawn, changes how stored frames behind it read. Those are decoded again, and
+the rows that come out differently are corrected.
 """
 
 from collections.abc import Callable
@@ -38,6 +38,10 @@ def decode_changes(
     pending = changes.where(f"{is_data} AND NOT retracted").drop("retracted")
     stale_from = FRAMES.marks_of(changes.where(f"{is_config} OR {is_data} AND retracted"))
     if results.name in commit:
-        configs = CONFIG_FRAMES.since(commit, CONFIG_FRAMES.rewound(commit, FRAMES.marks_of(changes)))
+        configs = CONFIG_FRAMES.since(
+            commit, CONFIG_FRAMES.rewound(commit, FRAMES.marks_of(changes))
+        )
         pending = pending.unionByName(FRAMES.since(commit, stale_from).where(is_data))
-    return results.revise(commit, decode(bind_checked(pending, configs, block_bits=block_bits)), stale_from)
+    return results.revise(
+        commit, decode(bind_checked(pending, configs, block_bits=block_bits)), stale_from
+    )

@@ -18,14 +18,18 @@ from phasorlake.sources.store import Store
 def session_snapshot(frames: DataFrame, output: str, count: int = 50) -> DataFrame:
     """Decode the first ``count`` data frames after each stream's first configuration.
 
-    Replaces ``configuration`` (a key and value listing) and ``readings`` (CSV, with channel lists as
-    JSON). Returns one summary row per stream that has a configuration.
+    Replaces ``configuration`` (a key and value listing) and ``readings`` (CSV, with channel lists
+    as JSON). Returns one summary row per stream that has a configuration.
     """
     frames = frames.select(*FRAME_KEY, "frame")
     announced = materialize(intact_of_type(frames, "Config-2"))
     earliest = F.min(F.struct("seq", "frame")).alias("earliest")
-    first = materialize(configs_of(announced).groupBy("stream_id").agg(earliest).select("stream_id", "earliest.*"))
-    behind = frames.join(first.selectExpr("stream_id", "seq AS first_seq"), "stream_id").where("seq > first_seq")
+    first = materialize(
+        configs_of(announced).groupBy("stream_id").agg(earliest).select("stream_id", "earliest.*")
+    )
+    behind = frames.join(first.selectExpr("stream_id", "seq AS first_seq"), "stream_id").where(
+        "seq > first_seq"
+    )
     bound = binding.bind_checked(materialize(first_frames(behind, count)), announced)
 
     readings = with_channels(pmu_readings(binding.records_of(bound))).selectExpr(
@@ -46,7 +50,9 @@ def _summary(first: DataFrame, bound: DataFrame) -> DataFrame:
         bound.withColumn("freq_hz", freq_hz)
         .groupBy("stream_id")
         .agg(
-            *wire.columns(read="count(*)", decoded="count_if(outcome = 'record')", last_seq="max(seq)"),
+            *wire.columns(
+                read="count(*)", decoded="count_if(outcome = 'record')", last_seq="max(seq)"
+            ),
             F.min(finite_hz).alias("min_freq_hz"),
             F.max(finite_hz).alias("max_freq_hz"),
         )

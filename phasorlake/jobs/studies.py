@@ -1,4 +1,4 @@
-"""Studies and models whose results are kept. Each replaces its tables in the store at ``output``."""
+"""Studies and models whose results are kept. Each replaces its tables in the store ``output``."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,9 @@ def write_trigger_captures(readings: DataFrame, sites: DataFrame, output: str) -
 def score_anomalies(readings: DataFrame, output: str) -> DataFrame:
     """Write each PMU's mean and covariance to ``profiles``, and return every reading's score."""
     observed = anomalies.observations(readings)
-    return anomalies.anomaly_scores(observed, publish(anomalies.fit_profiles(observed), output, "profiles"))
+    return anomalies.anomaly_scores(
+        observed, publish(anomalies.fit_profiles(observed), output, "profiles")
+    )
 
 
 def cluster_disturbances(readings: DataFrame, output: str) -> DataFrame:
@@ -77,7 +79,9 @@ def forecast_frequency(readings: DataFrame, output: str, train_percent: int = 70
     is_past = F.col("time_us") <= F.lit(value_at_percent(cases, "time_us", train_percent))
     coefficients = forecast.fit_forecast(cases.where(is_past))
     forecasts = forecast.forecast(cases.where(~is_past), coefficients)
-    model = spark.range(1).select(*(F.lit(value).alias(name) for name, value in coefficients.items()))
+    model = spark.range(1).select(
+        *(F.lit(value).alias(name) for name, value in coefficients.items())
+    )
     with Store(spark, output).commit() as commit:
         commit.replace("model", model)
         commit.replace("errors", forecast.forecast_errors(forecasts))

@@ -31,19 +31,23 @@ def fit_profiles(observed: DataFrame) -> DataFrame:
         F.count("*").alias("training_rows"),
         F.expr(varies).alias("all_vary"),
         *(F.avg(value).alias(f"mean_{value}") for value in VALUES),
-        *(F.covar_pop(x, y).alias(f"cov_{x}_{y}") for x, y in combinations_with_replacement(VALUES, 2)),
+        *(
+            F.covar_pop(x, y).alias(f"cov_{x}_{y}")
+            for x, y in combinations_with_replacement(VALUES, 2)
+        ),
     )
 
 
 def anomaly_scores(observed: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each observation's squared Mahalanobis distance, or null if its PMU's profile is unfit.
 
-    Volts and hertz differ by many orders of magnitude, so values are standardized (x, y, z) and it is
-    the correlation matrix that is inverted, by its cofactors.
+    Volts and hertz differ by many orders of magnitude, so values are standardized (x, y, z) and it
+    is the correlation matrix that is inverted, by its cofactors.
     """
     axes = dict(zip("xyz", VALUES))
     correlations = (
-        f"try_divide(cov_{axes[a]}_{axes[b]}, sd_{a} * sd_{b}) AS {a}{b}" for a, b in ("xy", "xz", "yz")
+        f"try_divide(cov_{axes[a]}_{axes[b]}, sd_{a} * sd_{b}) AS {a}{b}"
+        for a, b in ("xy", "xz", "yz")
     )
     prepared = (
         profiles.selectExpr("*", *(f"sqrt(cov_{v}_{v}) AS sd_{axis}" for axis, v in axes.items()))
@@ -57,6 +61,8 @@ def anomaly_scores(observed: DataFrame, profiles: DataFrame) -> DataFrame:
     ) / determinant"""
     return (
         observed.join(prepared, "pmu_id")
-        .selectExpr("*", *(f"try_divide({v} - mean_{v}, sd_{axis}) AS {axis}" for axis, v in axes.items()))
+        .selectExpr(
+            "*", *(f"try_divide({v} - mean_{v}, sd_{axis}) AS {axis}" for axis, v in axes.items())
+        )
         .selectExpr(*READING_KEY, "training_rows", f"if({is_fit}, {distance}, NULL) AS score")
     )

@@ -46,7 +46,7 @@ def window_features(readings: DataFrame, windows: DataFrame) -> DataFrame:
     samples = frequency_samples(
         readings,
         phasor.if_finite(F.col("rocof_hz_s")).alias("rocof"),
-        F.array_min(F.filter("voltages.magnitude", phasor.is_finite)).alias("volts"),
+        phasor.lowest_magnitude("voltages").alias("volts"),
     )
     usage = f"""CASE WHEN disturbance IS NULL THEN 'unlabelled'
         WHEN window_id % {HOLD_OUT} = 0 THEN 'test' ELSE 'train' END"""
@@ -58,19 +58,25 @@ def window_features(readings: DataFrame, windows: DataFrame) -> DataFrame:
         .groupBy("window_id", "disturbance")
         .agg(*wire.columns(samples="count(*)", **FEATURES))
         .where(F.col("samples") >= MIN_SAMPLES)
-        .select("window_id", "samples", *wire.columns(usage=usage, disturbance="disturbance", **tidy))
+        .select(
+            "window_id", "samples", *wire.columns(usage=usage, disturbance="disturbance", **tidy)
+        )
     )
 
 
 def fit_classifier(features: DataFrame, seed: int = 7) -> PipelineModel | None:
-    """A random forest that adds ``predicted``, fitted to the ``train`` windows; None without any."""
+    """A random forest fitted to the ``train`` windows, or None if there are none."""
     train = features.where("usage = 'train'")
     count = train.count()
     if not count:
         return None
     # The forest draws its samples by partition and row, so both are fixed to make fits repeatable.
-    train = train.repartition(1 + count // _WINDOWS_PER_TASK, "window_id").sortWithinPartitions("window_id")
-    labels = StringIndexer(inputCol="disturbance", outputCol="label", stringOrderType="alphabetAsc").fit(train)
+    train = train.repartition(1 + count // _WINDOWS_PER_TASK, "window_id").sortWithinPartitions(
+        "window_id"
+    )
+    labels = StringIndexer(
+        inputCol="disturbance", outputCol="label", stringOrderType="alphabetAsc"
+    ).fit(train)
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         RandomForestClassifier(numTrees=30, maxDepth=7, seed=seed),
@@ -81,12 +87,18 @@ def fit_classifier(features: DataFrame, seed: int = 7) -> PipelineModel | None:
 
 def classify(features: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Each window with its ``predicted`` disturbance, which is null without a model."""
-    scored = model.transform(features) if model else features.selectExpr("*", "string(NULL) AS predicted")
+    scored = (
+        model.transform(features)
+        if model
+        else features.selectExpr("*", "string(NULL) AS predicted")
+    )
     return scored.select("window_id", "samples", "usage", "disturbance", "predicted")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """The share of ``test`` windows named rightly, per label and (under null) overall."""
     hit = F.expr("if(predicted = disturbance, 1, 0)")
-    tested = predictions.where("usage = 'test'").select(F.col("disturbance").alias("label"), hit.alias("hit"))
+    tested = predictions.where("usage = 'test'").select(
+        F.col("disturbance").alias("label"), hit.alias("hit")
+    )
     return tested.rollup("label").agg(F.count("*").alias("windows"), F.avg("hit").alias("accuracy"))

@@ -23,7 +23,9 @@ def window_shapes(readings: DataFrame) -> DataFrame:
     return (
         frequency_samples(readings)
         .withColumn("window_start", clock.period_start("event_time", WINDOW_US))
-        .withColumn("previous_hz", F.lag("freq_hz").over(Window.partitionBy(*key).orderBy("event_time")))
+        .withColumn(
+            "previous_hz", F.lag("freq_hz").over(Window.partitionBy(*key).orderBy("event_time"))
+        )
         .groupBy(*key)
         .agg(*wire.columns(samples="count(*)", **SHAPE))
         .where(F.col("samples") >= MIN_SAMPLES)
@@ -40,7 +42,9 @@ def assign_clusters(shapes: DataFrame, count: int = 6, attempts: int = 5) -> Dat
         return shapes.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(SHAPE), outputCol="features").transform(shapes)
     for seed in range(attempts):
-        model = KMeans(k=count, predictionCol="cluster", maxIter=300, tol=1e-12, seed=seed).fit(points)
+        model = KMeans(k=count, predictionCol="cluster", maxIter=300, tol=1e-12, seed=seed).fit(
+            points
+        )
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
             break
     return model.transform(points).drop("features")

@@ -1,8 +1,8 @@
 """Linear state estimation: the bus voltages that best explain an instant's measurements.
 
-The estimate U minimizes the sum of |U - V|^2 over measured voltages plus that of
-|U(from) - U(to) - Z I|^2 over metered lines. Instants are independent, and each system is at most as
-large as the registry of lines, so Spark spreads the instants and a task solves many at a time.
+The estimate U minimizes the sum of |U - V|^2 over measured voltages plus that of |U(from) - U(to) -
+Z I|^2 over metered lines. Instants are independent, and each system is at most as large as the
+registry of lines, so Spark spreads the instants and a task solves many at a time.
 """
 
 import numpy as np
@@ -30,8 +30,8 @@ def _least_squares(
 ) -> np.ndarray:
     """Solve the normal equations by conjugate gradients, for all connected parts at once.
 
-    Every bus is measured or next to a measured one, so the system is well conditioned. Each part takes
-    its own step sizes, which keeps a wild value in one from costing the others precision.
+    Every bus is measured or next to a measured one, so the system is well conditioned. Each part
+    takes its own step sizes, which keeps a wild value in one from costing the others precision.
     """
     size = len(measured)
     part = least_connected(near, far, size)
@@ -68,8 +68,16 @@ def _estimate(rows: pa.Table, _: np.ndarray) -> dict:
 
     measured, voltage = np.zeros(len(buses), bool), np.zeros(len(buses), complex)
     measured[own], voltage[own] = True, complex_column(rows, "v")
-    solved = _least_squares(measured, voltage, own[np.asarray(has_line)], far, complex_column(lines, "drop"))
-    return {"time_us": times[buses], "pmu_id": pmus[buses], "measured": measured, "u_re": solved.real, "u_im": solved.imag}
+    solved = _least_squares(
+        measured, voltage, own[np.asarray(has_line)], far, complex_column(lines, "drop")
+    )
+    return {
+        "time_us": times[buses],
+        "pmu_id": pmus[buses],
+        "measured": measured,
+        "u_re": solved.real,
+        "u_im": solved.imag,
+    }
 
 
 def state_estimation(readings: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,10 +86,16 @@ def state_estimation(readings: DataFrame, lines: DataFrame) -> DataFrame:
     usable = lines.where("metered AND from_pmu != to_pmu").where(
         phasor.is_finite(impedance.re) & phasor.is_finite(impedance.im)
     )
-    wired = usable.selectExpr("explode(array(from_pmu, to_pmu)) AS pmu_id", "true AS wired").distinct()
+    wired = usable.selectExpr(
+        "explode(array(from_pmu, to_pmu)) AS pmu_id", "true AS wired"
+    ).distinct()
     drop = (impedance * Complex.named("i")).columns("drop")
     # A PMU on no such line is a system of its own, so unregistered ones cannot crowd an instant.
-    system = {"time_us": "unix_micros(event_time)", "wired": "wired IS TRUE", "alone": "if(wired, 0, pmu_id)"}
+    system = {
+        "time_us": "unix_micros(event_time)",
+        "wired": "wired IS TRUE",
+        "alone": "if(wired, 0, pmu_id)",
+    }
     equations = (
         first_phase(readings)
         .join(wired, "pmu_id", "left")

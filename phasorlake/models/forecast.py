@@ -39,7 +39,7 @@ def _within_reason(change: str) -> str:
 
 
 def forecast_cases(readings: DataFrame) -> DataFrame:
-    """The samples with two steps of history and a known future, as ``FEATURES`` and ``actual_hz``."""
+    """``FEATURES`` and ``actual_hz`` of the samples with two steps of history and a future."""
     rocof = F.expr(f"if(abs(rocof_hz_s) <= {_MAX_ROCOF}, rocof_hz_s, NULL) AS seen_0")
     history = {
         f"{name}_{steps}": value_at(column, ["pmu_id"], -steps * STEP_US)
@@ -68,10 +68,14 @@ def fit_forecast(cases: DataFrame, passes: int = 3) -> dict[str, float]:
     A pass is one aggregation that gives the normal equations as a single row.
     """
     cases = cases.withColumn("change", F.expr(_within_reason("actual_hz - current_hz")))
-    sums = [f"coalesce(sum(weight * {a} * {b}), 0)" for a in FEATURES for b in (*FEATURES, "change")]
+    sums = [
+        f"coalesce(sum(weight * {a} * {b}), 0)" for a in FEATURES for b in (*FEATURES, "change")
+    ]
     weight = F.lit(1.0)
     for _ in range(passes):
-        equations = np.reshape(cases.withColumn("weight", weight).selectExpr(*sums).first(), (len(FEATURES), -1))
+        equations = np.reshape(
+            cases.withColumn("weight", weight).selectExpr(*sums).first(), (len(FEATURES), -1)
+        )
         solution, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)
         coefficients = dict(zip(FEATURES, solution.tolist()))
         error = F.abs(F.col("change") - _predicted_change(coefficients))

@@ -1,9 +1,9 @@
 """Locating where a disturbance began, from the times at which its wave reaches the PMUs.
 
-The wave reaches a PMU when its frequency crosses the limit of a disturbance. The bus reached first is
-nearest to the origin. As in two-ended fault location, a neighbour that is reached sooner than the
-wave could have crossed the whole line puts the origin on that line. How long a line takes is learnt
-per event from the other lines, in proportion to their reactance.
+The wave reaches a PMU when its frequency crosses the limit of a disturbance. The bus reached first
+is nearest to the origin. As in two-ended fault location, a neighbour that is reached sooner than
+the wave could have crossed the whole line puts the origin on that line. How long a line takes is
+learnt per event from the other lines, in proportion to their reactance.
 """
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,14 @@ from phasorlake.analytics.readings import (
     without_glitches,
 )
 from phasorlake.analytics.wide_area import DISTURBED_HZ, disturbed_seconds
-from phasorlake.functions import clock, phasor
+from phasorlake.functions import phasor
 from phasorlake.plans.series import with_margins
 from phasorlake.sources.scratch import materialize
 
 
-def wave_arrivals(readings: DataFrame, sites: DataFrame, lines: DataFrame, limit_hz: float) -> DataFrame:
+def wave_arrivals(
+    readings: DataFrame, sites: DataFrame, lines: DataFrame, limit_hz: float
+) -> DataFrame:
     """When each event (``component``) reached each PMU, as ``arrival_us`` between two samples.
 
     A PMU that was already disturbed when its recording began has no arrival.
@@ -32,7 +34,11 @@ def wave_arrivals(readings: DataFrame, sites: DataFrame, lines: DataFrame, limit
     samples = with_deviation(without_glitches(frequency_samples(readings)), sites)
     disturbed = materialize(
         with_margins(samples, "event_time", before_us=MAX_GAP_US)
-        .selectExpr("*", f"time_us - lag(time_us) {before} AS pause_us", f"lag(deviation_hz) {before} AS earlier_hz")
+        .selectExpr(
+            "*",
+            f"time_us - lag(time_us) {before} AS pause_us",
+            f"lag(deviation_hz) {before} AS earlier_hz",
+        )
         .where(f"NOT in_margin AND abs(deviation_hz) > {limit_hz}")
         .selectExpr(
             "pmu_id",
@@ -47,19 +53,25 @@ def wave_arrivals(readings: DataFrame, sites: DataFrame, lines: DataFrame, limit
         .agg(F.min("start_time").alias("event_time"))
     )
     crossings = disturbed.where("arrival_us IS NOT NULL")
-    return first_samples.join(crossings, ["pmu_id", "event_time"]).select("component", "pmu_id", "arrival_us")
+    return first_samples.join(crossings, ["pmu_id", "event_time"]).select(
+        "component", "pmu_id", "arrival_us"
+    )
 
 
 def locate(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """The origin of each event that reached at least two PMUs; see ``disturbance_location``."""
     events = (
         arrivals.groupBy("component")
-        .agg(F.min(F.struct("arrival_us", "pmu_id")).alias("first"), F.count("*").alias("pmu_count"))
+        .agg(
+            F.min(F.struct("arrival_us", "pmu_id")).alias("first"), F.count("*").alias("pmu_count")
+        )
         .where("pmu_count > 1")
     )
     rated = lines.where(phasor.is_finite("reactance_ohm") & (F.col("reactance_ohm") > 0))
     ends = {
-        end: arrivals.selectExpr("component", f"pmu_id AS {end}_pmu", f"struct(arrival_us, pmu_id) AS {end}_end")
+        end: arrivals.selectExpr(
+            "component", f"pmu_id AS {end}_pmu", f"struct(arrival_us, pmu_id) AS {end}_end"
+        )
         for end in ("from", "to")
     }
     crossed = (
@@ -74,11 +86,14 @@ def locate(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
             "abs(from_end.arrival_us - to_end.arrival_us) / reactance_ohm AS us_per_ohm",
         )
     )
+    share = "greatest((1 - try_divide(near.us_per_ohm, us_per_ohm)) / 2, 0)"
     return (
         events.join(crossed, "component", "left")
         .groupBy("component", "first", "pmu_count")
         .agg(
-            F.expr("min(struct(us_per_ohm, line_id, toward_pmu)) FILTER (WHERE early = first) AS near"),
+            F.expr(
+                "min(struct(us_per_ohm, line_id, toward_pmu)) FILTER (WHERE early = first) AS near"
+            ),
             F.expr("median(us_per_ohm) FILTER (WHERE early != first) AS us_per_ohm"),
         )
         .selectExpr(
@@ -86,7 +101,7 @@ def locate(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
             "first.pmu_id AS origin_pmu",
             "near.line_id",
             "near.toward_pmu",
-            "if(near IS NULL, NULL, greatest((1 - try_divide(near.us_per_ohm, us_per_ohm)) / 2, 0)) AS line_share",
+            f"if(near IS NULL, NULL, {share}) AS line_share",
             "us_per_ohm",
             "pmu_count",
         )
@@ -98,8 +113,8 @@ def disturbance_location(
 ) -> DataFrame:
     """Where each grid-wide event began.
 
-    ``origin_pmu`` is the bus reached first, at ``arrival_time``. The origin lies ``line_share`` (0 to
-    0.5) of the way along ``line_id`` from there ``toward_pmu``; the share is 0 where the wave's delay,
-    ``us_per_ohm``, is unknown.
+    ``origin_pmu`` is the bus reached first, at ``arrival_time``. The origin lies ``line_share`` (0
+    to 0.5) of the way along ``line_id`` from there ``toward_pmu``; the share is 0 where the wave's
+    delay, ``us_per_ohm``, is unknown.
     """
     return locate(materialize(wave_arrivals(readings, sites, lines, limit_hz)), lines)

@@ -1,8 +1,8 @@
 """Ringdown analysis: the frequency, damping and shape of each area's oscillation modes.
 
-Spark finds the strongest swing of each area in every ten seconds and gathers what the area's PMUs saw
-from then on. The matrix pencil method (Hua and Sarkar, 1990) fits all of them with the same damped
-sinusoids. One fit holds at most ten seconds of the area's registered PMUs.
+Spark finds the strongest swing of each area in every ten seconds and gathers what the area's PMUs
+saw from then on. The matrix pencil method (Hua and Sarkar, 1990) fits all of them with the same
+damped sinusoids. One fit holds at most ten seconds of the area's registered PMUs.
 """
 
 from collections.abc import Iterator
@@ -79,7 +79,9 @@ def _ringdown_modes(pmus: np.ndarray, hz: np.ndarray) -> Iterator[tuple]:
         if in_band and abs(damping) < _MAX_DAMPING:
             strongest = shape[np.argmax(abs(shape))]
             relative = shape / strongest
-            per_pmu = list(zip(pmus[agreeing].tolist(), abs(relative), np.angle(relative, deg=True)))
+            per_pmu = list(
+                zip(pmus[agreeing].tolist(), abs(relative), np.angle(relative, deg=True))
+            )
             yield span_s, mode_hz, damping, 2 * abs(strongest), fit.mean(), per_pmu
 
 
@@ -95,11 +97,13 @@ def _fit_ringdowns(points: pa.Table, ringdowns: np.ndarray) -> dict:
     return {name: [mode[place] for mode in found] for place, name in enumerate(_COLUMNS)}
 
 
-def oscillation_modes(readings: DataFrame, sites: DataFrame, min_amplitude_hz: float = 0.01) -> DataFrame:
+def oscillation_modes(
+    readings: DataFrame, sites: DataFrame, min_amplitude_hz: float = 0.01
+) -> DataFrame:
     """One row per area, ringdown and mode, to warn of those that are ``poorly_damped``.
 
-    ``amplitude_hz`` is that of the PMU that swings most, at ``start_time``. ``shape`` gives every PMU's
-    swing relative to it; phases near 180 degrees mark PMUs that swing against it.
+    ``amplitude_hz`` is that of the PMU that swings most, at ``start_time``. ``shape`` gives every
+    PMU's swing relative to it; phases near 180 degrees mark PMUs that swing against it.
     """
     step_us = clock.SECOND // _RATE_HZ
     grid = materialize(
@@ -121,7 +125,9 @@ def oscillation_modes(readings: DataFrame, sites: DataFrame, min_amplitude_hz: f
         .agg(F.max(F.struct("swing", "step"))["step"].alias("start"))
         .selectExpr("grid_area", "start", "explode(array(slot, slot + 1)) AS slot")
     )
-    points = grid.join(peaks, ["grid_area", "slot"]).where(f"step - start BETWEEN 0 AND {_SLOT_STEPS - 1}")
+    points = grid.join(peaks, ["grid_area", "slot"]).where(
+        f"step - start BETWEEN 0 AND {_SLOT_STEPS - 1}"
+    )
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     return (
         map_groups(points, ["grid_area", "start"], _fit_ringdowns, schema)

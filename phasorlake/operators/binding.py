@@ -78,9 +78,10 @@ def resolve(
 ) -> DataFrame:
     """Each of the checked ``frames`` once, with its ``outcome`` and the settings in force.
 
-    ``frames`` have a ``destination``, and ``config_frames`` are intact Config-2 frames. ``keys`` may
-    offer a cheaper way to the ``stream_id`` and ``seq`` of at least all the frames. A block spans
-    ``2 ** block_bits`` values of ``seq``, and should be widened if those ascend in large steps.
+    ``frames`` have a ``destination``, and ``config_frames`` are intact Config-2 frames. ``keys``
+    may offer a cheaper way to the ``stream_id`` and ``seq`` of at least all the frames. A block
+    spans ``2 ** block_bits`` values of ``seq``, and should be widened if those ascend in large
+    steps.
 
     The settings are ``config_seq``, ``config_frame`` and ``configs.SETTINGS``, all null without a
     configuration. The result stays partitioned by ``stream_id`` and ``seq_block``, which later
@@ -90,7 +91,9 @@ def resolve(
     marks = with_settings(configs).select(
         *FRAME_KEY,
         "seq_block",
-        *wire.columns(well_formed="expected_size IS NOT NULL", config_seq="seq", config_frame="frame"),
+        *wire.columns(
+            well_formed="expected_size IS NOT NULL", config_seq="seq", config_frame="frame"
+        ),
         *SETTINGS,
     )
     rows = thin_copies(frames, *FRAME_KEY).withColumn("seq_block", seq_block("seq", block_bits))
@@ -117,7 +120,9 @@ def bind_checked(
     block_bits: int = SEQ_BLOCK_BITS,
 ) -> DataFrame:
     """``resolve`` for frames that are known to be intact data frames."""
-    return resolve(data_frames.withColumn("destination", F.lit("Data")), config_frames, keys, block_bits)
+    return resolve(
+        data_frames.withColumn("destination", F.lit("Data")), config_frames, keys, block_bits
+    )
 
 
 def bind_config(frames: DataFrame, block_bits: int = SEQ_BLOCK_BITS) -> DataFrame:

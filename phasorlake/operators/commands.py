@@ -48,7 +48,9 @@ def encode_commands(
     """
     if not (0 <= time_quality <= 0xFF and 0 < time_base <= 0xFFFFFF):
         raise ValueError("time_quality must fit one byte, and time_base three without being 0")
-    fraction = clock.quotient(clock.into_period("issued_at", clock.SECOND) * time_base, clock.SECOND)
+    fraction = clock.quotient(
+        clock.into_period("issued_at", clock.SECOND) * time_base, clock.SECOND
+    )
     missing = F.isnull("idcode") | F.isnull("issued_at") | F.isnull("command")
     return commands.withColumn(
         "frame", command_frame(F.col("idcode"), fraction + (time_quality << 24))
@@ -63,7 +65,9 @@ def session_commands(sessions: DataFrame, endpoints: DataFrame) -> DataFrame:
     reason = F.col("close_reason")
     ended_in_order = (reason == "stopped") & F.col("closed_at").isNotNull()
     script = F.when(ended_in_order, F.lit([*HANDSHAKE, STOP_DATA])).otherwise(F.lit([*HANDSHAKE]))
-    issued_at = F.when(F.col("place") < len(HANDSHAKE), F.col("opened_at")).otherwise(F.col("closed_at"))
+    issued_at = F.when(F.col("place") < len(HANDSHAKE), F.col("opened_at")).otherwise(
+        F.col("closed_at")
+    )
     return (
         sessions.where(~reason.eqNullSafe("refused"))
         .join(endpoints.select("endpoint_id", "idcode"), "endpoint_id", "left")
@@ -97,17 +101,33 @@ def command_responses(
     )
     answers = (
         frames.where(~header.has_type("Data") & header.is_intact())
-        .select("stream_id", "seq", F.col("received_at").alias("time"), header.frame_type().alias("frame_type"))
+        .select(
+            "stream_id",
+            "seq",
+            F.col("received_at").alias("time"),
+            header.frame_type().alias("frame_type"),
+        )
         .join(sessions.select("stream_id", "endpoint_id"), "stream_id")
         .groupBy("endpoint_id", "frame_type", "time")
         .agg(F.min(F.struct("time", "stream_id", "seq")).alias("answer"))
     )
-    from_now_on = Window.partitionBy("endpoint_id", "frame_type", "time_block").orderBy(F.desc("time"))
+    from_now_on = Window.partitionBy("endpoint_id", "frame_type", "time_block").orderBy(
+        F.desc("time")
+    )
     delay = clock.elapsed_us("time", "answer.time")
     return (
-        requests.unionByName(with_margins(answers, "time", after_us=patience_us), allowMissingColumns=True)
+        requests.unionByName(
+            with_margins(answers, "time", after_us=patience_us), allowMissingColumns=True
+        )
         .withColumn("answer", F.min("answer").over(from_now_on))
         .where(F.col("command_id").isNotNull())
         .withColumn("answer", F.when(delay <= patience_us, F.col("answer")))
-        .select("command_id", "endpoint_id", "command", "answer.stream_id", "answer.seq", delay.alias("delay_us"))
+        .select(
+            "command_id",
+            "endpoint_id",
+            "command",
+            "answer.stream_id",
+            "answer.seq",
+            delay.alias("delay_us"),
+        )
     )

@@ -45,7 +45,11 @@ def pmu_blocks(rows: DataFrame) -> DataFrame:
 
     It has ``pmu_index`` (from 1), the PMU's layout entry ``pmu``, and its own details.
     """
-    details = {name: F.expr(f"get({name}, pmu_index)") for name in config.PMU_DETAILS if name in rows.columns}
+    details = {
+        name: F.expr(f"get({name}, pmu_index)")
+        for name in config.PMU_DETAILS
+        if name in rows.columns
+    }
     return rows.selectExpr("*", "posexplode(layout) AS (pmu_index, pmu)").withColumns(
         {**details, "pmu_index": F.expr("pmu_index + 1")}
     )
@@ -72,7 +76,9 @@ def decode_configs(configs: DataFrame) -> DataFrame:
         *FRAME_KEY,
         *header.fields(),
         "time_base",
-        *wire.columns(num_pmu=config.NUM_PMU, data_rate="data_rate", pmus=f"transform(layout, pmu -> {pmu})"),
+        *wire.columns(
+            num_pmu=config.NUM_PMU, data_rate="data_rate", pmus=f"transform(layout, pmu -> {pmu})"
+        ),
     )
 
 
@@ -84,7 +90,11 @@ def config_pmus(configs: DataFrame) -> DataFrame:
 
 def _scaled_channels(configs: DataFrame, channels: str) -> DataFrame:
     return channel_rows(pmu_blocks(configs), channels).selectExpr(
-        *PMU_ROW_KEY, "channel_index", "channel.name AS channel_name", "channel.kind", "channel.scale"
+        *PMU_ROW_KEY,
+        "channel_index",
+        "channel.name AS channel_name",
+        "channel.kind",
+        "channel.scale",
     )
 
 

@@ -31,7 +31,9 @@ def status_episodes(records: DataFrame) -> DataFrame:
     states = pmu_status(records).select(
         *PMU_ROW_KEY,
         "seq_block",
-        sum(is_on.cast("int") * (1 << bit) for bit, is_on in enumerate(flags.values())).alias("state"),
+        sum(is_on.cast("int") * (1 << bit) for bit, is_on in enumerate(flags.values())).alias(
+            "state"
+        ),
         *wire.columns(record_count="1L", start_time="event_time", end_time="event_time"),
     )
     per_flag = (
@@ -39,7 +41,9 @@ def status_episodes(records: DataFrame) -> DataFrame:
         .select("*", F.posexplode(F.lit(list(flags))).alias("bit", "flag"))
         .withColumns({"is_on": F.expr(wire.is_set("state", "bit")), "seq_block": seq_block("seq")})
     )
-    found = episodes(per_flag, Series.in_stream("pmu_index", "flag"), "is_on", totals, keep=F.col("is_on"))
+    found = episodes(
+        per_flag, Series.in_stream("pmu_index", "flag"), "is_on", totals, keep=F.col("is_on")
+    )
     return found.selectExpr(
         "stream_id",
         "pmu_index",
@@ -67,7 +71,10 @@ def digital_transitions(records: DataFrame, configs: DataFrame) -> DataFrame:
         *wire.columns(word=DataBlock().digital("word_index - 1")),
     )
     changed = compare_with_previous(
-        words, Series.in_stream("pmu_index", "word_index"), ["seq", "word"], F.expr("word != previous.word")
+        words,
+        Series.in_stream("pmu_index", "word_index"),
+        ["seq", "word"],
+        F.expr("word != previous.word"),
     )
     announced = channel_rows(pmu_blocks(configs), "digital_channels", "word_index").selectExpr(
         "stream_id", "seq AS config_seq", "pmu_index", "word_index", "channel"

@@ -1,6 +1,7 @@
 """What happens to each endpoint across its sessions: changing settings, and outages.
 
-An endpoint's configurations are ordered by the opening of their session, then by stream and ``seq``.
+An endpoint's configurations are ordered by the opening of their session, then by stream and
+``seq``.
 """
 
 import string
@@ -27,7 +28,9 @@ CATALOG_KEY = ["endpoint_id", "pmu_idcode"]
 
 def _announcements(configs: DataFrame, sessions: DataFrame) -> DataFrame:
     """Configurations with their ``endpoint_id``, and a ``place`` that orders and describes them."""
-    place = wire.struct(opened_at="opened_at", stream_id="stream_id", seq="seq", soc=header.FIELDS["soc"])
+    place = wire.struct(
+        opened_at="opened_at", stream_id="stream_id", seq="seq", soc=header.FIELDS["soc"]
+    )
     known = configs.join(sessions.select("stream_id", "endpoint_id", "opened_at"), "stream_id")
     return known.withColumn("place", F.expr(place))
 
@@ -66,19 +69,30 @@ def config_history(configs: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def channel_changes(configs: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The phasors and analogs that were added, removed or changed since the configuration before."""
+    """The phasors and analogs added, removed or changed since the configuration before."""
 
     def side_by_side(old: str, new: str) -> str:
         pair = wire.struct(old="a", new="b")
         return f"zip_with(coalesce({old}, array()), coalesce({new}, array()), (a, b) -> {pair})"
 
-    channels = f"zip_with(phasor_channels, analog_channels, (p, a) -> {wire.struct(phasor='p', analog='a')})"
-    announced = _announcements(configs, sessions).selectExpr("endpoint_id", "place", f"{channels} AS pmus")
-    changed = compare_with_previous(announced, _in_announcement_order(), ["pmus"], F.expr("pmus != previous.pmus"))
-    by_type = ", ".join(f"'{t}', {side_by_side(f'pmu.old.{t}', f'pmu.new.{t}')}" for t in ("phasor", "analog"))
-    change_type = "CASE WHEN c.old IS NULL THEN 'added' WHEN c.new IS NULL THEN 'removed' ELSE 'changed' END"
+    both_types = wire.struct(phasor="p", analog="a")
+    channels = f"zip_with(phasor_channels, analog_channels, (p, a) -> {both_types})"
+    announced = _announcements(configs, sessions).selectExpr(
+        "endpoint_id", "place", f"{channels} AS pmus"
+    )
+    changed = compare_with_previous(
+        announced, _in_announcement_order(), ["pmus"], F.expr("pmus != previous.pmus")
+    )
+    by_type = ", ".join(
+        f"'{t}', {side_by_side(f'pmu.old.{t}', f'pmu.new.{t}')}" for t in ("phasor", "analog")
+    )
+    change_type = (
+        "CASE WHEN c.old IS NULL THEN 'added' WHEN c.new IS NULL THEN 'removed' ELSE 'changed' END"
+    )
     return (
-        changed.selectExpr("*", f"posexplode({side_by_side('previous.pmus', 'pmus')}) AS (pmu_place, pmu)")
+        changed.selectExpr(
+            "*", f"posexplode({side_by_side('previous.pmus', 'pmus')}) AS (pmu_place, pmu)"
+        )
         .selectExpr("*", f"explode(map({by_type})) AS (channel_type, channels)")
         .selectExpr("*", "posexplode(channels) AS (channel_place, c)")
         .where("NOT c.old <=> c.new")
@@ -90,7 +104,11 @@ def channel_changes(configs: DataFrame, sessions: DataFrame) -> DataFrame:
             "channel_type",
             "channel_place + 1 AS channel_index",
             f"{change_type} AS change_type",
-            *(f"c.{side}.{f} AS {side}_{f}" for f in ("name", "kind", "scale") for side in ("old", "new")),
+            *(
+                f"c.{side}.{f} AS {side}_{f}"
+                for f in ("name", "kind", "scale")
+                for side in ("old", "new")
+            ),
         )
     )
 
@@ -114,7 +132,9 @@ def latest_entries(entries: DataFrame) -> DataFrame:
 
     The result can be folded again with more rows, in any order and any number of times.
     """
-    settings = [name for name in entries.columns if name not in (*CATALOG_KEY, "first_seen", "last_seen")]
+    settings = [
+        name for name in entries.columns if name not in (*CATALOG_KEY, "first_seen", "last_seen")
+    ]
     recency = F.struct("last_seen", *FRAME_KEY, -F.col("pmu_index"))
     return (
         entries.groupBy(*CATALOG_KEY)

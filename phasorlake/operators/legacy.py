@@ -58,7 +58,8 @@ def with_legacy_time(frames: DataFrame) -> DataFrame:
     return frames.select(
         "*",
         *wire.columns(
-            legacy_quality=wire.unsigned("frame", 13, 1), legacy_fraction=wire.signed("frame", 10, 3)
+            legacy_quality=wire.unsigned("frame", 13, 1),
+            legacy_fraction=wire.signed("frame", 10, 3),
         ),
     )
 
@@ -73,10 +74,13 @@ def with_legacy_frame(commands: DataFrame) -> DataFrame:
 def legacy_records(records: DataFrame) -> DataFrame:
     """Each PMU's numbers in wire order with integers unsigned, and its status as texts."""
     block = DataBlock(signed=False)
-    values = f"concat({block.phasor_numbers()}, array({block.freq()}, {block.dfreq()}), {block.analogs()})"
+    rates = f"array({block.freq()}, {block.dfreq()})"
+    values = f"concat({block.phasor_numbers()}, {rates}, {block.analogs()})"
     texts = {
         column: wire.label(wire.bits("stat", *status.STAT_FIELDS[field]), labels)
         for column, (field, labels) in STATUS_TEXTS.items()
     }
-    decoded = pmu_blocks(records).select(*PMU_ROW_KEY, *wire.columns(raw_values=values, stat=block.stat()))
+    decoded = pmu_blocks(records).select(
+        *PMU_ROW_KEY, *wire.columns(raw_values=values, stat=block.stat())
+    )
     return decoded.select(*PMU_ROW_KEY, "raw_values", *wire.columns(**texts))

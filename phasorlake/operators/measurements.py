@@ -36,7 +36,9 @@ def pmu_measurements(records: DataFrame) -> DataFrame:
 
 def pmu_readings(records: DataFrame) -> DataFrame:
     """``pmu_blocks`` with ``pmu_idcode``, ``stat``, ``freq_hz`` and ``rocof_hz_s``."""
-    return pmu_blocks(records).select("*", "pmu.pmu_idcode", *wire.columns(stat=_BLOCK.stat(), **_RATES))
+    return pmu_blocks(records).select(
+        "*", "pmu.pmu_idcode", *wire.columns(stat=_BLOCK.stat(), **_RATES)
+    )
 
 
 def with_channels(blocks: DataFrame) -> DataFrame:
@@ -79,18 +81,22 @@ def phasor_values(records: DataFrame) -> DataFrame:
 
 
 def analog_values(records: DataFrame) -> DataFrame:
-    """Every analog value with its channel's name. The user scale has no fixed meaning, so it stays raw."""
-    values = wire.columns(channel_name="channel.name", analog_value=_BLOCK.analog("channel_index - 1"))
+    """Every analog value with its name. It stays raw, as the user scale has no fixed meaning."""
+    values = wire.columns(
+        channel_name="channel.name", analog_value=_BLOCK.analog("channel_index - 1")
+    )
     analogs = channel_rows(pmu_blocks(records), "analog_channels")
     return analogs.select(*PMU_ROW_KEY, "channel_index", *values)
 
 
 def digital_words(records: DataFrame) -> DataFrame:
-    """Every digital word; ``abnormal_bits`` marks the valid inputs that are off their normal state."""
+    """Every digital word; ``abnormal_bits`` marks the valid inputs off their normal state."""
     words = channel_rows(pmu_blocks(records), "digital_channels", "word_index")
     word = _BLOCK.digital("word_index - 1")
     abnormal = f"({word} ^ channel.normal_mask) & channel.valid_mask"
-    return words.select(*PMU_ROW_KEY, "word_index", *wire.columns(word=word, abnormal_bits=abnormal))
+    return words.select(
+        *PMU_ROW_KEY, "word_index", *wire.columns(word=word, abnormal_bits=abnormal)
+    )
 
 
 def engineering_units(records: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def bind_fixed_layout(
     """
     outcome = f"if(length(frame) = {shape.frame_size(pmu_count)}, 'record', 'bad_layout')"
     return intact_of_type(frames, "Data").select(
-        "*", *wire.columns(outcome=outcome, config_seq="bigint(NULL)", layout=shape.layout(pmu_count))
+        "*",
+        *wire.columns(outcome=outcome, config_seq="bigint(NULL)", layout=shape.layout(pmu_count)),
     )
 
 
@@ -85,7 +86,9 @@ def select_fields(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _entries(fields: dict[str, Sql], prefix: Sql = "''") -> Sql:
     lists = {key: sql if key in _LIST_KEYS else f"array({sql})" for key, sql in fields.items()}
     entries = (
-        wire.struct(field_key=f"concat({prefix}, '{key}')", field_values=f"cast({sql} AS array<double>)")
+        wire.struct(
+            field_key=f"concat({prefix}, '{key}')", field_values=f"cast({sql} AS array<double>)"
+        )
         for key, sql in lists.items()
     )
     return f"array({', '.join(entries)})"
@@ -98,5 +101,7 @@ def keyed_records(records: DataFrame) -> DataFrame:
     """
     per_pmu = {key: read(DataBlock(in_lambda=True)) for key, read in PMU_KEYS.items()}
     pmu_entries = _entries(per_pmu, prefix="concat(n + 1, '-')")
-    fields = f"concat({_entries(HEADER_KEYS)}, flatten(transform(layout, (pmu, n) -> {pmu_entries})))"
+    fields = (
+        f"concat({_entries(HEADER_KEYS)}, flatten(transform(layout, (pmu, n) -> {pmu_entries})))"
+    )
     return records.select(*FRAME_KEY, *wire.columns(fields=fields))

@@ -54,7 +54,8 @@ def slice_into_segments(chunks: DataFrame, segment_bytes: int, overlap: int = 0)
     """Cut chunks into pieces from ``start`` to ``end`` that each lie in one ``segment``.
 
     Segment k ends at ``(k + 1) * segment_bytes`` and shares its first ``overlap`` bytes with the
-    segment before it. If chunks have a ``skip_below`` column, bytes before that offset are left out.
+    segment before it. If chunks have a ``skip_below`` column, bytes before that offset are left
+    out.
     """
     first = "greatest(byte_offset, skip_below)" if "skip_below" in chunks.columns else "byte_offset"
     end = "byte_offset + length(payload)"
@@ -66,7 +67,9 @@ def slice_into_segments(chunks: DataFrame, segment_bytes: int, overlap: int = 0)
         start=f"greatest({first}, segment * {segment_bytes} - {overlap})",
         end=f"least({end}, (segment + 1) * {segment_bytes})",
     )
-    piece = wire.columns(payload=wire.field("payload", "int(start - byte_offset)", "int(end - start)"))
+    piece = wire.columns(
+        payload=wire.field("payload", "int(start - byte_offset)", "int(end - start)")
+    )
     return (
         thin_copies(chunks.where(f"{first} < {end}"), "stream_id", "byte_offset")
         .withColumn("segment", F.explode(segments))
@@ -100,4 +103,6 @@ def assemble_runs(chunks: DataFrame, segment_bytes: int) -> DataFrame:
         }
 
     pieces = without_overlaps(slice_into_segments(chunks, segment_bytes))
-    return map_sorted_groups(pieces, SEGMENT_KEY, join, "stream_id string, byte_offset bigint, payload binary")
+    return map_sorted_groups(
+        pieces, SEGMENT_KEY, join, "stream_id string, byte_offset bigint, payload binary"
+    )

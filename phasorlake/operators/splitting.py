@@ -48,8 +48,9 @@ _PASSAGES = (
 class _Passage(NamedTuple):
     """Where the first row at or behind ``border`` starts, depending on where an earlier one did.
 
-    A row start up to ``up_to[i]`` leads to ``exits[i]``. From a later one no frame starts before the
-    border, so bytes are skipped in full rows until ``barrier``: the next frame, or the run's end.
+    A row start up to ``up_to[i]`` leads to ``exits[i]``. From a later one no frame starts before
+    the border, so bytes are skipped in full rows until ``barrier``: the next frame, or the run's
+    end.
     """
 
     border: int
@@ -129,11 +130,15 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _entries(pieces: DataFrame) -> DataFrame:
     """The offset of the first row in each segment that a run enters from the one before."""
-    whole_segment = in_segment_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_segment = in_segment_order().rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     reaches_border = F.max(F.expr("start < border AND border <= end")).over(whole_segment)
     candidates = without_overlaps(pieces.withColumn("reaches_border", reaches_border))
     return (
-        map_sorted_groups(candidates.where("reaches_border"), SEGMENT_KEY, _summarize_segments, _PASSAGES)
+        map_sorted_groups(
+            candidates.where("reaches_border"), SEGMENT_KEY, _summarize_segments, _PASSAGES
+        )
         .repartition("stream_id")
         .sortWithinPartitions(*SEGMENT_KEY)
         .mapInArrow(_chain, "stream_id string, segment bigint, entry bigint")
@@ -198,5 +203,7 @@ def split_frames(chunks: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataF
     )
     # Joining by shuffle, on the segment's key, is what lets both passes share the shuffled pieces.
     entries = _entries(pieces).hint("shuffle_hash")
-    entered = pieces.join(entries, SEGMENT_KEY, "left").withColumn("entry", F.coalesce("entry", "start"))
+    entered = pieces.join(entries, SEGMENT_KEY, "left").withColumn(
+        "entry", F.coalesce("entry", "start")
+    )
     return map_sorted_groups(without_overlaps(entered), SEGMENT_KEY, _cut_segments, PIECES)

@@ -59,7 +59,10 @@ def data_gaps(records: DataFrame) -> DataFrame:
         .groupBy("stream_id", "event_time")
         .agg(F.min_by("data_rate", "seq").alias("data_rate"))
     )
-    rate, distance = F.col("previous.data_rate"), clock.elapsed_us("previous.event_time", "event_time")
+    rate, distance = (
+        F.col("previous.data_rate"),
+        clock.elapsed_us("previous.event_time", "event_time"),
+    )
     # Whole seconds are multiplied on their own, or a jump of decades would overflow.
     at_frames_a_second = clock.quotient(distance, clock.SECOND) * rate + clock.quotient(
         distance % clock.SECOND * rate + clock.SECOND // 2, clock.SECOND
@@ -130,7 +133,10 @@ def distinct_traffic(frames: DataFrame) -> DataFrame:
         .groupBy(clock.period_start("received_at", clock.HOUR).alias("hour"))
         .agg(
             F.count("*").alias("intact_rows"),
-            *(F.hll_sketch_agg(F.xxhash64(c), _SKETCH_BITS).alias(name) for name, c in counted.items()),
+            *(
+                F.hll_sketch_agg(F.xxhash64(c), _SKETCH_BITS).alias(name)
+                for name, c in counted.items()
+            ),
         )
     )
     return (

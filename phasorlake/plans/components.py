@@ -58,7 +58,9 @@ def _stretch(end: str, bits: int) -> Column:
 
 
 def _roots_within(links: DataFrame, bits: int) -> DataFrame:
-    typed = links.select(F.col("a").cast(_NODE), F.col("b").cast(_NODE), _stretch("a", bits).alias("stretch"))
+    typed = links.select(
+        F.col("a").cast(_NODE), F.col("b").cast(_NODE), _stretch("a", bits).alias("stretch")
+    )
     return map_groups(typed, ["stretch"], _label, f"node {_NODE}, root {_NODE}")
 
 
@@ -69,7 +71,9 @@ def _moved_to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def with_component_per_second(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component`` to rows of ``second`` and ``pmu_id``, for links within a second."""
-    return _moved_to_root(nodes.withColumn("component", node()), "component", _roots_within(links, 0))
+    return _moved_to_root(
+        nodes.withColumn("component", node()), "component", _roots_within(links, 0)
+    )
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ def group_slices(groups: np.ndarray) -> list[slice]:
     return list(map(slice, bounds, bounds[1:]))
 
 
-def map_sorted_groups(rows: DataFrame, keys: Sequence[str], solve: Solver, schema: str) -> DataFrame:
+def map_sorted_groups(
+    rows: DataFrame, keys: Sequence[str], solve: Solver, schema: str
+) -> DataFrame:
     """``map_groups`` for rows that are already partitioned and sorted by their keys."""
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)

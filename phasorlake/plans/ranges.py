@@ -26,7 +26,9 @@ def join_to_ranges(
     )
     # There are at most nine cell sizes, and usually one.
     sizes_in_use = sized.agg(F.collect_set("_bits")).scalar()
-    range_cells = F.expr(f"explode(sequence(shiftright({first}, _bits), shiftright({last}, _bits)))")
+    range_cells = F.expr(
+        f"explode(sequence(shiftright({first}, _bits), shiftright({last}, _bits)))"
+    )
     return (
         points.withColumn("_sizes", sizes_in_use)
         .withColumn("_bits", F.explode("_sizes"))

@@ -116,7 +116,8 @@ def episodes(
     for group in _levels(series):
         window = Window.partitionBy(*group).orderBy(order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        # A stretch that already knows its successor is over, even if it is next to an equal one here.
+        # A stretch that already knows its successor is over, even if it is next to an equal one
+        # here.
         open_ended = F.lag(F.isnull("followed_at")).over(window)
         goes_on = open_ended & F.lag(label).over(window).eqNullSafe(F.col(label))
         if max_gap_us is not None:
@@ -160,7 +161,9 @@ def _with_running(
 
     def scan(level: DataFrame, depth: int) -> DataFrame:
         group, order = path[:depth], path[depth]
-        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = (
+            Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        )
         inside = merge(F.col("_value")).over(earlier)
         if depth == len(series.keys):
             return level.withColumn(name, combine(inside, F.lit(None)))

@@ -4,8 +4,8 @@ A data folder holds each input table as ``<table>.parquet``. Bytes are returned
 Queries that write tables or run a stream do so in a new folder under ``spark.checkpoint.dir`` and
 return what they read back; call the jobs themselves to choose the location.
 
-Where SQL can state a query's result, ``sql/<query>.sql`` does so in DuckDB's dialect, independently of
-the Spark plan. The tests compare the two.
+Where SQL can state a query's result, ``sql/<query>.sql`` does so in DuckDB's dialect, independently
+of the Spark plan. The tests compare the two.
 """
 
 import inspect
@@ -51,4 +51,6 @@ def equivalent_sql(query: str) -> str:
 
     body = (_SQL / f"{query}.sql").read_text()
     define_terms_of(body)
-    return "WITH {}\nSELECT * FROM result".format(",\n".join([*needed.values(), f"result AS (\n{body})"]))
+    return "WITH {}\nSELECT * FROM result".format(
+        ",\n".join([*needed.values(), f"result AS (\n{body})"])
+    )

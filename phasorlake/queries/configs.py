@@ -18,7 +18,7 @@ def decode_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_pmus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every announced PMU with its station, number formats, channel counts and nominal frequency."""
+    """Every announced PMU with its station, formats, channel counts and nominal frequency."""
     return configs.config_pmus(_configs(spark, data_dir))
 
 
@@ -55,7 +55,7 @@ def channel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog of every PMU's latest settings, after merging the days in two successive loads."""
+    """The catalog of every PMU's latest settings, after merging the days in two loads."""
     frames, sessions = load_all(spark, data_dir, "frames", "device_sessions")
     output = scratch_folder(spark, "catalog")
     return daily.device_catalog_upsert(frames, sessions, output, max_loads=2)

@@ -66,6 +66,6 @@ def session_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def command_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which requests for a header or configuration were answered within two seconds, and how fast."""
+    """Which requests for a header or configuration were answered within two seconds."""
     tables = load_all(spark, data_dir, "commands", "frames", "device_sessions")
     return commands.command_responses(*tables)

@@ -19,7 +19,7 @@ def stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's readings aligned by instant, as a concentrator would, with the area's frequency."""
+    """Each area's readings aligned by instant as by a concentrator, with the area's frequency."""
     return quality.align_readings(*load_all(spark, data_dir, "readings", "pmu_sites"))
 
 

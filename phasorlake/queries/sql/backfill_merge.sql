@@ -10,4 +10,6 @@ SELECT
     voltages[1].magnitude AS voltage_a
 FROM (SELECT * FROM readings UNION ALL BY NAME SELECT * FROM reading_backfills)
 WINDOW same_key AS (PARTITION BY pmu_id, event_time)
-QUALIFY 1 = row_number() OVER (same_key ORDER BY backfill_id IS NULL, received_at DESC, backfill_id DESC)
+QUALIFY 1 = row_number() OVER (
+    same_key ORDER BY backfill_id IS NULL, received_at DESC, backfill_id DESC
+)

@@ -8,7 +8,8 @@ WITH words AS (
     WHERE stat < 16384
 )
 SELECT
-    stream_id, seq, pmu_index, word_index, bit_index::INTEGER AS bit_index, previous_seq, event_time,
+    stream_id, seq, pmu_index, word_index, bit_index::INTEGER AS bit_index,
+    previous_seq, event_time,
     c.names[bit_index + 1] AS channel_name,
     (word >> bit_index) % 2 = 1 AS new_state,
     (word >> bit_index) % 2 = (c.normal_mask >> bit_index) % 2 AS back_to_normal

@@ -15,7 +15,11 @@ FROM (
             WHEN usable THEN p.b
         END AS y
     FROM (
-        SELECT *, generate_subscripts(phasors, 1) AS i, unnest(phasors) AS p, unnest(phasor_channels) AS c
+        SELECT
+            *,
+            generate_subscripts(phasors, 1) AS i,
+            unnest(phasors) AS p,
+            unnest(phasor_channels) AS c
         FROM pmu_rows
     )
 )

@@ -13,12 +13,16 @@ FROM (
         reactance_ohm AS listed_x,
         count(*) AS pairs,
         sum(i.magnitude * (
-            v.magnitude * cos(v.angle_rad - i.angle_rad) - w.magnitude * cos(w.angle_rad - i.angle_rad)
+            v.magnitude * cos(v.angle_rad - i.angle_rad)
+                - w.magnitude * cos(w.angle_rad - i.angle_rad)
         )) / sum(i.magnitude ** 2) AS r,
         sum(i.magnitude * (
-            v.magnitude * sin(v.angle_rad - i.angle_rad) - w.magnitude * sin(w.angle_rad - i.angle_rad)
+            v.magnitude * sin(v.angle_rad - i.angle_rad)
+                - w.magnitude * sin(w.angle_rad - i.angle_rad)
         )) / sum(i.magnitude ** 2) AS x
-    FROM (SELECT *, near.voltages[1] AS v, far.voltages[1] AS w, near.currents[1] AS i FROM line_pairs)
+    FROM (
+        SELECT *, near.voltages[1] AS v, far.voltages[1] AS w, near.currents[1] AS i FROM line_pairs
+    )
     WHERE metered AND i.magnitude > 0
         AND 3 = len([p FOR p IN [v, w, i] IF isfinite(p.magnitude) AND isfinite(p.angle_rad)])
     GROUP BY ALL

@@ -6,7 +6,9 @@ WITH windowed AS (
     FROM samples
 ), terms AS (
     SELECT *, unnest(range(1, 21)) / 10 AS f
-    FROM (SELECT *, freq_hz - avg(freq_hz) OVER (PARTITION BY pmu_id, window_start) AS x FROM windowed)
+    FROM (
+        SELECT *, freq_hz - avg(freq_hz) OVER (PARTITION BY pmu_id, window_start) AS x FROM windowed
+    )
 ), amplitudes AS (
     SELECT
         pmu_id,

@@ -15,8 +15,8 @@ SELECT
     END AS finding,
     pmu_id,
     d.station AS announced_station,
-    translate(trim(d.station, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-        != translate(trim(s.station, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    translate(trim(d.station, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') !=
+        translate(trim(s.station, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
         AS name_differs,
     d.nominal_hz != s.nominal_hz AS nominal_differs
 FROM devices d

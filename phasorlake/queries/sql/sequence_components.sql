@@ -8,13 +8,14 @@ SELECT
 FROM (
     SELECT *, [
         sqrt(
-            list_sum([v.magnitude * cos(v.angle_rad + k * (i - 1) * 2 * pi() / 3) FOR v, i IN phases]) ** 2
-            + list_sum([v.magnitude * sin(v.angle_rad + k * (i - 1) * 2 * pi() / 3) FOR v, i IN phases]) ** 2
+            list_sum([v.magnitude * cos(v.angle_rad + turn * (i - 1)) FOR v, i IN phases]) ** 2
+            + list_sum([v.magnitude * sin(v.angle_rad + turn * (i - 1)) FOR v, i IN phases]) ** 2
         ) / 3
-        FOR k IN range(3)
+        FOR turn IN [0, radians(120), radians(240)]
     ] AS parts
     FROM (
-        SELECT *, [v FOR v IN voltages[1:3] IF isfinite(v.magnitude) AND isfinite(v.angle_rad)] AS phases
+        SELECT *, [v FOR v IN voltages[1:3] IF isfinite(v.magnitude) AND isfinite(v.angle_rad)]
+            AS phases
         FROM distinct_readings
     )
     WHERE trusted AND len(phases) = 3

@@ -1,5 +1,6 @@
 WITH earliest AS (
-    SELECT DISTINCT ON (stream_id) stream_id, seq, num_pmu, phasor_count, analog_count, digital_count
+    SELECT DISTINCT ON (stream_id)
+        stream_id, seq, num_pmu, phasor_count, analog_count, digital_count
     FROM configs
     LEFT JOIN announced_pmus USING (stream_id, seq)
     ORDER BY seq, pmu_index
@@ -18,5 +19,6 @@ SELECT
     max(freq_hz) AS max_freq_hz
 FROM earliest e
 LEFT JOIN taken t USING (stream_id)
-LEFT JOIN pmu_rows p ON p.stream_id = t.stream_id AND p.seq = t.seq AND pmu_index = 1 AND isfinite(freq_hz)
+LEFT JOIN pmu_rows p
+    ON p.stream_id = t.stream_id AND p.seq = t.seq AND pmu_index = 1 AND isfinite(freq_hz)
 GROUP BY ALL

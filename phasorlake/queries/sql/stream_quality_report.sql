@@ -12,7 +12,8 @@ SELECT
     count(num_pmu) AS configs,
     count(*) FILTER (outcome = 'record') AS records,
     count(*) FILTER (f.intact AND f.destination NOT IN ('Data', 'Config-2')) AS other_frames,
-    (bad_sync + bad_length + bad_crc + bad_config + no_config + bad_layout) / count(*) AS reject_share
+    (bad_sync + bad_length + bad_crc + bad_config + no_config + bad_layout) / count(*)
+        AS reject_share
 FROM distinct_frames f
 LEFT JOIN configs c USING (stream_id, seq)
 LEFT JOIN bound_frames USING (stream_id, seq)

@@ -5,7 +5,8 @@ FROM (
     FROM (
         SELECT
             *,
-            pause_us > 1000000 OR freq_hz != lag(freq_hz) OVER (PARTITION BY pmu_id ORDER BY time_us)
+            pause_us > 1000000
+                OR freq_hz != lag(freq_hz) OVER (PARTITION BY pmu_id ORDER BY time_us)
                 AS differs
         FROM samples
     )

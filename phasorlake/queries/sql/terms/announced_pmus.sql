@@ -25,7 +25,8 @@ SELECT
         }
         FOR i IN generate_series(1, digital_count)
     ] AS digital_channels,
-    (14 + sum(size) OVER (PARTITION BY stream_id, seq ORDER BY pmu_index) - size)::INTEGER AS data_at
+    (14 + sum(size) OVER (PARTITION BY stream_id, seq ORDER BY pmu_index) - size)::INTEGER
+        AS data_at
 FROM (
     SELECT
         * EXCLUDE (rest, text),

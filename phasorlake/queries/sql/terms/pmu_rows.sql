@@ -15,7 +15,8 @@ SELECT
     numbers[2 * phasor_count + 1] AS freq,
     numbers[2 * phasor_count + 2] AS dfreq,
     numbers[2 * phasor_count + 3:] AS analogs,
-    [('0x' || substr(block, 2 * i + 1, 4))::INTEGER FOR i IN range(digitals_at, size, 2)] AS digitals,
+    [('0x' || substr(block, 2 * i + 1, 4))::INTEGER FOR i IN range(digitals_at, size, 2)]
+        AS digitals,
     if(freq_float, freq, nominal_hz + freq / 1000) AS freq_hz,
     if(freq_float, dfreq, dfreq / 100) AS rocof_hz_s
 FROM (

@@ -6,7 +6,8 @@ SELECT
     count(*) AS reading_count,
     count(*) FILTER (trusted) AS trusted_count
 FROM (
-    SELECT *, count(*) FILTER (pause_us > 250000) OVER (PARTITION BY pmu_id ORDER BY time_us) AS spell
+    SELECT *, count(*) FILTER (pause_us > 250000) OVER (PARTITION BY pmu_id ORDER BY time_us)
+        AS spell
     FROM (
         SELECT *, time_us - lag(time_us) OVER (PARTITION BY pmu_id ORDER BY time_us) AS pause_us
         FROM distinct_readings

@@ -8,7 +8,8 @@ SELECT
 FROM (
     SELECT
         *,
-        max(if(pause_us <= 1000000, NULL, event_time)) OVER (PARTITION BY pmu_id ORDER BY event_time)
+        max(if(pause_us <= 1000000, NULL, event_time))
+            OVER (PARTITION BY pmu_id ORDER BY event_time)
             AS stretch_start
     FROM (
         SELECT

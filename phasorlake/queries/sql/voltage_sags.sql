@@ -16,8 +16,8 @@ WITH levels AS (
 ), numbered AS (
     SELECT
         *,
-        count(*) FILTER (level >= 0.92 OR pause_us > 1000000) OVER (PARTITION BY pmu_id ORDER BY time_us)
-            AS sag
+        count(*) FILTER (level >= 0.92 OR pause_us > 1000000)
+            OVER (PARTITION BY pmu_id ORDER BY time_us) AS sag
     FROM paused
 )
 SELECT
@@ -27,5 +27,7 @@ SELECT
     count(*) AS reading_count,
     min(level) AS lowest_level,
     coalesce(last(next_pause_us ORDER BY time_us) <= 1000000, false) AS recovered
-FROM (SELECT * FROM numbered QUALIFY min(level) OVER (PARTITION BY pmu_id, sag ORDER BY time_us) < 0.9)
+FROM (
+    SELECT * FROM numbered QUALIFY min(level) OVER (PARTITION BY pmu_id, sag ORDER BY time_us) < 0.9
+)
 GROUP BY pmu_id, sag

@@ -24,7 +24,8 @@ _EMPTY_ID = "%"
 
 
 def _folder_name(stream_id: str) -> str:
-    # Spark passes over names that begin with a dot or an underscore, and over some that end with one.
+    # Spark passes over names that begin with a dot or an underscore, and over some that end with
+    # one.
     encoded = re.sub(r"^[._]|[._]$", lambda mark: f"%{ord(mark[0]):02X}", quote(stream_id, safe=""))
     return encoded or _EMPTY_ID
 
@@ -32,8 +33,8 @@ def _folder_name(stream_id: str) -> str:
 def write_captures(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Write each run of bytes to files, starting a new one at every multiple of ``file_bytes``.
 
-    A file gets its name only once it is complete. One that is already there is never replaced: with the
-    same bytes it counts as written, so tasks can be retried, and with others the job fails.
+    A file gets its name only once it is complete. One that is already there is never replaced: with
+    the same bytes it counts as written, so tasks can be retried, and with others the job fails.
     """
     root = Folder(chunks.sparkSession, folder)
     root.create()
@@ -49,7 +50,9 @@ def write_captures(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
 def _as_chunks(files: DataFrame, root: str) -> DataFrame:
     relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
-    folder, offset = (F.regexp_extract(relative, r"\A([^/]+)/(-?\d+)\.bin\z", part) for part in (1, 2))
+    folder, offset = (
+        F.regexp_extract(relative, r"\A([^/]+)/(-?\d+)\.bin\z", part) for part in (1, 2)
+    )
     decoded = F.try_url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
     return files.select(
         F.when(folder == _EMPTY_ID, "").otherwise(decoded).alias("stream_id"),
@@ -65,8 +68,12 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     return _as_chunks(spark.read.load(root, "binaryFile", _FILES, **_OPTIONS), root)
 
 
-def stream_captures(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_captures(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """``read_captures`` as a stream, which also takes up files that land later, however old."""
     root = Folder(spark, folder).path
-    files = spark.readStream.load(root, "binaryFile", _FILES, **_OPTIONS, **batching(files_per_batch))
+    files = spark.readStream.load(
+        root, "binaryFile", _FILES, **_OPTIONS, **batching(files_per_batch)
+    )
     return _as_chunks(files, root)

@@ -21,8 +21,8 @@ _COMPACT_EVERY = 16
 class Changelog:
     """A table whose rows lie at a ``position`` in the series of their ``key``.
 
-    These two and the columns in ``also`` identify a row. *Marks* are rows of the key and a ``start``
-    position, at most one per key.
+    These two and the columns in ``also`` identify a row. *Marks* are rows of the key and a
+    ``start`` position, at most one per key.
     """
 
     name: str
@@ -60,16 +60,22 @@ class Changelog:
         return self.record(commit, rows.withColumn("retracted", F.lit(False)))
 
     def revise(self, commit: Commit, rows: DataFrame, marks: DataFrame) -> DataFrame:
-        """Let ``rows`` take the place of everything from the marks on, recording only differences."""
+        """Replace everything from the marks on by ``rows``, recording only the differences."""
         if self.name not in commit:
             return self.add(commit, rows)
         old, new = (
-            side.select(*self._identity, F.struct(*rows.columns, F.lit(gone).alias("retracted")).alias(name))
+            side.select(
+                *self._identity, F.struct(*rows.columns, F.lit(gone).alias("retracted")).alias(name)
+            )
             for side, name, gone in ((self.since(commit, marks), "old", True), (rows, "new", False))
         )
         differences = (
             old.join(new, self._identity, "full")
-            .where(~F.col("old").dropFields("retracted").eqNullSafe(F.col("new").dropFields("retracted")))
+            .where(
+                ~F.col("old")
+                .dropFields("retracted")
+                .eqNullSafe(F.col("new").dropFields("retracted"))
+            )
             .selectExpr("inline(array_compact(array(old, new)))")
         )
         return self.record(commit, differences)
@@ -85,7 +91,9 @@ class Changelog:
         extents = snapshot.read(self._index).join(marks, self.key).where("high >= start")
         files = extents.groupBy("file").agg(F.max("retracted")).collect()
         rows = snapshot.read_parts(self.name, [file for file, _ in files])
-        in_range = rows.join(marks, self.key).where(f"{self.position} >= start").select(*rows.columns)
+        in_range = (
+            rows.join(marks, self.key).where(f"{self.position} >= start").select(*rows.columns)
+        )
         withdrawing = [file for file, retracts in files if retracts]
         return self._standing(in_range, snapshot.read_parts(self.name, withdrawing))
 
@@ -105,6 +113,9 @@ class Changelog:
 
     def _standing(self, rows: DataFrame, withdrawing: DataFrame) -> DataFrame:
         same = " AND ".join(f"added.{column} = gone.{column}" for column in self._identity)
-        added, gone = rows.where("NOT retracted").alias("added"), withdrawing.where("retracted").alias("gone")
+        added, gone = (
+            rows.where("NOT retracted").alias("added"),
+            withdrawing.where("retracted").alias("gone"),
+        )
         standing = added.join(gone, F.expr(f"{same} AND added.commit < gone.commit"), "left_anti")
         return standing.drop("retracted", "commit")

@@ -1,7 +1,7 @@
 """The conversation with a device: connect, shake hands, receive, reconnect, and stop in order.
 
-This runs inside Spark tasks and only moves bytes. Cutting, checking and decoding them is left to the
-operators, which spread that work however busy one connection is.
+This runs inside Spark tasks and only moves bytes. Cutting, checking and decoding them is left to
+the operators, which spread that work however busy one connection is.
 """
 
 import logging
@@ -49,7 +49,7 @@ class Endpoint(NamedTuple):
 
 
 class Connection(Protocol):
-    """An open line to a device. Its bytes form the stream ``stream_id`` from ``first_offset`` on."""
+    """An open line to a device, which sends the stream ``stream_id`` from ``first_offset`` on."""
 
     stream_id: str
     first_offset: int
@@ -106,8 +106,8 @@ class Client:
     """How devices are reached, and how persistently.
 
     An attempt has failed if it brought no bytes. The pause after it doubles from ``pause_s`` up to
-    ``max_pause_s``. After ``max_failures`` in a row the endpoint is given up; None never gives up. A
-    line that is quiet for ``silence_s`` counts as broken.
+    ``max_pause_s``. After ``max_failures`` in a row the endpoint is given up; None never gives up.
+    A line that is quiet for ``silence_s`` counts as broken.
     """
 
     transport: Transport = TcpConnection
@@ -144,12 +144,17 @@ class Client:
         for talk in talks:
             talk.result()
 
-    def _talk(self, endpoint: Endpoint, deliver: Callable[[tuple], None], stop: threading.Event) -> None:
+    def _talk(
+        self, endpoint: Endpoint, deliver: Callable[[tuple], None], stop: threading.Event
+    ) -> None:
         failures, pause_s = 0, self.pause_s
         while not stop.is_set() and failures != self.max_failures:
             if failures and stop.wait(pause_s):
                 return
-            failures, pause_s = failures + 1, min(pause_s * 2, self.max_pause_s) if failures else self.pause_s
+            failures, pause_s = (
+                failures + 1,
+                min(pause_s * 2, self.max_pause_s) if failures else self.pause_s,
+            )
             try:
                 with closing(self.transport(endpoint)) as connection:
                     for read in self._session(endpoint, connection, stop):
@@ -158,7 +163,9 @@ class Client:
             except (OSError, ValueError, OverflowError) as error:
                 logging.getLogger(__name__).info("%s: %s", endpoint.endpoint_id, error)
 
-    def _session(self, endpoint: Endpoint, connection: Connection, stop: threading.Event) -> Iterator[tuple]:
+    def _session(
+        self, endpoint: Endpoint, connection: Connection, stop: threading.Event
+    ) -> Iterator[tuple]:
         for command in HANDSHAKE:
             connection.send(command_bytes(endpoint.idcode, command))
         offset, heard_at = connection.first_offset, time.monotonic()
@@ -167,7 +174,13 @@ class Client:
             if data == b"":
                 return
             if data:
-                yield endpoint.endpoint_id, connection.stream_id, offset, data, time.time_ns() // 1000
+                yield (
+                    endpoint.endpoint_id,
+                    connection.stream_id,
+                    offset,
+                    data,
+                    time.time_ns() // 1000,
+                )
                 offset, heard_at = offset + len(data), time.monotonic()
         with suppress(OSError):
             connection.send(command_bytes(endpoint.idcode, STOP_DATA))

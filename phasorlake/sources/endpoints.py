@@ -28,13 +28,15 @@ _STOP_MARKER = "_STOP"
 
 def _shares(endpoints: DataFrame, per_task: int) -> DataFrame:
     """The endpoints that have an address, spread over as few partitions as will hold them."""
-    reachable = endpoints.dropna(subset=["host", "port"]).withColumn("idcode", usable_idcode(F.col("idcode")))
+    reachable = endpoints.dropna(subset=["host", "port"]).withColumn(
+        "idcode", usable_idcode(F.col("idcode"))
+    )
     tasks = max(math.ceil(reachable.count() / per_task), 1)
     return reachable.select(*Endpoint._fields).repartition(tasks, "endpoint_id")
 
 
 class _PollingReader(DataSourceStreamReader):
-    """Each micro-batch is one visit to every endpoint. A device cannot replay, so offsets only tick."""
+    """A micro-batch is one visit to every endpoint. Devices cannot replay, so offsets only tick."""
 
     def __init__(self, shares: str, client: Client, visit_s: float | None) -> None:
         self._shares, self._client, self._visit_s = shares, client, visit_s
@@ -54,7 +56,9 @@ class _PollingReader(DataSourceStreamReader):
         files, _ = arrow_location(self._shares)
         share = pq.read_table(partition.value, filesystem=files).to_pylist()
         deadline = time.monotonic() + (math.inf if self._visit_s is None else self._visit_s)
-        return self._client.receive([Endpoint(**row) for row in share], lambda: time.monotonic() >= deadline)
+        return self._client.receive(
+            [Endpoint(**row) for row in share], lambda: time.monotonic() >= deadline
+        )
 
 
 def read_endpoints(
@@ -65,9 +69,9 @@ def read_endpoints(
 ) -> DataFrame:
     """A stream of chunks, with their ``endpoint_id``, from polling every endpoint.
 
-    In each micro-batch a task connects to its endpoints, shakes hands, receives for ``visit_s`` (or,
-    with None, until the client gives up), sends stop and closes. What devices would have sent between
-    two visits is missed; ``collect_endpoints`` has no such gaps.
+    In each micro-batch a task connects to its endpoints, shakes hands, receives for ``visit_s``
+    (or, with None, until the client gives up), sends stop and closes. What devices would have sent
+    between two visits is missed; ``collect_endpoints`` has no such gaps.
     """
     spark = endpoints.sparkSession
     shares = Folder(spark, scratch_folder(spark, "endpoints")).path
@@ -98,9 +102,9 @@ def collect_endpoints(
 ) -> None:
     """Hold a connection to every endpoint, and land its bytes as Parquet files of chunks.
 
-    Runs until ``stop_collecting`` is called or the client has given up on all endpoints, and occupies
-    one core per ``per_task`` endpoints meanwhile. If an executor is lost, Spark starts its task
-    elsewhere, which connects again; only bytes that had not been landed are lost.
+    Runs until ``stop_collecting`` is called or the client has given up on all endpoints, and
+    occupies one core per ``per_task`` endpoints meanwhile. If an executor is lost, Spark starts its
+    task elsewhere, which connects again; only bytes that had not been landed are lost.
     """
     root = Folder(endpoints.sparkSession, landing)
     root.create()

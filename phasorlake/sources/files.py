@@ -56,7 +56,7 @@ def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def create_file(files: pyarrow.fs.FileSystem, path: str, content: bytes) -> None:
-    """From a task, create a file that readers see whole or not at all, unless it is there already."""
+    """From a task, create a file that readers see whole or not at all, unless it exists."""
     if files.get_file_info(path).is_file:
         with files.open_input_stream(path) as existing:
             if existing.read() != content:

@@ -42,6 +42,11 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 _MARKERS = "_commits"
 
 
+def by_partition(rows: DataFrame, column: str) -> DataFrame:
+    """Ready rows for writing: small partitions get few files, and large ones many tasks."""
+    return rows.hint("rebalance", column)
+
+
 @dataclass
 class Snapshot:
     """The tables and notes of a store as of some commits."""
@@ -99,22 +104,32 @@ class Commit(Snapshot):
         """The name of this commit's folder below each table."""
         return f"commit={self.commits[-1]}"
 
-    def replace(self, table: str, rows: DataFrame, **layout: str) -> DataFrame:
-        """Make ``rows`` the whole table. The layout is ``partition_by`` and ``file_format``."""
-        return self._write(table, rows, "replace", **layout)
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, as ``parquet`` or ``csv``."""
+        laid_out = by_partition(rows, partition_by) if partition_by else rows
+        return self._write(table, laid_out, "replace", partition_by, file_format)
 
-    def append(self, table: str, rows: DataFrame, **layout: str) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(table, rows, "append", **layout)
+        return self._write(table, rows, "append")
 
     def compact(self, table: str, rows: DataFrame) -> DataFrame:
-        """Like ``append``, but rewrite the earlier rows too, so that the table has few files again."""
+        """Like ``append``, but rewrite the earlier rows too, so that the table has few files."""
         everything = self.read(table).unionByName(rows).hint("rebalance") if table in self else rows
         self.tables.pop(table, None)
         return self.append(table, everything)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Replace the partitions that occur in ``rows``, and keep the others as they are."""
+        """Replace the partitions that occur in ``rows``, and keep the others as they are.
+
+        The rows are not shuffled, so new ones should come ``by_partition``.
+        """
         return self._write(table, rows, "replace_partitions", partition_by)
 
     def new_folder(self, name: str, mode: str = "replace") -> str:
@@ -122,8 +137,12 @@ class Commit(Snapshot):
         before = self.tables.get(name)
         if before and before["mode"] != mode:
             raise ValueError(f"{name!r} is kept by {before['mode']}, not by {mode}")
-        # The commits that count are kept as ranges, so a marker stays small however long a stream runs.
-        spans, number = list(before["spans"]) if before and mode != "replace" else [], len(self.commits) - 1
+        # The commits that count are kept as ranges, so a marker stays small however long a stream
+        # runs.
+        spans, number = (
+            list(before["spans"]) if before and mode != "replace" else [],
+            len(self.commits) - 1,
+        )
         first = spans.pop()[0] if spans and spans[-1][1] == number else number
         self.tables[name] = {"mode": mode, "spans": [*spans, (first, number + 1)]}
         return f"{self.root.path}/{name}/{self.part}"
@@ -136,11 +155,10 @@ class Commit(Snapshot):
         partition_by: str | None = None,
         file_format: str = "parquet",
     ) -> DataFrame:
-        if partition_by:
-            # Gathers small partitions into few files, and spreads large ones over many tasks.
-            rows = rows.hint("rebalance", partition_by)
         folder = self.new_folder(table, mode)
-        rows.write.save(folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
+        rows.write.save(
+            folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format]
+        )
         self.tables[table] |= {"format": file_format, "schema": rows.schema.jsonValue()}
         return self.read_parts(table, [self.part]).drop("commit")
 
@@ -158,7 +176,9 @@ class Store(Snapshot):
     def commit(self, **notes: Any) -> Iterator[Commit]:
         """Write tables that become visible together, with the ``notes``, if the block succeeds."""
         name = f"{len(self.commits):010d}-{uuid.uuid4().hex[:8]}"
-        draft = Commit(self.spark, self.root, [*self.commits, name], dict(self.tables), self.notes | notes)
+        draft = Commit(
+            self.spark, self.root, [*self.commits, name], dict(self.tables), self.notes | notes
+        )
         yield draft
         state = {"tables": draft.tables, "notes": draft.notes}
         self.root.create_text(f"{_MARKERS}/{name}", json.dumps(state))

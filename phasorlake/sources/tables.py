@@ -30,8 +30,12 @@ def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
 
 
 def batching(files_per_batch: int | None) -> dict[str, str]:
-    """Options of a file stream: a backlog is worked off in bounded batches, and no file is too old."""
-    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    """File stream options: a backlog is worked off in bounded batches, and no file is too old."""
+    limit = (
+        {"maxFilesPerTrigger": str(files_per_batch)}
+        if files_per_batch
+        else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    )
     return {**limit, "maxFileAge": "36500d"}
 
 

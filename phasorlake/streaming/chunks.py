@@ -2,9 +2,9 @@
 
 Frames are published as soon as their last byte is there, also behind a hole. What a stream carries
 from batch to batch (unfinished frames, early chunks, configurations) lies in tables of the output
-store rather than in per-stream state. That lets the batch operators do the work, so a busy stream is
-cut by many tasks, and nothing has to be dropped for lateness: late bytes make their stream be cut
-again from just before them, and the rows that change are retracted and replaced.
+store rather than in per-stream state. That lets the batch operators do the work, so a busy stream
+is cut by many tasks, and nothing has to be dropped for lateness: late bytes make their stream be
+cut again from just before them, and the rows that change are retracted and replaced.
 """
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,9 @@ def _resume_marks(commit: Commit, arrived: DataFrame) -> DataFrame:
     begin a frame that does.
     """
     first_new = CHUNKS.marks_of(arrived, "byte_offset")
-    nearby = FRAMES.since(commit, first_new.withColumn("start", F.col("start") - 2 * MAX_FRAME_BYTES))
+    nearby = FRAMES.since(
+        commit, first_new.withColumn("start", F.col("start") - 2 * MAX_FRAME_BYTES)
+    )
     reach = f"seq + length(frame) + if(destination = '{SKIPPED}', {MAX_FRAME_BYTES}, 0)"
     affected = nearby.join(first_new, "stream_id").where(f"{reach} > start")
     return FRAMES.marks_of(first_new.union(affected.select(*FRAME_KEY)), "start")
@@ -47,18 +49,26 @@ def _resume_marks(commit: Commit, arrived: DataFrame) -> DataFrame:
 def cut_changes(commit: Commit, chunks: DataFrame) -> DataFrame:
     """Store a batch of chunks, bring the cut in ``FRAMES`` up to date, and return its changes."""
     last_byte = F.expr("byte_offset + length(payload) - 1")
-    pending = CHUNKS.add(commit, chunks.where("length(payload) > 0").withColumn("last_byte", last_byte))
+    pending = CHUNKS.add(
+        commit, chunks.where("length(payload) > 0").withColumn("last_byte", last_byte)
+    )
     marks = CHUNKS.marks_of(pending, "byte_offset")
     if FRAMES.name in commit:
         marks = materialize(_resume_marks(commit, pending))
-        pending = CHUNKS.since(commit, marks).join(marks.withColumnRenamed("start", "skip_below"), "stream_id")
+        pending = CHUNKS.since(commit, marks).join(
+            marks.withColumnRenamed("start", "skip_below"), "stream_id"
+        )
     destination = F.when(F.col("intact"), header.frame_type()).otherwise(SKIPPED)
     cut = split_frames(pending).select(*FRAME_KEY, "frame", destination.alias("destination"))
     return FRAMES.revise(commit, cut, marks)
 
 
 def split_stream(
-    chunks: DataFrame, output: str, checkpoint: str, trigger: Trigger = EVERY_SECOND, sink: Sink | None = None
+    chunks: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_SECOND,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Continuously cut bytes into checked frames of any type; read them from ``FRAMES``."""
     return start_commits(chunks, cut_changes, output, checkpoint, trigger, sink)
@@ -98,7 +108,11 @@ def frequency_stream(
 
 
 def bind_stream(
-    chunks: DataFrame, output: str, checkpoint: str, trigger: Trigger = EVERY_SECOND, sink: Sink | None = None
+    chunks: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_SECOND,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Hand on every data frame with its configuration's bytes; read them from ``BOUND_FRAMES``."""
 

@@ -1,9 +1,9 @@
 """Exact removal of repeated rows from a stream, however late a copy comes.
 
-``dropDuplicates`` keeps a state entry for every row unless a watermark lets it forget, and a watermark
-drops late rows. Here the state is one entry per key and block of positions, holding the compressed
-steps between the positions seen. Devices report at a steady pace, so that is a few hundred bytes for
-tens of thousands of rows, and a busy key is spread over its blocks.
+``dropDuplicates`` keeps a state entry for every row unless a watermark lets it forget, and a
+watermark drops late rows. Here the state is one entry per key and block of positions, holding the
+compressed steps between the positions seen. Devices report at a steady pace, so that is a few
+hundred bytes for tens of thousands of rows, and a busy key is spread over its blocks.
 """
 
 import zlib
@@ -32,7 +32,9 @@ def first_seen(stream: DataFrame, key: str, position: str, block_bits: int) -> D
     A block spans ``2 ** block_bits`` positions or microseconds.
     """
 
-    def admit(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def admit(
+        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         seen = _unpack(state.get[0]) if state.exists else np.empty(0, np.int64)
         for rows in batches:
             known = len(seen)
@@ -49,7 +51,9 @@ def first_seen(stream: DataFrame, key: str, position: str, block_bits: int) -> D
     )
     return (
         numeric.groupBy(key, "_block")
-        .applyInPandasWithState(admit, numeric.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            admit, numeric.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+        )
         .withColumns({name: F.timestamp_micros(name) for name in times})
         .drop("_block")
     )

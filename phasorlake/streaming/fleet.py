@@ -22,9 +22,9 @@ def live_fleet_ingest(
 ) -> None:
     """Stay connected to every endpoint and stream its records, to ``sink`` and in ``RECORDS``.
 
-    The collector only lands bytes in ``landing``, and a streaming query decodes them from there. So slow
-    or failed decoding never costs a connection or a byte. Blocks until ``stop_collecting`` is called on
-    ``landing``, then decodes what is left.
+    The collector only lands bytes in ``landing``, and a streaming query decodes them from there. So
+    slow or failed decoding never costs a connection or a byte. Blocks until ``stop_collecting`` is
+    called on ``landing``, then decodes what is left.
     """
     spark = endpoints.sparkSession
     Folder(spark, landing).create()

@@ -37,43 +37,61 @@ def decode_keyed(bound: DataFrame) -> DataFrame:
 
 
 def record_stream(
-    frames: DataFrame, output: str, checkpoint: str, trigger: Trigger = EVERY_SECOND, sink: Sink | None = None
+    frames: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_SECOND,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Give every data frame as keyed fields, to ``sink`` and in ``RECORDS``.
 
-    Each configuration is listed in the table ``configurations`` as it arrives. Frames that came before
-    their configuration are handed on when it does.
+    Each configuration is listed in the table ``configurations`` as it arrives. Frames that came
+    before their configuration are handed on when it does.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
         changes = FRAMES.add(commit, batch)
-        commit.append("configurations", config_report(configs_of(changes.where("destination = 'Config-2'"))))
+        commit.append(
+            "configurations", config_report(configs_of(changes.where("destination = 'Config-2'")))
+        )
         return decode_changes(commit, changes, RECORDS, decode_keyed)
 
     return start_commits(_checked_once(frames), apply, output, checkpoint, trigger, sink)
 
 
 def frame_counts_stream(
-    frames: DataFrame, output: str, checkpoint: str, trigger: Trigger = EVERY_SECOND, sink: Sink | None = None
+    frames: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_SECOND,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Monitor the collector's throughput; ``throughput`` reads the counts at any time.
 
-    Each batch publishes what it adds to every second and stream. Such counts just add up, so a second
-    shows at once and never has to be closed.
+    Each batch publishes what it adds to every second and stream. Such counts just add up, so a
+    second shows at once and never has to be closed.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
         second = clock.period_start("received_at", clock.SECOND).alias("window_start")
-        return commit.append("counts", batch.groupBy(second, "stream_id").agg(*wire.columns(**_THROUGHPUT)))
+        return commit.append(
+            "counts", batch.groupBy(second, "stream_id").agg(*wire.columns(**_THROUGHPUT))
+        )
 
     return start_commits(_checked_once(frames), apply, output, checkpoint, trigger, sink)
 
 
 def throughput(store: Snapshot) -> DataFrame:
     """The frames, streams and bytes that arrived in each second, from ``frame_counts_stream``."""
-    frame_count, data_frames, damaged_frames, byte_count = (F.sum(name).alias(name) for name in _THROUGHPUT)
+    frame_count, data_frames, damaged_frames, byte_count = (
+        F.sum(name).alias(name) for name in _THROUGHPUT
+    )
     streams = F.count_distinct("stream_id").alias("stream_count")
-    return store.read("counts").groupBy("window_start").agg(frame_count, data_frames, damaged_frames, streams, byte_count)
+    return (
+        store.read("counts")
+        .groupBy("window_start")
+        .agg(frame_count, data_frames, damaged_frames, streams, byte_count)
+    )
 
 
 def route_frames_stream(
@@ -86,7 +104,9 @@ def route_frames_stream(
     """
     zone = F.when(F.col("destination").isin(*DAMAGED), "quarantine").otherwise("intact")
     writer = _checked_once(frames).withColumn("zone", zone).writeStream.trigger(**trigger)
-    return writer.partitionBy("zone", "destination").start(output, "parquet", checkpointLocation=checkpoint)
+    return writer.partitionBy("zone", "destination").start(
+        output, "parquet", checkpointLocation=checkpoint
+    )
 
 
 def routed_frames(spark: SparkSession, output: str) -> DataFrame:

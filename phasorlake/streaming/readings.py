@@ -38,8 +38,8 @@ def frequency_alarm_stream(
 ) -> StreamingQuery:
     """Raise and clear frequency alarms as readings come; read them from ``FREQUENCY_ALARMS``.
 
-    A PMU's state is its last stored signal. A late reading replays the PMU from its own time on, and
-    alarms that it overturns are retracted.
+    A PMU's state is its last stored signal. A late reading replays the PMU from its own time on,
+    and alarms that it overturns are retracted.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
@@ -64,8 +64,9 @@ def angle_alarm_stream(
 ) -> StreamingQuery:
     """Watch for lines whose ends drift apart in angle; read the alarms from ``ANGLE_ALARMS``.
 
-    A join of two streams would have to keep every reading in its state, since the other end may come
-    at any time. Instead the angles are stored, and each batch works out the seconds it touches anew.
+    A join of two streams would have to keep every reading in its state, since the other end may
+    come at any time. Instead the angles are stored, and each batch works out the seconds it touches
+    anew.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
@@ -81,7 +82,11 @@ def angle_alarm_stream(
 
 
 def latest_state_stream(
-    readings: DataFrame, output: str, checkpoint: str, trigger: Trigger = EVERY_SECOND, sink: Sink | None = None
+    readings: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_SECOND,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Keep each PMU's newest reading and last good frequency in the table ``LATEST_STATE``.
 
@@ -101,19 +106,25 @@ def latest_state_stream(
                 rows.select("pmu_id", F.struct(*latest.columns).alias(name))
                 for rows, name in ((commit.read(LATEST_STATE), "old"), (updated, "new"))
             )
-            updated = new.join(old, "pmu_id", "full").selectExpr("inline(array(coalesce(new, old)))")
+            updated = new.join(old, "pmu_id", "full").selectExpr(
+                "inline(array(coalesce(new, old)))"
+            )
         return commit.replace(LATEST_STATE, updated)
 
     return start_commits(latest, apply, output, checkpoint, trigger, sink, output_mode="update")
 
 
 def reporting_spells_stream(
-    readings: DataFrame, output: str, checkpoint: str, trigger: Trigger = EVERY_SECOND, sink: Sink | None = None
+    readings: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: Trigger = EVERY_SECOND,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Track when each PMU reports and when it drops out; read the spells from ``SPELLS``.
 
-    A batch's new readings are folded into spells and merged with the stored ones that they touch. So
-    an open spell shows at once and grows, and a late reading can join two.
+    A batch's new readings are folded into spells and merged with the stored ones that they touch.
+    So an open spell shows at once and grows, and a late reading can join two.
     """
     instants = readings.select(*READING_KEY, status.is_trusted().eqNullSafe(True).alias("trusted"))
 
@@ -121,8 +132,12 @@ def reporting_spells_stream(
         if SPELLS.name not in commit:
             return SPELLS.add(commit, spells_of(batch))
         fresh = materialize(spells_of(batch))
-        marks = SPELLS.marks_of(fresh, "start_time").withColumn("start", clock.shifted("start", -SPELL_GAP_US))
-        return SPELLS.revise(commit, merge_spells(SPELLS.since(commit, marks).unionByName(fresh)), marks)
+        marks = SPELLS.marks_of(fresh, "start_time").withColumn(
+            "start", clock.shifted("start", -SPELL_GAP_US)
+        )
+        return SPELLS.revise(
+            commit, merge_spells(SPELLS.since(commit, marks).unionByName(fresh)), marks
+        )
 
     new_readings = first_seen(instants, *READING_KEY, _TIME_BLOCK_BITS)
     return start_commits(new_readings, apply, output, checkpoint, trigger, sink)

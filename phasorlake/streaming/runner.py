@@ -57,7 +57,7 @@ def start_commits(
 
 
 def catch_up(job: Callable[..., StreamingQuery], *inputs: DataFrame) -> str:
-    """Run a streaming job in a new folder over all the input there is; return its output location."""
+    """Run a streaming job over all present input, in a new folder; return its output location."""
     folder = scratch_folder(inputs[0].sparkSession, job.__name__)
     job(*inputs, f"{folder}/output", f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return f"{folder}/output"

@@ -25,12 +25,16 @@ class Pmu:
 
     def announce(self) -> bytes:
         names = [f"CH{i}" for i in range(self.phasors + self.analogs + 16 * self.digitals)]
-        units = [(i % 4 << 24) + (self.scale & 0xFFFFFF) for i in range(self.phasors + self.analogs)]
+        units = [
+            (i % 4 << 24) + (self.scale & 0xFFFFFF) for i in range(self.phasors + self.analogs)
+        ]
         units += [0x00FF_F0FF] * self.digitals
         return b"".join(
             [
                 self.station.encode("latin-1").ljust(16),
-                struct.pack(">5H", self.idcode, self.format, self.phasors, self.analogs, self.digitals),
+                struct.pack(
+                    ">5H", self.idcode, self.format, self.phasors, self.analogs, self.digitals
+                ),
                 *(name.encode().ljust(16, b"\0") for name in names),
                 struct.pack(f">{len(units)}I2H", *units, self.nominal_hz == 50, 7),
             ]
@@ -43,7 +47,14 @@ class Pmu:
         return f">H{phasor * self.phasors}{freq * 2}{analog * self.analogs}{'H' * self.digitals}"
 
     def measure(self, freq: float = 0, stat: int = 0, word: int = 0) -> bytes:
-        values = [stat, *[3, 4] * self.phasors, freq, 0, *[5] * self.analogs, *[word] * self.digitals]
+        values = [
+            stat,
+            *[3, 4] * self.phasors,
+            freq,
+            0,
+            *[5] * self.analogs,
+            *[word] * self.digitals,
+        ]
         return struct.pack(self.value_format(), *values)
 
     def noise(self, rng: random.Random) -> bytes:
@@ -51,14 +62,18 @@ class Pmu:
         return rng.randbytes(struct.calcsize(self.value_format()))
 
 
-def frame(kind: int, body: bytes = b"", soc: int = SOC, fraction: int = 0, quality: int = 0) -> bytes:
+def frame(
+    kind: int, body: bytes = b"", soc: int = SOC, fraction: int = 0, quality: int = 0
+) -> bytes:
     head = struct.pack(">BBHHII", 0xAA, kind, len(body) + 16, 9, soc, quality << 24 | fraction)
     return head + body + struct.pack(">H", crc_hqx(head + body, 0xFFFF))
 
 
 def config_frame(*pmus: Pmu, time_base: int = 1_000_000, rate: int = 50, soc: int = SOC) -> bytes:
     blocks = b"".join(pmu.announce() for pmu in pmus)
-    return frame(CONFIG_2, struct.pack(">IH", time_base, len(pmus)) + blocks + struct.pack(">h", rate), soc)
+    return frame(
+        CONFIG_2, struct.pack(">IH", time_base, len(pmus)) + blocks + struct.pack(">h", rate), soc
+    )
 
 
 def data_frame(*blocks: bytes, **time: int) -> bytes:
@@ -79,11 +94,15 @@ def interlocked_frames(count: int) -> bytes:
     for start in range(0, 60 * count, 60):
         data[start : start + 4] = b"\xaa\x11\x00\x64"
     for start in range(0, 60 * count, 60):
-        data[start + 98 : start + 100] = struct.pack(">H", crc_hqx(data[start : start + 98], 0xFFFF))
+        data[start + 98 : start + 100] = struct.pack(
+            ">H", crc_hqx(data[start : start + 98], 0xFFFF)
+        )
     return bytes(data)
 
 
-def cut_up(data: bytes, sizes: Sequence[int], rng: random.Random, first: int = 0) -> Iterator[tuple[int, bytes]]:
+def cut_up(
+    data: bytes, sizes: Sequence[int], rng: random.Random, first: int = 0
+) -> Iterator[tuple[int, bytes]]:
     """Offsets and payloads of chunks whose lengths are drawn from ``sizes``."""
     position = 0
     while position < len(data):

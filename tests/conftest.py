@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "997")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -41,7 +42,9 @@ def sample_dir() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(spark: SparkSession, sample_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+def data_dir(
+    spark: SparkSession, sample_dir: Path, tmp_path_factory: pytest.TempPathFactory
+) -> str:
     """The sample tables together with the odd rows."""
     root = tmp_path_factory.mktemp("tables")
     for table in schemas.BY_TABLE:

@@ -1,7 +1,7 @@
 """Made-up rows that are as awkward as the tables allow, and that straddle every kind of block.
 
-Streams cross blocks of ``seq`` and segments of bytes; readings cross blocks of time, midnight and the
-Unix epoch. Frames are damaged on purpose, and every table but the registry repeats some rows.
+Streams cross blocks of ``seq`` and segments of bytes; readings cross blocks of time, midnight and
+the Unix epoch. Frames are damaged on purpose, and every table but the registry repeats some rows.
 """
 
 import math
@@ -37,27 +37,46 @@ def conversation(rng: random.Random, length: int) -> Iterator[bytes]:
         luck = rng.random()
         if luck < 0.05:
             pmus = [
-                Pmu(rng.choice(STATIONS), rng.randrange(3), rng.randrange(16), *rng.choices(range(3), k=3), scale=rng.choice([7, -2]))
+                Pmu(
+                    rng.choice(STATIONS),
+                    rng.randrange(3),
+                    rng.randrange(16),
+                    *rng.choices(range(3), k=3),
+                    scale=rng.choice([7, -2]),
+                )
                 for _ in range(rng.choice([0, 1, 2, 2, 3]))
             ]
             time_base = rng.choice([0, 3, 1_000_000, 1_000_000, 0x7F_FFFFFF])
-            announced = config_frame(*pmus, time_base=time_base, rate=rng.choice([50, 50, 32_767, 0, -2]))
+            announced = config_frame(
+                *pmus, time_base=time_base, rate=rng.choice([50, 50, 32_767, 0, -2])
+            )
             yield announced
         elif luck < 0.1:
             yield announced
         elif luck < 0.11:
             yield frame(builders.CONFIG_2, rng.choice([b"", announced[14:-3], b"\xff" * 40]))
         elif luck < 0.15:
-            yield frame(rng.choice([builders.HEADER, builders.CONFIG_1, builders.CONFIG_3, 0x27, 0x7F, 0x82]), b"\xaa")
+            yield frame(
+                rng.choice(
+                    [builders.HEADER, builders.CONFIG_1, builders.CONFIG_3, 0x27, 0x7F, 0x82]
+                ),
+                b"\xaa",
+            )
         elif luck < 0.19:
-            yield rng.choice([b"", b"\xaa", announced[:-1], announced[1:], builders.damaged(announced)])
+            yield rng.choice(
+                [b"", b"\xaa", announced[:-1], announced[1:], builders.damaged(announced)]
+            )
         else:
             stat = rng.choice([0, 0, 0x0800, 0x2800, 0xC123]) if rng.random() < 0.1 else stat
             word = rng.randrange(1 << 16) if rng.random() < 0.1 else word
             tick += rng.choice([1] * 12 + [0, -1, 2, 170])
             soc = rng.choice([SOC + tick // 50] * 40 + [0, 0xFFFFFFFF])
-            blocks = [p.noise(rng) if rng.random() < 0.2 else p.measure(-25, stat, word) for p in pmus]
-            yield data_frame(*blocks, soc=soc, fraction=tick % 50 * 20_000, quality=rng.choice([0] * 9 + [0x8F]))
+            blocks = [
+                p.noise(rng) if rng.random() < 0.2 else p.measure(-25, stat, word) for p in pmus
+            ]
+            yield data_frame(
+                *blocks, soc=soc, fraction=tick % 50 * 20_000, quality=rng.choice([0] * 9 + [0x8F])
+            )
 
 
 def frames(rng: random.Random) -> list[tuple]:
@@ -76,7 +95,9 @@ def chunks(rng: random.Random) -> list[tuple]:
     for stream_id in STREAMS:
         sent = list(conversation(rng, 120))
         sent.insert(60, frame(builders.HEADER, b"".join(sent[:6])))
-        first = rng.choice([0, -2_000, SEGMENT_BYTES - LOOKAHEAD - 2_000, (SEGMENT_BYTES << 12) - 2_000])
+        first = rng.choice(
+            [0, -2_000, SEGMENT_BYTES - LOOKAHEAD - 2_000, (SEGMENT_BYTES << 12) - 2_000]
+        )
         for offset, payload in builders.cut_up(b"".join(sent), [1, 7, 60, 300], rng, first):
             if rng.random() > 0.02:
                 overhang = rng.randbytes(rng.choice([0] * 30 + [9]))
@@ -88,8 +109,12 @@ def device_sessions(rng: random.Random) -> list[tuple]:
     rows = []
     for stream_id in [*STREAMS[:-1], *(f"odd-attempt-{n}" for n in range(150))]:
         opened = MIDNIGHT + rng.randrange(2 if stream_id in STREAMS else 60) * 3 * HOUR
-        closed = rng.choice([None, opened, opened - 1, opened + 3 * HOUR, opened + HOUR, opened + 30 * HOUR])
-        reason = rng.choice(["refused", "refused", "refused", "stopped", "io_error", "Refused", None])
+        closed = rng.choice(
+            [None, opened, opened - 1, opened + 3 * HOUR, opened + HOUR, opened + 30 * HOUR]
+        )
+        reason = rng.choice(
+            ["refused", "refused", "refused", "stopped", "io_error", "Refused", None]
+        )
         rows.append((stream_id, rng.choice(ENDPOINTS), opened, closed, reason))
     return [*rows, ("odd-ancient", "odd-gone", -1, (1 << 32) * SECOND, "stopped")]
 
@@ -98,7 +123,9 @@ def commands(rng: random.Random) -> list[tuple]:
     rows = []
     for number in range(1, 120):
         near_traffic = MIDNIGHT + rng.randrange(-160, 160) * 40 * MILLISECOND
-        issued_at = rng.choice([near_traffic] * 8 + [None, -1, (1 << 32) * SECOND - 1, (1 << 32) * SECOND])
+        issued_at = rng.choice(
+            [near_traffic] * 8 + [None, -1, (1 << 32) * SECOND - 1, (1 << 32) * SECOND]
+        )
         idcode = rng.choice([0, 7, 7, 65_535, 65_536, -1, None])
         command = rng.choice([3, 4, 5, 5, 6, 0, 1, 65_535, 65_536, -5, None])
         rows.append((-number, rng.choice(ENDPOINTS), 1, idcode, issued_at, command))
@@ -137,7 +164,9 @@ def _recording(rng: random.Random, pmu_id: int, middle: int) -> Iterator[tuple]:
 
 def readings(rng: random.Random) -> list[tuple]:
     middles = [0, MIDNIGHT, MIDNIGHT + TIME_BLOCK_US, (SOC >> 16 << 16) * SECOND]
-    return _with_repeats([row for pmu in PMU_IDS for at in middles for row in _recording(rng, pmu, at)], rng)
+    return _with_repeats(
+        [row for pmu in PMU_IDS for at in middles for row in _recording(rng, pmu, at)], rng
+    )
 
 
 def reading_backfills(rng: random.Random) -> list[tuple]:
@@ -156,27 +185,65 @@ def review_windows(_: random.Random) -> list[tuple]:
 
 
 def endpoints(_: random.Random) -> list[tuple]:
-    return [("", "a.invalid", 4712, None), ("odd/é*", "a.invalid", 4712, 65_536), ("odd-b", None, 4712, 0)]
+    return [
+        ("", "a.invalid", 4712, None),
+        ("odd/é*", "a.invalid", 4712, 65_536),
+        ("odd-b", None, 4712, 0),
+    ]
 
 
 def pmu_sites(rng: random.Random) -> list[tuple]:
     areas = ["odd", "odd", "odd", "odd", "Odd", "", None, None]
     volts = [1_000.0] * 5 + [0.0, math.nan, None]
     return [
-        (pmu, ENDPOINTS[n % 3], n // 3, rng.choice([" NORTH ", "", None]), areas[n], 50 if n != 3 else None, volts[n])
+        (
+            pmu,
+            ENDPOINTS[n % 3],
+            n // 3,
+            rng.choice([" NORTH ", "", None]),
+            areas[n],
+            50 if n != 3 else None,
+            volts[n],
+        )
         for n, pmu in enumerate(PMU_IDS[:-1])
     ]
 
 
 def grid_lines(_: random.Random) -> list[tuple]:
-    ends = [(-2, -1), (-1, -2), (-1, 0), (0, 1), (1, -2), (1, 2), (3, 2), (3, 4), (4, 4), (5, None), (6, 99), (5, 6)]
-    impedances = [(1.0, 8.0)] * 7 + [(0.0, 0.0), (1.0, 8.0), (1.0, 8.0), (2.0, 5.0), (None, math.inf)]
+    ends = [
+        (-2, -1),
+        (-1, -2),
+        (-1, 0),
+        (0, 1),
+        (1, -2),
+        (1, 2),
+        (3, 2),
+        (3, 4),
+        (4, 4),
+        (5, None),
+        (6, 99),
+        (5, 6),
+    ]
+    impedances = (
+        [(1.0, 8.0)] * 7 + [(0.0, 0.0), (1.0, 8.0), (1.0, 8.0), (2.0, 5.0), (None, math.inf)]
+    )
     return [(-n, *pair, *z, n != 3) for n, (pair, z) in enumerate(zip(ends, impedances), 1)]
 
 
 MAKERS = {
     make.__name__: make
-    for make in (frames, chunks, device_sessions, commands, readings, reading_backfills, review_windows, endpoints, pmu_sites, grid_lines)
+    for make in (
+        frames,
+        chunks,
+        device_sessions,
+        commands,
+        readings,
+        reading_backfills,
+        review_windows,
+        endpoints,
+        pmu_sites,
+        grid_lines,
+    )
 }
 
 

@@ -33,7 +33,9 @@ def dataframe(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> Data
 def land(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    pq.write_table(
+        arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    )
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -55,8 +57,10 @@ def _split(value: object, floats: list[float]) -> object:
     return value
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list, tolerance: float = 0) -> None:
-    """Both hold the same rows in any order; floats may differ by a relative or absolute tolerance."""
+def assert_same_rows(
+    actual: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list, tolerance: float = 0
+) -> None:
+    """The same rows in any order; floats may differ by a relative or absolute tolerance."""
     sides = []
     for side in (actual, expected):
         rows = side if isinstance(side, list) else rows_of(side)
@@ -96,7 +100,9 @@ def plain_cut(chunks: Iterable[Sequence]) -> list[tuple[str, int, bool, bytes]]:
             else:
                 spans.append([position, position + 1, False])
             position = spans[-1][1]
-        rows += [(stream_id, first + start, intact, data[start:end]) for start, end, intact in spans]
+        rows += [
+            (stream_id, first + start, intact, data[start:end]) for start, end, intact in spans
+        ]
     return rows
 
 
@@ -126,7 +132,9 @@ def stated_on(query: str, **tables: Iterable[Sequence]) -> list[tuple]:
 
 def frames_cut_from(chunks: Iterable[Sequence]) -> list[tuple]:
     """The intact frames of ``plain_cut`` as rows of the frames table."""
-    return [(stream_id, seq, data, 0) for stream_id, seq, intact, data in plain_cut(chunks) if intact]
+    return [
+        (stream_id, seq, data, 0) for stream_id, seq, intact, data in plain_cut(chunks) if intact
+    ]
 
 
 def is_usable(*numbers: float | None) -> bool:
@@ -143,7 +151,7 @@ def plain_samples(readings: DataFrame) -> dict[int, dict[int, float]]:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan; after the result was fetched, the one that adaptive execution ended with."""
+    """The physical plan; once the result is fetched, the one that was finally executed."""
     with redirect_stdout(io.StringIO()) as text:
         result.explain()
     return text.getvalue().partition("\n+- == Initial Plan ==")[0]

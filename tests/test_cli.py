@@ -18,17 +18,26 @@ def test_every_required_parameter_has_an_option(job, capsys):
         cli.main([job.__name__, "--help"])
     usage = capsys.readouterr().out
     for name, parameter in inspect.signature(job).parameters.items():
-        is_required = parameter.default is parameter.empty and parameter.kind != parameter.VAR_KEYWORD
+        is_required = (
+            parameter.default is parameter.empty and parameter.kind != parameter.VAR_KEYWORD
+        )
         assert not is_required or name == "spark" or f"--{name} " in usage
 
 
 def test_query_and_batch_job(spark, tmp_path):
     frames, output = tmp_path / "frames.parquet", str(tmp_path / "output")
     land(frames, "frames", [("s", seq, data, 0) for seq, data in enumerate(SENT)])
-    cli.main(["query", "classify_frames", "--data", str(tmp_path), "--output", output, "--format", "csv"])
-    cli.main(["write_frequency_series", "--frames", str(frames), "--output", output, "--pmu-index", "2"])
+    cli.main(
+        ["query", "classify_frames", "--data", str(tmp_path), "--output", output, "--format", "csv"]
+    )
+    cli.main(
+        ["write_frequency_series", "--frames", str(frames), "--output", output, "--pmu-index", "2"]
+    )
     store = Store(spark, output)
-    assert sorted(rows_of(store.read("classify_frames").select("frame_type"))) == [("Config-2",), ("Data",)]
+    assert sorted(rows_of(store.read("classify_frames").select("frame_type"))) == [
+        ("Config-2",),
+        ("Data",),
+    ]
     assert store.read("frequency_series").first().freq_hz == 49.5
 
 
@@ -36,5 +45,14 @@ def test_stream_from_a_capture_folder(spark, tmp_path, capsys):
     (tmp_path / "recorded" / "s").mkdir(parents=True)
     (tmp_path / "recorded" / "s" / "0.bin").write_bytes(b"".join(SENT))
     locations = ["--output", str(tmp_path / "output"), "--checkpoint", str(tmp_path / "checkpoint")]
-    cli.main(["frequency_stream", "--chunks", f"captures:{tmp_path}/recorded", *locations, "--catch-up", "--show"])
+    cli.main(
+        [
+            "frequency_stream",
+            "--chunks",
+            f"captures:{tmp_path}/recorded",
+            *locations,
+            "--catch-up",
+            "--show",
+        ]
+    )
     assert "50.25" in capsys.readouterr().out

@@ -21,7 +21,9 @@ def packed(idcode, soc, fracsec, command):
 
 def test_example_command_of_the_standard(spark):
     command = dataframe(spark, "commands", [(1, "e", 1, 7734, 1149591600_770000, 2)])
-    assert encode_commands(command, time_quality=15).first().frame == bytes.fromhex("AA4100121E36448560300F0BBFD00002CE00")
+    assert encode_commands(command, time_quality=15).first().frame == bytes.fromhex(
+        "AA4100121E36448560300F0BBFD00002CE00"
+    )
     assert encode_commands(command, time_base=100).first().frame[10:14] == (77).to_bytes(4)
     with pytest.raises(ValueError):
         encode_commands(command, time_base=0)
@@ -41,13 +43,22 @@ def test_operator_commands(spark, data_dir):
 
 
 def test_handshake_and_shutdown_of_every_session(spark, data_dir):
-    idcodes = {row[0]: row[3] for row in rows_of(load(spark, data_dir, "endpoints")) if row[3] in range(65536)}
+    idcodes = {
+        row[0]: row[3]
+        for row in rows_of(load(spark, data_dir, "endpoints"))
+        if row[3] in range(65536)
+    }
     expected = []
-    for stream_id, endpoint_id, opened, closed, reason in rows_of(load(spark, data_dir, "device_sessions")):
+    for stream_id, endpoint_id, opened, closed, reason in rows_of(
+        load(spark, data_dir, "device_sessions")
+    ):
         script = [] if reason == "refused" else [(opened, 1), (opened, 5), (opened, 2)]
         script += [(closed, 1)] if reason == "stopped" and closed is not None else []
         for step, (issued_at, command) in enumerate(script, 1):
             idcode, (soc, micros) = idcodes.get(endpoint_id, 1001), divmod(issued_at, 1_000_000)
-            both = packed(idcode, soc, micros, command), packed(1001, soc, micros // 1000 * 256 + 0x27, command)
+            both = (
+                packed(idcode, soc, micros, command),
+                packed(1001, soc, micros // 1000 * 256 + 0x27, command),
+            )
             expected.append((stream_id, step, endpoint_id, idcode, issued_at, command, *both))
     assert_same_rows(queries.session_commands(spark, data_dir), expected)

@@ -60,7 +60,9 @@ def test_example_configuration(example):
 def test_example_data_raw_and_scaled(example):
     bound = binding.bind_records(example)
     phasors = [(14635, 0), (-7318, -12676), (-7318, 12675), (1092, 0)]
-    assert records.decode_data(bound).first().pmus == [(0, phasors, 2500, 0, [100, 1000, 10000], [15378])]
+    assert records.decode_data(bound).first().pmus == [
+        (0, phasors, 2500, 0, [100, 1000, 10000], [15378])
+    ]
     scaled = {row.channel_name: row for row in measurements.engineering_units(bound).collect()}
     assert scaled["VA"].freq_hz == 62.5
     assert scaled["VA"].magnitude == pytest.approx(133987.37645)
@@ -77,16 +79,22 @@ def test_older_clients_read_integers_unsigned_and_two_flags_inverted(example):
 
 
 def test_report_can_show_scales_and_rates_unsigned(spark):
-    announced = configs.configurations(stream_of(spark, config_frame(Pmu(phasors=1, analogs=1, scale=-2), rate=-5)))
+    announced = configs.configurations(
+        stream_of(spark, config_frame(Pmu(phasors=1, analogs=1, scale=-2), rate=-5))
+    )
     for signed, expected in ((True, ("(RMS,-2)", "-5")), (False, ("(RMS,16777214)", "65531"))):
-        report = dict(rows_of(configs.config_report(announced, signed).select("field_key", "field_value")))
+        report = dict(
+            rows_of(configs.config_report(announced, signed).select("field_key", "field_value"))
+        )
         assert (report["1-ANUNIT"], report["DATA_RATE"]) == expected
 
 
 def test_every_kind_of_float_is_exact(spark):
     rng = random.Random(0)
     mantissas = [0, 1, 0x7FFFFF, *(rng.getrandbits(23) for _ in range(20))]
-    patterns = [((top << 23 | mantissa).to_bytes(4),) for top in range(512) for mantissa in mantissas]
+    patterns = [
+        ((top << 23 | mantissa).to_bytes(4),) for top in range(512) for mantissa in mantissas
+    ]
     decoded = spark.createDataFrame(patterns, "p binary").selectExpr("p", wire.number("p", 0, True))
     for pattern, value in rows_of(decoded):
         assert repr(value) == repr(struct.unpack(">f", pattern)[0])
@@ -95,23 +103,39 @@ def test_every_kind_of_float_is_exact(spark):
 def test_random_layouts_decode_like_struct(spark):
     rng, sent, expected = random.Random(1), [], {}
     for _ in range(60):
-        pmus = [Pmu("X", 1, rng.getrandbits(16), *rng.choices(range(4), k=3)) for _ in range(rng.randrange(4))]
+        pmus = [
+            Pmu("X", 1, rng.getrandbits(16), *rng.choices(range(4), k=3))
+            for _ in range(rng.randrange(4))
+        ]
         blocks = [pmu.noise(rng) for pmu in pmus]
         sent += [config_frame(*pmus), data_frame(*blocks)]
-        expected[len(sent) - 1] = [struct.unpack(pmu.value_format(), block) for pmu, block in zip(pmus, blocks)]
+        expected[len(sent) - 1] = [
+            struct.unpack(pmu.value_format(), block) for pmu, block in zip(pmus, blocks)
+        ]
 
     decoded = records.decode_data(binding.bind_records(stream_of(spark, *sent))).collect()
     assert len(decoded) == len(expected)
     for record in decoded:
         for pmu, values in zip(record.pmus, expected[record.seq], strict=True):
-            flat = [pmu.stat, *sum(pmu.phasors, ()), pmu.freq, pmu.dfreq, *pmu.analogs, *pmu.digitals]
+            flat = [
+                pmu.stat,
+                *sum(pmu.phasors, ()),
+                pmu.freq,
+                pmu.dfreq,
+                *pmu.analogs,
+                *pmu.digitals,
+            ]
             assert repr(list(map(float, flat))) == repr(list(map(float, values)))
 
 
 def test_frequency_of_any_pmu_keeps_negative_zero(spark):
     first, second = Pmu(), Pmu(format=0, nominal_hz=60)
     bound = binding.bind_records(
-        stream_of(spark, config_frame(first, second, time_base=3), data_frame(first.measure(-0.0), second.measure(-25), fraction=2))
+        stream_of(
+            spark,
+            config_frame(first, second, time_base=3),
+            data_frame(first.measure(-0.0), second.measure(-25), fraction=2),
+        )
     )
     (one,), (two,), three = (rows_of(records.frequency_series(bound, index)) for index in (1, 2, 3))
     assert (repr(one[3]), two[3], three) == ("-0.0", 59.975, [])
@@ -138,7 +162,9 @@ def test_outcome_of_every_frame(spark):
 
 
 def test_any_single_flipped_bit_is_rejected(spark):
-    flipped = stream_of(spark, *(damaged(EXAMPLE_DATA, bit) for bit in range(8 * len(EXAMPLE_DATA))))
+    flipped = stream_of(
+        spark, *(damaged(EXAMPLE_DATA, bit) for bit in range(8 * len(EXAMPLE_DATA)))
+    )
     assert frames.validate_frames(flipped).isEmpty()
     reasons = dict(rows_of(frames.rejected_frames(flipped).groupBy("reason").count()))
     assert reasons == {"bad_sync": 8, "bad_length": 16, "bad_crc": 392}
@@ -148,14 +174,20 @@ def test_strict_mode_fails_only_on_damage(spark, example):
     assert frames.validate_frames(example, strict=True).count() == 2
     assert frames.rejected_frames(example, strict=True).count() == 0
     with pytest.raises(SparkRuntimeException, match=r"\(bad_crc\) in stream s at seq 1"):
-        frames.rejected_frames(stream_of(spark, EXAMPLE_DATA, damaged(EXAMPLE_DATA)), strict=True).collect()
+        frames.rejected_frames(
+            stream_of(spark, EXAMPLE_DATA, damaged(EXAMPLE_DATA)), strict=True
+        ).collect()
 
 
 def test_a_stated_layout_needs_no_configuration(spark):
     pmu = Pmu(format=1, phasors=1, analogs=1, digitals=1)
     sent = stream_of(spark, data_frame(pmu.measure(-25), pmu.measure(40, word=6)), EXAMPLE_DATA)
-    bound = records.bind_fixed_layout(sent, BlockShape(False, False, False, True, 1, 1, 1), pmu_count=2)
-    fields = records.select_fields(bound.where("outcome = 'record'"), ["1-FREQ", "2-FREQ", "2-DIGITAL", "3-STAT"])
+    bound = records.bind_fixed_layout(
+        sent, BlockShape(False, False, False, True, 1, 1, 1), pmu_count=2
+    )
+    fields = records.select_fields(
+        bound.where("outcome = 'record'"), ["1-FREQ", "2-FREQ", "2-DIGITAL", "3-STAT"]
+    )
     assert rows_of(fields) == [("s", 0, -25, 40, [6], None)]
     assert rows_of(binding.rejects_of(bound)) == [("s", 1, EXAMPLE_DATA, "bad_layout")]
 

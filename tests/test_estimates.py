@@ -27,7 +27,9 @@ def test_frequency_quantiles(spark, data_dir):
         for time, freq_hz in samples.items():
             groups[areas.get(pmu_id), time // DAY].append(freq_hz)
     found = grid.frequency_quantiles(spark, data_dir)
-    for area, day, count, *estimates in rows_of(found.selectExpr("grid_area", "unix_date(event_date)", *found.columns[2:])):
+    for area, day, count, *estimates in rows_of(
+        found.selectExpr("grid_area", "unix_date(event_date)", *found.columns[2:])
+    ):
         values = groups.pop((area, day))
         assert count == len(values)
         assert_quantiles(estimates, (0.01, 0.5, 0.99), values)
@@ -35,9 +37,13 @@ def test_frequency_quantiles(spark, data_dir):
 
 
 def test_latency_quantiles(spark, data_dir):
-    timed = bind_records(load(spark, data_dir, "frames")).join(load(spark, data_dir, "device_sessions"), "stream_id")
+    timed = bind_records(load(spark, data_dir, "frames")).join(
+        load(spark, data_dir, "device_sessions"), "stream_id"
+    )
     groups = defaultdict(list)
-    for endpoint_id, sent, received in rows_of(timed.select("endpoint_id", "event_time", "received_at").dropna()):
+    for endpoint_id, sent, received in rows_of(
+        timed.select("endpoint_id", "event_time", "received_at").dropna()
+    ):
         groups[endpoint_id].append(received - sent)
     for endpoint_id, count, slow, *estimates in rows_of(records.latency_quantiles(spark, data_dir)):
         delays = groups.pop(endpoint_id)

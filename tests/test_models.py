@@ -22,7 +22,9 @@ from tests.support import assert_same_rows, dataframe, is_usable, plain_samples,
 
 
 def reading(pmu_id, seconds, freq_hz=50.0, voltages=(), stat=0, rocof=0.0):
-    time = MIDNIGHT + int(seconds * 1_000 + 0.5 if seconds >= 0 else seconds * 1_000 - 0.5) * MILLISECOND
+    time = MIDNIGHT + int(
+        seconds * 1_000 + 0.5 if seconds >= 0 else seconds * 1_000 - 0.5
+    ) * MILLISECOND
     return pmu_id, time, time, stat, freq_hz, rocof, [cmath.polar(v) for v in voltages], []
 
 
@@ -31,7 +33,9 @@ def sites(spark, count):
 
 
 def chain(spark, *reactances):
-    return dataframe(spark, "grid_lines", [(10 + n, n, n + 1, 1.0, x, True) for n, x in enumerate(reactances)])
+    return dataframe(
+        spark, "grid_lines", [(10 + n, n, n + 1, 1.0, x, True) for n, x in enumerate(reactances)]
+    )
 
 
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir, tmp_path):
@@ -45,7 +49,9 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir, tmp_path):
         x, scores = np.array(list(rows.values())), [None] * len(rows)
         if len(x) >= 30 and np.ptp(x, axis=0).all() and np.linalg.det(np.corrcoef(x.T)) >= 1e-6:
             centred = x - x.mean(axis=0)
-            scores = np.sum(centred @ np.linalg.inv(np.cov(x.T, bias=True)) * centred, axis=1).tolist()
+            scores = np.sum(
+                centred @ np.linalg.inv(np.cov(x.T, bias=True)) * centred, axis=1
+            ).tolist()
         expected += [(pmu_id, time, len(rows), score) for time, score in zip(rows, scores)]
     assert_same_rows(studies.score_anomalies(readings, str(tmp_path)), expected, tolerance=1e-7)
     assert Store(spark, str(tmp_path)).read("profiles").count() == len(observed)
@@ -65,26 +71,42 @@ def test_classifier_is_accurate_saved_and_blind_to_test_labels(spark, data_dir,
     readings, windows = load_all(spark, data_dir, "readings", "review_windows")
     predictions = studies.classify_disturbances(readings, windows, str(tmp_path))
     series = plain_samples(readings)
-    sizes = [(key, sum(start <= t < end for t in series[pmu])) for key, pmu, start, end, _ in rows_of(windows)]
-    assert_same_rows(predictions.select("window_id", "samples"), [row for row in sizes if row[1] >= 10])
+    sizes = [
+        (key, sum(start <= t < end for t in series[pmu]))
+        for key, pmu, start, end, _ in rows_of(windows)
+    ]
+    assert_same_rows(
+        predictions.select("window_id", "samples"), [row for row in sizes if row[1] >= 10]
+    )
 
-    hits = [label == predicted for *_, label, predicted in rows_of(predictions.where("usage = 'test'"))]
+    hits = [
+        label == predicted for *_, label, predicted in rows_of(predictions.where("usage = 'test'"))
+    ]
     reported = Store(spark, str(tmp_path)).read("accuracy").where("label IS NULL").first()
     assert reported.accuracy == pytest.approx(np.mean(hits))
     assert reported.accuracy >= 0.75
 
-    spoiled = windows.withColumn("disturbance", F.expr("if(window_id % 5 = 0, 'wrong', disturbance)"))
+    spoiled = windows.withColumn(
+        "disturbance", F.expr("if(window_id % 5 = 0, 'wrong', disturbance)")
+    )
     features = classifier.window_features(readings.repartition(3), spoiled).cache()
-    for model in (classifier.fit_classifier(features), studies.load_classifier(spark, str(tmp_path))):
+    for model in (
+        classifier.fit_classifier(features),
+        studies.load_classifier(spark, str(tmp_path)),
+    ):
         again = classifier.classify(features, model)
-        assert_same_rows(again.select("window_id", "predicted"), predictions.select("window_id", "predicted"))
+        assert_same_rows(
+            again.select("window_id", "predicted"), predictions.select("window_id", "predicted")
+        )
 
 
 @pytest.mark.parametrize("label", [None, "fault"])
 def test_classifier_with_no_label_or_a_single_one(spark, tmp_path, label):
     readings = dataframe(spark, "readings", [reading(1, t / 10) for t in range(20)])
     windows = dataframe(spark, "review_windows", [(1, 1, MIDNIGHT, MIDNIGHT + SECOND, label)])
-    assert studies.classify_disturbances(readings, windows, str(tmp_path)).first().predicted == label
+    assert (
+        studies.classify_disturbances(readings, windows, str(tmp_path)).first().predicted == label
+    )
 
 
 def test_clusters_are_settled_and_explain_the_shapes(spark, data_dir, tmp_path):
@@ -92,7 +114,11 @@ def test_clusters_are_settled_and_explain_the_shapes(spark, data_dir, tmp_path):
     for pmu_id, samples in plain_samples(readings).items():
         for time, freq_hz in samples.items():
             windows[pmu_id, time - time % (5 * SECOND)].append(freq_hz)
-    expected = [(*key, f[0] - min(f), max(f) - f[0], np.abs(np.diff(f)).mean()) for key, f in windows.items() if len(f) >= 10]
+    expected = [
+        (*key, f[0] - min(f), max(f) - f[0], np.abs(np.diff(f)).mean())
+        for key, f in windows.items()
+        if len(f) >= 10
+    ]
     rows = rows_of(studies.cluster_disturbances(readings, str(tmp_path)))
     assert_same_rows([row[:5] for row in rows], expected, tolerance=1e-9)
 
@@ -120,9 +146,20 @@ def test_forecast_beats_the_current_value_without_seeing_the_future(spark, sampl
     assert errors.forecast_error_hz < 0.8 * errors.persistence_error_hz
 
     now = forecasts.selectExpr("unix_micros(min(event_time))").first()[0]
-    altered = {name: F.expr(f"{name} + int(unix_micros(event_time) > {now})") for name in ("freq_hz", "rocof_hz_s")}
-    again = forecast.forecast(forecast.forecast_cases(readings.withColumns(altered)), studies.load_forecast_model(spark, str(tmp_path)))
-    assert_same_rows(*(rows.where(f"unix_micros(event_time) = {now}").drop("actual_hz") for rows in (again, forecasts)))
+    altered = {
+        name: F.expr(f"{name} + int(unix_micros(event_time) > {now})")
+        for name in ("freq_hz", "rocof_hz_s")
+    }
+    again = forecast.forecast(
+        forecast.forecast_cases(readings.withColumns(altered)),
+        studies.load_forecast_model(spark, str(tmp_path)),
+    )
+    assert_same_rows(
+        *(
+            rows.where(f"unix_micros(event_time) = {now}").drop("actual_hz")
+            for rows in (again, forecasts)
+        )
+    )
 
 
 def test_modes_of_a_known_ringdown(spark):
@@ -130,17 +167,27 @@ def test_modes_of_a_known_ringdown(spark):
 
     def swing(seconds, hz, damping):
         speed = math.tau * hz
-        return math.exp(-damping * speed * seconds / math.sqrt(1 - damping**2)) * math.cos(speed * seconds)
+        return math.exp(-damping * speed * seconds / math.sqrt(1 - damping**2)) * math.cos(
+            speed * seconds
+        )
 
     rows = []
     for pmu_id, rate in enumerate([10, 25, 50, 10]):
         for tick in range(-10 * rate, 10 * rate):
             t, freq_hz = tick / rate, 50 + rng.gauss(0, 0.0005 if pmu_id < 3 else 0.002)
             if t >= 0 and pmu_id < 3:
-                freq_hz += 0.08 * slow_shape[pmu_id] * swing(t, 0.4, 0.03) + 0.05 * fast_shape[pmu_id] * swing(t, 1.1, 0.08)
+                freq_hz += 0.08 * slow_shape[pmu_id] * swing(
+                    t, 0.4, 0.03
+                ) + 0.05 * fast_shape[pmu_id] * swing(t, 1.1, 0.08)
             rows.append(reading(pmu_id, t, freq_hz + (0.4 if tick == 33 else 0)))
-    slow, fast = oscillation_modes(dataframe(spark, "readings", rows), sites(spark, 4)).orderBy("mode_hz").collect()
-    assert (slow.mode_hz, slow.damping_ratio, fast.mode_hz, fast.damping_ratio) == pytest.approx((0.4, 0.03, 1.1, 0.08), abs=0.005)
+    slow, fast = (
+        oscillation_modes(dataframe(spark, "readings", rows), sites(spark, 4))
+        .orderBy("mode_hz")
+        .collect()
+    )
+    assert (slow.mode_hz, slow.damping_ratio, fast.mode_hz, fast.damping_ratio) == pytest.approx(
+        (0.4, 0.03, 1.1, 0.08), abs=0.005
+    )
     assert (slow.poorly_damped, fast.poorly_damped) == (True, False)
     for mode, shape in ((slow, slow_shape), (fast, fast_shape)):
         found = [cmath.rect(pmu.magnitude, math.radians(pmu.phase_deg)) for pmu in mode.shape]
@@ -151,12 +198,18 @@ def test_origin_of_a_known_wave(spark):
     # The wave takes 2 ms per ohm, and begins 10 ohms along the 40-ohm line from bus 2 to bus 1.
     ohms_away = [50, 30, 10, 40, 100]
     rows = [
-        reading(pmu_id, tick / 50, 50 - 0.3 * max(tick / 50 - 0.002 * ohms, 0) + (0.5 if (pmu_id, tick) == (4, 3) else 0))
+        reading(
+            pmu_id,
+            tick / 50,
+            50 - 0.3 * max(tick / 50 - 0.002 * ohms, 0) + (0.5 if (pmu_id, tick) == (4, 3) else 0),
+        )
         for pmu_id, ohms in enumerate(ohms_away)
         for tick in range(-50, 100)
     ]
     lines = chain(spark, 20.0, 40.0, 30.0, 60.0)
-    (event,) = disturbance_location(dataframe(spark, "readings", rows), sites(spark, 5), lines).collect()
+    (event,) = disturbance_location(
+        dataframe(spark, "readings", rows), sites(spark, 5), lines
+    ).collect()
     assert (event.origin_pmu, event.line_id, event.toward_pmu, event.pmu_count) == (2, 11, 1, 5)
     assert (event.line_share, event.us_per_ohm) == pytest.approx((0.25, 2_000), rel=0.01)
 
@@ -165,13 +218,24 @@ def test_recovery_follows_a_swing_through_a_long_gap(spark):
     def voltage(pmu_id, t):
         return cmath.rect(1_000 + 20 * pmu_id, 3 * math.sin(t) + 0.1 * pmu_id + 0.001 * pmu_id * t)
 
-    rows = [reading(pmu_id, tick / 50, voltages=[voltage(pmu_id, tick / 50)]) for pmu_id in (0, 2) for tick in range(-500, 500)]
+    rows = [
+        reading(pmu_id, tick / 50, voltages=[voltage(pmu_id, tick / 50)])
+        for pmu_id in (0, 2)
+        for tick in range(-500, 500)
+    ]
     for tick in [*range(-80, -30), *range(30, 80)]:
         phases = [0, 0] if tick == 50 else [voltage(1, tick / 10), voltage(1, tick / 10) * 1j]
         rows.append(reading(1, tick / 10, voltages=phases, stat=0x4000 if tick == 50 else 0))
 
     expected = [
-        (1, MIDNIGHT + tick * SECOND // 10, phase, "spoiled" if tick == 50 else "lost", *cmath.polar(voltage(1, tick / 10) * turn), 2)
+        (
+            1,
+            MIDNIGHT + tick * SECOND // 10,
+            phase,
+            "spoiled" if tick == 50 else "lost",
+            *cmath.polar(voltage(1, tick / 10) * turn),
+            2,
+        )
         for tick in [*range(-30, 30), 50]
         for phase, turn in ((1, 1), (2, 1j))
     ]
@@ -182,9 +246,17 @@ def test_recovery_follows_a_swing_through_a_long_gap(spark):
 def test_recovery_of_sample_readings_that_were_held_out(spark, sample_dir):
     readings, lines = load_all(spark, sample_dir, "readings", "grid_lines")
     held_out = F.expr("pmod(hash(pmu_id, unix_seconds(event_time) div 2), 8) = 0")
-    truth = readings.where(held_out & F.expr("stat = 0")).selectExpr("pmu_id", "event_time", "get(voltages, 0) AS v")
+    truth = readings.where(held_out & F.expr("stat = 0")).selectExpr(
+        "pmu_id", "event_time", "get(voltages, 0) AS v"
+    )
     recovered = missing_phasor_recovery(readings.where(~held_out), lines).where("phase = 1")
-    pairs = rows_of(recovered.join(truth, ["pmu_id", "event_time"]).selectExpr("magnitude_v", "angle_rad", "v.magnitude", "v.angle_rad AS a"))
-    errors = [abs(cmath.rect(*row[:2]) / cmath.rect(*row[2:]) - 1) for row in pairs if is_usable(*row)]
+    pairs = rows_of(
+        recovered.join(truth, ["pmu_id", "event_time"]).selectExpr(
+            "magnitude_v", "angle_rad", "v.magnitude", "v.angle_rad AS a"
+        )
+    )
+    errors = [
+        abs(cmath.rect(*row[:2]) / cmath.rect(*row[2:]) - 1) for row in pairs if is_usable(*row)
+    ]
     assert len(errors) > 300
     assert np.median(errors) < 0.01

@@ -36,7 +36,9 @@ def test_each_checksum_is_computed_once(spark, data_dir):
 def test_a_single_busy_stream_is_spread_over_tasks(spark):
     pmu = Pmu()
     sent = F.when(F.col("id") == 0, config_frame(pmu)).otherwise(data_frame(pmu.measure()))
-    busy = spark.range(40_000).select(F.lit("s").alias("stream_id"), F.col("id").alias("seq"), sent.alias("frame"))
+    busy = spark.range(40_000).select(
+        F.lit("s").alias("stream_id"), F.col("id").alias("seq"), sent.alias("frame")
+    )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         per_task = Counter(rows_of(bind_records(busy, block_bits=8).select(F.spark_partition_id())))

@@ -41,15 +41,25 @@ def series(spark, request):
 
 
 def test_previous_row(rows, series):
-    found = compare_with_previous(rows, series, ["value"], F.expr("(value < previous.value) IS NOT TRUE"))
+    found = compare_with_previous(
+        rows, series, ["value"], F.expr("(value < previous.value) IS NOT TRUE")
+    )
     plain = rows.selectExpr("*", f"lag(value) OVER ({WHOLE_KEY}) AS before")
-    assert_same_rows(found.select(*rows.columns, F.col("previous.value").alias("before")), plain.where("(value < before) IS NOT TRUE"))
+    assert_same_rows(
+        found.select(*rows.columns, F.col("previous.value").alias("before")),
+        plain.where("(value < before) IS NOT TRUE"),
+    )
 
 
 def test_running_totals(rows, series):
     earlier = f"OVER ({WHOLE_KEY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    for running, plain in ((with_sum_before, f"coalesce(sum(label) {earlier}, 0)"), (with_max_before, f"max(label) {earlier}")):
-        assert_same_rows(running(rows, series, "total", F.col("label")), rows.selectExpr("*", plain))
+    for running, plain in (
+        (with_sum_before, f"coalesce(sum(label) {earlier}, 0)"),
+        (with_max_before, f"max(label) {earlier}"),
+    ):
+        assert_same_rows(
+            running(rows, series, "total", F.col("label")), rows.selectExpr("*", plain)
+        )
 
 
 def test_episodes(rows, series):
@@ -59,7 +69,9 @@ def test_episodes(rows, series):
         (key, first, label, _), total = stretch[0], sum(row[3] for row in stretch)
         followed_at = following[0][1] if following[0][0] == key else None
         expected += [(key, label, first, stretch[-1][1], followed_at, total)] * (total > 500)
-    assert_same_rows(episodes(rows, series, "label", {"value": F.sum}, keep=F.col("value") > 500), expected)
+    assert_same_rows(
+        episodes(rows, series, "label", {"value": F.sum}, keep=F.col("value") > 500), expected
+    )
 
 
 def test_groups_reach_python_whole_and_sorted(spark):
@@ -69,12 +81,16 @@ def test_groups_reach_python_whole_and_sorted(spark):
         return {"size": list(map(len, parts)), "ascends": [(p[1:] > p[:-1]).all() for p in parts]}
 
     numbers = spark.range(1, 8_192).selectExpr("id", "length(bin(id)) AS bits")
-    described = map_groups(numbers, ["bits"], describe, "size bigint, ascends boolean", order=["id"])
+    described = map_groups(
+        numbers, ["bits"], describe, "size bigint, ascends boolean", order=["id"]
+    )
     assert_same_rows(described, [(1 << bits, True) for bits in range(13)])
 
 
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
-    flood = spark.range(0, 100_000, numPartitions=2).selectExpr("'s' AS key", "if(id < 10, id, 10) AS place")
+    flood = spark.range(0, 100_000, numPartitions=2).selectExpr(
+        "'s' AS key", "if(id < 10, id, 10) AS place"
+    )
     places = [place for _, place in rows_of(thin_copies(flood, "key", "place"))]
     assert set(places) == set(range(11))
     assert len(places) < 200
@@ -84,29 +100,43 @@ def test_ranges_of_any_length(spark):
     rng = random.Random(4)
     instants = [rng.choice([-1, 1]) * rng.getrandbits(rng.randrange(1, 52)) for _ in range(300)]
     spans = [(n, rng.choice(instants), rng.choice(instants)) for n in range(60)]
-    points = spark.createDataFrame([(t,) for t in instants], "t bigint").selectExpr("1 AS key", "timestamp_micros(t) AS time")
+    points = spark.createDataFrame([(t,) for t in instants], "t bigint").selectExpr(
+        "1 AS key", "timestamp_micros(t) AS time"
+    )
     ranges = spark.createDataFrame(spans, "n int, a bigint, b bigint").selectExpr(
         "1 AS key", "n", "timestamp_micros(a) AS start", "timestamp_micros(b) AS stop"
     )
     joined = join_to_ranges(points, ranges, ["key"], "time", "start", "stop")
-    assert_same_rows(joined.select("n", "time"), [(n, t) for n, a, b in spans for t in instants if a <= t < b])
+    assert_same_rows(
+        joined.select("n", "time"), [(n, t) for n, a, b in spans for t in instants if a <= t < b]
+    )
 
 
 @pytest.mark.parametrize("percent", [0, 70, 100])
 def test_exact_percentile(spark, percent):
     values = sorted([-(1 << 60), *range(0, 7_000_000, 7_001), *[5_000_000] * 300, 1 << 55])
     table = spark.createDataFrame([(value,) for value in values], "v bigint").coalesce(2)
-    assert value_at_percent(table, "v", percent) == values[max(math.ceil(len(values) * percent / 100) - 1, 0)]
+    assert value_at_percent(table, "v", percent) == values[
+        max(math.ceil(len(values) * percent / 100) - 1, 0)
+    ]
     assert value_at_percent(table.limit(0), "v", percent) is None
 
 
 def test_components_that_outlast_several_passes(spark):
     rng = random.Random(5)
     nodes = [(second, pmu) for second in range(-400, 400) for pmu in range(4)]
-    links = [((s, p), (s + 1, q)) for s, p in nodes[:-4] for q in range(4) if rng.random() < 0.2 or p == q == 3]
+    links = [
+        ((s, p), (s + 1, q))
+        for s, p in nodes[:-4]
+        for q in range(4)
+        if rng.random() < 0.2 or p == q == 3
+    ]
     node = "struct<second: bigint, pmu_id: bigint>"
     labelled = with_component(
-        spark.createDataFrame(nodes, "second bigint, pmu_id bigint"), spark.createDataFrame(links, f"a {node}, b {node}")
+        spark.createDataFrame(nodes, "second bigint, pmu_id bigint"),
+        spark.createDataFrame(links, f"a {node}, b {node}"),
     )
-    expected = [(*member, min(members)) for members in connected_sets(nodes, links) for member in members]
+    expected = [
+        (*member, min(members)) for members in connected_sets(nodes, links) for member in members
+    ]
     assert_same_rows(labelled, expected)

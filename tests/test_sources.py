@@ -25,16 +25,30 @@ GREETING = config_frame(Pmu()) + data_frame(Pmu().measure(freq=50.25))
 def test_captures_come_back_in_batch_and_as_a_stream(spark, tmp_path):
     folder, far = tmp_path / "my captures", (1 << 40) - 2
     ids = [*STREAMS, ".", "..", "%", "%25", "a:b", "a\nb", "*?[]{}\\", "x._COPYING_", "ü" * 40]
-    captures.write_captures(dataframe(spark, "chunks", [(name, far, b"abcde", 0) for name in ids]), str(folder))
-    for stray in ("7.bin", "odd-5/notes.txt", "odd-5/x.bin", f"odd-5/{1 << 70}.bin", "odd-5/deeper/7.bin"):
+    captures.write_captures(
+        dataframe(spark, "chunks", [(name, far, b"abcde", 0) for name in ids]), str(folder)
+    )
+    for stray in (
+        "7.bin",
+        "odd-5/notes.txt",
+        "odd-5/x.bin",
+        f"odd-5/{1 << 70}.bin",
+        "odd-5/deeper/7.bin",
+    ):
         (folder / stray).parent.mkdir(exist_ok=True)
         (folder / stray).write_bytes(b"stray")
 
     expected = [(name, *piece) for name in ids for piece in ((far, b"ab"), (far + 2, b"cde"))]
     assert_same_rows(captures.read_captures(spark, str(folder)).drop("received_at"), expected)
     streamed = []
-    writer = captures.stream_captures(spark, str(folder), files_per_batch=20).drop("received_at").writeStream
-    writer = writer.foreachBatch(lambda batch, _: streamed.extend(rows_of(batch))).trigger(availableNow=True)
+    writer = (
+        captures.stream_captures(spark, str(folder), files_per_batch=20)
+        .drop("received_at")
+        .writeStream
+    )
+    writer = writer.foreachBatch(lambda batch, _: streamed.extend(rows_of(batch))).trigger(
+        availableNow=True
+    )
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert_same_rows(streamed, expected)
 
@@ -56,7 +70,9 @@ class ScriptedFleet:
             assert crc_hqx(command, 0xFFFF) == 0 and command[:6] == bytes.fromhex("AA4100120007")
             heard.append(command[15])
 
-        line = mock.Mock(stream_id=f"{endpoint.endpoint_id}{len(script)}", first_offset=0, send=note)
+        line = mock.Mock(
+            stream_id=f"{endpoint.endpoint_id}{len(script)}", first_offset=0, send=note
+        )
         line.receive.side_effect, line.close = script.pop(0), lambda: heard.append("closed")
         return line
 
@@ -67,8 +83,17 @@ class ScriptedFleet:
 
 
 def test_client_reconnects_and_outlives_other_endpoints():
-    devices = ScriptedFleet(a=[[b"ab", None, b"c", ConnectionResetError()], [b"d", b""]], dead=[], mute=[[b""], [b"e", b""]])
-    assert devices.run(max_failures=2) == [("a1", 0, b"d"), ("a2", 0, b"ab"), ("a2", 2, b"c"), ("mute1", 0, b"e")]
+    devices = ScriptedFleet(
+        a=[[b"ab", None, b"c", ConnectionResetError()], [b"d", b""]],
+        dead=[],
+        mute=[[b""], [b"e", b""]],
+    )
+    assert devices.run(max_failures=2) == [
+        ("a1", 0, b"d"),
+        ("a2", 0, b"ab"),
+        ("a2", 2, b"c"),
+        ("mute1", 0, b"e"),
+    ]
     assert devices.heard["a"] == [1, 5, 2, "closed"] * 2 + ["refused"] * 2
     assert devices.heard["dead"] == ["refused"] * 2
 
@@ -111,7 +136,10 @@ def greeters(spark):
         def __init__(self, endpoint):
             if endpoint.host == "down.invalid":
                 raise ConnectionRefusedError
-            self.stream_id, self.reads = f"{endpoint.endpoint_id}:{endpoint.idcode}", [GREETING[:9], GREETING[9:]]
+            self.stream_id, self.reads = (
+                f"{endpoint.endpoint_id}:{endpoint.idcode}",
+                [GREETING[:9], GREETING[9:]],
+            )
 
         def receive(self):
             return self.reads.pop(0) if self.reads else time.sleep(0.01)
@@ -122,24 +150,37 @@ def greeters(spark):
         def close(self):
             pass
 
-    listed = [("a", "up.invalid", 1, 7), ("b", "up.invalid", 1, -7), ("c", "down.invalid", 1, 7), ("d", None, 1, 7)]
+    listed = [
+        ("a", "up.invalid", 1, 7),
+        ("b", "up.invalid", 1, -7),
+        ("c", "down.invalid", 1, 7),
+        ("d", None, 1, 7),
+    ]
     return dataframe(spark, "endpoints", listed), Client(Greeter)
 
 
 def test_polling_source_feeds_the_frequency_stream(spark, greeters):
-    output = catch_up(chunks.frequency_stream, endpoints.read_endpoints(*greeters, visit_s=0.5, per_task=2))
+    output = catch_up(
+        chunks.frequency_stream, endpoints.read_endpoints(*greeters, visit_s=0.5, per_task=2)
+    )
     found = chunks.FREQUENCY.current(Store(spark, output)).select("stream_id", "freq_hz")
     assert_same_rows(found, [("a:7", 50.25), ("b:1001", 50.25)])
 
 
 def test_standing_connections_run_until_asked_to_stop(spark, greeters, tmp_path):
-    landing, output, checkpoint = (str(tmp_path / name) for name in ("landing", "output", "checkpoint"))
+    landing, output, checkpoint = (
+        str(tmp_path / name) for name in ("landing", "output", "checkpoint")
+    )
     with ThreadPoolExecutor() as background:
-        running = background.submit(fleet.live_fleet_ingest, greeters[0], landing, output, checkpoint, greeters[1])
+        running = background.submit(
+            fleet.live_fleet_ingest, greeters[0], landing, output, checkpoint, greeters[1]
+        )
         while not running.done() and not list(tmp_path.glob("landing/[!.]*.parquet")):
             time.sleep(0.1)
         assert not running.done()
         endpoints.stop_collecting(spark, landing)
         running.result()
-    found = RECORDS.current(Store(spark, output)).selectExpr("stream_id", "map_from_entries(fields)['1-FREQ']")
+    found = RECORDS.current(Store(spark, output)).selectExpr(
+        "stream_id", "map_from_entries(fields)['1-FREQ']"
+    )
     assert_same_rows(found, [("a:7", [50.25]), ("b:1001", [50.25])])

@@ -32,13 +32,17 @@ def hostile_chunks():
         "odd links": interlocked_frames(12_000)[1:],
         "dead": talk[:999] + bytes(700_000) + talk[:999] + rng.randbytes(200_000),
         "all sync": b"\xaa" * 50_000 + talk[:5_000],
-        "sparse": b"".join(bytes(rng.randrange(60_000, 140_000)) + frame(builders.DATA) for _ in range(7)),
+        "sparse": b"".join(
+            bytes(rng.randrange(60_000, 140_000)) + frame(builders.DATA) for _ in range(7)
+        ),
         "lossy": (bytes(70_000) + longest + talk[:20_000]) * 5,
     }
     return [
         (stream_id, offset, payload, 0)
         for stream_id, data in streams.items()
-        for offset, payload in cut_up(data, [1, 1_460, 30_000, 90_000], rng, rng.randrange(-(1 << 34), 1 << 34))
+        for offset, payload in cut_up(
+            data, [1, 1_460, 30_000, 90_000], rng, rng.randrange(-(1 << 34), 1 << 34)
+        )
         if stream_id != "lossy" or len(payload) > 1 or rng.random() < 0.5
     ]
 
@@ -51,7 +55,11 @@ def test_segments_never_change_the_cut(spark, hostile_chunks, segment_bytes):
 
 def test_runs_that_begin_or_end_at_a_border(spark):
     data = frame(builders.DATA) + b"\xaa\x01" + frame(builders.HEADER, frame(builders.DATA))
-    chunks = [(f"s{shift}", 5 * 65_535 - shift + i, data[i : i + 1], 0) for shift in range(-1, 53) for i in range(len(data))]
+    chunks = [
+        (f"s{shift}", 5 * 65_535 - shift + i, data[i : i + 1], 0)
+        for shift in range(-1, 53)
+        for i in range(len(data))
+    ]
     assert_same_rows(split_frames(dataframe(spark, "chunks", chunks), 65_535), plain_cut(chunks))
 
 
@@ -62,7 +70,9 @@ def test_sample_and_odd_streams(spark, data_dir):
 
 
 def test_the_chunk_with_the_lower_offset_wins(spark):
-    chunks = [("s", 0, b"abcdef", 0), ("s", 2, b"XX", 0), ("s", 3, b"YYYgh", 0), ("s", 9, b"j", 0)] * 2
+    chunks = (
+        [("s", 0, b"abcdef", 0), ("s", 2, b"XX", 0), ("s", 3, b"YYYgh", 0), ("s", 9, b"j", 0)] * 2
+    )
     assert list(plain_runs(chunks)) == [("s", 0, b"abcdefgh"), ("s", 9, b"j")]
     assembled = assemble_runs(dataframe(spark, "chunks", chunks), segment_bytes=5)
     assert_same_rows(assembled, [("s", 0, b"abcde"), ("s", 5, b"fgh"), ("s", 9, b"j")])

@@ -19,4 +19,6 @@ def test_query_matches_its_sql(spark, duck, data_dir, name):
     assert actual.column_names == expected.column_names
     assert len(expected) > 0
     assert_same_rows(actual, expected, tolerance=1e-9)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not re.search(
+        "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result)
+    )

@@ -49,12 +49,25 @@ def test_csv_keeps_any_text(spark, tmp_path):
 def test_a_revision_records_only_differences(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit() as commit:
-        LOG.add(commit, values(spark, "key, place, v", ("a", 1, 0), ("a", 2, 0), ("a", 3, 0), ("a", 4, 0), ("b", 9, 0)))
+        LOG.add(
+            commit,
+            values(
+                spark,
+                "key, place, v",
+                ("a", 1, 0),
+                ("a", 2, 0),
+                ("a", 3, 0),
+                ("a", 4, 0),
+                ("b", 9, 0),
+            ),
+        )
     with store.commit() as commit:
         rows = values(spark, "key, place, v", ("a", 2, 0), ("a", 3, 1), ("a", 5, 0))
         changes = LOG.revise(commit, rows, values(spark, "key, start", ("a", 2)))
 
-    assert_same_rows(changes, [("a", 3, 0, True), ("a", 3, 1, False), ("a", 4, 0, True), ("a", 5, 0, False)])
+    assert_same_rows(
+        changes, [("a", 3, 0, True), ("a", 3, 1, False), ("a", 4, 0, True), ("a", 5, 0, False)]
+    )
     assert_same_rows(LOG.current(store), [("a", 1, 0), *rows_of(rows), ("b", 9, 0)])
     around = rows_of(LOG.since(store, LOG.rewound(store, values(spark, "key, start", ("a", 5)))))
     assert sorted(around)[-2:] == [("a", 3, 1), ("a", 5, 0)]
@@ -65,7 +78,12 @@ def test_lookups_leave_earlier_files_unopened(spark, tmp_path, monkeypatch):
     store = Store(spark, str(tmp_path))
     for load in range(3):
         with store.commit() as commit:
-            LOG.add(commit, spark.range(10 * load, 10 * load + 10, 1, 1).selectExpr("'a' AS key", "id AS place"))
+            LOG.add(
+                commit,
+                spark.range(10 * load, 10 * load + 10, 1, 1).selectExpr(
+                    "'a' AS key", "id AS place"
+                ),
+            )
     marks = values(spark, "key, start", ("a", 20))
     recent, with_previous = LOG.since(store, marks), LOG.since(store, LOG.rewound(store, marks))
     assert (recent.count(), len(recent.inputFiles())) == (10, 1)

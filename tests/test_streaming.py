@@ -49,7 +49,9 @@ def stated_on_odd_rows(query, *tables):
 
 def test_frequency_from_sample_bytes(spark, data_dir):
     cut = frames_cut_from(rows_of(load(spark, data_dir, "chunks")))
-    assert_same_rows(queries.frequency_stream(spark, data_dir), stated_on("frequency_series", frames=cut))
+    assert_same_rows(
+        queries.frequency_stream(spark, data_dir), stated_on("frequency_series", frames=cut)
+    )
 
 
 def test_frames_are_handed_on_with_their_configuration(spark, data_dir):
@@ -57,7 +59,13 @@ def test_frames_are_handed_on_with_their_configuration(spark, data_dir):
     data = {row[:2]: row[2] for row in cut}
     digests = {key: hashlib.sha256(value).hexdigest() for key, value in data.items()}
     expected = [
-        (stream, seq, data[stream, seq].hex().upper(), config_seq, digests.get((stream, config_seq)))
+        (
+            stream,
+            seq,
+            data[stream, seq].hex().upper(),
+            config_seq,
+            digests.get((stream, config_seq)),
+        )
         for stream, seq, _, config_seq, *_ in stated_on("bind_config", frames=cut)
     ]
     assert_same_rows(queries.bind_stream(spark, data_dir), expected)
@@ -91,7 +99,9 @@ def test_each_frequency_is_published_once_and_only_late_bytes_retract(spark, tmp
     seen = []
 
     def sink(rows, batch_id):
-        seen.extend((batch_id, *row) for row in rows_of(rows.select("stream_id", "freq_hz", "retracted")))
+        seen.extend(
+            (batch_id, *row) for row in rows_of(rows.select("stream_id", "freq_hz", "retracted"))
+        )
 
     feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
     feed.deliver(first, sink=sink)
@@ -136,7 +146,9 @@ def test_routing_writes_each_frame_once_and_unchanged(spark, tmp_path):
     feed.deliver_shuffled()
     routed = frames.routed_frames(spark, feed.output)
     assert_same_rows(routed.drop("zone", "destination"), list(set(odd_rows("frames"))))
-    assert_same_rows(frames.routing_summary(routed), stated_on_odd_rows("route_frames_stream", "frames"))
+    assert_same_rows(
+        frames.routing_summary(routed), stated_on_odd_rows("route_frames_stream", "frames")
+    )
     assert (tmp_path / "output" / "zone=quarantine" / "destination=bad_crc").is_dir()
 
 
@@ -152,18 +164,24 @@ def test_late_readings_correct_frequency_alarms(spark, tmp_path):
 
 
 def test_line_ends_are_paired_across_batches(spark, tmp_path):
-    store = Feed(spark, tmp_path, "readings", readings.angle_alarm_stream, "grid_lines").deliver_shuffled()
+    store = Feed(
+        spark, tmp_path, "readings", readings.angle_alarm_stream, "grid_lines"
+    ).deliver_shuffled()
     expected = stated_on_odd_rows("angle_alarm_stream", "readings", "grid_lines")
     assert_same_rows(readings.ANGLE_ALARMS.current(store), expected, tolerance=1e-9)
 
 
 def test_late_readings_join_spells(spark, tmp_path):
     store = Feed(spark, tmp_path, "readings", readings.reporting_spells_stream).deliver_shuffled()
-    assert_same_rows(readings.SPELLS.current(store), stated_on_odd_rows("reporting_spells_stream", "readings"))
+    assert_same_rows(
+        readings.SPELLS.current(store), stated_on_odd_rows("reporting_spells_stream", "readings")
+    )
 
 
 def test_latest_state_keeps_pmus_that_a_batch_lacks(spark, tmp_path):
     feed = Feed(spark, tmp_path, "readings", readings.latest_state_stream)
     feed.deliver_shuffled()
     store = feed.deliver(odd_rows("readings")[:1])
-    assert_same_rows(store.read(readings.LATEST_STATE), stated_on_odd_rows("latest_state_stream", "readings"))
+    assert_same_rows(
+        store.read(readings.LATEST_STATE), stated_on_odd_rows("latest_state_stream", "readings")
+    )

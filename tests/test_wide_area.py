@@ -12,14 +12,21 @@ from tests.support import assert_same_rows, connected_sets, is_usable, plain_sam
 
 
 def test_wide_area_events(spark, data_dir):
-    nominal = dict(rows_of(load(spark, data_dir, "pmu_sites").select("pmu_id", "nominal_hz").dropna()))
+    nominal = dict(
+        rows_of(load(spark, data_dir, "pmu_sites").select("pmu_id", "nominal_hz").dropna())
+    )
     joined = {row[1:3] for row in rows_of(load(spark, data_dir, "grid_lines"))}
     hits = defaultdict(list)
     for pmu_id, samples in plain_samples(load(spark, data_dir, "readings")).items():
         for time, freq_hz in samples.items():
             if (deviation := abs(freq_hz - nominal.get(pmu_id, freq_hz))) > 0.1:
                 hits[time // SECOND, pmu_id].append((time, pmu_id, deviation))
-    links = [(a, b) for a in hits for b in hits if abs(a[0] - b[0]) <= 1 and (a[1] == b[1] or (a[1], b[1]) in joined)]
+    links = [
+        (a, b)
+        for a in hits
+        for b in hits
+        if abs(a[0] - b[0]) <= 1 and (a[1] == b[1] or (a[1], b[1]) in joined)
+    ]
 
     expected = []
     for members in connected_sets(hits, links):
@@ -39,7 +46,9 @@ def test_state_estimation(spark, data_dir):
         if metered and far not in (None, near) and is_usable(r, x):
             lines[near].append((far, complex(r, x)))
     instants = defaultdict(dict)
-    for pmu_id, time, _, stat, _, _, voltages, currents in rows_of(load(spark, data_dir, "readings")):
+    for pmu_id, time, _, stat, _, _, voltages, currents in rows_of(
+        load(spark, data_dir, "readings")
+    ):
         if stat is not None and not stat & 0xE000 and first_phasor(voltages) is not None:
             instants[time][pmu_id] = first_phasor(voltages), first_phasor(currents)
 
@@ -55,9 +64,15 @@ def test_state_estimation(spark, data_dir):
         buses = sorted({bus for terms, _ in equations for bus in terms})
         matrix = [[terms.get(bus, 0) for bus in buses] for terms, _ in equations]
         solution = np.linalg.lstsq(matrix, [value for _, value in equations], rcond=None)[0]
-        expected += [(time, bus, bus in measured, u.real, u.imag) for bus, u in zip(buses, solution.tolist())]
+        expected += [
+            (time, bus, bus in measured, u.real, u.imag) for bus, u in zip(buses, solution.tolist())
+        ]
 
     found = models.state_estimation(spark, data_dir).selectExpr(
-        "event_time", "pmu_id", "measured", "magnitude_v * cos(angle_rad)", "magnitude_v * sin(angle_rad)"
+        "event_time",
+        "pmu_id",
+        "measured",
+        "magnitude_v * cos(angle_rad)",
+        "magnitude_v * sin(angle_rad)",
     )
     assert_same_rows(found, expected, tolerance=1e-7)
