@@ -89,18 +89,11 @@ def _show_batch(rows: DataFrame, _: int) -> None:
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        option, kind, table = (
-            f"--{name.replace('_', '-')}",
-            parameter.annotation,
-            _TABLES.get(name, name),
-        )
+        option, kind = f"--{name.replace('_', '-')}", parameter.annotation
         if kind is DataFrame:
-            parser.add_argument(
-                option,
-                required=True,
-                metavar="PATH",
-                help=_INPUT_HELP.get(table, f"Parquet {table}"),
-            )
+            table = _TABLES.get(name, name)
+            hint = _INPUT_HELP.get(table, f"Parquet {table}")
+            parser.add_argument(option, required=True, metavar="PATH", help=hint)
         elif kind is str:
             parser.add_argument(option, required=True, metavar="FOLDER")
         elif kind is bool:

@@ -15,6 +15,16 @@ from phasorlake.sources.store import Snapshot, Store, publish
 
 _VALUES = ["pmu_idcode", "event_date", "event_time", "stat", "freq_hz", "rocof_hz_s"]
 _CHANNELS = ["voltages", "currents", "analogs", "digitals"]
+_ACCOUNT = [
+    "byte_count",
+    "frame_bytes",
+    "skipped_bytes",
+    "configs",
+    "records",
+    "pmu_rows",
+    "undecodable",
+    "other_frames",
+]
 
 
 def _measurements_and_rejects(outcomes: DataFrame, channels: bool) -> tuple[DataFrame, DataFrame]:
@@ -67,9 +77,8 @@ def export_frequency_csv(frames: DataFrame, sessions: DataFrame, output: str) ->
         .join(sessions.select("stream_id", "endpoint_id"), "stream_id", "left")
         .selectExpr("endpoint_id", "* EXCEPT (endpoint_id)", "url_encode(endpoint_id) AS endpoint")
     )
-    return publish(lines, output, "frequency", partition_by="endpoint", file_format="csv").drop(
-        "endpoint"
-    )
+    exported = publish(lines, output, "frequency", partition_by="endpoint", file_format="csv")
+    return exported.drop("endpoint")
 
 
 def ingest_captures(chunks: DataFrame, output: str) -> DataFrame:
@@ -121,9 +130,6 @@ def _account(tables: Snapshot, streams: DataFrame) -> DataFrame:
     for table, counts in shares.items():
         rows = tables.read(table).select("stream_id", *wire.columns(**counts))
         streams = streams.unionByName(rows, allowMissingColumns=True)
-    totals = (
-        "byte_count frame_bytes skipped_bytes configs records pmu_rows undecodable other_frames"
-    )
     return streams.groupBy("stream_id").agg(
-        *wire.columns(**{name: f"coalesce(sum({name}), 0)" for name in totals.split()})
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in _ACCOUNT)
     )

@@ -38,10 +38,9 @@ def decode_changes(
     pending = changes.where(f"{is_data} AND NOT retracted").drop("retracted")
     stale_from = FRAMES.marks_of(changes.where(f"{is_config} OR {is_data} AND retracted"))
     if results.name in commit:
-        configs = CONFIG_FRAMES.since(
-            commit, CONFIG_FRAMES.rewound(commit, FRAMES.marks_of(changes))
-        )
-        pending = pending.unionByName(FRAMES.since(commit, stale_from).where(is_data))
-    return results.revise(
-        commit, decode(bind_checked(pending, configs, block_bits=block_bits)), stale_from
-    )
+        in_force_from = CONFIG_FRAMES.rewound(commit, FRAMES.marks_of(changes))
+        configs = CONFIG_FRAMES.since(commit, in_force_from)
+        stale = FRAMES.since(commit, stale_from, newest=False)
+        pending = pending.unionByName(stale.where(is_data))
+    bound = bind_checked(pending, configs, block_bits=block_bits)
+    return results.revise(commit, decode(bound), stale_from)

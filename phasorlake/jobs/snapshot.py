@@ -27,9 +27,8 @@ def session_snapshot(frames: DataFrame, output: str, count: int = 50) -> DataFra
     first = materialize(
         configs_of(announced).groupBy("stream_id").agg(earliest).select("stream_id", "earliest.*")
     )
-    behind = frames.join(first.selectExpr("stream_id", "seq AS first_seq"), "stream_id").where(
-        "seq > first_seq"
-    )
+    starts = first.selectExpr("stream_id", "seq AS first_seq")
+    behind = frames.join(starts, "stream_id").where("seq > first_seq")
     bound = binding.bind_checked(materialize(first_frames(behind, count)), announced)
 
     readings = with_channels(pmu_readings(binding.records_of(bound))).selectExpr(

@@ -6,6 +6,7 @@ damped sinusoids. One fit holds at most ten seconds of the area's registered PMU
 """
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ _RATE_HZ = 10
 _SLOT_STEPS = 10 * _RATE_HZ
 # Lengths to try, in steps. A shorter one helps when a recording ends or another event begins.
 _SPANS = (100, 70, 50, 35, 25)
-_MAX_POLES = 8
+# Poles to try: a pair for each of one to three modes, and one for the trend.
+_ORDERS = (3, 5, 7)
 # A fit must explain this share of a PMU's variance, and a mode must swing this often in the span.
 _MIN_FIT = 0.95
 _MIN_CYCLES = 1.5
@@ -45,12 +47,12 @@ _COLUMNS = {
 }
 
 
-def _damped_sinusoids(signals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _damped_sinusoids(signals: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The poles that the rows share, each row's amplitude per pole, and its share explained."""
     steps = signals.shape[1]
     lagged = sliding_window_view(signals, steps // 2, axis=1).reshape(-1, steps // 2)
     energy, basis = np.linalg.eigh(lagged.T @ lagged)
-    basis = basis[:, -min(_MAX_POLES, np.count_nonzero(energy >= 1e-3 * energy[-1])) :]
+    basis = basis[:, -min(order, np.count_nonzero(energy >= 1e-3 * energy[-1])) :]
     poles = np.linalg.eigvals(np.linalg.pinv(basis[:-1]) @ basis[1:]).astype(complex)
     waves = poles ** np.arange(steps)[:, None]
     amplitudes = np.linalg.lstsq(waves, signals.T, rcond=None)[0].T
@@ -59,18 +61,21 @@ def _damped_sinusoids(signals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _ringdown_modes(pmus: np.ndarray, hz: np.ndarray) -> Iterator[tuple]:
-    """The modes in the longest span that at least two PMUs, and most of those present, agree on."""
-    for span in _SPANS:
+    """The fewest modes, over the longest span, that explain two PMUs and half of those present.
+
+    Fitting more than are needed would split a swing that doesn't decay evenly into false modes.
+    """
+    for order, span in product(_ORDERS, _SPANS):
         signals = hz[:, :span] - hz[:, :span].mean(axis=1, keepdims=True)
         present = np.flatnonzero(np.ptp(signals, axis=1) > 0)
         if len(present) < 2:
             continue
-        agreeing = present[_damped_sinusoids(signals[present])[2] >= _MIN_FIT]
+        agreeing = present[_damped_sinusoids(signals[present], order)[2] >= _MIN_FIT]
         if len(agreeing) >= max(2, len(present) / 2):
             break
     else:
         return
-    poles, amplitudes, fit = _damped_sinusoids(signals[agreeing])
+    poles, amplitudes, fit = _damped_sinusoids(signals[agreeing], order)
     span_s = span / _RATE_HZ
     for pole, shape in zip(poles[poles.imag > 0], amplitudes.T[poles.imag > 0]):
         exponent = np.log(pole) * _RATE_HZ

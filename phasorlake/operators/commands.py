@@ -65,9 +65,7 @@ def session_commands(sessions: DataFrame, endpoints: DataFrame) -> DataFrame:
     reason = F.col("close_reason")
     ended_in_order = (reason == "stopped") & F.col("closed_at").isNotNull()
     script = F.when(ended_in_order, F.lit([*HANDSHAKE, STOP_DATA])).otherwise(F.lit([*HANDSHAKE]))
-    issued_at = F.when(F.col("place") < len(HANDSHAKE), F.col("opened_at")).otherwise(
-        F.col("closed_at")
-    )
+    issued_at = F.expr(f"if(place < {len(HANDSHAKE)}, opened_at, closed_at)")
     return (
         sessions.where(~reason.eqNullSafe("refused"))
         .join(endpoints.select("endpoint_id", "idcode"), "endpoint_id", "left")

@@ -157,13 +157,12 @@ def registry_audit(configs: DataFrame, sessions: DataFrame, sites: DataFrame) ->
     A PMU is ``matched``, ``unregistered`` (only announced), ``missing`` (only registered) or
     ``silent`` (registered under an endpoint that never announced anything).
     """
-    last = (
+    last = materialize(
         _announcements(configs, sessions)
         .groupBy("endpoint_id")
         .agg(F.max_by(F.struct("layout", "station"), "place").alias("last"))
         .select("endpoint_id", "last.*")
     )
-    last = materialize(last)
     first_block = F.min_by(F.struct("station", "pmu.nominal_hz"), "pmu_index").alias("device")
     announced = pmu_blocks(last).groupBy("endpoint_id", "pmu.pmu_idcode").agg(first_block)
     heard = last.select("endpoint_id", F.lit(True).alias("heard"))

@@ -203,7 +203,6 @@ def split_frames(chunks: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataF
     )
     # Joining by shuffle, on the segment's key, is what lets both passes share the shuffled pieces.
     entries = _entries(pieces).hint("shuffle_hash")
-    entered = pieces.join(entries, SEGMENT_KEY, "left").withColumn(
-        "entry", F.coalesce("entry", "start")
-    )
-    return map_sorted_groups(without_overlaps(entered), SEGMENT_KEY, _cut_segments, PIECES)
+    joined = pieces.join(entries, SEGMENT_KEY, "left")
+    entered = without_overlaps(joined.withColumn("entry", F.coalesce("entry", "start")))
+    return map_sorted_groups(entered, SEGMENT_KEY, _cut_segments, PIECES)

@@ -18,19 +18,31 @@ from pyspark.sql.types import StructType
 # Takes sorted rows and each row's group number (0, 1, ...), and gives the result's columns.
 Solver = Callable[[pa.Table, np.ndarray], Mapping[str, Any]]
 
+# A solver gets at most about this much, plus the rest of one group.
+_BATCH_BYTES = 2 << 20
 
-def _group_numbers(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+
+def _group_numbers(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
     opens = np.zeros(len(rows), bool)
     for key in keys:
         opens[1:] |= np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1]), bool)
     return np.cumsum(opens)
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = max(len(batch) * _BATCH_BYTES // max(batch.nbytes, 1), 1)
+        yield from (batch.slice(first, step) for first in range(0, len(batch), step))
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    held = []
-    for batch in filter(len, batches):
-        last_group_at = int(np.argmax(_group_numbers(batch, keys)))
-        if last_group_at:
+    """Regroup sorted batches, holding back the last group of each until it is known to be over."""
+    held: list[pa.RecordBatch] = []
+    for batch in _small_batches(batches):
+        row_before = held[-1][-1:] if held else batch[:1]
+        groups = _group_numbers(pa.Table.from_batches([row_before, batch]), keys)[1:]
+        last_group_at = int(np.argmax(groups))
+        if groups[-1]:
             yield pa.Table.from_batches([*held, batch[:last_group_at]]).combine_chunks()
             held = []
         held.append(batch[last_group_at:])

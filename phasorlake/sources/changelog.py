@@ -63,20 +63,15 @@ class Changelog:
         """Replace everything from the marks on by ``rows``, recording only the differences."""
         if self.name not in commit:
             return self.add(commit, rows)
-        old, new = (
-            side.select(
-                *self._identity, F.struct(*rows.columns, F.lit(gone).alias("retracted")).alias(name)
-            )
-            for side, name, gone in ((self.since(commit, marks), "old", True), (rows, "new", False))
-        )
+        whole_row = F.struct(*rows.columns)
+        old = self.since(commit, marks).select(*self._identity, whole_row.alias("old"))
+        new = rows.select(*self._identity, whole_row.alias("new"))
         differences = (
             old.join(new, self._identity, "full")
-            .where(
-                ~F.col("old")
-                .dropFields("retracted")
-                .eqNullSafe(F.col("new").dropFields("retracted"))
-            )
-            .selectExpr("inline(array_compact(array(old, new)))")
+            .where("NOT old <=> new")
+            .selectExpr("explode(map(true, old, false, new)) AS (retracted, change)")
+            .where("change IS NOT NULL")
+            .select("change.*", "retracted")
         )
         return self.record(commit, differences)
 
@@ -86,16 +81,18 @@ class Changelog:
         withdrawing = snapshot.read_parts(self.name, [row.file for row in files])
         return self._standing(snapshot.read_parts(self.name), withdrawing)
 
-    def since(self, snapshot: Snapshot, marks: DataFrame) -> DataFrame:
-        """The standing rows of the marked keys, from their marks on."""
+    def since(self, snapshot: Snapshot, marks: DataFrame, newest: bool = True) -> DataFrame:
+        """The standing rows of the marked keys, from their marks on.
+
+        Without ``newest``, the rows that the last commit added are left out.
+        """
         extents = snapshot.read(self._index).join(marks, self.key).where("high >= start")
-        files = extents.groupBy("file").agg(F.max("retracted")).collect()
-        rows = snapshot.read_parts(self.name, [file for file, _ in files])
-        in_range = (
-            rows.join(marks, self.key).where(f"{self.position} >= start").select(*rows.columns)
-        )
-        withdrawing = [file for file, retracts in files if retracts]
-        return self._standing(in_range, snapshot.read_parts(self.name, withdrawing))
+        retracts = dict(extents.groupBy("file").agg(F.max("retracted")).collect())
+        wanted = [file for file in retracts if newest or snapshot.commits[-1] not in file]
+        rows = snapshot.read_parts(self.name, wanted)
+        in_range = rows.join(marks, self.key).where(f"{self.position} >= start")
+        withdrawing = snapshot.read_parts(self.name, list(filter(retracts.get, retracts)))
+        return self._standing(in_range.select(*rows.columns), withdrawing)
 
     def rewound(self, snapshot: Snapshot, marks: DataFrame) -> DataFrame:
         """The marks moved back far enough that ``since`` also gives the row before each."""
@@ -113,9 +110,7 @@ class Changelog:
 
     def _standing(self, rows: DataFrame, withdrawing: DataFrame) -> DataFrame:
         same = " AND ".join(f"added.{column} = gone.{column}" for column in self._identity)
-        added, gone = (
-            rows.where("NOT retracted").alias("added"),
-            withdrawing.where("retracted").alias("gone"),
-        )
+        added = rows.where("NOT retracted").alias("added")
+        gone = withdrawing.where("retracted").alias("gone")
         standing = added.join(gone, F.expr(f"{same} AND added.commit < gone.commit"), "left_anti")
         return standing.drop("retracted", "commit")

@@ -144,23 +144,23 @@ class Client:
         for talk in talks:
             talk.result()
 
+    def _pause_after(self, failures: int) -> float:
+        doublings = min(failures - 1, 32)
+        return min(self.pause_s * 2**doublings, self.max_pause_s) if failures else 0
+
     def _talk(
         self, endpoint: Endpoint, deliver: Callable[[tuple], None], stop: threading.Event
     ) -> None:
-        failures, pause_s = 0, self.pause_s
-        while not stop.is_set() and failures != self.max_failures:
-            if failures and stop.wait(pause_s):
-                return
-            failures, pause_s = (
-                failures + 1,
-                min(pause_s * 2, self.max_pause_s) if failures else self.pause_s,
-            )
+        failures = 0
+        while failures != self.max_failures and not stop.wait(self._pause_after(failures)):
+            failures += 1
             try:
                 with closing(self.transport(endpoint)) as connection:
                     for read in self._session(endpoint, connection, stop):
                         deliver(read)
                         failures = 0
             except (OSError, ValueError, OverflowError) as error:
+                # The last two come from a host or port that is no address at all.
                 logging.getLogger(__name__).info("%s: %s", endpoint.endpoint_id, error)
 
     def _session(

@@ -38,7 +38,7 @@ class Folder:
     def create_text(self, child: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         target = self._new_path(self.path, child)
-        draft = self._new_path(target.getParent(), f".{target.getName()}.draft")
+        draft = self._new_path(target.getParent(), f".{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

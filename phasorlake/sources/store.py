@@ -79,7 +79,7 @@ class Snapshot:
 
         ``parts`` are paths below the table's folder.
         """
-        about, base = self.tables[table], f"{self.root.path}/{table}"
+        about, base = self._about(table), f"{self.root.path}/{table}"
         schema = StructType.fromJson(about["schema"]).add("commit", "string")
         paths = [f"{base}/{part}" for part in (self._live_parts(table) if parts is None else parts)]
         if not paths:
@@ -87,8 +87,13 @@ class Snapshot:
         reader = self.spark.read.options(basePath=base, **_READ_OPTIONS[about["format"]])
         return reader.load(paths, about["format"], schema).select(*schema.names)
 
+    def _about(self, table: str) -> dict:
+        if table not in self:
+            raise LookupError(f"nothing has been committed to {table!r} in {self.root.path} yet")
+        return self.tables[table]
+
     def _live_parts(self, table: str) -> list[str]:
-        about = self.tables[table]
+        about = self._about(table)
         parts = [f"commit={name}" for span in about["spans"] for name in self.commits[slice(*span)]]
         if about["mode"] != "replace_partitions":
             return parts

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from phasorlake import schemas
 from phasorlake.sources.client import Client
 from phasorlake.sources.endpoints import collect_endpoints
 from phasorlake.sources.files import Folder
@@ -32,6 +33,9 @@ def live_fleet_ingest(
     query = decode_stream(chunks, RECORDS, decode_keyed, output, checkpoint, EVERY_SECOND, sink)
     try:
         collect_endpoints(endpoints, landing, client, **collector_options)
+        if not Folder(spark, landing).names("."):
+            # A batch without rows still creates the output tables.
+            spark.createDataFrame([], schemas.CHUNKS).write.mode("append").parquet(landing)
         query.processAllAvailable()
     finally:
         query.stop()

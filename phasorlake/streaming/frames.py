@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phasorlake import schemas
-from phasorlake.functions import clock, wire
+from phasorlake.functions import clock
 from phasorlake.jobs.rebinding import FRAMES, decode_changes
 from phasorlake.operators.binding import DAMAGED, records_of
 from phasorlake.operators.configs import config_report, configs_of
@@ -19,16 +19,9 @@ from phasorlake.streaming.runner import EVERY_SECOND, Sink, Trigger, start_commi
 
 RECORDS = Changelog("records", "stream_id", "seq")
 
-_THROUGHPUT = {
-    "frame_count": "count(*)",
-    "data_frames": "count_if(destination = 'Data')",
-    "damaged_frames": f"count_if(destination IN {DAMAGED})",
-    "byte_count": "coalesce(sum(length(frame)), 0)",
-}
-
 
 def _checked_once(frames: DataFrame) -> DataFrame:
-    return with_destination(first_seen(frames, *schemas.FRAME_KEY, SEQ_BLOCK_BITS))
+    return first_seen(with_destination(frames), *schemas.FRAME_KEY, SEQ_BLOCK_BITS)
 
 
 def decode_keyed(bound: DataFrame) -> DataFrame:
@@ -51,9 +44,8 @@ def record_stream(
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
         changes = FRAMES.add(commit, batch)
-        commit.append(
-            "configurations", config_report(configs_of(changes.where("destination = 'Config-2'")))
-        )
+        announced = configs_of(changes.where("destination = 'Config-2'"))
+        commit.append("configurations", config_report(announced))
         return decode_changes(commit, changes, RECORDS, decode_keyed)
 
     return start_commits(_checked_once(frames), apply, output, checkpoint, trigger, sink)
@@ -71,26 +63,33 @@ def frame_counts_stream(
     Each batch publishes what it adds to every second and stream. Such counts just add up, so a
     second shows at once and never has to be closed.
     """
+    described = with_destination(frames).select(
+        *schemas.FRAME_KEY,
+        "destination",
+        clock.period_start("received_at", clock.SECOND).alias("window_start"),
+        F.expr("coalesce(length(frame), 0) AS size"),
+    )
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        second = clock.period_start("received_at", clock.SECOND).alias("window_start")
-        return commit.append(
-            "counts", batch.groupBy(second, "stream_id").agg(*wire.columns(**_THROUGHPUT))
+        counts = batch.groupBy("window_start", "stream_id").agg(
+            F.count("*").alias("frame_count"),
+            F.count_if(F.col("destination") == "Data").alias("data_frames"),
+            F.count_if(F.col("destination").isin(*DAMAGED)).alias("damaged_frames"),
+            F.sum("size").alias("byte_count"),
         )
+        return commit.append("counts", counts)
 
-    return start_commits(_checked_once(frames), apply, output, checkpoint, trigger, sink)
+    new_frames = first_seen(described, *schemas.FRAME_KEY, SEQ_BLOCK_BITS)
+    return start_commits(new_frames, apply, output, checkpoint, trigger, sink)
 
 
 def throughput(store: Snapshot) -> DataFrame:
     """The frames, streams and bytes that arrived in each second, from ``frame_counts_stream``."""
-    frame_count, data_frames, damaged_frames, byte_count = (
-        F.sum(name).alias(name) for name in _THROUGHPUT
-    )
-    streams = F.count_distinct("stream_id").alias("stream_count")
-    return (
-        store.read("counts")
-        .groupBy("window_start")
-        .agg(frame_count, data_frames, damaged_frames, streams, byte_count)
+    counts = store.read("counts")
+    return counts.groupBy("window_start").agg(
+        *(F.sum(name).alias(name) for name in ("frame_count", "data_frames", "damaged_frames")),
+        F.count_distinct("stream_id").alias("stream_count"),
+        F.sum("byte_count").alias("byte_count"),
     )
 
 
@@ -116,7 +115,9 @@ def routed_frames(spark: SparkSession, output: str) -> DataFrame:
 
 def routing_summary(routed: DataFrame) -> DataFrame:
     """How much of each stream went to each destination."""
-    totals = {name: _THROUGHPUT[name] for name in ("frame_count", "byte_count")}
     return routed.groupBy("stream_id", "destination").agg(
-        *wire.columns(**totals, first_seq="min(seq)", last_seq="max(seq)")
+        F.count("*").alias("frame_count"),
+        F.zeroifnull(F.sum(F.length("frame"))).alias("byte_count"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
     )

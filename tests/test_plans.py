@@ -87,6 +87,14 @@ def test_groups_reach_python_whole_and_sorted(spark):
     assert_same_rows(described, [(1 << bits, True) for bits in range(13)])
 
 
+def test_python_never_holds_many_large_groups(spark):
+    def count(table, _):
+        return {"rows": [len(table)]}
+
+    large = spark.range(24).selectExpr("id", "cast(repeat('x', 3000000) AS binary) AS data")
+    assert rows_of(map_groups(large, ["id"], count, "rows bigint")) == [(1,)] * 24
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     flood = spark.range(0, 100_000, numPartitions=2).selectExpr(
         "'s' AS key", "if(id < 10, id, 10) AS place"

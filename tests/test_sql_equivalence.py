@@ -9,16 +9,27 @@ from phasorlake.queries import all_queries, equivalent_sql, queries_with_sql
 from tests.support import assert_same_rows, plan_of
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, duck, data_dir):
+    """Both results of each selected query. Small queries mostly wait, so several run at a time."""
+
+    def run(name):
+        result = all_queries()[name](spark, data_dir)
+        expected = duck.cursor().sql(equivalent_sql(name)).to_arrow_table()
+        return result.toArrow(), expected, result
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(run, name) for item in selected for name in item.callspec.params.values()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_query_matches_its_sql(spark, duck, data_dir, name):
-    query = all_queries()[name]
-    with ThreadPoolExecutor() as meanwhile:
-        stated = meanwhile.submit(lambda: duck.sql(equivalent_sql(name)).to_arrow_table())
-        result = query(spark, data_dir)
-        actual, expected = result.toArrow(), stated.result()
+def test_query_matches_its_sql(results, name):
+    actual, expected, result = results[name].result()
     assert actual.column_names == expected.column_names
     assert len(expected) > 0
     assert_same_rows(actual, expected, tolerance=1e-9)
-    assert not re.search(
-        "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result)
-    )
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
