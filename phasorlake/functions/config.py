@@ -56,11 +56,12 @@ def block_bounds() -> Sql:
         config_at=f"{last}.config_at + {_EMPTY_BLOCK_BYTES} + {channels} + {inputs}",
         data_at=f"{last}.data_at + {shape.size()}",
     )
-    return f"""aggregate(
+    walk = f"""aggregate(
         array_repeat(0, if({NUM_PMU} * {_EMPTY_BLOCK_BYTES} < length(frame), {NUM_PMU}, NULL)),
         array({first}),
         (bounds, _) -> concat(bounds, array({following})),
         bounds -> if({last}.config_at = {_DATA_RATE_AT}, bounds, NULL))"""
+    return wire.let("frame", "frame", walk)
 
 
 def layout(bounds: Sql) -> Sql:
@@ -76,7 +77,7 @@ def layout(bounds: Sql) -> Sql:
         cfg_count=_word("behind.config_at - 2"),
     )
     starts, ends = (f"slice({bounds}, {first}, array_size({bounds}) - 1)" for first in (1, 2))
-    return f"zip_with({starts}, {ends}, (block, behind) -> {entry})"
+    return wire.let("frame", "frame", f"zip_with({starts}, {ends}, (block, behind) -> {entry})")
 
 
 def _name(index: Sql) -> Sql:
@@ -98,7 +99,7 @@ def _phasor_channels() -> Sql:
         kind=wire.label(wire.unsigned("frame", unit, 1), PHASOR_KINDS),
         scale=f"if(pmu.phasor_float, 0, {wire.unsigned('frame', f'{unit} + 1', 3)})",
     )
-    return wire.repeated("pmu.phasor_count", "i", channel)
+    return wire.repeated("frame", "pmu.phasor_count", "i", channel)
 
 
 def _analog_channels() -> Sql:
@@ -108,18 +109,20 @@ def _analog_channels() -> Sql:
         kind=wire.label(wire.unsigned("frame", _unit_at(place), 1), ANALOG_KINDS),
         scale=wire.signed("frame", f"{_unit_at(place)} + 1", 3),
     )
-    return wire.repeated("pmu.analog_count", "i", channel)
+    return wire.repeated("frame", "pmu.analog_count", "i", channel)
 
 
 def _digital_channels() -> Sql:
     earlier = "pmu.phasor_count + pmu.analog_count"
     unit = _unit_at(f"{earlier} + i")
     word = wire.struct(
-        names=wire.repeated(INPUTS_PER_WORD, "j", _name(f"{earlier} + {INPUTS_PER_WORD} * i + j")),
+        names=wire.repeated(
+            "frame", INPUTS_PER_WORD, "j", _name(f"{earlier} + {INPUTS_PER_WORD} * i + j")
+        ),
         normal_mask=_word(unit),
         valid_mask=_word(f"{unit} + 2"),
     )
-    return wire.repeated("pmu.digital_count", "i", word)
+    return wire.repeated("frame", "pmu.digital_count", "i", word)
 
 
 # What the frame says about the PMU whose layout entry is called ``pmu``. Float phasors are sent

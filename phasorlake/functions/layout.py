@@ -17,6 +17,21 @@ FORMAT_BITS = {"freq_float": 3, "analog_float": 2, "phasor_float": 1, "polar": 0
 COUNTS = ("phasor_count", "analog_count", "digital_count")
 
 
+def each_pmu(element: Sql) -> Sql:
+    """The array of ``element`` for each entry ``pmu`` of the column ``layout``, at place ``n``."""
+    return wire.let("frame", "frame", f"transform(layout, (pmu, n) -> {element})")
+
+
+def keyed_entries(value_name: str, fields: dict[str, Sql], per_pmu: bool = False) -> Sql:
+    """Structs of ``field_key`` and a value. Per PMU, the keys carry its index, as in ``2-FREQ``."""
+    prefix = "concat(n + 1, '-')" if per_pmu else "''"
+    entries = ", ".join(
+        wire.struct(field_key=f"concat({prefix}, '{key}')", **{value_name: sql})
+        for key, sql in fields.items()
+    )
+    return f"flatten({each_pmu(f'array({entries})')})" if per_pmu else f"array({entries})"
+
+
 @dataclass(frozen=True)
 class BlockShape:
     """The number formats and channel counts of one PMU, as constants or SQL expressions.
@@ -90,9 +105,8 @@ class DataBlock:
     def phasors(self) -> Sql:
         """Every phasor as a struct of ``a`` and ``b``."""
         pair = wire.struct(a="flat[2 * i]", b="flat[2 * i + 1]")
-        # As a lambda's argument the numbers are decoded once, and not once per phasor.
-        pairs = wire.repeated(f"{self.pmu}.phasor_count", "i", pair)
-        return f"transform(array({self.phasor_numbers()}), flat -> {pairs})[0]"
+        pairs = wire.repeated("flat", f"{self.pmu}.phasor_count", "i", pair)
+        return wire.let("flat", self.phasor_numbers(), pairs)
 
     def freq(self) -> Sql:
         """Hertz as a float, or millihertz off nominal as an integer."""
@@ -117,7 +131,7 @@ class DataBlock:
 
     def digitals(self) -> Sql:
         """Every digital word."""
-        return wire.repeated(f"{self.pmu}.digital_count", "i", self.digital("i"))
+        return wire.repeated("frame", f"{self.pmu}.digital_count", "i", self.digital("i"))
 
     def values(self) -> dict[str, Sql]:
         """Everything that the block holds, by column name."""

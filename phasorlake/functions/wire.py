@@ -25,9 +25,18 @@ def struct(**fields: Sql | int) -> Sql:
     return "named_struct({})".format(", ".join(f"'{key}', {sql}" for key, sql in fields.items()))
 
 
-def repeated(count: Sql | int, index: str, element: Sql) -> Sql:
-    """The array of ``element`` for the variable ``index`` from 0 to ``count - 1``."""
-    return f"transform(array_repeat(0, {count}), (_, {index}) -> {element})"
+def let(variable: str, value: Sql, body: Sql) -> Sql:
+    """``body`` with ``value`` computed once and named ``variable``.
+
+    Inside a lambda Spark shares no subexpressions, and copies a binary column on every mention.
+    For a frame of many PMUs that copying would outweigh the decoding, so frames are named this way.
+    """
+    return f"transform(array({value}), {variable} -> {body})[0]"
+
+
+def repeated(data: str, count: Sql | int, index: str, element: Sql) -> Sql:
+    """``element`` for each ``index`` from 0 to ``count - 1``, with ``data`` held as by ``let``."""
+    return f"transform(array_repeat({data}, {count}), ({data}, {index}) -> {element})"
 
 
 def field(data: Sql, offset: Sql | int, size: Sql | int) -> Sql:
@@ -93,10 +102,10 @@ def number(data: Sql, offset: Sql | int, is_float: Sql | bool, is_signed: Sql |
     return _single(pattern, unless=f"WHEN NOT {is_float} THEN {_short(pattern, is_signed)}")
 
 
-def numbers(data: Sql, offset: Sql, count: Sql | int, is_float: Sql, is_signed: Sql | bool) -> Sql:
+def numbers(data: str, offset: Sql, count: Sql | int, is_float: Sql, is_signed: Sql | bool) -> Sql:
     """An array of consecutive numbers; ``is_signed`` may depend on their index ``i``."""
-    patterns = repeated(count, "i", unsigned(data, f"4 * i + {offset}", 4))
-    shorts = repeated(count, "i", _short(unsigned(data, f"2 * i + {offset}", 2), is_signed))
+    patterns = repeated(data, count, "i", unsigned(data, f"4 * i + {offset}", 4))
+    shorts = repeated(data, count, "i", _short(unsigned(data, f"2 * i + {offset}", 2), is_signed))
     return f"if({is_float}, transform({patterns}, p -> {_single('p')}), {shorts})"
 
 

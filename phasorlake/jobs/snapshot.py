@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.functions import phasor, units, wire
+from phasorlake.functions.config import PMU_DETAILS
 from phasorlake.functions.layout import COUNTS
 from phasorlake.operators import binding
 from phasorlake.operators.configs import config_report, configs_of, with_settings
@@ -24,9 +25,8 @@ def session_snapshot(frames: DataFrame, output: str, count: int = 50) -> DataFra
     frames = frames.select(*FRAME_KEY, "frame")
     announced = materialize(intact_of_type(frames, "Config-2"))
     earliest = F.min(F.struct("seq", "frame")).alias("earliest")
-    first = materialize(
-        configs_of(announced).groupBy("stream_id").agg(earliest).select("stream_id", "earliest.*")
-    )
+    first = configs_of(announced).groupBy("stream_id").agg(earliest)
+    first = materialize(with_settings(first.select("stream_id", "earliest.*")).drop(*PMU_DETAILS))
     starts = first.selectExpr("stream_id", "seq AS first_seq")
     behind = frames.join(starts, "stream_id").where("seq > first_seq")
     bound = binding.bind_checked(materialize(first_frames(behind, count)), announced)
@@ -37,9 +37,9 @@ def session_snapshot(frames: DataFrame, output: str, count: int = 50) -> DataFra
         *(f"to_json({name}) AS {name}" for name in ("voltages", "currents", "analogs", "digitals")),
     )
     with Store(frames.sparkSession, output).commit() as commit:
-        commit.replace("configuration", config_report(with_settings(first)))
+        commit.replace("configuration", config_report(first))
         commit.replace("readings", readings, file_format="csv")
-    return _summary(with_settings(first), bound)
+    return _summary(first, bound)
 
 
 def _summary(first: DataFrame, bound: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.functions import config, header, wire
-from phasorlake.functions.layout import COUNTS, FORMAT_BITS
+from phasorlake.functions.layout import COUNTS, FORMAT_BITS, each_pmu, keyed_entries
 from phasorlake.functions.wire import Sql
 from phasorlake.operators.frames import intact_of_type
 from phasorlake.schemas import FRAME_KEY, PMU_ROW_KEY
@@ -16,7 +16,7 @@ SETTINGS = {
     "data_rate": config.DATA_RATE,
     "expected_size": f"element_at(bounds, -1).data_at + {header.CRC_BYTES}",
     "layout": "layout",
-    **{name: f"transform(layout, pmu -> {sql})" for name, sql in config.PMU_DETAILS.items()},
+    **{name: each_pmu(sql) for name, sql in config.PMU_DETAILS.items()},
 }
 
 
@@ -40,26 +40,28 @@ def configurations(frames: DataFrame) -> DataFrame:
     return configs_of(announced.distinct())
 
 
+def _numbered(rows: DataFrame, entries: Sql, index: str, entry: str) -> DataFrame:
+    """One row per entry of an array, numbered from 1."""
+    # For an inner explode Spark adds a test that the array isn't empty. It pushes that test below
+    # the array's definition, and so would decode everything several times over.
+    exploded = rows.selectExpr("*", f"posexplode_outer({entries}) AS ({index}, {entry})")
+    return exploded.where(f"{index} IS NOT NULL").withColumn(index, F.expr(f"{index} + 1"))
+
+
 def pmu_blocks(rows: DataFrame) -> DataFrame:
     """One row per PMU of each configuration or record.
 
     It has ``pmu_index`` (from 1), the PMU's layout entry ``pmu``, and its own details.
     """
-    details = {
-        name: F.expr(f"get({name}, pmu_index)")
-        for name in config.PMU_DETAILS
-        if name in rows.columns
-    }
-    return rows.selectExpr("*", "posexplode(layout) AS (pmu_index, pmu)").withColumns(
-        {**details, "pmu_index": F.expr("pmu_index + 1")}
+    details = config.PMU_DETAILS.keys() & rows.columns
+    return _numbered(rows, "layout", "pmu_index", "pmu").withColumns(
+        {name: F.expr(f"get({name}, pmu_index - 1)") for name in details}
     )
 
 
-def channel_rows(blocks: DataFrame, channels: str, index: str = "channel_index") -> DataFrame:
+def channel_rows(blocks: DataFrame, channels: Sql, index: str = "channel_index") -> DataFrame:
     """One row per entry of a PMU's channel list, as ``channel``, numbered from 1 in ``index``."""
-    return blocks.selectExpr("*", f"posexplode({channels}) AS ({index}, channel)").withColumn(
-        index, F.col(index) + 1
-    )
+    return _numbered(blocks, channels, index, "channel")
 
 
 def decode_configs(configs: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def decode_configs(configs: DataFrame) -> DataFrame:
         *header.fields(),
         "time_base",
         *wire.columns(
-            num_pmu=config.NUM_PMU, data_rate="data_rate", pmus=f"transform(layout, pmu -> {pmu})"
+            num_pmu=config.NUM_PMU, data_rate="data_rate", pmus=each_pmu(pmu)
         ),
     )
 
@@ -128,12 +130,9 @@ def _pairs(channels: Sql, first: Sql, second: Sql) -> Sql:
     return f"array_join(transform({channels}, c -> {_pair(first, second)}), ', ')"
 
 
-def _report_entries(fields: dict[str, Sql], prefix: Sql = "''") -> Sql:
-    entries = (
-        wire.struct(field_key=f"concat({prefix}, '{key}')", field_value=f"string({sql})")
-        for key, sql in fields.items()
-    )
-    return f"array({', '.join(entries)})"
+def _as_text(fields: dict[str, Sql], per_pmu: bool = False) -> Sql:
+    texts = {key: f"string({sql})" for key, sql in fields.items()}
+    return keyed_entries("field_value", texts, per_pmu)
 
 
 def config_report(configs: DataFrame, signed: bool = True) -> DataFrame:
@@ -167,11 +166,7 @@ def config_report(configs: DataFrame, signed: bool = True) -> DataFrame:
         "CFGCNT": "pmu.cfg_count",
     }
     closing = {"DATA_RATE": "data_rate" if signed else wire.bits("data_rate", 15, 0)}
-    pmu_entries = _report_entries(per_pmu, prefix="concat(n + 1, '-')")
-    entries = f"""concat(
-        {_report_entries(opening)},
-        flatten(transform(layout, (pmu, n) -> {pmu_entries})),
-        {_report_entries(closing)})"""
+    entries = f"concat({_as_text(opening)}, {_as_text(per_pmu, per_pmu=True)}, {_as_text(closing)})"
     return configs.selectExpr(*FRAME_KEY, f"posexplode({entries}) AS (place, entry)").selectExpr(
         *FRAME_KEY, "place + 1 AS field_position", "entry.*"
     )

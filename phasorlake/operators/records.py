@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.functions import header, units, wire
-from phasorlake.functions.layout import BlockShape, DataBlock
+from phasorlake.functions.layout import BlockShape, DataBlock, each_pmu, keyed_entries
 from phasorlake.functions.wire import Sql
 from phasorlake.operators.frames import intact_of_type
 from phasorlake.schemas import FRAME_KEY
@@ -54,7 +54,7 @@ def bind_fixed_layout(
 def decode_data(records: DataFrame, signed: bool = True) -> DataFrame:
     """Each record's header fields, and the raw values of all its PMUs nested in ``pmus``."""
     block = wire.struct(**DataBlock(signed=signed, in_lambda=True).values())
-    pmus = wire.columns(pmus=f"transform(layout, pmu -> {block})")
+    pmus = wire.columns(pmus=each_pmu(block))
     return records.select(*FRAME_KEY, "config_seq", *header.fields(), *pmus)
 
 
@@ -83,15 +83,10 @@ def select_fields(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return records.select(*FRAME_KEY, *wire.columns(**dict(map(_field, keys))))
 
 
-def _entries(fields: dict[str, Sql], prefix: Sql = "''") -> Sql:
+def _entries(fields: dict[str, Sql], per_pmu: bool = False) -> Sql:
     lists = {key: sql if key in _LIST_KEYS else f"array({sql})" for key, sql in fields.items()}
-    entries = (
-        wire.struct(
-            field_key=f"concat({prefix}, '{key}')", field_values=f"cast({sql} AS array<double>)"
-        )
-        for key, sql in lists.items()
-    )
-    return f"array({', '.join(entries)})"
+    doubles = {key: f"cast({sql} AS array<double>)" for key, sql in lists.items()}
+    return keyed_entries("field_values", doubles, per_pmu)
 
 
 def keyed_records(records: DataFrame) -> DataFrame:
@@ -100,8 +95,5 @@ def keyed_records(records: DataFrame) -> DataFrame:
     ``map_from_entries(fields)`` turns them into a map, and ``inline(fields)`` into rows.
     """
     per_pmu = {key: read(DataBlock(in_lambda=True)) for key, read in PMU_KEYS.items()}
-    pmu_entries = _entries(per_pmu, prefix="concat(n + 1, '-')")
-    fields = (
-        f"concat({_entries(HEADER_KEYS)}, flatten(transform(layout, (pmu, n) -> {pmu_entries})))"
-    )
+    fields = f"concat({_entries(HEADER_KEYS)}, {_entries(per_pmu, per_pmu=True)})"
     return records.select(*FRAME_KEY, *wire.columns(fields=fields))
