@@ -17,7 +17,7 @@ and nothing is broadcast. A small side plan finds the Config-2 frame that each b
 adds it to the block. One sorted pass then removes copies and carries the configuration forward.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.functions import header, wire
@@ -35,6 +35,10 @@ REJECTED = DAMAGED + UNDECODABLE
 BYTE_BLOCK_BITS = 22
 
 _IN_FORCE = ("config_seq", "config_frame", *SETTINGS)
+_BY_BLOCK = "PARTITION BY stream_id, seq_block"
+_EARLIER_BLOCKS = (
+    "PARTITION BY stream_id ORDER BY seq_block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+)
 
 _OUTCOME = f"""CASE
     WHEN destination = 'Data' AND well_formed
@@ -45,29 +49,36 @@ _OUTCOME = f"""CASE
     ELSE 'other' END"""
 
 
-def _configs_by_block(config_frames: DataFrame, keys: DataFrame, block_bits: int) -> DataFrame:
-    """Config-2 frames under their own block, and under each block of ``keys`` that inherits one."""
-    block = ["stream_id", seq_block("seq", block_bits).alias("seq_block")]
-    own = (
+def _carried(window: str) -> dict[str, str]:
+    return {name: f"last({name}, true) OVER ({window})" for name in ("well_formed", *_IN_FORCE)}
+
+
+def _marks(config_frames: DataFrame, keys: DataFrame, block_bits: int) -> DataFrame:
+    """The settings of each Config-2 frame, in its block and in those of ``keys`` that inherit them.
+
+    Only one decoded row per block takes part in the pass along a whole stream.
+    """
+    block = seq_block("seq", block_bits).alias("seq_block")
+    announced = (
         thin_copies(config_frames, *FRAME_KEY)
-        .select(*block, F.struct("seq", "frame").alias("config"))
+        .select(*FRAME_KEY, block, "frame")
         .repartition("stream_id", "seq_block")
+        .selectExpr("*", f"lead(seq) OVER ({_BY_BLOCK} ORDER BY seq) IS NULL AS ends_block")
     )
-    last = own.groupBy("stream_id", "seq_block").agg(F.max("config").alias("last"))
-    earlier_blocks = (
-        Window.partitionBy("stream_id")
-        .orderBy("seq_block")
-        .rangeBetween(Window.unboundedPreceding, -1)
+    own = with_settings(announced).selectExpr(
+        "* EXCEPT (frame)",
+        "frame AS config_frame",
+        "seq AS config_seq",
+        "expected_size IS NOT NULL AS well_formed",
     )
     inherited = (
-        keys.select(*block)
+        keys.select("stream_id", block)
         .distinct()
-        .unionByName(last, allowMissingColumns=True)
-        .withColumn("config", F.max("last").over(earlier_blocks))
-        .where("last IS NULL AND config IS NOT NULL")
-        .drop("last")
+        .unionByName(own.where("ends_block"), allowMissingColumns=True)
+        .select(*FRAME_KEY, "seq_block", *wire.columns(**_carried(_EARLIER_BLOCKS)))
+        .where("seq IS NULL AND config_seq IS NOT NULL")
     )
-    return own.unionByName(inherited).select("stream_id", "seq_block", "config.*")
+    return own.drop("ends_block").unionByName(inherited)
 
 
 def resolve(
@@ -87,21 +98,12 @@ def resolve(
     configuration. The result stays partitioned by ``stream_id`` and ``seq_block``, which later
     windows can reuse.
     """
-    configs = _configs_by_block(config_frames, frames if keys is None else keys, block_bits)
-    marks = with_settings(configs).select(
-        *FRAME_KEY,
-        "seq_block",
-        *wire.columns(
-            well_formed="expected_size IS NOT NULL", config_seq="seq", config_frame="frame"
-        ),
-        *SETTINGS,
-    )
+    marks = _marks(config_frames, frames if keys is None else keys, block_bits)
     rows = thin_copies(frames, *FRAME_KEY).withColumn("seq_block", seq_block("seq", block_bits))
 
-    # A mark has no destination, so it sorts before the frame that it was made from.
-    in_order = "PARTITION BY stream_id, seq_block ORDER BY seq, destination"
-    so_far = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    carried = {name: f"last({name}, true) OVER ({so_far})" for name in ("well_formed", *_IN_FORCE)}
+    # Nulls sort first: an inherited mark has no seq, and no mark has a destination.
+    in_order = f"{_BY_BLOCK} ORDER BY seq, destination"
+    carried = _carried(f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
     is_copy = f"lag(if(destination IS NULL, NULL, seq)) OVER ({in_order}) <=> seq"
     in_force = {name: f"if(well_formed, {name}, NULL)" for name in _IN_FORCE}
     return (

@@ -79,7 +79,7 @@ def with_component_per_second(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component`` to rows of ``second`` and ``pmu_id``, for links between close seconds.
 
-    A component may last for years. Each pass contracts the components inside stretches of time and
+    A component may last for years. Each pass collapses the components inside stretches of time and
     leaves only the links across their borders to the next, whose stretches are 256 times as long.
     So no task sees a whole component, and six passes cover any span of time.
     """

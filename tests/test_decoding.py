@@ -179,6 +179,11 @@ def test_strict_mode_fails_only_on_damage(spark, example):
         ).collect()
 
 
+def test_integers_can_be_read_unsigned(example):
+    (pmu,) = records.decode_data(binding.bind_records(example), signed=False).first().pmus
+    assert pmu.phasors[1] == (58218, 52860)
+
+
 def test_a_stated_layout_needs_no_configuration(spark):
     pmu = Pmu(format=1, phasors=1, analogs=1, digitals=1)
     sent = stream_of(spark, data_frame(pmu.measure(-25), pmu.measure(40, word=6)), EXAMPLE_DATA)

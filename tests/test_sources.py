@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from phasorlake.sources import captures, endpoints
 from phasorlake.sources.client import Client, Endpoint, TcpConnection
@@ -53,6 +54,15 @@ def test_captures_come_back_in_batch_and_as_a_stream(spark, tmp_path):
     assert_same_rows(streamed, expected)
 
 
+def test_captures_are_never_replaced(spark, tmp_path):
+    same, other = (dataframe(spark, "chunks", [("s", 0, data, 0)]) for data in (b"one", b"two"))
+    for _ in range(2):
+        captures.write_captures(same, str(tmp_path))
+    with pytest.raises(Py4JJavaError, match="holds other bytes"):
+        captures.write_captures(other, str(tmp_path))
+    assert (tmp_path / "s" / "0.bin").read_bytes() == b"one"
+
+
 class ScriptedFleet:
     """Devices that play one list of reads per connection, and note what they are sent."""
 

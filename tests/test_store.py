@@ -1,8 +1,11 @@
 """Commits are all or nothing, nothing is ever deleted, and changelogs read only what they need."""
 
+from unittest import mock
+
 import pytest
 
 from phasorlake.sources.changelog import Changelog
+from phasorlake.sources.scratch import scratch_folder
 from phasorlake.sources.store import Store, publish
 from tests.support import assert_same_rows, rows_of
 
@@ -13,6 +16,15 @@ def values(spark, names, *rows):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, rows))} AS t({names})")
 
 
+def test_scratch_space_on_a_cluster_must_be_shared():
+    cluster = mock.Mock(conf={"spark.checkpoint.dir": "hdfs://shared/work/"})
+    cluster.sparkContext.master, cluster.sparkContext.getCheckpointDir.return_value = "yarn", None
+    assert scratch_folder(cluster, "step").startswith("hdfs://shared/work/phasorlake/step-")
+    cluster.conf = {}
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "step")
+
+
 def test_a_failed_commit_leaves_no_trace_and_removes_nothing(spark, tmp_path):
     publish(spark.range(3), str(tmp_path), "numbers")
     files = set(tmp_path.rglob("*"))
