@@ -16,6 +16,7 @@ from phasorlake.llm.neighbour_quality import QualityModel, fit_quality, score_qu
 from phasorlake.llm.simhash import near_duplicate_groups
 from phasorlake.llm.texts import utf8
 from phasorlake.llm.token_counts import count_tokens
+from phasorlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from phasorlake.llm.vector_dedup import near_duplicate_vectors
 from phasorlake.sources.scratch import materialize, scratch_folder
 from phasorlake.sources.tables import table_path
@@ -71,6 +72,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality(*_training_tables(spark, data_dir, QUALITY_FOLD))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier, fitted on a data folder's labels outside its held-out fold."""
+    return fit_toxicity(*_training_tables(spark, data_dir, TOXICITY_FOLD))
+
+
 def _predictions(scored: DataFrame, held_out: tuple[int, int]) -> DataFrame:
     predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", in_fold(*held_out).alias("held_out"), "score", predicted)
@@ -142,6 +148,12 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged on its text with disguised words restored."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(score_toxicity(docs, toxicity_model(spark, data_dir)), TOXICITY_FOLD)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under models of six sevenths of the corpus."""
     docs = read_table(spark, data_dir, "documents")
