@@ -16,6 +16,7 @@ from phasorlake.llm.texts import (
     cut_bytes,
     distinct_values,
     flat_bytes,
+    limit_arrow_batches,
     lower_bytes,
     split_words,
     utf8,
@@ -81,6 +82,7 @@ def score_texts(
     training rows, a byte costs 8 bits. ``head_bytes`` bounds each broadcast and changes no result.
     """
     check_depth(depth)
+    limit_arrow_batches()
     rows = docs.select(
         F.col(id_col).alias("id"),
         utf8(text_col).alias("text"),
@@ -91,15 +93,9 @@ def score_texts(
     tokens = _count_items(rows, _tokens, "binary").where("trained > 0")
     train_tokens, vocabulary = tokens.agg(F.sum("trained"), F.count("*")).fillna(0).first()
     tokens = tokens.select("item", "occurrences", F.log10(F.col("trained") + 1).alias("value"))
-    begun = materialize(
-        rows.select(
-            F.monotonically_increasing_id().alias("row"),
-            "id",
-            "is_training",
-            head_sums("text", tokens, _tokens, head_bytes).alias("tokens"),
-            head_sums("text", grams, grams_of, head_bytes).alias("grams"),
-        )
-    )
+    sums = head_sums("text", {"tokens": (tokens, _tokens), "grams": (grams, grams_of)}, head_bytes)
+    row = F.monotonically_increasing_id().alias("row")
+    begun = materialize(rows.withColumn("sums", sums).select(row, "id", "is_training", "sums.*"))
     summed = (
         begun.select("row", "id", "is_training")
         .join(with_rest_added(begun, "row", "tokens", tokens), "row")

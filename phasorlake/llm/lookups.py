@@ -5,7 +5,7 @@ other item is joined with the whole table. So results are exact, most items are
 those that would be the hot keys of the join are exactly the ones that never reach it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.llm.texts import lists_by_owner, over_texts
+from phasorlake.llm.texts import distinct_values, lists_by_owner, over_texts
 
 HEAD_BYTES = 16 << 20
 
@@ -38,36 +38,41 @@ def _head(table: DataFrame, head_bytes: int) -> pa.Table:
     return table.where(F.col("occurrences") > too_rare).select("item", "value").toArrow()
 
 
+def _sum_up(texts: pa.Array, items_of: ItemsOf, head: pa.Table) -> pa.Array:
+    items, owners = items_of(texts)
+    distinct, places = distinct_values(items)
+    # The batch has fewer distinct items than the head, so it is the side that is hashed.
+    wanted = pc.index_in(head["item"], distinct.cast(head["item"].type))
+    values = np.full(len(distinct), np.nan)
+    values[wanted.drop_null().to_numpy()] = head["value"].filter(wanted.is_valid()).to_numpy()
+    missing = np.flatnonzero(np.isnan(values)[places])
+    rest = lists_by_owner(items.take(missing).cast(head["item"].type), owners[missing], len(texts))
+    counts = np.bincount(owners, minlength=len(texts))
+    total = np.bincount(owners, np.nan_to_num(values)[places], len(texts))
+    sums = [counts, counts - rest.value_lengths().to_numpy(), total, rest]
+    return pa.StructArray.from_arrays(sums, ["items", "found", "total", "rest"])
+
+
 def head_sums(
-    text: Column | str, table: DataFrame, items_of: ItemsOf, head_bytes: int = HEAD_BYTES
+    text: Column | str, lookups: Mapping[str, tuple[DataFrame, ItemsOf]], head_bytes: int
 ) -> Column:
-    """Sum up the frequent items of a text, from a table of ``item``, ``occurrences`` and ``value``.
+    """Sum up a text's frequent items, from named tables of ``item``, ``occurrences`` and ``value``.
 
-    The struct holds the number of ``items``, how many were ``found``, the ``total`` of their
-    values, and the ``rest`` of the items, for ``with_rest_added``.
+    For each name, the struct holds the number of ``items``, how many were ``found``, the ``total``
+    of their values, and the ``rest`` of the items, for ``with_rest_added``.
     """
-    head = table.sparkSession.sparkContext.broadcast(_head(table, head_bytes).combine_chunks())
-
-    def sum_up(texts: pa.Array) -> pa.Array:
-        items, owners = items_of(texts)
-        places = pc.index_in(items, head.value["item"].cast(items.type)).fill_null(-1).to_numpy()
-        values = np.append(head.value["value"].to_numpy(), 0.0)[places]
-        missing = np.flatnonzero(places < 0)
-        rest = lists_by_owner(items.take(missing), owners[missing], len(texts))
-        counts = np.bincount(owners, minlength=len(texts))
-        return pa.StructArray.from_arrays(
-            [
-                counts,
-                counts - rest.value_lengths().to_numpy(),
-                np.bincount(owners, values, len(texts)),
-                rest.cast(pa.list_(head.value["item"].type)),
-            ],
-            ["items", "found", "total", "rest"],
-        )
-
-    item_type = dict(table.dtypes)["item"]
-    returns = f"struct<items: long, found: long, total: double, rest: array<{item_type}>>"
-    return over_texts(text, lambda: sum_up, returns)
+    heads, fields = {}, []
+    for name, (table, items_of) in lookups.items():
+        head = _head(table, head_bytes).combine_chunks()
+        heads[name] = items_of, table.sparkSession.sparkContext.broadcast(head)
+        rest = f"array<{dict(table.dtypes)['item']}>"
+        fields.append(f"{name}: struct<items: long, found: long, total: double, rest: {rest}>")
+
+    def sum_all(texts: pa.Array) -> pa.Array:
+        sums = [_sum_up(texts, items_of, head.value) for items_of, head in heads.values()]
+        return pa.StructArray.from_arrays(sums, list(heads))
+
+    return over_texts(text, lambda: sum_all, f"struct<{', '.join(fields)}>")
 
 
 def with_rest_added(rows: DataFrame, key: str, column: str, table: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from collections.abc import Callable, Hashable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACE = r"\x20\x09-\x0D"
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+
+_ARROW_BYTES_SETTING, _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -46,6 +48,17 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def limit_arrow_batches() -> None:
+    """Make the session send small batches to Python, unless its user has chosen a size.
+
+    By default a batch holds 10,000 rows, which for documents is tens of megabytes in every buffer
+    on the way.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BYTES_SETTING, None) is None:
+        settings.set(_ARROW_BYTES_SETTING, _ARROW_BYTES)
+
+
 def byte_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``batch_bytes`` each, as 64-bit binary. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
@@ -68,6 +81,7 @@ def over_texts(
             kernel = kernel or start_task()
             yield from map(kernel, byte_batches(batch, batch_bytes))
 
+    limit_arrow_batches()
     return F.arrow_udf(run, returns)(utf8(text))
 
 
