@@ -16,6 +16,7 @@ from phasorlake import schemas
 from phasorlake.jobs import archive, daily, measurements, snapshot, studies
 from phasorlake.queries import all_queries
 from phasorlake.sources import captures, endpoints, tables
+from phasorlake.sources.scratch import scratch_scope
 from phasorlake.sources.store import publish
 from phasorlake.streaming import chunks, fleet, frames, readings
 from phasorlake.streaming.runner import EVERY_SECOND, UNTIL_CAUGHT_UP
@@ -24,6 +25,7 @@ JOBS = (
     fleet.live_fleet_ingest,
     endpoints.collect_endpoints,
     endpoints.stop_collecting,
+    fleet.connection_log,
     chunks.frequency_stream,
     chunks.split_stream,
     chunks.bind_stream,
@@ -61,6 +63,8 @@ _TABLES = {
     "backfills": "reading_backfills",
     "windows": "review_windows",
 }
+# The output table lists all fields, however many configurations a batch brings.
+_FIELDS_SHOWN = 500
 _CAPTURES = "captures:"
 _DEVICE = "tcp://"
 _INPUT_HELP = {
@@ -87,6 +91,11 @@ def _show_batch(rows: DataFrame, _: int) -> None:
     rows.show(truncate=False)
 
 
+def _show_configs(listing: DataFrame, _: int) -> None:
+    if not listing.isEmpty():
+        listing.orderBy(*schemas.FRAME_KEY, "field_position").show(_FIELDS_SHOWN, truncate=False)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         option, kind = f"--{name.replace('_', '-')}", parameter.annotation
@@ -124,6 +133,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
                 const=_show_batch,
                 help="print each batch's first rows",
             )
+        elif name == "config_sink":
+            parser.set_defaults(config_sink=_show_configs)
 
 
 def _run_job(job: Callable, spark: SparkSession, options: dict) -> None:
@@ -175,4 +186,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(_parser().parse_args(arguments))
-    options.pop("run")(SparkSession.builder.appName("phasorlake").getOrCreate(), options)
+    spark = SparkSession.builder.appName("phasorlake").getOrCreate()
+    with scratch_scope(spark):
+        options.pop("run")(spark, options)

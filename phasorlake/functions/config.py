@@ -8,6 +8,8 @@ With P phasors, A analogs and D digital words, a block is:
     P + A + D units [4 each]  FNOM [2]  CFGCNT [2]
 """
 
+import struct
+
 from phasorlake.functions import header, wire
 from phasorlake.functions.layout import COUNTS, FORMAT_BITS, BlockShape
 from phasorlake.functions.wire import Sql
@@ -64,6 +66,18 @@ def block_bounds() -> Sql:
     return wire.let("frame", "frame", walk)
 
 
+def fills_body(frame: bytes) -> bool:
+    """Whether the blocks of one frame fill its body exactly, for a handshake to decide on."""
+    place, end = _FIRST_BLOCK_AT, len(frame) - 4
+    for _ in range(int.from_bytes(frame[18:20])):
+        if place + _EMPTY_BLOCK_BYTES > end:
+            return False
+        phasors, analogs, words = struct.unpack_from(">3H", frame, place + 20)
+        names, units = phasors + analogs + INPUTS_PER_WORD * words, phasors + analogs + words
+        place += _EMPTY_BLOCK_BYTES + wire.NAME_BYTES * names + _UNIT_BYTES * units
+    return place == end
+
+
 def layout(bounds: Sql) -> Sql:
     """The layout of data frames, from a column of ``block_bounds``.
 

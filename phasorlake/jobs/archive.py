@@ -2,20 +2,21 @@
 
 The table ``archive`` has the columns of the readings, one folder per ``event_date``, and a row's
 origin: its ``action`` compared with the original readings (``kept``, ``updated`` or ``inserted``)
-and the ``backfill_id`` or ``stream_id`` that it came from. The first merge into an output starts
-from a copy of ``readings``, which are never changed. A merge rewrites only the dates that it
-touches, in one commit, so one that was stopped or has already run can simply be run again.
+and the ``backfill_id`` or ``stream_id`` that it came from. Every merge first copies in what is new
+in ``readings``, which are never changed. A merge rewrites only the dates that it touches, in one
+commit, so one that was stopped or has already run can simply be run again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.functions import clock
+from phasorlake.jobs.days import changed_days, on_days
 from phasorlake.operators.binding import bind_records
 from phasorlake.operators.measurements import pmu_readings, with_channels
 from phasorlake.schemas import PMU_ROW_KEY, READING_KEY
 from phasorlake.sources.scratch import materialize
-from phasorlake.sources.store import Commit, Store, by_partition
+from phasorlake.sources.store import Commit, WritableStore, by_partition
 
 ARCHIVE = "archive"
 _MEASURED = ["received_at", "stat", "freq_hz", "rocof_hz_s", "voltages", "currents"]
@@ -44,7 +45,7 @@ def _upsert(commit: Commit, incoming: DataFrame, survivor: Column) -> None:
     incoming = materialize(incoming)
     # One value per calendar day, known before the scan so that other dates are never opened.
     dates = [row[0] for row in incoming.select(clock.utc_date("event_time")).distinct().collect()]
-    stored = commit.read(ARCHIVE).where(F.col("event_date").isin(dates))
+    stored = commit.store.read(ARCHIVE).where(F.col("event_date").isin(dates))
     old = F.struct(*incoming.select("new.*").columns).alias("old")
     contested = stored.join(incoming, READING_KEY, "left_semi").select(*READING_KEY, old)
     merged = _archive_rows(incoming.join(contested, READING_KEY, "left"), survivor)
@@ -53,13 +54,25 @@ def _upsert(commit: Commit, incoming: DataFrame, survivor: Column) -> None:
     commit.replace_partitions(ARCHIVE, rows, "event_date")
 
 
-def _open_archive(readings: DataFrame, output: str) -> Store:
-    """The store at ``output``. If it has no archive yet, it starts as a copy of ``readings``."""
-    store = Store(readings.sparkSession, output)
-    if ARCHIVE not in store:
-        rows = _archive_rows(readings.dropDuplicates(READING_KEY), _entry("kept"))
-        with store.commit() as commit:
-            commit.replace_partitions(ARCHIVE, by_partition(rows, "event_date"), "event_date")
+def _open_archive(readings: DataFrame, output: str) -> WritableStore:
+    """The store at ``output``, after taking in the days of ``readings`` that are new or changed.
+
+    A reading that comes after other rows for its key ends up as if it had come first.
+    """
+    store = WritableStore(readings.sparkSession, output)
+    loaded = store.notes.get("reading_days", {})
+    changed = changed_days(readings, "event_time", READING_KEY, loaded)
+    if ARCHIVE in store and not changed:
+        return store
+    readings = on_days(readings, "event_time", list(changed)).dropDuplicates(READING_KEY)
+    with store.commit(reading_days=loaded | changed) as commit:
+        if ARCHIVE in store:
+            upload = F.col("old").withField("action", F.lit("updated"))
+            survivor = F.when(F.isnotnull("old.backfill_id"), upload).otherwise(F.col("new"))
+            _upsert(commit, readings.select(*READING_KEY, _entry("kept").alias("new")), survivor)
+        else:
+            rows = by_partition(_archive_rows(readings, _entry("kept")), "event_date")
+            commit.replace_partitions(ARCHIVE, rows, "event_date")
     return store
 
 
@@ -99,7 +112,7 @@ def archive_frames_merge(
     reason = """CASE WHEN endpoint_id IS NULL THEN 'unknown_stream'
         WHEN pmu_id IS NULL THEN 'unregistered_pmu'
         WHEN event_time IS NULL THEN 'no_event_time' END"""
-    candidates = materialize(
+    blocks = (
         with_channels(pmu_readings(bind_records(frames)))
         .select(*PMU_ROW_KEY, "pmu_idcode", "event_time", *_MEASURED)
         .join(sessions.select("stream_id", "endpoint_id"), "stream_id", "left")
@@ -113,12 +126,13 @@ def archive_frames_merge(
     first = F.min_by(
         _entry("inserted", stream_id="stream_id"), F.struct("received_at", *PMU_ROW_KEY)
     )
-    winners = candidates.where("reason IS NULL").groupBy(*READING_KEY).agg(first.alias("new"))
-    set_aside = candidates.where("reason IS NOT NULL")
     store = _open_archive(readings, output)
-    if "set_aside" in store:
-        set_aside = set_aside.join(store.read("set_aside"), PMU_ROW_KEY, "left_anti")
     with store.commit() as commit:
-        commit.append("set_aside", set_aside)
+        candidates = materialize(blocks)
+        winners = candidates.where("reason IS NULL").groupBy(*READING_KEY).agg(first.alias("new"))
+        set_aside = candidates.where("reason IS NOT NULL")
+        if "set_aside" in store:
+            set_aside = set_aside.join(store.read("set_aside"), PMU_ROW_KEY, "left_anti")
+        commit.append("set_aside", set_aside.select(candidates.columns))
         _upsert(commit, winners, F.coalesce("old", "new"))
     return store.read(ARCHIVE)

@@ -1,51 +1,47 @@
 """Jobs that keep a table up to date as frames land, in loads of whole UTC days of arrival.
 
-The days that are loaded are noted in the same commit as their rows. So a load that was stopped
-leaves no trace, and one that is repeated does nothing. Pass only frames of days that are complete.
+Each day's count and checksum of rows are noted in the same commit as the rows. So a load that was
+stopped leaves no trace, one that is repeated does nothing, and a day that has grown is taken again.
 """
 
 import math
 from collections.abc import Callable
-from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.functions import clock, header, units
-from phasorlake.jobs.rebinding import FRAMES, decode_changes
+from phasorlake.jobs.days import changed_days, on_days
+from phasorlake.jobs.rebinding import Decoding, decode_load
 from phasorlake.operators.configs import configurations
 from phasorlake.operators.fleet import catalog_entries, latest_entries
-from phasorlake.operators.frames import with_destination
 from phasorlake.operators.records import nth_block
 from phasorlake.schemas import FRAME_KEY
 from phasorlake.sources.changelog import Changelog
-from phasorlake.sources.store import Commit, Store
+from phasorlake.sources.store import Commit, Store, WritableStore
 
-DECODED = Changelog("decoded", "stream_id", "seq")
+DECODED = Changelog("decoded", tuple(FRAME_KEY))
 
 
-def _load_new_days(
-    store: Store,
+def _load_days(
     frames: DataFrame,
+    output: str,
     max_loads: int | None,
-    apply: Callable[[Commit, DataFrame], None],
-) -> None:
-    """Apply the days that the store lacks, oldest first: one by one, or in ``max_loads`` groups."""
-    day = clock.utc_date("received_at")
-    present = {row[0] for row in frames.select(day).distinct().collect()}
-    days = sorted(present - set(map(date.fromisoformat, store.notes.get("days", []))))
+    apply: Callable[[Commit, DataFrame], object],
+) -> Store:
+    """Apply the new and changed days, oldest first: one by one, or in ``max_loads`` groups."""
+    store = WritableStore(frames.sparkSession, output)
+    changed = changed_days(frames, "received_at", FRAME_KEY, store.notes.get("days", {}))
+    days = list(changed)
     size = max(math.ceil(len(days) / max_loads), 1) if max_loads else 1
-    for load in (days[first : first + size] for first in range(0, len(days), size)):
-        # Unlike the date, a plain range of arrival times is pushed down to the scan.
-        start, end = (
-            datetime.combine(edge, time(), UTC) for edge in (load[0], load[-1] + timedelta(1))
-        )
-        arrived = frames.where(F.col("received_at").between(start, end) & day.isin(load))
-        with store.commit(days=[*store.notes.get("days", []), *map(str, load)]) as commit:
-            apply(commit, arrived)
-    if not store.commits:
-        with store.commit() as commit:
-            apply(commit, frames)
+    loads = [days[first : first + size] for first in range(0, len(days), size)]
+    # A first run without any rows still creates the tables.
+    for load in loads if loads or store.tables else [[]]:
+        loaded = store.notes.get("days", {}) | {day: changed[day] for day in load}
+        with store.commit(days=loaded) as commit:
+            apply(commit, on_days(frames, "received_at", load))
+    return store
 
 
 def _decoded(bound: DataFrame) -> DataFrame:
@@ -66,13 +62,8 @@ def incremental_ingest(frames: DataFrame, output: str, max_loads: int | None = N
     All frames are kept beside it, so those that were undecodable, or decoded under the wrong
     configuration, are repaired when a Config-2 frame arrives late.
     """
-
-    def apply(commit: Commit, arrived: DataFrame) -> None:
-        decode_changes(commit, FRAMES.add(commit, with_destination(arrived)), DECODED, _decoded)
-
-    store = Store(frames.sparkSession, output)
-    _load_new_days(store, frames, max_loads, apply)
-    return DECODED.current(store)
+    apply = partial(decode_load, decoding=Decoding(DECODED, _decoded))
+    return DECODED.current(_load_days(frames, output, max_loads, apply))
 
 
 def device_catalog_upsert(
@@ -85,10 +76,8 @@ def device_catalog_upsert(
 
     def apply(commit: Commit, arrived: DataFrame) -> None:
         entries = catalog_entries(configurations(arrived), sessions)
-        if "catalog" in commit:
-            entries = entries.unionByName(commit.read("catalog"))
+        if "catalog" in commit.store:
+            entries = entries.unionByName(commit.store.read("catalog"))
         commit.replace("catalog", latest_entries(entries))
 
-    store = Store(frames.sparkSession, output)
-    _load_new_days(store, frames, max_loads, apply)
-    return store.read("catalog")
+    return _load_days(frames, output, max_loads, apply).read("catalog")

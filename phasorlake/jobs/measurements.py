@@ -10,8 +10,7 @@ from phasorlake.operators.measurements import pmu_readings, with_channels
 from phasorlake.operators.records import frequency_series
 from phasorlake.operators.splitting import split_frames
 from phasorlake.schemas import FRAME_KEY, PMU_ROW_KEY
-from phasorlake.sources.scratch import materialize
-from phasorlake.sources.store import Snapshot, Store, publish
+from phasorlake.sources.store import Commit, Store, WritableStore, publish
 
 _VALUES = ["pmu_idcode", "event_date", "event_time", "stat", "freq_hz", "rocof_hz_s"]
 _CHANNELS = ["voltages", "currents", "analogs", "digitals"]
@@ -27,8 +26,12 @@ _ACCOUNT = [
 ]
 
 
-def _measurements_and_rejects(outcomes: DataFrame, channels: bool) -> tuple[DataFrame, DataFrame]:
-    """Decode bound frames in one pass, in which a reject rides along as a row without a PMU."""
+def _replace_measurements(commit: Commit, outcomes: DataFrame, channels: bool) -> DataFrame:
+    """Decode bound frames into ``measurements``, and return the rejects among them.
+
+    This takes one pass and one write, in which a reject rides along as a row without a PMU. Its
+    bytes and reason go in the column ``rejected``, which is null throughout the table itself.
+    """
     columns = [*PMU_ROW_KEY, *_VALUES, *(_CHANNELS if channels else [])]
     is_record = F.col("outcome") == "record"
     wanted = outcomes.where(is_record | F.col("outcome").isin(*binding.REJECTED)).withColumns(
@@ -38,12 +41,11 @@ def _measurements_and_rejects(outcomes: DataFrame, channels: bool) -> tuple[Data
         }
     )
     decoded = with_channels(pmu_readings(wanted)) if channels else pmu_readings(wanted)
-    staged = materialize(
-        decoded.withColumn("event_date", clock.utc_date("event_time")).select(
-            *columns, "outcome", F.when(~is_record, F.col("frame")).alias("frame")
-        )
+    rows = decoded.withColumn("event_date", clock.utc_date("event_time")).select(
+        *columns, F.when(~is_record, F.struct("frame", "outcome")).alias("rejected")
     )
-    return staged.where(is_record).select(*columns), binding.rejects_of(staged)
+    _, rejects = commit.replace_except("measurements", rows, F.isnotnull("rejected"), "event_date")
+    return binding.rejects_of(rejects.select(*FRAME_KEY, "rejected.*"))
 
 
 def write_frequency_series(frames: DataFrame, output: str, pmu_index: int = 1) -> DataFrame:
@@ -59,10 +61,11 @@ def write_measurements(frames: DataFrame, output: str, channels: bool = False) -
     ``quarantine`` (damaged and undecodable frames with a reason). With ``channels``, the rows also
     hold voltages, currents, analogs and digital words.
     """
-    measurements, rejects = _measurements_and_rejects(binding.frame_outcomes(frames), channels)
-    with Store(frames.sparkSession, output).commit() as commit:
+    store = WritableStore(frames.sparkSession, output)
+    with store.commit() as commit:
+        rejects = _replace_measurements(commit, binding.frame_outcomes(frames), channels)
         commit.replace("quarantine", rejects)
-        return commit.replace("measurements", measurements, partition_by="event_date")
+    return store.read("measurements").drop("rejected")
 
 
 def export_frequency_csv(frames: DataFrame, sessions: DataFrame, output: str) -> DataFrame:
@@ -87,28 +90,26 @@ def ingest_captures(chunks: DataFrame, output: str) -> DataFrame:
     Replaces ``frames`` (intact, with header fields), ``configs``, ``measurements`` and
     ``quarantine`` (skipped bytes and undecodable frames with a reason), all in one commit.
     """
-    pieces = materialize(split_frames(chunks))
-    intact = pieces.where("intact").select(
-        *FRAME_KEY, header.frame_type().alias("frame_type"), *header.fields(), "frame"
-    )
-    skipped = pieces.where("NOT intact").selectExpr(
-        *FRAME_KEY, "frame", "'skipped_bytes' AS reason"
+    pieces = split_frames(chunks).select(
+        *FRAME_KEY,
+        F.when(F.col("intact"), header.frame_type()).alias("frame_type"),
+        *header.fields(),
+        "frame",
     )
-    store = Store(chunks.sparkSession, output)
+    store = WritableStore(chunks.sparkSession, output)
     with store.commit() as commit:
-        frames = commit.replace("frames", intact).selectExpr(
-            *FRAME_KEY, "frame", "frame_type AS destination"
-        )
+        frames, skipped = commit.replace_except("frames", pieces, F.isnull("frame_type"))
+        frames = frames.selectExpr(*FRAME_KEY, "frame", "frame_type AS destination")
         announced = frames.where("destination = 'Config-2'")
         commit.replace("configs", decode_configs(configs_of(announced)))
         outcomes = binding.resolve(frames, announced, block_bits=binding.BYTE_BLOCK_BITS)
-        measurements, undecodable = _measurements_and_rejects(outcomes, channels=True)
-        commit.replace("measurements", measurements, partition_by="event_date")
+        undecodable = _replace_measurements(commit, outcomes, channels=True)
+        skipped = skipped.selectExpr(*FRAME_KEY, "frame", "'skipped_bytes' AS reason")
         commit.replace("quarantine", undecodable.unionByName(skipped))
     return _account(store, chunks.select("stream_id"))
 
 
-def _account(tables: Snapshot, streams: DataFrame) -> DataFrame:
+def _account(tables: Store, streams: DataFrame) -> DataFrame:
     """Count the written tables per stream. A data frame that is not in quarantine is a record."""
     skipped = "reason = 'skipped_bytes'"
     shares = {

@@ -1,46 +1,133 @@
 """Decoding frames load by load, with the result of decoding them all at once.
 
-A new data frame only needs the configurations around it. But a Config-2 frame that arrives late, or
-a frame that is withdrawn, changes how stored frames behind it read. Those are decoded again, and
-the rows that come out differently are corrected.
+A frame that continues its stream only needs the stream's last configuration, which each load hands
+to the next. But a Config-2 frame that arrives late, or is withdrawn, changes how the stored frames
+up to the next configuration read. Those are decoded again, and the rows that differ are corrected.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from phasorlake.jobs.progress import Load, rewind
 from phasorlake.operators.binding import bind_checked
+from phasorlake.operators.configs import config_report, configs_of
+from phasorlake.operators.frames import with_destination
 from phasorlake.plans.series import SEQ_BLOCK_BITS
-from phasorlake.sources.changelog import Changelog
+from phasorlake.schemas import FRAME_KEY
+from phasorlake.sources.changelog import Changelog, added
+from phasorlake.sources.scratch import materialize
 from phasorlake.sources.store import Commit
 
 # Checked frames with their destination, and the Config-2 frames among them once more on their own.
-FRAMES = Changelog("frames", "stream_id", "seq")
-CONFIG_FRAMES = Changelog("config_frames", "stream_id", "seq")
+FRAMES = Changelog("frames", tuple(FRAME_KEY))
+CONFIG_FRAMES = Changelog("config_frames", tuple(FRAME_KEY))
+LISTINGS = "configurations"
 
-# Turns bound data frames into at most one row each, keeping ``stream_id`` and ``seq``.
-Decoder = Callable[[DataFrame], DataFrame]
+LAST_CONFIG = "config: struct<seq: bigint, frame: binary>"
+ENDLESS = 1 << 62
 
+_IS_DATA, _IS_CONFIG = "destination = 'Data'", "destination = 'Config-2'"
 
-def decode_changes(
+
+@dataclass(frozen=True)
+class Decoding:
+    """What a job makes of bound data frames.
+
+    ``decode`` gives at most one row of ``results`` for each, with its ``stream_id`` and ``seq``.
+    With ``lists_configs``, the fields of each new configuration go to the table ``LISTINGS``, and
+    to ``config_sink`` with the number of the load.
+    """
+
+    results: Changelog
+    decode: Callable[[DataFrame], DataFrame]
+    lists_configs: bool = False
+    config_sink: Callable[[DataFrame, int], None] | None = None
+
+
+def record_configs(commit: Commit, changes: DataFrame, decoding: Decoding) -> None:
+    """Keep, and list if asked to, the Config-2 frames among changes to ``FRAMES``."""
+    announced = changes.where(_IS_CONFIG).select(*FRAME_KEY, "frame", "retracted").distinct()
+    announced = commit.append(CONFIG_FRAMES.name, announced).where("NOT retracted")
+    if decoding.lists_configs:
+        listing = commit.append(LISTINGS, config_report(configs_of(announced)))
+        if decoding.config_sink:
+            decoding.config_sink(listing, commit.number)
+
+
+def _configs_around(commit: Commit, keys: DataFrame, changes: DataFrame) -> DataFrame:
+    """The standing Config-2 frames from the one in force at each stream's ``low`` on."""
+    known = keys.where("carry.config IS NOT NULL").selectExpr(
+        "stream_id", "carry.config.*", "false AS retracted", "-1L AS commit"
+    )
+    overtaken = keys.where("low <= carry.config.seq")
+    if (since := rewind(overtaken, str(-ENDLESS))) is not None:
+        stored = commit.store.read_since(CONFIG_FRAMES.name, since)
+        known = known.unionByName(stored.join(overtaken, "stream_id", "left_semi"))
+    return CONFIG_FRAMES.standing(known.unionByName(changes.where(_IS_CONFIG).select(known.columns)))
+
+
+def _stale_spans(changes: DataFrame, configs: DataFrame) -> DataFrame:
+    """For each stream, from where ``until`` where the results of stored frames may have changed."""
+    edges = (
+        changes.where(f"{_IS_CONFIG} OR retracted")
+        .groupBy("stream_id")
+        .agg(
+            F.min("seq").alias("start"),
+            F.max("seq").alias("last"),
+            F.expr(f"max(seq) FILTER (WHERE {_IS_CONFIG}) AS last_config"),
+        )
+    )
+    next_config = f"coalesce(min(seq) FILTER (WHERE seq > last_config), {ENDLESS})"
+    return (
+        edges.join(configs.select(FRAME_KEY), "stream_id", "left")
+        .groupBy(edges.columns)
+        .agg(F.expr(f"greatest(last + 1, nvl2(last_config, {next_config}, NULL)) AS until"))
+    )
+
+
+def within(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows whose ``seq`` lies from their stream's ``start`` up to just before its ``until``."""
+    placed = rows.join(spans.select("stream_id", "start", "until"), "stream_id")
+    return placed.where("start <= seq AND seq < until").select(rows.columns)
+
+
+def rebind(
     commit: Commit,
+    keys: DataFrame,
     changes: DataFrame,
-    results: Changelog,
-    decode: Decoder,
+    decoding: Decoding,
     block_bits: int = SEQ_BLOCK_BITS,
-) -> DataFrame:
-    """Bring ``results`` in step with the ``changes`` that this commit made to ``FRAMES``.
+) -> tuple[DataFrame, DataFrame]:
+    """The changes to the results that follow from changes to ``FRAMES``, and each last ``config``.
 
-    Returns the changes to ``results``.
+    ``keys`` are those of a ``Load``, and no change lies before its stream's ``low``.
     """
-    is_data, is_config = "destination = 'Data'", "destination = 'Config-2'"
-    configs = CONFIG_FRAMES.record(commit, changes.where(is_config))
-    pending = changes.where(f"{is_data} AND NOT retracted").drop("retracted")
-    stale_from = FRAMES.marks_of(changes.where(f"{is_config} OR {is_data} AND retracted"))
-    if results.name in commit:
-        in_force_from = CONFIG_FRAMES.rewound(commit, FRAMES.marks_of(changes))
-        configs = CONFIG_FRAMES.since(commit, in_force_from)
-        stale = FRAMES.since(commit, stale_from, newest=False)
-        pending = pending.unionByName(stale.where(is_data))
-    bound = bind_checked(pending, configs, block_bits=block_bits)
-    return results.revise(commit, decode(bound), stale_from)
+    changes = changes.withColumn("commit", F.lit(commit.number).cast("long"))
+    configs = _configs_around(commit, keys, changes)
+    pending = changes.where(f"{_IS_DATA} AND NOT retracted").drop("retracted", "commit")
+    if (since := rewind(keys)) is None:
+        results = added(decoding.decode(bind_checked(pending, configs, block_bits=block_bits)))
+    else:
+        configs = materialize(configs)
+        spans = materialize(_stale_spans(changes, configs))
+        stored = commit.store.read_since(FRAMES.name, since).unionByName(changes)
+        pending = pending.unionByName(FRAMES.standing(within(stored.where(_IS_DATA), spans)))
+        results = decoding.results.differences(
+            within(decoding.results.current(commit.store, since), spans),
+            decoding.decode(bind_checked(pending, configs, block_bits=block_bits)),
+        )
+    return results, configs.groupBy("stream_id").agg(F.expr("max(struct(seq, frame)) AS config"))
+
+
+def decode_load(commit: Commit, frames: DataFrame, decoding: Decoding) -> DataFrame:
+    """Check, store and decode the frames that are new, and return the changes to the results."""
+    load = Load(commit, frames, "stream_id", "seq", carry_type=f"struct<{LAST_CONFIG}>")
+    fresh = with_destination(load.unseen(FRAMES.name, frames, FRAME_KEY))
+    changes = commit.append(FRAMES.name, added(fresh))
+    record_configs(commit, changes, decoding)
+    results, last_configs = rebind(commit, load.keys, changes, decoding)
+    load.remember(last_configs.selectExpr("stream_id", "struct(config) AS carry"))
+    return commit.append(decoding.results.name, results)

@@ -13,7 +13,7 @@ from phasorlake.operators.measurements import pmu_readings, with_channels
 from phasorlake.operators.records import nth_block
 from phasorlake.schemas import FRAME_KEY, PMU_ROW_KEY
 from phasorlake.sources.scratch import materialize
-from phasorlake.sources.store import Store
+from phasorlake.sources.store import WritableStore
 
 
 def session_snapshot(frames: DataFrame, output: str, count: int = 50) -> DataFrame:
@@ -36,7 +36,7 @@ def session_snapshot(frames: DataFrame, output: str, count: int = 50) -> DataFra
         *("station", "event_time", "stat", "freq_hz", "rocof_hz_s"),
         *(f"to_json({name}) AS {name}" for name in ("voltages", "currents", "analogs", "digitals")),
     )
-    with Store(frames.sparkSession, output).commit() as commit:
+    with WritableStore(frames.sparkSession, output).commit() as commit:
         commit.replace("configuration", config_report(first))
         commit.replace("readings", readings, file_format="csv")
     return _summary(first, bound)

@@ -10,7 +10,7 @@ from phasorlake.operators import fleet
 from phasorlake.operators.configs import configurations
 from phasorlake.plans.ranks import value_at_percent
 from phasorlake.sources.scratch import materialize
-from phasorlake.sources.store import Store, publish
+from phasorlake.sources.store import Store, WritableStore, publish
 
 
 def write_config_history(frames: DataFrame, sessions: DataFrame, output: str) -> DataFrame:
@@ -50,39 +50,53 @@ def cluster_disturbances(readings: DataFrame, output: str) -> DataFrame:
     return clustered
 
 
-def classify_disturbances(readings: DataFrame, windows: DataFrame, output: str) -> DataFrame:
+def classify_disturbances(
+    readings: DataFrame,
+    windows: DataFrame,
+    output: str,
+    max_feature: float = classifier.MAX_FEATURE,
+) -> DataFrame:
     """Train on the labelled windows, and return the ``predictions`` for all.
 
-    Also saves the ``model`` and its ``accuracy`` on the windows that were held out.
+    Also saves the ``model`` and its ``accuracy`` on the windows that were held out. A feature that
+    is undefined or beyond ``max_feature`` counts as 0.
     """
-    features = materialize(classifier.window_features(readings, windows))
-    model = classifier.fit_classifier(features)
-    with Store(readings.sparkSession, output).commit() as commit:
-        if model:
+    store = WritableStore(readings.sparkSession, output)
+    with store.commit() as commit:
+        features = materialize(classifier.window_features(readings, windows, max_feature))
+        if model := classifier.fit_classifier(features):
             model.save(commit.new_folder("model"))
         predictions = commit.replace("predictions", classifier.classify(features, model))
         commit.replace("accuracy", classifier.held_out_accuracy(predictions))
-    return predictions
+    return store.read("predictions")
 
 
 def load_classifier(spark: SparkSession, output: str) -> PipelineModel:
     """The model that ``classify_disturbances`` saved, for ``classifier.classify``."""
-    return PipelineModel.load(Store(spark, output).folders("model")[0])
+    return PipelineModel.load(Store(spark, output).folder("model"))
 
 
-def forecast_frequency(readings: DataFrame, output: str, train_percent: int = 70) -> DataFrame:
+def forecast_frequency(
+    readings: DataFrame,
+    output: str,
+    train_percent: int = 70,
+    max_rocof_hz_s: float = forecast.MAX_ROCOF_HZ_S,
+    max_change_hz: float = forecast.MAX_CHANGE_HZ,
+) -> DataFrame:
     """Train on the earliest cases, and return the forecasts for all later ones.
 
-    Also saves the ``model`` and its ``errors`` beside those of repeating the current value.
+    Also saves the ``model`` and its ``errors`` beside those of repeating the current value. The
+    two limits say which inputs are devices' errors; see ``forecast.forecast_cases``.
     """
-    spark, cases = readings.sparkSession, materialize(forecast.forecast_cases(readings))
+    spark = readings.sparkSession
+    cases = materialize(forecast.forecast_cases(readings, max_rocof_hz_s, max_change_hz))
     is_past = F.col("time_us") <= F.lit(value_at_percent(cases, "time_us", train_percent))
-    coefficients = forecast.fit_forecast(cases.where(is_past))
+    coefficients = forecast.fit_forecast(cases.where(is_past), max_change_hz)
     forecasts = forecast.forecast(cases.where(~is_past), coefficients)
     model = spark.range(1).select(
         *(F.lit(value).alias(name) for name, value in coefficients.items())
     )
-    with Store(spark, output).commit() as commit:
+    with WritableStore(spark, output).commit() as commit:
         commit.replace("model", model)
         commit.replace("errors", forecast.forecast_errors(forecasts))
     return forecasts

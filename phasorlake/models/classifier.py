@@ -13,6 +13,7 @@ from phasorlake.plans.ranges import join_to_ranges
 MIN_SAMPLES = 10
 # One labelled window in this many is held out for testing.
 HOLD_OUT = 5
+MAX_FEATURE = 1e9
 _WINDOWS_PER_TASK = 10_000
 
 # Quantiles stand in for extremes, so that a lone spike doesn't look like a disturbance.
@@ -41,8 +42,13 @@ FEATURES = {
 }
 
 
-def window_features(readings: DataFrame, windows: DataFrame) -> DataFrame:
-    """``FEATURES`` of the measured values in each window with enough samples, and its ``usage``."""
+def window_features(
+    readings: DataFrame, windows: DataFrame, max_feature: float = MAX_FEATURE
+) -> DataFrame:
+    """``FEATURES`` of the measured values in each window with enough samples, and its ``usage``.
+
+    A feature counts as 0 if it is undefined or beyond ``max_feature``, as a ratio to nearly 0 is.
+    """
     samples = frequency_samples(
         readings,
         phasor.if_finite(F.col("rocof_hz_s")).alias("rocof"),
@@ -51,7 +57,7 @@ def window_features(readings: DataFrame, windows: DataFrame) -> DataFrame:
     usage = f"""CASE WHEN disturbance IS NULL THEN 'unlabelled'
         WHEN window_id % {HOLD_OUT} = 0 THEN 'test' ELSE 'train' END"""
     # Six decimals hide the last bits of a sum, which depend on the order of its terms.
-    tidy = {name: f"if(abs({name}) < 1e9, rint({name} * 1e6) / 1e6, 0)" for name in FEATURES}
+    tidy = {name: f"if(abs({name}) < {max_feature}, rint({name} * 1e6) / 1e6, 0)" for name in FEATURES}
     return (
         join_to_ranges(samples, windows, ["pmu_id"], "event_time", "window_start", "window_end")
         .withColumn("seconds", clock.elapsed_us("window_start", "event_time") / clock.SECOND)

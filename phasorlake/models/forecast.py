@@ -18,8 +18,8 @@ STEP_US = 100 * clock.MILLISECOND
 HORIZON_US = 200 * clock.MILLISECOND
 
 # No grid changes faster or further than this; beyond it a value is a device's error.
-_MAX_ROCOF = 20.0
-_MAX_CHANGE_HZ = 4.0
+MAX_ROCOF_HZ_S = 20.0
+MAX_CHANGE_HZ = 4.0
 # Errors below the noise of a measurement all weigh the same in the fit.
 _NOISE_HZ = 0.001
 
@@ -34,13 +34,21 @@ _CORRECTION = f"greatest(least({', '.join(_OPINIONS)}), least(greatest({', '.joi
 FEATURES = ("correction", "rocof_0", "rocof_1", "rocof_2")
 
 
-def _within_reason(change: str) -> str:
-    return f"greatest(least({change}, {_MAX_CHANGE_HZ}), -{_MAX_CHANGE_HZ})"
+def _within_reason(change: str, max_change_hz: float) -> str:
+    return f"greatest(least({change}, {max_change_hz}), -{max_change_hz})"
 
 
-def forecast_cases(readings: DataFrame) -> DataFrame:
-    """``FEATURES`` and ``actual_hz`` of the samples with two steps of history and a future."""
-    rocof = F.expr(f"if(abs(rocof_hz_s) <= {_MAX_ROCOF}, rocof_hz_s, NULL) AS seen_0")
+def forecast_cases(
+    readings: DataFrame,
+    max_rocof_hz_s: float = MAX_ROCOF_HZ_S,
+    max_change_hz: float = MAX_CHANGE_HZ,
+) -> DataFrame:
+    """``FEATURES`` and ``actual_hz`` of the samples with two steps of history and a future.
+
+    A ROCOF beyond ``max_rocof_hz_s`` is replaced by a neighbouring one, and the correction is
+    clipped to ``max_change_hz``. No case is dropped for either, and ``actual_hz`` stays as it is.
+    """
+    rocof = F.expr(f"if(abs(rocof_hz_s) <= {max_rocof_hz_s}, rocof_hz_s, NULL) AS seen_0")
     history = {
         f"{name}_{steps}": value_at(column, ["pmu_id"], -steps * STEP_US)
         for name, column in (("hz", "freq_hz"), ("seen", "seen_0"))
@@ -53,7 +61,7 @@ def forecast_cases(readings: DataFrame) -> DataFrame:
         .where("NOT in_margin")
         .dropna(subset=["hz_1", "hz_2", "actual_hz"])
         .select("*", *wire.columns(**filled))
-        .withColumn("correction", F.expr(_within_reason(_CORRECTION)))
+        .withColumn("correction", F.expr(_within_reason(_CORRECTION, max_change_hz)))
         .selectExpr(*READING_KEY, "time_us", "freq_hz AS current_hz", "actual_hz", *FEATURES)
     )
 
@@ -62,12 +70,16 @@ def _predicted_change(coefficients: Mapping[str, float]) -> Column:
     return sum(F.col(name) * coefficients[name] for name in FEATURES)
 
 
-def fit_forecast(cases: DataFrame, passes: int = 3) -> dict[str, float]:
+def fit_forecast(
+    cases: DataFrame, max_change_hz: float = MAX_CHANGE_HZ, passes: int = 3
+) -> dict[str, float]:
     """The coefficient of each feature, by least squares reweighted towards least absolute error.
 
-    A pass is one aggregation that gives the normal equations as a single row.
+    A pass is one aggregation that gives the normal equations as a single row. The changes to be
+    learnt are clipped to ``max_change_hz``.
     """
-    cases = cases.withColumn("change", F.expr(_within_reason("actual_hz - current_hz")))
+    change = _within_reason("actual_hz - current_hz", max_change_hz)
+    cases = cases.withColumn("change", F.expr(change))
     sums = [
         f"coalesce(sum(weight * {a} * {b}), 0)" for a in FEATURES for b in (*FEATURES, "change")
     ]

@@ -127,6 +127,25 @@ def bind_checked(
     )
 
 
+def bind_spans(spans: DataFrame) -> DataFrame:
+    """``bind_checked`` without a shuffle, for intact frames that already lie by configuration.
+
+    A row has ``stream_id``, ``config_seq``, ``config_frame`` and the ``frames`` under that Config-2
+    frame, each with ``seq`` and ``frame``. Frames of other types than Data are left out.
+    """
+    settled = with_settings(spans.selectExpr("*", "config_frame AS frame")).selectExpr(
+        "stream_id",
+        "frames",
+        "expected_size IS NOT NULL AS well_formed",
+        *(f"nvl2(expected_size, {name}, NULL) AS {name}" for name in _IN_FORCE),
+    )
+    return (
+        settled.selectExpr("* EXCEPT (frames)", "'Data' AS destination", "inline_outer(frames)")
+        .where(header.has_type("Data"))
+        .selectExpr(*FRAME_KEY, "frame", f"{_OUTCOME} AS outcome", *_IN_FORCE)
+    )
+
+
 def bind_config(frames: DataFrame, block_bits: int = SEQ_BLOCK_BITS) -> DataFrame:
     """Every intact data frame once, with its outcome and the settings described in ``resolve``."""
     data_frames, config_frames = intact_of_type(frames, "Data"), intact_of_type(frames, "Config-2")

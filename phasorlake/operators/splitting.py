@@ -157,6 +157,23 @@ def _not_quoted(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return taken
 
 
+def cut_run(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the frames that the cut takes from one run."""
+    starts, ends = _intact_spans(data, np.array([len(data)]))
+    taken = _not_quoted(starts, ends)
+    return starts[taken], ends[taken]
+
+
+def undecided_from(data: bytes, starts: np.ndarray, ends: np.ndarray) -> int:
+    """The first skipped byte of a cut run that more bytes could make the start of a frame."""
+    octets = np.frombuffer(data[1 - MAX_FRAME_BYTES :] + b"\xff" * 3, np.uint8)
+    syncs = np.flatnonzero(octets == SYNC)
+    sizes = octets[syncs + 2].astype(np.int64) << 8 | octets[syncs + 3]
+    syncs += len(data) + 3 - len(octets)
+    is_skipped = np.append(0, ends)[np.searchsorted(starts, syncs, "right")] <= syncs
+    return int(syncs[is_skipped & (syncs + sizes > len(data))].min(initial=len(data)))
+
+
 def _cut_segments(pieces: pa.Table, segments: np.ndarray) -> dict:
     """The rows that start between each segment's entry and its border."""
     runs = Runs.of(pieces, segments)

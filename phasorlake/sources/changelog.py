@@ -1,116 +1,49 @@
-"""Stored tables that grow load by load, and that late input can correct.
+"""Results that are published at once, and that late input can correct.
 
-A changelog is only ever appended to. A row with ``retracted`` set withdraws the row of the same
-identity that an earlier commit added. Beside it lies an index of the positions that each file holds
-per key, so a load reads only the files around the positions that it touches. For input that arrives
-in order, those are the newest files or none.
+They are appended as changes: a row with ``retracted`` set withdraws the row of the same identity
+that an earlier commit added.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.sources.store import Commit, Snapshot
+from phasorlake.sources.store import Store
 
-# Every lookup reads the index, so its small files are merged after this many commits.
-_COMPACT_EVERY = 16
+
+def added(rows: DataFrame) -> DataFrame:
+    """New rows as changes."""
+    return rows.selectExpr("*", "false AS retracted")
 
 
 @dataclass(frozen=True)
 class Changelog:
-    """A table whose rows lie at a ``position`` in the series of their ``key``.
-
-    These two and the columns in ``also`` identify a row. *Marks* are rows of the key and a
-    ``start`` position, at most one per key.
-    """
+    """An appended table of changes, and the columns that identify a row in it."""
 
     name: str
-    key: str
-    position: str
-    also: tuple[str, ...] = ()
-
-    @property
-    def _identity(self) -> list[str]:
-        return list(dict.fromkeys([self.key, self.position, *self.also]))
-
-    @property
-    def _index(self) -> str:
-        return f"{self.name}_index"
-
-    def marks_of(self, rows: DataFrame, position: str | None = None) -> DataFrame:
-        """Marks at the least position of each key among the rows."""
-        return rows.groupBy(self.key).agg(F.min(position or self.position).alias("start"))
-
-    def record(self, commit: Commit, changes: DataFrame) -> DataFrame:
-        """Append rows that have a ``retracted`` column, and return them as written."""
-        written = commit.append(self.name, changes)
-        file = F.concat(F.lit(f"{commit.part}/"), F.substring_index(F.input_file_name(), "/", -1))
-        extents = (
-            written.withColumn("file", file)
-            .groupBy(self.key, "file", "retracted")
-            .agg(F.min(self.position).alias("low"), F.max(self.position).alias("high"))
-        )
-        write = commit.append if len(commit.commits) % _COMPACT_EVERY else commit.compact
-        write(self._index, extents)
-        return written
-
-    def add(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Append new rows."""
-        return self.record(commit, rows.withColumn("retracted", F.lit(False)))
+    identity: tuple[str, ...]
 
-    def revise(self, commit: Commit, rows: DataFrame, marks: DataFrame) -> DataFrame:
-        """Replace everything from the marks on by ``rows``, recording only the differences."""
-        if self.name not in commit:
-            return self.add(commit, rows)
-        whole_row = F.struct(*rows.columns)
-        old = self.since(commit, marks).select(*self._identity, whole_row.alias("old"))
-        new = rows.select(*self._identity, whole_row.alias("new"))
-        differences = (
-            old.join(new, self._identity, "full")
+    def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The changes that turn ``old`` into ``new``."""
+        whole_row = F.struct(*new.columns)
+        return (
+            old.select(*self.identity, whole_row.alias("old"))
+            .join(new.select(*self.identity, whole_row.alias("new")), list(self.identity), "full")
             .where("NOT old <=> new")
             .selectExpr("explode(map(true, old, false, new)) AS (retracted, change)")
             .where("change IS NOT NULL")
             .select("change.*", "retracted")
         )
-        return self.record(commit, differences)
-
-    def current(self, snapshot: Snapshot) -> DataFrame:
-        """The rows that stand."""
-        files = snapshot.read(self._index).where("retracted").select("file").distinct().collect()
-        withdrawing = snapshot.read_parts(self.name, [row.file for row in files])
-        return self._standing(snapshot.read_parts(self.name), withdrawing)
-
-    def since(self, snapshot: Snapshot, marks: DataFrame, newest: bool = True) -> DataFrame:
-        """The standing rows of the marked keys, from their marks on.
-
-        Without ``newest``, the rows that the last commit added are left out.
-        """
-        extents = snapshot.read(self._index).join(marks, self.key).where("high >= start")
-        retracts = dict(extents.groupBy("file").agg(F.max("retracted")).collect())
-        wanted = [file for file in retracts if newest or snapshot.commits[-1] not in file]
-        rows = snapshot.read_parts(self.name, wanted)
-        in_range = rows.join(marks, self.key).where(f"{self.position} >= start")
-        withdrawing = snapshot.read_parts(self.name, list(filter(retracts.get, retracts)))
-        return self._standing(in_range.select(*rows.columns), withdrawing)
-
-    def rewound(self, snapshot: Snapshot, marks: DataFrame) -> DataFrame:
-        """The marks moved back far enough that ``since`` also gives the row before each."""
-        later = Window.partitionBy(self.key).orderBy(F.substring_index("file", "/", 1).desc())
-        # Below the least position that this or a later commit retracts, a file's rows surely stand.
-        limit = F.least("start", F.min(F.expr("if(retracted, low, NULL)")).over(later))
-        standing = F.expr("CASE WHEN high < limit THEN high WHEN low < limit THEN low END")
-        return (
-            snapshot.read(self._index)
-            .join(marks, self.key)
-            .withColumn("limit", limit)
-            .groupBy(self.key)
-            .agg(F.coalesce(F.max(standing), F.min("low")).alias("start"))
-        )
 
-    def _standing(self, rows: DataFrame, withdrawing: DataFrame) -> DataFrame:
-        same = " AND ".join(f"added.{column} = gone.{column}" for column in self._identity)
-        added = rows.where("NOT retracted").alias("added")
-        gone = withdrawing.where("retracted").alias("gone")
-        standing = added.join(gone, F.expr(f"{same} AND added.commit < gone.commit"), "left_anti")
-        return standing.drop("retracted", "commit")
+    def standing(self, changes: DataFrame) -> DataFrame:
+        """The rows that are added and not withdrawn later, among changes with their ``commit``."""
+        same = " AND ".join(f"made.{column} = gone.{column}" for column in self.identity)
+        made = changes.where("NOT retracted").alias("made")
+        gone = changes.where("retracted").alias("gone")
+        left = made.join(gone, F.expr(f"{same} AND made.commit < gone.commit"), "left_anti")
+        return left.drop("retracted", "commit")
+
+    def current(self, store: Store, first_commit: int = 0) -> DataFrame:
+        """The rows that stand, optionally only those added from some commit on."""
+        return self.standing(store.read_since(self.name, first_commit))

@@ -7,11 +7,9 @@ the operators, which spread that work however busy one connection is.
 import logging
 import queue
 import socket
-import struct
 import threading
 import time
 import uuid
-from binascii import crc_hqx
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
@@ -20,18 +18,36 @@ from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 
-from phasorlake.functions.checksum import INITIAL
-from phasorlake.operators.commands import COMMAND_PREFIX, HANDSHAKE, STOP_DATA
-
-RECEIVED = pa.schema(
-    {
-        "endpoint_id": pa.string(),
-        "stream_id": pa.string(),
-        "byte_offset": pa.int64(),
-        "payload": pa.binary(),
-        "received_at": pa.timestamp("us", "UTC"),
-    }
-)
+from phasorlake.operators.commands import STOP_DATA
+from phasorlake.sources.handshake import Handshake, command_bytes
+
+_TIME = pa.timestamp("us", "UTC")
+
+# The tables that a client fills. An attempt that connects has a row when it opens and another when
+# it ends; ``first_offset`` is null if it never connected.
+LANDED = {
+    "attempts": pa.schema(
+        {
+            "stream_id": pa.string(),
+            "endpoint_id": pa.string(),
+            "opened_at": _TIME,
+            "closed_at": _TIME,
+            "close_reason": pa.string(),
+            "error": pa.string(),
+            "first_offset": pa.int64(),
+            "byte_count": pa.int64(),
+            "config_requests": pa.int32(),
+        }
+    ),
+    "chunks": pa.schema(
+        {
+            "stream_id": pa.string(),
+            "byte_offset": pa.int64(),
+            "payload": pa.binary(),
+            "received_at": _TIME,
+        }
+    ),
+}
 
 _POLL_S = 0.1
 _READ_BYTES = 1 << 16
@@ -49,7 +65,7 @@ class Endpoint(NamedTuple):
 
 
 class Connection(Protocol):
-    """An open line to a device, which sends the stream ``stream_id`` from ``first_offset`` on."""
+    """An open line to a device, with a ``stream_id`` of its own and bytes from ``first_offset``."""
 
     stream_id: str
     first_offset: int
@@ -94,11 +110,8 @@ class TcpConnection:
         self._socket.close()
 
 
-def command_bytes(idcode: int, command: int) -> bytes:
-    """One command frame, stamped with the present time."""
-    seconds, micros = divmod(time.time_ns() // 1000, 1_000_000)
-    frame = COMMAND_PREFIX + struct.pack(">HIIH", idcode, seconds, micros, command)
-    return frame + struct.pack(">H", crc_hqx(frame, INITIAL))
+def _now_us() -> int:
+    return time.time_ns() // 1000
 
 
 @dataclass(frozen=True)
@@ -107,7 +120,7 @@ class Client:
 
     An attempt has failed if it brought no bytes. The pause after it doubles from ``pause_s`` up to
     ``max_pause_s``. After ``max_failures`` in a row the endpoint is given up; None never gives up.
-    A line that is quiet for ``silence_s`` counts as broken.
+    A line that is quiet for ``silence_s`` counts as broken. ``answer_s`` is the ``Handshake``'s.
     """
 
     transport: Transport = TcpConnection
@@ -115,14 +128,16 @@ class Client:
     pause_s: float = 0.5
     max_pause_s: float = 30.0
     silence_s: float = 60.0
+    answer_s: float | None = 2.0
 
     def receive(
         self, endpoints: Sequence[Endpoint], should_stop: Callable[[], bool], flush_s: float = 1.0
-    ) -> Iterator[pa.RecordBatch]:
+    ) -> Iterator[tuple[str, pa.Table]]:
         """Talk to all endpoints at once, until told to stop or until all are given up.
 
-        Gives what was received about every ``flush_s``. The queue in between is bounded, so a slow
-        consumer holds the devices back instead of filling memory.
+        Gives new rows for the ``LANDED`` tables about every ``flush_s``. The queue in between is
+        bounded, so a slow consumer holds the devices back instead of filling memory. An error that
+        is not a connection's ends all talks and is raised.
         """
         inbox, stop = queue.Queue(_QUEUED_READS), threading.Event()
         with ThreadPoolExecutor(max(len(endpoints), 1)) as pool:
@@ -133,10 +148,11 @@ class Client:
 
             try:
                 while not is_over():
-                    if should_stop():
+                    if should_stop() or any(talk.done() and talk.exception() for talk in talks):
                         stop.set()
-                    if reads := _gather(inbox, is_over, flush_s):
-                        yield pa.record_batch(list(map(list, zip(*reads))), schema=RECEIVED)
+                    for table, rows in _gather(inbox, is_over, flush_s).items():
+                        if rows:
+                            yield table, pa.Table.from_pylist(rows, LANDED[table])
             finally:
                 stop.set()
                 while not is_over():
@@ -151,49 +167,69 @@ class Client:
     def _talk(
         self, endpoint: Endpoint, deliver: Callable[[tuple], None], stop: threading.Event
     ) -> None:
-        failures = 0
+        failures, opened_at = 0, 0
         while failures != self.max_failures and not stop.wait(self._pause_after(failures)):
-            failures += 1
+            opened_at = max(_now_us(), opened_at + 1)
+            attempt = {
+                "stream_id": f"{endpoint.endpoint_id}-{uuid.uuid4().hex}",
+                "endpoint_id": endpoint.endpoint_id,
+                "opened_at": opened_at,
+                "close_reason": "refused",
+                "byte_count": 0,
+            }
             try:
                 with closing(self.transport(endpoint)) as connection:
-                    for read in self._session(endpoint, connection, stop):
-                        deliver(read)
-                        failures = 0
+                    self._session(endpoint.idcode, connection, attempt, deliver, stop)
             except (OSError, ValueError, OverflowError) as error:
                 # The last two come from a host or port that is no address at all.
+                attempt["error"] = repr(error)
                 logging.getLogger(__name__).info("%s: %s", endpoint.endpoint_id, error)
+            deliver(("attempts", attempt | {"closed_at": _now_us()}))
+            failures = 0 if attempt["byte_count"] else failures + 1
 
     def _session(
-        self, endpoint: Endpoint, connection: Connection, stop: threading.Event
-    ) -> Iterator[tuple]:
-        for command in HANDSHAKE:
-            connection.send(command_bytes(endpoint.idcode, command))
-        offset, heard_at = connection.first_offset, time.monotonic()
+        self,
+        idcode: int,
+        line: Connection,
+        attempt: dict,
+        deliver: Callable[[tuple], None],
+        stop: threading.Event,
+    ) -> None:
+        """Receive until the line breaks or the client stops, keeping ``attempt`` up to date."""
+        attempt |= {"stream_id": line.stream_id, "first_offset": line.first_offset}
+        deliver(("attempts", attempt | {"close_reason": None}))
+        attempt["close_reason"] = "io_error"
+        handshake = Handshake(lambda code: line.send(command_bytes(idcode, code)), self.answer_s)
+        handshake.open()
+        heard_at = time.monotonic()
         while not stop.is_set() and time.monotonic() - heard_at < self.silence_s:
-            data = connection.receive()
+            attempt["config_requests"] = handshake.requests
+            data = line.receive()
             if data == b"":
                 return
             if data:
-                yield (
-                    endpoint.endpoint_id,
-                    connection.stream_id,
-                    offset,
-                    data,
-                    time.time_ns() // 1000,
-                )
-                offset, heard_at = offset + len(data), time.monotonic()
+                offset = line.first_offset + attempt["byte_count"]
+                chunk = line.stream_id, offset, data, _now_us()
+                deliver(("chunks", dict(zip(LANDED["chunks"].names, chunk))))
+                attempt["byte_count"] += len(data)
+                heard_at = time.monotonic()
+            handshake.hear(data or b"")
+        if stop.is_set():
+            attempt["close_reason"] = "stopped"
         with suppress(OSError):
-            connection.send(command_bytes(endpoint.idcode, STOP_DATA))
+            line.send(command_bytes(idcode, STOP_DATA))
 
 
-def _gather(inbox: queue.Queue, is_over: Callable[[], bool], seconds: float) -> list[tuple]:
-    """The reads of the next ``seconds``, or fewer if they are large or no more can come."""
-    reads, size, deadline = [], 0, time.monotonic() + seconds
+def _gather(inbox: queue.Queue, is_over: Callable[[], bool], seconds: float) -> dict[str, list]:
+    """The rows of the next ``seconds`` by table, or fewer if they are large or no more can come."""
+    rows, size, deadline = {table: [] for table in LANDED}, 0, time.monotonic() + seconds
     while size < _BATCH_BYTES and time.monotonic() < deadline:
         try:
-            reads.append(inbox.get(timeout=_POLL_S))
-            size += len(reads[-1][3])
+            table, row = inbox.get(timeout=_POLL_S)
         except queue.Empty:
             if is_over():
                 break
-    return reads
+        else:
+            rows[table].append(row)
+            size += len(row.get("payload", b""))
+    return rows

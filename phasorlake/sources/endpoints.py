@@ -1,130 +1,160 @@
-"""Reading a fleet of live devices on the executors, by polling or over standing connections."""
+"""Standing connections to a fleet of live devices, held by tasks on the executors.
+
+The collector lands what it receives as Parquet files, and streaming jobs read those:
+
+    <landing>/chunks/      the bytes of every connection, each a stream of its own
+    <landing>/attempts/    a row when a connection opens, and one when any attempt ends
+
+So connections stay open however long a batch takes, and a batch can be replayed after a failure.
+"""
 
 import io
 import math
 import time
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector
+from pyspark import InheritableThread, TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from phasorlake import schemas
 from phasorlake.operators.commands import usable_idcode
-from phasorlake.sources.client import Client, Endpoint
+from phasorlake.sources.client import LANDED, Client, Endpoint
 from phasorlake.sources.files import Folder, arrow_location, create_file
-from phasorlake.sources.scratch import scratch_folder
+from phasorlake.sources.tables import stream_table
 
-# A task holds one thread and one connection for each of its endpoints.
+# A task holds a thread and a connection for each of its endpoints: this many if cores allow it.
 ENDPOINTS_PER_TASK = 256
 
-_STOP_MARKER = "_STOP"
-
-
-def _shares(endpoints: DataFrame, per_task: int) -> DataFrame:
-    """The endpoints that have an address, spread over as few partitions as will hold them."""
-    reachable = endpoints.dropna(subset=["host", "port"]).withColumn(
-        "idcode", usable_idcode(F.col("idcode"))
-    )
-    tasks = max(math.ceil(reachable.count() / per_task), 1)
-    return reachable.select(*Endpoint._fields).repartition(tasks, "endpoint_id")
-
-
-class _PollingReader(DataSourceStreamReader):
-    """A micro-batch is one visit to every endpoint. Devices cannot replay, so offsets only tick."""
-
-    def __init__(self, shares: str, client: Client, visit_s: float | None) -> None:
-        self._shares, self._client, self._visit_s = shares, client, visit_s
-
-    def initialOffset(self) -> dict:
-        return {"polled_at": 0}
-
-    def latestOffset(self) -> dict:
-        return {"polled_at": time.time_ns()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        files, folder = arrow_location(self._shares)
-        listed = files.get_file_info(FileSelector(folder))
-        return [InputPartition(file.path) for file in listed if file.extension == "parquet"]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        files, _ = arrow_location(self._shares)
-        share = pq.read_table(partition.value, filesystem=files).to_pylist()
-        deadline = time.monotonic() + (math.inf if self._visit_s is None else self._visit_s)
-        return self._client.receive(
-            [Endpoint(**row) for row in share], lambda: time.monotonic() >= deadline
-        )
+_STOPS, _STARTS = "_STOP", "_started"
+_WATCH_S = 0.2
+_STOP_GRACE_S = 30.0
 
 
-def read_endpoints(
-    endpoints: DataFrame,
-    client: Client = Client(),
-    visit_s: float | None = 10.0,
-    per_task: int = ENDPOINTS_PER_TASK,
-) -> DataFrame:
-    """A stream of chunks, with their ``endpoint_id``, from polling every endpoint.
-
-    In each micro-batch a task connects to its endpoints, shakes hands, receives for ``visit_s``
-    (or, with None, until the client gives up), sends stop and closes. What devices would have sent
-    between two visits is missed; ``collect_endpoints`` has no such gaps.
-    """
-    spark = endpoints.sparkSession
-    shares = Folder(spark, scratch_folder(spark, "endpoints")).path
-    _shares(endpoints, per_task).write.parquet(shares)
-    source_name = f"endpoints_{uuid.uuid4().hex}"
-
-    class EndpointSource(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return source_name
-
-        def schema(self) -> str:
-            return f"endpoint_id string, {schemas.CHUNKS}"
+def _collect_share(
+    share: Iterator[Row], client: Client, landing: str, run: str, stop: str, flush_s: float
+) -> None:
+    files, folder = arrow_location(landing)
+    endpoints = [Endpoint(*row) for row in share]
+    create_file(files, f"{folder}/{_STARTS}/{run}/{TaskContext.get().partitionId()}", b"")
 
-        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-            return _PollingReader(shares, client, visit_s)
+    def should_stop() -> bool:
+        return files.get_file_info(f"{folder}/{stop}").is_file
 
-    spark.dataSource.register(EndpointSource)
-    return spark.readStream.format(source_name).load()
+    for table, rows in client.receive(endpoints, should_stop, flush_s):
+        content = io.BytesIO()
+        pq.write_table(rows, content)
+        create_file(files, f"{folder}/{table}/{uuid.uuid4().hex}.parquet", content.getvalue())
 
 
-def collect_endpoints(
-    endpoints: DataFrame,
-    landing: str,
-    client: Client = Client(),
-    flush_s: float = 1.0,
-    per_task: int = ENDPOINTS_PER_TASK,
-) -> None:
-    """Hold a connection to every endpoint, and land its bytes as Parquet files of chunks.
+class Collector:
+    """Connects to every endpoint with a host and port on entering, and stops them all on leaving.
 
-    Runs until ``stop_collecting`` is called or the client has given up on all endpoints, and
-    occupies one core per ``per_task`` endpoints meanwhile. If an executor is lost, Spark starts its
-    task elsewhere, which connects again; only bytes that had not been landed are lost.
+    Its tasks never end by themselves, so it takes at most half of the cluster's cores and spreads
+    a fleet of any size over those. If an executor is lost, Spark starts its task elsewhere, which
+    connects again; only bytes that had not been landed are lost.
     """
-    root = Folder(endpoints.sparkSession, landing)
-    root.create()
-    location, earlier_stops = root.path, len(root.names(_STOP_MARKER))
 
-    def collect(share: Iterator[Row]) -> None:
-        files, folder = arrow_location(location)
-
-        def should_stop() -> bool:
-            return files.get_file_info(f"{folder}/{_STOP_MARKER}/{earlier_stops}").is_file
-
-        for received in client.receive([Endpoint(*row) for row in share], should_stop, flush_s):
-            content = io.BytesIO()
-            pq.write_table(pa.table(received), content)
-            create_file(files, f"{folder}/{uuid.uuid4().hex}.parquet", content.getvalue())
-
-    _shares(endpoints, per_task).foreachPartition(collect)
+    def __init__(
+        self,
+        endpoints: DataFrame,
+        landing: str,
+        client: Client = Client(),
+        flush_s: float = 1.0,
+        per_task: int = ENDPOINTS_PER_TASK,
+        start_timeout_s: float = 120.0,
+    ) -> None:
+        self._spark, self._start_timeout_s = endpoints.sparkSession, start_timeout_s
+        self._root, self._run = Folder(self._spark, landing), uuid.uuid4().hex
+        self._stop = f"{_STOPS}/{len(self._root.names(_STOPS))}"
+        reachable = endpoints.dropna(subset=["host", "port"]).select(
+            *Endpoint._fields[:-1], usable_idcode(F.col("idcode")).alias("idcode")
+        )
+        cores = self._spark.sparkContext.defaultParallelism
+        self._slots = cores // int(self._spark.conf.get("spark.task.cpus", "1"))
+        self._tasks = max(min(math.ceil(reachable.count() / per_task), self._slots // 2), 1)
+        self._shares = reachable.repartition(self._tasks, "endpoint_id")
+        places = {"landing": self._root.path, "run": self._run, "stop": self._stop}
+        self._collect = partial(_collect_share, client=client, flush_s=flush_s, **places)
+        self._thread = InheritableThread(self._run_tasks, session=self._spark, daemon=True)
+        self._failure: Exception | None = None
+
+    def _run_tasks(self) -> None:
+        self._spark.sparkContext.addJobTag(self._run)
+        try:
+            self._shares.foreachPartition(self._collect)
+        except Exception as failure:
+            self._failure = failure
+
+    def __enter__(self) -> "Collector":
+        for table in LANDED:
+            Folder(self._spark, f"{self._root.path}/{table}").create()
+        self._thread.start()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._thread.is_alive() and not self._root.has(self._stop):
+            self._root.create_text(self._stop, "")
+        self._thread.join(_STOP_GRACE_S)
+        if self._thread.is_alive():
+            self._spark.sparkContext.cancelJobsWithTag(self._run)
+            self._thread.join()
+
+    def chunks(self) -> DataFrame:
+        """The stream of everything that has been landed, and that will be."""
+        return stream_table(self._spark, "chunks", f"{self._root.path}/chunks")
+
+    def wait(self, query: StreamingQuery | None = None) -> None:
+        """Block until ``stop_collecting`` is called or the client has given up on all endpoints.
+
+        A ``query`` over ``chunks`` then works off what is left and is stopped. This raises as soon
+        as that query or the collector fails, or if some endpoints have found no core in time.
+        """
+        try:
+            if query and self._tasks >= self._slots:
+                raise RuntimeError("collecting and decoding together need at least two cores")
+            self._watch(query)
+            if query:
+                if not self._root.has_entries("chunks"):
+                    # A batch without rows still creates the output tables.
+                    nothing = self._spark.createDataFrame([], schemas.CHUNKS)
+                    nothing.write.mode("append").parquet(f"{self._root.path}/chunks")
+                query.processAllAvailable()
+        finally:
+            if query:
+                query.stop()
+
+    def _watch(self, query: StreamingQuery | None) -> None:
+        deadline, started = time.monotonic() + self._start_timeout_s, 0
+        while self._thread.is_alive():
+            if query and not query.isActive:
+                raise query.exception() or RuntimeError("decoding was stopped before collecting")
+            if started < self._tasks:
+                started = len(self._root.names(f"{_STARTS}/{self._run}"))
+                if started < self._tasks and time.monotonic() > deadline:
+                    raise TimeoutError(f"only {started} of {self._tasks} collector tasks have started")
+            self._thread.join(_WATCH_S)
+        if self._failure:
+            raise self._failure
+
+
+def collect_endpoints(endpoints: DataFrame, landing: str, client: Client = Client()) -> None:
+    """Land the bytes of every endpoint for other jobs to decode, until ``stop_collecting``."""
+    with Collector(endpoints, landing, client) as collector:
+        collector.wait()
 
 
 def stop_collecting(spark: SparkSession, landing: str) -> None:
     """Ask the collector that is running on ``landing`` to stop its devices and end."""
     root = Folder(spark, landing)
-    root.create_text(f"{_STOP_MARKER}/{len(root.names(_STOP_MARKER))}", "")
+    root.create_text(f"{_STOPS}/{len(root.names(_STOPS))}", "")
+
+
+def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """The ``chunks`` or ``attempts`` that a collector has landed so far."""
+    return spark.read.schema(from_arrow_schema(LANDED[table])).parquet(f"{landing}/{table}")

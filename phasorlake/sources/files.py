@@ -20,6 +20,25 @@ class Folder:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._new_path(self.path))
 
+    def has(self, child: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._fs.exists(self._new_path(self.path, child))
+
+    def has_entries(self, child: str) -> bool:
+        """Whether a subfolder holds anything."""
+        return self._fs.listStatusIterator(self._new_path(self.path, child)).hasNext()
+
+    def move(self, child: str, new_child: str) -> None:
+        """Give a file or subfolder a name that isn't taken."""
+        target = self._new_path(self.path, new_child)
+        self._fs.mkdirs(target.getParent())
+        if self.has(new_child) or not self._fs.rename(self._new_path(self.path, child), target):
+            raise OSError(f"could not move {child} to {new_child} in {self.path}")
+
+    def release(self) -> None:
+        """Remove the folder and its content. Only for folders that this run has made."""
+        self._fs.delete(self._new_path(self.path), True)
+
     def names(self, child: str) -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; empty if it doesn't exist."""
         folder = self._new_path(self.path, child)

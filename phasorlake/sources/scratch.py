@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phasorlake.sources.files import Folder
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -32,4 +39,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the tables that this thread materializes in the block, once the block ends."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            Folder(spark, folder).release()

@@ -1,26 +1,27 @@
-"""Output tables that can be rewritten safely with nothing but plain files.
+"""Output tables that change together, and that any tool can read at ``<root>/<table>``.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a job that stops halfway
-loses both. A store never deletes or changes a file. Every commit writes new folders and then a
-marker, and readers see only the folders that have a marker:
+loses both. Here a commit writes its folders under ``_staged``, then a marker in ``_commits``, and
+only then moves them into place. A job that stops before the marker has changed nothing; one that
+stops after it is finished by the next writer.
 
-    <root>/<table>/commit=<name>/[<column>=<value>/]part-...
-    <root>/_commits/<name>
-
-Names sort in the order of their commits. One job at a time may write to a store.
+What a commit replaces is released if the same run wrote it. The output of an earlier run is never
+removed: it is kept under ``_replaced`` for its owner. One job at a time may write to a store.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phasorlake.sources.files import Folder
+from phasorlake.sources.scratch import scratch_scope
 
 # RFC 4180 quoting, UTC times with microseconds, and text left exactly as it is.
 _CSV = {
@@ -40,74 +41,97 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": chr(0xFDD0)}}
 
 _MARKERS = "_commits"
+# A run keeps its latest markers, since a reader may be about to open one of them.
+_MARKERS_KEPT = 8
+# Appended rows are partitioned by ``period`` and ``commit``, so recent ones are found quickly.
+_PERIOD_COMMITS = 32
 
 
-def by_partition(rows: DataFrame, column: str) -> DataFrame:
+def by_partition(rows: DataFrame, *columns: str) -> DataFrame:
     """Ready rows for writing: small partitions get few files, and large ones many tasks."""
-    return rows.hint("rebalance", column)
+    return rows.hint("rebalance", *columns)
+
 
+def _load(
+    store: "Store", child: str, schema: StructType, file_format: str, parts: Sequence[str] = ("",)
+) -> DataFrame:
+    base = store.folder(child)
+    paths = [f"{base}/{part}" for part in parts if store.root.has(f"{child}/{part}")]
+    if not paths:
+        return store.spark.createDataFrame([], schema).limit(0)
+    reader = store.spark.read.options(basePath=base, **_READ_OPTIONS[file_format])
+    return reader.load(paths, file_format, schema).select(*schema.names)
 
-@dataclass
-class Snapshot:
-    """The tables and notes of a store as of some commits."""
 
-    spark: SparkSession
-    root: Folder
-    commits: list[str]
-    tables: dict[str, dict]
-    notes: dict[str, Any]
+class Store:
+    """A folder of tables, with the ``notes`` and the ``number`` of its last commit."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.root = spark, Folder(spark, path)
+        markers = self.root.names(_MARKERS)
+        self._adopt(json.loads(self.root.read_text(f"{_MARKERS}/{markers[-1]}")) if markers else {})
+
+    def _adopt(self, marker: dict) -> None:
+        self._marker, self.number = marker, marker.get("number", -1)
+        self.tables, self.notes = marker.get("tables", {}), marker.get("notes", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold the table now, for tools that read its files directly."""
-        return [f"{self.root.path}/{table}/{part}" for part in self._live_parts(table)]
+    def folder(self, table: str) -> str:
+        """Where a table lies, for tools that read its files directly."""
+        return f"{self.root.path}/{table}"
 
-    def unused_folders(self, table: str) -> list[str]:
-        """The folders of replaced or failed commits. With no job running, they may be removed."""
-        in_use = {part.partition("/")[0] for part in self._live_parts(table)}
-        unused = (name for name in self.root.names(table) if name not in in_use)
-        return [f"{self.root.path}/{table}/{name}" for name in unused]
+    def _schema(self, table: str) -> StructType:
+        if table not in self:
+            raise LookupError(f"nothing has been committed to {table!r} in {self.root.path} yet")
+        return StructType.fromJson(self.tables[table]["schema"])
 
     def read(self, table: str) -> DataFrame:
         """The table's rows, under the schema that it was written with."""
-        return self.read_parts(table).drop("commit")
+        return _load(self, table, self._schema(table), self.tables[table]["format"])
 
-    def read_parts(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
-        """Rows with the name of their ``commit``, optionally from some files or folders only.
+    def read_since(self, table: str, first_commit: int) -> DataFrame:
+        """The rows that were appended from one commit on, with the number of their ``commit``."""
+        periods = range(first_commit // _PERIOD_COMMITS, self.number // _PERIOD_COMMITS + 1)
+        parts = [f"period={period}" for period in periods] if first_commit else [""]
+        rows = _load(self, table, self._schema(table).add("commit", "long"), "parquet", parts)
+        return rows.where(f"commit BETWEEN {first_commit} AND {self.number}")
 
-        ``parts`` are paths below the table's folder.
-        """
-        about, base = self._about(table), f"{self.root.path}/{table}"
-        schema = StructType.fromJson(about["schema"]).add("commit", "string")
-        paths = [f"{base}/{part}" for part in (self._live_parts(table) if parts is None else parts)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.options(basePath=base, **_READ_OPTIONS[about["format"]])
-        return reader.load(paths, about["format"], schema).select(*schema.names)
-
-    def _about(self, table: str) -> dict:
-        if table not in self:
-            raise LookupError(f"nothing has been committed to {table!r} in {self.root.path} yet")
-        return self.tables[table]
 
-    def _live_parts(self, table: str) -> list[str]:
-        about = self._about(table)
-        parts = [f"commit={name}" for span in about["spans"] for name in self.commits[slice(*span)]]
-        if about["mode"] != "replace_partitions":
-            return parts
-        newest = {name: part for part in parts for name in self.root.names(f"{table}/{part}")}
-        return [f"{part}/{name}" for name, part in newest.items()]
+class Commit:
+    """A commit in the making. Each write returns its rows, which can be read until it ends."""
 
+    def __init__(self, store: Store) -> None:
+        self.store, self.number = store, store.number + 1
+        self.name = f"{self.number:012d}-{uuid.uuid4().hex[:8]}"
+        self.tables = dict(store.tables)
+        # For each place below the store's root, the staged folder that is to take it.
+        self.moves: dict[str, str] = {}
 
-class Commit(Snapshot):
-    """A commit in the making. It reads its own writes, and each write returns what it wrote."""
+    def _stage(self, table: str, mode: str) -> str:
+        before = self.store.tables.get(table)
+        if before and before["mode"] != mode:
+            raise ValueError(f"{table!r} is kept by {before['mode']}, not by {mode}")
+        if not before and self.store.root.has(table):
+            raise FileExistsError(f"{self.store.folder(table)} was not written by a job")
+        self.tables[table] = {"mode": mode}
+        return f"_staged/{self.name}/{table}"
+
+    def _write(
+        self, table: str, rows: DataFrame, mode: str, columns: Sequence[str], file_format: str
+    ) -> tuple[str, DataFrame]:
+        staged = self._stage(table, mode)
+        writer = rows.write.options(**_WRITE_OPTIONS[file_format]).partitionBy(*columns)
+        writer.save(self.store.folder(staged), file_format)
+        self.tables[table] |= {"format": file_format, "schema": rows.schema.jsonValue()}
+        return staged, _load(self.store, staged, rows.schema, file_format)
 
-    @property
-    def part(self) -> str:
-        """The name of this commit's folder below each table."""
-        return f"commit={self.commits[-1]}"
+    def _partitions(self, staged: str, depth: int) -> list[str]:
+        found, names = [""], self.store.root.names
+        for _ in range(depth):
+            found = [f"{path}/{name}" for path in found for name in names(staged + path)]
+        return found
 
     def replace(
         self,
@@ -117,80 +141,97 @@ class Commit(Snapshot):
         file_format: str = "parquet",
     ) -> DataFrame:
         """Make ``rows`` the whole table, as ``parquet`` or ``csv``."""
-        laid_out = by_partition(rows, partition_by) if partition_by else rows
-        return self._write(table, laid_out, "replace", partition_by, file_format)
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(table, rows, "append")
-
-    def compact(self, table: str, rows: DataFrame) -> DataFrame:
-        """Like ``append``, but rewrite the earlier rows too, so that the table has few files."""
-        everything = self.read(table).unionByName(rows).hint("rebalance") if table in self else rows
-        self.tables.pop(table, None)
-        return self.append(table, everything)
+        columns = [partition_by] if partition_by else []
+        laid_out = by_partition(rows, *columns) if columns else rows
+        self.moves[table], written = self._write(table, laid_out, "replace", columns, file_format)
+        return written
+
+    def replace_except(
+        self, table: str, rows: DataFrame, is_left_out: Column, partition_by: str | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """``replace`` with some of the rows, in one pass. Gives the table and the other rows."""
+        columns = ["left_out", *([partition_by] if partition_by else [])]
+        marked = rows.withColumn("left_out", is_left_out.cast("int"))
+        laid_out = by_partition(marked, *columns) if partition_by else marked
+        staged, written = self._write(table, laid_out, "replace", columns, "parquet")
+        self.tables[table]["schema"] = rows.schema.jsonValue()
+        self.moves[table] = f"{staged}/left_out=0"
+        Folder(self.store.spark, self.store.folder(self.moves[table])).create()
+        kept, others = (written.where(F.col("left_out") == side) for side in (0, 1))
+        return kept.drop("left_out"), others.drop("left_out")
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that occur in ``rows``, and keep the others as they are.
 
         The rows are not shuffled, so new ones should come ``by_partition``.
         """
-        return self._write(table, rows, "replace_partitions", partition_by)
+        staged, written = self._write(table, rows, "replace_partitions", [partition_by], "parquet")
+        self.moves |= {table + path: staged + path for path in self._partitions(staged, 1)}
+        return written
 
-    def new_folder(self, name: str, mode: str = "replace") -> str:
-        """This commit's folder for ``name``, to save something in it that is not a table."""
-        before = self.tables.get(name)
-        if before and before["mode"] != mode:
-            raise ValueError(f"{name!r} is kept by {before['mode']}, not by {mode}")
-        # The commits that count are kept as ranges, so a marker stays small however long a stream
-        # runs.
-        spans, number = (
-            list(before["spans"]) if before and mode != "replace" else [],
-            len(self.commits) - 1,
-        )
-        first = spans.pop()[0] if spans and spans[-1][1] == number else number
-        self.tables[name] = {"mode": mode, "spans": [*spans, (first, number + 1)]}
-        return f"{self.root.path}/{name}/{self.part}"
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table."""
+        staged, written = self._write(table, rows, "append", partition_by, "parquet")
+        place = f"period={self.number // _PERIOD_COMMITS}/commit={self.number}"
+        for path in self._partitions(staged, len(partition_by)):
+            self.moves[f"{table}{path}/{place}"] = staged + path
+        return written
 
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        mode: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ) -> DataFrame:
-        folder = self.new_folder(table, mode)
-        rows.write.save(
-            folder, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format]
-        )
-        self.tables[table] |= {"format": file_format, "schema": rows.schema.jsonValue()}
-        return self.read_parts(table, [self.part]).drop("commit")
+    def new_folder(self, name: str) -> str:
+        """Where to save something that is not a table. It will replace ``Store.folder(name)``."""
+        self.moves[name] = self._stage(name, "replace")
+        return self.store.folder(self.moves[name])
 
 
-class Store(Snapshot):
-    """A folder of tables, as of the last commit when it was opened or that was made through it."""
+class WritableStore(Store):
+    """A store in the hands of the one job that writes to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        root = Folder(spark, path)
-        commits = root.names(_MARKERS)
-        state = json.loads(root.read_text(f"{_MARKERS}/{commits[-1]}")) if commits else {}
-        super().__init__(spark, root, commits, state.get("tables", {}), state.get("notes", {}))
+        super().__init__(spark, path)
+        self._own_places: set[str] = set()
+        self._own_markers: deque[str] = deque()
+        self._settle()
+
+    def _release(self, child: str) -> None:
+        Folder(self.spark, self.folder(child)).release()
+
+    def _settle(self) -> None:
+        """Move the last commit's folders into place, as far as that hasn't happened yet."""
+        for place, staged in self._marker.get("moves", {}).items():
+            if not self.root.has(staged):
+                continue
+            if place in self._own_places:
+                self._release(place)
+            elif self.root.has(place):
+                self.root.move(place, f"_replaced/{self._marker['name']}/{place}")
+            self.root.move(staged, place)
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
-        """Write tables that become visible together, with the ``notes``, if the block succeeds."""
-        name = f"{len(self.commits):010d}-{uuid.uuid4().hex[:8]}"
-        draft = Commit(
-            self.spark, self.root, [*self.commits, name], dict(self.tables), self.notes | notes
-        )
-        yield draft
-        state = {"tables": draft.tables, "notes": draft.notes}
-        self.root.create_text(f"{_MARKERS}/{name}", json.dumps(state))
-        self.commits, self.tables, self.notes = draft.commits, draft.tables, draft.notes
+        """Write tables that take effect together, with the ``notes``, if the block succeeds."""
+        draft = Commit(self)
+        try:
+            with scratch_scope(self.spark):
+                yield draft
+        except BaseException:
+            self._release(f"_staged/{draft.name}")
+            raise
+        marker = {name: getattr(draft, name) for name in ("number", "name", "tables", "moves")}
+        marker["notes"] = self.notes | notes
+        self.root.create_text(f"{_MARKERS}/{draft.name}", json.dumps(marker))
+        self._adopt(marker)
+        self._settle()
+        self._release(f"_staged/{draft.name}")
+        # Appended folders are never replaced, so a long stream has nothing to remember.
+        self._own_places |= {place for place in draft.moves if "/commit=" not in place}
+        self._own_markers.append(draft.name)
+        if len(self._own_markers) > _MARKERS_KEPT:
+            self._release(f"{_MARKERS}/{self._own_markers.popleft()}")
 
 
 def publish(rows: DataFrame, output: str, table: str, **layout: str) -> DataFrame:
     """Replace one table of the store at ``output``, and read it back."""
-    with Store(rows.sparkSession, output).commit() as commit:
-        return commit.replace(table, rows, **layout)
+    store = WritableStore(rows.sparkSession, output)
+    with store.commit() as commit:
+        commit.replace(table, rows, **layout)
+    return store.read(table)

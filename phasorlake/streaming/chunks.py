@@ -1,94 +1,95 @@
 """Streaming jobs over devices' raw bytes.
 
-Frames are published as soon as their last byte is there, also behind a hole. What a stream carries
-from batch to batch (unfinished frames, early chunks, configurations) lies in tables of the output
-store rather than in per-stream state. That lets the batch operators do the work, so a busy stream
-is cut by many tasks, and nothing has to be dropped for lateness: late bytes make their stream be
-cut again from just before them, and the rows that change are retracted and replaced.
+Frames are published as soon as their last byte is there, also behind a hole. Nothing is dropped for
+lateness: the rows that late bytes overturn are retracted and replaced.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phasorlake.functions import header
-from phasorlake.functions.header import MAX_FRAME_BYTES
-from phasorlake.jobs.rebinding import FRAMES, Decoder, decode_changes
-from phasorlake.operators.binding import BYTE_BLOCK_BITS, records_of
+from phasorlake.jobs.progress import Load
+from phasorlake.jobs.rebinding import CONFIG_FRAMES, FRAMES, Decoding, rebind, record_configs
+from phasorlake.operators.binding import BYTE_BLOCK_BITS, bind_spans, records_of
 from phasorlake.operators.records import frequency_series
-from phasorlake.operators.splitting import split_frames
 from phasorlake.schemas import FRAME_KEY
-from phasorlake.sources.changelog import Changelog
+from phasorlake.sources.changelog import Changelog, added
 from phasorlake.sources.scratch import materialize
 from phasorlake.sources.store import Commit
+from phasorlake.streaming.cutting import CARRY, CHUNKS, Recut, continue_cuts
 from phasorlake.streaming.runner import EVERY_SECOND, Sink, Trigger, start_commits
 
-CHUNKS = Changelog("chunks", "stream_id", "last_byte")
-FREQUENCY = Changelog("frequency", "stream_id", "seq")
-BOUND_FRAMES = Changelog("bound_frames", "stream_id", "seq")
-
-# The destination of the bytes between frames, and of the start of an unfinished frame.
-SKIPPED = "skipped_bytes"
-
-
-def _resume_marks(commit: Commit, arrived: DataFrame) -> DataFrame:
-    """Where each stream's stored cut may first be changed by the bytes that arrived.
-
-    That is the first row that reaches into them, or earlier skipped bytes that could turn out to
-    begin a frame that does.
-    """
-    first_new = CHUNKS.marks_of(arrived, "byte_offset")
-    nearby = FRAMES.since(
-        commit, first_new.withColumn("start", F.col("start") - 2 * MAX_FRAME_BYTES)
-    )
-    reach = f"seq + length(frame) + if(destination = '{SKIPPED}', {MAX_FRAME_BYTES}, 0)"
-    affected = nearby.join(first_new, "stream_id").where(f"{reach} > start")
-    return FRAMES.marks_of(first_new.union(affected.select(*FRAME_KEY)), "start")
-
-
-def cut_changes(commit: Commit, chunks: DataFrame) -> DataFrame:
-    """Store a batch of chunks, bring the cut in ``FRAMES`` up to date, and return its changes."""
-    last_byte = F.expr("byte_offset + length(payload) - 1")
-    pending = CHUNKS.add(
-        commit, chunks.where("length(payload) > 0").withColumn("last_byte", last_byte)
-    )
-    marks = CHUNKS.marks_of(pending, "byte_offset")
-    if FRAMES.name in commit:
-        marks = materialize(_resume_marks(commit, pending))
-        pending = CHUNKS.since(commit, marks).join(
-            marks.withColumnRenamed("start", "skip_below"), "stream_id"
-        )
-    destination = F.when(F.col("intact"), header.frame_type()).otherwise(SKIPPED)
-    cut = split_frames(pending).select(*FRAME_KEY, "frame", destination.alias("destination"))
-    return FRAMES.revise(commit, cut, marks)
+FREQUENCY = Changelog("frequency", tuple(FRAME_KEY))
+BOUND_FRAMES = Changelog("bound_frames", tuple(FRAME_KEY))
+
+
+def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None) -> DataFrame:
+    """Take in one batch, and return its changes: to the results, or else to ``FRAMES``."""
+    sized = batch.selectExpr("*", "byte_offset + length(payload) - 1 AS last_byte")
+    arrived = commit.append(CHUNKS, sized.where("last_byte >= byte_offset"))
+    load = Load(commit, arrived, "stream_id", "byte_offset", "last_byte", CARRY)
+    spans = materialize(continue_cuts(load.keys, arrived))
+    carries = spans.where("carry IS NOT NULL").select("stream_id", "carry")
+    frames = spans.selectExpr("stream_id", "inline(frames)")
+    changes = added(frames.withColumn("destination", header.frame_type()))
+    results = decoding and added(decoding.decode(bind_spans(spans)))
+    tally = spans.selectExpr("-int(carry IS NOT NULL) AS left", "config_seq = get(frames, 0).seq AS new")
+    tally = tally.union(load.keys.selectExpr("1", "false"))
+    left_out, announces = tally.selectExpr("sum(left)", "bool_or(new)").first()
+
+    if not left_out:
+        changes = commit.append(FRAMES.name, changes)
+    else:
+        recut = Recut(commit, load.keys.join(carries, "stream_id", "left_anti"), arrived)
+        changes = commit.append(FRAMES.name, changes.unionByName(recut.changes))
+        redone = changes.join(recut.keys, "stream_id", "left_semi")
+        tails = recut.tails(redone)
+        if decoding:
+            corrected, last_configs = rebind(commit, recut.keys, redone, decoding, BYTE_BLOCK_BITS)
+            results = results.unionByName(corrected)
+            tails = tails.join(last_configs, "stream_id", "left")
+        else:
+            tails = tails.withColumn("config", F.lit(None))
+        carries = carries.union(tails.selectExpr("stream_id", f"(tail_offset, tail, config)::{CARRY}"))
+
+    load.remember(carries)
+    if not decoding:
+        return changes
+    if announces or left_out or CONFIG_FRAMES.name not in commit.store:
+        record_configs(commit, changes, decoding)
+    return commit.append(decoding.results.name, results)
 
 
-def split_stream(
+def decode_stream(
     chunks: DataFrame,
+    decoding: Decoding | None,
     output: str,
     checkpoint: str,
     trigger: Trigger = EVERY_SECOND,
     sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Continuously cut bytes into checked frames of any type; read them from ``FRAMES``."""
-    return start_commits(chunks, cut_changes, output, checkpoint, trigger, sink)
+    """Continuously cut bytes into frames, bind them and keep what ``decoding`` makes of them."""
+    apply = partial(_cut_and_decode, decoding=decoding)
+    return start_commits(chunks, apply, output, checkpoint, trigger, sink)
 
 
-def decode_stream(
+def split_stream(
     chunks: DataFrame,
-    results: Changelog,
-    decode: Decoder,
     output: str,
     checkpoint: str,
     trigger: Trigger = EVERY_SECOND,
     sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Continuously cut bytes into frames, bind them and keep what ``decode`` makes of them."""
+    """Continuously cut bytes into intact frames of any type; read them from ``FRAMES``."""
+    return decode_stream(chunks, None, output, checkpoint, trigger, sink)
 
-    def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        return decode_changes(commit, cut_changes(commit, batch), results, decode, BYTE_BLOCK_BITS)
 
-    return start_commits(chunks, apply, output, checkpoint, trigger, sink)
+def to_frequency(pmu_index: int = 1) -> Decoding:
+    """The decoding that gives one PMU's frequency for every record, in ``FREQUENCY``."""
+    return Decoding(FREQUENCY, lambda bound: frequency_series(records_of(bound), pmu_index))
 
 
 def frequency_stream(
@@ -100,11 +101,7 @@ def frequency_stream(
     pmu_index: int = 1,
 ) -> StreamingQuery:
     """Turn raw bytes into one PMU's frequency for every frame; read it from ``FREQUENCY``."""
-
-    def decode(bound: DataFrame) -> DataFrame:
-        return frequency_series(records_of(bound), pmu_index)
-
-    return decode_stream(chunks, FREQUENCY, decode, output, checkpoint, trigger, sink)
+    return decode_stream(chunks, to_frequency(pmu_index), output, checkpoint, trigger, sink)
 
 
 def bind_stream(
@@ -119,4 +116,4 @@ def bind_stream(
     def decode(bound: DataFrame) -> DataFrame:
         return bound.select(*FRAME_KEY, "frame", "config_seq", "config_frame")
 
-    return decode_stream(chunks, BOUND_FRAMES, decode, output, checkpoint, trigger, sink)
+    return decode_stream(chunks, Decoding(BOUND_FRAMES, decode), output, checkpoint, trigger, sink)

@@ -1,14 +1,18 @@
-"""The always-on job: from standing connections to decoded records."""
+"""The always-on job, from standing connections to decoded output, and the log of its connections."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
 
-from phasorlake import schemas
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from phasorlake.functions import config, header
+from phasorlake.operators.splitting import split_frames
+from phasorlake.plans.series import Series, with_sum_before
 from phasorlake.sources.client import Client
-from phasorlake.sources.endpoints import collect_endpoints
-from phasorlake.sources.files import Folder
-from phasorlake.sources.tables import stream_table
-from phasorlake.streaming.chunks import decode_stream
-from phasorlake.streaming.frames import RECORDS, decode_keyed
+from phasorlake.sources.endpoints import Collector, read_landed
+from phasorlake.sources.store import Store
+from phasorlake.streaming.chunks import decode_stream, to_frequency
+from phasorlake.streaming.frames import TO_RECORDS
 from phasorlake.streaming.runner import EVERY_SECOND, Sink
 
 
@@ -18,24 +22,69 @@ def live_fleet_ingest(
     output: str,
     checkpoint: str,
     client: Client = Client(),
+    frequency: bool = False,
     sink: Sink | None = None,
+    config_sink: Sink | None = None,
     **collector_options: float,
-) -> None:
-    """Stay connected to every endpoint and stream its records, to ``sink`` and in ``RECORDS``.
+) -> DataFrame:
+    """Stay connected to every endpoint and stream its records, or its first PMU's ``frequency``.
+
+    The rows go to ``sink`` and to ``RECORDS`` or ``FREQUENCY``. Each configuration's fields go to
+    ``config_sink`` and to the table ``configurations``. Slow decoding never costs a connection or a
+    byte; failed decoding stops the devices and raises. Blocks until ``stop_collecting`` is called
+    on ``landing``, decodes what is left, and returns all rows with their ``endpoint_id``.
+    """
+    spark, decoding = endpoints.sparkSession, to_frequency() if frequency else TO_RECORDS
+    decoding = replace(decoding, lists_configs=True, config_sink=config_sink)
+    with Collector(endpoints, landing, client, **collector_options) as collector:
+        chunks = collector.chunks()
+        collector.wait(decode_stream(chunks, decoding, output, checkpoint, EVERY_SECOND, sink))
+    return with_endpoint(decoding.results.current(Store(spark, output)), landing)
+
+
+def _attempts(spark: SparkSession, landing: str) -> DataFrame:
+    rows = read_landed(spark, landing, "attempts")
+    identity = ["stream_id", "endpoint_id", "opened_at"]
+    outcome = (F.max(name).alias(name) for name in rows.columns if name not in identity)
+    return rows.groupBy(identity).agg(*outcome)
+
+
+def collected_sessions(spark: SparkSession, landing: str) -> DataFrame:
+    """A collector's attempts as ``device_sessions``, for the fleet reports. Open ones have no end."""
+    columns = "stream_id", "endpoint_id", "opened_at", "closed_at", "close_reason"
+    return _attempts(spark, landing).select(*columns)
+
+
+def with_endpoint(rows: DataFrame, landing: str) -> DataFrame:
+    """Put the ``endpoint_id`` in front of rows that came from a collector's streams."""
+    senders = collected_sessions(rows.sparkSession, landing).select("stream_id", "endpoint_id")
+    return rows.join(senders, "stream_id", "left").select("endpoint_id", *rows.columns)
+
+
+def connection_log(spark: SparkSession, landing: str) -> DataFrame:
+    """Every attempt of a collector, with what it brought, how its handshake went and why it ended.
 
-    The collector only lands bytes in ``landing``, and a streaming query decodes them from there. So
-    slow or failed decoding never costs a connection or a byte. Blocks until ``stop_collecting`` is
-    called on ``landing``, then decodes what is left.
+    ``attempt`` counts from 1 for each endpoint. The ``handshake`` is ``clean`` if the connection
+    began with a configuration, ``recovered`` if one came later, at ``config_seq``, and ``failed``
+    without one. A refused attempt has neither a handshake nor a stream.
     """
-    spark = endpoints.sparkSession
-    Folder(spark, landing).create()
-    chunks = stream_table(spark, "chunks", landing)
-    query = decode_stream(chunks, RECORDS, decode_keyed, output, checkpoint, EVERY_SECOND, sink)
-    try:
-        collect_endpoints(endpoints, landing, client, **collector_options)
-        if not Folder(spark, landing).names("."):
-            # A batch without rows still creates the output tables.
-            spark.createDataFrame([], schemas.CHUNKS).write.mode("append").parquet(landing)
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    frames = split_frames(read_landed(spark, landing, "chunks")).where("intact")
+    is_config = header.has_type("Config-2") & F.expr(f"{config.block_bounds()} IS NOT NULL")
+    found = frames.groupBy("stream_id").agg(
+        F.count("*").alias("frame_count"), F.min(F.when(is_config, F.col("seq"))).alias("config_seq")
+    )
+    series = Series.in_time("endpoint_id", order="opened_at")
+    numbered = with_sum_before(_attempts(spark, landing), series, "earlier", F.lit(1))
+    handshake = """CASE WHEN config_seq = first_offset THEN 'clean'
+        WHEN config_seq IS NOT NULL THEN 'recovered'
+        WHEN first_offset IS NOT NULL THEN 'failed' END"""
+    return numbered.join(found, "stream_id", "left").selectExpr(
+        "endpoint_id",
+        "earlier + 1 AS attempt",
+        "nvl2(first_offset, stream_id, NULL) AS stream_id",
+        "byte_count",
+        "coalesce(frame_count, 0) AS frame_count",
+        "config_seq",
+        f"{handshake} AS handshake",
+        "close_reason",
+    )

@@ -1,32 +1,27 @@
 """Streaming jobs over frames that a collector has already cut."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from phasorlake import schemas
 from phasorlake.functions import clock
-from phasorlake.jobs.rebinding import FRAMES, decode_changes
+from phasorlake.jobs.progress import Load
+from phasorlake.jobs.rebinding import Decoding, decode_load
 from phasorlake.operators.binding import DAMAGED, records_of
-from phasorlake.operators.configs import config_report, configs_of
 from phasorlake.operators.frames import with_destination
 from phasorlake.operators.records import keyed_records
-from phasorlake.plans.series import SEQ_BLOCK_BITS
+from phasorlake.schemas import FRAME_KEY
 from phasorlake.sources.changelog import Changelog
-from phasorlake.sources.store import Commit, Snapshot
-from phasorlake.streaming.first_seen import first_seen
+from phasorlake.sources.store import Commit, Store
 from phasorlake.streaming.runner import EVERY_SECOND, Sink, Trigger, start_commits
 
-RECORDS = Changelog("records", "stream_id", "seq")
-
-
-def _checked_once(frames: DataFrame) -> DataFrame:
-    return first_seen(with_destination(frames), *schemas.FRAME_KEY, SEQ_BLOCK_BITS)
-
+RECORDS = Changelog("records", tuple(FRAME_KEY))
+TO_RECORDS = Decoding(RECORDS, lambda bound: keyed_records(records_of(bound)), lists_configs=True)
+ROUTED = "routed"
 
-def decode_keyed(bound: DataFrame) -> DataFrame:
-    """The decoder for ``RECORDS``."""
-    return keyed_records(records_of(bound))
+_SEEN = "seen"
 
 
 def record_stream(
@@ -41,14 +36,8 @@ def record_stream(
     Each configuration is listed in the table ``configurations`` as it arrives. Frames that came
     before their configuration are handed on when it does.
     """
-
-    def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        changes = FRAMES.add(commit, batch)
-        announced = configs_of(changes.where("destination = 'Config-2'"))
-        commit.append("configurations", config_report(announced))
-        return decode_changes(commit, changes, RECORDS, decode_keyed)
-
-    return start_commits(_checked_once(frames), apply, output, checkpoint, trigger, sink)
+    apply = partial(decode_load, decoding=TO_RECORDS)
+    return start_commits(frames, apply, output, checkpoint, trigger, sink)
 
 
 def frame_counts_stream(
@@ -63,15 +52,18 @@ def frame_counts_stream(
     Each batch publishes what it adds to every second and stream. Such counts just add up, so a
     second shows at once and never has to be closed.
     """
-    described = with_destination(frames).select(
-        *schemas.FRAME_KEY,
-        "destination",
-        clock.period_start("received_at", clock.SECOND).alias("window_start"),
-        F.expr("coalesce(length(frame), 0) AS size"),
-    )
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("window_start", "stream_id").agg(
+        load = Load(commit, batch, *FRAME_KEY)
+        described = with_destination(batch).select(
+            *FRAME_KEY,
+            "destination",
+            clock.period_start("received_at", clock.SECOND).alias("window_start"),
+            F.expr("coalesce(length(frame), 0) AS size"),
+        )
+        fresh = commit.append(_SEEN, load.unseen(_SEEN, described.distinct(), FRAME_KEY))
+        load.remember()
+        counts = fresh.groupBy("window_start", "stream_id").agg(
             F.count("*").alias("frame_count"),
             F.count_if(F.col("destination") == "Data").alias("data_frames"),
             F.count_if(F.col("destination").isin(*DAMAGED)).alias("damaged_frames"),
@@ -79,11 +71,10 @@ def frame_counts_stream(
         )
         return commit.append("counts", counts)
 
-    new_frames = first_seen(described, *schemas.FRAME_KEY, SEQ_BLOCK_BITS)
-    return start_commits(new_frames, apply, output, checkpoint, trigger, sink)
+    return start_commits(frames, apply, output, checkpoint, trigger, sink)
 
 
-def throughput(store: Snapshot) -> DataFrame:
+def throughput(store: Store) -> DataFrame:
     """The frames, streams and bytes that arrived in each second, from ``frame_counts_stream``."""
     counts = store.read("counts")
     return counts.groupBy("window_start").agg(
@@ -98,19 +89,25 @@ def route_frames_stream(
 ) -> StreamingQuery:
     """Sort every frame, unchanged and exactly once, into a folder of Parquet files.
 
-    An intact frame goes to ``zone=intact/destination=<type>``, and any other row to
-    ``zone=quarantine/destination=<reason>``.
+    An intact frame goes to ``routed/zone=intact/destination=<type>``, and any other row to
+    ``routed/zone=quarantine/destination=<reason>``.
     """
-    zone = F.when(F.col("destination").isin(*DAMAGED), "quarantine").otherwise("intact")
-    writer = _checked_once(frames).withColumn("zone", zone).writeStream.trigger(**trigger)
-    return writer.partitionBy("zone", "destination").start(
-        output, "parquet", checkpointLocation=checkpoint
-    )
+
+    def apply(commit: Commit, batch: DataFrame) -> DataFrame:
+        load = Load(commit, batch, *FRAME_KEY)
+        fresh = with_destination(load.unseen(_SEEN, batch.dropDuplicates(FRAME_KEY), FRAME_KEY))
+        zone = F.when(F.col("destination").isin(*DAMAGED), "quarantine").otherwise("intact")
+        routed = commit.append(ROUTED, fresh.withColumn("zone", zone), ["zone", "destination"])
+        commit.append(_SEEN, routed.select(FRAME_KEY))
+        load.remember()
+        return routed
+
+    return start_commits(frames, apply, output, checkpoint, trigger)
 
 
 def routed_frames(spark: SparkSession, output: str) -> DataFrame:
     """The frames that ``route_frames_stream`` has committed."""
-    return spark.read.schema(f"{schemas.FRAMES}, zone string, destination string").parquet(output)
+    return Store(spark, output).read(ROUTED)
 
 
 def routing_summary(routed: DataFrame) -> DataFrame:

@@ -7,25 +7,50 @@ from pyspark.sql.streaming import StreamingQuery
 from phasorlake.analytics.frequency import alarm_signals, alarms_of
 from phasorlake.analytics.lines import angle_alarms_of
 from phasorlake.analytics.quality import SPELL_GAP_US, merge_spells, spells_of
-from phasorlake.analytics.readings import is_sample, voltage_angles
+from phasorlake.analytics.readings import is_sample, once, voltage_angles
 from phasorlake.functions import clock, status
+from phasorlake.jobs.progress import IS_LATE, Load, rewind
 from phasorlake.schemas import READING_KEY
-from phasorlake.sources.changelog import Changelog
+from phasorlake.sources.changelog import Changelog, added
 from phasorlake.sources.scratch import materialize
 from phasorlake.sources.store import Commit
-from phasorlake.streaming.first_seen import first_seen
 from phasorlake.streaming.runner import EVERY_SECOND, Sink, Trigger, start_commits
 
-FREQUENCY_ALARMS = Changelog("frequency_alarms", "pmu_id", "event_time")
-ANGLE_ALARMS = Changelog("angle_alarms", "second_start", "second_start", also=("line_id",))
-SPELLS = Changelog("spells", "pmu_id", "end_time")
+FREQUENCY_ALARMS = Changelog("frequency_alarms", tuple(READING_KEY))
+ANGLE_ALARMS = Changelog("angle_alarms", ("line_id", "second_start"))
+SPELLS = Changelog("spells", ("pmu_id", "start_time"))
 LATEST_STATE = "latest_state"
 
-_SIGNALS = Changelog("signals", "pmu_id", "event_time")
-_ANGLES = Changelog("angles", "second_start", "event_time", also=("pmu_id",))
+_SIGNALS, _ANGLES, _INSTANTS = "signals", "angles", "instants"
+_TIME = "unix_micros(event_time)"
 
-# Blocks of about eighteen minutes, in microseconds.
-_TIME_BLOCK_BITS = 30
+
+def _alarms_from(signals: DataFrame, starts: DataFrame) -> DataFrame:
+    """The alarms of signals that begin at their PMU's ``low``, when it is in its ``state``."""
+    before = starts.where("state IS NOT NULL").selectExpr(
+        "pmu_id", "timestamp_micros(low - 1) AS event_time", "state AS new_state"
+    )
+    return alarms_of(signals.unionByName(before, allowMissingColumns=True)).where("freq_hz IS NOT NULL")
+
+
+def _replayed_alarms(load: Load, signals: DataFrame, since: int) -> DataFrame:
+    """Replay late PMUs up to the first stored signal behind their new ones, and compare."""
+    late = load.keys.where(IS_LATE).select("pmu_id", "low", "high")
+    stored, alarms = (
+        rows.join(late, "pmu_id").where(f"{_TIME} >= low")
+        for rows in (load.store.read_since(_SIGNALS, since), FREQUENCY_ALARMS.current(load.store, since))
+    )
+    ends = stored.where(f"{_TIME} > high").groupBy("pmu_id").agg(F.min("event_time").alias("end"))
+    # The state before a stretch is the one that the next alarm leaves, or else the present one.
+    left = alarms.groupBy("pmu_id").agg(F.min_by("old_state", "event_time").alias("left"))
+    starts = load.keys.join(left, "pmu_id", "left").join(ends, "pmu_id", "left")
+    starts = materialize(starts.selectExpr("pmu_id", "low", "end", "coalesce(left, carry) AS state"))
+    stored, alarms = (
+        rows.join(starts.select("pmu_id", "end"), "pmu_id").where("end IS NULL OR event_time <= end")
+        for rows in (stored, alarms)
+    )
+    replay = signals.unionByName(stored.select(signals.columns)).distinct()
+    return FREQUENCY_ALARMS.differences(alarms, _alarms_from(replay, starts))
 
 
 def frequency_alarm_stream(
@@ -38,18 +63,21 @@ def frequency_alarm_stream(
 ) -> StreamingQuery:
     """Raise and clear frequency alarms as readings come; read them from ``FREQUENCY_ALARMS``.
 
-    A PMU's state is its last stored signal. A late reading replays the PMU from its own time on,
-    and alarms that it overturns are retracted.
+    Each batch hands every PMU's state on to the next. A late reading replays its PMU up to the
+    stored reading behind it, and alarms that it overturns are retracted.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        signals = _SIGNALS.add(commit, alarm_signals(batch, sites))
-        marks = _SIGNALS.marks_of(signals)
-        if FREQUENCY_ALARMS.name not in commit:
-            return FREQUENCY_ALARMS.add(commit, alarms_of(signals))
-        replay = _SIGNALS.since(commit, _SIGNALS.rewound(commit, marks)).dropDuplicates(READING_KEY)
-        alarms = alarms_of(replay).join(marks, "pmu_id").where("event_time >= start").drop("start")
-        return FREQUENCY_ALARMS.revise(commit, alarms, marks)
+        signals = commit.append(_SIGNALS, alarm_signals(batch, sites))
+        load = Load(commit, signals, "pmu_id", _TIME, carry_type="string")
+        last = signals.groupBy("pmu_id").agg(F.max_by("new_state", "event_time").alias("last"))
+        states = "pmu_id", "if(high < reach, carry, last) AS carry"
+        load.remember(load.keys.join(last, "pmu_id").selectExpr(*states))
+        if (since := rewind(load.keys)) is None:
+            changes = added(_alarms_from(signals, load.keys.withColumnRenamed("carry", "state")))
+        else:
+            changes = _replayed_alarms(load, signals, since)
+        return commit.append(FREQUENCY_ALARMS.name, changes)
 
     return start_commits(readings, apply, output, checkpoint, trigger, sink)
 
@@ -70,13 +98,23 @@ def angle_alarm_stream(
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        second = clock.period_start("event_time", clock.SECOND)
-        angles = _ANGLES.add(commit, voltage_angles(batch).withColumn("second_start", second))
-        marks = ANGLE_ALARMS.marks_of(angles)
-        if ANGLE_ALARMS.name in commit:
-            angles = _ANGLES.since(commit, marks).dropDuplicates(READING_KEY)
-        alarms = angle_alarms_of(angles.select(*READING_KEY, "angle_rad"), lines)
-        return ANGLE_ALARMS.revise(commit, alarms, marks)
+        periods = {
+            "second_start": clock.period_start("event_time", clock.SECOND),
+            "hour": clock.period_number("event_time", clock.HOUR),
+        }
+        angles = commit.append(_ANGLES, voltage_angles(batch).withColumns(periods))
+        load = Load(commit, angles, "hour", "unix_micros(second_start)")
+        load.remember()
+        measured = [*READING_KEY, "angle_rad"]
+        if (since := rewind(load.keys)) is None:
+            changes = added(angle_alarms_of(angles.select(measured), lines))
+        else:
+            seconds = materialize(angles.select("second_start").distinct())
+            stored = load.store.read_since(_ANGLES, since).join(seconds, "second_start")
+            angles = angles.select(measured).union(stored.select(measured)).distinct()
+            old = ANGLE_ALARMS.current(load.store, since).join(seconds, "second_start")
+            changes = ANGLE_ALARMS.differences(old, angle_alarms_of(angles, lines))
+        return commit.append(ANGLE_ALARMS.name, changes)
 
     return start_commits(readings, apply, output, checkpoint, trigger, sink)
 
@@ -101,10 +139,10 @@ def latest_state_stream(
     )
 
     def apply(commit: Commit, updated: DataFrame) -> DataFrame:
-        if LATEST_STATE in commit:
+        if LATEST_STATE in commit.store:
             old, new = (
                 rows.select("pmu_id", F.struct(*latest.columns).alias(name))
-                for rows, name in ((commit.read(LATEST_STATE), "old"), (updated, "new"))
+                for rows, name in ((commit.store.read(LATEST_STATE), "old"), (updated, "new"))
             )
             updated = new.join(old, "pmu_id", "full").selectExpr(
                 "inline(array(coalesce(new, old)))"
@@ -126,18 +164,18 @@ def reporting_spells_stream(
     A batch's new readings are folded into spells and merged with the stored ones that they touch.
     So an open spell shows at once and grows, and a late reading can join two.
     """
-    instants = readings.select(*READING_KEY, status.is_trusted().eqNullSafe(True).alias("trusted"))
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        if SPELLS.name not in commit:
-            return SPELLS.add(commit, spells_of(batch))
-        fresh = materialize(spells_of(batch))
-        marks = SPELLS.marks_of(fresh, "start_time").withColumn(
-            "start", clock.shifted("start", -SPELL_GAP_US)
-        )
-        return SPELLS.revise(
-            commit, merge_spells(SPELLS.since(commit, marks).unionByName(fresh)), marks
-        )
-
-    new_readings = first_seen(instants, *READING_KEY, _TIME_BLOCK_BITS)
-    return start_commits(new_readings, apply, output, checkpoint, trigger, sink)
+        load = Load(commit, batch, "pmu_id", _TIME)
+        instants = once(batch, status.is_trusted().alias("trusted"))
+        fresh = spells_of(commit.append(_INSTANTS, load.unseen(_INSTANTS, instants, READING_KEY)))
+        load.remember()
+        if (since := rewind(load.keys, f"low - {SPELL_GAP_US}")) is None:
+            return commit.append(SPELLS.name, added(fresh))
+        distance = "greatest(low - unix_micros(end_time), unix_micros(start_time) - high)"
+        stored = SPELLS.current(load.store, since).join(load.keys, "pmu_id")
+        near = materialize(stored.where(f"{distance} <= {SPELL_GAP_US}").select(fresh.columns))
+        merged = merge_spells(near.union(materialize(fresh)))
+        return commit.append(SPELLS.name, SPELLS.differences(near, merged))
+
+    return start_commits(readings, apply, output, checkpoint, trigger, sink)

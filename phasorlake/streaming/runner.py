@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phasorlake.sources.files import Folder
 from phasorlake.sources.scratch import scratch_folder
-from phasorlake.sources.store import Commit, Store
+from phasorlake.sources.store import Commit, WritableStore
 
 # Arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
@@ -34,7 +34,7 @@ def start_commits(
     The batch's id is committed with its rows, so the batch that Spark replays after a stop is
     recognized. ``sink`` gets what ``apply`` returns, before the commit.
     """
-    store = Store(stream.sparkSession, output)
+    store = WritableStore(stream.sparkSession, output)
     checkpoint = Folder(stream.sparkSession, checkpoint).path
     if store.notes.get("checkpoint", checkpoint) != checkpoint:
         raise ValueError(f"{output} was written with the checkpoint {store.notes['checkpoint']}")

@@ -2,7 +2,6 @@
 
 import csv
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,7 +86,7 @@ def test_measurements_are_replaced_and_rejects_quarantined(spark, tmp_path):
     (row,) = written.collect()
     assert (row.freq_hz, row.voltages[0].magnitude, len(row.currents)) == (49.975, 5, 1)
     store = Store(spark, str(tmp_path))
-    assert store.read("measurements").count() == 1
+    assert spark.read.parquet(str(tmp_path / "measurements")).count() == 1
     assert all("/event_date=2024-01-01/" in file for file in written.inputFiles())
     assert_same_rows(
         store.read("quarantine"), [("s", 0, DATA, "no_config"), ("s", 3, damaged(DATA), "bad_crc")]
@@ -100,8 +99,8 @@ def test_other_tools_can_read_the_export(spark, tmp_path):
         measurements.export_frequency_csv(
             dataframe(spark, "frames", SESSION), sessions, str(tmp_path)
         )
-    (folder,) = Store(spark, str(tmp_path)).folders("frequency")
-    (file,) = Path(folder.removeprefix("file:")).glob("endpoint=north/*.csv")
+    (file,) = (tmp_path / "frequency").rglob("*.csv")
+    assert file.parent == tmp_path / "frequency" / "endpoint=north"
     with file.open(encoding="utf-8", newline="") as lines:
         (line,) = csv.DictReader(lines)
     assert list(line.values()) == [
@@ -140,7 +139,19 @@ def test_after_every_day_the_table_equals_a_fresh_decoding(spark, tmp_path, stop
     store = Store(spark, str(tmp_path))
     assert not store.read(daily.DECODED.name).where("retracted").isEmpty()
     daily.incremental_ingest(*arguments)
-    assert Store(spark, str(tmp_path)).commits == store.commits
+    assert Store(spark, str(tmp_path)).number == store.number
+
+
+def test_a_day_that_has_grown_is_loaded_again(spark, tmp_path):
+    frames, sessions = odd_rows("frames"), odd_rows("device_sessions")
+    for rows in (frames[::3], frames):
+        tables = dataframe(spark, "frames", rows), dataframe(spark, "device_sessions", sessions)
+        decoded = daily.incremental_ingest(tables[0], str(tmp_path / "decoded"), max_loads=1)
+        catalog = daily.device_catalog_upsert(*tables, str(tmp_path / "catalog"), max_loads=1)
+    assert_same_rows(decoded, stated_on("incremental_ingest", frames=frames))
+    assert_same_rows(
+        catalog, stated_on("device_catalog_upsert", frames=frames, device_sessions=sessions)
+    )
 
 
 def test_a_late_load_never_brings_old_settings_back(spark, tmp_path):
@@ -161,7 +172,7 @@ def test_uploads_may_come_in_any_order_and_twice(spark, tmp_path, stop_before_co
         return archive.backfill_merge(*tables, str(tmp_path))
 
     merge(uploads[::2])
-    earlier = set(Store(spark, str(tmp_path)).folders(archive.ARCHIVE))
+    earlier = set(tmp_path.glob("archive/*/*.parquet"))
     stop_before_commit(merge, uploads[1::2])
     merge(uploads[1::2])
     merged = merge(uploads[::2])
@@ -178,7 +189,17 @@ def test_uploads_may_come_in_any_order_and_twice(spark, tmp_path, stop_before_co
         "rocof_hz_s",
     ]
     assert_same_rows(merged.select(*columns, F.get("voltages", 0)["magnitude"]), expected)
-    assert len(earlier - set(Store(spark, str(tmp_path)).folders(archive.ARCHIVE))) == 2
+    assert len({file.parent for file in earlier if not file.exists()}) == 2
+
+
+def test_readings_that_come_after_a_merge_reach_the_archive(spark, tmp_path):
+    readings, uploads = odd_rows("readings"), odd_rows("reading_backfills")
+    for rows, more in ((readings[::2], uploads), (readings, [])):
+        tables = dataframe(spark, "readings", rows), dataframe(spark, "reading_backfills", more)
+        merged = archive.backfill_merge(*tables, str(tmp_path))
+    expected = stated_on("backfill_merge", readings=readings, reading_backfills=uploads)
+    origins = merged.select("pmu_id", "event_time", "action", "backfill_id")
+    assert_same_rows(origins, [row[:4] for row in expected])
 
 
 def test_redundant_feeds_give_one_reading(spark, tmp_path):

@@ -1,26 +1,28 @@
 """Capture folders, and the device client on made-up devices. No socket is opened."""
 
+import itertools
+import os
 import socket
 import time
 from binascii import crc_hqx
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
+from pyspark.errors import StreamingQueryException
 
+from phasorlake.operators.fleet import endpoint_outages
 from phasorlake.sources import captures, endpoints
 from phasorlake.sources.client import Client, Endpoint, TcpConnection
 from phasorlake.sources.store import Store
-from phasorlake.streaming import chunks, fleet
-from phasorlake.streaming.frames import RECORDS
-from phasorlake.streaming.runner import catch_up
-from tests.builders import Pmu, config_frame, data_frame
+from phasorlake.streaming import fleet
+from tests.builders import CONFIG_2, Pmu, config_frame, damaged, data_frame, frame
 from tests.odd_rows import STREAMS
 from tests.support import assert_same_rows, dataframe, rows_of
 
-GREETING = config_frame(Pmu()) + data_frame(Pmu().measure(freq=50.25))
+CONFIG, DATA = config_frame(Pmu()), data_frame(Pmu().measure(freq=50.25))
 
 
 def test_captures_come_back_in_batch_and_as_a_stream(spark, tmp_path):
@@ -88,8 +90,14 @@ class ScriptedFleet:
 
     def run(self, should_stop=lambda: False, **settings):
         client = Client(self.connect, pause_s=0.001, **settings)
-        batches = client.receive(self.endpoints, should_stop, flush_s=0.05)
-        return sorted(tuple(row.values())[1:4] for batch in batches for row in batch.to_pylist())
+        self.landed = defaultdict(list)
+        for table, rows in client.receive(self.endpoints, should_stop, flush_s=0.05):
+            self.landed[table] += rows.to_pylist()
+        return sorted(tuple(row.values())[:3] for row in self.landed["chunks"])
+
+    def endings(self, endpoint_id):
+        own = (row for row in self.landed["attempts"] if row["endpoint_id"] == endpoint_id)
+        return [(row["close_reason"], row["byte_count"]) for row in own if row["closed_at"]]
 
 
 def test_client_reconnects_and_outlives_other_endpoints():
@@ -98,7 +106,7 @@ def test_client_reconnects_and_outlives_other_endpoints():
         dead=[],
         mute=[[b""], [b"e", b""]],
     )
-    assert devices.run(max_failures=2) == [
+    assert devices.run(max_failures=2, answer_s=None) == [
         ("a1", 0, b"d"),
         ("a2", 0, b"ab"),
         ("a2", 2, b"c"),
@@ -106,16 +114,42 @@ def test_client_reconnects_and_outlives_other_endpoints():
     ]
     assert devices.heard["a"] == [1, 5, 2, "closed"] * 2 + ["refused"] * 2
     assert devices.heard["dead"] == ["refused"] * 2
+    assert devices.endings("a") == [("io_error", 3), ("io_error", 1), *[("refused", 0)] * 2]
+
+
+def test_the_configuration_is_requested_until_a_good_one_comes():
+    # The first two answers are deliberately damaged and malformed.
+    malformed = frame(CONFIG_2, CONFIG[14:-3])
+    devices = ScriptedFleet(
+        clean=[[CONFIG[:3], CONFIG[3:] + DATA, damaged(CONFIG), b""]],
+        spoiled=[[damaged(CONFIG), DATA, malformed, b"\xaa" + CONFIG, b""]],
+        never=[[DATA, b""]],
+    )
+    devices.run(max_failures=1, answer_s=60)
+    assert devices.heard["clean"] == [1, 5, 2, "closed", "refused"]
+    assert devices.heard["spoiled"] == [1, 5, 5, 5, 2, "closed", "refused"]
+    assert devices.heard["never"] == [1, 5, "closed", "refused"]
+    devices = ScriptedFleet(slow=[[None, None, CONFIG, b""]])
+    devices.run(max_failures=1, answer_s=0)
+    assert devices.heard["slow"] == [1, 5, 5, 5, 2, "closed", "refused"]
+
+
+def test_a_fault_in_one_talk_is_raised_while_others_go_on():
+    devices = ScriptedFleet(broken=[[KeyError()]], idle=[lambda: time.sleep(0.01)])
+    with pytest.raises(KeyError):
+        devices.run()
 
 
 def test_client_stops_every_open_device_on_shutdown():
     devices = ScriptedFleet(busy=[lambda: b"x"], idle=[lambda: time.sleep(0.01)], dead=[])
-    assert devices.run(lambda: len(devices.heard["busy"]) == len(devices.heard["idle"]) == 3)
-    assert devices.heard["busy"] == devices.heard["idle"] == [1, 5, 2, 1, "closed"]
+    busy, idle = devices.heard["busy"], devices.heard["idle"]
+    assert devices.run(lambda: len(busy) == len(idle) == 3, answer_s=None)
+    assert busy == idle == [1, 5, 2, 1, "closed"]
+    assert devices.endings("idle") == [("stopped", 0)]
 
 
 def test_client_stops_devices_if_its_consumer_leaves():
-    devices = ScriptedFleet(busy=[lambda: b"x"])
+    devices = ScriptedFleet(busy=[lambda: CONFIG])
     batches = Client(devices.connect).receive(devices.endpoints, lambda: False, flush_s=0.05)
     next(batches)
     batches.close()
@@ -137,60 +171,75 @@ def test_tcp_connection_tells_a_pause_from_a_hang_up():
 
 
 @pytest.fixture
-def greeters(spark):
-    """Endpoints, and a client whose devices send two frames and then stay on the line."""
+def live(spark, tmp_path):
+    """Runs the live job on 60 devices that answer commands, and then send without a pause."""
 
-    class Greeter:
+    class Device:
         first_offset = 0
 
         def __init__(self, endpoint):
             if endpoint.host == "down.invalid":
                 raise ConnectionRefusedError
-            self.stream_id, self.reads = (
-                f"{endpoint.endpoint_id}:{endpoint.idcode}",
-                [GREETING[:9], GREETING[9:]],
-            )
-
-        def receive(self):
-            return self.reads.pop(0) if self.reads else time.sleep(0.01)
+            self.stream_id, self.reads = f"{endpoint.endpoint_id}:{endpoint.idcode}", iter([])
 
         def send(self, data):
-            pass
+            halves = itertools.cycle([DATA[:9], DATA[9:]])
+            self.reads = {5: iter([CONFIG]), 2: halves, 1: iter([])}[data[15]]
+
+        def receive(self):
+            time.sleep(0.1)
+            return next(self.reads, None)
 
         def close(self):
             pass
 
-    listed = [
-        ("a", "up.invalid", 1, 7),
-        ("b", "up.invalid", 1, -7),
-        ("c", "down.invalid", 1, 7),
-        ("d", None, 1, 7),
+    listed = [(f"e{n}", "up.invalid", 1, n - 1) for n in range(60)]
+    listed += [("down", "down.invalid", 1, 7), ("unlisted", None, 1, 7)]
+    locations = [str(tmp_path / name) for name in ("landing", "output", "checkpoint")]
+
+    def run(**options):
+        fleet_table = dataframe(spark, "endpoints", listed)
+        return fleet.live_fleet_ingest(fleet_table, *locations, Client(Device), **options)
+
+    return run
+
+
+def test_a_fleet_beyond_the_cores_is_heard_without_gaps(spark, live, tmp_path):
+    landing, published, listed = str(tmp_path / "landing"), [], []
+
+    def sink(rows, _):
+        published.append({stream for (stream,) in rows_of(rows.select("stream_id"))})
+        if [len(streams) for streams in published].count(60) == 3:
+            endpoints.stop_collecting(spark, landing)
+
+    def config_sink(rows, _):
+        listed.extend(rows_of(rows.where("field_key = '1-STN'").select("field_value")))
+
+    found = live(frequency=True, sink=sink, config_sink=config_sink, per_task=1)
+    log = fleet.connection_log(spark, landing).collect()
+    heard = [row for row in log if row.endpoint_id != "down"]
+    assert {(row.attempt, row.handshake, row.close_reason) for row in heard} == {(1, "clean", "stopped")}
+    assert {row.close_reason for row in log if row.endpoint_id == "down"} == {"refused"}
+    assert {"e0:1001", "e8:7"} < {row.stream_id for row in heard} and len(heard) == 60
+    expected = [
+        (row.endpoint_id, seq, 50.25)
+        for row in heard
+        for seq in range(len(CONFIG), row.byte_count - len(DATA) + 1, len(DATA))
     ]
-    return dataframe(spark, "endpoints", listed), Client(Greeter)
+    assert_same_rows(found.select("endpoint_id", "seq", "freq_hz"), expected)
+    assert listed == [("NORTH",)] * 60
+    assert "configurations" in Store(spark, str(tmp_path / "output"))
+    assert endpoint_outages(fleet.collected_sessions(spark, landing)).isEmpty()
 
 
-def test_polling_source_feeds_the_frequency_stream(spark, greeters):
-    output = catch_up(
-        chunks.frequency_stream, endpoints.read_endpoints(*greeters, visit_s=0.5, per_task=2)
-    )
-    found = chunks.FREQUENCY.current(Store(spark, output)).select("stream_id", "freq_hz")
-    assert_same_rows(found, [("a:7", 50.25), ("b:1001", 50.25)])
+def test_dead_decoding_stops_the_devices_and_raises(spark, live, tmp_path):
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        live(sink=lambda *_: 1 / 0)
+    sessions = fleet.collected_sessions(spark, str(tmp_path / "landing"))
+    assert sessions.where("close_reason = 'stopped'").count() == 60
 
 
-def test_standing_connections_run_until_asked_to_stop(spark, greeters, tmp_path):
-    landing, output, checkpoint = (
-        str(tmp_path / name) for name in ("landing", "output", "checkpoint")
-    )
-    with ThreadPoolExecutor() as background:
-        running = background.submit(
-            fleet.live_fleet_ingest, greeters[0], landing, output, checkpoint, greeters[1]
-        )
-        while not running.done() and not list(tmp_path.glob("landing/[!.]*.parquet")):
-            time.sleep(0.1)
-        assert not running.done()
-        endpoints.stop_collecting(spark, landing)
-        running.result()
-    found = RECORDS.current(Store(spark, output)).selectExpr(
-        "stream_id", "map_from_entries(fields)['1-FREQ']"
-    )
-    assert_same_rows(found, [("a:7", [50.25]), ("b:1001", [50.25])])
+def test_endpoints_that_get_no_core_raise(live, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4 * (os.cpu_count() or 1))
+    with pytest.raises(TimeoutError, match="collector tasks"):
+        live(per_task=1, start_timeout_s=3)

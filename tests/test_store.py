@@ -1,15 +1,18 @@
-"""Commits are all or nothing, nothing is ever deleted, and changelogs read only what they need."""
+"""Commits are all or nothing, tables suit plain readers, and only a run's own files are removed."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from phasorlake.sources.changelog import Changelog
-from phasorlake.sources.scratch import scratch_folder
-from phasorlake.sources.store import Store, publish
+from phasorlake.jobs import progress
+from phasorlake.sources.changelog import Changelog, added
+from phasorlake.sources.files import Folder
+from phasorlake.sources.scratch import materialize, scratch_folder, scratch_scope
+from phasorlake.sources.store import Store, WritableStore, publish
 from tests.support import assert_same_rows, rows_of
 
-LOG = Changelog("log", "key", "place")
+LOG = Changelog("log", ("key", "place"))
 
 
 def values(spark, names, *rows):
@@ -25,23 +28,47 @@ def test_scratch_space_on_a_cluster_must_be_shared():
         scratch_folder(cluster, "step")
 
 
-def test_a_failed_commit_leaves_no_trace_and_removes_nothing(spark, tmp_path):
+def test_a_scope_releases_only_the_scratch_tables_made_in_it(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inner = materialize(outer)
+    exist = [Path(rows.inputFiles()[0].removeprefix("file:")).exists() for rows in (outer, inner)]
+    assert exist == [True, False]
+
+
+def test_a_failed_commit_leaves_no_trace_and_a_rerun_removes_nothing(spark, tmp_path):
     publish(spark.range(3), str(tmp_path), "numbers")
     files = set(tmp_path.rglob("*"))
-    with pytest.raises(ZeroDivisionError), Store(spark, str(tmp_path)).commit(load=1) as commit:
+    store = WritableStore(spark, str(tmp_path))
+    with pytest.raises(ZeroDivisionError), store.commit(load=1) as commit:
         commit.replace("numbers", spark.range(5))
         commit.append("more", spark.range(1 // 0))
 
     store = Store(spark, str(tmp_path))
     assert (store.read("numbers").count(), store.notes, "more" in store) == (3, {}, False)
-    assert publish(spark.range(7), str(tmp_path), "numbers").count() == 7
-    assert store.read("numbers").count() == 3
-    assert files < set(tmp_path.rglob("*"))
-    assert len(Store(spark, str(tmp_path)).unused_folders("numbers")) == 2
+    assert files == set(tmp_path.rglob("*"))
+    publish(spark.range(7), str(tmp_path), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 7
+    assert spark.read.parquet(*map(str, tmp_path.glob("_replaced/*/numbers"))).count() == 3
+
+
+def test_the_next_writer_finishes_a_commit_that_stopped_halfway(spark, tmp_path, monkeypatch):
+    publish(spark.range(3), str(tmp_path), "numbers")
+    moves = iter([Folder.move])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "move", lambda *names: next(moves, None)(*names))
+        publish(spark.range(5), str(tmp_path), "numbers")
+    assert WritableStore(spark, str(tmp_path)).read("numbers").count() == 5
+
+
+def test_a_folder_of_someone_else_is_left_alone(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    with pytest.raises(FileExistsError):
+        publish(spark.range(3), str(tmp_path), "numbers")
 
 
 def test_only_the_partitions_written_are_replaced(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "a folder"))
+    store = WritableStore(spark, str(tmp_path / "a folder"))
     for rows in ([(1, "old"), (2, "old"), (2, "older")], [(2, "new"), (3, "new")]):
         with store.commit() as commit:
             commit.replace_partitions("table", values(spark, "day, text", *rows), "day")
@@ -59,45 +86,32 @@ def test_csv_keeps_any_text(spark, tmp_path):
 
 
 def test_a_revision_records_only_differences(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    with store.commit() as commit:
-        LOG.add(
-            commit,
-            values(
-                spark,
-                "key, place, v",
-                ("a", 1, 0),
-                ("a", 2, 0),
-                ("a", 3, 0),
-                ("a", 4, 0),
-                ("b", 9, 0),
-            ),
-        )
-    with store.commit() as commit:
-        rows = values(spark, "key, place, v", ("a", 2, 0), ("a", 3, 1), ("a", 5, 0))
-        changes = LOG.revise(commit, rows, values(spark, "key, start", ("a", 2)))
-
+    old = values(spark, "key, place, v", ("a", 2, 0), ("a", 3, 0), ("a", 4, 0))
+    new = values(spark, "key, place, v", ("a", 2, 0), ("a", 3, 1), ("a", 5, 0))
+    changes, store = LOG.differences(old, new), WritableStore(spark, str(tmp_path))
     assert_same_rows(
         changes, [("a", 3, 0, True), ("a", 3, 1, False), ("a", 4, 0, True), ("a", 5, 0, False)]
     )
-    assert_same_rows(LOG.current(store), [("a", 1, 0), *rows_of(rows), ("b", 9, 0)])
-    around = rows_of(LOG.since(store, LOG.rewound(store, values(spark, "key, start", ("a", 5)))))
-    assert sorted(around)[-2:] == [("a", 3, 1), ("a", 5, 0)]
+    for rows in (added(old), changes):
+        with store.commit() as commit:
+            commit.append(LOG.name, rows)
+    assert_same_rows(LOG.current(store), new)
 
 
-def test_lookups_leave_earlier_files_unopened(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("phasorlake.sources.changelog._COMPACT_EVERY", 2)
-    store = Store(spark, str(tmp_path))
-    for load in range(3):
+def test_what_a_long_run_keeps_stays_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(progress, "_RECENT_COMMITS", 16)
+    store = WritableStore(spark, str(tmp_path))
+    for number in range(24):
+        rows = [("busy", number), *[("idle", 0)] * (number == 2)]
         with store.commit() as commit:
-            LOG.add(
-                commit,
-                spark.range(10 * load, 10 * load + 10, 1, 1).selectExpr(
-                    "'a' AS key", "id AS place"
-                ),
-            )
-    marks = values(spark, "key, start", ("a", 20))
-    recent, with_previous = LOG.since(store, marks), LOG.since(store, LOG.rewound(store, marks))
-    assert (recent.count(), len(recent.inputFiles())) == (10, 1)
-    assert min(rows_of(with_previous)) == ("a", 19)
-    assert len(store.folders("log_index")) == 2
+            progress.Load(commit, values(spark, "key, place", *rows), "key", "place").remember()
+    (remembered,) = store.read("recent_progress").collect()
+    assert len(remembered.checkpoints) <= 10
+    assert len(list(tmp_path.glob("_commits/0*"))) == 8
+    assert not [*tmp_path.glob("_staged/*"), *tmp_path.glob("_replaced/*")]
+
+    with store.commit() as commit:
+        late = values(spark, "key, place", ("busy", 21), ("idle", 0), ("new", 0))
+        keys = progress.Load(commit, late, "key", "place").keys
+        found = [progress.rewind(keys.where(f"key = '{key}'")) for key, _ in rows_of(late)]
+    assert found == [21, 2, None]

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from phasorlake.queries import streams as queries
 from phasorlake.sources.store import Store
 from phasorlake.sources.tables import load, stream_table
-from phasorlake.streaming import chunks, frames, readings
+from phasorlake.streaming import chunks, cutting, frames, readings
 from phasorlake.streaming.runner import UNTIL_CAUGHT_UP
 from tests import builders
 from tests.builders import Pmu, config_frame, data_frame, frame
@@ -71,12 +72,53 @@ def test_frames_are_handed_on_with_their_configuration(spark, data_dir):
     assert_same_rows(queries.bind_stream(spark, data_dir), expected)
 
 
-def test_chunks_in_any_order(spark, tmp_path):
+@pytest.mark.parametrize("task_bytes", [cutting.TASK_BYTES, 2000])
+def test_chunks_in_any_order(spark, tmp_path, monkeypatch, task_bytes):
+    monkeypatch.setattr(cutting, "TASK_BYTES", task_bytes)
     store = Feed(spark, tmp_path, "chunks", chunks.frequency_stream).deliver_shuffled()
     expected = stated_on("frequency_series", frames=frames_cut_from(odd_rows("chunks")))
     assert_same_rows(chunks.FREQUENCY.current(store), expected)
 
 
+def test_batches_in_order_never_read_what_is_stored(spark, tmp_path, monkeypatch):
+    pmu, rng = Pmu(format=0), random.Random(3)
+    data = b"".join(
+        config_frame(Pmu(format=0, nominal_hz=rng.choice([50, 60])))
+        + b"\xaa\x01\x7f" * (part == 1)
+        + b"".join(data_frame(pmu.measure(freq=n)) for n in range(30))
+        for part in range(3)
+    )
+    sent = [("s", *piece, 0) for piece in builders.cut_up(data, [700, 901], rng)]
+    sent.append(("s", 1 << 33, data[-100:], 0))
+    with monkeypatch.context() as patch:
+        patch.delattr(Store, "read_since")
+        feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
+        for row in sent:
+            store = feed.deliver([row])
+    expected = stated_on("frequency_series", frames=frames_cut_from(sent))
+    assert_same_rows(chunks.FREQUENCY.current(store), expected)
+
+
+def test_a_repair_ends_where_the_cut_rejoins_and_goes_on_where_it_does_not(spark, tmp_path):
+    plain = frame(builders.HEADER, bytes(984)) * 300
+    streams = {"plain": plain, "interlocked": builders.interlocked_frames(4000)}
+    batches = [
+        [(name, first, data[first:last], 0) for name, data in streams.items()]
+        for first, last in ((30, 200_500), (0, 30), (200_500, None))
+    ]
+    changed = Counter()
+
+    def sink(rows, batch_id):
+        changed.update((batch_id, stream) for (stream,) in rows_of(rows.select("stream_id")))
+
+    feed = Feed(spark, tmp_path, "chunks", chunks.split_stream)
+    for rows in batches:
+        store = feed.deliver(rows, sink=sink)
+    expected = [row[:3] for row in frames_cut_from(row for rows in batches for row in rows)]
+    assert_same_rows(chunks.FRAMES.current(store).drop("destination"), expected)
+    assert changed[1, "plain"] == 1 and changed[1, "interlocked"] > 3000
+
+
 def test_each_frequency_is_published_once_and_only_late_bytes_retract(spark, tmp_path):
     fifty, sixty = Pmu(format=0), Pmu(format=0, nominal_hz=60)
     config, data = config_frame(fifty), data_frame(fifty.measure(freq=500))
@@ -149,7 +191,7 @@ def test_routing_writes_each_frame_once_and_unchanged(spark, tmp_path):
     assert_same_rows(
         frames.routing_summary(routed), stated_on_odd_rows("route_frames_stream", "frames")
     )
-    assert (tmp_path / "output" / "zone=quarantine" / "destination=bad_crc").is_dir()
+    assert (tmp_path / "output/routed/zone=quarantine" / "destination=bad_crc").is_dir()
 
 
 def test_late_readings_correct_frequency_alarms(spark, tmp_path):
