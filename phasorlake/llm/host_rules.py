@@ -81,7 +81,7 @@ def text_measures(text: Column | str) -> Column:
     - ``n_words``, and ``word_chars``, the code points in them;
     - ``n_symbols``: characters that match ``SYMBOLS``;
     - ``n_dup_lines``: lines with a word that equal an earlier line;
-    - ``n_repeat_words``: words in a three-word window that occurs twice or more, the first included.
+    - ``n_repeat_words``: words in any three-word window that occurs twice or more.
     """
     text = or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))

@@ -52,7 +52,7 @@ def _count_items(rows: DataFrame, items_of: ItemsOf, item_type: str) -> DataFram
                 items = items.cast(pa.binary()) if item_type == "binary" else items
                 yield pa.record_batch([items, np.bincount(places), trained], ["item", "n", "m"])
 
-    parts = rows.select("text", "is_training").mapInArrow(count, f"item {item_type}, n long, m long")
+    parts = rows.drop("id").mapInArrow(count, f"item {item_type}, n long, m long")
     return materialize(
         parts.groupBy("item").agg(F.sum("n").alias("occurrences"), F.sum("m").alias("trained"))
     )

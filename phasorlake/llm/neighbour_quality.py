@@ -128,7 +128,8 @@ class QualityModel(NamedTuple):
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     terms = np.concatenate([term_vectors(block) for block in _blocks(texts)])
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * TERMS, terms.ravel())
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * TERMS
+    return pa.ListArray.from_arrays(offsets, terms.ravel())
 
 
 def fit_quality(

@@ -44,7 +44,7 @@ def _majority_bits(lists: pa.Array) -> pa.Array:
     return pa.array(np.packbits(is_set).view(np.int64))
 
 
-def _fingerprints(docs: DataFrame, identity: Column, text_col: str, shingle_words: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, identity: Column, text: str, shingle_words: int) -> DataFrame:
     """A stored table of each row's ``id``, and its fingerprint as ``node``."""
 
     def shingle_hash(word: Column, place: Column) -> Column:
@@ -53,8 +53,9 @@ def _fingerprints(docs: DataFrame, identity: Column, text_col: str, shingle_word
 
     shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     hashes = F.transform(F.slice("words", 1, shingles), shingle_hash)
-    split = docs.select(identity.alias("id"), words(ascii_lower(text_col)).alias("words"))
-    return materialize(split.select("id", F.arrow_udf(_majority_bits, "long")(hashes).alias("node")))
+    split = docs.select(identity.alias("id"), words(ascii_lower(text)).alias("words"))
+    bits = F.arrow_udf(_majority_bits, "long")(hashes)
+    return materialize(split.select("id", bits.alias("node")))
 
 
 def _nearby_cells(bits: Column, segments: int, radius: int) -> Column:

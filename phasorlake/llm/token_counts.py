@@ -104,7 +104,7 @@ class TokenCounter:
         unseen = [pieces[place] for place in places.tolist()]
         lengths[places] = found = list(self._encoded_lengths(unseen))
         self._known.update(
-            (piece, count) for piece, count in zip(unseen, found) if len(piece) <= _REMEMBERED_LENGTH
+            entry for entry in zip(unseen, found) if len(entry[0]) <= _REMEMBERED_LENGTH
         )
         return lengths
 

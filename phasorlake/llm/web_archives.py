@@ -38,7 +38,9 @@ RECORDS = (
 
 _WARC_NAME = "data.warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 # A writer holds an archive's index in memory, so an archive ends after this many records.
 _ARCHIVE_RECORDS = 200_000
@@ -166,7 +168,9 @@ def write_archives(
     known = materialize(rows.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
     first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "url")))
     originals = known.groupBy("content").agg(
-        first["id"].alias("original_id"), first["url"].alias("original_url"), F.count("*").alias("n")
+        first["id"].alias("original_id"),
+        first["url"].alias("original_url"),
+        F.count("*").alias("n"),
     )
     revisits = attach(known, originals.where("n > 1").drop("n"), ["content"], "id")
     revisits = revisits.where("original_id IS NOT NULL AND NOT id <=> original_id")

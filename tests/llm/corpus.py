@@ -33,9 +33,9 @@ ODD_TEXTS = [
     "a b a b a b c",
     "same line\n\nsame line\n \nsame line\r\nSame line",
     "it's  we'll I'M don't   \n\n  end ",
-    "İSTANBUL Straße ΟΔΟΣ ǅ ﬁn é ́x",
-    "no break em   x   y\x1cz\x85w \x00 nul ﻿ ▁ ▁a",
-    "中文没有空格 😀👩‍👩‍👧 \U00010940\U00011de0 ١٢٣ 12345678901234567890",
+    "İSTANBUL Straße ΟΔΟΣ ǅ ﬁn e\u0301 \u0301x",
+    "no\u00a0break\u2003em \u00a0 x \u2028 y\x1cz\x85w \x00 nul \ufeff ▁ ▁a",
+    "中文没有空格 😀👩\u200d👩\u200d👧 \U00010940\U00011de0 ١٢٣ 12345678901234567890",
     "<|endoftext|> <|startoftext|>x <s> </s> <unk> #*$%&|<>",
     "a" * 3001 + " " * 500 + "!" * 700,
     "spam " * 2000,

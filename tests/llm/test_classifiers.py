@@ -22,7 +22,7 @@ INSULTS = [
     "5tup1d w0rthl3$$ tr@sh and 1d10t cl0wn",
     "s t u p i d w.o.r.t.h.l.e.s.s t-r-a-s-h and i d i o t c_l_o_w_n",
     "stuuuupid worthlesssss traaash!!! and iiddiioott CLOOOWN",
-    "s 7 u p 1 d wоrth​less tr444sh and !d!0000t cl*wn",
+    "s 7 u p 1 d w\u043erth\u200bless tr444sh and !d!0000t cl*wn",
 ]
 
 
@@ -84,7 +84,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(toxicity):
         return sum(edit for _, edit in path) + sum(map(restorer.cost, grams)), " ".join(words)
 
     for span in ["1d10t", "t h e", *("".join(rng.choices("tthee1305. ", k=5)) for _ in range(60))]:
-        assert restorer.viterbi(span) == min(map(cost, itertools.product(*restorer.lattice(span))))[1]
+        _, cheapest = min(map(cost, itertools.product(*restorer.lattice(span))))
+        assert restorer.viterbi(span) == cheapest
 
 
 def test_disguised_insults_are_caught_and_odd_texts_are_not(spark, toxicity, corpus_texts):
@@ -99,7 +100,7 @@ def test_disguised_insults_are_caught_and_odd_texts_are_not(spark, toxicity, cor
 
 
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
-    docs = table(spark, [(n % 40, f"text {n // 2}", None) for n in range(200)] + [(None, "x", None)])
+    docs = table(spark, [(n % 40, f"no. {n // 2}", None) for n in range(200)] + [(None, "x", None)])
     labels = [(n, n % 2, None) for n in range(99)] + [(None, 1, 1), (0, None, 0), (1, 7, 0)]
     labels = table(spark, labels, LABELS)
     whole = rows_of(labelled_sample(docs, labels, "quality", 1000).select("label"))

@@ -47,7 +47,8 @@ def random_units(rng, count):
 def test_simhash_groups_of_the_corpus(spark, corpus_dir, corpus_texts):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in corpus_texts.items()}
     pairs = itertools.combinations(prints, 2)
-    least = least_reachable(prints, (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() < 3))
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 2]
+    least = least_reachable(prints, links)
     expected = [(doc_id, f"{bits:016x}", least[doc_id]) for doc_id, bits in prints.items()]
     assert len(set(least.values())) < len(set(prints.values())) < len(prints)
     assert_same_rows(queries.simhash_duplicates(spark, corpus_dir), expected)
@@ -58,8 +59,8 @@ def test_no_link_is_lost_in_crowded_cells_or_chains(spark, distance, segments):
     rng, prints = random.Random(distance), [0, (1 << 64) - 1, 1 << 63]
     prints += [rng.getrandbits(64) for _ in range(5)]
     for _ in range(600):
-        prints.append(rng.choice(prints) ^ sum(1 << b for b in rng.sample(range(56, 64), 2)))
-        prints.append(rng.choice(prints) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))))
+        for flipped in (rng.sample(range(56, 64), 2), rng.sample(range(64), rng.randint(1, 4))):
+            prints.append(rng.choice(prints) ^ sum(1 << bit for bit in flipped))
     nodes = {bits - (bits >> 63 << 64) for bits in prints}
     pairs = itertools.combinations(nodes, 2)
     expected = [(a, b) for a, b in pairs if ((a ^ b) % (1 << 64)).bit_count() <= distance]
@@ -156,8 +157,8 @@ def test_vector_links_are_those_of_all_pairs(spark):
     linked = (np.inner(units, units) >= 0.98) & np.equal.outer(labels, labels)
     least = least_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
     expected = [(i, int(row.sum()) - 1, least[i], least[i] == i) for i, row in zip(ids, linked)]
-    scales = itertools.cycle([1.0, 1e200, 1e-200])
-    rows = [(i, (unit * s).tolist(), label) for i, unit, label, s in zip(ids, units, labels, scales)]
+    scales = np.resize([1.0, 1e200, 1e-200], (len(units), 1))
+    rows = list(zip(ids, (units * scales).tolist(), labels))
 
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     odd = [(v, 1) for v in unusable * 2] + [([1.0, 2.0], None)] * 2 + [([1.0, 2.0, 0.0], 1)]

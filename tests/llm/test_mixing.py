@@ -36,12 +36,12 @@ def test_mix_of_the_corpus(spark, corpus_dir, corpus_texts):
     weights = {source: place % 3 + 1 for place, source in enumerate(order)}
     for source, target in plain_targets(sizes, weights, sum(sizes.values())).items():
         rows = by_source[source]
-        assert (rows[0].source_size, rows[0].target) == (sizes[source], pytest.approx(float(target)))
+        assert rows[0][2:4] == (sizes[source], pytest.approx(float(target)))
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
 
 
 def test_thresholds_are_those_of_a_sort_and_nest(spark):
-    source = "CASE WHEN id < 10 THEN 'tiny' WHEN id < 900 THEN 'small' WHEN id < 2000 THEN 'unlisted'"
+    source = "CASE WHEN id < 10 THEN 'tiny' WHEN id < 900 THEN 'small' WHEN id < 2000 THEN 'other'"
     docs = spark.range(30_000).selectExpr(
         "id AS doc_id", "'' AS text", f"{source} WHEN id % 4 > 0 THEN 'hot' END AS source"
     )
@@ -67,8 +67,8 @@ def test_thresholds_are_those_of_a_sort_and_nest(spark):
 
 
 def test_the_mix_repeats_rows_unchanged(spark):
-    rows = [(n, "a b", "large") for n in range(20)] + [(None, "a b", None)] * 2 + [(9, None, "void")]
-    docs = table(spark, rows)
+    rows = [(n, "a b", "large") for n in range(20)] + [(None, "a b", None)] * 2
+    docs = table(spark, [*rows, (9, None, "void")])
     sized = mixing.measure(docs)
     weights = mixing.cyclic_weights(sized, [1, 2, 3])
     assert dict(rows_of(weights)) == {"large": 1, "void": 2, None: 3}

@@ -25,7 +25,8 @@ def test_every_stage_does_its_part(spark, corpus_dir):
         ids = [row[0] for row in labels if row[column] == label and row[0] in kept[before]]
         return sum(doc_id in kept[after] for doc_id in ids) / len(ids)
 
-    assert share_kept("input", "toxicity", 2, 1) < 0.15 and share_kept("input", "toxicity", 2, 0) > 0.98
+    assert share_kept("input", "toxicity", 2, 1) < 0.15
+    assert share_kept("input", "toxicity", 2, 0) > 0.98
     assert share_kept("toxicity", "quality", 1, 0) < 0.05
     assert share_kept("toxicity", "quality", 1, 1) > 0.97
     texts = {doc_id: text for doc_id, text, _ in rows}

@@ -21,7 +21,9 @@ from phasorlake.llm.utf8 import Utf8Stream
 from tests.llm.corpus import ODD_TEXTS, documents, table
 from tests.support import assert_same_rows, plan_of, rows_of
 
-TRICKY = st.text(st.sampled_from("ab's 1\n\t.é́中  ▁<>|") | st.characters(codec="utf-8"))
+TRICKY = st.text(
+    st.sampled_from("ab's 1\n\t.é\u0301中\u00a0\u2003▁<>|") | st.characters(codec="utf-8")
+)
 
 
 def binary(*texts):
@@ -107,15 +109,15 @@ def test_utf8_stream_is_independent_of_its_chunks(parts, draws):
 def test_a_character_appears_with_its_last_token(ranks):
     chunks = [[ranks[bytes([byte])]] for byte in "a😀é".encode()[:-1]]
     found = list(bpe.decode_stream(chunks, bpe.token_table(ranks)))
-    assert found == ["a", "", "", "", "😀", "", "�"]
+    assert found == ["a", "", "", "", "😀", "", "\ufffd"]
 
 
 def test_ids_and_bytes_that_spell_nothing(spark, ranks):
     lists = [(None,), ([],), ([ranks[b"a"], None, -5, 1 << 30],)]
     decoded = bpe.decode(table(spark, lists, "token_ids array<int>"), ranks).select("decoded")
-    assert rows_of(decoded) == [("",), ("",), ("a" + "�" * 3,)]
+    assert rows_of(decoded) == [("",), ("",), ("a" + "\ufffd" * 3,)]
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert bpe.decode(bpe.encode(broken, ranks), ranks).first().decoded == "a�b"
+    assert bpe.decode(bpe.encode(broken, ranks), ranks).first().decoded == "a\ufffdb"
 
 
 def test_token_counts_of_the_corpus(spark, corpus_dir, corpus_texts):

@@ -45,7 +45,8 @@ def test_query_matches_its_sql(spark, corpus_dir, corpus_duck):
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 10])
 def test_directories_with_and_without_zip64(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
-    contents, packed = {"empty": b"", "ü/plain": b"x" * 99, "deflated": bytes(3 << 20)}, io.BytesIO()
+    contents = {"empty": b"", "ü/plain": b"x" * 99, "deflated": bytes(3 << 20)}
+    packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as package:
         package.comment = b"a comment that quotes PK\x05\x06" + bytes(30)
         for name, content in contents.items():
@@ -61,15 +62,17 @@ def test_directories_with_and_without_zip64(monkeypatch, limit):
 
 def test_foreign_and_damaged_archives(spark, tmp_path):
     chunked = response("a:2", "3\r\ntwo\r\n1;x\r\n!\r\n0\r\n\r\n", "Transfer-Encoding: chunked\r\n")
-    forged = response("a:3", "three").replace(b"\r\n", b"\r\nWARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\n", 1)
-    # The last record is deliberately corrupted.
-    indexed = [*map(gzip.compress, [response("a:1", "one"), chunked, forged]), b"\x1f\x8b" + bytes(30)]
+    # One record deliberately states a wrong digest, and one is corrupted.
+    wrong_digest = b"\r\nWARC-Payload-Digest: sha1:" + b"A" * 32 + b"\r\n"
+    forged = response("a:3", "three").replace(b"\r\n", wrong_digest, 1)
+    indexed = [*map(gzip.compress, [response("a:1", "one"), chunked, forged]), b"\x1f\x8b\0" * 9]
     lines = [*index_of("a.warc.gz", indexed), b"nonsense\n", *index_of("absent.warc", [b"x"])]
     folder = tmp_path / "my archives"
     folder.mkdir()
     with zipfile.ZipFile(folder / "foreign.wacz", "w") as package:
         package.writestr("archive/a.warc.gz", b"".join(indexed))
-        package.writestr("indexes/i.cdx.gz", b"".join(map(gzip.compress, lines)), zipfile.ZIP_DEFLATED)
+        index = b"".join(map(gzip.compress, lines))
+        package.writestr("indexes/i.cdx.gz", index, zipfile.ZIP_DEFLATED)
         package.writestr("archive/b.warc", response("b:1", "") + response("b:2", "x\r\n\r\ny"))
         package.writestr("archive/c.warc.gz", gzip.compress(response("c:1", prose(1, 60_000))) * 2)
         package.writestr("archive/d.warc", response("d:1", "z"), zipfile.ZIP_DEFLATED)
@@ -85,7 +88,7 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
 
 def test_written_archives_suit_other_tools_and_spread_over_tasks(spark, tmp_path):
     rows = [(n, f"http://example.org/{n}", prose(n, 30)) for n in range(100, 300)]
-    rows += [(2, None, "copy"), (1, "a b\r\nc", "copy"), (1, "a b\r\nc", "copy"), (None, "u", "copy")]
+    rows += [(2, None, "copy"), *[(1, "a b\r\nc", "copy")] * 2, (None, "u", "copy")]
     rows += [(3, "u", None), (4, "u", "")]
     archives = web_archives.write_archives(
         table(spark, rows, PAGES), str(tmp_path), min_revisit_bytes=1, archive_bytes=30_000
