@@ -70,7 +70,7 @@ def resample_frequency(readings: DataFrame, step_us: int = 100 * clock.MILLISECO
     return resample(frequency_samples(readings), step_us)
 
 
-def resample(samples: DataFrame, step_us: int) -> DataFrame:
+def resample(samples: DataFrame, step_us: int, max_gap_us: int = MAX_GAP_US) -> DataFrame:
     """``resample_frequency`` for samples that are already selected."""
     in_block = Window.partitionBy("pmu_id", "time_block").orderBy("time_us")
     now, then, at = F.col("time_us"), F.col("next_us"), F.col("step") * step_us
@@ -78,7 +78,7 @@ def resample(samples: DataFrame, step_us: int) -> DataFrame:
     # A sample serves the grid from its own time up to just before a next sample that is near
     # enough.
     first = clock.floor_quotient(now + (step_us - 1), step_us)
-    last = clock.floor_quotient(F.when(then - now <= MAX_GAP_US, then - 1).otherwise(now), step_us)
+    last = clock.floor_quotient(F.when(then - now <= max_gap_us, then - 1).otherwise(now), step_us)
     on_line = freq + (F.col("next_hz") - freq) * ((at - now) / (then - now))
     return (
         with_margins(samples, "event_time", after_us=MAX_GAP_US)

@@ -3,6 +3,8 @@
 Each filters and narrows the rows first, so that removing copies shuffles only a few numbers.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,19 @@ def frequency_samples(readings: DataFrame, *columns: Column | str) -> DataFrame:
     return once(readings.where(is_sample()), "freq_hz", *columns)
 
 
-def without_glitches(samples: DataFrame, spike_hz: float = 0.12) -> DataFrame:
-    """The frequency samples that are neither a lone spike nor a repeat of both neighbours."""
+class Glitches(NamedTuple):
+    """Which samples are faults of the device although it doesn't flag them.
+
+    A spike lies more than ``spike_hz`` above or below both of its neighbours. With ``frozen``, a
+    sample that equals both is a fault too. ``Glitches(math.inf, False)`` keeps every sample.
+    """
+
+    spike_hz: float = 0.12
+    frozen: bool = True
+
+
+def without_glitches(samples: DataFrame, glitches: Glitches = Glitches()) -> DataFrame:
+    """The frequency samples that are no glitches."""
     in_block = Window.partitionBy("pmu_id", "time_block").orderBy("time_us")
     steps = {
         name: F.when(
@@ -41,11 +54,12 @@ def without_glitches(samples: DataFrame, spike_hz: float = 0.12) -> DataFrame:
         )
         for name, neighbour in (("back", F.lag), ("ahead", F.lead))
     }
-    spike = f"least(back, ahead) > {spike_hz} OR greatest(back, ahead) < -{spike_hz}"
+    is_spike = F.expr("greatest(least(back, ahead), -greatest(back, ahead))") > glitches.spike_hz
+    is_glitch = is_spike | F.expr("back = 0 AND ahead = 0") & F.lit(glitches.frozen)
     return (
         with_margins(samples, "event_time", MAX_GAP_US, MAX_GAP_US)
         .withColumns(steps)
-        .where(f"NOT in_margin AND ({spike} OR back = 0 AND ahead = 0) IS NOT TRUE")
+        .where(~F.col("in_margin") & ~is_glitch.eqNullSafe(True))
         .select(*samples.columns)
     )
 

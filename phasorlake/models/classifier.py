@@ -57,7 +57,9 @@ def window_features(
     usage = f"""CASE WHEN disturbance IS NULL THEN 'unlabelled'
         WHEN window_id % {HOLD_OUT} = 0 THEN 'test' ELSE 'train' END"""
     # Six decimals hide the last bits of a sum, which depend on the order of its terms.
-    tidy = {name: f"if(abs({name}) < {max_feature}, rint({name} * 1e6) / 1e6, 0)" for name in FEATURES}
+    tidy = {
+        name: f"if(abs({name}) < {max_feature}, rint({name} * 1e6) / 1e6, 0)" for name in FEATURES
+    }
     return (
         join_to_ranges(samples, windows, ["pmu_id"], "event_time", "window_start", "window_end")
         .withColumn("seconds", clock.elapsed_us("window_start", "event_time") / clock.SECOND)

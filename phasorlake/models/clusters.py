@@ -1,5 +1,7 @@
 """Grouping stretches of frequency behaviour into typical patterns, without labels."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -33,20 +35,25 @@ def window_shapes(readings: DataFrame) -> DataFrame:
     )
 
 
-def assign_clusters(shapes: DataFrame, count: int = 6, attempts: int = 5) -> DataFrame:
+def assign_clusters(
+    shapes: DataFrame, count: int = 6, attempts: int = 5, max_iterations: int = 300
+) -> DataFrame:
     """Add each shape's ``cluster``, by k-means run until no centre moves.
 
-    A start that leaves a cluster empty is tried again from another seed.
+    A start that leaves a cluster empty or doesn't settle is tried again from another seed. If all
+    ``attempts`` end so, the last one is used with a warning.
     """
     if shapes.isEmpty():
         return shapes.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(SHAPE), outputCol="features").transform(shapes)
+    means = KMeans(k=count, predictionCol="cluster", maxIter=max_iterations, tol=1e-12)
     for seed in range(attempts):
-        model = KMeans(k=count, predictionCol="cluster", maxIter=300, tol=1e-12, seed=seed).fit(
-            points
-        )
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        model = means.setSeed(seed).fit(points)
+        is_filled = all(model.summary.clusterSizes[: len(model.clusterCenters())])
+        if is_filled and model.summary.numIter < max_iterations:
             break
+    else:
+        warnings.warn(f"k-means found no settled clusters in {attempts} attempts", stacklevel=2)
     return model.transform(points).drop("features")
 
 

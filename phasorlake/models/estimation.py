@@ -19,6 +19,8 @@ from phasorlake.plans.groups import map_groups
 _ESTIMATES = "time_us bigint, pmu_id bigint, measured boolean, u_re double, u_im double"
 # Iteration stops when the residual is this small compared with the measurements.
 _TOLERANCE = 1e-15
+# A well-conditioned system needs a few dozen steps, so one that takes this many has stalled.
+_MAX_STEPS = 10_000
 
 
 def _sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -46,13 +48,15 @@ def _least_squares(
     residual = direction = voltage + across_lines(drop)
     energy = dot(residual, residual)
     goal = energy * _TOLERANCE**2
-    while (active := energy > goal).any():
+    for _ in range(_MAX_STEPS):
+        if not (active := energy > goal).any():
+            return estimate
         response = measured * direction + across_lines(direction[near] - direction[far])
         step = np.divide(energy, dot(direction, response), np.zeros(size), where=active)
         estimate, residual = estimate + step * direction, residual - step * response
         before, energy = energy, dot(residual, residual)
         direction = residual + np.divide(energy, before, np.zeros(size), where=active) * direction
-    return estimate
+    raise ArithmeticError(f"the state estimate has not settled after {_MAX_STEPS} steps")
 
 
 def _estimate(rows: pa.Table, _: np.ndarray) -> dict:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from phasorlake.analytics.readings import (
     MAX_GAP_US,
+    Glitches,
     frequency_samples,
     with_deviation,
     without_glitches,
@@ -20,18 +21,21 @@ from phasorlake.functions import phasor
 from phasorlake.plans.series import with_margins
 from phasorlake.sources.scratch import materialize
 
+_FINDING = """CASE WHEN pmu_count = 0 THEN 'no_arrival' WHEN pmu_count = 1 THEN 'one_arrival'
+    WHEN near IS NOT NULL AND us_per_ohm > 0 THEN 'on_line' ELSE 'nearest_bus' END"""
+
 
 def wave_arrivals(
-    readings: DataFrame, sites: DataFrame, lines: DataFrame, limit_hz: float
+    readings: DataFrame, sites: DataFrame, lines: DataFrame, limit_hz: float, glitches: Glitches
 ) -> DataFrame:
     """When each event (``component``) reached each PMU, as ``arrival_us`` between two samples.
 
-    A PMU that was already disturbed when its recording began has no arrival.
+    A PMU that was already disturbed when its recording began has a null arrival.
     """
     before = "OVER (PARTITION BY pmu_id, time_block ORDER BY time_us)"
     overshoot = f"(deviation_hz - signum(deviation_hz) * {limit_hz}) / (deviation_hz - earlier_hz)"
     crossed = f"pause_us <= {MAX_GAP_US} AND abs(earlier_hz) <= {limit_hz}"
-    samples = with_deviation(without_glitches(frequency_samples(readings)), sites)
+    samples = with_deviation(without_glitches(frequency_samples(readings), glitches), sites)
     disturbed = materialize(
         with_margins(samples, "event_time", before_us=MAX_GAP_US)
         .selectExpr(
@@ -53,20 +57,19 @@ def wave_arrivals(
         .agg(F.min("start_time").alias("event_time"))
     )
     crossings = disturbed.where("arrival_us IS NOT NULL")
-    return first_samples.join(crossings, ["pmu_id", "event_time"]).select(
-        "component", "pmu_id", "arrival_us"
+    return first_samples.join(crossings, ["pmu_id", "event_time"], "left").select(
+        "component", "pmu_id", "event_time", "arrival_us"
     )
 
 
 def locate(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
-    """The origin of each event that reached at least two PMUs; see ``disturbance_location``."""
-    events = (
-        arrivals.groupBy("component")
-        .agg(
-            F.min(F.struct("arrival_us", "pmu_id")).alias("first"), F.count("*").alias("pmu_count")
-        )
-        .where("pmu_count > 1")
+    """The origin of each event; see ``disturbance_location``."""
+    events = arrivals.groupBy("component").agg(
+        F.min("event_time").alias("start_time"),
+        F.expr("min(struct(arrival_us, pmu_id)) FILTER (WHERE arrival_us IS NOT NULL) AS first"),
+        F.count("arrival_us").alias("pmu_count"),
     )
+    arrivals = arrivals.where("arrival_us IS NOT NULL")
     rated = lines.where(phasor.is_finite("reactance_ohm") & (F.col("reactance_ohm") > 0))
     ends = {
         end: arrivals.selectExpr(
@@ -89,7 +92,7 @@ def locate(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     share = "greatest((1 - try_divide(near.us_per_ohm, us_per_ohm)) / 2, 0)"
     return (
         events.join(crossed, "component", "left")
-        .groupBy("component", "first", "pmu_count")
+        .groupBy(events.columns)
         .agg(
             F.expr(
                 "min(struct(us_per_ohm, line_id, toward_pmu)) FILTER (WHERE early = first) AS near"
@@ -97,24 +100,31 @@ def locate(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
             F.expr("median(us_per_ohm) FILTER (WHERE early != first) AS us_per_ohm"),
         )
         .selectExpr(
+            "start_time",
             "timestamp_micros(first.arrival_us) AS arrival_time",
             "first.pmu_id AS origin_pmu",
             "near.line_id",
             "near.toward_pmu",
-            f"if(near IS NULL, NULL, {share}) AS line_share",
+            f"if(near IS NOT NULL AND us_per_ohm > 0, {share}, NULL) AS line_share",
             "us_per_ohm",
             "pmu_count",
+            f"{_FINDING} AS finding",
         )
     )
 
 
 def disturbance_location(
-    readings: DataFrame, sites: DataFrame, lines: DataFrame, limit_hz: float = DISTURBED_HZ
+    readings: DataFrame,
+    sites: DataFrame,
+    lines: DataFrame,
+    limit_hz: float = DISTURBED_HZ,
+    glitches: Glitches = Glitches(),
 ) -> DataFrame:
-    """Where each grid-wide event began.
+    """Where each event began. Every event has a row, with its ``start_time``.
 
-    ``origin_pmu`` is the bus reached first, at ``arrival_time``. The origin lies ``line_share`` (0
-    to 0.5) of the way along ``line_id`` from there ``toward_pmu``; the share is 0 where the wave's
-    delay, ``us_per_ohm``, is unknown.
+    ``origin_pmu`` is the bus reached first, at ``arrival_time``. With the ``finding`` ``on_line``,
+    the origin lies ``line_share`` (0 to 0.5) of the way along ``line_id`` from there
+    ``toward_pmu``. Otherwise the share is null: the wave's delay, ``us_per_ohm``, is unknown
+    (``nearest_bus``), or too few PMUs saw it come (``one_arrival``, ``no_arrival``).
     """
-    return locate(materialize(wave_arrivals(readings, sites, lines, limit_hz)), lines)
+    return locate(materialize(wave_arrivals(readings, sites, lines, limit_hz, glitches)), lines)

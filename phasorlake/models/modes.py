@@ -1,39 +1,48 @@
-"""Ringdown analysis: the frequency, damping and shape of each area's oscillation modes.
+"""The frequency, damping and shape of each area's oscillation modes, fading or growing.
 
-Spark finds the strongest swing of each area in every ten seconds and gathers what the area's PMUs
-saw from then on. The matrix pencil method (Hua and Sarkar, 1990) fits all of them with the same
-damped sinusoids. One fit holds at most ten seconds of the area's registered PMUs.
+Spark puts an area's PMUs on one time grid and gathers them in blocks of ten minutes. Within a block
+each swing is taken from its onset to its end, and the matrix pencil method (Hua and Sarkar, 1990)
+fits all PMUs with the same damped sinusoids. A stretch that no few sinusoids explain holds several
+events, and is divided, in time or between its PMUs, until the parts can be fitted.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import product
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from phasorlake.analytics.frequency import resample
-from phasorlake.analytics.readings import areas_of, frequency_samples, without_glitches
+from phasorlake.analytics.readings import Glitches, areas_of, frequency_samples, without_glitches
 from phasorlake.functions import clock
 from phasorlake.plans.groups import group_slices, map_groups
-from phasorlake.sources.scratch import materialize
+from phasorlake.plans.series import TIME_BLOCK_US
 
 # Operators commonly act on modes with less damping than this.
 POOR_DAMPING = 0.05
 
 _RATE_HZ = 10
-_SLOT_STEPS = 10 * _RATE_HZ
-# Lengths to try, in steps. A shorter one helps when a recording ends or another event begins.
-_SPANS = (100, 70, 50, 35, 25)
-# Poles to try: a pair for each of one to three modes, and one for the trend.
-_ORDERS = (3, 5, 7)
-# A fit must explain this share of a PMU's variance, and a mode must swing this often in the span.
-_MIN_FIT = 0.95
-_MIN_CYCLES = 1.5
-_BAND_HZ = (0.1, 2.5)
+# A grid point counts as missing if the samples around it are further apart than this.
+_BRIDGED_US = 120 * clock.MILLISECOND
+# A stretch has at least this many steps, and at most this many cycles of the slowest mode.
+_SHORTEST, _LONGEST_CYCLES = 20, 10
+_QUIET_STEPS, _LAGS = 8, 60
+# Poles to try: a pair for each of one to three modes, and up to two for the trend.
+_ORDERS = (3, 4, 5, 6, 7, 8)
+# A fit must explain this share of a PMU's variance, and a mode must swing this often in it.
+_MIN_FIT, _MIN_CYCLES = 0.9, 1.25
+# Nor may it leave more than this share unexplained in any of the shortest stretches within.
+_MAX_LOCAL_MISFIT = 0.2
+# A few cycles with a small share of every PMU's variance only patch the fit of something else.
+_MIN_SHARE, _SURE_CYCLES = 0.1, 8
 _MAX_DAMPING = 0.3
+# Poles that are less than this many cycles per stretch apart are one mode with a changing envelope.
+_RESOLUTION = 1.5
 
 _COLUMNS = {
     "grid_area": "string",
@@ -47,100 +56,196 @@ _COLUMNS = {
 }
 
 
-def _damped_sinusoids(signals: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The poles that the rows share, each row's amplitude per pole, and its share explained."""
-    steps = signals.shape[1]
-    lagged = sliding_window_view(signals, steps // 2, axis=1).reshape(-1, steps // 2)
-    energy, basis = np.linalg.eigh(lagged.T @ lagged)
-    basis = basis[:, -min(order, np.count_nonzero(energy >= 1e-3 * energy[-1])) :]
-    poles = np.linalg.eigvals(np.linalg.pinv(basis[:-1]) @ basis[1:]).astype(complex)
-    waves = poles ** np.arange(steps)[:, None]
-    amplitudes = np.linalg.lstsq(waves, signals.T, rcond=None)[0].T
-    misfit = np.sum((signals - (amplitudes @ waves.T).real) ** 2, axis=1)
-    return poles, amplitudes, 1 - misfit / np.sum(signals**2, axis=1)
+class _Fit(NamedTuple):
+    """Shared poles with their waves over time, and each PMU's amplitudes, signal and residual."""
 
+    poles: np.ndarray
+    waves: np.ndarray
+    amplitudes: np.ndarray
+    signals: np.ndarray
+    residuals: np.ndarray
 
-def _ringdown_modes(pmus: np.ndarray, hz: np.ndarray) -> Iterator[tuple]:
-    """The fewest modes, over the longest span, that explain two PMUs and half of those present.
+    @property
+    def explained(self) -> np.ndarray:
+        return 1 - np.sum(self.residuals**2, axis=1) / np.sum(self.signals**2, axis=1)
 
-    Fitting more than are needed would split a swing that doesn't decay evenly into false modes.
+    def holds(self, least_hz: float) -> np.ndarray:
+        """Which PMUs are explained throughout. A large event must not hide a small one."""
+        signal, residual = (
+            sliding_window_view(values, _SHORTEST, axis=1).var(axis=2)
+            for values in (self.signals, self.residuals)
+        )
+        is_missed = (residual > _MAX_LOCAL_MISFIT * signal) & (residual > (least_hz / 2) ** 2)
+        return (self.explained >= _MIN_FIT) & ~is_missed.any(axis=1)
+
+
+def _range(hz: np.ndarray) -> np.ndarray:
+    return np.nan_to_num(np.fmax.reduce(hz, axis=-1) - np.fmin.reduce(hz, axis=-1))
+
+
+def _fit_poles(signals: np.ndarray, poles: np.ndarray) -> _Fit:
+    # Each wave is 1 where it is largest, so a growing one cannot overflow.
+    steps = np.arange(signals.shape[1]) - (abs(poles)[:, None] > 1) * (signals.shape[1] - 1)
+    waves, known, values = poles[:, None] ** steps, np.isfinite(signals), np.nan_to_num(signals)
+    normal = (waves.conj() * known[:, None, :]) @ waves.T
+    amplitudes = (np.linalg.pinv(normal) @ (values @ waves.conj().T)[:, :, None])[:, :, 0]
+    return _Fit(poles, waves, amplitudes, values, values - (amplitudes @ waves).real * known)
+
+
+def _best_fit(hz: np.ndarray) -> _Fit | None:
+    """The fit to rows that may have gaps. More poles are taken only if they halve the misfit."""
+    signals = hz - np.nanmean(hz, axis=1, keepdims=True)
+    # Only gapless windows tell about the poles, so with many gaps the windows are made shorter.
+    lags = min(signals.shape[1] // 2, _LAGS)
+    while True:
+        windows = sliding_window_view(signals, lags, axis=1).reshape(-1, lags)
+        whole = windows[np.isfinite(windows).all(axis=1)]
+        if 3 * len(whole) >= len(windows):
+            break
+        if (lags := 2 * lags // 3) <= _ORDERS[0]:
+            return None
+    energy, basis = np.linalg.eigh(whole.T @ whole)
+    most, best = min(np.count_nonzero(energy >= 1e-6 * energy[-1]), lags - 1), None
+    for order in sorted({min(order, most) for order in _ORDERS}):
+        shift = np.linalg.pinv(basis[:-1, -order:]) @ basis[1:, -order:]
+        fit = _fit_poles(signals, np.linalg.eigvals(shift).astype(complex))
+        if not best or np.median(1 - fit.explained) < np.median(1 - best.explained) / 2:
+            best = fit
+    return best
+
+
+def _modes_of(fit: _Fit) -> Iterator[tuple[int, int, complex, np.ndarray]]:
+    """First and last step, exponent per second and peak amplitudes of each mode.
+
+    A mode that grows and then fades is given once for each part.
     """
-    for order, span in product(_ORDERS, _SPANS):
-        signals = hz[:, :span] - hz[:, :span].mean(axis=1, keepdims=True)
-        present = np.flatnonzero(np.ptp(signals, axis=1) > 0)
-        if len(present) < 2:
+    steps = fit.waves.shape[1]
+    cycles = np.angle(fit.poles) / math.tau * steps
+    ordered = np.argsort(cycles)[np.sort(cycles) >= 0.5]
+    for poles in np.split(ordered, np.flatnonzero(np.diff(cycles[ordered]) >= _RESOLUTION) + 1):
+        swing = fit.amplitudes[:, poles] @ fit.waves[poles]
+        turns = np.angle(np.vdot(swing[:, :-1], swing[:, 1:])) / math.tau * steps
+        shares = np.sum((2 * swing.real) ** 2, axis=1) / np.sum(fit.signals**2, axis=1)
+        if turns < _MIN_CYCLES or shares.max() < _MIN_SHARE and turns < _SURE_CYCLES:
             continue
-        agreeing = present[_damped_sinusoids(signals[present], order)[2] >= _MIN_FIT]
-        if len(agreeing) >= max(2, len(present) / 2):
-            break
-    else:
-        return
-    poles, amplitudes, fit = _damped_sinusoids(signals[agreeing], order)
-    span_s = span / _RATE_HZ
-    for pole, shape in zip(poles[poles.imag > 0], amplitudes.T[poles.imag > 0]):
-        exponent = np.log(pole) * _RATE_HZ
-        mode_hz, damping = exponent.imag / (2 * np.pi), -exponent.real / abs(exponent)
-        in_band = max(_BAND_HZ[0], _MIN_CYCLES / span_s) <= mode_hz <= _BAND_HZ[1]
-        if in_band and abs(damping) < _MAX_DAMPING:
+        peak = int(np.argmax(np.sum(abs(swing) ** 2, axis=0)))
+        is_burst = len(poles) > 1 and steps / 4 <= peak <= steps * 3 / 4
+        for first, last in [(0, peak), (peak, steps - 1)] if is_burst else [(0, steps - 1)]:
+            now, then = swing[:, first:last], swing[:, first + 1 : last + 1]
+            pole = np.vdot(now, then) / np.vdot(now, now)
+            yield first, last, np.log(pole) * _RATE_HZ, 2 * swing[:, peak]
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The search through one area's block: a row of ``hz`` for each of ``pmus``, NaN in gaps."""
+
+    pmus: np.ndarray
+    hz: np.ndarray
+    least_hz: float
+    band_hz: tuple[float, float]
+
+    def _lead_in(self, hz: np.ndarray) -> int:
+        """How many steps pass before some PMU has moved."""
+        moved = np.fmax.accumulate(hz, axis=1) - np.fmin.accumulate(hz, axis=1)
+        least = max(self.least_hz, _range(hz).max() / 20)
+        return int(np.count_nonzero(~(moved >= least).any(axis=0)))
+
+    def _division(self, hz: np.ndarray) -> tuple[int, bool]:
+        """Where a stretch moves least, in its longest lull if any, and whether it has one."""
+        motion = _range(sliding_window_view(hz, _QUIET_STEPS, axis=1)).max(axis=0)
+        is_quiet = motion < self.least_hz
+        starts, ends = np.flatnonzero(np.diff(is_quiet, prepend=0, append=0)).reshape(-1, 2).T
+        if len(starts):
+            first, last = starts[np.argmax(ends - starts)], ends[np.argmax(ends - starts)]
+        else:
+            first, last = len(motion) // 4, len(motion) * 3 // 4
+        return int(first + np.argmin(motion[first:last]) + _QUIET_STEPS // 2), bool(len(starts))
+
+    def _rows(self, start: int, agreeing: np.ndarray, fit: _Fit) -> Iterator[tuple]:
+        for first, last, exponent, shape in _modes_of(fit):
+            mode_hz, damping = exponent.imag / math.tau, -exponent.real / abs(exponent)
             strongest = shape[np.argmax(abs(shape))]
-            relative = shape / strongest
-            per_pmu = list(
-                zip(pmus[agreeing].tolist(), abs(relative), np.angle(relative, deg=True))
-            )
-            yield span_s, mode_hz, damping, 2 * abs(strongest), fit.mean(), per_pmu
-
-
-def _fit_ringdowns(points: pa.Table, ringdowns: np.ndarray) -> dict:
+            is_mode = self.band_hz[0] <= mode_hz <= self.band_hz[1] and abs(damping) < _MAX_DAMPING
+            if is_mode and abs(strongest) >= self.least_hz:
+                relative, pmus = shape / strongest, self.pmus[agreeing].tolist()
+                per_pmu = list(zip(pmus, abs(relative), np.angle(relative, deg=True)))
+                when = start + first, (last - first) / _RATE_HZ
+                yield *when, mode_hz, damping, abs(strongest), fit.explained.mean(), per_pmu
+
+    def modes(self) -> Iterator[tuple]:
+        """The columns from ``start`` on, in steps of the block, for every mode."""
+        longest = _LONGEST_CYCLES / self.band_hz[0] * _RATE_HZ
+        waiting = [(np.arange(len(self.pmus)), 0, self.hz.shape[1])]
+        while waiting:
+            rows, start, end = waiting.pop()
+            hz = self.hz[rows, start:end]
+            start, end = start + self._lead_in(hz), end - self._lead_in(hz[:, ::-1])
+            if end - start < _SHORTEST:
+                continue
+            rows = rows[_range(self.hz[rows, start:end]) >= self.least_hz]
+            if not len(rows):
+                continue
+            hz = self.hz[rows, start:end]
+            agrees = (2 * np.isfinite(hz).sum(axis=1) >= end - start) & (end - start <= longest)
+            fit = _best_fit(hz[agrees]) if agrees.any() else None
+            agrees[agrees] = fit.holds(self.least_hz) if fit else False
+            if agrees.all():
+                yield from self._rows(start, rows, fit)
+                continue
+            middle, has_lull = self._division(hz)
+            if has_lull and 2 * agrees.sum() < len(rows) or not fit or len(rows) == 1:
+                waiting += [(rows, start + middle, end), (rows, start, start + middle)]
+            else:
+                agrees[np.argmax(_range(hz))] |= not agrees.any()
+                waiting += [(rows[side], start, end) for side in (agrees, ~agrees)]
+
+
+def _search_blocks(points: pa.Table, blocks: np.ndarray, **limits) -> dict:
     pmu_ids, steps, values = (points[name].to_numpy() for name in ("pmu_id", "step", "freq_hz"))
     found = []
-    for rows in group_slices(ringdowns):
-        area, start = (points[name][rows.start].as_py() for name in ("grid_area", "start"))
+    for rows in group_slices(blocks):
+        area, origin = points["grid_area"][rows.start].as_py(), int(steps[rows].min())
         pmus, place = np.unique(pmu_ids[rows], return_inverse=True)
-        hz = np.full((len(pmus), _SLOT_STEPS), np.nan)
-        hz[place, steps[rows] - start] = values[rows]
-        found.extend((area, start, *mode) for mode in _ringdown_modes(pmus, hz))
+        hz = np.full((len(pmus), steps[rows].max() - origin + 1), np.nan)
+        hz[place, steps[rows] - origin] = values[rows]
+        modes = _Search(pmus, hz, **limits).modes()
+        found += [(area, origin + start, *rest) for start, *rest in modes]
     return {name: [mode[place] for mode in found] for place, name in enumerate(_COLUMNS)}
 
 
 def oscillation_modes(
-    readings: DataFrame, sites: DataFrame, min_amplitude_hz: float = 0.01
+    readings: DataFrame,
+    sites: DataFrame,
+    min_amplitude_hz: float = 0.01,
+    band_hz: tuple[float, float] = (0.1, 2.5),
+    glitches: Glitches = Glitches(),
 ) -> DataFrame:
-    """One row per area, ringdown and mode, to warn of those that are ``poorly_damped``.
+    """One row per area, swing and mode in the band, to warn of those that are ``poorly_damped``.
 
-    ``amplitude_hz`` is that of the PMU that swings most, at ``start_time``. ``shape`` gives every
-    PMU's swing relative to it; phases near 180 degrees mark PMUs that swing against it.
+    A growing mode has a negative ``damping_ratio``. ``amplitude_hz`` is the greatest that any PMU
+    reaches within ``span_s`` of ``start_time``. ``shape`` gives every PMU's swing relative to that
+    one; phases near 180 degrees mark PMUs that swing against it. A PMU takes part if it has half of
+    a swing's samples. A swing that lasts long, or crosses a block's end, gives a row for each part.
     """
     step_us = clock.SECOND // _RATE_HZ
-    grid = materialize(
-        resample(without_glitches(frequency_samples(readings)), step_us)
+    samples = without_glitches(frequency_samples(readings), glitches)
+    points = (
+        resample(samples, step_us, _BRIDGED_US)
         .join(areas_of(sites), "pmu_id")
         .select(
             "grid_area",
             "pmu_id",
             "freq_hz",
             clock.period_number("grid_time", step_us).alias("step"),
-            clock.period_number("grid_time", step_us * _SLOT_STEPS).alias("slot"),
+            clock.period_number("grid_time", TIME_BLOCK_US).alias("block"),
         )
     )
-    swing = "abs(freq_hz - avg(freq_hz) OVER (PARTITION BY pmu_id, slot)) AS swing"
-    peaks = (
-        grid.selectExpr("*", swing)
-        .where(F.col("swing") >= min_amplitude_hz)
-        .groupBy("grid_area", "slot")
-        .agg(F.max(F.struct("swing", "step"))["step"].alias("start"))
-        .selectExpr("grid_area", "start", "explode(array(slot, slot + 1)) AS slot")
-    )
-    points = grid.join(peaks, ["grid_area", "slot"]).where(
-        f"step - start BETWEEN 0 AND {_SLOT_STEPS - 1}"
-    )
+    search = partial(_search_blocks, least_hz=min_amplitude_hz, band_hz=band_hz)
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return (
-        map_groups(points, ["grid_area", "start"], _fit_ringdowns, schema)
-        .where(F.col("amplitude_hz") >= min_amplitude_hz)
-        .selectExpr(
-            "grid_area",
-            f"timestamp_micros(start * {step_us}) AS start_time",
-            *list(_COLUMNS)[2:],
-            f"damping_ratio < {POOR_DAMPING} AS poorly_damped",
-        )
+    return map_groups(points, ["grid_area", "block"], search, schema).selectExpr(
+        "grid_area",
+        f"timestamp_micros(start * {step_us}) AS start_time",
+        *list(_COLUMNS)[2:],
+        f"damping_ratio < {POOR_DAMPING} AS poorly_damped",
     )

@@ -7,11 +7,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from phasorlake.analytics.lines import neighbours
 from phasorlake.functions.clock import MILLISECOND, SECOND
 from phasorlake.jobs import studies
-from phasorlake.models import anomalies, classifier, forecast
+from phasorlake.models import anomalies, classifier, clusters, estimation, forecast
 from phasorlake.models.location import disturbance_location
 from phasorlake.models.modes import oscillation_modes
 from phasorlake.models.recovery import missing_phasor_recovery
@@ -131,6 +133,16 @@ def test_clusters_are_settled_and_explain_the_shapes(spark, data_dir, tmp_path):
     assert_same_rows(written, [(n, *centre) for n, centre in enumerate(centres)], tolerance=1e-9)
 
 
+def test_iterations_that_run_out_are_reported(spark, monkeypatch):
+    shapes = spark.range(200).select(F.rand(1), F.rand(2), F.rand(3)).toDF(*clusters.SHAPE)
+    with pytest.warns(UserWarning, match="no settled clusters"):
+        clusters.assign_clusters(shapes, attempts=1, max_iterations=1)
+    monkeypatch.setattr(estimation, "_MAX_STEPS", 1)
+    readings = dataframe(spark, "readings", [reading(0, 0, voltages=[1.0])])
+    with pytest.raises(PythonException, match="has not settled"):
+        estimation.state_estimation(readings, chain(spark, 1.0)).collect()
+
+
 def test_forecast_beats_the_current_value_without_seeing_the_future(spark, sample_dir, tmp_path):
     readings, step = load(spark, sample_dir, "readings"), 100 * MILLISECOND
     cases = [
@@ -162,15 +174,43 @@ def test_forecast_beats_the_current_value_without_seeing_the_future(spark, sampl
     )
 
 
-def test_modes_of_a_known_ringdown(spark):
-    rng, slow_shape, fast_shape = random.Random(8), [1.0, -0.6, 0.3], [0.2, 1.0, -0.9]
+def swing(seconds, hz, damping):
+    turned = math.tau * hz * seconds
+    return math.exp(-damping * turned / math.sqrt(1 - damping**2)) * math.cos(turned)
+
+
+def test_growing_and_slow_modes_are_found_across_gaps(spark):
+    truths, shape, rng = [(10, 0.8, -0.03), (60, 0.12, 0.02)], [1.0, -0.7, 0.5], random.Random(9)
+    rows = [
+        reading(pmu_id, 100 * place + t, 50 + 0.03 * size * swing(t, *mode) + rng.gauss(0, 0.0005))
+        for place, (seconds, *mode) in enumerate(truths)
+        for pmu_id, size in enumerate(shape)
+        for t in (tick / 10 for tick in range(10 * seconds))
+        if not (pmu_id == 1 and 3 <= t < 5 or pmu_id == 2 and t == 7)
+    ]
+    modes = oscillation_modes(dataframe(spark, "readings", rows), sites(spark, 3))
+    for mode, (_, *truth) in zip(modes.orderBy("start_time").collect(), truths, strict=True):
+        assert [mode.mode_hz, mode.damping_ratio] == pytest.approx(truth, abs=0.003)
+        found = [cmath.rect(pmu.magnitude, math.radians(pmu.phase_deg)) for pmu in mode.shape]
+        assert mode.poorly_damped and found == pytest.approx(shape, abs=0.05)
+
+
+def test_modes_are_where_analysts_saw_oscillations(spark, sample_dir):
+    tables = "readings", "pmu_sites", "review_windows"
+    readings, registry, windows = load_all(spark, sample_dir.with_name("sf0.1"), *tables)
+    swings, found = defaultdict(list), defaultdict(list)
+    modes = oscillation_modes(readings, registry).withColumn("pmu_id", F.explode("shape.pmu_id"))
+    for pmu_id, start, span_s in rows_of(modes.select("pmu_id", "start_time", "span_s")):
+        swings[pmu_id].append((start, start + span_s * SECOND))
+    in_areas = windows.join(registry.where("grid_area IS NOT NULL"), "pmu_id", "left_semi")
+    for pmu_id, _, start, end, label in rows_of(in_areas):
+        found[label].append(any(min(end, b) - max(start, a) >= SECOND for a, b in swings[pmu_id]))
+    assert np.mean(found["oscillation"]) >= 0.85
+    assert np.mean(found["normal"]) <= 0.03
 
-    def swing(seconds, hz, damping):
-        speed = math.tau * hz
-        return math.exp(-damping * speed * seconds / math.sqrt(1 - damping**2)) * math.cos(
-            speed * seconds
-        )
 
+def test_modes_of_a_known_ringdown(spark):
+    rng, slow_shape, fast_shape = random.Random(8), [1.0, -0.6, 0.3], [0.2, 1.0, -0.9]
     rows = []
     for pmu_id, rate in enumerate([10, 25, 50, 10]):
         for tick in range(-10 * rate, 10 * rate):
@@ -206,10 +246,15 @@ def test_origin_of_a_known_wave(spark):
         for pmu_id, ohms in enumerate(ohms_away)
         for tick in range(-50, 100)
     ]
+    rows += [reading(0, 100, 49.0)]
+    rows += [reading(n, 200 + t / 10, 50 - t / (10 + n)) for n in (0, 1) for t in range(9)]
     lines = chain(spark, 20.0, 40.0, 30.0, 60.0)
-    (event,) = disturbance_location(
-        dataframe(spark, "readings", rows), sites(spark, 5), lines
-    ).collect()
+    events = disturbance_location(dataframe(spark, "readings", rows), sites(spark, 5), lines)
+    event, *unclear = events.orderBy("start_time").collect()
+    assert [(row.finding, row.origin_pmu, row.line_share) for row in unclear] == [
+        ("no_arrival", None, None),
+        ("nearest_bus", 0, None),
+    ]
     assert (event.origin_pmu, event.line_id, event.toward_pmu, event.pmu_count) == (2, 11, 1, 5)
     assert (event.line_share, event.us_per_ohm) == pytest.approx((0.25, 2_000), rel=0.01)
 
@@ -231,6 +276,7 @@ def test_recovery_follows_a_swing_through_a_long_gap(spark):
         (
             1,
             MIDNIGHT + tick * SECOND // 10,
+            "voltage",
             phase,
             "spoiled" if tick == 50 else "lost",
             *cmath.polar(voltage(1, tick / 10) * turn),
@@ -240,23 +286,54 @@ def test_recovery_follows_a_swing_through_a_long_gap(spark):
         for phase, turn in ((1, 1), (2, 1j))
     ]
     recovered = missing_phasor_recovery(dataframe(spark, "readings", rows), chain(spark, 5.0, 5.0))
-    assert_same_rows(recovered, expected, tolerance=1e-4)
+    assert_same_rows(recovered.drop("distance_s"), expected, tolerance=1e-4)
+
+
+def test_gaps_of_any_length_are_rebuilt_in_full_and_the_rest_is_reported(spark):
+    def phasors(pmu_id, t):
+        voltage = cmath.rect(1_000 + 20 * pmu_id, 3 * math.sin(t) + 0.1 * pmu_id)
+        return [cmath.polar(voltage * 1j**n) for n in range(4)], [cmath.polar(voltage / (3 + 1j))]
+
+    missing = {*range(10, 100), *range(200, 350), *range(500, 2_500)}
+    rows = [
+        (*reading(pmu_id, t)[:-2], *phasors(pmu_id, t))
+        for pmu_id in (0, 1)
+        for t in range(2_600)
+        if pmu_id == 0 or t not in missing
+    ]
+    rows += [reading(7, 0, voltages=[1.0]), reading(7, 1, voltages=[0.0], stat=0x4000)]
+    expected = [(7, MIDNIGHT + SECOND, "voltage", 1, "spoiled", None, None, 0)] + [
+        (1, MIDNIGHT + t * SECOND, kind, phase, "lost", *polar, 1)
+        for t in missing
+        for kind, values in zip(("voltage", "current"), phasors(1, t))
+        for phase, polar in enumerate(values, 1)
+    ]
+    recovered = missing_phasor_recovery(dataframe(spark, "readings", rows), chain(spark, 5.0))
+    assert_same_rows(recovered.drop("distance_s"), expected, tolerance=1e-6)
 
 
 def test_recovery_of_sample_readings_that_were_held_out(spark, sample_dir):
     readings, lines = load_all(spark, sample_dir, "readings", "grid_lines")
-    held_out = F.expr("pmod(hash(pmu_id, unix_seconds(event_time) div 2), 8) = 0")
-    truth = readings.where(held_out & F.expr("stat = 0")).selectExpr(
-        "pmu_id", "event_time", "get(voltages, 0) AS v"
+    is_held_out = F.expr("pmod(hash(pmu_id, unix_seconds(event_time) div 2), 8) = 0")
+    good = readings.where("stat = 0 AND get(voltages, 0).magnitude < 1e9").distinct()
+    guided = neighbours(lines).join(
+        good.where(~is_held_out).selectExpr("pmu_id AS neighbour", "event_time"), "neighbour"
     )
-    recovered = missing_phasor_recovery(readings.where(~held_out), lines).where("phase = 1")
-    pairs = rows_of(
-        recovered.join(truth, ["pmu_id", "event_time"]).selectExpr(
-            "magnitude_v", "angle_rad", "v.magnitude", "v.angle_rad AS a"
-        )
+    truth = good.where(is_held_out).join(guided, ["pmu_id", "event_time"], "left_semi")
+    firsts = "stack(2, 'voltage', get(voltages, 0), 'current', get(currents, 0)) AS (kind, sent)"
+    spoiled = readings.withColumn("stat", F.when(~is_held_out, F.col("stat")))
+    compared = truth.selectExpr("pmu_id", "event_time", firsts).join(
+        missing_phasor_recovery(spoiled, lines).where("phase = 1"),
+        ["pmu_id", "event_time", "kind"],
+        "left",
     )
-    errors = [
-        abs(cmath.rect(*row[:2]) / cmath.rect(*row[2:]) - 1) for row in pairs if is_usable(*row)
-    ]
-    assert len(errors) > 300
-    assert np.median(errors) < 0.01
+    errors = defaultdict(list)
+    for kind, *row in rows_of(compared.select("kind", "magnitude", "angle_rad", "sent")):
+        if row[2] and is_usable(*row[2].values()) and row[2]["magnitude"]:
+            rebuilt = cmath.rect(*row[:2]) if is_usable(*row[:2]) else math.nan
+            errors[kind].append(abs(rebuilt / cmath.rect(*row[2].values()) - 1))
+    assert len(errors["voltage"]) > 300
+    for found in errors.values():
+        assert np.isfinite(found).mean() > 0.95
+        assert np.nanmedian(found) < 0.01
+    assert np.nanquantile(errors["voltage"], 0.9) < 0.05
