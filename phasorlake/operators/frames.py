@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from phasorlake.functions import header
 from phasorlake.plans.copies import thin_copies
+from phasorlake.plans.series import Series, seq_block, with_sum_before
 from phasorlake.schemas import FRAME_KEY
 
 
@@ -60,13 +61,16 @@ def decode_headers(frames: DataFrame) -> DataFrame:
 def first_frames(frames: DataFrame, count: int = 50) -> DataFrame:
     """The first ``count`` intact data frames of each stream, numbered in ``frame_number``.
 
-    Spark applies the rank limit in every map task too (for counts up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``), so little of a busy stream is shuffled.
+    Spark applies a small rank limit in every map task too, so little of a busy stream is shuffled.
+    For a larger count the frames are numbered block by block, which spreads that stream as well.
     """
-    place = F.dense_rank().over(Window.partitionBy("stream_id").orderBy("seq"))
-    return (
-        thin_copies(intact_of_type(frames, "Data"), *FRAME_KEY)
-        .withColumn("frame_number", place)
-        .where(F.col("frame_number") <= count)
-        .dropDuplicates(FRAME_KEY)
+    data_frames = intact_of_type(frames, "Data")
+    if count < int(frames.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.dense_rank().over(Window.partitionBy("stream_id").orderBy("seq"))
+        numbered = thin_copies(data_frames, *FRAME_KEY).withColumn("frame_number", place)
+        return numbered.where(F.col("frame_number") <= count).dropDuplicates(FRAME_KEY)
+    series = Series(["stream_id"], "seq", [seq_block("seq")])
+    numbered = with_sum_before(data_frames.dropDuplicates(FRAME_KEY), series, "earlier", F.lit(1))
+    return numbered.where(F.col("earlier") < count).selectExpr(
+        *frames.columns, "int(earlier + 1) AS frame_number"
     )
