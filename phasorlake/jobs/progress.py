@@ -35,9 +35,9 @@ def rewind(keys: DataFrame, position: Sql = "low") -> int | None:
 class Load:
     """The ``keys`` of one load, each beside what is remembered about it.
 
-    A key's rows lie at the integer positions ``low`` to ``high``, and their lengths add up to
-    ``extent``. ``reach`` is the highest position of earlier loads and ``carry`` what the last of
-    them left; both are null for a new key.
+    A key's ``row_count`` rows lie at the integer positions ``low`` to ``high``, and their lengths
+    add up to ``extent``. ``reach`` is the highest position of earlier loads and ``carry`` what the
+    last of them left; both are null for a new key.
     """
 
     def __init__(
@@ -54,6 +54,7 @@ class Load:
             F.expr(f"min({low}) AS low"),
             F.expr(f"max({high or low}) AS high"),
             F.expr(f"sum({high or low} - {low} + 1) AS extent"),
+            F.count("*").alias("row_count"),
         )
         if _RECENT in self.store:
             keys = extents.join(self.store.read(_RECENT), key, "left")
@@ -88,10 +89,11 @@ class Load:
         spacing = f"int(greatest(log2({now} - c.commit) - 1, 0))"
         apart = f"(c.commit >> {spacing}) != (get(checkpoints, i - 1).commit >> {spacing})"
         thinned = f"coalesce(filter(checkpoints, (c, i) -> i = 0 OR {apart}), array())"
+        newest = f"named_struct('commit', {now}L, 'reach', reach)"
         rows = self.keys.selectExpr(
             self.key,
             "greatest(reach, high) AS reach",
-            f"array_append({thinned}, named_struct('commit', {now}L, 'reach', reach)) AS checkpoints",
+            f"array_append({thinned}, {newest}) AS checkpoints",
             "carry",
         )
         if carries is not None:

@@ -66,7 +66,7 @@ def _configs_around(commit: Commit, keys: DataFrame, changes: DataFrame) -> Data
     if (since := rewind(overtaken, str(-ENDLESS))) is not None:
         stored = commit.store.read_since(CONFIG_FRAMES.name, since)
         known = known.unionByName(stored.join(overtaken, "stream_id", "left_semi"))
-    return CONFIG_FRAMES.standing(known.unionByName(changes.where(_IS_CONFIG).select(known.columns)))
+    return CONFIG_FRAMES.standing(known.union(changes.where(_IS_CONFIG).select(known.columns)))
 
 
 def _stale_spans(changes: DataFrame, configs: DataFrame) -> DataFrame:

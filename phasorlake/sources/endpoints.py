@@ -137,7 +137,7 @@ class Collector:
             if started < self._tasks:
                 started = len(self._root.names(f"{_STARTS}/{self._run}"))
                 if started < self._tasks and time.monotonic() > deadline:
-                    raise TimeoutError(f"only {started} of {self._tasks} collector tasks have started")
+                    raise TimeoutError(f"{self._tasks - started} collector tasks found no core")
             self._thread.join(_WATCH_S)
         if self._failure:
             raise self._failure

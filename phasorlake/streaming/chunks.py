@@ -26,39 +26,44 @@ FREQUENCY = Changelog("frequency", tuple(FRAME_KEY))
 BOUND_FRAMES = Changelog("bound_frames", tuple(FRAME_KEY))
 
 
+def _what_is_left(load: Load, spans: DataFrame) -> tuple[bool, bool]:
+    """Whether some streams were not continued, and whether the others brought a configuration."""
+    tally = spans.selectExpr(
+        "-int(carry IS NOT NULL) AS streams", "config_seq = get(frames, 0).seq AS announces"
+    ).union(load.keys.selectExpr("1", "false"))
+    return tally.selectExpr("sum(streams) > 0", "bool_or(announces)").first()
+
+
 def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None) -> DataFrame:
     """Take in one batch, and return its changes: to the results, or else to ``FRAMES``."""
     sized = batch.selectExpr("*", "byte_offset + length(payload) - 1 AS last_byte")
     arrived = commit.append(CHUNKS, sized.where("last_byte >= byte_offset"))
     load = Load(commit, arrived, "stream_id", "byte_offset", "last_byte", CARRY)
     spans = materialize(continue_cuts(load.keys, arrived))
+    needs_recut, announces = _what_is_left(load, spans)
+
     carries = spans.where("carry IS NOT NULL").select("stream_id", "carry")
     frames = spans.selectExpr("stream_id", "inline(frames)")
     changes = added(frames.withColumn("destination", header.frame_type()))
     results = decoding and added(decoding.decode(bind_spans(spans)))
-    tally = spans.selectExpr("-int(carry IS NOT NULL) AS left", "config_seq = get(frames, 0).seq AS new")
-    tally = tally.union(load.keys.selectExpr("1", "false"))
-    left_out, announces = tally.selectExpr("sum(left)", "bool_or(new)").first()
-
-    if not left_out:
+    if not needs_recut:
         changes = commit.append(FRAMES.name, changes)
     else:
         recut = Recut(commit, load.keys.join(carries, "stream_id", "left_anti"), arrived)
         changes = commit.append(FRAMES.name, changes.unionByName(recut.changes))
         redone = changes.join(recut.keys, "stream_id", "left_semi")
-        tails = recut.tails(redone)
+        ends = recut.tails(redone).withColumn("config", F.lit(None))
         if decoding:
             corrected, last_configs = rebind(commit, recut.keys, redone, decoding, BYTE_BLOCK_BITS)
             results = results.unionByName(corrected)
-            tails = tails.join(last_configs, "stream_id", "left")
-        else:
-            tails = tails.withColumn("config", F.lit(None))
-        carries = carries.union(tails.selectExpr("stream_id", f"(tail_offset, tail, config)::{CARRY}"))
+            ends = ends.drop("config").join(last_configs, "stream_id", "left")
+        carry = f"(tail_offset, tail, config)::{CARRY}"
+        carries = carries.union(ends.selectExpr("stream_id", carry))
 
     load.remember(carries)
     if not decoding:
         return changes
-    if announces or left_out or CONFIG_FRAMES.name not in commit.store:
+    if announces or needs_recut or CONFIG_FRAMES.name not in commit.store:
         record_configs(commit, changes, decoding)
     return commit.append(decoding.results.name, results)
 

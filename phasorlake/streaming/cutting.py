@@ -27,8 +27,9 @@ from phasorlake.sources.store import Commit
 CHUNKS = "chunks"
 CARRY = f"struct<tail_offset: bigint, tail: binary, {LAST_CONFIG}>"
 
-# One task continues a stream if a batch brings it at most this many bytes.
+# One task continues a stream if its new chunks take at most this much memory.
 TASK_BYTES = 8 << 20
+_BYTES_PER_CHUNK = 100
 
 _CONTINUED = (
     "stream_id string, config_seq bigint, config_frame binary, "
@@ -74,8 +75,8 @@ def _continue_streams(rows: pa.Table, streams: np.ndarray) -> dict:
     names, offsets, payloads, carries = rows.to_pydict().values()
     found = []
     for own in group_slices(streams):
-        chunks = zip(offsets[own][1:], payloads[own][1:])
-        found += [(names[own.start], *span) for span in _continue_stream(carries[own.start], chunks)]
+        spans = _continue_stream(carries[own.start], zip(offsets[own][1:], payloads[own][1:]))
+        found += [(names[own.start], *span) for span in spans]
     columns = "stream_id", "config_seq", "config_frame", "frames", "carry"
     return {name: [row[place] for row in found] for place, name in enumerate(columns)}
 
@@ -94,7 +95,8 @@ def continue_cuts(keys: DataFrame, arrived: DataFrame) -> DataFrame:
     configuration. Each stream's last row has its next ``carry``.
     """
     blank = f"(low, X'', NULL)::{CARRY}"
-    simple = keys.where(f"NOT {IS_LATE} AND extent <= {TASK_BYTES}")
+    is_small = f"extent + row_count * {_BYTES_PER_CHUNK} <= {TASK_BYTES}"
+    simple = keys.where(f"{is_small} AND NOT {IS_LATE}")
     carries = simple.selectExpr("stream_id", f"coalesce(carry, {blank}) AS carry")
     return _continued(carries, arrived.join(simple, "stream_id", "left_semi"))
 
@@ -119,10 +121,11 @@ class Recut:
         self._commit, self._chunks = commit, arrived
         self.keys = materialize(keys.withColumn("low", F.col("low") - MAX_FRAME_BYTES))
         self._since = rewind(self.keys, f"low - {MAX_FRAME_BYTES}")
+        is_far_from_end = f"reach - high > {2 * MAX_FRAME_BYTES}"
         self._spans = self.keys.selectExpr(
             "stream_id",
             "low AS start",
-            f"if(reach - high > {2 * MAX_FRAME_BYTES}, high + {MAX_FRAME_BYTES}, {ENDLESS}) AS until",
+            f"if({is_far_from_end}, high + {MAX_FRAME_BYTES}, {ENDLESS}) AS until",
             "greatest(reach, high) + 1 AS stream_end",
         )
         self.changes = added(self._cut()) if self._since is None else self._corrections()
@@ -138,7 +141,7 @@ class Recut:
     def _corrections(self) -> DataFrame:
         store = self._commit.store
         old = FRAMES.current(store, self._since)
-        self._chunks = store.read_since(CHUNKS, self._since).drop("commit").unionByName(self._chunks)
+        self._chunks = self._chunks.union(store.read_since(CHUNKS, self._since).drop("commit"))
         self._spans = materialize(_entered(self._spans, old, "start"))
         new = materialize(self._cut())
         bounded = self._spans.where(f"until < {ENDLESS}")

@@ -1,4 +1,4 @@
-"""The always-on job, from standing connections to decoded output, and the log of its connections."""
+"""The always-on job, from standing connections to decoded output, and its log of connections."""
 
 from dataclasses import replace
 
@@ -50,7 +50,7 @@ def _attempts(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def collected_sessions(spark: SparkSession, landing: str) -> DataFrame:
-    """A collector's attempts as ``device_sessions``, for the fleet reports. Open ones have no end."""
+    """A collector's attempts as ``device_sessions``, for the fleet reports."""
     columns = "stream_id", "endpoint_id", "opened_at", "closed_at", "close_reason"
     return _attempts(spark, landing).select(*columns)
 
@@ -71,7 +71,8 @@ def connection_log(spark: SparkSession, landing: str) -> DataFrame:
     frames = split_frames(read_landed(spark, landing, "chunks")).where("intact")
     is_config = header.has_type("Config-2") & F.expr(f"{config.block_bounds()} IS NOT NULL")
     found = frames.groupBy("stream_id").agg(
-        F.count("*").alias("frame_count"), F.min(F.when(is_config, F.col("seq"))).alias("config_seq")
+        F.count("*").alias("frame_count"),
+        F.min(F.when(is_config, F.col("seq"))).alias("config_seq"),
     )
     series = Series.in_time("endpoint_id", order="opened_at")
     numbered = with_sum_before(_attempts(spark, landing), series, "earlier", F.lit(1))

@@ -30,27 +30,29 @@ def _alarms_from(signals: DataFrame, starts: DataFrame) -> DataFrame:
     before = starts.where("state IS NOT NULL").selectExpr(
         "pmu_id", "timestamp_micros(low - 1) AS event_time", "state AS new_state"
     )
-    return alarms_of(signals.unionByName(before, allowMissingColumns=True)).where("freq_hz IS NOT NULL")
+    alarms = alarms_of(signals.unionByName(before, allowMissingColumns=True))
+    return alarms.where("freq_hz IS NOT NULL")
 
 
 def _replayed_alarms(load: Load, signals: DataFrame, since: int) -> DataFrame:
     """Replay late PMUs up to the first stored signal behind their new ones, and compare."""
     late = load.keys.where(IS_LATE).select("pmu_id", "low", "high")
-    stored, alarms = (
-        rows.join(late, "pmu_id").where(f"{_TIME} >= low")
-        for rows in (load.store.read_since(_SIGNALS, since), FREQUENCY_ALARMS.current(load.store, since))
-    )
+    history = load.store.read_since(_SIGNALS, since), FREQUENCY_ALARMS.current(load.store, since)
+    stored, alarms = (rows.join(late, "pmu_id").where(f"{_TIME} >= low") for rows in history)
     ends = stored.where(f"{_TIME} > high").groupBy("pmu_id").agg(F.min("event_time").alias("end"))
     # The state before a stretch is the one that the next alarm leaves, or else the present one.
     left = alarms.groupBy("pmu_id").agg(F.min_by("old_state", "event_time").alias("left"))
-    starts = load.keys.join(left, "pmu_id", "left").join(ends, "pmu_id", "left")
-    starts = materialize(starts.selectExpr("pmu_id", "low", "end", "coalesce(left, carry) AS state"))
+    stretches = materialize(
+        load.keys.join(left, "pmu_id", "left")
+        .join(ends, "pmu_id", "left")
+        .selectExpr("pmu_id", "low", "end", "coalesce(left, carry) AS state")
+    )
     stored, alarms = (
-        rows.join(starts.select("pmu_id", "end"), "pmu_id").where("end IS NULL OR event_time <= end")
+        rows.join(stretches.drop("low"), "pmu_id").where("end IS NULL OR event_time <= end")
         for rows in (stored, alarms)
     )
-    replay = signals.unionByName(stored.select(signals.columns)).distinct()
-    return FREQUENCY_ALARMS.differences(alarms, _alarms_from(replay, starts))
+    replay = signals.union(stored.select(signals.columns)).distinct()
+    return FREQUENCY_ALARMS.differences(alarms, _alarms_from(replay, stretches))
 
 
 def frequency_alarm_stream(

@@ -218,7 +218,7 @@ def test_a_fleet_beyond_the_cores_is_heard_without_gaps(spark, live, tmp_path):
     found = live(frequency=True, sink=sink, config_sink=config_sink, per_task=1)
     log = fleet.connection_log(spark, landing).collect()
     heard = [row for row in log if row.endpoint_id != "down"]
-    assert {(row.attempt, row.handshake, row.close_reason) for row in heard} == {(1, "clean", "stopped")}
+    assert {(row.attempt, *row[-2:]) for row in heard} == {(1, "clean", "stopped")}
     assert {row.close_reason for row in log if row.endpoint_id == "down"} == {"refused"}
     assert {"e0:1001", "e8:7"} < {row.stream_id for row in heard} and len(heard) == 60
     expected = [
