@@ -56,20 +56,28 @@ def _carried(window: str) -> dict[str, str]:
 def _marks(config_frames: DataFrame, keys: DataFrame, block_bits: int) -> DataFrame:
     """The settings of each Config-2 frame, in its block and in those of ``keys`` that inherit them.
 
-    Only one decoded row per block takes part in the pass along a whole stream.
+    A body that repeats the one before it is not decoded again: its null settings let the earlier
+    ones carry on. Only one decoded row per block takes part in the pass along a whole stream.
     """
     block = seq_block("seq", block_bits).alias("seq_block")
+    in_order = f"OVER ({_BY_BLOCK} ORDER BY seq)"
     announced = (
         thin_copies(config_frames, *FRAME_KEY)
         .select(*FRAME_KEY, block, "frame")
         .repartition("stream_id", "seq_block")
-        .selectExpr("*", f"lead(seq) OVER ({_BY_BLOCK} ORDER BY seq) IS NULL AS ends_block")
+        .withColumn("body", header.body())
+        .selectExpr(
+            "*", f"lead(seq) {in_order} IS NULL AS ends_block", f"lag(body) {in_order} AS old"
+        )
+        .selectExpr(
+            *(*FRAME_KEY, "seq_block", "ends_block", "frame AS config_frame"),
+            "if(body = old AND NOT ends_block, NULL, frame) AS frame",
+        )
     )
     own = with_settings(announced).selectExpr(
         "* EXCEPT (frame)",
-        "frame AS config_frame",
         "seq AS config_seq",
-        "expected_size IS NOT NULL AS well_formed",
+        "nvl2(frame, expected_size IS NOT NULL, NULL) AS well_formed",
     )
     inherited = (
         keys.select("stream_id", block)

@@ -37,7 +37,12 @@ def rejected_frames(frames: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def intact_of_type(frames: DataFrame, frame_type: str) -> DataFrame:
-    """The intact frames of one type; frames of other types are spared the CRC."""
+    """The intact frames of one type; frames of other types are spared the CRC.
+
+    A table with a stored ``frame_type``, as ``ingest_captures`` writes it, is filtered on reading.
+    """
+    if "frame_type" in frames.columns:
+        frames = frames.where(F.col("frame_type") == frame_type)
     return frames.where(header.has_type(frame_type) & header.is_intact())
 
 

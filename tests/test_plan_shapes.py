@@ -6,9 +6,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from phasorlake.operators.binding import bind_records
+from phasorlake.operators.frames import classify_frames
 from phasorlake.queries import frames, grid, records
 from tests.builders import Pmu, config_frame, data_frame
-from tests.support import plan_of, rows_of
+from tests.support import dataframe, plan_of, rows_of
 
 
 def executed_plan(result):
@@ -33,6 +34,14 @@ def test_each_checksum_is_computed_once(spark, data_dir):
     assert plan_of(frames.rejected_frames(spark, data_dir)).count("_crc16(") == 1
 
 
+def test_a_stored_frame_type_is_filtered_in_the_scan(spark, tmp_path):
+    rows = [("s", 0, config_frame(), 0), ("s", 1, data_frame(), 0)]
+    classify_frames(dataframe(spark, "frames", rows)).write.parquet(str(tmp_path / "frames"))
+    stored = spark.read.parquet(str(tmp_path / "frames"))
+    assert "EqualTo(frame_type,Config-2)" in plan_of(bind_records(stored))
+    assert rows_of(bind_records(stored).select("seq", "config_seq")) == [(1, 0)]
+
+
 def test_a_single_busy_stream_is_spread_over_tasks(spark):
     pmu = Pmu()
     sent = F.when(F.col("id") == 0, config_frame(pmu)).otherwise(data_frame(pmu.measure()))
