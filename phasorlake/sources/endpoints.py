@@ -4,6 +4,7 @@ The collector lands what it receives as Parquet files, and streaming jobs read t
 
     <landing>/chunks/      the bytes of every connection, each a stream of its own
     <landing>/attempts/    a row when a connection opens, and one when any attempt ends
+    <landing>/retired/     the chunks that a job is done with
 
 So connections stay open however long a batch takes, and a batch can be replayed after a failure.
 """
@@ -31,7 +32,7 @@ from phasorlake.sources.tables import stream_table
 # A task holds a thread and a connection for each of its endpoints: this many if cores allow it.
 ENDPOINTS_PER_TASK = 256
 
-_STOPS, _STARTS = "_STOP", "_started"
+_STOPS, _STARTS, _RETIRED = "_STOP", "_started", "retired"
 _WATCH_S = 0.2
 _STOP_GRACE_S = 30.0
 
@@ -105,9 +106,15 @@ class Collector:
             self._spark.sparkContext.cancelJobsWithTag(self._run)
             self._thread.join()
 
-    def chunks(self) -> DataFrame:
-        """The stream of everything that has been landed, and that will be."""
-        return stream_table(self._spark, "chunks", f"{self._root.path}/chunks")
+    def chunks(self, retire: bool = True) -> DataFrame:
+        """The stream of everything that has been landed, and that will be.
+
+        Spark moves the files of finished batches out of the folder that it keeps listing. Turn
+        ``retire`` off if several queries read the same landing.
+        """
+        root = self._root.path
+        options = {"cleanSource": "archive", "sourceArchiveDir": f"{root}/{_RETIRED}/chunks"}
+        return stream_table(self._spark, "chunks", f"{root}/chunks", **(options if retire else {}))
 
     def wait(self, query: StreamingQuery | None = None) -> None:
         """Block until ``stop_collecting`` is called or the client has given up on all endpoints.
@@ -156,5 +163,9 @@ def stop_collecting(spark: SparkSession, landing: str) -> None:
 
 
 def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """The ``chunks`` or ``attempts`` that a collector has landed so far."""
-    return spark.read.schema(from_arrow_schema(LANDED[table])).parquet(f"{landing}/{table}")
+    """The ``chunks`` or ``attempts`` landed so far, but for any that are being retired just now."""
+    root = Folder(spark, landing)
+    folders = [table, *filter(root.has, [f"{_RETIRED}/{table}"])]
+    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    paths = [f"{root.path}/{folder}" for folder in folders]
+    return reader.load(paths, "parquet", from_arrow_schema(LANDED[table]))

@@ -89,7 +89,9 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows, under the schema that it was written with."""
-        return _load(self, table, self._schema(table), self.tables[table]["format"])
+        staged = self._marker.get("moves", {}).get(table)
+        place = staged if staged and self.root.has(staged) else table
+        return _load(self, place, self._schema(table), self.tables[table]["format"])
 
     def read_since(self, table: str, first_commit: int) -> DataFrame:
         """The rows that were appended from one commit on, with the number of their ``commit``."""

@@ -40,10 +40,11 @@ def batching(files_per_batch: int | None) -> dict[str, str]:
 
 
 def stream_table(
-    spark: SparkSession, table: str, path: str, files_per_batch: int | None = None
+    spark: SparkSession, table: str, path: str, files_per_batch: int | None = None, **options: str
 ) -> DataFrame:
     """The Parquet files at ``path``, and those that land there later, as a stream."""
-    reader = spark.readStream.schema(schemas.BY_TABLE[table]).options(**batching(files_per_batch))
+    options = batching(files_per_batch) | options
+    reader = spark.readStream.schema(schemas.BY_TABLE[table]).options(**options)
     # Spark only streams from a lone file if it is named by a pattern; folders match it as well.
     return reader.parquet(re.sub(r"(?<!/)/([\w.=-]+)/?$", r"/{\1}", path))
 

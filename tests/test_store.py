@@ -58,7 +58,8 @@ def test_the_next_writer_finishes_a_commit_that_stopped_halfway(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(Folder, "move", lambda *names: next(moves, None)(*names))
         publish(spark.range(5), str(tmp_path), "numbers")
-    assert WritableStore(spark, str(tmp_path)).read("numbers").count() == 5
+    assert Store(spark, str(tmp_path)).read("numbers").count() == 5
+    assert spark.read.parquet(WritableStore(spark, str(tmp_path)).folder("numbers")).count() == 5
 
 
 def test_a_folder_of_someone_else_is_left_alone(spark, tmp_path):
