@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.llm.texts import Memo, distinct_values, lists_by_owner, split_words
+from phasorlake.llm.texts import Memo, distinct_values, flat_bytes, lists_by_owner, split_words
 
 ORDER = 5
 
@@ -36,11 +36,13 @@ _SWAP, _REPEAT, _FILLER, _SIGN = 1.5, 3.5, 1.0, 3.0
 _BEAM = 16.0
 _UNSEEN_CHARACTER = 1e-3
 _COUNT_POWER = 0.8
-_REMEMBERED = 300_000
+_REMEMBERED, _REMEMBERED_BYTES = 300_000, 64
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 # Letters in ordinary punctuation. Three equal signs after a word are an ornament, not a spelling.
 _PLAIN = re.compile(r"""["'(\[]*([^\W\d_а-џ]++)(?:(\W)\2{2,}+|[^\w@$|+€* ])*+""")
+_CLOSING = ".,:;?!"
+_LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_CLOSING}]*$"
 _DOUBLED = re.compile(r"(.)\1+")
 _INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
 _SPACED_OUT = 3
@@ -94,7 +96,7 @@ class Restorer:
 
     @staticmethod
     def lattice(span: str) -> list[list[tuple[str, float]]]:
-        """For each character, what it may stand for and at what cost: a letter, a gap or nothing."""
+        """For each character, what it may mean and at what cost: a letter, a gap or nothing."""
         columns = []
         for before, character in zip(" " + span, span):
             meant = LOOK_ALIKES.get(character) or _CYRILLIC_TWINS.get(character, "")
@@ -154,12 +156,33 @@ class Restorer:
         """Each binary text as its restored words, separated by single spaces."""
         spans, owners = _spans(texts)
         distinct, places = distinct_values(spans)
-        restored = [self._restored[span] for span in distinct.to_pylist()]
-        restored = pa.array(restored, pa.large_binary())
+        restored, is_doubtful = _at_face_value(distinct)
+        decoded = [
+            self._restored[span] if len(span) <= _REMEMBERED_BYTES else self._restore_span(span)
+            for span in distinct.filter(is_doubtful).to_pylist()
+        ]
+        restored = pc.replace_with_mask(restored, is_doubtful, pa.array(decoded, restored.type))
         has_letters = pc.binary_length(restored).to_numpy()[places] > 0
         return _joined(restored.take(places[has_letters]), owners[has_letters], len(texts))
 
 
+def _at_face_value(spans: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Spans in lower case without closing punctuation, and which of them may mean something else.
+
+    Only Latin letters without a doubled one are beyond doubt. Most words are like that.
+    """
+    is_latin = pc.match_substring_regex(spans.view(pa.large_string()), _LATIN_WORD)
+    latin = pc.if_else(is_latin, spans.view(pa.large_string()), "")
+    found = pc.ascii_rtrim(pc.utf8_lower(latin), _CLOSING).view(pa.large_binary())
+    data, offsets = flat_bytes(found)
+    # Here the last byte of a letter tells it from all others.
+    ends = np.flatnonzero(data < 0xC0)
+    owners = np.repeat(np.arange(len(found)), np.diff(offsets))[ends]
+    is_doubtful = ~is_latin.to_numpy(zero_copy_only=False)
+    is_doubtful[owners[1:][(np.diff(data[ends]) == 0) & (np.diff(owners) == 0)]] = True
+    return found, pa.array(is_doubtful)
+
+
 def _joined(parts: pa.Array, owners: np.ndarray, size: int) -> pa.Array:
     return pc.binary_join(lists_by_owner(parts, owners, size), pa.scalar(b" ", pa.large_binary()))
 
@@ -169,7 +192,7 @@ def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     found, owners = split_words(texts)
     short = np.flatnonzero(pc.binary_length(found).to_numpy() <= 4)
     distinct, places = distinct_values(found.take(short))
-    sizes = [len(word.decode(errors="replace").rstrip(".,:;?!")) for word in distinct.to_pylist()]
+    sizes = [len(word.decode(errors="replace").rstrip(_CLOSING)) for word in distinct.to_pylist()]
     is_lone = np.zeros(len(found), bool)
     is_lone[short] = np.array(sizes, int)[places] <= 1
     goes_on = is_lone & np.roll(is_lone, 1) & (np.diff(owners, prepend=-1) == 0)
