@@ -2,11 +2,13 @@
 
 import base64
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ _NEWER_CHARACTERS = re.compile(
 )
 _MAY_BE_NEWER = re.compile("[\u0558-\U0003fc3f]")
 _UNASSIGNED = "\uffff"
+# At most this many pieces of a text exist as Python objects at a time.
+_AT_ONCE = 1 << 18
 # Decoding turns this many tokens into characters at a time.
 _CHUNK_TOKENS = 4096
 
@@ -43,25 +47,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def _pieces(text: str, splitter: "regex.Pattern") -> list[str]:
-    if text.isascii() or not (_MAY_BE_NEWER.search(text) and _NEWER_CHARACTERS.search(text)):
-        return splitter.findall(text, concurrent=False)
-    matches = splitter.finditer(_NEWER_CHARACTERS.sub(_UNASSIGNED, text))
-    return [text[match.start() : match.end()] for match in matches]
+def _pieces(text: str, splitter: "regex.Pattern") -> pa.Array:
+    has_newer = not text.isascii() and _MAY_BE_NEWER.search(text) and _NEWER_CHARACTERS.search(text)
+    if len(text) <= _AT_ONCE and not has_newer:
+        return pa.array(splitter.findall(text, concurrent=False), pa.large_string())
+    matches = splitter.finditer(_NEWER_CHARACTERS.sub(_UNASSIGNED, text) if has_newer else text)
+    parts = chain([()], batched((text[match.start() : match.end()] for match in matches), _AT_ONCE))
+    return pa.concat_arrays([pa.array(part, pa.large_string()) for part in parts])
 
 
 def encode_batch(texts: pa.Array, transducer: Transducer, splitter: "regex.Pattern") -> pa.Array:
     """The list of token ids for each binary text. Equal pieces are run through only once."""
-    by_text = [
-        pa.array(_pieces(text.decode(errors="replace"), splitter), pa.large_string())
-        for text in texts.to_pylist()
-    ]
+    by_text = [_pieces(text.decode(errors="replace"), splitter) for text in texts.to_pylist()]
     pieces, places = distinct_values(pa.concat_arrays(by_text).view(pa.large_binary()))
     ids, offsets = flat_bytes(transducer.encode(pieces).take(places))
     offsets = offsets[np.cumsum([0, *map(len, by_text)])] // ID_BYTES
     return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view("<i4"))
 
 
+def _encoder(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> Callable[[], Kernel]:
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must not have capturing groups")
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, recover_merges(ranks)))
+
+    def start_task() -> Kernel:
+        transducer, splitter = Transducer(*vocabulary.value), regex.compile(pattern)
+        return lambda texts: encode_batch(texts, transducer, splitter)
+
+    return start_task
+
+
 def encode(
     docs: DataFrame,
     ranks: dict[bytes, int],
@@ -75,15 +90,8 @@ def encode(
     are no special tokens. Null and empty texts get no ids. Bytes that are not UTF-8 count as
     U+FFFD. Of equal merges, the leftmost is made first.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, recover_merges(ranks)))
-
-    def start_task() -> Kernel:
-        transducer, splitter = Transducer(*vocabulary.value), regex.compile(pattern)
-        return lambda texts: encode_batch(texts, transducer, splitter)
-
-    return docs.withColumn(ids_col, over_texts(text_col, start_task, "array<int>"))
+    ids = over_texts(text_col, _encoder(docs, ranks, pattern), "array<int>")
+    return docs.withColumn(ids_col, ids)
 
 
 def token_table(ranks: dict[bytes, int]) -> pa.Array:
@@ -115,6 +123,17 @@ def pack_ids(lists: pa.Array) -> pa.Array:
     return cut_bytes(ids.astype("<u4").view(np.uint8), offsets * ID_BYTES).cast(pa.binary())
 
 
+def decode_batch(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The text of each list of ids."""
+
+    def spell(ids: np.ndarray) -> str:
+        chunks = (ids[first : first + _CHUNK_TOKENS] for first in range(0, len(ids), _CHUNK_TOKENS))
+        return "".join(decode_stream(chunks, tokens))
+
+    ids, offsets = _flat_ids(lists)
+    return pa.array([spell(ids[start:stop]) for start, stop in pairwise(offsets)], pa.string())
+
+
 def decode(
     rows: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", text_col: str = "decoded"
 ) -> DataFrame:
@@ -125,12 +144,31 @@ def decode(
     """
     tokens = rows.sparkSession.sparkContext.broadcast(token_table(ranks))
 
-    def spell(ids: np.ndarray) -> str:
-        chunks = (ids[first : first + _CHUNK_TOKENS] for first in range(0, len(ids), _CHUNK_TOKENS))
-        return "".join(decode_stream(chunks, tokens.value))
+    def spell(lists: pa.Array) -> pa.Array:
+        return decode_batch(lists, tokens.value)
+
+    return rows.withColumn(text_col, F.arrow_udf(spell, "string")(ids_col))
+
+
+def encode_and_verify(
+    docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, and ``lossless``: whether they decode to the text.
+
+    They don't if the text has bytes that are not UTF-8, or parts that the pattern skips.
+    """
+    start_encoder = _encoder(docs, ranks, pattern)
+    tokens = docs.sparkSession.sparkContext.broadcast(token_table(ranks))
+
+    def start_task() -> Kernel:
+        encode_texts = start_encoder()
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = encode_texts(texts)
+            lossless = pc.equal(decode_batch(ids, tokens.value).cast(texts.type), texts)
+            return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
 
-    def spell_all(lists: pa.Array) -> pa.Array:
-        ids, offsets = _flat_ids(lists)
-        return pa.array([spell(ids[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+        return both_ways
 
-    return rows.withColumn(text_col, F.arrow_udf(spell_all, "string")(ids_col))
+    result = over_texts(text_col, start_task, "struct<token_ids: array<int>, lossless: boolean>")
+    return docs.withColumns({name: result[name] for name in ("token_ids", "lossless")})

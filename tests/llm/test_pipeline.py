@@ -39,6 +39,13 @@ def test_every_stage_does_its_part(spark, corpus_dir):
 def test_the_result_spells_the_documents(spark, corpus_dir, corpus_texts):
     ranks = bpe.read_ranks(queries.tokenizer_file(queries.RANK_FILE))
     result = bpe.decode(corpus_pipeline.run(spark, corpus_dir), ranks)
-    rows = rows_of(result.select("doc_id", "decoded"))
+    rows = rows_of(result.select("doc_id", "decoded", "lossless"))
     assert len(rows) > len(corpus_texts) / 2
-    assert all(text == corpus_texts[doc_id] for doc_id, text in rows)
+    assert all(lossless and text == corpus_texts[doc_id] for doc_id, text, lossless in rows)
+
+
+def test_no_documents_pass_through_every_stage(spark, corpus_dir):
+    docs = table(spark, [])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, corpus_dir))
+    assert docs.isEmpty() and "lossless" in docs.columns

@@ -118,6 +118,10 @@ def test_ids_and_bytes_that_spell_nothing(spark, ranks):
     assert rows_of(decoded) == [("",), ("",), ("a" + "\ufffd" * 3,)]
     broken = spark.sql("SELECT string(X'61FF62') AS text")
     assert bpe.decode(bpe.encode(broken, ranks), ranks).first().decoded == "a\ufffdb"
+    texts = documents(spark, ODD_TEXTS).select("text").union(broken).coalesce(1)
+    verified = bpe.encode_and_verify(texts, ranks).drop("text")
+    assert [lossless for _, lossless in rows_of(verified)] == [True] * len(ODD_TEXTS) + [False]
+    assert plan_of(verified).count("run(") == 1
 
 
 def test_token_counts_of_the_corpus(spark, corpus_dir, corpus_texts):
