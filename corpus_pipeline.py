@@ -12,7 +12,7 @@ from phasorlake.llm.joins import private_name
 from phasorlake.llm.neighbour_quality import score_quality
 from phasorlake.llm.simhash import drop_near_duplicates
 from phasorlake.llm.toxicity import score_toxicity
-from phasorlake.sources.scratch import materialize
+from phasorlake.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    encoded = bpe.encode(docs, bpe.read_ranks(queries.tokenizer_file(queries.RANK_FILE)))
+    """Replace each text by ``token_ids``, whether they decode back to it, and ``n_tokens``.
+
+    A null text has no tokens.
+    """
+    encoded = bpe.encode_and_verify(docs, bpe.read_ranks(queries.tokenizer_file(queries.RANK_FILE)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
@@ -59,6 +62,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents, storing each result as Parquet in between."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
