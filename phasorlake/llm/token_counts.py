@@ -8,28 +8,32 @@ the same boundaries let each distinct word be encoded just once.
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
 from phasorlake.llm.texts import (
-    BATCH_BYTES,
     Kernel,
+    byte_batches,
     cut_bytes,
     distinct_values,
     flat_bytes,
     over_texts,
 )
 
+BATCH_BYTES = 4 << 20
+
 _SPACE = 0x20
 # Pieces are encoded in calls of this many bytes, since a library needs far more memory per byte.
 _CALL_BYTES = 64 << 10
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_LENGTH = 64
 _PROBE = "Of the 1 000 in a row, it's é à la  carte; (so)\nthe end. 中 文 a\u0301 \u0301b !"
 # Characters beside which a space is not a boundary: white space, controls, and those that
@@ -52,18 +56,6 @@ def _library_counter(model: bytes, suffix: str) -> tuple[Callable[[list[str]], l
     raise ValueError("a tokenizer file ends in .json (tokenizers) or .model (sentencepiece)")
 
 
-def _balanced(items: Iterable, size_of: Callable, batch_bytes: int) -> Iterator[list]:
-    batch, size = [], 0
-    for item in items:
-        if batch and size + size_of(item) > batch_bytes:
-            yield batch
-            batch, size = [], 0
-        batch.append(item)
-        size += size_of(item)
-    if batch:
-        yield batch
-
-
 class TokenCounter:
     """Counts the tokens of binary texts piece by piece, and remembers the counts of short ones."""
 
@@ -92,20 +84,15 @@ class TokenCounter:
             before -= data.take(before, mode="clip") >> 6 == 0b10
         return spaces[~(self._blank_at(data, before) | self._blank_at(data, spaces + 1))]
 
-    def _encoded_lengths(self, pieces: list[bytes]) -> Iterator[int]:
-        for call in _balanced(pieces, len, _CALL_BYTES):
-            yield from self._count([piece.decode(errors="replace") for piece in call])
-
-    def _lengths(self, pieces: list[bytes]) -> np.ndarray:
+    def _lengths(self, pieces: pa.Array) -> np.ndarray:
         if len(self._known) > _REMEMBERED_PIECES:
             self._known.clear()
-        lengths = np.array([self._known.get(piece, -1) for piece in pieces], np.int64)
-        places = np.flatnonzero(lengths < 0)
-        unseen = [pieces[place] for place in places.tolist()]
-        lengths[places] = found = list(self._encoded_lengths(unseen))
-        self._known.update(
-            entry for entry in zip(unseen, found) if len(entry[0]) <= _REMEMBERED_LENGTH
-        )
+        keys = pieces.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(self._known.get, keys, repeat(-1)), np.int64, len(keys))
+        unseen = np.flatnonzero(lengths < 0)
+        lengths[unseen] = self.count_whole(pieces.take(unseen))
+        short = unseen[pc.binary_length(pieces).to_numpy()[unseen] <= _REMEMBERED_LENGTH]
+        self._known.update(zip(keys[short], lengths[short].tolist()))
         return lengths
 
     def count_in_pieces(self, texts: pa.Array) -> pa.Array:
@@ -117,12 +104,15 @@ class TokenCounter:
             cuts = cuts - np.arange(len(cuts))
         starts = np.sort(np.concatenate([cuts, offsets]))
         pieces, places = distinct_values(cut_bytes(data, starts))
-        sums = np.append(0, np.cumsum(self._lengths(pieces.to_pylist())[places]))
+        sums = np.append(0, np.cumsum(self._lengths(pieces)[places]))
         return pa.array(np.diff(sums[np.searchsorted(starts, offsets)]))
 
     def count_whole(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text, without splitting any."""
-        return pa.array(self._encoded_lengths(texts.to_pylist()), pa.int64())
+        counts = []
+        for call in byte_batches(texts, _CALL_BYTES):
+            counts += self._count([t.decode(errors="replace") for t in call.to_numpy(False)])
+        return pa.array(counts, pa.int64())
 
     def splits_safely(self) -> bool:
         """Whether splitting leaves the count of a probe text alone."""
