@@ -81,11 +81,12 @@ class Load:
         return rows.unionByName(self.store.read(table).join(rows, self.key, "left_anti"))
 
     def remember(self, carries: DataFrame | None = None) -> None:
-        """Note how far the keys have come, and their new ``carry``.
+        """Note how far the keys have come, and their new ``carry``."""
+        self.commit.meanwhile(self._write_progress, carries)
 
-        Checkpoints thin out with age, to about two for each doubling of it.
-        """
+    def _write_progress(self, carries: DataFrame | None) -> None:
         now = self.commit.number
+        # Checkpoints thin out with age, to about two for each doubling of it.
         spacing = f"int(greatest(log2({now} - c.commit) - 1, 0))"
         apart = f"(c.commit >> {spacing}) != (get(checkpoints, i - 1).commit >> {spacing})"
         thinned = f"coalesce(filter(checkpoints, (c, i) -> i = 0 OR {apart}), array())"

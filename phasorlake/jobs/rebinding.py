@@ -127,7 +127,7 @@ def decode_load(commit: Commit, frames: DataFrame, decoding: Decoding) -> DataFr
     load = Load(commit, frames, "stream_id", "seq", carry_type=f"struct<{LAST_CONFIG}>")
     fresh = with_destination(load.unseen(FRAMES.name, frames, FRAME_KEY))
     changes = commit.append(FRAMES.name, added(fresh))
-    record_configs(commit, changes, decoding)
+    commit.meanwhile(record_configs, commit, changes, decoding)
     results, last_configs = rebind(commit, load.keys, changes, decoding)
     load.remember(last_configs.selectExpr("stream_id", "struct(config) AS carry"))
     return commit.append(decoding.results.name, results)

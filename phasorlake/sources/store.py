@@ -12,10 +12,12 @@ removed: it is kept under ``_replaced`` for its owner. One job at a time may wri
 import json
 import uuid
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -104,13 +106,19 @@ class Store:
 class Commit:
     """A commit in the making. Each write returns its rows, which can be read until it ends."""
 
-    def __init__(self, store: Store) -> None:
-        self.store, self.number = store, store.number + 1
+    def __init__(self, store: Store, helpers: ThreadPoolExecutor) -> None:
+        self.store, self.number, self._helpers = store, store.number + 1, helpers
+        self.unfinished: list[Future] = []
         self.name = f"{self.number:012d}-{uuid.uuid4().hex[:8]}"
         self.tables = dict(store.tables)
         # For each place below the store's root, the staged folder that is to take it.
         self.moves: dict[str, str] = {}
 
+    def meanwhile(self, write: Callable, *arguments: Any) -> None:
+        """Do a write that nothing else in the commit reads, side by side with the others."""
+        inheriting = inheritable_thread_target(self.store.spark)(write)
+        self.unfinished.append(self._helpers.submit(inheriting, *arguments))
+
     def _stage(self, table: str, mode: str) -> str:
         before = self.store.tables.get(table)
         if before and before["mode"] != mode:
@@ -211,10 +219,12 @@ class WritableStore(Store):
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
         """Write tables that take effect together, with the ``notes``, if the block succeeds."""
-        draft = Commit(self)
+        draft = Commit(self, helpers := ThreadPoolExecutor())
         try:
-            with scratch_scope(self.spark):
+            with scratch_scope(self.spark), helpers:
                 yield draft
+                for write in draft.unfinished:
+                    write.result()
         except BaseException:
             self._release(f"_staged/{draft.name}")
             raise

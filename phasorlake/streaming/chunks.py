@@ -45,9 +45,9 @@ def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None)
     carries = spans.where("carry IS NOT NULL").select("stream_id", "carry")
     frames = spans.selectExpr("stream_id", "inline(frames)")
     changes = added(frames.withColumn("destination", header.frame_type()))
-    results = decoding and added(decoding.decode(bind_spans(spans)))
+    corrected = None
     if not needs_recut:
-        changes = commit.append(FRAMES.name, changes)
+        commit.meanwhile(commit.append, FRAMES.name, changes)
     else:
         recut = Recut(commit, load.keys.join(carries, "stream_id", "left_anti"), arrived)
         changes = commit.append(FRAMES.name, changes.unionByName(recut.changes))
@@ -55,7 +55,6 @@ def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None)
         ends = recut.tails(redone).withColumn("config", F.lit(None))
         if decoding:
             corrected, last_configs = rebind(commit, recut.keys, redone, decoding, BYTE_BLOCK_BITS)
-            results = results.unionByName(corrected)
             ends = ends.drop("config").join(last_configs, "stream_id", "left")
         carry = f"(tail_offset, tail, config)::{CARRY}"
         carries = carries.union(ends.selectExpr("stream_id", carry))
@@ -64,7 +63,10 @@ def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None)
     if not decoding:
         return changes
     if announces or needs_recut or CONFIG_FRAMES.name not in commit.store:
-        record_configs(commit, changes, decoding)
+        commit.meanwhile(record_configs, commit, changes, decoding)
+    results = added(decoding.decode(bind_spans(spans)))
+    if corrected is not None:
+        results = results.unionByName(corrected)
     return commit.append(decoding.results.name, results)
 
 

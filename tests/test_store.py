@@ -42,7 +42,7 @@ def test_a_failed_commit_leaves_no_trace_and_a_rerun_removes_nothing(spark, tmp_
     store = WritableStore(spark, str(tmp_path))
     with pytest.raises(ZeroDivisionError), store.commit(load=1) as commit:
         commit.replace("numbers", spark.range(5))
-        commit.append("more", spark.range(1 // 0))
+        commit.meanwhile(lambda: commit.append("more", spark.range(1 // 0)))
 
     store = Store(spark, str(tmp_path))
     assert (store.read("numbers").count(), store.notes, "more" in store) == (3, {}, False)
