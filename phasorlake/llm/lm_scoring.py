@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.llm.context_tree import DEPTH, byte_grams, check_depth, gram_log_probabilities
-from phasorlake.llm.lookups import HEAD_BYTES, ItemsOf, head_sums, with_rest_added
+from phasorlake.llm.lookups import BATCH_BYTES, HEAD_BYTES, ItemsOf, head_sums, with_rest_added
 from phasorlake.llm.texts import (
     byte_batches,
     cut_bytes,
@@ -44,7 +44,7 @@ def _count_items(rows: DataFrame, items_of: ItemsOf, item_type: str) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_training = batch["is_training"].to_numpy(zero_copy_only=False)
-            for texts in byte_batches(batch["text"]):
+            for texts in byte_batches(batch["text"], BATCH_BYTES):
                 items, owners = items_of(texts)
                 items, places = distinct_values(items)
                 trained = np.bincount(places[is_training[owners]], minlength=len(items))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from phasorlake.llm.texts import distinct_values, lists_by_owner, over_texts
 
 HEAD_BYTES = 16 << 20
+# Every batch of texts passes over the whole head, so batches are larger than usual.
+BATCH_BYTES = 2 << 20
 
 _ENTRY_BYTES = 24
 _LONGEST_HEAD_ITEM = 1024
@@ -72,7 +74,7 @@ def head_sums(
         sums = [_sum_up(texts, items_of, head.value) for items_of, head in heads.values()]
         return pa.StructArray.from_arrays(sums, list(heads))
 
-    return over_texts(text, lambda: sum_all, f"struct<{', '.join(fields)}>")
+    return over_texts(text, lambda: sum_all, f"struct<{', '.join(fields)}>", BATCH_BYTES)
 
 
 def with_rest_added(rows: DataFrame, key: str, column: str, table: DataFrame) -> DataFrame:
