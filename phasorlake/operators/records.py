@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.functions import header, units, wire
-from phasorlake.functions.layout import BlockShape, DataBlock, each_pmu, keyed_entries
+from phasorlake.functions.blocks import all_blocks
+from phasorlake.functions.layout import BlockShape, DataBlock, keyed_entries
 from phasorlake.functions.wire import Sql
 from phasorlake.operators.frames import intact_of_type
 from phasorlake.schemas import FRAME_KEY
@@ -53,9 +54,8 @@ def bind_fixed_layout(
 
 def decode_data(records: DataFrame, signed: bool = True) -> DataFrame:
     """Each record's header fields, and the raw values of all its PMUs nested in ``pmus``."""
-    block = wire.struct(**DataBlock(signed=signed, in_lambda=True).values())
-    pmus = wire.columns(pmus=each_pmu(block))
-    return records.select(*FRAME_KEY, "config_seq", *header.fields(), *pmus)
+    pmus = all_blocks(signed).alias("pmus")
+    return records.select(*FRAME_KEY, "config_seq", *header.fields(), pmus)
 
 
 def frequency_series(records: DataFrame, pmu_index: int = 1) -> DataFrame:

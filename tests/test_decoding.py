@@ -57,6 +57,13 @@ def test_example_configuration(example):
     assert pmu.digitals == [(_NAMES[7:], 0, 0xFFFF)]
 
 
+def test_a_filter_on_decoded_values_never_reaches_frames_that_do_not_fit(spark):
+    pmu = Pmu(format=0)
+    sent = [data_frame(), config_frame(pmu), data_frame(pmu.measure(freq=-7)), data_frame()]
+    decoded = records.decode_data(binding.bind_records(stream_of(spark, *sent)))
+    assert [row.pmus[0].freq for row in decoded.where("pmus[0].freq < 0").collect()] == [-7]
+
+
 def test_example_data_raw_and_scaled(example):
     bound = binding.bind_records(example)
     phasors = [(14635, 0), (-7318, -12676), (-7318, 12675), (1092, 0)]
