@@ -85,16 +85,19 @@ def align_readings(
     )
 
 
-def spells_of(instants: DataFrame, gap_us: int = SPELL_GAP_US) -> DataFrame:
-    """Fold distinct rows of ``pmu_id``, ``event_time`` and ``trusted`` into spells of reporting."""
-    rows = instants.withColumns(
-        {
-            "reporting": F.lit(True),
-            "reading_count": F.lit(1),
-            "trusted_count": F.expr("if(trusted, 1, 0)"),
-        }
-    )
+def spells_of(
+    instants: DataFrame, gap_us: int = SPELL_GAP_US, begun: DataFrame | None = None
+) -> DataFrame:
+    """Fold distinct rows of ``pmu_id``, ``event_time`` and ``trusted`` into spells of reporting.
+
+    The rows may go on from ``begun`` spells, each of which ends before its PMU's first row.
+    """
     totals = {"reading_count": F.sum, "trusted_count": F.sum}
+    counts = "1L AS reading_count", "if(trusted, 1L, 0L) AS trusted_count"
+    rows = instants.selectExpr("pmu_id", "event_time", "event_time AS until", *counts)
+    if begun is not None:
+        rows = rows.union(begun.select("pmu_id", "start_time", "end_time", *totals))
+    rows = rows.withColumn("reporting", F.lit(True))
     return episodes(rows, Series.in_time("pmu_id"), "reporting", totals, gap_us).selectExpr(
         "pmu_id", "event_time AS start_time", "until AS end_time", *totals
     )

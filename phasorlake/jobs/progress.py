@@ -9,6 +9,8 @@ The rows are committed together with the job's output. They are a table and not
 because a busy key is worked on by many tasks, and because daily batch jobs use them too.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,11 +69,16 @@ class Load:
             woken = unknown.select(extents.columns).join(earlier, key, "left")
             self.keys = materialize(self.keys.where("reach IS NOT NULL").unionByName(woken))
 
+    @cached_property
+    def since(self) -> int | None:
+        """The first commit that the load's late rows can touch; ``None`` if no row is late."""
+        return rewind(self.keys) if _RECENT in self.store else None
+
     def unseen(self, table: str, rows: DataFrame, identity: list[str]) -> DataFrame:
         """The rows that no earlier load has appended to ``table``, however long ago."""
-        if (since := rewind(self.keys)) is None:
+        if self.since is None:
             return rows
-        stored = self.store.read_since(table, since).select(identity)
+        stored = self.store.read_since(table, self.since).select(identity)
         suspects = stored.join(self.keys.where(IS_LATE), self.key, "left_semi")
         return rows.join(suspects, identity, "left_anti")
 

@@ -57,11 +57,17 @@ def record_configs(commit: Commit, changes: DataFrame, decoding: Decoding) -> No
             decoding.config_sink(listing, commit.number)
 
 
+def _carried_configs(keys: DataFrame) -> DataFrame:
+    return keys.where("carry.config IS NOT NULL").select("stream_id", "carry.config.*")
+
+
+def _last_configs(configs: DataFrame) -> DataFrame:
+    return configs.groupBy("stream_id").agg(F.expr("max(struct(seq, frame)) AS config"))
+
+
 def _configs_around(commit: Commit, keys: DataFrame, changes: DataFrame) -> DataFrame:
     """The standing Config-2 frames from the one in force at each stream's ``low`` on."""
-    known = keys.where("carry.config IS NOT NULL").selectExpr(
-        "stream_id", "carry.config.*", "false AS retracted", "-1L AS commit"
-    )
+    known = _carried_configs(keys).selectExpr("*", "false AS retracted", "-1L AS commit")
     overtaken = keys.where("low <= carry.config.seq")
     if (since := rewind(overtaken, str(-ENDLESS))) is not None:
         stored = commit.store.read_since(CONFIG_FRAMES.name, since)
@@ -119,7 +125,17 @@ def rebind(
             within(decoding.results.current(commit.store, since), spans),
             decoding.decode(bind_checked(pending, configs, block_bits=block_bits)),
         )
-    return results, configs.groupBy("stream_id").agg(F.expr("max(struct(seq, frame)) AS config"))
+    return results, _last_configs(configs)
+
+
+def _without_new_configs(load: Load, changes: DataFrame, decoding: Decoding) -> DataFrame:
+    """The results of a load that brings no Config-2 frame, and so overturns nothing."""
+    if load.since is None:
+        configs = _carried_configs(load.keys)
+    else:
+        numbered = changes.withColumn("commit", F.lit(load.commit.number).cast("long"))
+        configs = materialize(_configs_around(load.commit, load.keys, numbered))
+    return added(decoding.decode(bind_checked(changes.where(_IS_DATA).drop("retracted"), configs)))
 
 
 def decode_load(commit: Commit, frames: DataFrame, decoding: Decoding) -> DataFrame:
@@ -127,7 +143,13 @@ def decode_load(commit: Commit, frames: DataFrame, decoding: Decoding) -> DataFr
     load = Load(commit, frames, "stream_id", "seq", carry_type=f"struct<{LAST_CONFIG}>")
     fresh = with_destination(load.unseen(FRAMES.name, frames, FRAME_KEY))
     changes = commit.append(FRAMES.name, added(fresh))
-    commit.meanwhile(record_configs, commit, changes, decoding)
-    results, last_configs = rebind(commit, load.keys, changes, decoding)
-    load.remember(last_configs.selectExpr("stream_id", "struct(config) AS carry"))
+    announces = not changes.where(_IS_CONFIG).isEmpty()
+    if announces or CONFIG_FRAMES.name not in commit.store:
+        commit.meanwhile(record_configs, commit, changes, decoding)
+    if announces:
+        results, last_configs = rebind(commit, load.keys, changes, decoding)
+        load.remember(last_configs.selectExpr("stream_id", "struct(config) AS carry"))
+    else:
+        load.remember()
+        results = _without_new_configs(load, changes, decoding)
     return commit.append(decoding.results.name, results)

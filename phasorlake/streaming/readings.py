@@ -23,6 +23,14 @@ LATEST_STATE = "latest_state"
 
 _SIGNALS, _ANGLES, _INSTANTS = "signals", "angles", "instants"
 _TIME = "unix_micros(event_time)"
+# In this order of fields, a PMU's greatest spell is the newest version of its last one.
+_SPELL = {
+    "end_time": "timestamp",
+    "reading_count": "bigint",
+    "trusted_count": "bigint",
+    "start_time": "timestamp",
+}
+_SPELL_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _SPELL.items())}>"
 
 
 def _alarms_from(signals: DataFrame, starts: DataFrame) -> DataFrame:
@@ -75,7 +83,7 @@ def frequency_alarm_stream(
         last = signals.groupBy("pmu_id").agg(F.max_by("new_state", "event_time").alias("last"))
         states = "pmu_id", "if(high < reach, carry, last) AS carry"
         load.remember(load.keys.join(last, "pmu_id").selectExpr(*states))
-        if (since := rewind(load.keys)) is None:
+        if (since := load.since) is None:
             changes = added(_alarms_from(signals, load.keys.withColumnRenamed("carry", "state")))
         else:
             changes = _replayed_alarms(load, signals, since)
@@ -108,7 +116,7 @@ def angle_alarm_stream(
         load = Load(commit, angles, "hour", "unix_micros(second_start)")
         load.remember()
         measured = [*READING_KEY, "angle_rad"]
-        if (since := rewind(load.keys)) is None:
+        if (since := load.since) is None:
             changes = added(angle_alarms_of(angles.select(measured), lines))
         else:
             seconds = materialize(angles.select("second_start").distinct())
@@ -154,6 +162,15 @@ def latest_state_stream(
     return start_commits(latest, apply, output, checkpoint, trigger, sink, output_mode="update")
 
 
+def _merged_with_stored(load: Load, fresh: DataFrame) -> DataFrame:
+    """The changes to ``SPELLS`` from the spells of a load in which some readings are late."""
+    since = rewind(load.keys, f"low - {SPELL_GAP_US}")
+    distance = "greatest(low - unix_micros(end_time), unix_micros(start_time) - high)"
+    stored = SPELLS.current(load.store, since).join(load.keys, "pmu_id")
+    near = materialize(stored.where(f"{distance} <= {SPELL_GAP_US}").select(fresh.columns))
+    return SPELLS.differences(near, merge_spells(near.union(materialize(fresh))))
+
+
 def reporting_spells_stream(
     readings: DataFrame,
     output: str,
@@ -163,21 +180,26 @@ def reporting_spells_stream(
 ) -> StreamingQuery:
     """Track when each PMU reports and when it drops out; read the spells from ``SPELLS``.
 
-    A batch's new readings are folded into spells and merged with the stored ones that they touch.
-    So an open spell shows at once and grows, and a late reading can join two.
+    Each batch hands every PMU's last spell on to the next, so an open spell shows at once and grows
+    without anything stored being read. A late reading is merged with the stored spells that it
+    touches, and can join two.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        load = Load(commit, batch, "pmu_id", _TIME)
+        load = Load(commit, batch, "pmu_id", _TIME, carry_type=_SPELL_TYPE)
         instants = once(batch, status.is_trusted().alias("trusted"))
-        fresh = spells_of(commit.append(_INSTANTS, load.unseen(_INSTANTS, instants, READING_KEY)))
-        load.remember()
-        if (since := rewind(load.keys, f"low - {SPELL_GAP_US}")) is None:
-            return commit.append(SPELLS.name, added(fresh))
-        distance = "greatest(low - unix_micros(end_time), unix_micros(start_time) - high)"
-        stored = SPELLS.current(load.store, since).join(load.keys, "pmu_id")
-        near = materialize(stored.where(f"{distance} <= {SPELL_GAP_US}").select(fresh.columns))
-        merged = merge_spells(near.union(materialize(fresh)))
-        return commit.append(SPELLS.name, SPELLS.differences(near, merged))
+        last = load.keys.where("carry IS NOT NULL").select("pmu_id", "low", "carry.*")
+        if load.since is None:
+            commit.meanwhile(commit.append, _INSTANTS, instants)
+            begun = last.where(f"low - unix_micros(end_time) <= {SPELL_GAP_US}").drop("low")
+            outgrown = begun.withColumn("retracted", F.lit(True))
+            changes = added(spells_of(instants, begun=begun)).unionByName(outgrown)
+        else:
+            unseen = commit.append(_INSTANTS, load.unseen(_INSTANTS, instants, READING_KEY))
+            changes = _merged_with_stored(load, spells_of(unseen))
+        changes = commit.append(SPELLS.name, changes)
+        spells = changes.drop("retracted").unionByName(last.drop("low"))
+        load.remember(spells.groupBy("pmu_id").agg(F.max(F.struct(*_SPELL)).alias("carry")))
+        return changes
 
     return start_commits(readings, apply, output, checkpoint, trigger, sink)

@@ -167,6 +167,22 @@ def test_records_and_configuration_listings(spark, tmp_path):
     assert_same_rows(store.read("configurations"), stated_on_odd_rows("config_report", "frames"))
 
 
+def test_loads_without_a_configuration_use_the_one_in_force(spark, tmp_path, monkeypatch):
+    narrow, wide = Pmu(format=0), Pmu()
+    sent = [config_frame(narrow), *[data_frame(narrow.measure(freq=7))] * 4]
+    sent += [config_frame(wide), *[data_frame(wide.measure())] * 4]
+    rows = [("s", seq, data, 0) for seq, data in enumerate(sent)]
+    feed = Feed(spark, tmp_path, "frames", frames.record_stream)
+    with monkeypatch.context() as patch:
+        patch.delattr(Store, "read_since")
+        feed.deliver([rows[0], rows[1], rows[5]])
+        feed.deliver([rows[7], rows[7], ("unconfigured", *rows[8][1:])])
+    store = feed.deliver(rows[1:])
+    fields = frames.RECORDS.current(store).selectExpr("stream_id", "seq", "inline(fields)")
+    assert_same_rows(fields, stated_on("record_stream", frames=rows))
+    assert_same_rows(store.read("configurations"), stated_on("config_report", frames=rows))
+
+
 def test_counts_survive_a_stop_on_either_side_of_the_commit(spark, tmp_path):
     def failing_sink(*_):
         raise InterruptedError
@@ -220,6 +236,21 @@ def test_late_readings_join_spells(spark, tmp_path):
     )
 
 
+def test_a_spell_grows_without_reading_what_is_stored(spark, tmp_path, monkeypatch):
+    def at(*times_us):
+        return [(1, time_us, 0, 0, 50.0, None, None, None) for time_us in times_us]
+
+    feed = Feed(spark, tmp_path, "readings", readings.reporting_spells_stream)
+    feed.deliver(at(0, 400_000))
+    feed.deliver(at(200_000))
+    with monkeypatch.context() as patch:
+        patch.delattr(Store, "read_since")
+        feed.deliver(at(650_000, 650_000, 599_900_000))
+        store = feed.deliver(at(600_000_000, 600_250_001))
+    spells = [(0, 650_000, 4, 4), (599_900_000, 600_000_000, 2, 2), (600_250_001,) * 2 + (1, 1)]
+    assert_same_rows(readings.SPELLS.current(store), [(1, *spell) for spell in spells])
+
+
 def test_latest_state_keeps_pmus_that_a_batch_lacks(spark, tmp_path):
     feed = Feed(spark, tmp_path, "readings", readings.latest_state_stream)
     feed.deliver_shuffled()
