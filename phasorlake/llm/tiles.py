@@ -4,7 +4,7 @@ A crowded cell is dealt into blocks, and every two blocks meet in a tile of thei
 holds more than two blocks of a cell, and every two members still meet exactly once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.llm.joins import attach
@@ -12,17 +12,45 @@ from phasorlake.llm.joins import attach
 TILE_KEYS = ("cell", "tile")
 
 
+def crowded_cells(members: DataFrame, block_rows: int) -> DataFrame:
+    """Each ``cell`` with more members than one block holds, and its ``size``."""
+    return members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > block_rows)
+
+
+def _in_tiles(placed: DataFrame, block_rows: int, settled: Column, is_settled: Column) -> DataFrame:
+    """Add the tiles. The ``settled`` members of a cell get blocks that never meet each other."""
+    open_blocks = F.coalesce(F.ceil((F.col("size") - settled) / block_rows), F.lit(1))
+    settled_blocks, draw = F.ceil(settled / block_rows), F.xxhash64("node")
+    blocks = open_blocks + settled_blocks
+    own = F.when(is_settled, open_blocks + F.pmod(draw, settled_blocks))
+    own, other = own.otherwise(F.pmod(draw, open_blocks)), F.col("other")
+    partners = F.when(is_settled, open_blocks).otherwise(blocks)
+    others = F.when(partners > 0, F.sequence(F.lit(0), partners - 1))
+    return placed.withColumn("other", F.explode(others)).withColumns(
+        {
+            "tile": F.least(own, other) * blocks + F.greatest(own, other),
+            "side": F.signum(own - other).cast("byte"),
+        }
+    )
+
+
 def tiled(members: DataFrame, block_rows: int) -> DataFrame:
     """Rows of ``cell`` and ``node``, once for each ``tile`` that they belong to.
 
     ``side`` is 0 where a block meets itself. Elsewhere, side -1 is to be compared with side 1.
     """
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    placed = attach(members, sizes.where("blocks > 1"), ["cell"], "node").fillna({"blocks": 1})
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    return met.select(
-        *members.columns,
-        (F.least(own, other) * F.col("blocks") + F.greatest(own, other)).alias("tile"),
-        F.signum(own - other).cast("byte").alias("side"),
-    )
+    placed = attach(members, crowded_cells(members, block_rows), ["cell"], "node")
+    return _in_tiles(placed, block_rows, F.lit(0), F.lit(False)).drop("size")
+
+
+def tiled_around_cliques(members: DataFrame, crowds: DataFrame, block_rows: int) -> DataFrame:
+    """``tiled`` for members of which some are in a ``clique``, and so known to be linked.
+
+    In each of the ``crowded_cells``, the members of the largest clique meet all others but not each
+    other. Two members of any other clique may still meet.
+    """
+    parts = members.where("clique IS NOT NULL").groupBy("cell", "clique").count()
+    largest = parts.groupBy("cell").agg(F.max(F.struct("count", "clique")).alias("largest"))
+    placed = attach(members, crowds.join(largest, "cell", "left"), ["cell"], "node")
+    settled, is_settled = F.zeroifnull("largest.count"), F.expr("clique = largest.clique")
+    return _in_tiles(placed, block_rows, settled, is_settled).drop("size", "largest")

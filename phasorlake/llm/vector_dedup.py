@@ -3,6 +3,7 @@
 Equal vectors are merged first. Only cell numbers are shuffled to find out which vectors have
 company, and only those vectors travel to their cells. A cell returns counts and a spanning forest,
 never its pairs. A pair that shares several cells belongs to the least of them, so it counts once.
+The near copies that crowd a cell form a clique, and are only compared with the vectors outside it.
 """
 
 from functools import partial
@@ -12,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phasorlake.llm.cliques import find_cliques
 from phasorlake.llm.graph import with_component
 from phasorlake.llm.joins import attach
 from phasorlake.llm.lattice import LatticeHash
-from phasorlake.llm.tiles import TILE_KEYS, tiled
+from phasorlake.llm.tiles import TILE_KEYS, crowded_cells, tiled_around_cliques
 from phasorlake.plans.components import least_connected
 from phasorlake.plans.groups import map_groups
 from phasorlake.sources.scratch import materialize
@@ -70,10 +72,11 @@ def _met_before(earlier: pa.Array, size: int) -> np.ndarray:
 
 
 def _owned_links(rows: pa.RecordBatch, size: int, min_cosine: float) -> np.ndarray:
-    """For tiles of ``size`` rows each: which two rows are linked, and meet here first."""
+    """For tiles of ``size`` rows each: which two are linked, share no clique and meet first."""
     units = _unit_vectors(rows["vector"]).reshape(len(rows) // size, size, -1)
-    sides = rows["side"].to_numpy().reshape(-1, size)
+    sides, cliques = (rows[name].to_numpy().reshape(-1, size) for name in ("side", "clique"))
     linked = np.triu(units @ units.transpose(0, 2, 1) >= min_cosine, 1)
+    linked &= cliques[:, :, None] != cliques[:, None, :]
     return linked & (sides[:, :, None] == -sides[:, None, :]) & ~_met_before(rows["earlier"], size)
 
 
@@ -98,23 +101,29 @@ def _compare(table: pa.Table, tiles: np.ndarray, min_cosine: float, cells: int)
 def _links(
     classes: DataFrame, family: LatticeHash, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    hashed = materialize(classes.select("node", _cells(family).alias("cells")))
-    members = tiled(hashed.select("node", F.explode("cells").alias("cell")), block_rows)
+    """Rows that connect node ``a`` to ``b``, and whose ``links`` add up to those of ``a``."""
+    each_cell = F.explode("cells").alias("cell")
+    crowds = materialize(crowded_cells(classes.select(each_cell), block_rows))
+    cliques = find_cliques(classes, crowds, min_cosine)
+    members = classes.join(cliques, "node", "left").select("node", "clique", each_cell)
+    members = tiled_around_cliques(members, crowds, block_rows)
     company = F.count("*").over(Window.partitionBy(*TILE_KEYS))
     members = members.withColumn("company", company).where("company > 1")
-    candidates = members.join(classes.join(hashed, "node"), "node").select(
+    candidates = members.join(classes, "node").select(
         *TILE_KEYS,
         "label",
         F.size("vector").alias("dimensions"),
         "side",
         "node",
+        F.coalesce("clique", "node").alias("clique"),
         "copies",
         "vector",
         F.filter("cells", lambda other: other < F.col("cell")).alias("earlier"),
     )
     compare = partial(_compare, min_cosine=min_cosine, cells=family.tables * family.probes)
     keys = [*TILE_KEYS, "label", "dimensions"]
-    return materialize(map_groups(candidates, keys, compare, "a long, b long, links long"))
+    compared = materialize(map_groups(candidates, keys, compare, "a long, b long, links long"))
+    return compared.union(cliques.select("node", "clique", "links"))
 
 
 def near_duplicate_vectors(
@@ -141,13 +150,14 @@ def near_duplicate_vectors(
     digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "vector") for seed in range(2)))
     rows = vectors.select(F.col(id_col).alias("id"), label.alias("label"), vector.alias("vector"))
     is_usable = F.col("label").isNotNull() & _has_direction(F.col("vector"))
+    family = LatticeHash.for_recall(min_cosine, recall, rows.count())
     classes = materialize(
         rows.where(is_usable)
         .groupBy("label", "vector")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumns({"node": F.monotonically_increasing_id(), "digest": digest})
+        .withColumns({"cells": _cells(family), "digest": digest})
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    family = LatticeHash.for_recall(min_cosine, recall, classes.count())
     links = _links(classes, family, min_cosine, block_rows)
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = with_component(classes, links).join(counts, "node", "left").fillna({"links": 0})

@@ -9,11 +9,12 @@ import pytest
 import xxhash
 
 from phasorlake.llm import queries
+from phasorlake.llm.cliques import find_cliques
 from phasorlake.llm.graph import components
 from phasorlake.llm.joins import attach
 from phasorlake.llm.lattice import ROOTS, LatticeHash, nearest_e8
 from phasorlake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
-from phasorlake.llm.tiles import tiled
+from phasorlake.llm.tiles import crowded_cells, tiled, tiled_around_cliques
 from phasorlake.llm.vector_dedup import near_duplicate_vectors
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows, connected_sets, plan_of, rows_of
@@ -127,6 +128,26 @@ def test_a_crowded_cell_is_cut_into_small_tiles(spark):
     assert len(sizes) == 20 * 21 / 2 and max(sizes) < 270
 
 
+def test_a_clique_meets_the_rest_of_its_cell_but_not_itself(spark):
+    members = spark.range(4000).selectExpr(
+        "id AS node", "id % 2 AS cell", "if(id IN (0, 2, 4), NULL, id % 2) AS clique"
+    )
+    tiles = tiled_around_cliques(members, crowded_cells(members, 100), block_rows=100)
+    rows = tiles.groupBy("cell", "clique").count()
+    assert_same_rows(rows, [(0, 0, 1997), (0, None, 3 * 21)])
+
+
+def test_a_clique_holds_what_lies_within_half_the_angle_of_the_centre(spark):
+    half = math.acos(0.98) / 2
+    angles = [0, 0.99 * half, -0.99 * half, 1.01 * half, -1.01 * half]
+    rows = [(n, [1e200 * math.cos(a), 1e200 * math.sin(a)], [7, 8]) for n, a in enumerate(angles)]
+    rows += [(5, [1.0, 0.0], [6]), (6, [1.0, 0.0], [9]), (7, [-1.0, 0.0], [9])]
+    hashed = spark.createDataFrame(rows, "node long, vector array<double>, cells array<long>")
+    crowds = spark.createDataFrame([(7, 5), (8, 5), (9, 2)], "cell long, size long")
+    cliques = find_cliques(hashed.selectExpr("*", "0 AS label", "node + 1 AS copies"), crowds, 0.98)
+    assert_same_rows(cliques, [(0, 0, 5), (1, 0, 4), (2, 0, 3)])
+
+
 def test_e8_decoding_leaves_no_nearer_neighbour():
     points = np.random.default_rng(0).uniform(-4, 4, (2000, 8))
     nearest = nearest_e8(points)
@@ -149,6 +170,8 @@ def test_vector_links_are_those_of_all_pairs(spark):
     units = list(random_units(rng, 100))
     units += [at_cosine(rng, units[0], rng.uniform(0.985, 0.999)) for _ in range(120)]
     units += [at_cosine(rng, units[n], rng.uniform(0.97, 0.99)) for n in range(1, 80)]
+    for centre in (units[0], at_cosine(rng, units[0], 0.981), at_cosine(rng, units[0], 0.9)):
+        units += [at_cosine(rng, centre, 0.9995) for _ in range(40)]
     for _ in range(30):
         units.append(at_cosine(rng, units[-1], 0.985))
     units += [units[0]] * 5 + [units[50]] * 2
