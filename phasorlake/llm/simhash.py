@@ -6,6 +6,7 @@ Hamming distance of their fingerprints. Each fingerprint goes to the grid cells
 allowed distance; any two that could be linked then share a cell, where their bits are compared.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -23,11 +24,12 @@ from phasorlake.sources.scratch import materialize
 BITS = 64
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-SEGMENTS = 16
 BLOCK_ROWS = 1024
 
 # Shingle hashes are spread into single bits this many at a time.
 _VOTES_AT_ONCE = 1 << 15
+# Bringing a fingerprint to one cell is taken to cost as much as this many comparisons in it.
+_COMPARISONS_PER_ROW = 100
 
 
 def _majority_bits(lists: pa.Array) -> pa.Array:
@@ -58,17 +60,41 @@ def _fingerprints(docs: DataFrame, identity: Column, text: str, shingle_words: i
     return materialize(split.select("id", bits.alias("node")))
 
 
+def _moves(segments: int, radius: int) -> tuple[list[int], set[int]]:
+    """What a step along each axis adds to a cell's number, and what up to ``radius`` steps add."""
+    strides = [(BITS // segments + 1) ** segment for segment in range(segments)]
+    moves = {0}
+    for _ in range(radius):
+        moves |= {move + sign * stride for move in moves for stride in strides for sign in (-1, 1)}
+    return strides, moves
+
+
+def _radius(max_distance: int) -> int:
+    return (max_distance + 1) // 2
+
+
+def cheapest_segments(fingerprints: int, max_distance: int = MAX_DISTANCE) -> int:
+    """The number of segments with which so many distinct fingerprints are linked the soonest.
+
+    On a fixed grid, the strangers in a cell grow with the corpus and their comparisons with its
+    square. From some billions of fingerprints on, a finer grid is worth its larger shuffle.
+    """
+
+    def cost(segments: int) -> float:
+        width, cells = BITS // segments, len(_moves(segments, _radius(max_distance))[1])
+        chance_of_same_point = (math.comb(2 * width, width) / 4**width) ** segments
+        return cells * (_COMPARISONS_PER_ROW + fingerprints * cells * chance_of_same_point / 2)
+
+    return min((16, 32), key=cost)
+
+
 def _nearby_cells(bits: Column, segments: int, radius: int) -> Column:
     """The grid cells within ``radius`` steps of a fingerprint's point, each as one number."""
-    width = BITS // segments
-    strides = [(width + 1) ** segment for segment in range(segments)]
+    width, (strides, moves) = BITS // segments, _moves(segments, radius)
     point = F.lit(0).cast("long")
     for segment, stride in enumerate(strides):
         count = F.bit_count(F.shiftright(bits, segment * width).bitwiseAND((1 << width) - 1))
         point += count.cast("long") * stride
-    moves = {0}
-    for _ in range(radius):
-        moves |= {move + sign * stride for move in moves for stride in strides for sign in (-1, 1)}
     return let(point, lambda centre: F.transform(F.lit(sorted(moves)), lambda move: centre + move))
 
 
@@ -92,23 +118,25 @@ def _verified_links(rows: pa.Table, tiles: np.ndarray, max_distance: int) -> dic
 def link_fingerprints(
     nodes: DataFrame,
     max_distance: int = MAX_DISTANCE,
-    segments: int = SEGMENTS,
+    segments: int | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints ``node`` within ``max_distance``.
 
     More ``segments`` mean more cells for each fingerprint and fewer strangers in each cell. The
-    components are the same for any number.
+    components are the same for any number, so by default it is ``cheapest_segments``.
     """
+    if segments is None:
+        segments = cheapest_segments(nodes.count(), max_distance)
     if segments not in (2, 4, 8, 16, 32):
         raise ValueError("segments must be 2, 4, 8, 16 or 32")
-    cells = _nearby_cells(F.col("node"), segments, radius=(max_distance + 1) // 2)
+    cells = _nearby_cells(F.col("node"), segments, _radius(max_distance))
     members = tiled(nodes.select("node", F.explode(cells).alias("cell")), block_rows)
     verify = partial(_verified_links, max_distance=max_distance)
     return map_groups(members, TILE_KEYS, verify, "a long, b long")
 
 
-def _grouped(prints: DataFrame, max_distance: int, segments: int) -> DataFrame:
+def _grouped(prints: DataFrame, max_distance: int, segments: int | None) -> DataFrame:
     """Add ``component`` and ``component_id`` to rows of ``id`` and ``node`` that are not alone."""
     classes = materialize(
         prints.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
@@ -128,7 +156,7 @@ def near_duplicate_groups(
     text_col: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    segments: int = SEGMENTS,
+    segments: int | None = None,
 ) -> DataFrame:
     """Each row's id, ``fingerprint`` and ``component_id``, the least id that links lead to.
 
@@ -154,7 +182,7 @@ def drop_near_duplicates(
     text_col: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    segments: int = SEGMENTS,
+    segments: int | None = None,
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: that with the least id.
 

@@ -13,7 +13,12 @@ from phasorlake.llm.cliques import find_cliques
 from phasorlake.llm.graph import components
 from phasorlake.llm.joins import attach
 from phasorlake.llm.lattice import ROOTS, LatticeHash, nearest_e8
-from phasorlake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from phasorlake.llm.simhash import (
+    cheapest_segments,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+)
 from phasorlake.llm.tiles import crowded_cells, tiled, tiled_around_cliques
 from phasorlake.llm.vector_dedup import near_duplicate_vectors
 from tests.llm.corpus import prose, table
@@ -70,6 +75,10 @@ def test_no_link_is_lost_in_crowded_cells_or_chains(spark, distance, segments):
     assert least_reachable(nodes, found) == least_reachable(nodes, expected)
 
 
+def test_the_grid_gets_finer_for_a_huge_corpus():
+    assert [cheapest_segments(count) for count in (0, 10**8, 10**10, 10**12)] == [16, 16, 32, 32]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     long, other, third = prose(1, 3000), prose(2, 50), prose(3, 50)
     rows = [
