@@ -16,7 +16,7 @@ from phasorlake.jobs import studies
 from phasorlake.models import anomalies, classifier, clusters, estimation, forecast
 from phasorlake.models.location import disturbance_location
 from phasorlake.models.modes import oscillation_modes
-from phasorlake.models.recovery import missing_phasor_recovery
+from phasorlake.models.recovery import missing_phasor_recovery, with_site_ratings
 from phasorlake.sources.store import Store
 from phasorlake.sources.tables import load, load_all
 from tests.odd_rows import MIDNIGHT
@@ -312,6 +312,17 @@ def test_gaps_of_any_length_are_rebuilt_in_full_and_the_rest_is_reported(spark):
     assert_same_rows(recovered.drop("distance_s"), expected, tolerance=1e-6)
 
 
+def test_rebuilt_voltages_are_rated_by_their_site(spark):
+    rebuilt = [(1, "current", 9.0), *((pmu_id, "voltage", 950.0) for pmu_id in (1, 2, 3, 4))]
+    rated = [(1, "north", 1000.0), (2, "north", 0.0), (3, None, math.nan)]
+    result = with_site_ratings(
+        spark.createDataFrame(rebuilt, "pmu_id long, kind string, magnitude double"),
+        spark.createDataFrame(rated, "pmu_id long, grid_area string, nominal_volts double"),
+    )
+    added = [("north", None), ("north", 0.95), ("north", None), (None, None), (None, None)]
+    assert_same_rows(result, [row + more for row, more in zip(rebuilt, added)])
+
+
 def test_recovery_of_sample_readings_that_were_held_out(spark, sample_dir):
     readings, lines = load_all(spark, sample_dir, "readings", "grid_lines")
     is_held_out = F.expr("pmod(hash(pmu_id, unix_seconds(event_time) div 2), 8) = 0")
