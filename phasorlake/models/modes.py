@@ -1,9 +1,10 @@
 """The frequency, damping and shape of each area's oscillation modes, fading or growing.
 
-Spark puts an area's PMUs on one time grid and gathers them in blocks of ten minutes. Within a block
-each swing is taken from its onset to its end, and the matrix pencil method (Hua and Sarkar, 1990)
-fits all PMUs with the same damped sinusoids. A stretch that no few sinusoids explain holds several
-events, and is divided, in time or between its PMUs, until the parts can be fitted.
+Spark puts an area's PMUs on one time grid and gathers them in overlapping blocks, which hand over
+to each other where the area is calmest. Within a block each swing is taken from its onset to its
+end, and the matrix pencil method (Hua and Sarkar, 1990) fits all PMUs with the same damped
+sinusoids. A stretch that no few sinusoids explain holds several events, and is divided, in time or
+between its PMUs, until the parts can be fitted.
 """
 
 import math
@@ -16,21 +17,24 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from phasorlake.analytics.frequency import resample
 from phasorlake.analytics.readings import Glitches, areas_of, frequency_samples, without_glitches
 from phasorlake.functions import clock
 from phasorlake.plans.groups import group_slices, map_groups
-from phasorlake.plans.series import TIME_BLOCK_US
 
 # Operators commonly act on modes with less damping than this.
 POOR_DAMPING = 0.05
 
 _RATE_HZ = 10
+_STEP_US = clock.SECOND // _RATE_HZ
 # A grid point counts as missing if the samples around it are further apart than this.
 _BRIDGED_US = 120 * clock.MILLISECOND
 # A stretch has at least this many steps, and at most this many cycles of the slowest mode.
 _SHORTEST, _LONGEST_CYCLES = 20, 10
+# Without its margins, a block is as long as this many of the longest stretches.
+_BLOCK_STRETCHES = 6
 _QUIET_STEPS, _LAGS = 8, 60
 # Poles to try: a pair for each of one to three modes, and up to two for the trend.
 _ORDERS = (3, 4, 5, 6, 7, 8)
@@ -83,6 +87,10 @@ def _range(hz: np.ndarray) -> np.ndarray:
     return np.nan_to_num(np.fmax.reduce(hz, axis=-1) - np.fmin.reduce(hz, axis=-1))
 
 
+def _longest(band_hz: tuple[float, float]) -> int:
+    return int(_LONGEST_CYCLES / band_hz[0] * _RATE_HZ)
+
+
 def _fit_poles(signals: np.ndarray, poles: np.ndarray) -> _Fit:
     # Each wave is 1 where it is largest, so a growing one cannot overflow.
     steps = np.arange(signals.shape[1]) - (abs(poles)[:, None] > 1) * (signals.shape[1] - 1)
@@ -138,7 +146,10 @@ def _modes_of(fit: _Fit) -> Iterator[tuple[int, int, complex, np.ndarray]]:
 
 @dataclass(frozen=True)
 class _Search:
-    """The search through one area's block: a row of ``hz`` for each of ``pmus``, NaN in gaps."""
+    """The search through one area's block: a row of ``hz`` for each of ``pmus``, NaN in gaps.
+
+    ``hz`` has a margin of the longest stretch on both sides.
+    """
 
     pmus: np.ndarray
     hz: np.ndarray
@@ -162,6 +173,11 @@ class _Search:
             first, last = len(motion) // 4, len(motion) * 3 // 4
         return int(first + np.argmin(motion[first:last]) + _QUIET_STEPS // 2), bool(len(starts))
 
+    def _handover(self, edge: int) -> int:
+        """The calmest step around a block's edge. The next block sees the same and agrees."""
+        margin = _longest(self.band_hz)
+        return edge - margin + self._division(self.hz[:, edge - margin : edge + margin])[0]
+
     def _rows(self, start: int, agreeing: np.ndarray, fit: _Fit) -> Iterator[tuple]:
         for first, last, exponent, shape in _modes_of(fit):
             mode_hz, damping = exponent.imag / math.tau, -exponent.real / abs(exponent)
@@ -175,12 +191,14 @@ class _Search:
 
     def modes(self) -> Iterator[tuple]:
         """The columns from ``start`` on, in steps of the block, for every mode."""
-        longest = _LONGEST_CYCLES / self.band_hz[0] * _RATE_HZ
-        waiting = [(np.arange(len(self.pmus)), 0, self.hz.shape[1])]
+        longest = _longest(self.band_hz)
+        edges = longest, self.hz.shape[1] - longest
+        waiting = [(np.arange(len(self.pmus)), *map(self._handover, edges))]
         while waiting:
-            rows, start, end = waiting.pop()
-            hz = self.hz[rows, start:end]
-            start, end = start + self._lead_in(hz), end - self._lead_in(hz[:, ::-1])
+            # Parts inherit untrimmed bounds, or each division would wear a small swing down.
+            rows, low, high = waiting.pop()
+            hz = self.hz[rows, low:high]
+            start, end = low + self._lead_in(hz), high - self._lead_in(hz[:, ::-1])
             if end - start < _SHORTEST:
                 continue
             rows = rows[_range(self.hz[rows, start:end]) >= self.least_hz]
@@ -195,19 +213,27 @@ class _Search:
                 continue
             middle, has_lull = self._division(hz)
             if has_lull and 2 * agrees.sum() < len(rows) or not fit or len(rows) == 1:
-                waiting += [(rows, start + middle, end), (rows, start, start + middle)]
+                waiting += [(rows, start + middle, high), (rows, low, start + middle)]
             else:
                 agrees[np.argmax(_range(hz))] |= not agrees.any()
-                waiting += [(rows[side], start, end) for side in (agrees, ~agrees)]
+                waiting += [(rows[side], low, high) for side in (agrees, ~agrees)]
+
+
+def _in_blocks(points: DataFrame, longest: int) -> DataFrame:
+    """Each point once for every block that sees it, with that block's first step as ``origin``."""
+    size, step = _BLOCK_STRETCHES * longest, F.col("step")
+    first, last = (at - F.pmod(at, F.lit(size)) for at in (step - longest, step + longest))
+    origins = F.sequence(first - longest, last - longest, F.lit(size))
+    return points.select("grid_area", "pmu_id", "freq_hz", step, F.explode(origins).alias("origin"))
 
 
 def _search_blocks(points: pa.Table, blocks: np.ndarray, **limits) -> dict:
     pmu_ids, steps, values = (points[name].to_numpy() for name in ("pmu_id", "step", "freq_hz"))
     found = []
     for rows in group_slices(blocks):
-        area, origin = points["grid_area"][rows.start].as_py(), int(steps[rows].min())
+        area, origin = (points[name][rows.start].as_py() for name in ("grid_area", "origin"))
         pmus, place = np.unique(pmu_ids[rows], return_inverse=True)
-        hz = np.full((len(pmus), steps[rows].max() - origin + 1), np.nan)
+        hz = np.full((len(pmus), (_BLOCK_STRETCHES + 2) * _longest(limits["band_hz"])), np.nan)
         hz[place, steps[rows] - origin] = values[rows]
         modes = _Search(pmus, hz, **limits).modes()
         found += [(area, origin + start, *rest) for start, *rest in modes]
@@ -226,26 +252,21 @@ def oscillation_modes(
     A growing mode has a negative ``damping_ratio``. ``amplitude_hz`` is the greatest that any PMU
     reaches within ``span_s`` of ``start_time``. ``shape`` gives every PMU's swing relative to that
     one; phases near 180 degrees mark PMUs that swing against it. A PMU takes part if it has half of
-    a swing's samples. A swing that lasts long, or crosses a block's end, gives a row for each part.
+    a swing's samples. A swing that outlasts ten cycles of the band's lowest frequency gives a row
+    for each part.
     """
-    step_us = clock.SECOND // _RATE_HZ
     samples = without_glitches(frequency_samples(readings), glitches)
     points = (
-        resample(samples, step_us, _BRIDGED_US)
+        resample(samples, _STEP_US, _BRIDGED_US)
         .join(areas_of(sites), "pmu_id")
-        .select(
-            "grid_area",
-            "pmu_id",
-            "freq_hz",
-            clock.period_number("grid_time", step_us).alias("step"),
-            clock.period_number("grid_time", TIME_BLOCK_US).alias("block"),
-        )
+        .withColumn("step", clock.period_number("grid_time", _STEP_US))
     )
+    blocks = _in_blocks(points, _longest(band_hz))
     search = partial(_search_blocks, least_hz=min_amplitude_hz, band_hz=band_hz)
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return map_groups(points, ["grid_area", "block"], search, schema).selectExpr(
+    return map_groups(blocks, ["grid_area", "origin"], search, schema).selectExpr(
         "grid_area",
-        f"timestamp_micros(start * {step_us}) AS start_time",
+        f"timestamp_micros(start * {_STEP_US}) AS start_time",
         *list(_COLUMNS)[2:],
         f"damping_ratio < {POOR_DAMPING} AS poorly_damped",
     )

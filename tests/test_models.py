@@ -195,6 +195,36 @@ def test_growing_and_slow_modes_are_found_across_gaps(spark):
         assert mode.poorly_damped and found == pytest.approx(shape, abs=0.05)
 
 
+def ringdown(onset, seconds, hz, damping):
+    return [
+        reading(pmu_id, onset + tick / 10, 50 + 0.04 * size * swing(tick / 10, hz, damping))
+        for pmu_id, size in enumerate([1.0, -0.7])
+        for tick in range(round(10 * seconds))
+    ]
+
+
+def timed_modes(spark, rows):
+    modes = oscillation_modes(dataframe(spark, "readings", rows), sites(spark, 2))
+    seconds = f"(unix_micros(start_time) - {MIDNIGHT}) / 1e6"
+    return np.array(sorted(modes.selectExpr(seconds, "span_s", "mode_hz", "fit").collect()))
+
+
+@pytest.mark.parametrize(("seconds", "hz"), [(3.6, 1.3), (18, 0.12)])
+def test_a_swing_gives_the_same_row_wherever_it_lies(spark, seconds, hz):
+    onsets = [300, 1200 - seconds / 2, 2400 - seconds + 1, 3600 - 1]
+    found = timed_modes(spark, [row for at in onsets for row in ringdown(at, seconds, hz, 0.02)])
+    assert found[:, 2] == pytest.approx([hz] * len(onsets), abs=0.003)
+    found[:, 0] -= onsets
+    assert np.allclose(found, found[0])
+
+
+def test_a_swing_that_outlasts_blocks_is_covered_once(spark):
+    starts, spans, hz, _ = timed_modes(spark, ringdown(598.5, 1300, 0.7, 0)).T
+    pauses = np.append(starts, 598.5 + 1300) - np.append(598.5, starts + spans)
+    assert 0 <= pauses.min() and pauses.max() < 1
+    assert hz == pytest.approx(0.7, abs=0.003)
+
+
 def test_modes_are_where_analysts_saw_oscillations(spark, sample_dir):
     tables = "readings", "pmu_sites", "review_windows"
     readings, registry, windows = load_all(spark, sample_dir.with_name("sf0.1"), *tables)
