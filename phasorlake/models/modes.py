@@ -1,10 +1,10 @@
 """The frequency, damping and shape of each area's oscillation modes, fading or growing.
 
-Spark puts an area's PMUs on one time grid and gathers them in overlapping blocks, which hand over
-to each other where the area is calmest. Within a block each swing is taken from its onset to its
-end, and the matrix pencil method (Hua and Sarkar, 1990) fits all PMUs with the same damped
-sinusoids. A stretch that no few sinusoids explain holds several events, and is divided, in time or
-between its PMUs, until the parts can be fitted.
+Spark puts an area's PMUs on one time grid and finds the spells in which any of them moves. Only
+these are gathered for the fit, long ones in overlapping blocks that hand over to each other where
+the area is calmest. The matrix pencil method (Hua and Sarkar, 1990) fits all PMUs with the same
+damped sinusoids. A stretch that no few sinusoids explain holds several events, and is divided, in
+time or between its PMUs, until the parts can be fitted.
 """
 
 import math
@@ -16,13 +16,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phasorlake.analytics.frequency import resample
 from phasorlake.analytics.readings import Glitches, areas_of, frequency_samples, without_glitches
 from phasorlake.functions import clock
 from phasorlake.plans.groups import group_slices, map_groups
+from phasorlake.plans.series import TIME_BLOCK_US, Series, episodes, with_margins
+from phasorlake.sources.scratch import materialize
 
 # Operators commonly act on modes with less damping than this.
 POOR_DAMPING = 0.05
@@ -219,11 +221,43 @@ class _Search:
                 waiting += [(rows[side], low, high) for side in (agrees, ~agrees)]
 
 
+def _in_motion(points: DataFrame, least_hz: float, longest: int) -> DataFrame:
+    """The points of the spells in which some PMU of their area moves, with the spell's ``onset``.
+
+    A PMU moves where it covers ``least_hz`` within one cycle of the slowest mode. A spell goes on
+    over any pause that a fit could bridge, which is half of the longest stretch.
+    """
+    reach_us, pause_us = longest * _STEP_US // (2 * _LONGEST_CYCLES), (longest // 2 + 1) * _STEP_US
+    in_block = Window.partitionBy("pmu_id", "time_block").orderBy("time_us")
+    cycle = in_block.rangeBetween(-reach_us, reach_us)
+    moving = (
+        with_margins(points, "grid_time", reach_us, reach_us)
+        .withColumn("range_hz", F.max("freq_hz").over(cycle) - F.min("freq_hz").over(cycle))
+        .where(~F.col("in_margin") & (F.col("range_hz") >= least_hz))
+        .selectExpr("grid_area", "grid_time", "true AS moves")
+        .distinct()
+    )
+    first, last = (clock.period_number(time, TIME_BLOCK_US) for time in ("grid_time", "until"))
+    by_area = Series.in_time("grid_area", order="grid_time")
+    spells = episodes(moving, by_area, "moves", {}, pause_us).select(
+        "grid_area",
+        clock.period_number("grid_time", _STEP_US).alias("onset"),
+        clock.period_number("until", _STEP_US).alias("last_step"),
+        F.explode(F.sequence(first, last)).alias("time_block"),
+    )
+    near = points.withColumn("time_block", first).join(spells, ["grid_area", "time_block"])
+    return near.where("step BETWEEN onset AND last_step").select(*points.columns, "onset")
+
+
 def _in_blocks(points: DataFrame, longest: int) -> DataFrame:
-    """Each point once for every block that sees it, with that block's first step as ``origin``."""
-    size, step = _BLOCK_STRETCHES * longest, F.col("step")
-    first, last = (at - F.pmod(at, F.lit(size)) for at in (step - longest, step + longest))
-    origins = F.sequence(first - longest, last - longest, F.lit(size))
+    """Each point once for every block that sees it, with that block's first step as ``origin``.
+
+    A spell's first block has its overlap just before the ``onset``, so most spells need no other.
+    """
+    size, step = F.lit(_BLOCK_STRETCHES * longest), F.col("step")
+    ends = step - 2 * longest, step
+    first, last = (at - F.pmod(at - F.col("onset") + 2 * longest, size) for at in ends)
+    origins = F.sequence(first, last, size)
     return points.select("grid_area", "pmu_id", "freq_hz", step, F.explode(origins).alias("origin"))
 
 
@@ -256,12 +290,14 @@ def oscillation_modes(
     for each part.
     """
     samples = without_glitches(frequency_samples(readings), glitches)
-    points = (
+    points = materialize(
         resample(samples, _STEP_US, _BRIDGED_US)
         .join(areas_of(sites), "pmu_id")
         .withColumn("step", clock.period_number("grid_time", _STEP_US))
+        .drop("interpolated")
     )
-    blocks = _in_blocks(points, _longest(band_hz))
+    longest = _longest(band_hz)
+    blocks = _in_blocks(_in_motion(points, min_amplitude_hz, longest), longest)
     search = partial(_search_blocks, least_hz=min_amplitude_hz, band_hz=band_hz)
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     return map_groups(blocks, ["grid_area", "origin"], search, schema).selectExpr(

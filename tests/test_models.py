@@ -17,6 +17,7 @@ from phasorlake.models import anomalies, classifier, clusters, estimation, forec
 from phasorlake.models.location import disturbance_location
 from phasorlake.models.modes import oscillation_modes
 from phasorlake.models.recovery import missing_phasor_recovery, with_site_ratings
+from phasorlake.plans.groups import map_groups
 from phasorlake.sources.store import Store
 from phasorlake.sources.tables import load, load_all
 from tests.odd_rows import MIDNIGHT
@@ -225,6 +226,21 @@ def test_a_swing_that_outlasts_blocks_is_covered_once(spark):
     assert hz == pytest.approx(0.7, abs=0.003)
 
 
+def test_quiet_points_are_not_gathered_for_the_fit(spark, monkeypatch):
+    gathered, rng = [], random.Random(7)
+
+    def counting(points, *arguments):
+        gathered.append(points.count())
+        return map_groups(points, *arguments)
+
+    monkeypatch.setattr("phasorlake.models.modes.map_groups", counting)
+    ticks = [*range(4000, 5950), *range(6050, 8000)]
+    quiet = [reading(n, tick / 10, 50 + rng.gauss(0, 0.0005)) for n in (0, 1) for tick in ticks]
+    found = timed_modes(spark, quiet + ringdown(595, 10, 0.8, 0.02))
+    assert gathered[0] <= 2 * 200
+    assert found[:, 2] == pytest.approx([0.8], abs=0.003)
+
+
 def test_modes_are_where_analysts_saw_oscillations(spark, sample_dir):
     tables = "readings", "pmu_sites", "review_windows"
     readings, registry, windows = load_all(spark, sample_dir.with_name("sf0.1"), *tables)
