@@ -3,7 +3,7 @@
 A writer who dodges a filter swaps letters for look-alikes, spaces them out or repeats them. The
 ways to undo that form a lattice, and Viterbi decoding finds the path that best combines the cost of
 the disguises with the probability of the result under a character language model. Most words have
-only one reading and are passed through.
+only one reading and are passed through. A second pass joins words that spaces have cut in pieces.
 """
 
 import math
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phasorlake.llm.fragments import CutFinder
 from phasorlake.llm.texts import Memo, distinct_values, flat_bytes, lists_by_owner, split_words
 
 ORDER = 5
@@ -32,6 +33,8 @@ _CYRILLIC_TWINS = dict(zip("аеорсухіѕјк", "aeopcyxisjk"))
 
 # What each edit costs, in nats.
 _SWAP, _REPEAT, _FILLER, _SIGN = 1.5, 3.5, 1.0, 3.0
+# Outside spaced-out letters, about one space in a thousand is taken to cut a word.
+_CUT = 7.0
 # Paths that fall this far behind the best are dropped.
 _BEAM = 16.0
 _UNSEEN_CHARACTER = 1e-3
@@ -40,7 +43,8 @@ _REMEMBERED, _REMEMBERED_BYTES = 300_000, 64
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 # Letters in ordinary punctuation. Three equal signs after a word are an ornament, not a spelling.
-_PLAIN = re.compile(r"""["'(\[]*([^\W\d_а-џ]++)(?:(\W)\2{2,}+|[^\w@$|+€* ])*+""")
+# An opening bracket that touches the letters may be one of them.
+_PLAIN = re.compile(r"""["'(\[]*?(\(?[^\W\d_а-џ]++\(?)(?:(\W)\2{2,}+|[^\w@$|+€* ])*+""")
 _CLOSING = ".,:;?!"
 _LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_CLOSING}]*$"
 _DOUBLED = re.compile(r"(.)\1+")
@@ -87,6 +91,8 @@ class Restorer:
         self._known, self._backoffs = costs, backoffs
         self._costs = Memo(self.cost, _REMEMBERED)
         self._restored = Memo(self._restore_span, _REMEMBERED)
+        self._rejoined = Memo(self._rejoin_span, _REMEMBERED)
+        self._cuts = CutFinder(costs, backoffs, ORDER, _CUT, _BEAM)
 
     def cost(self, gram: str) -> float:
         """The negative log probability of a gram's last character after the others."""
@@ -95,7 +101,7 @@ class Restorer:
         return self._backoffs.get(gram[:-1], 0.0) + self.cost(gram[1:])
 
     @staticmethod
-    def lattice(span: str) -> list[list[tuple[str, float]]]:
+    def lattice(span: str, filler: float = _FILLER) -> list[list[tuple[str, float]]]:
         """For each character, what it may mean and at what cost: a letter, a gap or nothing."""
         columns = []
         for before, character in zip(" " + span, span):
@@ -103,7 +109,7 @@ class Restorer:
             readings = [(letter, _SWAP + math.log(len(meant))) for letter in meant]
             if not character.isalpha():
                 readings.append((" ", 0.0 if character == " " else _SIGN))
-                readings.append(("", _SIGN if meant else _FILLER))
+                readings.append(("", _SIGN if meant else filler))
             elif character == before:
                 readings += [(character, 0.0), ("", _REPEAT)]
             else:
@@ -111,11 +117,11 @@ class Restorer:
             columns.append(readings)
         return [*columns, [(" ", 0.0)]]
 
-    def viterbi(self, span: str) -> str:
+    def viterbi(self, span: str, filler: float = _FILLER) -> str:
         """The cheapest reading of a span. A state is the language model's context."""
         costs, start = self._costs, " " * (ORDER - 1)
         paths = {start: (0.0, None)}
-        for readings in self.lattice(span):
+        for readings in self.lattice(span, filler):
             reached, worst = {}, math.inf
             for context, (so_far, trail) in paths.items():
                 for output, total in readings:
@@ -149,11 +155,26 @@ class Restorer:
         if not span.isascii():
             span = unicodedata.normalize("NFKC", span.translate(_INVISIBLE)).lower()
         if (plain := _PLAIN.fullmatch(span)) and not self._is_stretched(plain[1]):
-            return plain[1].encode()
+            return (self.viterbi(plain[1]) if "(" in plain[1] else plain[1]).encode()
         return self.viterbi(span).encode() if _LETTERS.search(span) else b""
 
+    def _rejoin_span(self, pieces: bytes) -> bytes:
+        return self.viterbi(pieces.decode(), _CUT).encode()
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each binary text as its restored words, separated by single spaces."""
+        found, owners = split_words(self._restore_spans(texts))
+        goes_on = self._cuts.doubtful(*distinct_values(found), owners)
+        spans = _joined(found, np.cumsum(~goes_on) - 1, np.count_nonzero(~goes_on))
+        is_cut = pa.array(np.roll(goes_on, -1)[~goes_on])
+        decoded = [
+            self._rejoined[span] if len(span) <= _REMEMBERED_BYTES else self._rejoin_span(span)
+            for span in spans.filter(is_cut).to_pylist()
+        ]
+        spans = pc.replace_with_mask(spans, is_cut, pa.array(decoded, spans.type))
+        return _joined(spans, owners[~goes_on], len(texts))
+
+    def _restore_spans(self, texts: pa.Array) -> pa.Array:
         spans, owners = _spans(texts)
         distinct, places = distinct_values(spans)
         restored, is_doubtful = _at_face_value(distinct)

@@ -1,0 +1,103 @@
+"""Finding the spaces that may cut a word in pieces, as in "id iot".
+
+Decoding every space of a text would be slow. Here all words of a batch are read on into their
+successors at once, for as long as the character model has seen the spelling. A space is in doubt if
+some such reading is cheaper than the separate words.
+"""
+
+from collections.abc import Mapping
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from phasorlake.llm.texts import flat_bytes, scramble
+
+_SPACE = ord(" ")
+# A reading that is still open after this many letters puts all its spaces in doubt.
+_LOOK_AHEAD = 32
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """A hash of each row of code points, to which leading zeros make no difference."""
+    return grams @ scramble(np.arange(grams.shape[1], 0, -1).astype(np.uint64))
+
+
+class _GramTable:
+    """Numbers by gram, for many rows of code points at once."""
+
+    def __init__(self, values: Mapping[str, float], order: int, default: float) -> None:
+        padded = "".join(gram.rjust(order, "\0") for gram in values)
+        self._index = pd.Index(_keys(_code_points(padded).reshape(-1, order)))
+        self._values = np.array([*values.values(), default])
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        return self._values[self._index.get_indexer(_keys(grams))]
+
+
+class CutFinder:
+    """A character model of some ``order`` in arrays, and what it costs to cut a word.
+
+    Like the decoder, it gives up readings that fall behind by more than ``beam``.
+    """
+
+    def __init__(self, costs: dict, backoffs: dict, order: int, cut: float, beam: float) -> None:
+        self._seen = _GramTable(costs, order, np.inf)
+        self._backoffs = _GramTable(backoffs, order, 0.0)
+        self._order, self._cut, self._beam = order, cut, beam
+
+    def _costs(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's cost, and whether the model had to back off for it."""
+        costs = self._seen[grams]
+        if (is_new := np.isinf(costs)).any():
+            new = grams[is_new]
+            costs[is_new] = self._backoffs[new[:, :-1]] + self._costs(new[:, 1:])[0]
+        return costs, is_new
+
+    def doubtful(self, words: pa.Array, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Whether each of ``words[places]`` may go on from the word before it in the same text."""
+        if not len(places):
+            return np.zeros(0, bool)
+        lead, end, glue = (pa.scalar(b" " * size, words.type) for size in (self._order - 1, 1, 0))
+        padded, _ = flat_bytes(pc.binary_join_element_wise(lead, words, end, glue))
+        grams = sliding_window_view(_code_points(padded.tobytes().decode()), self._order)
+        grams = grams[(grams[:, -1] != _SPACE) | (grams[:, -2] != _SPACE)]
+        letters, (costs, is_new) = grams[:, -1], self._costs(grams)
+        ends = np.flatnonzero(letters == _SPACE)
+        starts = np.append(0, ends[:-1] + 1)
+        saved = np.add.reduceat(costs, starts) - self._cut
+        # Grams inside a word cost the same in every reading, so one that can't pay them has lost.
+        inner, own_end = np.cumsum(costs * (grams[:, 0] != _SPACE)), ends.repeat(ends - starts + 1)
+        least_gain = np.where(grams[own_end, 0] != _SPACE, inner[own_end] - inner, -self._beam)
+        is_new[ends] = False
+        may_begin = ~np.logical_or.reduceat(is_new, starts)
+        has_next = np.diff(owners, append=-1) == 0
+
+        # A reading joins the words from first to last, and its next letter is letters[at].
+        first = np.flatnonzero(may_begin[places] & has_next)
+        last, opening, next_word = first + 1, ends[places[first]], places[first + 1]
+        gram, at, gain = grams[opening], starts[next_word], costs[opening] + saved[next_word]
+        reach = np.full(len(places), -1)
+        for _ in range(_LOOK_AHEAD):
+            gram[:, -1] = letters[at]
+            gain -= self._seen[gram]
+            alive = np.flatnonzero(gain > least_gain[at])
+            first, last, at, gain = first[alive], last[alive], at[alive] + 1, gain[alive]
+            if not len(alive):
+                break
+            gram = np.column_stack([gram[alive, 1:], letters[at]])
+            over = np.flatnonzero(gram[:, -1] == _SPACE)
+            cheaper = over[gain[over] > self._seen[gram[over]]]
+            reach[first[cheaper]] = last[cheaper]
+            goes_on = has_next[last[over]]
+            last[over] += goes_on
+            at[over] = starts[places[last[over]]]
+            gain[over] += np.where(goes_on, saved[places[last[over]]], -np.inf)
+        reach[first] = last
+        return np.append(False, np.maximum.accumulate(reach)[:-1] >= np.arange(1, len(places)))

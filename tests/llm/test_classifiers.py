@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from phasorlake.llm import queries
-from phasorlake.llm.deobfuscation import ORDER, Restorer
+from phasorlake.llm.deobfuscation import _CUT, ORDER, Restorer
 from phasorlake.llm.labelled import labelled_sample
 from phasorlake.llm.neighbour_quality import fit_quality, score_quality, term_vectors
 from phasorlake.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
@@ -74,6 +74,38 @@ def test_disguises_are_undone(spark, toxicity):
     assert rows_of(restored) == [(INSULTS[0],)] * len(INSULTS)
 
 
+def test_cut_words_and_leading_signs_are_undone(spark, toxicity):
+    # Made up for the test: insults in pieces, and what must be left as it is.
+    meanings = {
+        "id iot": "idiot",
+        "st up id": "stupid",
+        "s t u pid": "stupid",
+        "(lown": "clown",
+        "stu pid worth less tr ash and i diot (lown!!!": INSULTS[0],
+        "(stupid idiot)": "stupid idiot",
+        "id": "id",
+        "iot": "iot",
+    }
+    restored = restore_texts(documents(spark, meanings), toxicity).orderBy("doc_id")
+    assert [row.restored for row in restored.collect()] == list(meanings.values())
+
+
+def test_no_cut_that_decoding_would_mend_is_passed_over(toxicity, corpus_texts):
+    restorer, known = Restorer(*toxicity.characters), toxicity.characters[0]
+    words = {word for text in list(corpus_texts.values())[:20] for word in text.split()}
+    cut = {
+        f"{word[:at]} {word[at:]}": word
+        for word in sorted(words)
+        if all(f"    {word} "[at : at + ORDER] in known for at in range(len(word) + 1))
+        and all(a != b for a, b in itertools.pairwise(word))
+        for at in range(1, len(word))
+    }
+    mended = {text: word for text, word in cut.items() if restorer.viterbi(text, _CUT) == word}
+    restored = restorer.restore(pa.array(list(mended), pa.large_binary()))
+    assert len(mended) > 100
+    assert [text.decode() for text in restored.to_pylist()] == list(mended.values())
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(toxicity):
     restorer, rng = Restorer(*toxicity.characters), random.Random(0)
 
