@@ -52,8 +52,8 @@ _INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
 _SPACED_OUT = 3
 
 
-def count_character_grams(texts: DataFrame, max_grams: int) -> dict[str, int]:
-    """The commonest grams of ``ORDER`` characters in the words of ``text``, padded with spaces.
+def count_character_grams(texts: DataFrame) -> dict[str, int]:
+    """The weights of all grams of ``ORDER`` characters in the words of ``text``, padded with spaces.
 
     A word weighs a little less than its count, so that rare words shape the model as well.
     """
@@ -63,8 +63,7 @@ def count_character_grams(texts: DataFrame, max_grams: int) -> dict[str, int]:
     grams = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))"))).alias("gram")
     weights = counts.select(grams, F.ceil(F.pow("count", _COUNT_POWER)).alias("weight"))
     totals = weights.groupBy("gram").agg(F.sum("weight").alias("weight"))
-    commonest = totals.orderBy(F.desc("weight"), "gram").limit(max_grams).toArrow()
-    return dict(zip(*(column.to_pylist() for column in commonest.columns)))
+    return dict(zip(*(column.to_pylist() for column in totals.toArrow().columns)))
 
 
 def character_model(grams: Mapping[str, int]) -> tuple[dict[str, float], dict[str, float]]:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +132,21 @@ def test_disguised_insults_are_caught_and_odd_texts_are_not(spark, toxicity, cor
     assert scores[-1] == 0
 
 
+def test_the_model_keeps_every_toxic_term_and_every_gram(spark):
+    # Made up for the test: random letters stand for 1,500 unrelated insults and for clean words.
+    rng = random.Random(1)
+    words = ["".join(rng.sample(string.ascii_lowercase, 9)) for _ in range(31_500)]
+    insults, harmless = words[:1500], words[1500:]
+    texts = [" ".join(rng.sample(insults[n % 30 :: 30], 50)) for n in range(150)]
+    texts += [" ".join(harmless[n::600]) for n in range(600)]
+    labels = table(spark, [(n, 1, int(n < 150)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert len(model.lexicon.terms) >= len(insults)
+    assert all(word[at : at + ORDER] in model.characters[0] for word in words for at in range(5))
+    regrouped = [" ".join(insults[at : at + 50]) for at in range(0, len(insults), 50)]
+    assert score_toxicity(documents(spark, regrouped), model).where("score < 0.7").isEmpty()
+
+
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
     docs = table(spark, [(n % 40, f"no. {n // 2}", None) for n in range(200)] + [(None, "x", None)])
     labels = [(n, n % 2, None) for n in range(99)] + [(None, 1, 1), (0, None, 0), (1, 7, 0)]
