@@ -7,13 +7,16 @@ another is given.
 import os
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phasorlake.llm import bpe, mixing, web_archives
+from phasorlake.llm import bpe, mixing, pieces, web_archives, whitening
+from phasorlake.llm.alignment import Aligner, align_tokenizers
 from phasorlake.llm.host_rules import apply_host_rules
 from phasorlake.llm.lm_scoring import score_texts
 from phasorlake.llm.neighbour_quality import QualityModel, fit_quality, score_quality
+from phasorlake.llm.piece_model import read_model
 from phasorlake.llm.simhash import near_duplicate_groups
 from phasorlake.llm.texts import utf8
 from phasorlake.llm.token_counts import count_tokens
@@ -24,7 +27,12 @@ from phasorlake.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
+# Embeddings are whitened in fixed point: so many steps per unit, counted from a common offset.
+FIXED_POINT_STEPS, FIXED_POINT_OFFSET = 64, 1_000_000
+WHITENED_COMPONENTS = 16
 SOURCE_WEIGHTS = (1, 2, 3)
 # A classifier predicts label 1 from this score on.
 DECISION_SCORE = 0.7
@@ -164,3 +172,71 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under models of six sevenths of the corpus."""
     docs = read_table(spark, data_dir, "documents")
     return score_texts(docs, is_training=~in_fold(*LANGUAGE_MODEL_FOLD))
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of pieces, the digests of their ids and text, and their span."""
+    model = read_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    spanned = F.try_element_at("piece_offsets", F.lit(-1)) - F.get("piece_offsets", 0)
+    return pieces.decode(pieces.encode(docs, model), model).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", "piece_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.zeroifnull(spanned).cast("long").alias("spanned_bytes"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's leading whitened components, fitted on the distinct fixed-point vectors.
+
+    Beside them stand the number ``n`` of fitted vectors, the vector's exact squared distance from
+    their mean times n squared (``deviation``; null if it exceeds 64 bits), each component's share
+    of the variance, and how far the whitened covariance is from the identity. A vector too large
+    for exact fixed point counts as not finite.
+    """
+
+    def fixed(entry: Column) -> Column:
+        steps = entry.cast("double") * FIXED_POINT_STEPS
+        return F.when(F.abs(steps) < 2.0**52, F.floor(steps) + FIXED_POINT_OFFSET)
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rows = materialize(embeddings.select("vec_id", F.transform("embedding", fixed).alias("x")))
+    distinct = materialize(rows.select("x").distinct())
+    model = whitening.fit_whitening(distinct, WHITENED_COMPONENTS, "x")
+    # With S = n * whole + rest, n * x - S is found without ever forming the large n * x.
+    parts = [divmod(total, model.count) for total in model.sums]
+    wholes, rests = (F.lit(np.array([part[i] for part in parts], np.int64)) for i in (0, 1))
+
+    def squared_gap(entry: Column, place: Column) -> Column:
+        scaled = F.try_multiply(entry - wholes[place], F.lit(model.count))
+        gap = F.try_subtract(scaled, rests[place])
+        return F.try_multiply(gap, gap)
+
+    deviation = F.aggregate(F.transform("x", squared_gap), F.lit(0).cast("long"), F.try_add)
+    whitened = whitening.whiten(rows.where(F.size("x") == len(parts)), model, "x")
+    return (
+        whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+        .where("place IS NOT NULL")
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.variances / model.total_variance)[F.col("place")].alias("explained"),
+            F.lit(whitening.identity_error(distinct, model, "x")).alias("identity_error"),
+        )
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens and pieces line up, and how usual their links are."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_LEVEL_TOKENIZER, PIECE_MODEL))
+    return align_tokenizers(read_table(spark, data_dir, "documents"), Aligner(*paths))

@@ -98,6 +98,33 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where the character at each of some places in valid UTF-8 begins."""
+    starts = places.copy()
+    within = np.flatnonzero(data[starts] & 0xC0 == 0x80)
+    while len(within):
+        starts[within] -= 1
+        within = within[data[starts[within]] & 0xC0 == 0x80]
+    return starts
+
+
+def code_points(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The character that begins at each of some places in valid UTF-8."""
+    codes = data[starts].astype(np.int32)
+    wide = np.flatnonzero(codes >= 0xC0)
+    more = np.searchsorted([0xC0, 0xE0, 0xF0], codes[wide], "right")
+    codes[wide] &= 0x3F >> more
+    for step in (1, 2, 3):
+        longer = wide[more >= step]
+        codes[longer] = codes[longer] << 6 | data.take(starts[longer] + step, mode="clip") & 0x3F
+    return codes
+
+
 def lower_bytes(texts: pa.Array) -> pa.Array:
     """``ascii_lower`` for a batch."""
     return pc.ascii_lower(texts.view(pa.large_string())).view(pa.large_binary())

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.llm.corpus import NEAR_COPIES, ODD_TEXTS
 
@@ -41,3 +42,11 @@ def corpus_duck(corpus_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
         yield connection
+
+
+@pytest.fixture
+def no_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Make every table count as too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

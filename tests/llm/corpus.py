@@ -46,6 +46,13 @@ ODD_TEXTS = [
 NEAR_COPIES = [prose(1, words) for words in range(600, 660, 3)]
 
 
+def very_long_texts() -> list[str]:
+    """Megabytes without a space: lines of one word, Chinese-like clauses, and one endless word."""
+    rng = random.Random(9)
+    clauses = "".join(rng.choices([*map(chr, range(0x4E00, 0x4E80)), *"，。" * 8], k=400_000))
+    return [prose(2, 60_000).replace(" ", "\n") * 8, clauses, "ab" * 100_000]
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """One document for each text, numbered from 0, in three sources and none."""
     rows = [(number, text, ["b", "a", None, "B"][number % 4]) for number, text in enumerate(texts)]
