@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 from phasorlake.functions import clock, header, units
 from phasorlake.jobs.days import changed_days, on_days
+from phasorlake.jobs.progress import History
 from phasorlake.jobs.rebinding import Decoding, decode_load
 from phasorlake.operators.configs import configurations
 from phasorlake.operators.fleet import catalog_entries, latest_entries
 from phasorlake.operators.records import nth_block
 from phasorlake.schemas import FRAME_KEY
-from phasorlake.sources.changelog import Changelog
 from phasorlake.sources.store import Commit, Store, WritableStore
 
-DECODED = Changelog("decoded", tuple(FRAME_KEY))
+DECODED = History("decoded")
 
 
-def _load_days(
+def load_days(
     frames: DataFrame,
     output: str,
     max_loads: int | None,
@@ -63,7 +63,7 @@ def incremental_ingest(frames: DataFrame, output: str, max_loads: int | None = N
     configuration, are repaired when a Config-2 frame arrives late.
     """
     apply = partial(decode_load, decoding=Decoding(DECODED, _decoded))
-    return DECODED.current(_load_days(frames, output, max_loads, apply))
+    return DECODED.read(load_days(frames, output, max_loads, apply))
 
 
 def device_catalog_upsert(
@@ -80,4 +80,4 @@ def device_catalog_upsert(
             entries = entries.unionByName(commit.store.read("catalog"))
         commit.replace("catalog", latest_entries(entries))
 
-    return _load_days(frames, output, max_loads, apply).read("catalog")
+    return load_days(frames, output, max_loads, apply).read("catalog")

@@ -1,113 +1,180 @@
 """What a job that works load by load remembers about each stream or PMU.
 
-One small row per key says how far the key has come, and carries whatever the job needs to go on
-from there. A load that continues its keys reads nothing else, so it costs the same however long the
-job has run. For late rows, a few checkpoints in that row tell how far back the stored tables have
-to be read, and Spark prunes their older partitions.
-
-The rows are committed together with the job's output. They are a table and not streaming state
-because a busy key is worked on by many tasks, and because daily batch jobs use them too.
+The table ``progress`` has one row per key: how far the key has come, and whatever the job needs to
+go on from there. A load that continues its keys reads nothing else. It is a table and not streaming
+state because a busy key is worked on by many tasks, and because daily batch jobs use it too.
+
+Everything else lies in *histories*, which are partitioned by ``bucket`` of keys and ``block`` of
+positions. So a late or repeated row opens only the partitions of its own key and position. A stream
+is given its bucket on the day it begins, and counts its blocks from its first position. So no
+partition grows for ever, and the streams of a day fill the same few at a time.
 """
 
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phasorlake.functions import clock
 from phasorlake.functions.wire import Sql
-from phasorlake.sources.scratch import materialize
-from phasorlake.sources.store import Commit
+from phasorlake.sources.changes import apply_changes
+from phasorlake.sources.scratch import materialize, materialize_and_observe
+from phasorlake.sources.store import Commit, Store
+
+PROGRESS = "progress"
+PARTITIONS = ("bucket", "block")
+# More buckets make repairs cheaper and loads write more files. A change only affects new keys.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.phasorlake.history.buckets", 8
 
 # Whether a key's load starts at or before something that an earlier load brought.
 IS_LATE = "coalesce(low <= reach, false)"
+ENDLESS = 1 << 62
+
+
+@dataclass(frozen=True)
+class History:
+    """A table whose rows are identified by a ``key`` and a ``position``, which may be a time."""
 
-_RECENT, _EARLIER = "recent_progress", "earlier_progress"
-# After this many commits all keys count as earlier ones, so that idle keys stop being rewritten.
-_RECENT_COMMITS = 1024
-_CHECKPOINTS = "array<struct<commit: bigint, reach: bigint>>"
+    name: str
+    key: str = "stream_id"
+    position: str = "seq"
+    is_timed: bool = False
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that identify a row."""
+        return [self.key, self.position]
 
-def rewind(keys: DataFrame, position: Sql = "low") -> int | None:
-    """The first commit that can hold rows of these keys at or behind a position, if any can."""
-    earlier = f"filter(checkpoints, c -> c.reach IS NULL OR c.reach < {position})"
-    reaching = keys.where(f"reach >= {position}")
-    return reaching.selectExpr(f"min(element_at({earlier}, -1).commit)").first()[0]
+    @property
+    def place(self) -> Sql:
+        """A row's position as an integer."""
+        return f"unix_micros({self.position})" if self.is_timed else self.position
+
+    def between(self, first: int, last: int) -> Sql:
+        """Whether a row lies in a range of places, in a form that reaches the Parquet reader."""
+        bounds = (f"timestamp_micros({at}L)" if self.is_timed else f"{at}L" for at in (first, last))
+        return f"{self.position} BETWEEN {' AND '.join(bounds)}"
+
+    def read(self, store: Store) -> DataFrame:
+        """All rows, as any Parquet reader finds them, without the partition columns."""
+        return store.read(self.name).drop(*PARTITIONS)
 
 
 class Load:
-    """The ``keys`` of one load, each beside what is remembered about it.
+    """The ``rows`` of one load that the history ``seen`` lacks, and their ``keys``.
+
+    Rows that came before are removed first, so a retried delivery doesn't make a load ``is_late``.
+    A block spans ``2 ** block_bits`` places, and a row reaches from its own to the place ``last``.
 
-    A key's ``row_count`` rows lie at the integer positions ``low`` to ``high``, and their lengths
-    add up to ``extent``. ``reach`` is the highest position of earlier loads and ``carry`` what the
-    last of them left; both are null for a new key.
+    In ``keys``, a key's ``row_count`` rows lie from ``low`` to ``high``, and their lengths add up
+    to ``extent``. ``reach`` is the highest place of earlier loads and ``carry`` what the last of
+    them left; both are null for a new key. No row of the key has ever exceeded ``longest``.
     """
 
     def __init__(
         self,
         commit: Commit,
         rows: DataFrame,
-        key: str,
-        low: Sql,
-        high: Sql | None = None,
+        seen: History,
+        block_bits: int,
+        last: Sql | None = None,
         carry_type: str = "boolean",
     ) -> None:
-        self.commit, self.store, self.key = commit, commit.store, key
-        extents = rows.groupBy(key).agg(
-            F.expr(f"min({low}) AS low"),
-            F.expr(f"max({high or low}) AS high"),
-            F.expr(f"sum({high or low} - {low} + 1) AS extent"),
+        self.commit, self.store, self.key = commit, commit.store, seen.key
+        self._seen, self._bits, self._last = seen, block_bits, last or seen.place
+        self._progress = self.store.read(PROGRESS) if PROGRESS in self.store else None
+        self._carry_type = carry_type
+        self._survey(rows)
+        if self.is_late:
+            in_blocks = self.keys.where(IS_LATE).selectExpr("*", "explode(blocks) AS touched")
+            start, until = f"touched << {block_bits}", f"touched + 1 << {block_bits}"
+            spans = self._spans(in_blocks, f"greatest({start}, low)", f"least({until}, high + 1)")
+            known = self._partitions_of(seen, spans)
+            self._survey(materialize(rows.join(known, seen.identity, "left_anti")))
+
+    def _survey(self, rows: DataFrame) -> None:
+        first, last = self._seen.place, self._last
+        buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        begun = [] if self._seen.is_timed else [clock.utc_date(F.min("received_at"))]
+        extents = rows.groupBy(self.key).agg(
+            F.concat_ws("_", *begun, F.pmod(F.xxhash64(self.key), F.lit(buckets))).alias("offered"),
+            F.expr(f"min({first}) AS low"),
+            F.expr(f"max({last}) AS high"),
+            F.expr(f"sum({last} - {first} + 1) AS extent"),
+            F.expr(f"max({last} - {first} + 1) AS longest_here"),
+            F.expr(f"collect_set({first} >> {self._bits}) AS blocks"),
             F.count("*").alias("row_count"),
         )
-        if _RECENT in self.store:
-            keys = extents.join(self.store.read(_RECENT), key, "left")
+        if self._progress is None:
+            blank = "string AS bucket", "bigint AS first_block", "bigint AS reach"
+            blank += "bigint AS longest", f"{self._carry_type} AS carry"
+            keys = extents.selectExpr("*", *(f"NULL::{column}" for column in blank))
         else:
-            blank = {"reach": "bigint", "checkpoints": _CHECKPOINTS, "carry": carry_type}
-            keys = extents.selectExpr("*", *(f"NULL::{kind} AS {n}" for n, kind in blank.items()))
-        self.keys = materialize(keys)
-        if _EARLIER in self.store and not (unknown := self.keys.where("reach IS NULL")).isEmpty():
-            earlier = self.store.read(_EARLIER).join(unknown, key, "left_semi")
-            woken = unknown.select(extents.columns).join(earlier, key, "left")
-            self.keys = materialize(self.keys.where("reach IS NOT NULL").unionByName(woken))
-
-    @cached_property
-    def since(self) -> int | None:
-        """The first commit that the load's late rows can touch; ``None`` if no row is late."""
-        return rewind(self.keys) if _RECENT in self.store else None
-
-    def unseen(self, table: str, rows: DataFrame, identity: list[str]) -> DataFrame:
-        """The rows that no earlier load has appended to ``table``, however long ago."""
-        if self.since is None:
-            return rows
-        stored = self.store.read_since(table, self.since).select(identity)
-        suspects = stored.join(self.keys.where(IS_LATE), self.key, "left_semi")
-        return rows.join(suspects, identity, "left_anti")
-
-    def _over(self, table: str, rows: DataFrame) -> DataFrame:
-        if table not in self.store:
-            return rows
-        return rows.unionByName(self.store.read(table).join(rows, self.key, "left_anti"))
+            keys = extents.join(self._progress, self.key, "left")
+        first_block = "0" if self._seen.is_timed else f"low >> {self._bits}"
+        keys = keys.selectExpr(
+            *(self.key, "low", "high", "extent", "row_count", "blocks", "reach", "carry"),
+            "coalesce(bucket, offered) AS bucket",
+            f"coalesce(first_block, {first_block}) AS first_block",
+            "greatest(longest, longest_here) AS longest",
+        )
+        self.rows = rows
+        self.keys, (self.is_late,) = materialize_and_observe(keys, f"any({IS_LATE}) IS TRUE")
+
+    def _block(self, place: Sql) -> Sql:
+        return f"({place} >> {self._bits}) - first_block"
+
+    def _spans(self, keys: DataFrame, start: Sql, until: Sql) -> DataFrame:
+        bounds = f"{start} AS first", f"least({until} - 1, reach) AS last"
+        spans = keys.where("reach IS NOT NULL").selectExpr(
+            f"{self.key} AS owner", "bucket", "first_block", *bounds
+        )
+        return spans.where("first <= last")
+
+    def _partitions_of(self, history: History, spans: DataFrame) -> DataFrame:
+        """A history under a filter that the spans pass, with one range per run of blocks."""
+        blocks = (F.expr(self._block(end)) for end in ("first", "last"))
+        ranges = spans.groupBy("bucket", *blocks).agg(F.min("first"), F.max("last")).collect()
+        wanted = " OR ".join(
+            f"bucket = '{bucket}' AND block BETWEEN {low} AND {high} AND {history.between(*ends)}"
+            for bucket, low, high, *ends in ranges
+        )
+        # The filter alone would spare Spark from opening other buckets, but not from listing them.
+        rows = self.store.read(history.name, {f"bucket={row.bucket}" for row in ranges})
+        return rows.where(wanted or "false").drop(*PARTITIONS)
+
+    def stored(
+        self, history: History, keys: DataFrame, start: Sql, until: Sql = str(ENDLESS)
+    ) -> DataFrame:
+        """Earlier loads' rows from ``start`` up to just before ``until``, for some ``keys``."""
+        spans = self._spans(keys, start, until)
+        inside = F.expr(f"{self.key} = owner AND {history.place} BETWEEN first AND last")
+        return self._partitions_of(history, spans).join(spans, inside, "left_semi")
+
+    def _placed(self, history: History, rows: DataFrame) -> DataFrame:
+        homes = rows.join(self.keys.select(self.key, "bucket", "first_block"), self.key)
+        return homes.selectExpr("* EXCEPT (first_block)", f"{self._block(history.place)} AS block")
+
+    def append(self, history: History, rows: DataFrame) -> DataFrame:
+        """Add rows of the load's keys to a history, and return them as written."""
+        written = self.commit.append(history.name, self._placed(history, rows), PARTITIONS)
+        return written.drop(*PARTITIONS)
+
+    def correct(self, history: History, changes: DataFrame) -> DataFrame:
+        """Apply changes of the load's keys to a history, and return them."""
+        placed = self._placed(history, changes)
+        return apply_changes(self.commit, history.name, placed, history.identity, PARTITIONS)
 
     def remember(self, carries: DataFrame | None = None) -> None:
         """Note how far the keys have come, and their new ``carry``."""
         self.commit.meanwhile(self._write_progress, carries)
 
     def _write_progress(self, carries: DataFrame | None) -> None:
-        now = self.commit.number
-        # Checkpoints thin out with age, to about two for each doubling of it.
-        spacing = f"int(greatest(log2({now} - c.commit) - 1, 0))"
-        apart = f"(c.commit >> {spacing}) != (get(checkpoints, i - 1).commit >> {spacing})"
-        thinned = f"coalesce(filter(checkpoints, (c, i) -> i = 0 OR {apart}), array())"
-        newest = f"named_struct('commit', {now}L, 'reach', reach)"
         rows = self.keys.selectExpr(
-            self.key,
-            "greatest(reach, high) AS reach",
-            f"array_append({thinned}, {newest}) AS checkpoints",
-            "carry",
+            self.key, "bucket", "first_block", "greatest(reach, high) AS reach", "longest", "carry"
         )
         if carries is not None:
             rows = rows.drop("carry").join(carries, self.key, "left")
-        if now and now % _RECENT_COMMITS == 0:
-            self.commit.replace(_EARLIER, self._over(_EARLIER, self.store.read(_RECENT)))
-            self.commit.replace(_RECENT, rows)
-        else:
-            self.commit.replace(_RECENT, self._over(_RECENT, rows))
+        if self._progress is not None:
+            rows = rows.unionByName(self._progress.join(self.keys, self.key, "left_anti"))
+        self.commit.replace(PROGRESS, rows)

@@ -11,23 +11,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.jobs.progress import Load, rewind
+from phasorlake.jobs.progress import ENDLESS, History, Load
 from phasorlake.operators.binding import bind_checked
 from phasorlake.operators.configs import config_report, configs_of
 from phasorlake.operators.frames import with_destination
 from phasorlake.plans.series import SEQ_BLOCK_BITS
 from phasorlake.schemas import FRAME_KEY
-from phasorlake.sources.changelog import Changelog, added
+from phasorlake.sources.changes import added, changed, differences
 from phasorlake.sources.scratch import materialize
 from phasorlake.sources.store import Commit
 
 # Checked frames with their destination, and the Config-2 frames among them once more on their own.
-FRAMES = Changelog("frames", tuple(FRAME_KEY))
-CONFIG_FRAMES = Changelog("config_frames", tuple(FRAME_KEY))
+FRAMES, CONFIG_FRAMES = History("frames"), History("config_frames")
 LISTINGS = "configurations"
+# A block of a history holds about a million frames of a stream.
+HISTORY_SEQ_BITS = 20
 
 LAST_CONFIG = "config: struct<seq: bigint, frame: binary>"
-ENDLESS = 1 << 62
 
 _IS_DATA, _IS_CONFIG = "destination = 'Data'", "destination = 'Config-2'"
 
@@ -41,67 +41,53 @@ class Decoding:
     to ``config_sink`` with the number of the load.
     """
 
-    results: Changelog
+    results: History
     decode: Callable[[DataFrame], DataFrame]
     lists_configs: bool = False
     config_sink: Callable[[DataFrame, int], None] | None = None
 
 
-def record_configs(commit: Commit, changes: DataFrame, decoding: Decoding) -> None:
+def record_configs(load: Load, changes: DataFrame, decoding: Decoding) -> None:
     """Keep, and list if asked to, the Config-2 frames among changes to ``FRAMES``."""
     announced = changes.where(_IS_CONFIG).select(*FRAME_KEY, "frame", "retracted").distinct()
-    announced = commit.append(CONFIG_FRAMES.name, announced).where("NOT retracted")
+    announced = load.correct(CONFIG_FRAMES, announced).where("NOT retracted")
     if decoding.lists_configs:
-        listing = commit.append(LISTINGS, config_report(configs_of(announced)))
+        listing = load.commit.append(LISTINGS, config_report(configs_of(announced)))
         if decoding.config_sink:
-            decoding.config_sink(listing, commit.number)
+            decoding.config_sink(listing, load.commit.number)
 
 
 def _carried_configs(keys: DataFrame) -> DataFrame:
     return keys.where("carry.config IS NOT NULL").select("stream_id", "carry.config.*")
 
 
-def _last_configs(configs: DataFrame) -> DataFrame:
-    return configs.groupBy("stream_id").agg(F.expr("max(struct(seq, frame)) AS config"))
-
-
-def _configs_around(commit: Commit, keys: DataFrame, changes: DataFrame) -> DataFrame:
+def _configs_around(load: Load, keys: DataFrame, changes: DataFrame) -> DataFrame:
     """The standing Config-2 frames from the one in force at each stream's ``low`` on."""
-    known = _carried_configs(keys).selectExpr("*", "false AS retracted", "-1L AS commit")
-    overtaken = keys.where("low <= carry.config.seq")
-    if (since := rewind(overtaken, str(-ENDLESS))) is not None:
-        stored = commit.store.read_since(CONFIG_FRAMES.name, since)
-        known = known.unionByName(stored.join(overtaken, "stream_id", "left_semi"))
-    return CONFIG_FRAMES.standing(known.union(changes.where(_IS_CONFIG).select(known.columns)))
-
-
-def _stale_spans(changes: DataFrame, configs: DataFrame) -> DataFrame:
-    """For each stream, from where ``until`` where the results of stored frames may have changed."""
-    edges = (
-        changes.where(f"{_IS_CONFIG} OR retracted")
-        .groupBy("stream_id")
-        .agg(
-            F.min("seq").alias("start"),
-            F.max("seq").alias("last"),
-            F.expr(f"max(seq) FILTER (WHERE {_IS_CONFIG}) AS last_config"),
-        )
+    is_overtaken = "coalesce(low <= carry.config.seq, false)"
+    known = _carried_configs(keys.where(f"NOT {is_overtaken}"))
+    if not (overtaken := keys.where(is_overtaken)).isEmpty():
+        known = known.unionByName(load.stored(CONFIG_FRAMES, overtaken, str(-ENDLESS)))
+    return materialize(changed(known, changes.where(_IS_CONFIG), FRAME_KEY))
+
+
+def _stale_spans(upsets: DataFrame, configs: DataFrame) -> DataFrame:
+    """For each stream, from ``start`` ``until`` where stored results may have changed."""
+    edges = upsets.groupBy("stream_id").agg(
+        F.min("seq").alias("start"),
+        F.max("seq").alias("last"),
+        F.expr(f"max(seq) FILTER (WHERE {_IS_CONFIG}) AS last_config"),
     )
     next_config = f"coalesce(min(seq) FILTER (WHERE seq > last_config), {ENDLESS})"
     return (
         edges.join(configs.select(FRAME_KEY), "stream_id", "left")
         .groupBy(edges.columns)
         .agg(F.expr(f"greatest(last + 1, nvl2(last_config, {next_config}, NULL)) AS until"))
+        .select("stream_id", "start", "until")
     )
 
 
-def within(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """The rows whose ``seq`` lies from their stream's ``start`` up to just before its ``until``."""
-    placed = rows.join(spans.select("stream_id", "start", "until"), "stream_id")
-    return placed.where("start <= seq AND seq < until").select(rows.columns)
-
-
 def rebind(
-    commit: Commit,
+    load: Load,
     keys: DataFrame,
     changes: DataFrame,
     decoding: Decoding,
@@ -109,47 +95,38 @@ def rebind(
 ) -> tuple[DataFrame, DataFrame]:
     """The changes to the results that follow from changes to ``FRAMES``, and each last ``config``.
 
-    ``keys`` are those of a ``Load``, and no change lies before its stream's ``low``.
+    ``keys`` are among those of the load, and no change lies before its stream's ``low``.
     """
-    changes = changes.withColumn("commit", F.lit(commit.number).cast("long"))
-    configs = _configs_around(commit, keys, changes)
-    pending = changes.where(f"{_IS_DATA} AND NOT retracted").drop("retracted", "commit")
-    if (since := rewind(keys)) is None:
-        results = added(decoding.decode(bind_checked(pending, configs, block_bits=block_bits)))
-    else:
-        configs = materialize(configs)
-        spans = materialize(_stale_spans(changes, configs))
-        stored = commit.store.read_since(FRAMES.name, since).unionByName(changes)
-        pending = pending.unionByName(FRAMES.standing(within(stored.where(_IS_DATA), spans)))
-        results = decoding.results.differences(
-            within(decoding.results.current(commit.store, since), spans),
-            decoding.decode(bind_checked(pending, configs, block_bits=block_bits)),
-        )
-    return results, _last_configs(configs)
-
-
-def _without_new_configs(load: Load, changes: DataFrame, decoding: Decoding) -> DataFrame:
-    """The results of a load that brings no Config-2 frame, and so overturns nothing."""
-    if load.since is None:
-        configs = _carried_configs(load.keys)
-    else:
-        numbered = changes.withColumn("commit", F.lit(load.commit.number).cast("long"))
-        configs = materialize(_configs_around(load.commit, load.keys, numbered))
-    return added(decoding.decode(bind_checked(changes.where(_IS_DATA).drop("retracted"), configs)))
+    configs = _configs_around(load, keys, changes)
+    last_configs = configs.groupBy("stream_id").agg(F.expr("max(struct(seq, frame)) AS config"))
+
+    def decode(frames: DataFrame) -> DataFrame:
+        return decoding.decode(bind_checked(frames, configs, block_bits=block_bits))
+
+    data = changes.where(_IS_DATA)
+    upsets = changes.join(keys.select("stream_id", "reach"), "stream_id").where(
+        f"({_IS_CONFIG} OR retracted) AND seq <= reach"
+    )
+    if upsets.isEmpty():
+        return added(decode(data.drop("retracted"))), last_configs
+    spans = materialize(_stale_spans(upsets, configs).join(keys.drop("carry"), "stream_id"))
+    frames, results = (load.stored(t, spans, "start", "until") for t in (FRAMES, decoding.results))
+    return differences(results, decode(changed(frames, data, FRAME_KEY)), FRAME_KEY), last_configs
 
 
 def decode_load(commit: Commit, frames: DataFrame, decoding: Decoding) -> DataFrame:
     """Check, store and decode the frames that are new, and return the changes to the results."""
-    load = Load(commit, frames, "stream_id", "seq", carry_type=f"struct<{LAST_CONFIG}>")
-    fresh = with_destination(load.unseen(FRAMES.name, frames, FRAME_KEY))
-    changes = commit.append(FRAMES.name, added(fresh))
-    announces = not changes.where(_IS_CONFIG).isEmpty()
+    load = Load(commit, frames, FRAMES, HISTORY_SEQ_BITS, carry_type=f"struct<{LAST_CONFIG}>")
+    fresh = load.append(FRAMES, with_destination(load.rows))
+    announces = not fresh.where(_IS_CONFIG).isEmpty()
     if announces or CONFIG_FRAMES.name not in commit.store:
-        commit.meanwhile(record_configs, commit, changes, decoding)
-    if announces:
-        results, last_configs = rebind(commit, load.keys, changes, decoding)
-        load.remember(last_configs.selectExpr("stream_id", "struct(config) AS carry"))
-    else:
+        commit.meanwhile(record_configs, load, added(fresh), decoding)
+    if not (announces or load.is_late):
         load.remember()
-        results = _without_new_configs(load, changes, decoding)
-    return commit.append(decoding.results.name, results)
+        bound = bind_checked(fresh.where(_IS_DATA), _carried_configs(load.keys))
+        return added(load.append(decoding.results, decoding.decode(bound)))
+    changes, last_configs = rebind(load, load.keys, added(fresh), decoding)
+    load.remember(last_configs.selectExpr("stream_id", "struct(config) AS carry"))
+    if load.is_late:
+        return load.correct(decoding.results, changes)
+    return added(load.append(decoding.results, changes.drop("retracted")))

@@ -12,13 +12,13 @@ from phasorlake.streaming.runner import catch_up
 def frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main streaming job: from raw bytes to the first PMU's frequency for every frame."""
     output = catch_up(chunks.frequency_stream, load_stream(spark, data_dir, "chunks"))
-    return chunks.FREQUENCY.current(Store(spark, output))
+    return chunks.FREQUENCY.read(Store(spark, output))
 
 
 def bind_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data frame cut from the raw bytes, with the offset and digest of its configuration."""
     output = catch_up(chunks.bind_stream, load_stream(spark, data_dir, "chunks"))
-    return chunks.BOUND_FRAMES.current(Store(spark, output)).selectExpr(
+    return chunks.BOUND_FRAMES.read(Store(spark, output)).selectExpr(
         *FRAME_KEY,
         "hex(frame) AS frame_hex",
         "config_seq",
@@ -29,7 +29,7 @@ def bind_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving data frame as keyed fields, one row per key."""
     output = catch_up(frames.record_stream, load_stream(spark, data_dir, "frames"))
-    return frames.RECORDS.current(Store(spark, output)).selectExpr(*FRAME_KEY, "inline(fields)")
+    return frames.RECORDS.read(Store(spark, output)).selectExpr(*FRAME_KEY, "inline(fields)")
 
 
 def frame_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,14 @@ def frequency_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency alarms that stand once all readings have arrived."""
     stream, sites = load_stream(spark, data_dir, "readings"), load(spark, data_dir, "pmu_sites")
     output = catch_up(readings.frequency_alarm_stream, stream, sites)
-    return readings.FREQUENCY_ALARMS.current(Store(spark, output))
+    return readings.FREQUENCY_ALARMS.read(Store(spark, output))
 
 
 def angle_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds in which the ends of a line were over 30 degrees apart."""
     stream, lines = load_stream(spark, data_dir, "readings"), load(spark, data_dir, "grid_lines")
     output = catch_up(readings.angle_alarm_stream, stream, lines)
-    return readings.ANGLE_ALARMS.current(Store(spark, output))
+    return readings.ANGLE_ALARMS.read(Store(spark, output))
 
 
 def latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_spells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each PMU was reporting, tracked as the readings arrive."""
     output = catch_up(readings.reporting_spells_stream, load_stream(spark, data_dir, "readings"))
-    return readings.SPELLS.current(Store(spark, output))
+    return readings.SPELLS.read(Store(spark, output))

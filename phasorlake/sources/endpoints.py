@@ -1,38 +1,33 @@
 """Standing connections to a fleet of live devices, held by tasks on the executors.
 
-The collector lands what it receives as Parquet files, and streaming jobs read those:
+The collector lands what it receives as Parquet files, and streaming jobs follow those:
 
     <landing>/chunks/      the bytes of every connection, each a stream of its own
     <landing>/attempts/    a row when a connection opens, and one when any attempt ends
-    <landing>/retired/     the chunks that a job is done with
 
 So connections stay open however long a batch takes, and a batch can be replayed after a failure.
 """
 
-import io
 import math
 import time
 import uuid
 from collections.abc import Iterator
 from functools import partial
 
-import pyarrow.parquet as pq
 from pyspark import InheritableThread, TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
-from phasorlake import schemas
 from phasorlake.operators.commands import usable_idcode
 from phasorlake.sources.client import LANDED, Client, Endpoint
 from phasorlake.sources.files import Folder, arrow_location, create_file
-from phasorlake.sources.tables import stream_table
+from phasorlake.sources.landing import LandingWriter, stream_landed
 
 # A task holds a thread and a connection for each of its endpoints: this many if cores allow it.
 ENDPOINTS_PER_TASK = 256
 
-_STOPS, _STARTS, _RETIRED = "_STOP", "_started", "retired"
+_STOPS, _STARTS = "_STOP", "_started"
 _WATCH_S = 0.2
 _STOP_GRACE_S = 30.0
 
@@ -47,10 +42,9 @@ def _collect_share(
     def should_stop() -> bool:
         return files.get_file_info(f"{folder}/{stop}").is_file
 
+    writer = LandingWriter(landing, f"{run}-{TaskContext.get().taskAttemptId()}")
     for table, rows in client.receive(endpoints, should_stop, flush_s):
-        content = io.BytesIO()
-        pq.write_table(rows, content)
-        create_file(files, f"{folder}/{table}/{uuid.uuid4().hex}.parquet", content.getvalue())
+        writer.land(table, rows)
 
 
 class Collector:
@@ -106,15 +100,9 @@ class Collector:
             self._spark.sparkContext.cancelJobsWithTag(self._run)
             self._thread.join()
 
-    def chunks(self, retire: bool = True) -> DataFrame:
-        """The stream of everything that has been landed, and that will be.
-
-        Spark moves the files of finished batches out of the folder that it keeps listing. Turn
-        ``retire`` off if several queries read the same landing.
-        """
-        root = self._root.path
-        options = {"cleanSource": "archive", "sourceArchiveDir": f"{root}/{_RETIRED}/chunks"}
-        return stream_table(self._spark, "chunks", f"{root}/chunks", **(options if retire else {}))
+    def chunks(self) -> DataFrame:
+        """The stream of everything that has been landed, and that will be."""
+        return stream_landed(self._spark, self._root.path)
 
     def wait(self, query: StreamingQuery | None = None) -> None:
         """Block until ``stop_collecting`` is called or the client has given up on all endpoints.
@@ -127,10 +115,6 @@ class Collector:
                 raise RuntimeError("collecting and decoding together need at least two cores")
             self._watch(query)
             if query:
-                if not self._root.has_entries("chunks"):
-                    # A batch without rows still creates the output tables.
-                    nothing = self._spark.createDataFrame([], schemas.CHUNKS)
-                    nothing.write.mode("append").parquet(f"{self._root.path}/chunks")
                 query.processAllAvailable()
         finally:
             if query:
@@ -160,12 +144,3 @@ def stop_collecting(spark: SparkSession, landing: str) -> None:
     """Ask the collector that is running on ``landing`` to stop its devices and end."""
     root = Folder(spark, landing)
     root.create_text(f"{_STOPS}/{len(root.names(_STOPS))}", "")
-
-
-def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """The ``chunks`` or ``attempts`` landed so far, but for any that are being retired just now."""
-    root = Folder(spark, landing)
-    folders = [table, *filter(root.has, [f"{_RETIRED}/{table}"])]
-    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    paths = [f"{root.path}/{folder}" for folder in folders]
-    return reader.load(paths, "parquet", from_arrow_schema(LANDED[table]))

@@ -24,9 +24,12 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._fs.exists(self._new_path(self.path, child))
 
-    def has_entries(self, child: str) -> bool:
-        """Whether a subfolder holds anything."""
-        return self._fs.listStatusIterator(self._new_path(self.path, child)).hasNext()
+    def count_and_size(self, child: str) -> tuple[int, int]:
+        """How many files lie in and below a subfolder, and their bytes; zeros if it is missing."""
+        if not self.has(child):
+            return 0, 0
+        summary = self._fs.getContentSummary(self._new_path(self.path, child))
+        return summary.getFileCount(), summary.getLength()
 
     def move(self, child: str, new_child: str) -> None:
         """Give a file or subfolder a name that isn't taken."""

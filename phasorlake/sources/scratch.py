@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from phasorlake.sources.files import Folder
 
@@ -43,6 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_observe(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some SQL aggregates, taken on the way without another job.
+
+    A retried task may be counted twice, so they should be of a kind that this leaves alone.
+    """
+    observation = Observation()
+    named = (F.expr(sql).alias(f"value_{place}") for place, sql in enumerate(aggregates))
+    return materialize(rows.observe(observation, *named)), list(observation.get.values())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the tables that this thread materializes in the block, once the block ends."""

@@ -1,9 +1,9 @@
 """Output tables that change together, and that any tool can read at ``<root>/<table>``.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a job that stops halfway
-loses both. Here a commit writes its folders under ``_staged``, then a marker in ``_commits``, and
-only then moves them into place. A job that stops before the marker has changed nothing; one that
-stops after it is finished by the next writer.
+Spark's overwrite mode deletes a table or partition before the new one is in place, so a job that
+stops halfway loses both. Here a commit writes its folders under ``_staged``, then a marker in
+``_commits``, and only then moves them into place. A job that stops before the marker has changed
+nothing; one that stops after it is finished by the next writer. Readers need no marker.
 
 What a commit replaces is released if the same run wrote it. The output of an earlier run is never
 removed: it is kept under ``_replaced`` for its owner. One job at a time may write to a store.
@@ -12,9 +12,10 @@ removed: it is kept under ``_replaced`` for its owner. One job at a time may wri
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -45,8 +46,6 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 _MARKERS = "_commits"
 # A run keeps its latest markers, since a reader may be about to open one of them.
 _MARKERS_KEPT = 8
-# Appended rows are partitioned by ``period`` and ``commit``, so recent ones are found quickly.
-_PERIOD_COMMITS = 32
 
 
 def by_partition(rows: DataFrame, *columns: str) -> DataFrame:
@@ -54,8 +53,14 @@ def by_partition(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def partition_folder(*columns: str) -> str:
+    """SQL for the folder of a row's partition, for values that Spark writes without escaping."""
+    levels = (f"'{column}=' || {column}" for column in columns)
+    return f"concat_ws('/', {', '.join(levels)})"
+
+
 def _load(
-    store: "Store", child: str, schema: StructType, file_format: str, parts: Sequence[str] = ("",)
+    store: "Store", child: str, schema: StructType, file_format: str, parts: Iterable[str] = ("",)
 ) -> DataFrame:
     base = store.folder(child)
     paths = [f"{base}/{part}" for part in parts if store.root.has(f"{child}/{part}")]
@@ -89,18 +94,11 @@ class Store:
             raise LookupError(f"nothing has been committed to {table!r} in {self.root.path} yet")
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows, under the schema that it was written with."""
+    def read(self, table: str, partitions: Iterable[str] = ("",)) -> DataFrame:
+        """The table's rows under the schema that it was written with, or those of some folders."""
         staged = self._marker.get("moves", {}).get(table)
         place = staged if staged and self.root.has(staged) else table
-        return _load(self, place, self._schema(table), self.tables[table]["format"])
-
-    def read_since(self, table: str, first_commit: int) -> DataFrame:
-        """The rows that were appended from one commit on, with the number of their ``commit``."""
-        periods = range(first_commit // _PERIOD_COMMITS, self.number // _PERIOD_COMMITS + 1)
-        parts = [f"period={period}" for period in periods] if first_commit else [""]
-        rows = _load(self, table, self._schema(table).add("commit", "long"), "parquet", parts)
-        return rows.where(f"commit BETWEEN {first_commit} AND {self.number}")
+        return _load(self, place, self._schema(table), self.tables[table]["format"], partitions)
 
 
 class Commit:
@@ -113,11 +111,15 @@ class Commit:
         self.tables = dict(store.tables)
         # For each place below the store's root, the staged folder that is to take it.
         self.moves: dict[str, str] = {}
+        # For each table that is appended to, the staged folder whose files are to join it.
+        self.additions: dict[str, str] = {}
+        # For each of those tables, the folders of the partitions that get new files.
+        self.grown: dict[str, list[str]] = {}
 
     def meanwhile(self, write: Callable, *arguments: Any) -> None:
         """Do a write that nothing else in the commit reads, side by side with the others."""
         inheriting = inheritable_thread_target(self.store.spark)(write)
-        self.unfinished.append(self._helpers.submit(inheriting, *arguments))
+        self.unfinished.append(self._helpers.submit(copy_context().run, inheriting, *arguments))
 
     def _stage(self, table: str, mode: str) -> str:
         before = self.store.tables.get(table)
@@ -134,7 +136,9 @@ class Commit:
         staged = self._stage(table, mode)
         writer = rows.write.options(**_WRITE_OPTIONS[file_format]).partitionBy(*columns)
         writer.save(self.store.folder(staged), file_format)
-        self.tables[table] |= {"format": file_format, "schema": rows.schema.jsonValue()}
+        self.tables[table].update(
+            format=file_format, schema=rows.schema.jsonValue(), partition_by=list(columns)
+        )
         return staged, _load(self.store, staged, rows.schema, file_format)
 
     def _partitions(self, staged: str, depth: int) -> list[str]:
@@ -179,12 +183,22 @@ class Commit:
         self.moves |= {table + path: staged + path for path in self._partitions(staged, 1)}
         return written
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table."""
-        staged, written = self._write(table, rows, "append", partition_by, "parquet")
-        place = f"period={self.number // _PERIOD_COMMITS}/commit={self.number}"
-        for path in self._partitions(staged, len(partition_by)):
-            self.moves[f"{table}{path}/{place}"] = staged + path
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        replacing: Iterable[str] = (),
+    ) -> DataFrame:
+        """Add ``rows`` to the table, in place of what the folders in ``replacing`` hold."""
+        laid_out = by_partition(rows, *partition_by)
+        staged, written = self._write(table, laid_out, "append", partition_by, "parquet")
+        self.additions[table] = staged
+        self.grown[table] = [path[1:] for path in self._partitions(staged, len(partition_by))]
+        for partition in replacing:
+            place, successor = (f"{base}/{partition}".rstrip("/") for base in (table, staged))
+            Folder(self.store.spark, self.store.folder(successor)).create()
+            self.moves[place] = successor
         return written
 
     def new_folder(self, name: str) -> str:
@@ -205,16 +219,39 @@ class WritableStore(Store):
     def _release(self, child: str) -> None:
         Folder(self.spark, self.folder(child)).release()
 
-    def _settle(self) -> None:
-        """Move the last commit's folders into place, as far as that hasn't happened yet."""
+    def _is_own(self, place: str) -> bool:
+        """Whether this run has made the folder, or one above it."""
+        return bool(place) and (place in self._own_places or self._is_own(place.rpartition("/")[0]))
+
+    def _add(self, staged: str, place: str, depth: int) -> list[str]:
+        """Move staged files in beside those that are there, and give the folders that are new."""
+        children = [(f"{staged}/{name}", f"{place}/{name}") for name in self.root.names(staged)]
+        if not self.root.has(place) and (children or place in self):
+            self.root.move(staged, place)
+            return [place]
+        if depth:
+            return [new for child in children for new in self._add(*child, depth - 1)]
+        for child in children:
+            self.root.move(*child)
+        return []
+
+    def _settle(self) -> list[str]:
+        """Move into place what the last commit still has staged, and give the folders made."""
+        made = []
         for place, staged in self._marker.get("moves", {}).items():
             if not self.root.has(staged):
                 continue
-            if place in self._own_places:
+            if self._is_own(place):
                 self._release(place)
             elif self.root.has(place):
                 self.root.move(place, f"_replaced/{self._marker['name']}/{place}")
-            self.root.move(staged, place)
+            if place in self or self.root.names(staged):
+                self.root.move(staged, place)
+                made.append(place)
+        for table, staged in self._marker.get("additions", {}).items():
+            if self.root.has(staged):
+                made += self._add(staged, table, len(self.tables[table]["partition_by"]))
+        return made
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
@@ -228,14 +265,13 @@ class WritableStore(Store):
         except BaseException:
             self._release(f"_staged/{draft.name}")
             raise
-        marker = {name: getattr(draft, name) for name in ("number", "name", "tables", "moves")}
+        fields = "number", "name", "tables", "moves", "additions"
+        marker = {name: getattr(draft, name) for name in fields}
         marker["notes"] = self.notes | notes
         self.root.create_text(f"{_MARKERS}/{draft.name}", json.dumps(marker))
         self._adopt(marker)
-        self._settle()
+        self._own_places |= {place for place in self._settle() if not self._is_own(place)}
         self._release(f"_staged/{draft.name}")
-        # Appended folders are never replaced, so a long stream has nothing to remember.
-        self._own_places |= {place for place in draft.moves if "/commit=" not in place}
         self._own_markers.append(draft.name)
         if len(self._own_markers) > _MARKERS_KEPT:
             self._release(f"{_MARKERS}/{self._own_markers.popleft()}")

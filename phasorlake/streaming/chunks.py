@@ -1,7 +1,7 @@
 """Streaming jobs over devices' raw bytes.
 
 Frames are published as soon as their last byte is there, also behind a hole. Nothing is dropped for
-lateness: the rows that late bytes overturn are retracted and replaced.
+lateness: the rows that late bytes overturn are replaced. A chunk that comes again changes nothing.
 """
 
 from functools import partial
@@ -11,63 +11,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phasorlake.functions import header
-from phasorlake.jobs.progress import Load
+from phasorlake.jobs.progress import History, Load
 from phasorlake.jobs.rebinding import CONFIG_FRAMES, FRAMES, Decoding, rebind, record_configs
 from phasorlake.operators.binding import BYTE_BLOCK_BITS, bind_spans, records_of
 from phasorlake.operators.records import frequency_series
 from phasorlake.schemas import FRAME_KEY
-from phasorlake.sources.changelog import Changelog, added
-from phasorlake.sources.scratch import materialize
+from phasorlake.sources.changes import added
+from phasorlake.sources.scratch import materialize_and_observe
 from phasorlake.sources.store import Commit
-from phasorlake.streaming.cutting import CARRY, CHUNKS, Recut, continue_cuts
+from phasorlake.streaming.cutting import CARRY, CHUNKS, HISTORY_BYTE_BITS, Recut, continue_cuts
 from phasorlake.streaming.runner import EVERY_SECOND, Sink, Trigger, start_commits
 
-FREQUENCY = Changelog("frequency", tuple(FRAME_KEY))
-BOUND_FRAMES = Changelog("bound_frames", tuple(FRAME_KEY))
+FREQUENCY, BOUND_FRAMES = History("frequency"), History("bound_frames")
 
 
-def _what_is_left(load: Load, spans: DataFrame) -> tuple[bool, bool]:
-    """Whether some streams were not continued, and whether the others brought a configuration."""
-    tally = spans.selectExpr(
-        "-int(carry IS NOT NULL) AS streams", "config_seq = get(frames, 0).seq AS announces"
-    ).union(load.keys.selectExpr("1", "false"))
-    return tally.selectExpr("sum(streams) > 0", "bool_or(announces)").first()
+def _carries_of(spans: DataFrame) -> DataFrame:
+    return spans.where("carry IS NOT NULL").select("stream_id", "carry")
 
 
-def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None) -> DataFrame:
-    """Take in one batch, and return its changes: to the results, or else to ``FRAMES``."""
-    sized = batch.selectExpr("*", "byte_offset + length(payload) - 1 AS last_byte")
-    arrived = commit.append(CHUNKS, sized.where("last_byte >= byte_offset"))
-    load = Load(commit, arrived, "stream_id", "byte_offset", "last_byte", CARRY)
-    spans = materialize(continue_cuts(load.keys, arrived))
-    needs_recut, announces = _what_is_left(load, spans)
-
-    carries = spans.where("carry IS NOT NULL").select("stream_id", "carry")
+def _frames_of(spans: DataFrame) -> DataFrame:
     frames = spans.selectExpr("stream_id", "inline(frames)")
-    changes = added(frames.withColumn("destination", header.frame_type()))
-    corrected = None
-    if not needs_recut:
-        commit.meanwhile(commit.append, FRAMES.name, changes)
-    else:
-        recut = Recut(commit, load.keys.join(carries, "stream_id", "left_anti"), arrived)
-        changes = commit.append(FRAMES.name, changes.unionByName(recut.changes))
+    return frames.withColumn("destination", header.frame_type())
+
+
+def _with_repairs(load: Load, spans: DataFrame, decoding: Decoding | None) -> DataFrame:
+    """Finish a batch in which some streams could not simply be continued."""
+    carries = _carries_of(spans)
+    recut = Recut(load, load.keys.join(carries, "stream_id", "left_anti"))
+    changes = load.correct(FRAMES, added(_frames_of(spans)).unionByName(recut.changes))
+    ends = recut.tails().withColumn("config", F.lit(None))
+    if decoding:
+        load.commit.meanwhile(record_configs, load, changes, decoding)
         redone = changes.join(recut.keys, "stream_id", "left_semi")
-        ends = recut.tails(redone).withColumn("config", F.lit(None))
-        if decoding:
-            corrected, last_configs = rebind(commit, recut.keys, redone, decoding, BYTE_BLOCK_BITS)
-            ends = ends.drop("config").join(last_configs, "stream_id", "left")
-        carry = f"(tail_offset, tail, config)::{CARRY}"
-        carries = carries.union(ends.selectExpr("stream_id", carry))
-
-    load.remember(carries)
+        corrected, last_configs = rebind(load, recut.keys, redone, decoding, BYTE_BLOCK_BITS)
+        ends = ends.drop("config").join(last_configs, "stream_id", "left")
+    carry = f"(tail_offset, tail, config)::{CARRY}"
+    load.remember(carries.union(ends.selectExpr("stream_id", carry)))
     if not decoding:
         return changes
-    if announces or needs_recut or CONFIG_FRAMES.name not in commit.store:
-        commit.meanwhile(record_configs, commit, changes, decoding)
-    results = added(decoding.decode(bind_spans(spans)))
-    if corrected is not None:
-        results = results.unionByName(corrected)
-    return commit.append(decoding.results.name, results)
+    continued = added(decoding.decode(bind_spans(spans)))
+    return load.correct(decoding.results, continued.unionByName(corrected))
+
+
+def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None) -> DataFrame:
+    """Take in one batch, and return its changes: to the results, or else to ``FRAMES``."""
+    sized = batch.selectExpr("*", "byte_offset + length(payload) - 1 AS last_byte")
+    filled = sized.where("last_byte >= byte_offset")
+    load = Load(commit, filled, CHUNKS, HISTORY_BYTE_BITS, "last_byte", CARRY)
+    commit.meanwhile(load.append, CHUNKS, load.rows)
+    spans, (needs_repairs, announces) = materialize_and_observe(
+        continue_cuts(load), "any(frames IS NULL)", "any(config_seq = get(frames, 0).seq)"
+    )
+    if needs_repairs:
+        return _with_repairs(load, spans, decoding)
+
+    load.remember(_carries_of(spans))
+    frames = _frames_of(spans)
+    commit.meanwhile(load.append, FRAMES, frames)
+    if not decoding:
+        return added(frames)
+    if announces or CONFIG_FRAMES.name not in commit.store:
+        commit.meanwhile(record_configs, load, added(frames), decoding)
+    return added(load.append(decoding.results, decoding.decode(bind_spans(spans))))
 
 
 def decode_stream(

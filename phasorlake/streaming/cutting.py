@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from phasorlake.functions import header
 from phasorlake.functions.header import FRAME_TYPES, MAX_FRAME_BYTES
-from phasorlake.jobs.progress import IS_LATE, rewind
-from phasorlake.jobs.rebinding import ENDLESS, FRAMES, LAST_CONFIG, within
+from phasorlake.jobs.progress import ENDLESS, IS_LATE, History, Load
+from phasorlake.jobs.rebinding import FRAMES, LAST_CONFIG
 from phasorlake.operators.splitting import cut_run, split_frames, undecided_from
 from phasorlake.plans.groups import group_slices, map_groups
 from phasorlake.schemas import FRAME_KEY
-from phasorlake.sources.changelog import added
-from phasorlake.sources.scratch import materialize
-from phasorlake.sources.store import Commit
+from phasorlake.sources.changes import added, differences
+from phasorlake.sources.scratch import materialize, materialize_and_observe
 
-CHUNKS = "chunks"
+CHUNKS = History("chunks", position="byte_offset")
+# A block of a history holds 16 MiB of a stream.
+HISTORY_BYTE_BITS = 24
 CARRY = f"struct<tail_offset: bigint, tail: binary, {LAST_CONFIG}>"
 
 # One task continues a stream if its new chunks take at most this much memory.
@@ -35,6 +36,7 @@ _CONTINUED = (
     "stream_id string, config_seq bigint, config_frame binary, "
     f"frames array<struct<seq: bigint, frame: binary>>, carry {CARRY}"
 )
+_SPAN = "struct<start: bigint, until: bigint, first_offset: bigint>"
 _CONFIG_2 = FRAME_TYPES.index("Config-2")
 
 
@@ -53,14 +55,14 @@ def _runs(start: int, tail: bytes, chunks: Iterable[tuple[int, bytes]]) -> list[
 def _continue_stream(carry: dict, chunks: Iterable[tuple[int, bytes]]) -> list[tuple]:
     """A stream's new frames by configuration, the last with its next carry.
 
-    Gives nothing if a frame that is finished now turns out to quote frames that were handed on.
+    The stream is left out if a frame that is finished now quotes frames that were handed on.
     """
     tail, config = carry["tail"], carry["config"] and tuple(carry["config"].values())
     handed_on, spans = len(cut_run(tail)[0]), [(config, [])]
     for first, data in _runs(carry["tail_offset"], tail, chunks):
         starts, ends = cut_run(data)
         if handed_on and np.count_nonzero(ends <= len(tail)) < handed_on:
-            return []
+            return [(None,) * 4]
         for start, end in zip(starts[handed_on:].tolist(), ends[handed_on:].tolist()):
             frame = first + start, data[start:end]
             if data[start + 1] >> 4 & 7 == _CONFIG_2:
@@ -88,79 +90,105 @@ def _continued(carries: DataFrame, chunks: DataFrame) -> DataFrame:
     return map_groups(rows, ["stream_id"], _continue_streams, _CONTINUED, order=["byte_offset"])
 
 
-def continue_cuts(keys: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Cut the streams of a ``Load`` that simply go on, and leave out the others.
+def continue_cuts(load: Load) -> DataFrame:
+    """Cut the streams of a load that simply go on, and leave out the others.
 
     A row holds a stream's new ``frames`` from one Config-2 frame on, or under its earlier
-    configuration. Each stream's last row has its next ``carry``.
+    configuration. Each stream's last row has its next ``carry``. A stream that is left out has one
+    row of nulls.
     """
     blank = f"(low, X'', NULL)::{CARRY}"
-    is_small = f"extent + row_count * {_BYTES_PER_CHUNK} <= {TASK_BYTES}"
-    simple = keys.where(f"{is_small} AND NOT {IS_LATE}")
+    is_simple = f"extent + row_count * {_BYTES_PER_CHUNK} <= {TASK_BYTES} AND NOT {IS_LATE}"
+    simple, others = load.keys.where(is_simple), load.keys.where(f"NOT ({is_simple})")
     carries = simple.selectExpr("stream_id", f"coalesce(carry, {blank}) AS carry")
-    return _continued(carries, arrived.join(simple, "stream_id", "left_semi"))
+    continued = _continued(carries, load.rows.join(simple, "stream_id", "left_semi"))
+    return continued.unionByName(others.select("stream_id"), allowMissingColumns=True)
 
 
 def _entered(spans: DataFrame, frames: DataFrame, border: str) -> DataFrame:
-    """Move each stream's ``border`` to the end of the frame that lies across it, if one does."""
+    """Move each span's ``border`` to the end of the frame that lies across it, if one does."""
     across = frames.join(spans.select("stream_id", border), "stream_id").where(
         f"seq < {border} AND {border} < seq + length(frame)"
     )
-    exits = across.selectExpr("stream_id", "seq + length(frame) AS exit")
-    moved = spans.join(exits, "stream_id", "left").withColumn(border, F.coalesce("exit", border))
-    return moved.drop("exit")
+    exits = across.selectExpr("stream_id", border, "seq + length(frame) AS exit")
+    moved = spans.join(exits, ["stream_id", border], "left")
+    return moved.withColumn(border, F.coalesce("exit", border)).select(spans.columns)
+
+
+def _spans_to_cut(keys: DataFrame, arrived: DataFrame) -> DataFrame:
+    """From which ``start`` ``until`` where each stream is cut, with chunks from ``first_offset``.
+
+    Late bytes far from their stream's end get a span of their own, so that what lies between them
+    and the bytes that continue the stream is not read.
+    """
+    reaches = keys.select("stream_id", "reach")
+    late = arrived.join(reaches, "stream_id").where("byte_offset <= reach")
+    repaired = late.groupBy("stream_id").agg((F.max("last_byte") + MAX_FRAME_BYTES).alias("end"))
+    start = f"low - {MAX_FRAME_BYTES}"
+    whole, repair = (f"({start}, {until}, -{ENDLESS})::{_SPAN}" for until in (ENDLESS, "end"))
+    head = f"(reach + 1 - {MAX_FRAME_BYTES}, {ENDLESS}, end + {MAX_FRAME_BYTES})::{_SPAN}"
+    spans = f"""CASE WHEN (reach - end > {MAX_FRAME_BYTES}) IS NOT TRUE THEN array({whole})
+        WHEN high > reach THEN array({repair}, {head}) ELSE array({repair}) END"""
+    return keys.join(repaired, "stream_id", "left").selectExpr(
+        "* EXCEPT (carry, end)", f"inline({spans})"
+    )
 
 
 class Recut:
-    """The ``changes`` to ``FRAMES`` for streams of a ``Load`` that ``continue_cuts`` left out.
+    """The ``changes`` to ``FRAMES`` for the streams of a load that ``continue_cuts`` left out.
 
     In ``keys``, each stream's ``low`` is moved back to where its frames may have changed.
     """
 
-    def __init__(self, commit: Commit, keys: DataFrame, arrived: DataFrame) -> None:
-        self._commit, self._chunks = commit, arrived
-        self.keys = materialize(keys.withColumn("low", F.col("low") - MAX_FRAME_BYTES))
-        self._since = rewind(self.keys, f"low - {MAX_FRAME_BYTES}")
-        is_far_from_end = f"reach - high > {2 * MAX_FRAME_BYTES}"
-        self._spans = self.keys.selectExpr(
-            "stream_id",
-            "low AS start",
-            f"if({is_far_from_end}, high + {MAX_FRAME_BYTES}, {ENDLESS}) AS until",
-            "greatest(reach, high) + 1 AS stream_end",
+    def __init__(self, load: Load, keys: DataFrame) -> None:
+        keys = materialize(keys)
+        self._load, self._chunks = load, load.rows
+        self.keys = keys.withColumn("low", F.col("low") - MAX_FRAME_BYTES)
+        self._spans, (has_history, ends_early) = materialize_and_observe(
+            _spans_to_cut(keys, load.rows), "any(reach >= start)", f"any(until < {ENDLESS})"
         )
-        self.changes = added(self._cut()) if self._since is None else self._corrections()
+        if not has_history:
+            self._new = self._cut()
+            self.changes = added(self._new)
+            return
+        self._cut_again()
+        if ends_early and not (astray := self._astray()).isEmpty():
+            rejoined = self._spans.join(astray, "stream_id", "left_anti")
+            self._spans = materialize(rejoined.union(astray.withColumn("until", F.lit(ENDLESS))))
+            self._cut_again()
+        self.changes = differences(self._within(self._old), self._new, FRAME_KEY)
+
+    def _within(self, frames: DataFrame) -> DataFrame:
+        placed = frames.join(self._spans.select("stream_id", "start", "until"), "stream_id")
+        return placed.where("start <= seq AND seq < until").select(frames.columns)
 
     def _cut(self) -> DataFrame:
         chunks = self._chunks.join(self._spans, "stream_id").where(
-            f"byte_offset < until + {MAX_FRAME_BYTES}"
+            f"first_offset <= byte_offset AND byte_offset < until + {MAX_FRAME_BYTES}"
         )
         pieces = split_frames(chunks.withColumnRenamed("start", "skip_below")).where("intact")
         typed = pieces.select(*FRAME_KEY, "frame", header.frame_type().alias("destination"))
-        return within(typed, self._spans)
-
-    def _corrections(self) -> DataFrame:
-        store = self._commit.store
-        old = FRAMES.current(store, self._since)
-        self._chunks = self._chunks.union(store.read_since(CHUNKS, self._since).drop("commit"))
-        self._spans = materialize(_entered(self._spans, old, "start"))
-        new = materialize(self._cut())
+        return materialize(self._within(typed))
+
+    def _cut_again(self) -> None:
+        """Cut the spans' stored and new bytes, from where the stored cut enters each."""
+        load, spans = self._load, self._spans
+        self._old = load.stored(FRAMES, spans, f"start - {MAX_FRAME_BYTES}", "until")
+        stored = load.stored(CHUNKS, spans, "start - longest", f"until + {MAX_FRAME_BYTES}")
+        self._chunks = load.rows.unionByName(stored)
+        self._spans = materialize(_entered(spans, self._old, "start"))
+        self._new = self._cut()
+
+    def _astray(self) -> DataFrame:
+        """The spans that the new cut leaves at another place than the stored one does."""
         bounded = self._spans.where(f"until < {ENDLESS}")
-        astray = _entered(bounded, old, "until").subtract(_entered(bounded, new, "until"))
-        if not (bounded.isEmpty() or astray.isEmpty()):
-            rejoined = self._spans.join(astray, "stream_id", "left_anti")
-            self._spans = materialize(rejoined.union(astray.withColumn("until", F.lit(ENDLESS))))
-            new = self._cut()
-        return FRAMES.differences(within(old, self._spans), new)
-
-    def tails(self, written: DataFrame) -> DataFrame:
-        """Each stream's ``tail_offset`` and ``tail``, once the changes have been ``written``."""
-        frames = written.withColumn("commit", F.lit(self._commit.number).cast("long"))
-        if self._since is not None:
-            frames = frames.unionByName(self._commit.store.read_since(FRAMES.name, self._since))
-        at_end = self._spans.where(f"until = {ENDLESS}").withColumn(
-            "start", F.expr(f"greatest(start, stream_end - {MAX_FRAME_BYTES})")
-        )
-        at_end = materialize(_entered(at_end, FRAMES.standing(frames), "start"))
+        return _entered(bounded, self._old, "until").subtract(_entered(bounded, self._new, "until"))
+
+    def tails(self) -> DataFrame:
+        """Each stream's ``tail_offset`` and ``tail`` after the changes."""
+        last_bytes = F.expr(f"greatest(start, greatest(reach, high) + 1 - {MAX_FRAME_BYTES})")
+        at_end = self._spans.where(f"until = {ENDLESS}").withColumn("start", last_bytes)
+        at_end = _entered(at_end, self._new, "start")
         carries = at_end.selectExpr("stream_id", f"(start, X'', NULL)::{CARRY} AS carry")
         last_chunks = self._chunks.join(at_end, "stream_id").where("last_byte >= start")
         last_chunks = last_chunks.select("stream_id", "byte_offset", "payload").distinct()

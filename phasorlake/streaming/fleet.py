@@ -9,7 +9,8 @@ from phasorlake.functions import config, header
 from phasorlake.operators.splitting import split_frames
 from phasorlake.plans.series import Series, with_sum_before
 from phasorlake.sources.client import Client
-from phasorlake.sources.endpoints import Collector, read_landed
+from phasorlake.sources.endpoints import Collector
+from phasorlake.sources.landing import read_landed
 from phasorlake.sources.store import Store
 from phasorlake.streaming.chunks import decode_stream, to_frequency
 from phasorlake.streaming.frames import TO_RECORDS
@@ -39,7 +40,7 @@ def live_fleet_ingest(
     with Collector(endpoints, landing, client, **collector_options) as collector:
         chunks = collector.chunks()
         collector.wait(decode_stream(chunks, decoding, output, checkpoint, EVERY_SECOND, sink))
-    return with_endpoint(decoding.results.current(Store(spark, output)), landing)
+    return with_endpoint(decoding.results.read(Store(spark, output)), landing)
 
 
 def _attempts(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs over frames that a collector has already cut."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,21 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phasorlake.functions import clock
-from phasorlake.jobs.progress import Load
-from phasorlake.jobs.rebinding import Decoding, decode_load
+from phasorlake.jobs.progress import History, Load
+from phasorlake.jobs.rebinding import HISTORY_SEQ_BITS, Decoding, decode_load
 from phasorlake.operators.binding import DAMAGED, records_of
 from phasorlake.operators.frames import with_destination
 from phasorlake.operators.records import keyed_records
 from phasorlake.schemas import FRAME_KEY
-from phasorlake.sources.changelog import Changelog
 from phasorlake.sources.store import Commit, Store
 from phasorlake.streaming.runner import EVERY_SECOND, Sink, Trigger, start_commits
+from phasorlake.streaming.windows import Windowed
 
-RECORDS = Changelog("records", tuple(FRAME_KEY))
+RECORDS = History("records")
 TO_RECORDS = Decoding(RECORDS, lambda bound: keyed_records(records_of(bound)), lists_configs=True)
 ROUTED = "routed"
+THROUGHPUT = Windowed("throughput", ("window_start",), "window_start", "arrivals", (*FRAME_KEY,))
 
-_SEEN = "seen"
+_SEEN = History("seen")
 
 
 def record_stream(
@@ -40,6 +42,16 @@ def record_stream(
     return start_commits(frames, apply, output, checkpoint, trigger, sink)
 
 
+def _counts_per_second(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("window_start").agg(
+        F.count("*").alias("frame_count"),
+        F.count_if(F.col("destination") == "Data").alias("data_frames"),
+        F.count_if(F.col("destination").isin(*DAMAGED)).alias("damaged_frames"),
+        F.count_distinct("stream_id").alias("stream_count"),
+        F.sum("size").alias("byte_count"),
+    )
+
+
 def frame_counts_stream(
     frames: DataFrame,
     output: str,
@@ -49,39 +61,30 @@ def frame_counts_stream(
 ) -> StreamingQuery:
     """Monitor the collector's throughput; ``throughput`` reads the counts at any time.
 
-    Each batch publishes what it adds to every second and stream. Such counts just add up, so a
-    second shows at once and never has to be closed.
+    A second shows with its first frame, and its row is replaced whenever a batch adds to it, so it
+    never has to be closed.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        load = Load(commit, batch, *FRAME_KEY)
         described = with_destination(batch).select(
             *FRAME_KEY,
             "destination",
             clock.period_start("received_at", clock.SECOND).alias("window_start"),
             F.expr("coalesce(length(frame), 0) AS size"),
         )
-        fresh = commit.append(_SEEN, load.unseen(_SEEN, described.distinct(), FRAME_KEY))
-        load.remember()
-        counts = fresh.groupBy("window_start", "stream_id").agg(
-            F.count("*").alias("frame_count"),
-            F.count_if(F.col("destination") == "Data").alias("data_frames"),
-            F.count_if(F.col("destination").isin(*DAMAGED)).alias("damaged_frames"),
-            F.sum("size").alias("byte_count"),
-        )
-        return commit.append("counts", counts)
+        return THROUGHPUT.update(commit, described.distinct(), _counts_per_second)
 
     return start_commits(frames, apply, output, checkpoint, trigger, sink)
 
 
-def throughput(store: Store) -> DataFrame:
-    """The frames, streams and bytes that arrived in each second, from ``frame_counts_stream``."""
-    counts = store.read("counts")
-    return counts.groupBy("window_start").agg(
-        *(F.sum(name).alias(name) for name in ("frame_count", "data_frames", "damaged_frames")),
-        F.count_distinct("stream_id").alias("stream_count"),
-        F.sum("byte_count").alias("byte_count"),
-    )
+def throughput(
+    store: Store, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """The frames, streams and bytes that arrived in each second, from ``frame_counts_stream``.
+
+    With a period, only the folders of its hours are opened.
+    """
+    return THROUGHPUT.read(store, since, until)
 
 
 def route_frames_stream(
@@ -90,16 +93,18 @@ def route_frames_stream(
     """Sort every frame, unchanged and exactly once, into a folder of Parquet files.
 
     An intact frame goes to ``routed/zone=intact/destination=<type>``, and any other row to
-    ``routed/zone=quarantine/destination=<reason>``.
+    ``routed/zone=quarantine/destination=<reason>``, and there into its ``received_date``.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        load = Load(commit, batch, *FRAME_KEY)
-        fresh = with_destination(load.unseen(_SEEN, batch.dropDuplicates(FRAME_KEY), FRAME_KEY))
-        zone = F.when(F.col("destination").isin(*DAMAGED), "quarantine").otherwise("intact")
-        routed = commit.append(ROUTED, fresh.withColumn("zone", zone), ["zone", "destination"])
+        load = Load(commit, batch, _SEEN, HISTORY_SEQ_BITS)
         load.remember()
-        commit.append(_SEEN, routed.select(FRAME_KEY))
+        zone = F.when(F.col("destination").isin(*DAMAGED), "quarantine").otherwise("intact")
+        fresh = with_destination(load.rows.dropDuplicates(FRAME_KEY)).withColumns(
+            {"zone": zone, "received_date": clock.utc_date("received_at")}
+        )
+        routed = commit.append(ROUTED, fresh, ["zone", "destination", "received_date"])
+        load.append(_SEEN, routed.select(FRAME_KEY))
         return routed
 
     return start_commits(frames, apply, output, checkpoint, trigger)
@@ -107,7 +112,7 @@ def route_frames_stream(
 
 def routed_frames(spark: SparkSession, output: str) -> DataFrame:
     """The frames that ``route_frames_stream`` has committed."""
-    return Store(spark, output).read(ROUTED)
+    return Store(spark, output).read(ROUTED).drop("received_date")
 
 
 def routing_summary(routed: DataFrame) -> DataFrame:

@@ -9,19 +9,25 @@ from phasorlake.analytics.lines import angle_alarms_of
 from phasorlake.analytics.quality import SPELL_GAP_US, merge_spells, spells_of
 from phasorlake.analytics.readings import is_sample, once, voltage_angles
 from phasorlake.functions import clock, status
-from phasorlake.jobs.progress import IS_LATE, Load, rewind
+from phasorlake.jobs.progress import IS_LATE, History, Load
 from phasorlake.schemas import READING_KEY
-from phasorlake.sources.changelog import Changelog, added
+from phasorlake.sources.changes import added, differences
 from phasorlake.sources.scratch import materialize
 from phasorlake.sources.store import Commit
 from phasorlake.streaming.runner import EVERY_SECOND, Sink, Trigger, start_commits
+from phasorlake.streaming.windows import Windowed
 
-FREQUENCY_ALARMS = Changelog("frequency_alarms", tuple(READING_KEY))
-ANGLE_ALARMS = Changelog("angle_alarms", ("line_id", "second_start"))
-SPELLS = Changelog("spells", ("pmu_id", "start_time"))
+FREQUENCY_ALARMS = History("frequency_alarms", *READING_KEY, is_timed=True)
+ANGLE_ALARMS = Windowed(
+    "angle_alarms", ("line_id", "second_start"), "second_start", "angles", (*READING_KEY,)
+)
+SPELLS = History("spells", "pmu_id", "end_time", is_timed=True)
 LATEST_STATE = "latest_state"
+# A block of a history holds about 19 hours.
+HISTORY_TIME_BITS = 36
 
-_SIGNALS, _ANGLES, _INSTANTS = "signals", "angles", "instants"
+_SIGNALS = History("signals", *READING_KEY, is_timed=True)
+_INSTANTS = History("instants", *READING_KEY, is_timed=True)
 _TIME = "unix_micros(event_time)"
 # In this order of fields, a PMU's greatest spell is the newest version of its last one.
 _SPELL = {
@@ -42,12 +48,12 @@ def _alarms_from(signals: DataFrame, starts: DataFrame) -> DataFrame:
     return alarms.where("freq_hz IS NOT NULL")
 
 
-def _replayed_alarms(load: Load, signals: DataFrame, since: int) -> DataFrame:
+def _replayed_alarms(load: Load) -> DataFrame:
     """Replay late PMUs up to the first stored signal behind their new ones, and compare."""
-    late = load.keys.where(IS_LATE).select("pmu_id", "low", "high")
-    history = load.store.read_since(_SIGNALS, since), FREQUENCY_ALARMS.current(load.store, since)
-    stored, alarms = (rows.join(late, "pmu_id").where(f"{_TIME} >= low") for rows in history)
-    ends = stored.where(f"{_TIME} > high").groupBy("pmu_id").agg(F.min("event_time").alias("end"))
+    late = load.keys.where(IS_LATE)
+    stored, alarms = (load.stored(history, late, "low") for history in (_SIGNALS, FREQUENCY_ALARMS))
+    behind = stored.join(late.select("pmu_id", "high"), "pmu_id").where(f"{_TIME} > high")
+    ends = behind.groupBy("pmu_id").agg(F.min("event_time").alias("end"))
     # The state before a stretch is the one that the next alarm leaves, or else the present one.
     left = alarms.groupBy("pmu_id").agg(F.min_by("old_state", "event_time").alias("left"))
     stretches = materialize(
@@ -59,8 +65,8 @@ def _replayed_alarms(load: Load, signals: DataFrame, since: int) -> DataFrame:
         rows.join(stretches.drop("low"), "pmu_id").where("end IS NULL OR event_time <= end")
         for rows in (stored, alarms)
     )
-    replay = signals.union(stored.select(signals.columns)).distinct()
-    return FREQUENCY_ALARMS.differences(alarms, _alarms_from(replay, stretches))
+    replay = load.rows.union(stored.select(load.rows.columns))
+    return differences(alarms, _alarms_from(replay, stretches), READING_KEY)
 
 
 def frequency_alarm_stream(
@@ -74,20 +80,20 @@ def frequency_alarm_stream(
     """Raise and clear frequency alarms as readings come; read them from ``FREQUENCY_ALARMS``.
 
     Each batch hands every PMU's state on to the next. A late reading replays its PMU up to the
-    stored reading behind it, and alarms that it overturns are retracted.
+    stored reading behind it, and alarms that it overturns are withdrawn.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        signals = commit.append(_SIGNALS, alarm_signals(batch, sites))
-        load = Load(commit, signals, "pmu_id", _TIME, carry_type="string")
-        last = signals.groupBy("pmu_id").agg(F.max_by("new_state", "event_time").alias("last"))
+        signals = materialize(alarm_signals(batch, sites))
+        load = Load(commit, signals, _SIGNALS, HISTORY_TIME_BITS, carry_type="string")
+        commit.meanwhile(load.append, _SIGNALS, load.rows)
+        last = load.rows.groupBy("pmu_id").agg(F.max_by("new_state", "event_time").alias("last"))
         states = "pmu_id", "if(high < reach, carry, last) AS carry"
         load.remember(load.keys.join(last, "pmu_id").selectExpr(*states))
-        if (since := load.since) is None:
-            changes = added(_alarms_from(signals, load.keys.withColumnRenamed("carry", "state")))
-        else:
-            changes = _replayed_alarms(load, signals, since)
-        return commit.append(FREQUENCY_ALARMS.name, changes)
+        if load.is_late:
+            return load.correct(FREQUENCY_ALARMS, _replayed_alarms(load))
+        alarms = _alarms_from(load.rows, load.keys.withColumnRenamed("carry", "state"))
+        return added(load.append(FREQUENCY_ALARMS, alarms))
 
     return start_commits(readings, apply, output, checkpoint, trigger, sink)
 
@@ -107,24 +113,12 @@ def angle_alarm_stream(
     anew.
     """
 
+    def alarms(angles: DataFrame) -> DataFrame:
+        return angle_alarms_of(angles.drop("second_start"), lines)
+
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        periods = {
-            "second_start": clock.period_start("event_time", clock.SECOND),
-            "hour": clock.period_number("event_time", clock.HOUR),
-        }
-        angles = commit.append(_ANGLES, voltage_angles(batch).withColumns(periods))
-        load = Load(commit, angles, "hour", "unix_micros(second_start)")
-        load.remember()
-        measured = [*READING_KEY, "angle_rad"]
-        if (since := load.since) is None:
-            changes = added(angle_alarms_of(angles.select(measured), lines))
-        else:
-            seconds = materialize(angles.select("second_start").distinct())
-            stored = load.store.read_since(_ANGLES, since).join(seconds, "second_start")
-            angles = angles.select(measured).union(stored.select(measured)).distinct()
-            old = ANGLE_ALARMS.current(load.store, since).join(seconds, "second_start")
-            changes = ANGLE_ALARMS.differences(old, angle_alarms_of(angles, lines))
-        return commit.append(ANGLE_ALARMS.name, changes)
+        second = clock.period_start("event_time", clock.SECOND).alias("second_start")
+        return ANGLE_ALARMS.update(commit, voltage_angles(batch, second), alarms)
 
     return start_commits(readings, apply, output, checkpoint, trigger, sink)
 
@@ -164,11 +158,10 @@ def latest_state_stream(
 
 def _merged_with_stored(load: Load, fresh: DataFrame) -> DataFrame:
     """The changes to ``SPELLS`` from the spells of a load in which some readings are late."""
-    since = rewind(load.keys, f"low - {SPELL_GAP_US}")
-    distance = "greatest(low - unix_micros(end_time), unix_micros(start_time) - high)"
-    stored = SPELLS.current(load.store, since).join(load.keys, "pmu_id")
-    near = materialize(stored.where(f"{distance} <= {SPELL_GAP_US}").select(fresh.columns))
-    return SPELLS.differences(near, merge_spells(near.union(materialize(fresh))))
+    stored = load.stored(SPELLS, load.keys, f"low - {SPELL_GAP_US}").join(load.keys, "pmu_id")
+    near = stored.where(f"unix_micros(start_time) - high <= {SPELL_GAP_US}").select(fresh.columns)
+    near = materialize(near)
+    return differences(near, merge_spells(near.union(materialize(fresh))), SPELLS.identity)
 
 
 def reporting_spells_stream(
@@ -181,23 +174,22 @@ def reporting_spells_stream(
     """Track when each PMU reports and when it drops out; read the spells from ``SPELLS``.
 
     Each batch hands every PMU's last spell on to the next, so an open spell shows at once and grows
-    without anything stored being read. A late reading is merged with the stored spells that it
+    without any stored reading being read. A late reading is merged with the stored spells that it
     touches, and can join two.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> DataFrame:
-        load = Load(commit, batch, "pmu_id", _TIME, carry_type=_SPELL_TYPE)
-        instants = once(batch, status.is_trusted().alias("trusted"))
+        instants = materialize(once(batch, status.is_trusted().alias("trusted")))
+        load = Load(commit, instants, _INSTANTS, HISTORY_TIME_BITS, carry_type=_SPELL_TYPE)
+        commit.meanwhile(load.append, _INSTANTS, load.rows)
         last = load.keys.where("carry IS NOT NULL").select("pmu_id", "low", "carry.*")
-        if load.since is None:
-            commit.meanwhile(commit.append, _INSTANTS, instants)
+        if load.is_late:
+            changes = _merged_with_stored(load, spells_of(load.rows))
+        else:
             begun = last.where(f"low - unix_micros(end_time) <= {SPELL_GAP_US}").drop("low")
             outgrown = begun.withColumn("retracted", F.lit(True))
-            changes = added(spells_of(instants, begun=begun)).unionByName(outgrown)
-        else:
-            unseen = commit.append(_INSTANTS, load.unseen(_INSTANTS, instants, READING_KEY))
-            changes = _merged_with_stored(load, spells_of(unseen))
-        changes = commit.append(SPELLS.name, changes)
+            changes = added(spells_of(load.rows, begun=begun)).unionByName(outgrown)
+        changes = load.correct(SPELLS, changes)
         spells = changes.drop("retracted").unionByName(last.drop("low"))
         load.remember(spells.groupBy("pmu_id").agg(F.max(F.struct(*_SPELL)).alias("carry")))
         return changes

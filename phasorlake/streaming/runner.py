@@ -1,11 +1,13 @@
 """Running a stream into a store, one commit per micro-batch."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from phasorlake.jobs.upkeep import merge_small_files
 from phasorlake.sources.files import Folder
 from phasorlake.sources.scratch import scratch_folder
 from phasorlake.sources.store import Commit, WritableStore
@@ -19,6 +21,9 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 # row with ``retracted`` set withdraws one of an earlier batch that late input has overturned.
 Sink = Callable[[DataFrame, int], None]
 
+# After so many batches, the partitions that have gathered half as many small files are merged.
+MERGE_EVERY = 32
+
 
 def start_commits(
     stream: DataFrame,
@@ -39,6 +44,8 @@ def start_commits(
     if store.notes.get("checkpoint", checkpoint) != checkpoint:
         raise ValueError(f"{output} was written with the checkpoint {store.notes['checkpoint']}")
 
+    grown: dict[str, set[str]] = defaultdict(set)
+
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         last_committed = store.notes.get("batch_id", -1)
         if batch_id < last_committed:
@@ -51,6 +58,11 @@ def start_commits(
             rows = apply(commit, batch)
             if sink:
                 sink(rows, batch_id)
+        for table, partitions in commit.grown.items():
+            grown[table].update(partitions)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            merge_small_files(store, grown, MERGE_EVERY // 2)
+            grown.clear()
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(commit_batch).start()

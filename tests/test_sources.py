@@ -228,7 +228,7 @@ def test_a_fleet_beyond_the_cores_is_heard_without_gaps(spark, live, tmp_path):
     ]
     assert_same_rows(found.select("endpoint_id", "seq", "freq_hz"), expected)
     assert listed == [("NORTH",)] * 60
-    assert list((tmp_path / "landing" / "retired").rglob("*.parquet"))
+    assert not list((tmp_path / "checkpoint").glob("sources/*/*"))
     assert "configurations" in Store(spark, str(tmp_path / "output"))
     assert endpoint_outages(fleet.collected_sessions(spark, landing)).isEmpty()
 

@@ -5,14 +5,15 @@ from unittest import mock
 
 import pytest
 
-from phasorlake.jobs import progress
-from phasorlake.sources.changelog import Changelog, added
+from phasorlake.jobs.progress import PROGRESS, History, Load
+from phasorlake.jobs.upkeep import merge_small_files
+from phasorlake.sources.changes import added, apply_changes, differences
 from phasorlake.sources.files import Folder
 from phasorlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from phasorlake.sources.store import Store, WritableStore, publish
 from tests.support import assert_same_rows, rows_of
 
-LOG = Changelog("log", ("key", "place"))
+LOG = History("log", "key", "place")
 
 
 def values(spark, names, *rows):
@@ -86,33 +87,63 @@ def test_csv_keeps_any_text(spark, tmp_path):
     assert_same_rows(publish(table, str(tmp_path), "texts", file_format="csv"), rows)
 
 
-def test_a_revision_records_only_differences(spark, tmp_path):
-    old = values(spark, "key, place, v", ("a", 2, 0), ("a", 3, 0), ("a", 4, 0))
-    new = values(spark, "key, place, v", ("a", 2, 0), ("a", 3, 1), ("a", 5, 0))
-    changes, store = LOG.differences(old, new), WritableStore(spark, str(tmp_path))
+def correct(store, changes):
+    with store.commit() as commit:
+        apply_changes(commit, LOG.name, changes, LOG.identity, ["key"])
+
+
+def test_corrections_rewrite_only_the_partitions_that_lose_a_row(spark, tmp_path):
+    old = values(spark, "place, v, key", (2, 0, "a"), (3, 0, "a"), (4, 0, "b"), (5, 0, "c"))
+    new = values(spark, "place, v, key", (2, 0, "a"), (3, 1, "a"), (5, 0, "c"), (6, 0, "c"))
+    changes, store = differences(old, new, LOG.identity), WritableStore(spark, str(tmp_path))
     assert_same_rows(
-        changes, [("a", 3, 0, True), ("a", 3, 1, False), ("a", 4, 0, True), ("a", 5, 0, False)]
+        changes, [(3, 0, "a", True), (3, 1, "a", False), (4, 0, "b", True), (6, 0, "c", False)]
     )
-    for rows in (added(old), changes):
-        with store.commit() as commit:
-            commit.append(LOG.name, rows)
-    assert_same_rows(LOG.current(store), new)
+    correct(store, added(old))
+    files = set(tmp_path.glob("log/*/*.parquet"))
+    correct(store, changes)
+    assert_same_rows(spark.read.parquet(store.folder(LOG.name)), new)
+    assert [file.parent.name for file in files if file.exists()] == ["key=c"]
+    assert store.root.names(LOG.name) == ["key=a", "key=c"] and not store.root.has("_replaced")
+
+
+@pytest.mark.parametrize("moves_made", range(3))
+def test_a_correction_that_stopped_halfway_is_finished(spark, tmp_path, monkeypatch, moves_made):
+    old = values(spark, "place, key", (1, "a"), (2, "b"))
+    new = values(spark, "place, key", (3, "a"), (2, "b"), (4, "b"))
+    correct(WritableStore(spark, str(tmp_path)), added(old))
+    moves = iter([Folder.move] * moves_made)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "move", lambda *names: next(moves, None)(*names))
+        correct(WritableStore(spark, str(tmp_path)), differences(old, new, LOG.identity))
+    assert_same_rows(spark.read.parquet(WritableStore(spark, str(tmp_path)).folder(LOG.name)), new)
+    assert list(tmp_path.glob("_replaced/*/log/key=a/*.parquet"))
 
 
-def test_what_a_long_run_keeps_stays_small(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(progress, "_RECENT_COMMITS", 16)
+def test_what_a_long_run_keeps_stays_small(spark, tmp_path):
+    def load_of(commit, *rows):
+        rows = values(spark, "key, place", *rows).selectExpr("*", "now() AS received_at")
+        return Load(commit, rows, LOG, block_bits=3)
+
     store = WritableStore(spark, str(tmp_path))
-    for number in range(24):
-        rows = [("busy", number), *[("idle", 0)] * (number == 2)]
+    for number in range(10):
         with store.commit() as commit:
-            progress.Load(commit, values(spark, "key, place", *rows), "key", "place").remember()
-    (remembered,) = store.read("recent_progress").collect()
-    assert len(remembered.checkpoints) <= 10
+            load = load_of(commit, ("busy", 800 + number), *[("idle", 0)] * (number == 2))
+            load.remember()
+            load.append(LOG, load.rows.drop("received_at"))
+    assert_same_rows(store.read(PROGRESS).select("key", "reach"), [("busy", 809), ("idle", 0)])
     assert len(list(tmp_path.glob("_commits/0*"))) == 8
+
+    folders = [str(path.relative_to(tmp_path / "log")) for path in tmp_path.glob("log/*/block=*")]
+    merge_small_files(store, {LOG.name: folders})
+    assert len(list(tmp_path.glob("log/*/block=[01]/*.parquet"))) == len(folders)
+    assert LOG.read(store).count() == 11
     assert not [*tmp_path.glob("_staged/*"), *tmp_path.glob("_replaced/*")]
 
     with store.commit() as commit:
-        late = values(spark, "key, place", ("busy", 21), ("idle", 0), ("new", 0))
-        keys = progress.Load(commit, late, "key", "place").keys
-        found = [progress.rewind(keys.where(f"key = '{key}'")) for key, _ in rows_of(late)]
-    assert found == [21, 2, None]
+        repeats = load_of(commit, ("busy", 801), ("busy", 810), ("idle", 0), ("new", 0))
+        assert not repeats.is_late
+        assert sorted(rows_of(repeats.rows.drop("received_at"))) == [("busy", 810), ("new", 0)]
+        late = load_of(commit, ("busy", 799))
+        assert late.is_late
+        assert_same_rows(late.stored(LOG, late.keys, "807", "809"), [("busy", 807), ("busy", 808)])

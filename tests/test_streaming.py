@@ -3,14 +3,19 @@
 import hashlib
 import random
 from collections import Counter
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from phasorlake.functions.clock import HOUR, SECOND
+from phasorlake.jobs.progress import PARTITIONS, PROGRESS
 from phasorlake.queries import streams as queries
 from phasorlake.sources.store import Store
 from phasorlake.sources.tables import load, stream_table
-from phasorlake.streaming import chunks, cutting, frames, readings
+from phasorlake.streaming import chunks, cutting, frames, readings, runner
 from phasorlake.streaming.runner import UNTIL_CAUGHT_UP
 from tests import builders
 from tests.builders import Pmu, config_frame, data_frame, frame
@@ -43,6 +48,23 @@ class Feed:
         self.deliver(rows[::3], rows[1::3])
         return self.deliver(rows[2::3])
 
+    def plain(self, table):
+        """A table as any Parquet reader finds it."""
+        return self.spark.read.parquet(f"{self.output}/{table.name}").drop(*PARTITIONS, "hour")
+
+    @contextmanager
+    def readable_only(self, *patterns):
+        """Spoil on purpose, for a while, all stored files but the progress and the given ones."""
+        root = Path(self.output)
+        spared = {file for each in (PROGRESS, *patterns) for file in root.glob(f"{each}/*.parquet")}
+        contents = {file: file.read_bytes() for file in set(root.rglob("*.parquet")) - spared}
+        assert contents
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+        for file, content in contents.items():
+            file.write_bytes(content)
+
 
 def stated_on_odd_rows(query, *tables):
     return stated_on(query, **{table: odd_rows(table) for table in tables})
@@ -75,12 +97,13 @@ def test_frames_are_handed_on_with_their_configuration(spark, data_dir):
 @pytest.mark.parametrize("task_bytes", [cutting.TASK_BYTES, 2000])
 def test_chunks_in_any_order(spark, tmp_path, monkeypatch, task_bytes):
     monkeypatch.setattr(cutting, "TASK_BYTES", task_bytes)
-    store = Feed(spark, tmp_path, "chunks", chunks.frequency_stream).deliver_shuffled()
+    feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
+    feed.deliver_shuffled()
     expected = stated_on("frequency_series", frames=frames_cut_from(odd_rows("chunks")))
-    assert_same_rows(chunks.FREQUENCY.current(store), expected)
+    assert_same_rows(feed.plain(chunks.FREQUENCY), expected)
 
 
-def test_batches_in_order_never_read_what_is_stored(spark, tmp_path, monkeypatch):
+def test_batches_in_order_read_no_history_and_repeats_repair_nothing(spark, tmp_path, monkeypatch):
     pmu, rng = Pmu(format=0), random.Random(3)
     data = b"".join(
         config_frame(Pmu(format=0, nominal_hz=rng.choice([50, 60])))
@@ -90,13 +113,53 @@ def test_batches_in_order_never_read_what_is_stored(spark, tmp_path, monkeypatch
     )
     sent = [("s", *piece, 0) for piece in builders.cut_up(data, [700, 901], rng)]
     sent.append(("s", 1 << 33, data[-100:], 0))
-    with monkeypatch.context() as patch:
-        patch.delattr(Store, "read_since")
-        feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
-        for row in sent:
-            store = feed.deliver([row])
+    monkeypatch.delattr(chunks, "Recut")
+    feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
+    feed.deliver(sent[:1])
+    for row in sent[1:-1]:
+        with feed.readable_only():
+            feed.deliver([row])
+    with feed.readable_only("chunks/*/block=0"):
+        store = feed.deliver([sent[1], sent[-1]], sent[:1])
     expected = stated_on("frequency_series", frames=frames_cut_from(sent))
-    assert_same_rows(chunks.FREQUENCY.current(store), expected)
+    assert_same_rows(chunks.FREQUENCY.read(store), expected)
+
+
+def test_late_bytes_open_only_their_own_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "HISTORY_BYTE_BITS", 18)
+    fifty, sixty = (Pmu(format=0, analogs=500, nominal_hz=hz) for hz in (50, 60))
+    run = data_frame(fifty.measure(freq=5)) * 4
+    head = config_frame(fifty) + run + config_frame(sixty) + run + config_frame(fifty)
+    hole = len(config_frame(fifty) + run) + 50
+    pieces = [(0, head[:hole]), (hole, head[hole : hole + 9]), (hole + 9, head[hole + 9 :])]
+    pieces += builders.cut_up(run * 370, [30_000], random.Random(1), len(head))
+    sent = [(stream, *piece, 0) for piece in pieces for stream in "abcd"]
+    held_back = [sent[4], sent[-4]]
+
+    feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
+    store = feed.deliver([row for row in sent if row not in held_back])
+    buckets = dict(rows_of(store.read(PROGRESS).select("stream_id", "bucket")))
+    assert len(set(buckets.values())) > 1
+    # The hole lies in the first block, and the stream goes on in the sixth.
+    with feed.readable_only(f"*/bucket={buckets['a']}/block=[05]"):
+        feed.deliver(held_back)
+    expected = [
+        (stream, seq, 60.005 if hole < seq < len(head) else 50.005)
+        for stream, seq, data, _ in frames_cut_from(sent)
+        if data[1] == builders.DATA
+    ]
+    assert_same_rows(feed.plain(chunks.FREQUENCY).drop("event_time"), expected)
+
+
+def test_a_stored_chunk_may_begin_many_blocks_before_late_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "HISTORY_BYTE_BITS", 16)
+    data = frame(builders.HEADER, bytes(984)) * 400
+    sent = [("s", 0, data[:390_500], 0), ("s", 390_600, data[390_600:], 0)]
+    late = [("s", 390_500, data[390_500:390_600], 0)]
+    feed = Feed(spark, tmp_path, "chunks", chunks.split_stream)
+    feed.deliver(sent)
+    feed.deliver(late)
+    assert_same_rows(feed.plain(chunks.FRAMES).select("seq"), [(1000 * n,) for n in range(400)])
 
 
 def test_a_repair_ends_where_the_cut_rejoins_and_goes_on_where_it_does_not(spark, tmp_path):
@@ -115,7 +178,7 @@ def test_a_repair_ends_where_the_cut_rejoins_and_goes_on_where_it_does_not(spark
     for rows in batches:
         store = feed.deliver(rows, sink=sink)
     expected = [row[:3] for row in frames_cut_from(row for rows in batches for row in rows)]
-    assert_same_rows(chunks.FRAMES.current(store).drop("destination"), expected)
+    assert_same_rows(chunks.FRAMES.read(store).drop("destination"), expected)
     assert changed[1, "plain"] == 1 and changed[1, "interlocked"] > 3000
 
 
@@ -161,24 +224,24 @@ def test_each_frequency_is_published_once_and_only_late_bytes_retract(spark, tmp
 
 
 def test_records_and_configuration_listings(spark, tmp_path):
-    store = Feed(spark, tmp_path, "frames", frames.record_stream).deliver_shuffled()
-    fields = frames.RECORDS.current(store).selectExpr("stream_id", "seq", "inline(fields)")
+    feed = Feed(spark, tmp_path, "frames", frames.record_stream)
+    store = feed.deliver_shuffled()
+    fields = feed.plain(frames.RECORDS).selectExpr("stream_id", "seq", "inline(fields)")
     assert_same_rows(fields, stated_on_odd_rows("record_stream", "frames"))
     assert_same_rows(store.read("configurations"), stated_on_odd_rows("config_report", "frames"))
 
 
-def test_loads_without_a_configuration_use_the_one_in_force(spark, tmp_path, monkeypatch):
+def test_loads_without_a_configuration_use_the_one_in_force(spark, tmp_path):
     narrow, wide = Pmu(format=0), Pmu()
     sent = [config_frame(narrow), *[data_frame(narrow.measure(freq=7))] * 4]
     sent += [config_frame(wide), *[data_frame(wide.measure())] * 4]
     rows = [("s", seq, data, 0) for seq, data in enumerate(sent)]
     feed = Feed(spark, tmp_path, "frames", frames.record_stream)
-    with monkeypatch.context() as patch:
-        patch.delattr(Store, "read_since")
-        feed.deliver([rows[0], rows[1], rows[5]])
+    feed.deliver([rows[0], rows[1], rows[5]])
+    with feed.readable_only():
         feed.deliver([rows[7], rows[7], ("unconfigured", *rows[8][1:])])
     store = feed.deliver(rows[1:])
-    fields = frames.RECORDS.current(store).selectExpr("stream_id", "seq", "inline(fields)")
+    fields = frames.RECORDS.read(store).selectExpr("stream_id", "seq", "inline(fields)")
     assert_same_rows(fields, stated_on("record_stream", frames=rows))
     assert_same_rows(store.read("configurations"), stated_on("config_report", frames=rows))
 
@@ -199,6 +262,20 @@ def test_counts_survive_a_stop_on_either_side_of_the_commit(spark, tmp_path):
         feed.run(checkpoint="another")
 
 
+def test_counts_are_updated_and_read_within_their_hour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", 4)
+    feed = Feed(spark, tmp_path, "frames", frames.frame_counts_stream)
+    feed.deliver([("a", hour, b"x", hour * HOUR) for hour in range(3)])
+    later = [("b", 0, b"yy", 2 * HOUR + 5), ("b", 1, None, 2 * HOUR + 9)]
+    with feed.readable_only("*/hour=1970-01-01T02"):
+        store = feed.deliver(later[:1], later, [("a", 3, b"z", 2 * HOUR + SECOND)])
+        period = (datetime(1970, 1, 1, 2, minute, tzinfo=UTC) for minute in (0, 1))
+        last_minute = rows_of(frames.throughput(store, *period))
+    assert_same_rows(last_minute, [(2 * HOUR, 3, 0, 3, 2, 3), (2 * HOUR + SECOND, 1, 0, 1, 1, 1)])
+    assert len(list(tmp_path.glob("output/arrivals/*/*.parquet"))) == 3
+    assert store.read("arrivals").count() == 6
+
+
 def test_routing_writes_each_frame_once_and_unchanged(spark, tmp_path):
     feed = Feed(spark, tmp_path, "frames", frames.route_frames_stream)
     feed.deliver_shuffled()
@@ -215,40 +292,40 @@ def test_late_readings_correct_frequency_alarms(spark, tmp_path):
     rows, rng = sorted(odd_rows("readings"), key=lambda row: row[1]), random.Random(6)
     late = [rows.pop(rng.randrange(len(rows) // 3, len(rows))) for _ in range(500)]
     feed.deliver(rows[:2_000])
-    store = feed.deliver(rows[2_000:])
-    assert store.read(readings.FREQUENCY_ALARMS.name).where("retracted").isEmpty()
-    alarms = readings.FREQUENCY_ALARMS.current(feed.deliver(late))
+    with feed.readable_only():
+        feed.deliver([row for row in rows[2_000:] if row not in rows[1_900:2_000]])
+    feed.deliver(late + rows[1_900:2_100])
+    alarms = feed.plain(readings.FREQUENCY_ALARMS)
     assert_same_rows(alarms, stated_on_odd_rows("frequency_alarm_stream", "readings", "pmu_sites"))
 
 
 def test_line_ends_are_paired_across_batches(spark, tmp_path):
-    store = Feed(
-        spark, tmp_path, "readings", readings.angle_alarm_stream, "grid_lines"
-    ).deliver_shuffled()
+    feed = Feed(spark, tmp_path, "readings", readings.angle_alarm_stream, "grid_lines")
+    feed.deliver_shuffled()
     expected = stated_on_odd_rows("angle_alarm_stream", "readings", "grid_lines")
-    assert_same_rows(readings.ANGLE_ALARMS.current(store), expected, tolerance=1e-9)
+    assert_same_rows(feed.plain(readings.ANGLE_ALARMS), expected, tolerance=1e-9)
 
 
 def test_late_readings_join_spells(spark, tmp_path):
-    store = Feed(spark, tmp_path, "readings", readings.reporting_spells_stream).deliver_shuffled()
+    feed = Feed(spark, tmp_path, "readings", readings.reporting_spells_stream)
+    feed.deliver_shuffled()
     assert_same_rows(
-        readings.SPELLS.current(store), stated_on_odd_rows("reporting_spells_stream", "readings")
+        feed.plain(readings.SPELLS), stated_on_odd_rows("reporting_spells_stream", "readings")
     )
 
 
-def test_a_spell_grows_without_reading_what_is_stored(spark, tmp_path, monkeypatch):
+def test_a_spell_grows_without_any_stored_reading(spark, tmp_path):
     def at(*times_us):
         return [(1, time_us, 0, 0, 50.0, None, None, None) for time_us in times_us]
 
     feed = Feed(spark, tmp_path, "readings", readings.reporting_spells_stream)
     feed.deliver(at(0, 400_000))
     feed.deliver(at(200_000))
-    with monkeypatch.context() as patch:
-        patch.delattr(Store, "read_since")
+    with feed.readable_only("spells/*/block=0"):
         feed.deliver(at(650_000, 650_000, 599_900_000))
         store = feed.deliver(at(600_000_000, 600_250_001))
     spells = [(0, 650_000, 4, 4), (599_900_000, 600_000_000, 2, 2), (600_250_001,) * 2 + (1, 1)]
-    assert_same_rows(readings.SPELLS.current(store), [(1, *spell) for spell in spells])
+    assert_same_rows(readings.SPELLS.read(store), [(1, *spell) for spell in spells])
 
 
 def test_latest_state_keeps_pmus_that_a_batch_lacks(spark, tmp_path):
