@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from phasorlake import schemas
-from phasorlake.jobs import archive, daily, measurements, snapshot, studies
+from phasorlake.jobs import archive, daily, measurements, retention, snapshot, studies
 from phasorlake.queries import all_queries
-from phasorlake.sources import captures, endpoints, tables
+from phasorlake.sources import captures, endpoints, landing, tables
 from phasorlake.sources.scratch import scratch_scope
 from phasorlake.sources.store import publish
 from phasorlake.streaming import chunks, fleet, frames, readings
@@ -43,6 +43,8 @@ JOBS = (
     snapshot.session_snapshot,
     daily.incremental_ingest,
     daily.device_catalog_upsert,
+    retention.store_frames,
+    retention.frame_retention,
     archive.archive_frames_merge,
     archive.backfill_merge,
     studies.write_config_history,
@@ -65,10 +67,10 @@ _TABLES = {
 }
 # The output table lists all fields, however many configurations a batch brings.
 _FIELDS_SHOWN = 500
-_CAPTURES = "captures:"
+_CAPTURES, _LANDING = "captures:", "landing:"
 _DEVICE = "tcp://"
 _INPUT_HELP = {
-    "chunks": f"Parquet chunks, or {_CAPTURES}FOLDER for a capture folder",
+    "chunks": f"Parquet chunks, {_CAPTURES}FOLDER for captures, or a collector's {_LANDING}FOLDER",
     "endpoints": f"Parquet endpoints, or {_DEVICE}HOST:PORT for a single device",
 }
 
@@ -81,6 +83,9 @@ def _read(spark: SparkSession, table: str, path: str, streaming: bool) -> DataFr
     if table == "chunks" and path.startswith(_CAPTURES):
         read = captures.stream_captures if streaming else captures.read_captures
         return read(spark, path.removeprefix(_CAPTURES))
+    if table == "chunks" and path.startswith(_LANDING):
+        read = landing.stream_landed if streaming else landing.read_landed
+        return read(spark, path.removeprefix(_LANDING))
     if table == "endpoints" and path.startswith(_DEVICE):
         host, _, port = path.removeprefix(_DEVICE).rpartition(":")
         return spark.createDataFrame([(host, host, int(port), None)], schemas.ENDPOINTS)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phasorlake.jobs import archive, daily, measurements, snapshot
-from phasorlake.schemas import READING_KEY
+from phasorlake.jobs import archive, daily, measurements, retention, snapshot
+from phasorlake.schemas import FRAME_KEY, READING_KEY
 from phasorlake.sources.scratch import scratch_folder
 from phasorlake.sources.tables import load, load_all
 
@@ -40,6 +40,16 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.incremental_ingest(frames, scratch_folder(spark, "decoded"), max_loads=2)
 
 
+def frame_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the frames into a store of their own, and give those that 48 hours of retention keep."""
+    frames, sessions = load_all(spark, data_dir, "frames", "device_sessions")
+    store = scratch_folder(spark, "frame_store")
+    retention.store_frames(frames, store, max_loads=1)
+    return retention.frame_retention(sessions, store).selectExpr(
+        *FRAME_KEY, "received_at", "received_date", "kept_as", "hex(frame) AS frame_hex"
+    )
+
+
 def archive_frames_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the readings in the stored frames to a copy of the archive, each measurement once."""
     tables = load_all(spark, data_dir, "readings", "frames", "device_sessions", "pmu_sites")

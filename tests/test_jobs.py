@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from phasorlake.functions.clock import DAY
-from phasorlake.jobs import archive, daily, measurements, snapshot
+from phasorlake.functions.clock import DAY, HOUR
+from phasorlake.jobs import archive, daily, measurements, retention, snapshot
+from phasorlake.jobs.progress import PARTITIONS
 from phasorlake.sources.files import Folder
 from phasorlake.sources.store import Store
 from phasorlake.sources.tables import load
@@ -137,7 +138,9 @@ def test_after_every_day_the_table_equals_a_fresh_decoding(spark, tmp_path, stop
         )
 
     store = Store(spark, str(tmp_path))
-    assert not store.read(daily.DECODED.name).where("retracted").isEmpty()
+    assert list(tmp_path.glob(f"_replaced/*/{daily.DECODED.name}"))
+    plain = spark.read.parquet(store.folder(daily.DECODED.name)).drop(*PARTITIONS)
+    assert_same_rows(plain, stated_on("incremental_ingest", frames=so_far))
     daily.incremental_ingest(*arguments)
     assert Store(spark, str(tmp_path)).number == store.number
 
@@ -226,3 +229,38 @@ def test_redundant_feeds_give_one_reading(spark, tmp_path):
         assert rows_of(store.read("set_aside").select("stream_id", "reason")) == [
             ("stray", "unknown_stream")
         ]
+
+
+def test_retention_keeps_what_remaining_and_future_frames_need(spark, tmp_path, stop_before_commit):
+    config, old, cutoff = config_frame(PMU), MIDNIGHT + HOUR, MIDNIGHT + 2 * DAY + HOUR
+    kept = [
+        ("open", 2, config, old, "in_force"),
+        ("open", 70_000, DATA, cutoff, "recent"),
+        ("open", 70_001, config, old, "latest"),
+        ("closed", 3, None, cutoff + 2 * DAY, "recent"),
+        ("closed", 4, damaged(DATA), cutoff + 2 * DAY, "recent"),
+        ("unknown", 0, config, old, "latest"),
+    ]
+    expired = [
+        ("open", 1, config, old),
+        ("open", 3, damaged(config), old),
+        ("open", 4, DATA, cutoff - 1),
+        ("closed", 0, config, old + DAY),
+    ]
+    closings = {"open": None, "closed": cutoff - 1}
+    sessions = [(name, "e", MIDNIGHT, closed_at, None) for name, closed_at in closings.items()]
+    arguments = dataframe(spark, "device_sessions", sessions), str(tmp_path)
+    rows = [row[:4] for row in kept] + expired
+    for arrived in (rows[::2], rows * 2):
+        stored = retention.store_frames(dataframe(spark, "frames", arrived), str(tmp_path), 1)
+    stop_before_commit(retention.frame_retention, *arguments)
+    assert stored.count() == len(rows)
+
+    retention.frame_retention(*arguments)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "frames")).drop("received_date"), kept)
+    files = set(tmp_path.glob("frames/*/*.parquet"))
+    assert len(files) == len(list(tmp_path.glob("frames/received_date=*"))) == 3
+    retention.frame_retention(*arguments)
+    assert files == set(tmp_path.glob("frames/*/*.parquet"))
+    shorter = retention.frame_retention(*arguments, retention_hours=1)
+    assert_same_rows(shorter.drop("received_date"), kept[2:])
