@@ -1,27 +1,22 @@
 """Restoring disguised words with a noisy-channel model.
 
 A writer who dodges a filter swaps letters for look-alikes, spaces them out or repeats them. The
-ways to undo that form a lattice, and Viterbi decoding finds the path that best combines the cost of
-the disguises with the probability of the result under a character language model. Most words have
-only one reading and are passed through. A second pass joins words that spaces have cut in pieces.
+ways to undo all three form one lattice over the whole text, with a column for each character.
+Viterbi decoding finds the path that best combines the cost of the disguises with the probability of
+the result under a character language model.
 """
 
 import math
 import re
+import sys
 import unicodedata
-from collections import Counter
-from collections.abc import Mapping
+from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from phasorlake.llm.fragments import CutFinder
-from phasorlake.llm.texts import Memo, distinct_values, flat_bytes, lists_by_owner, split_words
-
-ORDER = 5
+from phasorlake.llm.character_model import GAP, NOTHING, CharacterModel
+from phasorlake.llm.viterbi import ITSELF, Decoder, Lattice, Readings
 
 # Signs that stand in for letters, and the letters that each may mean.
 LOOK_ALIKES = {
@@ -31,191 +26,108 @@ LOOK_ALIKES = {
 # Cyrillic letters that look like Latin ones, and those Latin letters.
 _CYRILLIC_TWINS = dict(zip("аеорсухіѕјк", "aeopcyxisjk"))
 
-# What each edit costs, in nats.
-_SWAP, _REPEAT, _FILLER, _SIGN = 1.5, 3.5, 1.0, 3.0
+# What each edit costs, in nats: reading a look-alike as a letter, dropping a repetition, dropping a
+# filler, reading a sign as a gap, and reading a look-alike among letters as a gap.
+_SWAP, _REPEAT, _FILLER, _SIGN, _STRAY = 1.5, 3.5, 1.0, 3.0, 5.0
 # Outside spaced-out letters, about one space in a thousand is taken to cut a word.
 _CUT = 7.0
-# Paths that fall this far behind the best are dropped.
-_BEAM = 16.0
-_UNSEEN_CHARACTER = 1e-3
-_COUNT_POWER = 0.8
-_REMEMBERED, _REMEMBERED_BYTES = 300_000, 64
-
-_LETTERS = re.compile(r"[^\W\d_]+")
-# Letters in ordinary punctuation. Three equal signs after a word are an ornament, not a spelling.
-# An opening bracket that touches the letters may be one of them.
-_PLAIN = re.compile(r"""["'(\[]*?(\(?[^\W\d_а-џ]++\(?)(?:(\W)\2{2,}+|[^\w@$|+€* ])*+""")
+# More characters in a row than this without a letter are figures or an ornament, and hide no word.
+_LETTERLESS = 24
+
+_END = "\n"
 _CLOSING = ".,:;?!"
-_LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_CLOSING}]*$"
-_DOUBLED = re.compile(r"(.)\1+")
-_INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
-_SPACED_OUT = 3
-
-
-def count_character_grams(texts: DataFrame) -> dict[str, int]:
-    """The weights of all grams of ``ORDER`` characters in the words of ``text``, padded with spaces.
-
-    A word weighs a little less than its count, so that rare words shape the model as well.
-    """
-    found = F.explode(F.split(F.lower(F.col("text").cast("string")), r"\P{L}+")).alias("word")
-    counts = texts.select(found).where("word != ''").groupBy("word").count()
-    padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
-    grams = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))"))).alias("gram")
-    weights = counts.select(grams, F.ceil(F.pow("count", _COUNT_POWER)).alias("weight"))
-    totals = weights.groupBy("gram").agg(F.sum("weight").alias("weight"))
-    return dict(zip(*(column.to_pylist() for column in totals.toArrow().columns)))
-
-
-def character_model(grams: Mapping[str, int]) -> tuple[dict[str, float], dict[str, float]]:
-    """A Witten-Bell model: the costs of known grams, and of backing off from known contexts."""
-    counts, totals, kinds = Counter(), Counter(), Counter()
-    for gram, count in grams.items():
-        for start in range(ORDER):
-            counts[gram[start:]] += count
-    for gram, count in counts.items():
-        totals[gram[:-1]] += count
-        kinds[gram[:-1]] += 1
-    chances = {"": _UNSEEN_CHARACTER}
-    for gram in sorted(counts, key=len):
-        seen, novel = totals[gram[:-1]], kinds[gram[:-1]]
-        chances[gram] = (counts[gram] + novel * chances[gram[1:]]) / (seen + novel)
-    backoffs = {context: math.log1p(totals[context] / novel) for context, novel in kinds.items()}
-    return {gram: -math.log(chance) for gram, chance in chances.items()}, backoffs
+_INVISIBLE = re.compile(r"[\xad​-‍⁠﻿]")
+# The characters with readings of their own, behind one for all other signs and one for all letters.
+_TELLING = [".", "a", " ", _END, *LOOK_ALIKES, *_CYRILLIC_TWINS]
+
+
+class Setting(IntEnum):
+    """What a character's surroundings say about it."""
+
+    PLAIN = 0
+    # The same as the character before it.
+    REPEATED = 1
+    # Alone between two letters.
+    WEDGED = 2
+    # A space among single characters, closing punctuation, or part of a word without letters.
+    LOOSE = 3
+    # Far from any letter.
+    REMOTE = 4
+
+
+def _readings(character: str, setting: Setting) -> list[tuple[int, float]]:
+    """What a character may mean, and at what cost: a letter, a gap or nothing."""
+    if character == _END or setting == Setting.REMOTE:
+        return [(GAP, 0.0)]
+    if character == " ":
+        return [(GAP, 0.0), (NOTHING, _FILLER if setting == Setting.LOOSE else _CUT)]
+    meant = LOOK_ALIKES.get(character) or _CYRILLIC_TWINS.get(character, "")
+    swaps = [(ord(letter), _SWAP + math.log(len(meant))) for letter in meant]
+    if character.isalpha():
+        return [(ITSELF, 0.0), *swaps] + [(NOTHING, _REPEAT)] * (setting == Setting.REPEATED)
+    if not meant:
+        return [(GAP, _SIGN), (NOTHING, _FILLER)]
+    gap = GAP, _FILLER if setting == Setting.LOOSE else _SIGN if character == "(" else _STRAY
+    return [gap, *swaps] + [(NOTHING, _SIGN)] * (setting in (Setting.REPEATED, Setting.WEDGED))
+
+
+def _within_runs(flags: np.ndarray, length: int) -> np.ndarray:
+    """Which flags lie in a run of at least ``length`` that are set."""
+    starts, ends = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
+    edges = np.zeros(len(flags) + 1, bool)
+    edges[starts[ends - starts >= length]] = edges[ends[ends - starts >= length]] = True
+    return np.logical_xor.accumulate(edges[:-1])
+
+
+def _tidied(text: bytes) -> str:
+    visible = _INVISIBLE.sub("", text.decode(errors="replace"))
+    return " ".join(unicodedata.normalize("NFKC", visible).lower().split()) + _END
 
 
 class Restorer:
     """Turns texts into the lower-case words of letters that they most likely mean."""
 
-    def __init__(self, costs: dict[str, float], backoffs: dict[str, float]) -> None:
-        self._known, self._backoffs = costs, backoffs
-        self._costs = Memo(self.cost, _REMEMBERED)
-        self._restored = Memo(self._restore_span, _REMEMBERED)
-        self._rejoined = Memo(self._rejoin_span, _REMEMBERED)
-        self._cuts = CutFinder(costs, backoffs, ORDER, _CUT, _BEAM)
-
-    def cost(self, gram: str) -> float:
-        """The negative log probability of a gram's last character after the others."""
-        if gram in self._known:
-            return self._known[gram]
-        return self._backoffs.get(gram[:-1], 0.0) + self.cost(gram[1:])
-
-    @staticmethod
-    def lattice(span: str, filler: float = _FILLER) -> list[list[tuple[str, float]]]:
-        """For each character, what it may mean and at what cost: a letter, a gap or nothing."""
-        columns = []
-        for before, character in zip(" " + span, span):
-            meant = LOOK_ALIKES.get(character) or _CYRILLIC_TWINS.get(character, "")
-            readings = [(letter, _SWAP + math.log(len(meant))) for letter in meant]
-            if not character.isalpha():
-                readings.append((" ", 0.0 if character == " " else _SIGN))
-                readings.append(("", _SIGN if meant else filler))
-            elif character == before:
-                readings += [(character, 0.0), ("", _REPEAT)]
-            else:
-                readings.append((character, 0.0))
-            columns.append(readings)
-        return [*columns, [(" ", 0.0)]]
-
-    def viterbi(self, span: str, filler: float = _FILLER) -> str:
-        """The cheapest reading of a span. A state is the language model's context."""
-        costs, start = self._costs, " " * (ORDER - 1)
-        paths = {start: (0.0, None)}
-        for readings in self.lattice(span, filler):
-            reached, worst = {}, math.inf
-            for context, (so_far, trail) in paths.items():
-                for output, total in readings:
-                    total += so_far
-                    if not output or output == " " and context == start:
-                        state, path = context, trail
-                    else:
-                        total += costs[context + output]
-                        state = start if output == " " else context[1:] + output
-                        path = output, trail
-                    if total < worst and (state not in reached or total < reached[state][0]):
-                        reached[state] = total, path
-                        worst = min(worst, total + _BEAM)
-            paths = reached
-        trail, letters = paths[start][1], []
-        while trail:
-            letter, trail = trail
-            letters.append(letter)
-        return "".join(reversed(letters)).strip()
-
-    def _is_stretched(self, word: str) -> bool:
-        """Whether a letter is tripled, or doubled between letters where that was never seen."""
-        padded = f"  {word} "
-        for run in _DOUBLED.finditer(word):
-            if len(run[0]) > 2 or padded[run.start() : run.start() + ORDER] not in self._known:
-                return True
-        return False
-
-    def _restore_span(self, raw: bytes) -> bytes:
-        span = raw.decode(errors="replace").lower()
-        if not span.isascii():
-            span = unicodedata.normalize("NFKC", span.translate(_INVISIBLE)).lower()
-        if (plain := _PLAIN.fullmatch(span)) and not self._is_stretched(plain[1]):
-            return (self.viterbi(plain[1]) if "(" in plain[1] else plain[1]).encode()
-        return self.viterbi(span).encode() if _LETTERS.search(span) else b""
-
-    def _rejoin_span(self, pieces: bytes) -> bytes:
-        return self.viterbi(pieces.decode(), _CUT).encode()
+    def __init__(self, model: CharacterModel) -> None:
+        self.readings = Readings([_readings(c, setting) for c in _TELLING for setting in Setting])
+        self._decode = Decoder(model, self.readings)
+        everything = np.arange(sys.maxunicode + 1, dtype="<u4")
+        self._is_letter = np.strings.isalpha(everything.view("<U1"))
+        self._is_closing = np.isin(everything, [*map(ord, _CLOSING)])
+        self._kinds = self._is_letter.astype(np.uint8)
+        self._kinds[[*map(ord, _TELLING)]] = range(len(_TELLING))
+
+    def _is_loose(self, characters: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
+        ends = np.flatnonzero((characters == ord(" ")) | (characters == ord(_END)))
+        sizes = np.diff(ends, prepend=-1)
+        closing = np.flatnonzero(self._is_closing[characters])
+        owners = np.searchsorted(ends, closing)
+        closes_word = np.searchsorted(closing, ends[owners]) - np.arange(len(closing))
+        closes_word = closes_word == ends[owners] - closing
+        is_single = sizes - np.bincount(owners[closes_word], minlength=len(ends)) <= 2
+        is_figure = ~np.logical_or.reduceat(is_letter, ends - sizes + 1)
+        # Single characters count as spaced out from three in a row on.
+        is_spacer = _within_runs(is_single & np.roll(is_single, -1) & (characters[ends] == GAP), 2)
+        is_loose = np.repeat(is_figure & ~is_spacer & ~np.roll(is_spacer, 1), sizes)
+        is_loose[closing[closes_word & (sizes[owners] > 2)]] = True
+        is_loose[ends] = is_spacer
+        return is_loose
+
+    def lattice(self, texts: pa.Array) -> Lattice:
+        """One lattice for a batch of binary texts, in lower case and with a column behind each."""
+        tidied = "".join(map(_tidied, texts.to_pylist()))
+        characters = np.frombuffer(tidied.encode("utf-32-le"), "<i4")
+        is_letter = self._is_letter[characters]
+        is_wedged = np.roll(is_letter, 1) & np.roll(is_letter, -1)
+        settings = is_wedged * np.uint8(Setting.WEDGED)
+        settings[characters == np.roll(characters, 1)] = Setting.REPEATED
+        settings[self._is_loose(characters, is_letter)] = Setting.LOOSE
+        is_sign = ~is_letter & (characters != ord(_END))
+        settings[_within_runs(is_sign, _LETTERLESS + 1)] = Setting.REMOTE
+        return Lattice(characters, self._kinds[characters] * np.uint8(len(Setting)) + settings)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each binary text as its restored words, separated by single spaces."""
-        found, owners = split_words(self._restore_spans(texts))
-        goes_on = self._cuts.doubtful(*distinct_values(found), owners)
-        spans = _joined(found, np.cumsum(~goes_on) - 1, np.count_nonzero(~goes_on))
-        is_cut = pa.array(np.roll(goes_on, -1)[~goes_on])
-        decoded = [
-            self._rejoined[span] if len(span) <= _REMEMBERED_BYTES else self._rejoin_span(span)
-            for span in spans.filter(is_cut).to_pylist()
-        ]
-        spans = pc.replace_with_mask(spans, is_cut, pa.array(decoded, spans.type))
-        return _joined(spans, owners[~goes_on], len(texts))
-
-    def _restore_spans(self, texts: pa.Array) -> pa.Array:
-        spans, owners = _spans(texts)
-        distinct, places = distinct_values(spans)
-        restored, is_doubtful = _at_face_value(distinct)
-        decoded = [
-            self._restored[span] if len(span) <= _REMEMBERED_BYTES else self._restore_span(span)
-            for span in distinct.filter(is_doubtful).to_pylist()
-        ]
-        restored = pc.replace_with_mask(restored, is_doubtful, pa.array(decoded, restored.type))
-        has_letters = pc.binary_length(restored).to_numpy()[places] > 0
-        return _joined(restored.take(places[has_letters]), owners[has_letters], len(texts))
-
-
-def _at_face_value(spans: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Spans in lower case without closing punctuation, and which of them may mean something else.
-
-    Only Latin letters without a doubled one are beyond doubt. Most words are like that.
-    """
-    is_latin = pc.match_substring_regex(spans.view(pa.large_string()), _LATIN_WORD)
-    latin = pc.if_else(is_latin, spans.view(pa.large_string()), "")
-    found = pc.ascii_rtrim(pc.utf8_lower(latin), _CLOSING).view(pa.large_binary())
-    data, offsets = flat_bytes(found)
-    # Here the last byte of a letter tells it from all others.
-    ends = np.flatnonzero(data < 0xC0)
-    owners = np.repeat(np.arange(len(found)), np.diff(offsets))[ends]
-    is_doubtful = ~is_latin.to_numpy(zero_copy_only=False)
-    is_doubtful[owners[1:][(np.diff(data[ends]) == 0) & (np.diff(owners) == 0)]] = True
-    return found, pa.array(is_doubtful)
-
-
-def _joined(parts: pa.Array, owners: np.ndarray, size: int) -> pa.Array:
-    return pc.binary_join(lists_by_owner(parts, owners, size), pa.scalar(b" ", pa.large_binary()))
-
-
-def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of a batch and their texts, with each run of spaced-out characters as one span."""
-    found, owners = split_words(texts)
-    short = np.flatnonzero(pc.binary_length(found).to_numpy() <= 4)
-    distinct, places = distinct_values(found.take(short))
-    sizes = [len(word.decode(errors="replace").rstrip(_CLOSING)) for word in distinct.to_pylist()]
-    is_lone = np.zeros(len(found), bool)
-    is_lone[short] = np.array(sizes, int)[places] <= 1
-    goes_on = is_lone & np.roll(is_lone, 1) & (np.diff(owners, prepend=-1) == 0)
-    runs = np.cumsum(~goes_on)
-    opens = ~goes_on | (np.bincount(runs)[runs] < _SPACED_OUT)
-    return _joined(found, np.cumsum(opens) - 1, int(opens.sum())), owners[opens]
+        lattice = self.lattice(texts)
+        read = np.where(lattice.characters == ord(_END), np.int32(ord(_END)), self._decode(lattice))
+        lines = read[read != NOTHING].tobytes().decode("utf-32-le").encode().split(_END.encode())
+        return pa.array([b" ".join(line.split()) for line in lines[:-1]], pa.large_binary())

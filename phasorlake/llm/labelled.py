@@ -1,5 +1,7 @@
 """The bounded sample of labelled documents on which a classifier is fitted."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,13 @@ def labelled_sample(
     # Some ids name several texts.
     keys = examples.select("key").orderBy("key").limit(max_examples)
     return examples.join(F.broadcast(keys), "key", "left_semi")
+
+
+def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The first examples of a ``labelled_sample`` whose texts fit ``max_bytes`` together."""
+    sample = sample.where(F.length("text") <= max_bytes)
+    sizes = sorted(sample.select("key", F.length("text")).collect())
+    for (key, _), total in zip(sizes, accumulate(size for _, size in sizes)):
+        if total > max_bytes:
+            return sample.where(F.col("key") < key)
+    return sample

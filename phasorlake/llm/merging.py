@@ -11,7 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from phasorlake.llm.texts import byte_batches, cut_bytes, distinct_values, flat_bytes, ranges
+from phasorlake.llm.texts import (
+    byte_batches,
+    cut_bytes,
+    distinct_values,
+    flat_bytes,
+    hash_slots,
+    ranges,
+)
 
 _SLICE_BYTES = 4 << 20
 _LONG_WORD = 128
@@ -19,8 +26,6 @@ _SYMBOL_BITS, _PLACE_BITS = 21, 32
 _NO_SYMBOL, _PLACE = (1 << _SYMBOL_BITS) - 1, (1 << _PLACE_BITS) - 1
 _NO_RANK = 1 << 30
 _NO_MERGE, _NEVER = _NO_RANK << _SYMBOL_BITS, _NO_RANK << _PLACE_BITS
-# The multiplier of Fibonacci hashing.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens(NamedTuple):
@@ -42,18 +47,15 @@ class Merges:
         size = (1 << self._bits) + len(self._by_pair) + 1
         self._pairs, self._merges = np.full(size, -1), np.full(size, _NO_MERGE)
         pairs, outcomes = np.array(list(self._by_pair.items()), np.int64).reshape(-1, 2).T.copy()
-        order = np.argsort(self._slots(pairs))
+        order = np.argsort(hash_slots(pairs, self._bits))
         # Linear probing: each pair takes its own slot, or the one behind the pair before it.
         steps = np.arange(len(pairs))
-        slots = np.maximum.accumulate(self._slots(pairs[order]) - steps) + steps
+        slots = np.maximum.accumulate(hash_slots(pairs[order], self._bits) - steps) + steps
         self._pairs[slots], self._merges[slots] = pairs[order], outcomes[order]
 
-    def _slots(self, pairs: np.ndarray) -> np.ndarray:
-        return (pairs.view(np.uint64) * _GOLDEN >> np.uint64(64 - self._bits)).view(np.int64)
-
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << _SYMBOL_BITS | right
-        slots = self._slots(pairs)
+        slots = hash_slots(pairs, self._bits)
         held = self._pairs[slots]
         astray = np.flatnonzero((held != pairs) & (held >= 0))
         while len(astray):

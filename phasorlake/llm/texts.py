@@ -151,6 +151,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    """For each 64-bit key its slot in a table of ``2 ** bits``, by Fibonacci hashing."""
+    spread = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (spread >> np.uint64(64 - bits)).view(np.int64)
+
+
 def hash_bytes(values: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each value, the same in every process."""
     data, offsets = flat_bytes(values)
