@@ -6,6 +6,7 @@ of them in blocks, so the neighbours are exact and no text is shuffled.
 """
 
 import string
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from phasorlake.llm.texts import (
 )
 
 MAX_EXAMPLES = 10_000
+WORD_TERMS = 512
 
 # Kinds of bytes that a word's shape tells apart; every other byte is of one more kind.
 _BYTE_KINDS = (
@@ -40,9 +42,9 @@ _KINDS = len(_BYTE_KINDS) + 1
 _KIND_OF_BYTE = np.array(
     [next((k for k, kind in enumerate(_BYTE_KINDS) if b in kind), _KINDS - 1) for b in range(256)]
 )
-_WORD_TERMS, _LENGTH_TERMS, _REPEAT_TERMS = 256, 4, 8
+_LENGTH_TERMS, _REPEAT_TERMS = 4, 8
 _SHAPE_TERMS = _KINDS * _KINDS * _LENGTH_TERMS
-TERMS = _WORD_TERMS + _SHAPE_TERMS + _REPEAT_TERMS
+_OTHER_TERMS = _SHAPE_TERMS + _REPEAT_TERMS
 
 _BLOCK_ROWS = 128
 # Cosines that differ by less than this are tied, whatever order their products were summed in.
@@ -61,10 +63,11 @@ def _repeat_terms(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.minimum(terms, _REPEAT_TERMS - 1)
 
 
-def term_vectors(texts: pa.Array) -> np.ndarray:
+def term_vectors(texts: pa.Array, word_terms: int = WORD_TERMS) -> np.ndarray:
     """For each text, the square root of each term's share of its words.
 
-    Every word gives three terms: itself, its shape, and whether it repeats a passage.
+    Every word gives three terms: its hash among ``word_terms``, its shape, and whether it repeats
+    a passage.
     """
     found, owners = split_words(texts)
     distinct, places = distinct_values(found)
@@ -74,14 +77,15 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     shapes = ends * _LENGTH_TERMS + np.searchsorted([2, 6, 20], np.diff(offsets), "right")
     terms = np.stack(
         [
-            (hashes % _WORD_TERMS).astype(np.int64)[places],
-            _WORD_TERMS + shapes[places],
-            _WORD_TERMS + _SHAPE_TERMS + _repeat_terms(hashes[places], owners),
+            (hashes % word_terms).astype(np.int64)[places],
+            word_terms + shapes[places],
+            word_terms + _SHAPE_TERMS + _repeat_terms(hashes[places], owners),
         ]
     )
-    counts = np.bincount((terms + owners * TERMS).ravel(), minlength=len(texts) * TERMS)
+    width = word_terms + _OTHER_TERMS
+    counts = np.bincount((terms + owners * width).ravel(), minlength=len(texts) * width)
     sizes = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
-    return np.sqrt(counts.reshape(-1, TERMS) / sizes[:, None]).astype(np.float32)
+    return np.sqrt(counts.reshape(-1, width) / sizes[:, None]).astype(np.float32)
 
 
 def _blocks(texts: pa.Array) -> list[pa.Array]:
@@ -126,9 +130,9 @@ class QualityModel(NamedTuple):
         return np.divide(ayes, totals, out=scores, where=totals > 0)
 
 
-def _term_lists(texts: pa.Array) -> pa.Array:
-    terms = np.concatenate([term_vectors(block) for block in _blocks(texts)])
-    offsets = np.arange(len(texts) + 1, dtype=np.int32) * TERMS
+def _term_lists(texts: pa.Array, word_terms: int) -> pa.Array:
+    terms = np.concatenate([term_vectors(block, word_terms) for block in _blocks(texts)])
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * terms.shape[1]
     return pa.ListArray.from_arrays(offsets, terms.ravel())
 
 
@@ -140,12 +144,18 @@ def fit_quality(
     text_col: str = "text",
     max_examples: int = MAX_EXAMPLES,
     dimensions: int = 32,
+    word_terms: int = WORD_TERMS,
 ) -> QualityModel:
-    """Fit on a ``labelled_sample``. ``max_examples`` bounds what is collected and broadcast."""
+    """Fit on a ``labelled_sample``. ``max_examples`` bounds what is collected and broadcast.
+
+    More ``word_terms`` tell more words apart, and take four bytes each for every example.
+    """
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
-    terms = over_texts("text", lambda: _term_lists, "array<float>").alias("terms")
+    lists = partial(_term_lists, word_terms=word_terms)
+    terms = over_texts("text", lambda: lists, "array<float>").alias("terms")
     examples = sample.select("key", "label", terms).toArrow().sort_by("key")
-    matrix = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
+    matrix = examples["terms"].combine_chunks().flatten().to_numpy()
+    matrix = matrix.reshape(-1, word_terms + _OTHER_TERMS)
     return QualityModel.fit(matrix, examples["label"].to_numpy(), dimensions)
 
 
@@ -164,11 +174,12 @@ def score_quality(
     if there are no examples.
     """
     arrays = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    terms_of = partial(term_vectors, word_terms=len(model.mean) - _OTHER_TERMS)
 
     def start_task() -> Kernel:
         vote = QualityModel(*arrays.value).vote
         return lambda texts: pa.array(
-            np.concatenate([vote(term_vectors(b), neighbours, sharpness) for b in _blocks(texts)])
+            np.concatenate([vote(terms_of(b), neighbours, sharpness) for b in _blocks(texts)])
         )
 
     return docs.withColumn(score_col, over_texts(text_col, start_task, "double"))

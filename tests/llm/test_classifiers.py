@@ -1,19 +1,21 @@
 """Classifiers are judged on labels they have not seen, and on made-up disguised insults."""
 
-import itertools
+import pickle
 import random
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from phasorlake.llm import queries
-from phasorlake.llm.deobfuscation import _CUT, ORDER, Restorer
-from phasorlake.llm.labelled import labelled_sample
+from phasorlake.llm.character_model import count_character_grams
+from phasorlake.llm.labelled import labelled_sample, within_bytes
 from phasorlake.llm.neighbour_quality import fit_quality, score_quality, term_vectors
+from phasorlake.llm.texts import hash_bytes
 from phasorlake.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, documents, table
+from tests.llm.corpus import ODD_TEXTS, documents, table, very_long_texts
 from tests.support import rows_of
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -81,6 +83,10 @@ def test_cut_words_and_leading_signs_are_undone(spark, toxicity):
         "id iot": "idiot",
         "st up id": "stupid",
         "s t u pid": "stupid",
+        "1d 10t": "idiot",
+        "w0rth l3ss": "worthless",
+        "idi0 t": "idiot",
+        "i*d*i*o*t": "idiot",
         "(lown": "clown",
         "stu pid worth less tr ash and i diot (lown!!!": INSULTS[0],
         "(stupid idiot)": "stupid idiot",
@@ -91,34 +97,27 @@ def test_cut_words_and_leading_signs_are_undone(spark, toxicity):
     assert [row.restored for row in restored.collect()] == list(meanings.values())
 
 
-def test_no_cut_that_decoding_would_mend_is_passed_over(toxicity, corpus_texts):
-    restorer, known = Restorer(*toxicity.characters), toxicity.characters[0]
-    words = {word for text in list(corpus_texts.values())[:20] for word in text.split()}
-    cut = {
-        f"{word[:at]} {word[at:]}": word
-        for word in sorted(words)
-        if all(f"    {word} "[at : at + ORDER] in known for at in range(len(word) + 1))
-        and all(a != b for a, b in itertools.pairwise(word))
-        for at in range(1, len(word))
-    }
-    mended = {text: word for text, word in cut.items() if restorer.viterbi(text, _CUT) == word}
-    restored = restorer.restore(pa.array(list(mended), pa.large_binary()))
-    assert len(mended) > 100
-    assert [text.decode() for text in restored.to_pylist()] == list(mended.values())
-
-
-def test_viterbi_finds_the_cheapest_of_all_paths(toxicity):
-    restorer, rng = Restorer(*toxicity.characters), random.Random(0)
+def test_scores_are_those_of_the_formula_word_by_word(spark, toxicity, corpus_texts):
+    texts = [*INSULTS, *ODD_TEXTS[:-1], *list(corpus_texts.values())[:40]]
+    docs = score_toxicity(restore_texts(documents(spark, texts), toxicity), toxicity)
+    _, (terms, toxic, clean, chance), weights = toxicity
+    columns = {term: column for column, term in enumerate(terms.view(np.uint64).tolist())}
+    odds = np.exp(-7 + toxic * np.log(0.95 / chance) + clean * np.log(0.05 / (1 - chance)))
 
-    def cost(path):
-        words = "".join(output for output, _ in path).split()
-        padded = [" " * (ORDER - 1) + word + " " for word in words]
-        grams = [p[at : at + ORDER] for p in padded for at in range(len(p) - ORDER + 1)]
-        return sum(edit for _, edit in path) + sum(map(restorer.cost, grams)), " ".join(words)
+    def hashed(spelling):
+        return int(hash_bytes(pa.array([spelling], pa.large_binary()))[0])
 
-    for span in ["1d10t", "t h e", *("".join(rng.choices("tthee1305. ", k=5)) for _ in range(60))]:
-        _, cheapest = min(map(cost, itertools.product(*restorer.lattice(span))))
-        assert restorer.viterbi(span) == cheapest
+    for restored, score in rows_of(docs.select("restored", "score")):
+        held = [
+            (term, uses)
+            for word, uses in Counter(restored.encode().split()).items()
+            for term in [hashed(word), *(hashed(word[:n]) + 1 for n in (5, 7) if len(word) > n)]
+        ]
+        hits = [(columns[term], uses) for term, uses in held if term in columns]
+        pooled = sum(uses * odds[column] / (1 + odds[column]) for column, uses in hits)
+        log_odds = sum(weights[column] for column in {column for column, _ in hits})
+        log_odds += weights[-3:] @ [np.log1p(pooled), np.log1p(len(held) / 100), 1]
+        assert score == pytest.approx(1 / (1 + np.exp(-log_odds)) if held else 0)
 
 
 def test_disguised_insults_are_caught_and_odd_texts_are_not(spark, toxicity, corpus_texts):
@@ -142,11 +141,40 @@ def test_the_model_keeps_every_toxic_term_and_every_gram(spark):
     labels = table(spark, [(n, 1, int(n < 150)) for n in range(len(texts))], LABELS)
     model = fit_toxicity(documents(spark, texts), labels)
     assert len(model.lexicon.terms) >= len(insults)
-    assert all(word[at : at + ORDER] in model.characters[0] for word in words for at in range(5))
+    examples = documents(spark, texts).selectExpr("doc_id AS key", "text")
+    grams = set(count_character_grams(examples)["gram"].to_pylist())
+    assert all(word[at : at + 5] in grams for word in words for at in range(5))
     regrouped = [" ".join(insults[at : at + 50]) for at in range(0, len(insults), 50)]
     assert score_toxicity(documents(spark, regrouped), model).where("score < 0.7").isEmpty()
 
 
+def test_a_script_with_countless_grams_gives_a_bounded_model(spark):
+    # Made up for the test: random ideographs, so that hardly any gram occurs twice.
+    rng = random.Random(2)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x5A00)) for _ in range(999)) for _ in range(200)]
+    examples = documents(spark, texts).selectExpr("doc_id AS key", "binary(text) AS text")
+    first_five = {f"    {text} "[at : at + 5] for text in texts[:5] for at in range(1000)}
+    assert set(count_character_grams(examples, 5500)["gram"].to_pylist()) == first_five
+    assert rows_of(within_bytes(examples, 7000).select("key")) == [(0,), (1,)]
+    labels = table(spark, [(n, 1, n % 2) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels, max_grams=5500)
+    assert len(pickle.dumps(model.characters)) < 112 * 5500
+
+
+def test_very_long_texts_are_read_to_their_end(spark, toxicity, quality):
+    docs = documents(spark, [f"{text}\n{INSULTS[1]}" for text in very_long_texts()])
+    scored = score_quality(restore_texts(docs, toxicity), quality)
+    for ending, score in rows_of(scored.selectExpr("right(restored, 31)", "score")):
+        assert ending == INSULTS[0][-31:] and 0 <= score <= 1
+
+
+def test_the_width_of_the_word_terms_can_be_chosen(spark):
+    docs = documents(spark, ["red green blue", "one two six"])
+    model = fit_quality(docs, table(spark, [(0, 1, 0), (1, 0, 0)], LABELS), word_terms=40)
+    assert len(model.mean) < 512
+    assert rows_of(score_quality(docs, model).select("score")) == [(1.0,), (0.0,)]
+
+
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
     docs = table(spark, [(n % 40, f"no. {n // 2}", None) for n in range(200)] + [(None, "x", None)])
     labels = [(n, n % 2, None) for n in range(99)] + [(None, 1, 1), (0, None, 0), (1, 7, 0)]
