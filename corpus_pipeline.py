@@ -12,6 +12,7 @@ from phasorlake.llm.joins import private_name
 from phasorlake.llm.neighbour_quality import score_quality
 from phasorlake.llm.simhash import drop_near_duplicates
 from phasorlake.llm.toxicity import score_toxicity
+from phasorlake.sources.files import Folder
 from phasorlake.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -30,12 +31,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: that with the least id."""
+    """Keep one row of each group of near duplicates or repeated rows: that with the least id.
+
+    Null and empty texts are all alike, so one of them stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents so that sources get their weights, at the same total size."""
+    """Repeat and leave out documents so that sources get their weights, at the same total size.
+
+    Null and empty texts have size 0, and a null source is a source of its own.
+    """
     sized = mixing.measure(docs)
     weights = mixing.cyclic_weights(sized, queries.SOURCE_WEIGHTS)
     return mixing.apply_mix(docs, mixing.plan_mix(sized, weights))
@@ -60,11 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each result as Parquet in between."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to a data folder's documents, storing each result as Parquet in between.
+
+    A stage's result is released once the next one is written, so at most two exist at a time.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        if previous:
+            previous.release()
+        docs, previous = spark.read.parquet(folder), Folder(spark, folder)
     return docs
