@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasorlake.llm.joins import private_name
@@ -33,6 +33,7 @@ from phasorlake.llm.texts import (
 BATCH_BYTES = 2 << 20
 
 _ENCODED = "struct<ids: array<int>, offsets: array<int>>"
+_ROUND_TRIP = "struct<ids: array<int>, offsets: array<int>, decoded: string>"
 
 
 class PieceEncoder:
@@ -175,6 +176,22 @@ def decode(
     return rows.withColumn(text_col, F.arrow_udf(run, "string")(ids_col))
 
 
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """The ``ids`` and ``offsets`` of ``encode``, and what ``decode`` makes of them as ``decoded``.
+
+    Both steps run in one Python worker, as does an Arrow function that is applied to the result.
+    """
+    context = SparkSession.active().sparkContext
+    shared = context.broadcast((PieceEncoder(model), PieceDecoder(model)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = shared.value
+        ids, offsets = encoder(texts).flatten()
+        return pc.make_struct(ids, offsets, decoder(ids), field_names=["ids", "offsets", "decoded"])
+
+    return over_texts(text, lambda: there_and_back, _ROUND_TRIP, BATCH_BYTES)
+
+
 def piece_spans(
     docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

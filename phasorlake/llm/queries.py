@@ -4,12 +4,17 @@ Tokenizer files come from the folder that the environment variable ``TOKENIZER_D
 another is given.
 """
 
+import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from phasorlake.llm import bpe, mixing, pieces, web_archives, whitening
 from phasorlake.llm.alignment import Aligner, align_tokenizers
@@ -39,6 +44,14 @@ DECISION_SCORE = 0.7
 # The fold that each model leaves out, and the number of folds.
 QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_MODEL_FOLD = (2, 4), (1, 3), (2, 7)
 
+_PIECE_DIGESTS = (
+    StructType()
+    .add("n_tokens", "long")
+    .add("ids_sha256", "string")
+    .add("decoded_sha256", "string")
+    .add("spanned_bytes", "long")
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A corpus table of a data folder."""
@@ -174,20 +187,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, is_training=~in_fold(*LANGUAGE_MODEL_FOLD))
 
 
+def _sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts])
+
+
+def _piece_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        ids, offsets, decoded = batch.flatten()
+        spelt = pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
+        spanned = [row[-1].as_py() - row[0].as_py() if len(row) else 0 for row in offsets]
+        fields = ids.value_lengths().cast("int64"), _sha256(spelt), _sha256(decoded), spanned
+        yield pa.StructArray.from_arrays(fields, _PIECE_DIGESTS.names)
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of pieces, the digests of their ids and text, and their span."""
     model = read_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    spanned = F.try_element_at("piece_offsets", F.lit(-1)) - F.get("piece_offsets", 0)
-    return pieces.decode(pieces.encode(docs, model), model).select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", "piece_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.zeroifnull(spanned).cast("long").alias("spanned_bytes"),
-    )
+    digests = F.arrow_udf(_piece_digests, _PIECE_DIGESTS)(pieces.round_trip("text", model))
+    return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from phasorlake.llm import pieces, queries
 from phasorlake.llm.piece_model import parse_model, read_model
 from tests.llm.corpus import ODD_TEXTS, documents, table, very_long_texts
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 # Characters that character maps compose, expand, drop or read as spaces, among plain ones.
 AWKWARD = [*"   aeAthn.\n\t\r\x00\x01▁ﬁ㍿ｱﾞ①中😀", "\u1112\u1161\u11ab", "<s>"]
@@ -68,7 +68,9 @@ def test_the_corpus_encodes_and_decodes_as_in_the_library(spark, corpus_dir, cor
         written = ",".join(map(str, ids)), library.decode(ids)
         digests = (hashlib.sha256(part.encode()).hexdigest() for part in written)
         expected.append((doc_id, len(ids), *digests, len(text.encode())))
-    assert_same_rows(queries.piece_round_trip(spark, corpus_dir), expected)
+    result = queries.piece_round_trip(spark, corpus_dir)
+    assert_same_rows(result, expected)
+    assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
 
 
 @pytest.mark.parametrize("rule", [None, "nmt_nfkc", "nfkc_cf"])
