@@ -1,130 +1,154 @@
-"""Locating where a disturbance began, from the times at which its wave reaches the PMUs.
+"""Locating where a recorded disturbance began, from the times at which its wave reaches the PMUs.
 
-The wave reaches a PMU when its frequency crosses the limit of a disturbance. The bus reached first
-is nearest to the origin. As in two-ended fault location, a neighbour that is reached sooner than
-the wave could have crossed the whole line puts the origin on that line. How long a line takes is
-learnt per event from the other lines, in proportion to their reactance.
+The wave's delay grows with the reactance that it passes, at a pace that differs between incidents.
+For an origin on a given line, each PMU's distance is linear in the position between the places
+where its shortest way changes ends. So the least misfit along every line has a closed form, and the
+search is exact. With few PMUs several origins fit about equally well. Of those, one is taken near
+the bus whose surroundings explain the arrivals best as a whole.
 """
 
+import heapq
+import math
+from collections import defaultdict
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.analytics.readings import (
-    MAX_GAP_US,
-    Glitches,
-    frequency_samples,
-    with_deviation,
-    without_glitches,
-)
-from phasorlake.analytics.wide_area import DISTURBED_HZ, disturbed_seconds
-from phasorlake.functions import phasor
-from phasorlake.plans.series import with_margins
-from phasorlake.sources.scratch import materialize
+from phasorlake.analytics.recordings import RECORDING, recorded_samples, wave_arrivals
+from phasorlake.functions import clock, phasor
+from phasorlake.plans.groups import group_slices, map_groups
 
-_FINDING = """CASE WHEN pmu_count = 0 THEN 'no_arrival' WHEN pmu_count = 1 THEN 'one_arrival'
-    WHEN near IS NOT NULL AND us_per_ohm > 0 THEN 'on_line' ELSE 'nearest_bus' END"""
+# The length of a line whose reactance is unknown.
+DEFAULT_OHM = 40.0
+# The grid is broadcast. The largest interconnections have about a tenth as many lines.
+MAX_LINES = 1_000_000
+MIN_ARRIVALS = 3
 
+# How far arrivals are off by noise, and by how much a likelier origin may fit worse than the best.
+_TIMING_S, _SLACK_S = 0.002, 0.0009
+_POSITIONS = np.linspace(0, 1, 42)
 
-def wave_arrivals(
-    readings: DataFrame, sites: DataFrame, lines: DataFrame, limit_hz: float, glitches: Glitches
-) -> DataFrame:
-    """When each event (``component``) reached each PMU, as ``arrival_us`` between two samples.
+_FOUND = {
+    "arrivals": "bigint",
+    "line_id": "bigint",
+    "position": "double",
+    "origin_pmu": "bigint",
+    "origin_s": "double",
+    "pace_s_ohm": "double",
+    "misfit_s": "double",
+}
 
-    A PMU that was already disturbed when its recording began has a null arrival.
-    """
-    before = "OVER (PARTITION BY pmu_id, time_block ORDER BY time_us)"
-    overshoot = f"(deviation_hz - signum(deviation_hz) * {limit_hz}) / (deviation_hz - earlier_hz)"
-    crossed = f"pause_us <= {MAX_GAP_US} AND abs(earlier_hz) <= {limit_hz}"
-    samples = with_deviation(without_glitches(frequency_samples(readings), glitches), sites)
-    disturbed = materialize(
-        with_margins(samples, "event_time", before_us=MAX_GAP_US)
-        .selectExpr(
-            "*",
-            f"time_us - lag(time_us) {before} AS pause_us",
-            f"lag(deviation_hz) {before} AS earlier_hz",
-        )
-        .where(f"NOT in_margin AND abs(deviation_hz) > {limit_hz}")
-        .selectExpr(
-            "pmu_id",
-            "event_time",
-            "deviation_hz",
-            f"if({crossed}, time_us - bigint(pause_us * {overshoot}), NULL) AS arrival_us",
-        )
-    )
-    first_samples = (
-        disturbed_seconds(disturbed, sites, lines)
-        .groupBy("component", "pmu_id")
-        .agg(F.min("start_time").alias("event_time"))
-    )
-    crossings = disturbed.where("arrival_us IS NOT NULL")
-    return first_samples.join(crossings, ["pmu_id", "event_time"], "left").select(
-        "component", "pmu_id", "event_time", "arrival_us"
-    )
-
-
-def locate(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
-    """The origin of each event; see ``disturbance_location``."""
-    events = arrivals.groupBy("component").agg(
-        F.min("event_time").alias("start_time"),
-        F.expr("min(struct(arrival_us, pmu_id)) FILTER (WHERE arrival_us IS NOT NULL) AS first"),
-        F.count("arrival_us").alias("pmu_count"),
-    )
-    arrivals = arrivals.where("arrival_us IS NOT NULL")
-    rated = lines.where(phasor.is_finite("reactance_ohm") & (F.col("reactance_ohm") > 0))
-    ends = {
-        end: arrivals.selectExpr(
-            "component", f"pmu_id AS {end}_pmu", f"struct(arrival_us, pmu_id) AS {end}_end"
-        )
-        for end in ("from", "to")
-    }
-    crossed = (
-        ends["from"]
-        .join(rated.where("from_pmu != to_pmu"), "from_pmu")
-        .join(ends["to"], ["component", "to_pmu"])
-        .selectExpr(
-            "component",
-            "line_id",
-            "least(from_end, to_end) AS early",
-            "greatest(from_end, to_end).pmu_id AS toward_pmu",
-            "abs(from_end.arrival_us - to_end.arrival_us) / reactance_ohm AS us_per_ohm",
-        )
-    )
-    share = "greatest((1 - try_divide(near.us_per_ohm, us_per_ohm)) / 2, 0)"
-    return (
-        events.join(crossed, "component", "left")
-        .groupBy(events.columns)
-        .agg(
-            F.expr(
-                "min(struct(us_per_ohm, line_id, toward_pmu)) FILTER (WHERE early = first) AS near"
-            ),
-            F.expr("median(us_per_ohm) FILTER (WHERE early != first) AS us_per_ohm"),
-        )
-        .selectExpr(
-            "start_time",
-            "timestamp_micros(first.arrival_us) AS arrival_time",
-            "first.pmu_id AS origin_pmu",
-            "near.line_id",
-            "near.toward_pmu",
-            f"if(near IS NOT NULL AND us_per_ohm > 0, {share}, NULL) AS line_share",
-            "us_per_ohm",
-            "pmu_count",
-            f"{_FINDING} AS finding",
+
+class Grid:
+    """The lines at each bus, as ``line_id``, ``from_pmu``, ``to_pmu`` and length in ohms."""
+
+    def __init__(self, lines: DataFrame) -> None:
+        reactance = F.col("reactance_ohm")
+        length = F.when(phasor.is_finite(reactance) & (reactance > 0), reactance)
+        passable = lines.where("to_pmu IS NOT NULL").select(
+            "line_id", "from_pmu", "to_pmu", length.otherwise(DEFAULT_OHM)
         )
-    )
-
-
-def disturbance_location(
-    readings: DataFrame,
-    sites: DataFrame,
-    lines: DataFrame,
-    limit_hz: float = DISTURBED_HZ,
-    glitches: Glitches = Glitches(),
-) -> DataFrame:
-    """Where each event began. Every event has a row, with its ``start_time``.
-
-    ``origin_pmu`` is the bus reached first, at ``arrival_time``. With the ``finding`` ``on_line``,
-    the origin lies ``line_share`` (0 to 0.5) of the way along ``line_id`` from there
-    ``toward_pmu``. Otherwise the share is null: the wave's delay, ``us_per_ohm``, is unknown
-    (``nearest_bus``), or too few PMUs saw it come (``one_arrival``, ``no_arrival``).
+        if passable.count() > MAX_LINES:
+            raise ValueError(f"a grid may have at most {MAX_LINES} lines")
+        self.lines_at = defaultdict(list)
+        for line in map(tuple, passable.collect()):
+            for bus in line[1:3]:
+                self.lines_at[bus].append(line)
+
+    def distances(self, source: int, targets: set[int]) -> dict[int, float]:
+        """The shortest distances from a bus, as far out as it takes to reach all ``targets``."""
+        found, waiting, missing = {}, [(0.0, source)], set(targets)
+        while waiting and missing:
+            distance, bus = heapq.heappop(waiting)
+            if bus not in found:
+                found[bus] = distance
+                missing.discard(bus)
+                for _, start, end, length in self.lines_at.get(bus, ()):
+                    heapq.heappush(waiting, (distance + length, end if start == bus else start))
+        return found
+
+
+def _fits_along(ends: np.ndarray, length: float, times: np.ndarray) -> np.ndarray:
+    """Position, origin time, pace and misfit at ``_POSITIONS``, then wherever the least may lie.
+
+    ``ends`` holds each PMU's distance from the line's two ends.
+    """
+
+    def distances(positions: np.ndarray) -> np.ndarray:
+        along = positions[:, None] * length
+        return np.minimum(ends[0] + along, ends[1] + length - along)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - values.mean(axis=-1, keepdims=True)
+
+    bends = np.unique(np.clip([0, 1, *((ends[1] - ends[0]) / length + 1) / 2], 0, 1))
+    # Between two bends, a paced distance is a non-negative mix of the distances at both.
+    pairs = np.column_stack([bends[:-1], bends[1:]])
+    corners = np.stack([centred(distances(side)) for side in pairs.T], axis=2)
+    mixes = np.linalg.pinv(corners, 1e-9) @ centred(times)
+    inside = (mixes > 0).all(axis=1)
+    between = np.sum(mixes * pairs, axis=1)[inside] / mixes[inside].sum(axis=1)
+
+    positions = np.concatenate([_POSITIONS, bends, np.clip(between, 0, 1)])
+    ohms = distances(positions)
+    spread = np.maximum(np.sum(centred(ohms) ** 2, axis=1), 1e-9)
+    paces = np.maximum(centred(ohms) @ centred(times), 0) / spread
+    starts = times - paces[:, None] * ohms
+    return np.column_stack([positions, starts.mean(axis=1), paces, starts.std(axis=1)])
+
+
+def locate(grid: Grid, pmus: list[int], times: np.ndarray) -> tuple | None:
+    """Line, position, nearer bus, origin time, pace and misfit, if the arrivals allow any."""
+    lines = sorted({line for pmu in pmus for line in grid.lines_at.get(pmu, ())})
+    buses = {bus for line in lines for bus in line[1:3]}
+    reached = [grid.distances(pmu, buses) for pmu in pmus]
+    lines = [line for line in lines if all(line[1] in known for known in reached)]
+    if len(pmus) < MIN_ARRIVALS or not lines:
+        return None
+    best_near, support = {}, defaultdict(lambda: -math.inf)
+    for line_id, start, end, length in lines:
+        ends = np.array([[known[bus] for known in reached] for bus in (start, end)])
+        fits = _fits_along(ends, length, times)
+        log_chances = -len(pmus) * (fits[: len(_POSITIONS), 3] / _TIMING_S) ** 2 / 2
+        for bus, is_near in ((start, fits[:, 0] <= 0.5), (end, fits[:, 0] > 0.5)):
+            position, *fit = fits[is_near][fits[is_near, 3].argmin()]
+            offer = fit[-1], (line_id, position, bus, *fit)
+            best_near[bus] = min(offer, best_near.get(bus, offer))
+            # Beyond the outermost PMUs all places fit alike, which speaks for none of them.
+            if start in pmus and end in pmus:
+                own = log_chances[is_near[: len(_POSITIONS)]]
+                support[bus] = np.logaddexp.reduce([support[bus], *own])
+    least = min(best_near.values())[0]
+    close = [bus for bus, (misfit, _) in best_near.items() if misfit <= least + _SLACK_S]
+    return best_near[max(close, key=lambda bus: (support[bus], bus in pmus, -best_near[bus][0]))][1]
+
+
+def _locate_recordings(arrivals: pa.Table, recordings: np.ndarray, grid: Broadcast) -> dict:
+    spans, found = group_slices(recordings), []
+    for rows in spans:
+        pmus, times = arrivals["pmu_id"][rows].to_pylist(), arrivals["arrival_s"][rows].to_numpy()
+        found.append((len(pmus), *(locate(grid.value, pmus, times) or [None] * (len(_FOUND) - 1))))
+    named = {name: arrivals[name].take([rows.start for rows in spans]) for name in RECORDING}
+    return named | dict(zip(_FOUND, zip(*found)))
+
+
+def disturbance_location(readings: DataFrame, sites: DataFrame, lines: DataFrame) -> DataFrame:
+    """Where the disturbance began, for each recording in which a wave reached some PMU.
+
+    ``readings`` may come from disturbance recorders or from the archive. The origin lies on
+    ``line_id``, at a ``position`` from 0 (its ``from_pmu``) to 1, and nearer to ``origin_pmu``. The
+    wave left it at ``origin_arrival`` and took ``pace_s_ohm``. ``misfit_s`` is the root mean square
+    error of the arrivals under that account, within a millisecond of the least possible. All six
+    are null with fewer than three ``arrivals``, or if no line is connected to all of those PMUs.
     """
-    return locate(materialize(wave_arrivals(readings, sites, lines, limit_hz, glitches)), lines)
+    arrivals = wave_arrivals(recorded_samples(readings, sites))
+    solve = partial(_locate_recordings, grid=lines.sparkSession.sparkContext.broadcast(Grid(lines)))
+    found = ", ".join(f"{name} {kind}" for name, kind in _FOUND.items())
+    schema = f"grid_area string, recording_start timestamp, {found}"
+    left_at = clock.shifted("recording_start", F.expr("bigint(rint(origin_s * 1e6))"))
+    located = map_groups(arrivals, RECORDING, solve, schema, ["pmu_id"])
+    return located.withColumn("origin_s", left_at).withColumnRenamed("origin_s", "origin_arrival")

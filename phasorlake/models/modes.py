@@ -1,308 +1,254 @@
-"""The frequency, damping and shape of each area's oscillation modes, fading or growing.
+"""The frequency, damping and shape of the modes in each recorded ringdown.
 
-Spark puts an area's PMUs on one time grid and finds the spells in which any of them moves. Only
-these are gathered for the fit, long ones in overlapping blocks that hand over to each other where
-the area is calmest. The matrix pencil method (Hua and Sarkar, 1990) fits all PMUs with the same
-damped sinusoids. A stretch that no few sinusoids explain holds several events, and is divided, in
-time or between its PMUs, until the parts can be fitted.
+Spark finds the recordings, tells ringdowns from lasting disturbances and false starts, and brings
+the samples of each to one fit. All PMUs share the onset and the modes' poles. Given those, each
+PMU's level, drift and amplitudes are linear, so only the poles are searched for (variable
+projection; Golub and Pereyra, 1973). Samples are used at their own times, so gaps and mixed rates
+need no filling.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phasorlake.analytics.frequency import resample
-from phasorlake.analytics.readings import Glitches, areas_of, frequency_samples, without_glitches
+from phasorlake.analytics.recordings import ARRIVAL_HZ, RECORDING, recorded_samples, wave_arrivals
 from phasorlake.functions import clock
-from phasorlake.plans.groups import group_slices, map_groups
-from phasorlake.plans.series import TIME_BLOCK_US, Series, episodes, with_margins
-from phasorlake.sources.scratch import materialize
+from phasorlake.plans.groups import group_slices, map_sorted_groups
 
 # Operators commonly act on modes with less damping than this.
 POOR_DAMPING = 0.05
+BAND_HZ, MAX_MODES = (0.1, 2.0), 3
+# A ringdown has at least so many samples that depart by this much, but by no more than a wave does.
+SWING_HZ, SWING_SAMPLES = 0.008, 3
 
-_RATE_HZ = 10
-_STEP_US = clock.SECOND // _RATE_HZ
-# A grid point counts as missing if the samples around it are further apart than this.
-_BRIDGED_US = 120 * clock.MILLISECOND
-# A stretch has at least this many steps, and at most this many cycles of the slowest mode.
-_SHORTEST, _LONGEST_CYCLES = 20, 10
-# Without its margins, a block is as long as this many of the longest stretches.
-_BLOCK_STRETCHES = 6
-_QUIET_STEPS, _LAGS = 8, 60
-# Poles to try: a pair for each of one to three modes, and up to two for the trend.
-_ORDERS = (3, 4, 5, 6, 7, 8)
-# A fit must explain this share of a PMU's variance, and a mode must swing this often in it.
-_MIN_FIT, _MIN_CYCLES = 0.9, 1.25
-# Nor may it leave more than this share unexplained in any of the shortest stretches within.
-_MAX_LOCAL_MISFIT = 0.2
-# A few cycles with a small share of every PMU's variance only patch the fit of something else.
-_MIN_SHARE, _SURE_CYCLES = 0.1, 8
-_MAX_DAMPING = 0.3
-# Poles that are less than this many cycles per stretch apart are one mode with a changing envelope.
-_RESOLUTION = 1.5
+# New modes are looked for on a grid of so many instants a second, under these decays per second.
+_GRID_HZ, _DECAYS = 50, (-0.1, 0.0, 0.05, 0.15, 0.4, 1.0)
+# A sample that is this many deviations of the noise off the model is a spike.
+_SPIKE_DEVIATIONS = 8
+_LEAST_NOISE_HZ = 1e-5
+_STEPS = 30
 
 _COLUMNS = {
     "grid_area": "string",
-    "start": "bigint",
-    "span_s": "double",
-    "mode_hz": "double",
-    "damping_ratio": "double",
-    "amplitude_hz": "double",
-    "fit": "double",
-    "shape": "array<struct<pmu_id: bigint, magnitude: double, phase_deg: double>>",
+    "recording_start": "timestamp",
+    "mode_index": "int",
+    "pmu_id": "bigint",
+    **dict.fromkeys(["onset_s", "mode_hz", "damping_ratio"], "double"),
+    **dict.fromkeys(["amplitude_hz", "phase_rad", "base_hz", "drift_hz_s"], "double"),
 }
 
 
 class _Fit(NamedTuple):
-    """Shared poles with their waves over time, and each PMU's amplitudes, signal and residual."""
+    """A model of samples that lie in one padded row per PMU, of which those ``used`` count.
 
-    poles: np.ndarray
-    waves: np.ndarray
-    amplitudes: np.ndarray
-    signals: np.ndarray
-    residuals: np.ndarray
-
-    @property
-    def explained(self) -> np.ndarray:
-        return 1 - np.sum(self.residuals**2, axis=1) / np.sum(self.signals**2, axis=1)
-
-    def holds(self, least_hz: float) -> np.ndarray:
-        """Which PMUs are explained throughout. A large event must not hide a small one."""
-        signal, residual = (
-            sliding_window_view(values, _SHORTEST, axis=1).var(axis=2)
-            for values in (self.signals, self.residuals)
-        )
-        is_missed = (residual > _MAX_LOCAL_MISFIT * signal) & (residual > (least_hz / 2) ** 2)
-        return (self.explained >= _MIN_FIT) & ~is_missed.any(axis=1)
-
-
-def _range(hz: np.ndarray) -> np.ndarray:
-    return np.nan_to_num(np.fmax.reduce(hz, axis=-1) - np.fmin.reduce(hz, axis=-1))
-
-
-def _longest(band_hz: tuple[float, float]) -> int:
-    return int(_LONGEST_CYCLES / band_hz[0] * _RATE_HZ)
-
-
-def _fit_poles(signals: np.ndarray, poles: np.ndarray) -> _Fit:
-    # Each wave is 1 where it is largest, so a growing one cannot overflow.
-    steps = np.arange(signals.shape[1]) - (abs(poles)[:, None] > 1) * (signals.shape[1] - 1)
-    waves, known, values = poles[:, None] ** steps, np.isfinite(signals), np.nan_to_num(signals)
-    normal = (waves.conj() * known[:, None, :]) @ waves.T
-    amplitudes = (np.linalg.pinv(normal) @ (values @ waves.conj().T)[:, :, None])[:, :, 0]
-    return _Fit(poles, waves, amplitudes, values, values - (amplitudes @ waves).real * known)
-
-
-def _best_fit(hz: np.ndarray) -> _Fit | None:
-    """The fit to rows that may have gaps. More poles are taken only if they halve the misfit."""
-    signals = hz - np.nanmean(hz, axis=1, keepdims=True)
-    # Only gapless windows tell about the poles, so with many gaps the windows are made shorter.
-    lags = min(signals.shape[1] // 2, _LAGS)
-    while True:
-        windows = sliding_window_view(signals, lags, axis=1).reshape(-1, lags)
-        whole = windows[np.isfinite(windows).all(axis=1)]
-        if 3 * len(whole) >= len(windows):
-            break
-        if (lags := 2 * lags // 3) <= _ORDERS[0]:
-            return None
-    energy, basis = np.linalg.eigh(whole.T @ whole)
-    most, best = min(np.count_nonzero(energy >= 1e-6 * energy[-1]), lags - 1), None
-    for order in sorted({min(order, most) for order in _ORDERS}):
-        shift = np.linalg.pinv(basis[:-1, -order:]) @ basis[1:, -order:]
-        fit = _fit_poles(signals, np.linalg.eigvals(shift).astype(complex))
-        if not best or np.median(1 - fit.explained) < np.median(1 - best.explained) / 2:
-            best = fit
-    return best
-
-
-def _modes_of(fit: _Fit) -> Iterator[tuple[int, int, complex, np.ndarray]]:
-    """First and last step, exponent per second and peak amplitudes of each mode.
-
-    A mode that grows and then fades is given once for each part.
-    """
-    steps = fit.waves.shape[1]
-    cycles = np.angle(fit.poles) / math.tau * steps
-    ordered = np.argsort(cycles)[np.sort(cycles) >= 0.5]
-    for poles in np.split(ordered, np.flatnonzero(np.diff(cycles[ordered]) >= _RESOLUTION) + 1):
-        swing = fit.amplitudes[:, poles] @ fit.waves[poles]
-        turns = np.angle(np.vdot(swing[:, :-1], swing[:, 1:])) / math.tau * steps
-        shares = np.sum((2 * swing.real) ** 2, axis=1) / np.sum(fit.signals**2, axis=1)
-        if turns < _MIN_CYCLES or shares.max() < _MIN_SHARE and turns < _SURE_CYCLES:
-            continue
-        peak = int(np.argmax(np.sum(abs(swing) ** 2, axis=0)))
-        is_burst = len(poles) > 1 and steps / 4 <= peak <= steps * 3 / 4
-        for first, last in [(0, peak), (peak, steps - 1)] if is_burst else [(0, steps - 1)]:
-            now, then = swing[:, first:last], swing[:, first + 1 : last + 1]
-            pole = np.vdot(now, then) / np.vdot(now, now)
-            yield first, last, np.log(pole) * _RATE_HZ, 2 * swing[:, peak]
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The search through one area's block: a row of ``hz`` for each of ``pmus``, NaN in gaps.
-
-    ``hz`` has a margin of the longest stretch on both sides.
+    A mode is the real part of an amplitude times ``exp(pole * t)``, from the ``onset`` on.
     """
 
-    pmus: np.ndarray
+    times: np.ndarray
     hz: np.ndarray
-    least_hz: float
-    band_hz: tuple[float, float]
-
-    def _lead_in(self, hz: np.ndarray) -> int:
-        """How many steps pass before some PMU has moved."""
-        moved = np.fmax.accumulate(hz, axis=1) - np.fmin.accumulate(hz, axis=1)
-        least = max(self.least_hz, _range(hz).max() / 20)
-        return int(np.count_nonzero(~(moved >= least).any(axis=0)))
-
-    def _division(self, hz: np.ndarray) -> tuple[int, bool]:
-        """Where a stretch moves least, in its longest lull if any, and whether it has one."""
-        motion = _range(sliding_window_view(hz, _QUIET_STEPS, axis=1)).max(axis=0)
-        is_quiet = motion < self.least_hz
-        starts, ends = np.flatnonzero(np.diff(is_quiet, prepend=0, append=0)).reshape(-1, 2).T
-        if len(starts):
-            first, last = starts[np.argmax(ends - starts)], ends[np.argmax(ends - starts)]
-        else:
-            first, last = len(motion) // 4, len(motion) * 3 // 4
-        return int(first + np.argmin(motion[first:last]) + _QUIET_STEPS // 2), bool(len(starts))
-
-    def _handover(self, edge: int) -> int:
-        """The calmest step around a block's edge. The next block sees the same and agrees."""
-        margin = _longest(self.band_hz)
-        return edge - margin + self._division(self.hz[:, edge - margin : edge + margin])[0]
-
-    def _rows(self, start: int, agreeing: np.ndarray, fit: _Fit) -> Iterator[tuple]:
-        for first, last, exponent, shape in _modes_of(fit):
-            mode_hz, damping = exponent.imag / math.tau, -exponent.real / abs(exponent)
-            strongest = shape[np.argmax(abs(shape))]
-            is_mode = self.band_hz[0] <= mode_hz <= self.band_hz[1] and abs(damping) < _MAX_DAMPING
-            if is_mode and abs(strongest) >= self.least_hz:
-                relative, pmus = shape / strongest, self.pmus[agreeing].tolist()
-                per_pmu = list(zip(pmus, abs(relative), np.angle(relative, deg=True)))
-                when = start + first, (last - first) / _RATE_HZ
-                yield *when, mode_hz, damping, abs(strongest), fit.explained.mean(), per_pmu
-
-    def modes(self) -> Iterator[tuple]:
-        """The columns from ``start`` on, in steps of the block, for every mode."""
-        longest = _longest(self.band_hz)
-        edges = longest, self.hz.shape[1] - longest
-        waiting = [(np.arange(len(self.pmus)), *map(self._handover, edges))]
-        while waiting:
-            # Parts inherit untrimmed bounds, or each division would wear a small swing down.
-            rows, low, high = waiting.pop()
-            hz = self.hz[rows, low:high]
-            start, end = low + self._lead_in(hz), high - self._lead_in(hz[:, ::-1])
-            if end - start < _SHORTEST:
-                continue
-            rows = rows[_range(self.hz[rows, start:end]) >= self.least_hz]
-            if not len(rows):
-                continue
-            hz = self.hz[rows, start:end]
-            agrees = (2 * np.isfinite(hz).sum(axis=1) >= end - start) & (end - start <= longest)
-            fit = _best_fit(hz[agrees]) if agrees.any() else None
-            agrees[agrees] = fit.holds(self.least_hz) if fit else False
-            if agrees.all():
-                yield from self._rows(start, rows, fit)
-                continue
-            middle, has_lull = self._division(hz)
-            if has_lull and 2 * agrees.sum() < len(rows) or not fit or len(rows) == 1:
-                waiting += [(rows, start + middle, high), (rows, low, start + middle)]
-            else:
-                agrees[np.argmax(_range(hz))] |= not agrees.any()
-                waiting += [(rows[side], low, high) for side in (agrees, ~agrees)]
-
-
-def _in_motion(points: DataFrame, least_hz: float, longest: int) -> DataFrame:
-    """The points of the spells in which some PMU of their area moves, with the spell's ``onset``.
-
-    A PMU moves where it covers ``least_hz`` within one cycle of the slowest mode. A spell goes on
-    over any pause that a fit could bridge, which is half of the longest stretch.
-    """
-    reach_us, pause_us = longest * _STEP_US // (2 * _LONGEST_CYCLES), (longest // 2 + 1) * _STEP_US
-    in_block = Window.partitionBy("pmu_id", "time_block").orderBy("time_us")
-    cycle = in_block.rangeBetween(-reach_us, reach_us)
-    moving = (
-        with_margins(points, "grid_time", reach_us, reach_us)
-        .withColumn("range_hz", F.max("freq_hz").over(cycle) - F.min("freq_hz").over(cycle))
-        .where(~F.col("in_margin") & (F.col("range_hz") >= least_hz))
-        .selectExpr("grid_area", "grid_time", "true AS moves")
-        .distinct()
+    used: np.ndarray
+    onset: float
+    poles: np.ndarray
+
+    def waves(self, lead_s: float = 0.0) -> np.ndarray:
+        """Each mode's wave, which is 1 where it is largest, begun ``lead_s`` before the onset."""
+        since = (self.times - self.onset)[..., None]
+        exponents = self.poles * np.maximum(since, -lead_s) - self.growth()
+        return np.exp(exponents) * (since >= -lead_s)
+
+    def growth(self) -> np.ndarray:
+        return np.maximum(self.poles.real, 0) * (self.times.max() - self.onset)
+
+    def regress(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each PMU's coefficients of level, drift and waves for some values, and the rest."""
+        since, waves = (self.times - self.onset)[..., None], self.waves()
+        design = np.concatenate([np.ones_like(since), since, waves.real, -waves.imag], axis=2)
+        weighted = design.transpose(0, 2, 1) * self.used[:, None, :]
+        found = np.linalg.pinv(weighted @ design, 1e-13, hermitian=True) @ (weighted @ values)
+        return found, values - design @ found
+
+    def solve(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each PMU's level and drift, its complex amplitudes, and all residuals."""
+        found, rest = (part[..., 0] for part in self.regress(self.hz[..., None]))
+        real, imaginary = np.split(found[:, 2:], 2, axis=1)
+        return found[:, :2], real + 1j * imaginary, rest
+
+    def misfit(self) -> float:
+        return float(np.sum(self.solve()[2][self.used] ** 2))
+
+    def with_poles(self, poles: np.ndarray) -> "_Fit":
+        turning = np.clip(poles.imag, *np.multiply(BAND_HZ, math.tau))
+        growing = np.clip(poles.real, -turning, np.minimum(turning, 20 / (np.ptp(self.times) + 1)))
+        return self._replace(poles=growing + 1j * turning)
+
+
+def _with_another_mode(fit: _Fit) -> _Fit:
+    """Add the damped wave that takes the most energy out of all PMUs' residuals."""
+    since = fit.times - fit.onset
+    is_swinging = fit.used & (since >= 0)
+    pmus, since, rest = np.nonzero(is_swinging)[0], since[is_swinging], fit.solve()[2][is_swinging]
+    steps = np.rint(since * _GRID_HZ).astype(int)
+    size = 4 << int(steps.max(initial=_GRID_HZ)).bit_length()
+    hz, offers = np.fft.rfftfreq(size, 1 / _GRID_HZ), []
+    in_band = (BAND_HZ[0] <= hz) & (hz <= BAND_HZ[1])
+    for decay in _DECAYS:
+        envelope, grid = np.exp(-decay * since), np.zeros((len(fit.hz), size))
+        norms = np.sqrt(np.bincount(pmus, envelope**2, len(grid))) + 1e-9
+        np.add.at(grid, (pmus, steps), rest * envelope / norms[pmus])
+        energy = np.sum(abs(np.fft.rfft(grid)[:, in_band]) ** 2, axis=0)
+        offers.append((energy.max(), -decay, math.tau * hz[in_band][energy.argmax()]))
+    return fit.with_poles(np.append(fit.poles, complex(*max(offers)[1:])))
+
+
+def _with_best_poles(fit: _Fit) -> _Fit:
+    """Levenberg-Marquardt steps on the poles, with the linear part projected out."""
+    misfit, caution = fit.misfit(), 1e-3
+    for _ in range(_STEPS):
+        _, amplitudes, rest = fit.solve()
+        slopes = amplitudes[:, None] * fit.waves() * (fit.times - fit.onset)[..., None]
+        slopes = fit.regress(np.concatenate([slopes.real, -slopes.imag], axis=2))[1][fit.used]
+        normal = slopes.T @ slopes * (1 + caution * np.eye(slopes.shape[1]))
+        real, imaginary = np.split(np.linalg.pinv(normal) @ slopes.T @ rest[fit.used], 2)
+        trial = fit.with_poles(fit.poles + real + 1j * imaginary)
+        gain = misfit - trial.misfit()
+        if gain > 0:
+            fit, misfit = trial, misfit - gain
+        if abs(gain) <= 1e-5 * misfit:
+            break
+        caution *= 0.2 if gain > 0 else 10
+    return fit
+
+
+def _with_best_onset(fit: _Fit, is_sample: np.ndarray) -> _Fit:
+    """Move the onset to where the waves begin to help, and leave out the spikes."""
+    _, amplitudes, rest = fit.solve()
+    flat = rest + np.sum(amplitudes[:, None] * fit.waves(), axis=2).real
+    swinging = flat - np.sum(amplitudes[:, None] * fit.waves(lead_s=10), axis=2).real
+    limit = _SPIKE_DEVIATIONS * max(math.sqrt(np.mean(rest[fit.used] ** 2)), _LEAST_NOISE_HZ)
+    harm = np.minimum(abs(swinging), limit) ** 2 - np.minimum(abs(flat), limit) ** 2
+    instants, places = np.unique(fit.times[is_sample], return_inverse=True)
+    onset = instants[np.cumsum(np.bincount(places, harm[is_sample])[::-1])[::-1].argmin()]
+    used = is_sample & (np.minimum(abs(swinging), abs(flat)) <= limit)
+    return fit._replace(onset=onset, used=used | is_sample & ~used.any(axis=1, keepdims=True))
+
+
+def _explains_more(richer: _Fit, simpler: _Fit) -> bool:
+    """Whether one more mode gains far more than the best wave in pure noise would."""
+    pmus, misfit = len(richer.hz), richer.misfit()
+    noise = max(misfit / richer.used.sum(), _LEAST_NOISE_HZ**2)
+    return simpler.misfit() - misfit > noise * (2 * pmus + 14 * math.sqrt(pmus) + 30)
+
+
+def _fit_ringdown(fit: _Fit, is_sample: np.ndarray) -> _Fit:
+    """Add modes while they matter, and then take out those that later ones have made needless."""
+
+    def polished(rough: _Fit) -> _Fit:
+        for _ in range(2):
+            rough = _with_best_onset(_with_best_poles(rough), is_sample)
+        return rough
+
+    fit = polished(_with_another_mode(fit))
+    while len(fit.poles) < MAX_MODES and _explains_more(richer := _with_another_mode(fit), fit):
+        fit = polished(richer)
+    while len(fit.poles) > 1:
+        fewer = (fit.with_poles(np.delete(fit.poles, mode)) for mode in range(len(fit.poles)))
+        if _explains_more(fit, simpler := _with_best_poles(min(fewer, key=_Fit.misfit))):
+            break
+        fit = polished(simpler)
+    return _with_best_poles(fit)
+
+
+def _modes_of(samples: pa.Table) -> Iterator[tuple]:
+    """The columns from ``mode_index`` on for one recording's samples, sorted by PMU and time."""
+    pmus, counts = np.unique(samples["pmu_id"], return_counts=True)
+    is_sample = np.arange(counts.max()) < counts[:, None]
+    times, hz, is_smooth = padded = np.zeros((3, *is_sample.shape))
+    padded[:, is_sample] = [samples[name].to_numpy() for name in ("s", "freq_hz", "is_smooth")]
+    levels = np.array([np.median(row[:count]) for row, count in zip(hz, counts)])
+    hz = np.clip(hz - levels[:, None], -1e3, 1e3)
+    # Until the onset is known, the time just before the first swing is left out.
+    swing_s = samples["swing_s"][0].as_py()
+    times[~is_sample] = swing_s
+    used = (is_smooth > 0) & ((times >= swing_s) | (times < swing_s - 2))
+    used |= is_sample & ~used.any(axis=1, keepdims=True)
+    fit = _fit_ringdown(_Fit(times, hz, used, swing_s, np.zeros(0, complex)), is_sample)
+    trends, amplitudes, _ = fit.solve()
+    for index, mode in enumerate(np.argsort(fit.poles.imag), 1):
+        pole, shape = fit.poles[mode], amplitudes[:, mode] * np.exp(-fit.growth()[mode])
+        shared = fit.onset, np.clip(pole.imag / math.tau, *BAND_HZ), -pole.real / abs(pole)
+        for pmu, swing, level, (base, drift) in zip(pmus, shape, levels, trends):
+            yield index, pmu, *shared, abs(swing), np.angle(swing), level + base, drift
+
+
+def _fit_recordings(samples: pa.Table, recordings: np.ndarray) -> dict:
+    found = []
+    for rows in group_slices(recordings):
+        recording = [samples[name][rows.start].as_py() for name in RECORDING]
+        found += [(*recording, *row) for row in _modes_of(samples[rows])]
+    return dict(zip(_COLUMNS, zip(*found)))
+
+
+def _ringdown_samples(samples: DataFrame, fit_s: float) -> DataFrame:
+    """The samples of ringdowns within ``fit_s`` of their first swing, at ``swing_s``."""
+    reached = wave_arrivals(samples).groupBy(RECORDING).count()
+    hour = clock.quotient(clock.elapsed_us("recording_start", "event_time"), clock.HOUR)
+    in_order = Window.partitionBy(*RECORDING, "pmu_id", hour).orderBy("event_time")
+    back, ahead = (F.col("freq_hz") - near("freq_hz").over(in_order) for near in (F.lag, F.lead))
+    jump = F.greatest(F.least(back, ahead), -F.greatest(back, ahead), F.lit(0))
+    samples = samples.withColumns(
+        {
+            "s": clock.elapsed_us("recording_start", "event_time") / clock.SECOND,
+            "swings": F.col("departure_hz").between(SWING_HZ, ARRIVAL_HZ),
+            "lasts": F.lead("departure_hz").over(in_order) >= SWING_HZ / 2,
+            "is_smooth": jump <= ARRIVAL_HZ,
+            "opens": back.isNull(),
+        }
+    )
+    totals = samples.groupBy(RECORDING).agg(
+        F.count_distinct("pmu_id").alias("pmus"),
+        F.count_if("swings").alias("swinging"),
+        F.expr("coalesce(min(if(swings AND lasts, s, NULL)), min(if(swings, s, NULL))) AS swing_s"),
     )
-    first, last = (clock.period_number(time, TIME_BLOCK_US) for time in ("grid_time", "until"))
-    by_area = Series.in_time("grid_area", order="grid_time")
-    spells = episodes(moving, by_area, "moves", {}, pause_us).select(
-        "grid_area",
-        clock.period_number("grid_time", _STEP_US).alias("onset"),
-        clock.period_number("until", _STEP_US).alias("last_step"),
-        F.explode(F.sequence(first, last)).alias("time_block"),
+    ringdowns = totals.join(reached, RECORDING, "left").where(
+        f"2 * zeroifnull(count) < pmus AND swinging >= {SWING_SAMPLES}"
+    )
+    # One sample an hour stays in any case, from which a PMU that missed the swing gets its level.
+    is_near = f"abs(s - swing_s) <= {fit_s}"
+    kept = samples.join(ringdowns, RECORDING).where(f"{is_near} OR opens")
+    return kept.selectExpr(
+        *(*RECORDING, "pmu_id", "freq_hz", "swing_s"),
+        f"if({is_near}, s, swing_s - {fit_s}) AS s",
+        f"is_smooth AND {is_near} AS is_smooth",
     )
-    near = points.withColumn("time_block", first).join(spells, ["grid_area", "time_block"])
-    return near.where("step BETWEEN onset AND last_step").select(*points.columns, "onset")
 
 
-def _in_blocks(points: DataFrame, longest: int) -> DataFrame:
-    """Each point once for every block that sees it, with that block's first step as ``origin``.
+def oscillation_modes(readings: DataFrame, sites: DataFrame, fit_s: float = 300.0) -> DataFrame:
+    """One row per ringdown, mode and PMU, to warn of modes that are ``poorly_damped``.
 
-    A spell's first block has its overlap just before the ``onset``, so most spells need no other.
-    """
-    size, step = F.lit(_BLOCK_STRETCHES * longest), F.col("step")
-    ends = step - 2 * longest, step
-    first, last = (at - F.pmod(at - F.col("onset") + 2 * longest, size) for at in ends)
-    origins = F.sequence(first, last, size)
-    return points.select("grid_area", "pmu_id", "freq_hz", step, F.explode(origins).alias("origin"))
+    ``readings`` may come from disturbance recorders or from the archive. A ringdown is a recording
+    that swings, while a lasting disturbance reaches fewer than half of its PMUs. With t in seconds
+    since the ``onset``, a PMU's frequency is ``base_hz + drift_hz_s * t``, plus from then on, for
+    one to three modes, ``amplitude_hz * exp(-s * t) * cos(2 * pi * mode_hz * t + phase_rad)``. A
+    growing mode has a negative ``damping_ratio``.
 
-
-def _search_blocks(points: pa.Table, blocks: np.ndarray, **limits) -> dict:
-    pmu_ids, steps, values = (points[name].to_numpy() for name in ("pmu_id", "step", "freq_hz"))
-    found = []
-    for rows in group_slices(blocks):
-        area, origin = (points[name][rows.start].as_py() for name in ("grid_area", "origin"))
-        pmus, place = np.unique(pmu_ids[rows], return_inverse=True)
-        hz = np.full((len(pmus), (_BLOCK_STRETCHES + 2) * _longest(limits["band_hz"])), np.nan)
-        hz[place, steps[rows] - origin] = values[rows]
-        modes = _Search(pmus, hz, **limits).modes()
-        found += [(area, origin + start, *rest) for start, *rest in modes]
-    return {name: [mode[place] for mode in found] for place, name in enumerate(_COLUMNS)}
-
-
-def oscillation_modes(
-    readings: DataFrame,
-    sites: DataFrame,
-    min_amplitude_hz: float = 0.01,
-    band_hz: tuple[float, float] = (0.1, 2.5),
-    glitches: Glitches = Glitches(),
-) -> DataFrame:
-    """One row per area, swing and mode in the band, to warn of those that are ``poorly_damped``.
-
-    A growing mode has a negative ``damping_ratio``. ``amplitude_hz`` is the greatest that any PMU
-    reaches within ``span_s`` of ``start_time``. ``shape`` gives every PMU's swing relative to that
-    one; phases near 180 degrees mark PMUs that swing against it. A PMU takes part if it has half of
-    a swing's samples. A swing that outlasts ten cycles of the band's lowest frequency gives a row
-    for each part.
+    A ringdown is one incident, and is fitted within ``fit_s`` of its first swing. For recordings
+    that go on for hours, ``swings.swing_modes`` finds and fits each swing in them.
     """
-    samples = without_glitches(frequency_samples(readings), glitches)
-    points = materialize(
-        resample(samples, _STEP_US, _BRIDGED_US)
-        .join(areas_of(sites), "pmu_id")
-        .withColumn("step", clock.period_number("grid_time", _STEP_US))
-        .drop("interpolated")
-    )
-    longest = _longest(band_hz)
-    blocks = _in_blocks(_in_motion(points, min_amplitude_hz, longest), longest)
-    search = partial(_search_blocks, least_hz=min_amplitude_hz, band_hz=band_hz)
+    # Fitting costs far more than the samples' size suggests, so the tasks are not left to merge.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    samples = _ringdown_samples(recorded_samples(readings, sites), fit_s)
+    samples = samples.repartition(tasks, *RECORDING).sortWithinPartitions(*RECORDING, "pmu_id", "s")
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return map_groups(blocks, ["grid_area", "origin"], search, schema).selectExpr(
-        "grid_area",
-        f"timestamp_micros(start * {_STEP_US}) AS start_time",
-        *list(_COLUMNS)[2:],
-        f"damping_ratio < {POOR_DAMPING} AS poorly_damped",
+    names = list(_COLUMNS)
+    return map_sorted_groups(samples, RECORDING, _fit_recordings, schema).select(
+        *names[:4],
+        clock.shifted("recording_start", F.expr("bigint(rint(onset_s * 1e6))")).alias("onset"),
+        *names[5:7],
+        (F.col("damping_ratio") < POOR_DAMPING).alias("poorly_damped"),
+        *names[7:],
     )

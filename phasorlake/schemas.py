@@ -16,6 +16,7 @@ READINGS = (
     f"rocof_hz_s double, voltages {_PHASES}, currents {_PHASES}"
 )
 READING_BACKFILLS = f"backfill_id bigint, {READINGS}"
+RECORDER_READINGS = "pmu_id bigint, event_time timestamp, stat int, freq_hz double"
 REVIEW_WINDOWS = (
     "window_id bigint, pmu_id bigint, window_start timestamp, window_end timestamp, "
     "disturbance string"
@@ -38,6 +39,7 @@ BY_TABLE = {
     "commands": COMMANDS,
     "readings": READINGS,
     "reading_backfills": READING_BACKFILLS,
+    "recorder_readings": RECORDER_READINGS,
     "review_windows": REVIEW_WINDOWS,
     "endpoints": ENDPOINTS,
     "pmu_sites": PMU_SITES,

@@ -174,6 +174,10 @@ def reading_backfills(rng: random.Random) -> list[tuple]:
     return _with_repeats([(-number, *row) for number, row in enumerate(uploads, 1)], rng)
 
 
+def recorder_readings(rng: random.Random) -> list[tuple]:
+    return [(pmu_id, time, stat, freq_hz) for pmu_id, time, _, stat, freq_hz, *_ in readings(rng)]
+
+
 def review_windows(_: random.Random) -> list[tuple]:
     return [
         (-1, 1, -DAY, 50 * 365 * DAY, None),
@@ -239,6 +243,7 @@ MAKERS = {
         commands,
         readings,
         reading_backfills,
+        recorder_readings,
         review_windows,
         endpoints,
         pmu_sites,
