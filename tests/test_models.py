@@ -14,15 +14,17 @@ from phasorlake.analytics.lines import neighbours
 from phasorlake.functions.clock import MILLISECOND, SECOND
 from phasorlake.jobs import studies
 from phasorlake.models import anomalies, classifier, clusters, estimation, forecast
-from phasorlake.models.location import disturbance_location
-from phasorlake.models.modes import oscillation_modes
+from phasorlake.models.origins import event_origins
 from phasorlake.models.recovery import missing_phasor_recovery, with_site_ratings
+from phasorlake.models.swings import swing_modes
 from phasorlake.plans.groups import map_groups
 from phasorlake.sources.store import Store
 from phasorlake.sources.tables import load, load_all
 from tests.odd_rows import MIDNIGHT
 from tests.support import assert_same_rows, dataframe, is_usable, plain_samples, rows_of
 
+HOW_SURE = "distance_s", "expected_error"
+
 
 def reading(pmu_id, seconds, freq_hz=50.0, voltages=(), stat=0, rocof=0.0):
     time = MIDNIGHT + int(
@@ -189,7 +191,7 @@ def test_growing_and_slow_modes_are_found_across_gaps(spark):
         for t in (tick / 10 for tick in range(10 * seconds))
         if not (pmu_id == 1 and 3 <= t < 5 or pmu_id == 2 and t == 7)
     ]
-    modes = oscillation_modes(dataframe(spark, "readings", rows), sites(spark, 3))
+    modes = swing_modes(dataframe(spark, "readings", rows), sites(spark, 3))
     for mode, (_, *truth) in zip(modes.orderBy("start_time").collect(), truths, strict=True):
         assert [mode.mode_hz, mode.damping_ratio] == pytest.approx(truth, abs=0.003)
         found = [cmath.rect(pmu.magnitude, math.radians(pmu.phase_deg)) for pmu in mode.shape]
@@ -205,7 +207,7 @@ def ringdown(onset, seconds, hz, damping):
 
 
 def timed_modes(spark, rows):
-    modes = oscillation_modes(dataframe(spark, "readings", rows), sites(spark, 2))
+    modes = swing_modes(dataframe(spark, "readings", rows), sites(spark, 2))
     seconds = f"(unix_micros(start_time) - {MIDNIGHT}) / 1e6"
     return np.array(sorted(modes.selectExpr(seconds, "span_s", "mode_hz", "fit").collect()))
 
@@ -233,7 +235,7 @@ def test_quiet_points_are_not_gathered_for_the_fit(spark, monkeypatch):
         gathered.append(points.count())
         return map_groups(points, *arguments)
 
-    monkeypatch.setattr("phasorlake.models.modes.map_groups", counting)
+    monkeypatch.setattr("phasorlake.models.swings.map_groups", counting)
     ticks = [*range(4000, 5950), *range(6050, 8000)]
     quiet = [reading(n, tick / 10, 50 + rng.gauss(0, 0.0005)) for n in (0, 1) for tick in ticks]
     found = timed_modes(spark, quiet + ringdown(595, 10, 0.8, 0.02))
@@ -245,7 +247,7 @@ def test_modes_are_where_analysts_saw_oscillations(spark, sample_dir):
     tables = "readings", "pmu_sites", "review_windows"
     readings, registry, windows = load_all(spark, sample_dir.with_name("sf0.1"), *tables)
     swings, found = defaultdict(list), defaultdict(list)
-    modes = oscillation_modes(readings, registry).withColumn("pmu_id", F.explode("shape.pmu_id"))
+    modes = swing_modes(readings, registry).withColumn("pmu_id", F.explode("shape.pmu_id"))
     for pmu_id, start, span_s in rows_of(modes.select("pmu_id", "start_time", "span_s")):
         swings[pmu_id].append((start, start + span_s * SECOND))
     in_areas = windows.join(registry.where("grid_area IS NOT NULL"), "pmu_id", "left_semi")
@@ -267,7 +269,7 @@ def test_modes_of_a_known_ringdown(spark):
                 ) + 0.05 * fast_shape[pmu_id] * swing(t, 1.1, 0.08)
             rows.append(reading(pmu_id, t, freq_hz + (0.4 if tick == 33 else 0)))
     slow, fast = (
-        oscillation_modes(dataframe(spark, "readings", rows), sites(spark, 4))
+        swing_modes(dataframe(spark, "readings", rows), sites(spark, 4))
         .orderBy("mode_hz")
         .collect()
     )
@@ -295,7 +297,7 @@ def test_origin_of_a_known_wave(spark):
     rows += [reading(0, 100, 49.0)]
     rows += [reading(n, 200 + t / 10, 50 - t / (10 + n)) for n in (0, 1) for t in range(9)]
     lines = chain(spark, 20.0, 40.0, 30.0, 60.0)
-    events = disturbance_location(dataframe(spark, "readings", rows), sites(spark, 5), lines)
+    events = event_origins(dataframe(spark, "readings", rows), sites(spark, 5), lines)
     event, *unclear = events.orderBy("start_time").collect()
     assert [(row.finding, row.origin_pmu, row.line_share) for row in unclear] == [
         ("no_arrival", None, None),
@@ -332,7 +334,7 @@ def test_recovery_follows_a_swing_through_a_long_gap(spark):
         for phase, turn in ((1, 1), (2, 1j))
     ]
     recovered = missing_phasor_recovery(dataframe(spark, "readings", rows), chain(spark, 5.0, 5.0))
-    assert_same_rows(recovered.drop("distance_s"), expected, tolerance=1e-4)
+    assert_same_rows(recovered.drop(*HOW_SURE), expected, tolerance=1e-4)
 
 
 def test_gaps_of_any_length_are_rebuilt_in_full_and_the_rest_is_reported(spark):
@@ -355,7 +357,7 @@ def test_gaps_of_any_length_are_rebuilt_in_full_and_the_rest_is_reported(spark):
         for phase, polar in enumerate(values, 1)
     ]
     recovered = missing_phasor_recovery(dataframe(spark, "readings", rows), chain(spark, 5.0))
-    assert_same_rows(recovered.drop("distance_s"), expected, tolerance=1e-6)
+    assert_same_rows(recovered.drop(*HOW_SURE), expected, tolerance=1e-6)
 
 
 def test_rebuilt_voltages_are_rated_by_their_site(spark):
@@ -394,3 +396,26 @@ def test_recovery_of_sample_readings_that_were_held_out(spark, sample_dir):
         assert np.isfinite(found).mean() > 0.95
         assert np.nanmedian(found) < 0.01
     assert np.nanquantile(errors["voltage"], 0.9) < 0.05
+
+
+def test_recovery_of_whole_recordings_states_honest_errors(spark, sample_dir):
+    readings, lines = load_all(spark, sample_dir.with_name("sf0.1"), "readings", "grid_lines")
+    is_held_out = F.expr("pmod(hash(unix_seconds(event_time) div 1800, pmu_id, 1), 8) = 0")
+    firsts = "stack(2, 'voltage', get(voltages, 0), 'current', get(currents, 0)) AS (kind, sent)"
+    truth = readings.where(is_held_out).where("stat = 0").selectExpr("pmu_id", "event_time", firsts)
+    spoiled = readings.withColumn("stat", F.when(~is_held_out, F.col("stat")))
+    rebuilt = missing_phasor_recovery(spoiled, lines).where("phase = 1 AND distance_s > 60")
+    compared = truth.distinct().join(rebuilt, ["pmu_id", "event_time", "kind"])
+    errors = defaultdict(list)
+    columns = "kind", "sent", "expected_error", "magnitude", "angle_rad"
+    for kind, sent, stated, *polar in rows_of(compared.select(*columns)):
+        if sent and is_usable(*sent.values()) and sent["magnitude"]:
+            errors[kind].append((abs(cmath.rect(*polar) / cmath.rect(*sent.values()) - 1), stated))
+
+    # Without a metered line into its bus, nothing tells a PMU's load hours later. Such rows say so.
+    bounds = {"voltage": ([0.05, 0.2], [0.001, 0.002]), "current": ([0.4, 2.0], [0.01, 0.05])}
+    for kind, (of_all, of_trusted) in bounds.items():
+        true, stated = np.array(errors[kind]).T
+        assert 0.85 < np.mean(true <= stated) < 0.98 and np.mean(stated < 0.05) > 0.1
+        assert (np.quantile(true, [0.5, 0.9]) < of_all).all()
+        assert (np.quantile(true[stated < 0.05], [0.5, 0.9]) < of_trusted).all()
