@@ -11,6 +11,7 @@ partition grows for ever, and the streams of a day fill the same few at a time.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,16 @@ class History:
         return store.read(self.name).drop(*PARTITIONS)
 
 
+class _Range(NamedTuple):
+    """A run of blocks in one bucket, and the places that are wanted from it."""
+
+    bucket: str
+    low_block: int
+    high_block: int
+    first: int
+    last: int
+
+
 class Load:
     """The ``rows`` of one load that the history ``seen`` lacks, and their ``keys``.
 
@@ -84,15 +95,12 @@ class Load:
         self._seen, self._bits, self._last = seen, block_bits, last or seen.place
         self._progress = self.store.read(PROGRESS) if PROGRESS in self.store else None
         self._carry_type = carry_type
-        self._survey(rows)
-        if self.is_late:
-            in_blocks = self.keys.where(IS_LATE).selectExpr("*", "explode(blocks) AS touched")
-            start, until = f"touched << {block_bits}", f"touched + 1 << {block_bits}"
-            spans = self._spans(in_blocks, f"greatest({start}, low)", f"least({until}, high + 1)")
-            known = self._partitions_of(seen, spans)
+        if overlaps := self._survey(rows):
+            known = self._read(seen, overlaps)
             self._survey(materialize(rows.join(known, seen.identity, "left_anti")))
 
-    def _survey(self, rows: DataFrame) -> None:
+    def _survey(self, rows: DataFrame) -> list[_Range]:
+        """Take ``rows`` as the load, and tell where earlier loads may have brought the same."""
         first, last = self._seen.place, self._last
         buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         begun = [] if self._seen.is_timed else [clock.utc_date(F.min("received_at"))]
@@ -118,38 +126,42 @@ class Load:
             f"coalesce(first_block, {first_block}) AS first_block",
             "greatest(longest, longest_here) AS longest",
         )
-        self.rows = rows
-        self.keys, (self.is_late,) = materialize_and_observe(keys, f"any({IS_LATE}) IS TRUE")
+        own_blocks = "transform(blocks, block -> struct(bucket, block - first_block))"
+        self.keys, (partitions, *ends) = materialize_and_observe(
+            keys,
+            f"array_distinct(flatten(collect_set(if({IS_LATE}, {own_blocks}, NULL))))",
+            f"min(if({IS_LATE}, low, NULL))",
+            f"max(if({IS_LATE}, least(high, reach), NULL))",
+        )
+        self.rows, self.is_late = rows, bool(partitions)
+        return [_Range(bucket, block, block, *ends) for bucket, block in partitions]
 
     def _block(self, place: Sql) -> Sql:
         return f"({place} >> {self._bits}) - first_block"
 
-    def _spans(self, keys: DataFrame, start: Sql, until: Sql) -> DataFrame:
-        bounds = f"{start} AS first", f"least({until} - 1, reach) AS last"
-        spans = keys.where("reach IS NOT NULL").selectExpr(
-            f"{self.key} AS owner", "bucket", "first_block", *bounds
-        )
-        return spans.where("first <= last")
-
-    def _partitions_of(self, history: History, spans: DataFrame) -> DataFrame:
-        """A history under a filter that the spans pass, with one range per run of blocks."""
-        blocks = (F.expr(self._block(end)) for end in ("first", "last"))
-        ranges = spans.groupBy("bucket", *blocks).agg(F.min("first"), F.max("last")).collect()
+    def _read(self, history: History, ranges: list[_Range]) -> DataFrame:
         wanted = " OR ".join(
             f"bucket = '{bucket}' AND block BETWEEN {low} AND {high} AND {history.between(*ends)}"
             for bucket, low, high, *ends in ranges
         )
         # The filter alone would spare Spark from opening other buckets, but not from listing them.
-        rows = self.store.read(history.name, {f"bucket={row.bucket}" for row in ranges})
+        rows = self.store.read(history.name, {f"bucket={each.bucket}" for each in ranges})
         return rows.where(wanted or "false").drop(*PARTITIONS)
 
     def stored(
         self, history: History, keys: DataFrame, start: Sql, until: Sql = str(ENDLESS)
     ) -> DataFrame:
         """Earlier loads' rows from ``start`` up to just before ``until``, for some ``keys``."""
-        spans = self._spans(keys, start, until)
+        bounds = f"{start} AS first", f"least({until} - 1, reach) AS last"
+        spans = (
+            keys.where("reach IS NOT NULL")
+            .selectExpr(f"{self.key} AS owner", "bucket", "first_block", *bounds)
+            .where("first <= last")
+        )
+        blocks = (F.expr(self._block(end)) for end in ("first", "last"))
+        ranges = spans.groupBy("bucket", *blocks).agg(F.min("first"), F.max("last")).collect()
         inside = F.expr(f"{self.key} = owner AND {history.place} BETWEEN first AND last")
-        return self._partitions_of(history, spans).join(spans, inside, "left_semi")
+        return self._read(history, [_Range(*row) for row in ranges]).join(spans, inside, "semi")
 
     def _placed(self, history: History, rows: DataFrame) -> DataFrame:
         homes = rows.join(self.keys.select(self.key, "bucket", "first_block"), self.key)

@@ -181,6 +181,11 @@ def test_a_repair_ends_where_the_cut_rejoins_and_goes_on_where_it_does_not(spark
     assert_same_rows(chunks.FRAMES.read(store).drop("destination"), expected)
     assert changed[1, "plain"] == 1 and changed[1, "interlocked"] > 3000
 
+    at_once = Feed(spark, tmp_path / "at once", "chunks", chunks.split_stream)
+    at_once.deliver(batches[0])
+    at_once.deliver(batches[1] + batches[2])
+    assert_same_rows(at_once.plain(chunks.FRAMES).drop("destination"), expected)
+
 
 def test_each_frequency_is_published_once_and_only_late_bytes_retract(spark, tmp_path):
     fifty, sixty = Pmu(format=0), Pmu(format=0, nominal_hz=60)
