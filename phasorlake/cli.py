@@ -51,6 +51,8 @@ JOBS = (
     studies.write_frequency_rollup,
     studies.write_trends,
     studies.write_trigger_captures,
+    studies.write_oscillation_modes,
+    studies.write_disturbance_locations,
     studies.score_anomalies,
     studies.cluster_disturbances,
     studies.classify_disturbances,

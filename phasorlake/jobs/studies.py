@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phasorlake.analytics import frequency, triggers
-from phasorlake.models import anomalies, classifier, clusters, forecast
+from phasorlake.models import anomalies, classifier, clusters, forecast, location, modes
 from phasorlake.operators import fleet
 from phasorlake.operators.configs import configurations
 from phasorlake.plans.ranks import value_at_percent
@@ -35,6 +35,19 @@ def write_trigger_captures(readings: DataFrame, sites: DataFrame, output: str) -
     return triggers.summarize_captures(captured)
 
 
+def write_oscillation_modes(readings: DataFrame, sites: DataFrame, output: str) -> DataFrame:
+    """Write and return the ``oscillation_modes`` of recorded or archived readings."""
+    return publish(modes.oscillation_modes(readings, sites), output, "oscillation_modes")
+
+
+def write_disturbance_locations(
+    readings: DataFrame, sites: DataFrame, lines: DataFrame, output: str
+) -> DataFrame:
+    """Write and return the ``disturbance_locations`` of recorded or archived readings."""
+    located = location.disturbance_location(readings, sites, lines)
+    return publish(located, output, "disturbance_locations")
+
+
 def score_anomalies(readings: DataFrame, output: str) -> DataFrame:
     """Write each PMU's mean and covariance to ``profiles``, and return every reading's score."""
     observed = anomalies.observations(readings)

@@ -30,7 +30,10 @@ def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
 
 
 def batching(files_per_batch: int | None) -> dict[str, str]:
-    """File stream options: a backlog is worked off in bounded batches, and no file is too old."""
+    """File stream options: a backlog is worked off in bounded batches, and no file is too old.
+
+    Spark then remembers every file's name. A feed of a file a second belongs in a ``landing``.
+    """
     limit = (
         {"maxFilesPerTrigger": str(files_per_batch)}
         if files_per_batch
