@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.llm.texts import flat_bytes, hash_slots
+from phasorlake.llm.texts import flat_bytes
 from phasorlake.sources.scratch import materialize
 
 ORDER = 5
@@ -23,7 +23,9 @@ NOTHING, GAP = 0, ord(" ")
 UNSEEN_LETTER = 1e-3
 
 _COUNT_POWER = 0.8
-_SYMBOL_BITS, _CACHE_BITS = 21, 20
+_SYMBOL_BITS = 21
+# Steps from so many states by so many symbols are worked out in advance, and others when needed.
+_COMMON_STATES, _COMMON_SYMBOLS = 1 << 16, 64
 _ROOT = 0
 
 
@@ -57,6 +59,10 @@ def count_character_grams(examples: DataFrame, max_grams: int = MAX_GRAMS) -> pa
     return grams.select("gram", "weight").toArrow()
 
 
+def _commonest(counts: np.ndarray, most: int) -> np.ndarray:
+    return np.sort(np.argsort(-counts, kind="stable")[: min(most, np.count_nonzero(counts))])
+
+
 class CharacterModel:
     """The model of a table from ``count_character_grams``. It has at most five entries per gram."""
 
@@ -88,6 +94,10 @@ class CharacterModel:
             costs = (in_units(nats) for nats in (-np.log(own), np.log1p(totals / kinds)))
             levels.append([keys, *(part.astype(np.int32) for part in (following[first], *costs))])
         self._keys, self._following, self._costs, self._backoffs = map(np.concatenate, zip(*levels))
+        visits = np.bincount(np.concatenate(contexts), np.tile(weights, ORDER))
+        self._common_states = _commonest(visits, _COMMON_STATES)
+        letters = _commonest(np.bincount(last, weights), _COMMON_SYMBOLS)
+        self._common_symbols = np.union1d(letters, [NOTHING, GAP])
 
     def _look_up(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_idle = (symbols == NOTHING) | (symbols == GAP) & (states == self.start)
@@ -105,18 +115,27 @@ class CharacterModel:
         return np.where(symbols == GAP, self.start, following), costs
 
     @cached_property
-    def _recent(self) -> np.ndarray:
-        """The latest step in each hash slot: its key, then its cost and state in one number."""
-        return np.full((1 << _CACHE_BITS, 2), -1)
+    def _common_steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cost and state in one number, for the commonest states and symbols, and where each is.
+
+        All others are in the first row or column, which hold -1.
+        """
+        states, symbols = self._common_states, self._common_symbols
+        steps = np.full((len(states) + 1, len(symbols) + 1), -1)
+        for column, symbol in enumerate(symbols, 1):
+            following, costs = self._look_up(states, np.full_like(states, symbol))
+            steps[1:, column] = costs << 32 | following
+        rows, columns = np.zeros(len(self._shorter), np.intp), np.zeros(symbols[-1] + 2, np.intp)
+        rows[states] = np.arange(1, len(states) + 1) * steps.shape[1]
+        columns[symbols] = np.arange(1, len(symbols) + 1)
+        return steps.ravel(), rows, columns
 
     def advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state after each symbol, and the symbol's cost. A second gap in a row is free."""
-        keys = states << _SYMBOL_BITS | symbols
-        slots = hash_slots(keys, _CACHE_BITS)
-        held, steps = self._recent.take(slots, 0).T
-        if len(missed := np.flatnonzero(held != keys)):
-            missed = missed[np.argsort(keys[missed])]
-            following, costs = self._look_up(states[missed], symbols[missed])
-            steps[missed] = costs << 32 | following
-            self._recent[slots[missed]] = np.column_stack([keys[missed], steps[missed]])
+        table, rows, columns = self._common_steps
+        steps = table.take(rows.take(states) + columns.take(symbols, mode="clip"))
+        if steps.min(initial=0) < 0:
+            rare = np.flatnonzero(steps < 0)
+            following, costs = self._look_up(states[rare], symbols[rare])
+            steps[rare] = costs << 32 | following
         return steps & 0xFFFFFFFF, steps >> 32

@@ -2,7 +2,8 @@
 
 No path is ever pruned. But behind a certain gap, or enough certain letters to fill the model's
 context, all paths are in the same state. So the lattice falls apart into stretches that can be
-decoded alone, and thousands of those take their steps together.
+decoded alone, and thousands of those take their steps together. A step covers one *fork*: a column
+with several readings, and the certain columns behind it whose cost still depends on the choice.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from phasorlake.llm.character_model import GAP, ORDER, CharacterModel, in_units
+from phasorlake.llm.character_model import GAP, NOTHING, ORDER, CharacterModel, in_units
 from phasorlake.llm.texts import Memo
 
 # The symbol of a reading that gives the column's own character.
@@ -18,9 +19,9 @@ ITSELF = -1
 
 _STRETCHES_AT_ONCE = 8192
 # Stretches that together need more entries than this are decoded in two halves.
-_MAX_ENTRIES = 1 << 22
+_MAX_ENTRIES = 1 << 21
 # Arrays only pay for so many stretches; the few that are longer than all others go one by one.
-_FEW, _SHORT = 16, 256
+_FEW, _SHORT = 16, 128
 _REMEMBERED = 50_000
 
 
@@ -42,7 +43,10 @@ class Lattice(NamedTuple):
 
 
 class Decoder:
-    """Finds cheapest paths. On ties the lower state wins, and then the earlier reading."""
+    """Finds cheapest paths. On ties the lower state wins, and then the earlier reading.
+
+    A fork is held as a row of its kind, its character, and the symbols that certainly follow.
+    """
 
     def __init__(self, model: CharacterModel, readings: Readings) -> None:
         self._model, self._readings = model, readings
@@ -50,90 +54,103 @@ class Decoder:
 
     def __call__(self, lattice: Lattice) -> np.ndarray:
         """The symbol that the cheapest path reads in each column."""
-        is_certain = (self._readings.counts == 1)[lattice.kinds]
-        read = self._readings.symbols[self._readings.firsts].astype(np.int32)[lattice.kinds]
-        read = np.where(read == ITSELF, lattice.characters, read)
-        is_reset, is_settled = is_certain & (read == GAP), is_certain
-        for _ in range(ORDER - 2):
-            is_settled = is_reset | is_certain & np.roll(is_settled, 1)
-        starts, ends = np.flatnonzero(is_settled != np.roll(is_settled, 1)).reshape(-1, 2).T
-        longest_first = np.argsort(starts - ends, kind="stable")
-        starts, lengths = starts[longest_first], (ends - starts + 1)[longest_first]
-
-        states = np.full(len(starts), self._model.start)
+        read = self._readings.symbols[self._readings.firsts].astype(np.int32).take(lattice.kinds)
+        read += (read == ITSELF) * (lattice.characters - ITSELF)
+        places = np.flatnonzero((self._readings.counts > 1).take(lattice.kinds))
+        room = np.diff(places, append=len(read))
+        behind = [
+            np.where(step < room, read.take(places + step, mode="clip"), NOTHING)
+            for step in range(1, ORDER)
+        ]
+        forks = np.column_stack([lattice.kinds[places], lattice.characters[places], *behind])
+
+        ends = np.flatnonzero((room >= ORDER) | np.equal(behind, GAP).any(axis=0)) + 1
+        lengths = np.diff(ends, prepend=0)
+        starts, states = ends - lengths, np.full(len(ends), self._model.start)
         for back in range(ORDER - 1, 0, -1):
-            states = self._model.advance(states, read.take(starts - back, mode="wrap"))[0]
-        alone = np.count_nonzero(lengths > lengths[_FEW:].max(initial=_SHORT))
-        for start, length, state in zip(starts[:alone], lengths, states[:alone].tolist()):
-            stretch = Lattice(*(values[start : start + length] for values in lattice))
-            read[start : start + length] = self._decode_alone(stretch, state)
-        stretches = np.stack([starts, lengths, states])
+            states = self._model.advance(states, read.take(places[starts] - back, mode="wrap"))[0]
+        stretches = np.stack([starts, lengths, states]).take(np.argsort(-lengths, kind="stable"), 1)
+
+        chosen = np.empty(len(forks), np.int32)
+        alone = np.count_nonzero(lengths > stretches[1, _FEW:].max(initial=_SHORT))
+        for start, length, state in stretches[:, :alone].T.tolist():
+            own = slice(start, start + length)
+            chosen[own] = self._decode_alone(forks[own], state)
         for first in range(alone, len(starts), _STRETCHES_AT_ONCE):
-            self._decode_together(lattice, stretches[:, first : first + _STRETCHES_AT_ONCE], read)
+            self._decode_together(forks, stretches[:, first : first + _STRETCHES_AT_ONCE], chosen)
+        read[places] = chosen
         return read
 
-    def _decode_together(self, lattice: Lattice, stretches: np.ndarray, read: np.ndarray) -> None:
-        """Fill in ``read`` for stretches of falling length. An entry is a stretch in one state."""
+    def _decode_together(self, forks: np.ndarray, stretches: np.ndarray, out: np.ndarray) -> None:
+        """Decode stretches of falling length into ``out``. An entry is a stretch in one state."""
         (starts, lengths, states), readings = stretches, self._readings
         owners, costs, trail, entries = np.arange(len(starts)), np.zeros_like(starts), [], 0
         for step, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            columns = starts[owners[: np.searchsorted(owners, unfinished)]] + step
-            kinds = lattice.kinds[columns].astype(np.intp)
-            counts = readings.counts[kinds]
+            places = starts[owners[: np.searchsorted(owners, unfinished)]] + step
+            counts = readings.counts.take(forks[places, 0])
             entries += counts.sum()
             if entries > _MAX_ENTRIES and len(starts) > 1:
                 trail.clear()
                 for half in np.array_split(stretches, 2, axis=1):
-                    self._decode_together(lattice, half, read)
+                    self._decode_together(forks, half, out)
                 return
-            parents = np.repeat(np.arange(len(columns)), counts)
+            parents = np.repeat(np.arange(len(places)), counts)
+            kinds, characters, *behind = forks.take(places[parents], 0).T
             edges = np.arange(len(parents))
-            choices = (readings.firsts[kinds] - np.cumsum(counts) + counts)[parents] + edges
-            symbols, owners = readings.symbols[choices], owners[parents]
-            symbols += (symbols == ITSELF) * (lattice.characters[columns] - ITSELF)[parents]
-            states, spelling = self._model.advance(states[parents], symbols)
-            costs = costs[parents] + readings.costs[choices] + spelling
-
-            edge_bits = len(edges).bit_length()
-            ordered = np.sort((owners * (states.max() + 1) + states) << edge_bits | edges)
-            targets, mask = ordered >> edge_bits, (1 << edge_bits) - 1
-            bids = (costs << edge_bits | edges)[ordered & mask]
-            firsts = np.flatnonzero(np.append(True, targets[1:] != targets[:-1]))
-            best = np.minimum.reduceat(bids, firsts) & mask
+            choices = readings.firsts.take(kinds) + edges - (np.cumsum(counts) - counts)[parents]
+            symbols = readings.symbols[choices]
+            symbols += (symbols == ITSELF) * (characters - ITSELF)
+            owners, states = owners[parents], states[parents]
+            costs = costs[parents] + readings.costs[choices]
+            for spelt in (symbols, *behind):
+                states, spelling = self._model.advance(states, spelt)
+                costs += spelling
+
+            best = _cheapest(owners * (states.max() + 1) + states, costs)
             owners, states, costs = owners[best], states[best], costs[best]
-            trail.append((parents[best].astype(np.int32), symbols[best].astype(np.int32)))
+            trail.append((unfinished, np.int32(parents[best]), np.int32(symbols[best])))
 
         # A stretch ends in one state, so those that end at a step hold its last entries, one each.
         path = np.empty(0, np.intp)
-        for step, (parents, symbols) in reversed(list(enumerate(trail))):
-            ending = np.searchsorted(-lengths, -step) - len(path)
-            path = np.append(path, np.arange(len(parents) - ending, len(parents)))
-            read[starts[: len(path)] + step], path = symbols[path], parents[path]
+        for step, (unfinished, parents, symbols) in reversed(list(enumerate(trail))):
+            path = np.append(path, np.arange(len(parents) - unfinished + len(path), len(parents)))
+            out[starts[:unfinished] + step], path = symbols[path], parents[path]
 
     def _move(self, move: tuple[int, int]) -> list[int]:
         return np.concatenate(self._model.advance(*np.array(move)[:, None])).tolist()
 
-    def _step(self, column: tuple) -> tuple[tuple, tuple]:
+    def _step(self, situation: tuple) -> tuple[tuple, tuple]:
         """From states with their costs above the least, the next ones and how each is reached."""
-        paths, character, kind = column
+        paths, kind, character, *behind = situation
         best = {}
-        for parent, (state, so_far) in enumerate(paths):
+        for parent, (start, so_far) in enumerate(paths):
             for symbol, edit in self._readings.by_kind[kind]:
                 symbol = character if symbol == ITSELF else symbol
-                reached, spelling = self._moves[state, symbol]
-                if reached not in best or so_far + edit + spelling < best[reached][0]:
-                    best[reached] = so_far + edit + spelling, (parent, symbol)
+                state, cost = start, so_far + edit
+                for spelt in filter(None, (symbol, *behind)):
+                    state, spelling = self._moves[state, spelt]
+                    cost += spelling
+                if state not in best or cost < best[state][0]:
+                    best[state] = cost, (parent, symbol)
         least, found = min(best.values())[0], sorted(best.items())
         paths = tuple((state, cost - least) for state, (cost, _) in found)
         return paths, tuple(origin for _, (_, origin) in found)
 
-    def _decode_alone(self, stretch: Lattice, state: int) -> list[int]:
+    def _decode_alone(self, forks: np.ndarray, state: int) -> list[int]:
         """One long stretch. Most such text repeats itself, and so do the steps, which are kept."""
         paths, trail, entry, read = ((state, 0),), [], 0, []
-        for character, kind in zip(stretch.characters.tolist(), stretch.kinds.tolist()):
-            paths, origins = self._steps[paths, character, kind]
+        for fork in forks:
+            paths, origins = self._steps[paths, *fork.tolist()]
             trail.append(origins)
         for origins in reversed(trail):
             entry, symbol = origins[entry]
             read.append(symbol)
         return read[::-1]
+
+
+def _cheapest(targets: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each distinct target in order, the first of the cheapest edges that lead to it."""
+    edges, bits = np.arange(len(targets)), len(targets).bit_length()
+    ordered, mask = np.sort(targets << bits | edges), (1 << bits) - 1
+    firsts = np.flatnonzero(np.append(True, ordered[1:] ^ ordered[:-1] > mask))
+    return np.minimum.reduceat((costs << bits | edges)[ordered & mask], firsts) & mask

@@ -158,7 +158,7 @@ def test_a_script_with_countless_grams_gives_a_bounded_model(spark):
     assert rows_of(within_bytes(examples, 7000).select("key")) == [(0,), (1,)]
     labels = table(spark, [(n, 1, n % 2) for n in range(len(texts))], LABELS)
     model = fit_toxicity(documents(spark, texts), labels, max_grams=5500)
-    assert len(pickle.dumps(model.characters)) < 112 * 5500
+    assert len(pickle.dumps(model.characters)) < 150 * 5500
 
 
 def test_very_long_texts_are_read_to_their_end(spark, toxicity, quality):
