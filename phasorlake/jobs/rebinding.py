@@ -111,7 +111,8 @@ def rebind(
         return added(decode(data.drop("retracted"))), last_configs
     spans = materialize(_stale_spans(upsets, configs).join(keys.drop("carry"), "stream_id"))
     frames, results = (load.stored(t, spans, "start", "until") for t in (FRAMES, decoding.results))
-    return differences(results, decode(changed(frames, data, FRAME_KEY)), FRAME_KEY), last_configs
+    redone = decode(changed(frames.where(_IS_DATA), data, FRAME_KEY))
+    return differences(results, redone, FRAME_KEY), last_configs
 
 
 def decode_load(commit: Commit, frames: DataFrame, decoding: Decoding) -> DataFrame:

@@ -23,7 +23,7 @@ from phasorlake.operators.frames import intact_of_type
 from phasorlake.plans.series import Series, compare_with_previous, seq_block
 from phasorlake.schemas import FRAME_KEY
 from phasorlake.sources.scratch import materialize, scratch_scope
-from phasorlake.sources.store import Commit, WritableStore, partition_folder
+from phasorlake.sources.store import Commit, WritableStore
 
 STORED_FRAMES = "frames"
 RETENTION_HOURS = 48.0
@@ -32,7 +32,8 @@ _DATE = "received_date"
 
 
 def _folders_of(rows: DataFrame) -> list[str]:
-    return [row[0] for row in rows.selectExpr(partition_folder(_DATE)).distinct().collect()]
+    dates = rows.select(F.col(_DATE).cast("string")).distinct()
+    return [f"{_DATE}={date}" for (date,) in dates.collect()]
 
 
 def store_frames(frames: DataFrame, output: str, max_loads: int | None = None) -> DataFrame:
@@ -82,7 +83,7 @@ def _expire(store: WritableStore, sessions: DataFrame, retention_us: int) -> Non
         judged = store.read(STORED_FRAMES, folders).join(needed, FRAME_KEY, "left")
         kept = judged.withColumn("kept_as", reason).where("kept_as IS NOT NULL").drop("needed_as")
         with store.commit() as commit:
-            commit.append(STORED_FRAMES, kept, [_DATE], replacing=folders)
+            commit.overwrite(STORED_FRAMES, kept, folders)
 
 
 def frame_retention(

@@ -26,5 +26,4 @@ def merge_small_files(
     if scattered:
         with store.commit() as commit:
             for table, folders in scattered.items():
-                columns = store.tables[table]["partition_by"]
-                commit.meanwhile(commit.append, table, store.read(table, folders), columns, folders)
+                commit.meanwhile(commit.overwrite, table, store.read(table, folders), folders)

@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.sources.scratch import materialize_and_observe
-from phasorlake.sources.store import Commit, partition_folder
+from phasorlake.sources.store import Commit
 
 
 def added(rows: DataFrame) -> DataFrame:
@@ -46,11 +45,9 @@ def apply_changes(
     partition_by: Sequence[str],
 ) -> DataFrame:
     """Overwrite the partitions that lose a row, append to the others, and return the changes."""
-    overturned = f"collect_set(if(retracted, {partition_folder(*partition_by)}, NULL))"
-    changes, (partitions,) = materialize_and_observe(changes, overturned)
-    if partitions:
-        rows = changed(commit.store.read(table, partitions), changes, identity)
-    else:
-        rows = changes.drop("retracted")
-    commit.meanwhile(commit.append, table, rows, partition_by, partitions)
-    return changes.drop(*partition_by)
+    written, overturned = commit.append_except(table, changes, "retracted", partition_by)
+    if overturned:
+        stored = commit.store.read(table, overturned)
+        kept = stored.join(written.where("retracted"), list(identity), "left_anti")
+        commit.meanwhile(commit.overwrite, table, kept.select(stored.columns), overturned)
+    return written.drop(*partition_by)

@@ -53,10 +53,8 @@ def by_partition(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def partition_folder(*columns: str) -> str:
-    """SQL for the folder of a row's partition, for values that Spark writes without escaping."""
-    levels = (f"'{column}=' || {column}" for column in columns)
-    return f"concat_ws('/', {', '.join(levels)})"
+def _below(*folders: str) -> str:
+    return "/".join(filter(None, folders))
 
 
 def _load(
@@ -136,17 +134,20 @@ class Commit:
         staged = self._stage(table, mode)
         writer = rows.write.options(**_WRITE_OPTIONS[file_format]).partitionBy(*columns)
         writer.save(self.store.folder(staged), file_format)
-        self.tables[table].update(
-            format=file_format, schema=rows.schema.jsonValue(), partition_by=list(columns)
-        )
+        self.tables[table] |= {"format": file_format, "schema": rows.schema.jsonValue()}
         return staged, _load(self.store, staged, rows.schema, file_format)
 
     def _partitions(self, staged: str, depth: int) -> list[str]:
         found, names = [""], self.store.root.names
         for _ in range(depth):
-            found = [f"{path}/{name}" for path in found for name in names(staged + path)]
+            found = [_below(path, name) for path in found for name in names(_below(staged, path))]
         return found
 
+    def _made(self, staged: str) -> str:
+        """A staged folder that is there even if no row went to it."""
+        Folder(self.store.spark, self.store.folder(staged)).create()
+        return staged
+
     def replace(
         self,
         table: str,
@@ -169,8 +170,7 @@ class Commit:
         laid_out = by_partition(marked, *columns) if partition_by else marked
         staged, written = self._write(table, laid_out, "replace", columns, "parquet")
         self.tables[table]["schema"] = rows.schema.jsonValue()
-        self.moves[table] = f"{staged}/left_out=0"
-        Folder(self.store.spark, self.store.folder(self.moves[table])).create()
+        self.moves[table] = self._made(f"{staged}/left_out=0")
         kept, others = (written.where(F.col("left_out") == side) for side in (0, 1))
         return kept.drop("left_out"), others.drop("left_out")
 
@@ -180,27 +180,43 @@ class Commit:
         The rows are not shuffled, so new ones should come ``by_partition``.
         """
         staged, written = self._write(table, rows, "replace_partitions", [partition_by], "parquet")
-        self.moves |= {table + path: staged + path for path in self._partitions(staged, 1)}
+        for partition in self._partitions(staged, 1):
+            self.moves[f"{table}/{partition}"] = f"{staged}/{partition}"
         return written
 
-    def append(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        replacing: Iterable[str] = (),
-    ) -> DataFrame:
-        """Add ``rows`` to the table, in place of what the folders in ``replacing`` hold."""
+    def _join(self, table: str, staged: str, partition_by: Sequence[str]) -> None:
+        self.tables[table]["partition_by"] = list(partition_by)
+        self.additions[table] = staged
+        self.grown[table] = self._partitions(staged, len(partition_by))
+
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table."""
         laid_out = by_partition(rows, *partition_by)
         staged, written = self._write(table, laid_out, "append", partition_by, "parquet")
-        self.additions[table] = staged
-        self.grown[table] = [path[1:] for path in self._partitions(staged, len(partition_by))]
-        for partition in replacing:
-            place, successor = (f"{base}/{partition}".rstrip("/") for base in (table, staged))
-            Folder(self.store.spark, self.store.folder(successor)).create()
-            self.moves[place] = successor
+        self._join(table, staged, partition_by)
         return written
 
+    def append_except(
+        self, table: str, rows: DataFrame, flag: str, partition_by: Sequence[str]
+    ) -> tuple[DataFrame, list[str]]:
+        """``append`` the rows whose ``flag`` is clear. Gives all, and the others' partitions."""
+        laid_out = by_partition(rows, *partition_by)
+        staged, written = self._write(table, laid_out, "append", [flag, *partition_by], "parquet")
+        self.tables[table]["schema"] = rows.drop(flag).schema.jsonValue()
+        self._join(table, self._made(f"{staged}/{flag}=false"), partition_by)
+        return written, self._partitions(f"{staged}/{flag}=true", len(partition_by))
+
+    def overwrite(self, table: str, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Make ``rows`` the content of some partitions of an appended table, which may empty them.
+
+        What the same commit appends to those partitions is added to them.
+        """
+        staged = f"_staged/{self.name}/{table}.new"
+        columns = self.store.tables[table]["partition_by"]
+        by_partition(rows, *columns).write.parquet(self.store.folder(staged), partitionBy=columns)
+        for partition in partitions:
+            self.moves[_below(table, partition)] = self._made(_below(staged, partition))
+
     def new_folder(self, name: str) -> str:
         """Where to save something that is not a table. It will replace ``Store.folder(name)``."""
         self.moves[name] = self._stage(name, "replace")
@@ -225,10 +241,10 @@ class WritableStore(Store):
 
     def _add(self, staged: str, place: str, depth: int) -> list[str]:
         """Move staged files in beside those that are there, and give the folders that are new."""
-        children = [(f"{staged}/{name}", f"{place}/{name}") for name in self.root.names(staged)]
-        if not self.root.has(place) and (children or place in self):
+        if not self.root.has(place):
             self.root.move(staged, place)
             return [place]
+        children = [(f"{staged}/{name}", f"{place}/{name}") for name in self.root.names(staged)]
         if depth:
             return [new for child in children for new in self._add(*child, depth - 1)]
         for child in children:
@@ -245,9 +261,8 @@ class WritableStore(Store):
                 self._release(place)
             elif self.root.has(place):
                 self.root.move(place, f"_replaced/{self._marker['name']}/{place}")
-            if place in self or self.root.names(staged):
-                self.root.move(staged, place)
-                made.append(place)
+            self.root.move(staged, place)
+            made.append(place)
         for table, staged in self._marker.get("additions", {}).items():
             if self.root.has(staged):
                 made += self._add(staged, table, len(self.tables[table]["partition_by"]))
@@ -271,6 +286,9 @@ class WritableStore(Store):
         self.root.create_text(f"{_MARKERS}/{draft.name}", json.dumps(marker))
         self._adopt(marker)
         self._own_places |= {place for place in self._settle() if not self._is_own(place)}
+        for partition in draft.moves.keys() - self.tables:
+            if not self.root.names(partition):
+                self._release(partition)
         self._release(f"_staged/{draft.name}")
         self._own_markers.append(draft.name)
         if len(self._own_markers) > _MARKERS_KEPT:

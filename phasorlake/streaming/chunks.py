@@ -39,7 +39,7 @@ def _with_repairs(load: Load, spans: DataFrame, decoding: Decoding | None) -> Da
     carries = _carries_of(spans)
     recut = Recut(load, load.keys.join(carries, "stream_id", "left_anti"))
     changes = load.correct(FRAMES, added(_frames_of(spans)).unionByName(recut.changes))
-    ends = recut.tails().withColumn("config", F.lit(None))
+    ends = recut.tails(changes).withColumn("config", F.lit(None))
     if decoding:
         load.commit.meanwhile(record_configs, load, changes, decoding)
         redone = changes.join(recut.keys, "stream_id", "left_semi")

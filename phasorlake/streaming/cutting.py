@@ -20,7 +20,7 @@ from phasorlake.jobs.rebinding import FRAMES, LAST_CONFIG
 from phasorlake.operators.splitting import cut_run, split_frames, undecided_from
 from phasorlake.plans.groups import group_slices, map_groups
 from phasorlake.schemas import FRAME_KEY
-from phasorlake.sources.changes import added, differences
+from phasorlake.sources.changes import added, changed, differences
 from phasorlake.sources.scratch import materialize, materialize_and_observe
 
 CHUNKS = History("chunks", position="byte_offset")
@@ -147,16 +147,8 @@ class Recut:
         self._spans, (has_history, ends_early) = materialize_and_observe(
             _spans_to_cut(keys, load.rows), "any(reach >= start)", f"any(until < {ENDLESS})"
         )
-        if not has_history:
-            self._new = self._cut()
-            self.changes = added(self._new)
-            return
-        self._cut_again()
-        if ends_early and not (astray := self._astray()).isEmpty():
-            rejoined = self._spans.join(astray, "stream_id", "left_anti")
-            self._spans = materialize(rejoined.union(astray.withColumn("until", F.lit(ENDLESS))))
-            self._cut_again()
-        self.changes = differences(self._within(self._old), self._new, FRAME_KEY)
+        self._old: DataFrame | None = None
+        self.changes = self._corrections(ends_early) if has_history else added(self._cut())
 
     def _within(self, frames: DataFrame) -> DataFrame:
         placed = frames.join(self._spans.select("stream_id", "start", "until"), "stream_id")
@@ -168,27 +160,36 @@ class Recut:
         )
         pieces = split_frames(chunks.withColumnRenamed("start", "skip_below")).where("intact")
         typed = pieces.select(*FRAME_KEY, "frame", header.frame_type().alias("destination"))
-        return materialize(self._within(typed))
+        return self._within(typed)
 
-    def _cut_again(self) -> None:
+    def _cut_again(self) -> DataFrame:
         """Cut the spans' stored and new bytes, from where the stored cut enters each."""
         load, spans = self._load, self._spans
         self._old = load.stored(FRAMES, spans, f"start - {MAX_FRAME_BYTES}", "until")
         stored = load.stored(CHUNKS, spans, "start - longest", f"until + {MAX_FRAME_BYTES}")
         self._chunks = load.rows.unionByName(stored)
         self._spans = materialize(_entered(spans, self._old, "start"))
-        self._new = self._cut()
-
-    def _astray(self) -> DataFrame:
-        """The spans that the new cut leaves at another place than the stored one does."""
-        bounded = self._spans.where(f"until < {ENDLESS}")
-        return _entered(bounded, self._old, "until").subtract(_entered(bounded, self._new, "until"))
-
-    def tails(self) -> DataFrame:
-        """Each stream's ``tail_offset`` and ``tail`` after the changes."""
+        return self._cut()
+
+    def _corrections(self, ends_early: bool) -> DataFrame:
+        """A span that the new cut leaves elsewhere than the stored one is cut on to the end."""
+        new = self._cut_again()
+        if ends_early:
+            new, bounded = materialize(new), self._spans.where(f"until < {ENDLESS}")
+            astray = _entered(bounded, self._old, "until").subtract(_entered(bounded, new, "until"))
+            if not astray.isEmpty():
+                rejoined = self._spans.join(astray, "stream_id", "left_anti")
+                endless = astray.withColumn("until", F.lit(ENDLESS))
+                self._spans = materialize(rejoined.union(endless))
+                new = self._cut_again()
+        return differences(self._within(self._old), new, FRAME_KEY)
+
+    def tails(self, written: DataFrame) -> DataFrame:
+        """Each stream's ``tail_offset`` and ``tail``, once the changes have been ``written``."""
+        frames = written if self._old is None else changed(self._old, written, FRAME_KEY)
         last_bytes = F.expr(f"greatest(start, greatest(reach, high) + 1 - {MAX_FRAME_BYTES})")
         at_end = self._spans.where(f"until = {ENDLESS}").withColumn("start", last_bytes)
-        at_end = _entered(at_end, self._new, "start")
+        at_end = materialize(_entered(at_end, frames, "start"))
         carries = at_end.selectExpr("stream_id", f"(start, X'', NULL)::{CARRY} AS carry")
         last_chunks = self._chunks.join(at_end, "stream_id").where("last_byte >= start")
         last_chunks = last_chunks.select("stream_id", "byte_offset", "payload").distinct()
