@@ -7,7 +7,9 @@ pruning the tree, and so all context lengths.
 
 The counts are kept by gram: a long that holds the nearest context byte first, then the older ones,
 then the byte that followed. Grams that share their two nearest context bytes form whole subtrees,
-which one task weighs. Only the at most 65,280 nodes above those are gathered in one place.
+which one task weighs. Where two such bytes have a large share of all grams, the third byte splits
+them further. Only the nodes above the subtrees are gathered in one place: at most 255 for each byte
+and for each pair of bytes that is split.
 """
 
 import math
@@ -17,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,9 @@ BOUNDARY = 0xFF
 
 _SHARD_DEPTH = 2
 _DEEPEST = 6
+# A shard is split if it holds more than this share of the grams, so at most 1,024 are.
+_HEAVY_SHARE = 1 / 1024
+_SUMS = ("zeros", "ones", "log_children")
 
 
 def byte_grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
@@ -82,20 +88,20 @@ class _Level(NamedTuple):
         return weights, _Level(nodes, np.array(counts), log_children), parents
 
 
-def _decisions(rows: pa.Table, depth: int) -> Iterator[tuple]:
+def _decisions(rows: pa.Table, depth: int, top_depth: int) -> Iterator[tuple]:
     """For each of the eight decisions, weigh the subtrees of whole shards from the leaves up.
 
     Gives each gram's bit and that bit's probability so far, what the shards add to the nodes of
-    depth 1, and each gram's node among those.
+    ``top_depth``, and each gram's node among those.
     """
     grams, counts = rows["item"].to_numpy(), rows["trained"].to_numpy()
     for shift in reversed(range(8)):
         bits, prefixes = grams >> shift & 1, (0x100 | grams & 0xFF) >> shift + 1
         nodes, places = np.unique(grams >> 8 << 8 | prefixes, return_inverse=True)
-        seen = np.array([np.bincount(places, counts * (bits == bit)) for bit in (0, 1)])
+        seen = np.array([np.bincount(places, counts * (bits == bit), len(nodes)) for bit in (0, 1)])
         level = _Level(nodes, seen, _log_estimate(seen))
         chances = level.estimates()[bits, places]
-        for _ in range(depth, _SHARD_DEPTH - 1, -1):
+        for _ in range(depth, top_depth, -1):
             own = level.estimates()[bits, places]
             weights, level, parents = level.weigh()
             chances += weights[places] * (own - chances)
@@ -103,33 +109,72 @@ def _decisions(rows: pa.Table, depth: int) -> Iterator[tuple]:
         yield bits, chances, level, places
 
 
+def _by_top_depth(rows: pa.Table) -> dict[int, pa.Table]:
+    """The rows of whole shards, whose subtrees hang below depth 1, and those of split ones."""
+    return {top_depth: rows.filter(pc.field("top_depth") == top_depth) for top_depth in (1, 2)}
+
+
 def _top_sums(rows: pa.Table, _: np.ndarray, depth: int) -> dict:
-    levels = [level for _, _, level, _ in _decisions(rows, depth)]
+    levels = [
+        (np.full(len(level.nodes), top_depth), level.nodes, *level.counts, level.log_children)
+        for top_depth, part in _by_top_depth(rows).items()
+        for _, _, level, _ in _decisions(part, depth, top_depth)
+    ]
+    return dict(zip(["top_depth", "node", *_SUMS], map(np.concatenate, zip(*levels))))
+
+
+def _summed(*levels: _Level) -> _Level:
     nodes, counts, log_children = (np.concatenate(parts, axis=-1) for parts in zip(*levels))
-    return {"node": nodes, "zeros": counts[0], "ones": counts[1], "log_children": log_children}
+    nodes, places = np.unique(nodes, return_inverse=True)
+    *counts, log_children = (np.bincount(places, v, len(nodes)) for v in (*counts, log_children))
+    return _Level(nodes, np.array(counts), log_children)
+
 
+def _mixed(level: _Level, weights: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """What each node and those ``above`` it add for a zero and for a one, and the weight left."""
+    return np.vstack([above[:2] + above[2] * weights * level.estimates(), above[2] * (1 - weights)])
 
-def _top_mixture(sums: pa.Table) -> np.ndarray:
-    """By node of depth 1: what it and the root add for a zero and a one, and the weight left."""
-    nodes, *counts, log_children = (column.to_numpy() for column in sums.columns)
-    level = _Level(nodes, np.array(counts), log_children)
-    weights, roots, parents = level.weigh()
-    root_weights = roots.weigh()[0][parents]
-    mixture = np.zeros((3, 1 << 16))
-    mixture[:2, nodes] = root_weights * roots.estimates()[:, parents]
-    mixture[:2, nodes] += (1 - root_weights) * weights * level.estimates()
-    mixture[2, nodes] = (1 - root_weights) * (1 - weights)
-    return mixture
+
+def _top_mixtures(sums: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By depth, the sorted nodes above the shards with their ``_mixed`` estimates."""
+
+    def level_of(part: pa.Table) -> _Level:
+        _, nodes, *counts, log_children = (column.to_numpy() for column in part.columns)
+        return _Level(nodes, np.array(counts), log_children)
+
+    whole, split = map(level_of, _by_top_depth(sums.sort_by("node")).values())
+    split_weights, from_split, split_parents = split.weigh()
+    first = _summed(whole, from_split)
+    weights, roots, parents = first.weigh()
+    at_roots = _mixed(roots, roots.weigh()[0], np.array([[0], [0], [1]]))
+    at_first = _mixed(first, weights, at_roots[:, parents])
+    above_split = at_first[:, np.searchsorted(first.nodes, from_split.nodes)[split_parents]]
+    return {1: (first.nodes, at_first), 2: (split.nodes, _mixed(split, split_weights, above_split))}
 
 
 def _log_chances(rows: pa.Table, _: np.ndarray, depth: int, top: Broadcast) -> dict:
     total = np.zeros(len(rows))
-    for bits, chances, level, places in _decisions(rows, depth):
-        nodes = level.nodes[places]
-        total += np.log10(top.value[bits, nodes] + top.value[2, nodes] * chances)
+    for top_depth, part in _by_top_depth(rows).items():
+        (nodes, mixture), own = top.value[top_depth], rows["top_depth"].to_numpy() == top_depth
+        for bits, chances, level, places in _decisions(part, depth, top_depth):
+            above = np.searchsorted(nodes, level.nodes)[places]
+            total[own] += np.log10(mixture[bits, above] + mixture[2, above] * chances)
     return {"item": rows["item"], "occurrences": rows["occurrences"], "value": total}
 
 
+def _sharded(counts: DataFrame, depth: int) -> DataFrame:
+    """Add each gram's ``shard``, and the ``top_depth`` just below which its subtrees begin."""
+    pair = F.shiftright("item", 8 * (depth + 1 - _SHARD_DEPTH))
+    if depth == _SHARD_DEPTH:
+        return counts.withColumns({"shard": pair, "top_depth": F.lit(1)})
+    sizes = counts.groupBy(pair.alias("pair")).count()
+    heavy = sizes.where(F.col("count") > counts.count() * _HEAVY_SHARE).collect()
+    is_split = pair.isin([row.pair for row in heavy])
+    triple = F.shiftright("item", 8 * (depth - _SHARD_DEPTH))
+    shard = F.when(is_split, F.bitwise_not(triple)).otherwise(pair)
+    return counts.withColumns({"shard": shard, "top_depth": F.when(is_split, 2).otherwise(1)})
+
+
 def check_depth(depth: int) -> None:
     """Raise ``ValueError`` unless a gram of this depth can be sharded and fits a long."""
     if not _SHARD_DEPTH <= depth <= _DEEPEST:
@@ -142,14 +187,14 @@ def gram_log_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     ``counts`` is a stored table that also tells how often each gram was ``trained`` on, which is 0
     for those that are only to be scored. A task holds at most 256 ** (depth - 1) grams at a time.
     """
-    shards = counts.withColumn("shard", F.shiftright("item", 8 * (depth + 1 - _SHARD_DEPTH)))
+    shards = _sharded(counts, depth)
     sums = map_groups(
         shards,
         ["shard"],
         partial(_top_sums, depth=depth),
-        "node long, zeros double, ones double, log_children double",
+        "top_depth int, node long, zeros double, ones double, log_children double",
     )
-    sums = sums.groupBy("node").sum("zeros", "ones", "log_children").toArrow()
-    top = counts.sparkSession.sparkContext.broadcast(_top_mixture(sums))
+    sums = sums.groupBy("top_depth", "node").sum(*_SUMS).toArrow()
+    top = counts.sparkSession.sparkContext.broadcast(_top_mixtures(sums))
     solve = partial(_log_chances, depth=depth, top=top)
     return map_groups(shards, ["shard"], solve, "item long, occurrences long, value double")

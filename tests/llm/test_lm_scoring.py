@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from phasorlake.llm import queries
+from phasorlake.llm import context_tree, queries
 from phasorlake.llm.lm_scoring import score_texts
-from tests.llm.corpus import ODD_TEXTS, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, very_long_texts
 from tests.support import assert_same_rows, rows_of
 
 
@@ -59,8 +59,14 @@ def test_word_counts_of_the_corpus(spark, corpus_dir, corpus_texts):
     assert unseen[len(unseen) // 2] < 3
 
 
-@pytest.mark.parametrize(("depth", "head_bytes"), [(2, 0), (4, 2000), (6, 1 << 20)])
-def test_context_tree_whatever_is_broadcast(spark, depth, head_bytes):
+@pytest.mark.parametrize(
+    ("depth", "head_bytes", "heavy_share"),
+    [(2, 0, 0), (3, 0, 0), (4, 2000, 1 / 200), (6, 1 << 20, 1)],
+)
+def test_context_tree_whatever_is_broadcast_or_split(
+    spark, monkeypatch, depth, head_bytes, heavy_share
+):
+    monkeypatch.setattr(context_tree, "_HEAVY_SHARE", heavy_share)
     texts = [*ODD_TEXTS[:-3], *(prose(seed, 80) for seed in range(6)), "abab" * 50]
     rows = [(None, text, [None, "yes", "yes"][n % 3]) for n, text in enumerate(texts)]
     rows += rows[-2:]
@@ -82,3 +88,17 @@ def test_context_tree_whatever_is_broadcast(spark, depth, head_bytes):
 def test_nothing_to_learn_from(spark, rows):
     expected = [(1, True, 3, 0, 0, 0.0, -80 * math.log10(2), 8.0)] * len(rows)
     assert_same_rows(score_texts(table(spark, rows), F.lit(False)), expected, tolerance=1e-12)
+
+
+def test_a_context_with_a_third_of_the_grams_is_split(spark):
+    item = "if(id % 3 = 0, 7, id) << 24 | id % 251 << 16 | id AS item"
+    grams = spark.range(30_000).selectExpr(item)
+    sizes = context_tree._sharded(grams, depth=4).groupBy("shard").count()
+    assert sizes.agg(F.max("count")).first()[0] < 50
+
+
+def test_very_long_texts_are_scored_whole(spark):
+    texts = very_long_texts()
+    scores = score_texts(documents(spark, texts), F.lit(False)).select("n_tokens", "score")
+    expected = [(len(t.split()) + 1, -8 * (len(t.encode()) + 1) * math.log10(2)) for t in texts]
+    assert_same_rows(scores, expected, tolerance=1e-9)
