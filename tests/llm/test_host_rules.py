@@ -1,11 +1,13 @@
 """Rule measures agree with SQL and with hand counts, and small hosts get the benefit of doubt."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
 from phasorlake.llm import queries
 from phasorlake.llm.host_rules import apply_host_rules, domain_of, fit_prior, text_measures
-from tests.llm.corpus import documents, prose, table
+from tests.llm.corpus import documents, prose, table, very_long_texts
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -16,6 +18,39 @@ def test_query_matches_its_sql(spark, corpus_dir, corpus_duck):
     assert_same_rows(result, expected, tolerance=1e-9)
 
 
+def plain_measures(text):
+    words = text.encode().split()
+    lines = [line for line in text.encode().split(b"\n") if line.split()]
+    windows = list(zip(words, words[1:], words[2:]))
+    counts = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
+    characters, symbols = len(b"".join(words).decode()), sum(map(text.count, "#*$%&|<>"))
+    return len(words), characters, symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_measures_and_verdicts_are_those_of_plain_python(spark, corpus_texts):
+    measures = {text: plain_measures(text) for text in [*corpus_texts.values(), *very_long_texts()]}
+    fails = {text: words < 50 or 2 * rest[-1] > words for text, (words, *rest) in measures.items()}
+    hosts = {text: f"host {n % (3 if fails[text] else 40)}" for n, text in enumerate(measures)}
+    outcomes = defaultdict(list)
+    for text, host in hosts.items():
+        outcomes[host].append(fails[text])
+    rates, chance = np.array([(np.mean(own), 1 / len(own)) for own in outcomes.values()]).T
+    mean = rates.mean()
+    correlation = (rates.var(ddof=1) / (mean * (1 - mean)) - chance.mean()) / (1 - chance.mean())
+    strength = 1 / min(correlation, 1 / 3) - 1
+    shrunk = {h: (sum(f) + mean * strength) / (len(f) + strength) for h, f in outcomes.items()}
+    trusted = {host for host, rate in shrunk.items() if rate <= 0.5}
+    assert trusted and trusted != set(outcomes)
+
+    docs = table(spark, [(n, text, host) for n, (text, host) in enumerate(hosts.items())])
+    expected = [
+        (n, *measures[text], fails[text], not fails[text] and host in trusted)
+        for n, (text, host) in enumerate(hosts.items())
+    ]
+    assert_same_rows([row[:8] for row in rows_of(apply_host_rules(docs))], expected)
+
+
 def test_measures_counted_by_hand_and_without_python(spark):
     cases = {
         None: (0, 0, 0, 0, 0),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phasorlake.llm import mixing, queries
-from tests.llm.corpus import table
+from tests.llm.corpus import documents, table, very_long_texts
 from tests.support import rows_of
 
 WEIGHTS = "source string, weight double"
@@ -82,3 +82,8 @@ def test_empty_table(spark):
     sized = mixing.measure(docs)
     plan = mixing.plan_mix(sized, mixing.cyclic_weights(sized, [1]))
     assert rows_of(mixing.apply_mix(docs, plan)) == []
+
+
+def test_very_long_texts_are_measured_whole(spark):
+    sized = mixing.measure(documents(spark, very_long_texts())).orderBy("doc_id")
+    assert rows_of(sized.select("size")) == [(len(text.split()),) for text in very_long_texts()]

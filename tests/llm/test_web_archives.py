@@ -1,6 +1,8 @@
 """Archives are read as the standard library reads them, and damage is reported, not fatal."""
 
+import base64
 import gzip
+import hashlib
 import io
 import json
 import zipfile
@@ -10,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from phasorlake.llm import queries, warc, web_archives, zip_directory
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import prose, table, very_long_texts
 from tests.support import assert_same_rows, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -42,6 +44,18 @@ def test_query_matches_its_sql(spark, corpus_dir, corpus_duck):
     assert_same_rows(result, expected)
 
 
+def test_records_are_those_of_plain_python(spark, corpus_dir):
+    pages = queries.read_table(spark, corpus_dir, "pages").select("page_id", "html")
+    responses, expected = {}, []
+    for page_id, html in sorted(rows_of(pages)):
+        payload = (html or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        first = responses.setdefault(payload, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), digest, *kind, None))
+    assert_same_rows(queries.archived_pages(spark, corpus_dir), expected)
+
+
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 10])
 def test_directories_with_and_without_zip64(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
@@ -113,6 +127,12 @@ def test_written_archives_suit_other_tools_and_spread_over_tasks(spark, tmp_path
     assert_same_rows(resolved, [*expected, (3, "u", "", None), (4, "u", "", None)])
 
 
+def test_very_long_pages_come_back_whole(spark, tmp_path):
+    pages = table(spark, [(n, "u", html) for n, html in enumerate(very_long_texts())], PAGES)
+    records = web_archives.read_records(web_archives.write_archives(pages, str(tmp_path)))
+    assert {row[0].decode() for row in rows_of(records.select("payload"))} == {*very_long_texts()}
+
+
 def test_empty_table(spark, tmp_path):
     archives = web_archives.write_archives(table(spark, [], PAGES), str(tmp_path))
     assert rows_of(web_archives.read_records(archives)) == []
