@@ -1,15 +1,17 @@
 """Token counts by a tokenizer library, in Arrow functions that return nothing but lengths.
 
-A space between two visible characters is a safe boundary for tokenizers that work word by word:
-no token spans it, and the text on one side doesn't change the tokens on the other. Long texts are
-split there, so that every call of the library gets about the same number of bytes. Within a call
-the same boundaries let each distinct word be encoded just once.
+A space between two visible characters is a safe boundary for tokenizers that work word by word: no
+token spans it, and the text on one side doesn't change the tokens on the other. For most, so is a
+line feed or a tab. Texts are split there, so that every call of the library gets about the same
+number of bytes, and each distinct word is encoded just once. What is still long is split at the end
+of a word, wherever the tokenizer itself shows that it makes a cut.
 """
 
 import os
 import re
 from collections.abc import Callable
-from itertools import repeat
+from functools import partial
+from itertools import islice, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -30,9 +32,12 @@ from phasorlake.llm.texts import (
 
 BATCH_BYTES = 4 << 20
 
-_SPACE = 0x20
+_SEPARATORS = " \n\t"
 # Pieces are encoded in calls of this many bytes, since a library needs far more memory per byte.
 _CALL_BYTES = 64 << 10
+# A cut is tried with so many characters on each side, and in so many places of a stretch.
+_CONTEXT, _TRIALS = 64, 8
+_WORD_END = re.compile(r"(?<=\w)\W|(?<=\S)\s")
 _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_LENGTH = 64
 _PROBE = "Of the 1 000 in a row, it's é à la  carte; (so)\nthe end. 中 文 a\u0301 \u0301b !"
@@ -41,18 +46,17 @@ _PROBE = "Of the 1 000 in a row, it's é à la  carte; (so)\nthe end. 中 文 a\
 _BLANK = re.compile(r"[\s\x00-\x1f\x7f-\x9f\xad\u180e\u200b-\u200f\u2581\ufeff\ufffd]")
 
 
-def _library_counter(model: bytes, suffix: str) -> tuple[Callable[[list[str]], list[int]], bool]:
-    """A function from texts to their token counts, and whether it puts a space before each."""
+def _library_encoder(model: bytes, suffix: str) -> tuple[Callable[[list[str]], list], bool]:
+    """A function from texts to their lists of ids, and whether it puts a space before each."""
     if suffix == ".json":
         tokenizer = tokenizers.Tokenizer.from_buffer(model)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = tokenizer.encode_batch_fast
-        return lambda texts: list(map(len, encode(texts, add_special_tokens=False))), False
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        return lambda texts: [encoding.ids for encoding in encode(texts)], False
     if suffix == ".model":
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        adds_space = pieces.normalize("a") != "a"
-        return lambda texts: list(map(len, pieces.encode(texts, num_threads=1))), adds_space
+        return partial(pieces.encode, num_threads=1), pieces.normalize("a") != "a"
     raise ValueError("a tokenizer file ends in .json (tokenizers) or .model (sentencepiece)")
 
 
@@ -60,11 +64,15 @@ class TokenCounter:
     """Counts the tokens of binary texts piece by piece, and remembers the counts of short ones."""
 
     def __init__(self, model: bytes, suffix: str) -> None:
-        self._count, self._adds_space = _library_counter(model, suffix)
+        self._encode, self._adds_space = _library_encoder(model, suffix)
         self._known: dict[bytes, int] = {}
         plane = "".join(map(chr, range(0x10000)))
         self._is_blank = np.zeros(0x10000, bool)
         self._is_blank[[match.start() for match in _BLANK.finditer(plane)]] = True
+        self._separates = np.zeros(256, bool)
+        for separator in _SEPARATORS:
+            self._separates[ord(separator)] = True
+            self._separates[ord(separator)] = self._survives_splitting(separator)
 
     def _blank_at(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Whether the character that starts at each place is a blank one."""
@@ -75,8 +83,8 @@ class TokenCounter:
         return self._is_blank[codes]
 
     def _boundaries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The places of the spaces that stand between two visible characters of one text."""
-        is_inner_space = np.append(data == _SPACE, False)
+        """The places of the separators between two visible characters of one text."""
+        is_inner_space = np.append(self._separates[data], False)
         is_inner_space[offsets] = is_inner_space[offsets - 1] = False
         spaces = np.flatnonzero(is_inner_space)
         before = spaces - 1
@@ -84,14 +92,36 @@ class TokenCounter:
             before -= data.take(before, mode="clip") >> 6 == 0b10
         return spaces[~(self._blank_at(data, before) | self._blank_at(data, spaces + 1))]
 
+    def _is_cut(self, text: str, place: int) -> bool:
+        """Whether the tokens before a place are the same with and without what follows."""
+        start = place - _CONTEXT
+        before, both = self._encode([text[start:place], text[start : place + _CONTEXT]])
+        return both[: len(before)] == before
+
+    def _count_long(self, text: str) -> int:
+        """Count in stretches. Each is encoded behind some context, whose own tokens don't count."""
+        cuts, step = [0], _CALL_BYTES // 4
+        for start in range(step, len(text), step):
+            ends = (end.start() for end in _WORD_END.finditer(text, start, start + step))
+            cuts += islice((end for end in islice(ends, _TRIALS) if self._is_cut(text, end)), 1)
+        total = 0
+        for cut, next_cut in pairwise([*cuts, len(text)]):
+            start = max(cut - _CONTEXT, 0)
+            context, both = self._encode([text[start:cut], text[start:next_cut]])
+            total += len(both) - len(context)
+        return total
+
     def _lengths(self, pieces: pa.Array) -> np.ndarray:
         if len(self._known) > _REMEMBERED_PIECES:
             self._known.clear()
         keys = pieces.to_numpy(zero_copy_only=False)
         lengths = np.fromiter(map(self._known.get, keys, repeat(-1)), np.int64, len(keys))
         unseen = np.flatnonzero(lengths < 0)
-        lengths[unseen] = self.count_whole(pieces.take(unseen))
-        short = unseen[pc.binary_length(pieces).to_numpy()[unseen] <= _REMEMBERED_LENGTH]
+        sizes = pc.binary_length(pieces).to_numpy()[unseen]
+        long, usual = unseen[sizes > _CALL_BYTES], unseen[sizes <= _CALL_BYTES]
+        lengths[usual] = self.count_whole(pieces.take(usual))
+        lengths[long] = [self._count_long(piece.decode(errors="replace")) for piece in keys[long]]
+        short = unseen[sizes <= _REMEMBERED_LENGTH]
         self._known.update(zip(keys[short], lengths[short].tolist()))
         return lengths
 
@@ -111,14 +141,18 @@ class TokenCounter:
         """The number of tokens in each text, without splitting any."""
         counts = []
         for call in byte_batches(texts, _CALL_BYTES):
-            counts += self._count([t.decode(errors="replace") for t in call.to_numpy(False)])
+            decoded = [text.decode(errors="replace") for text in call.to_numpy(False)]
+            counts += map(len, self._encode(decoded))
         return pa.array(counts, pa.int64())
 
-    def splits_safely(self) -> bool:
-        """Whether splitting leaves the count of a probe text alone."""
-        probe = pa.array([_PROBE.encode()], pa.large_binary())
+    def _survives_splitting(self, separator: str) -> bool:
+        probe = pa.array([_PROBE.replace(" ", separator).encode()], pa.large_binary())
         return self.count_in_pieces(probe).equals(self.count_whole(probe))
 
+    def splits_safely(self) -> bool:
+        """Whether splitting at spaces leaves the count of a probe text alone."""
+        return bool(self._separates[ord(" ")])
+
 
 def count_tokens(
     docs: DataFrame,
@@ -133,6 +167,7 @@ def count_tokens(
     ``tokenizer_path`` is a local ``.json`` file for tokenizers or ``.model`` file for
     sentencepiece. No begin or end tokens are added and nothing is truncated or padded; special
     strings inside a text count as the library counts them. Null and empty texts have 0 tokens.
+    A very long text is split with or without spaces; only a single word is always encoded whole.
     Pass ``split=False`` for a tokenizer whose tokens span spaces; one that shows this on a probe
     text raises ``ValueError`` otherwise.
     """

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import struct
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -18,7 +19,7 @@ from phasorlake.llm import bpe, queries
 from phasorlake.llm.token_counts import TokenCounter, count_tokens
 from phasorlake.llm.transducer import Transducer, recover_merges
 from phasorlake.llm.utf8 import Utf8Stream
-from tests.llm.corpus import ODD_TEXTS, documents, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, very_long_texts
 from tests.support import assert_same_rows, plan_of, rows_of
 
 TRICKY = st.text(
@@ -161,3 +162,23 @@ def test_empty_tables_and_repeated_rows(spark, ranks, rows):
     result = count_tokens(bpe.encode(docs, ranks), path)
     assert result.columns == docs.columns
     assert rows_of(result.selectExpr("size(token_ids)", "n_tokens")) == [(2, 2)] * len(rows)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_long_texts_without_single_spaces_are_counted_in_small_calls(name):
+    path = Path(queries.tokenizer_file(name))
+    counter, words = TokenCounter(path.read_bytes(), path.suffix), prose(4, 16_000).split()
+    dividers = ["\n", "\t", "\r\n", "  ", ";", "'", "。", "<|endoftext|>"]
+    texts = [divider.join(words) for divider in dividers] + [very_long_texts()[1][:60_000]]
+    calls, encode = [], counter._encode
+    counter._encode = lambda batch: calls.append(sum(map(len, batch))) or encode(batch)
+    counts = counter.count_in_pieces(binary(*texts)).to_pylist()
+    assert counts == list(map(library_counter(str(path)), texts))
+    assert max(calls) < 70_000 < len(texts[0])
+
+
+def test_very_long_texts_are_encoded_and_counted_whole(spark, ranks):
+    texts, path = very_long_texts()[:2], queries.tokenizer_file(queries.PIECE_MODEL)
+    encoded = bpe.encode_and_verify(count_tokens(documents(spark, texts), path), ranks)
+    expected = [(library_encoder(ranks)(t), True, library_counter(path)(t)) for t in texts]
+    assert rows_of(encoded.select("token_ids", "lossless", "n_tokens")) == expected
