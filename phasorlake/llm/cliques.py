@@ -1,34 +1,61 @@
-"""Large groups of near copies whose links follow without comparing any two of them.
+"""Large groups of near copies, and those of their links that follow without comparing pairs.
 
-Angles obey the triangle inequality: vectors within half the linking angle of one centre are all
-linked with each other. So a crowd of n near copies needs n comparisons with its mean direction,
-where checking its pairs would need n * n.
+A group crowds many cells at once. Its members are gathered from all of those, so that they meet
+once and not in each. Angles obey the triangle inequality: vectors within half the linking angle of
+one centre form a *clique*, and the centres and radii of two cliques often show that all their
+members are linked, or none. Only what these bounds leave open is dealt into tiles.
 """
 
 import math
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phasorlake.llm.joins import attach
 from phasorlake.llm.texts import let
+from phasorlake.plans.groups import group_slices, map_groups
 from phasorlake.sources.scratch import materialize
 
 _CROWD = ("cell", "label", "dimensions")
-# Rounding cannot move a cosine this far, so it lets no pair below the threshold into a clique.
-_MARGIN = 1e-9
+# Centres are sought among so many members of a group. They decide the cost, never a link.
+_SCOUTS, _MAX_CLIQUES = 256, 16
+# The part of a group that is in no clique.
+_LOOSE = -1
+# Rounding cannot move an angle this far, so no bound settles a pair wrongly.
+_MARGIN = 1e-6
+
+
+class Groups(NamedTuple):
+    """The ``members`` of large groups, their ``settled`` links, and ``tiles`` for the other pairs.
+
+    ``members`` has each ``node`` with its ``group``. ``settled`` connects node ``a`` to ``b`` and
+    counts ``links`` of ``a``. In a ``tile`` of a ``group``, ``side`` -1 is to be compared with side
+    1, and side 0 with itself.
+    """
+
+    members: DataFrame
+    settled: DataFrame
+    tiles: DataFrame
 
 
 def _dot(a: Column | str, b: Column | str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
 
+def _angle(a: Column | str, b: Column | str) -> Column:
+    return F.acos(F.greatest(F.least(_dot(a, b), F.lit(1.0)), F.lit(-1.0)))
+
+
 def _divided(vector: Column, divisor: Column) -> Column:
-    return let(divisor, lambda held: F.transform(vector, lambda x: F.try_divide(x, held)))
+    return let(divisor, lambda held: F.transform(vector, lambda x: x / held))
 
 
 def _unit(vector: Column) -> Column:
-    """The vector at length 1, without overflowing. A zero vector gives nulls."""
+    """The vector at length 1, without overflowing."""
     doubles = vector.cast("array<double>")
     tamed = _divided(doubles, F.greatest(F.array_max(doubles), -F.array_min(doubles)))
     return let(tamed, lambda held: _divided(held, F.sqrt(_dot(held, held))))
@@ -50,32 +77,107 @@ def _homes(hashed: DataFrame, crowds: DataFrame) -> DataFrame:
     return fullest(attach(members, offers, ["cell"], "node"), "node").select("node", "home.cell")
 
 
-def _centres(crowding: DataFrame) -> DataFrame:
-    sums = (
-        crowding.select(*_CROWD, F.posexplode("unit").alias("axis", "part"))
-        .groupBy(*_CROWD, "axis")
-        .agg(F.sum("part").alias("part"))
-        .groupBy(*_CROWD)
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "part")))["part"].alias("sum"))
+def _centres(units: np.ndarray, limit: float) -> list[np.ndarray]:
+    """Greedily, the directions that have the most vectors within half the ``limit`` of them."""
+    centres = []
+    while len(units) and len(centres) < _MAX_CLIQUES:
+        around = [units @ units.T >= math.cos(reach) for reach in (limit, limit / 2)]
+        means = np.array([units[near[near.sum(axis=1).argmax()]].sum(axis=0) for near in around])
+        means /= np.linalg.norm(means, axis=1, keepdims=True)
+        covered = means @ units.T >= math.cos(limit / 2)
+        best = covered.sum(axis=1).argmax()
+        if covered[best].sum() < 2:
+            break
+        centres.append(means[best])
+        units = units[~covered[best]]
+    return centres
+
+
+def _find_centres(scouts: pa.Table, groups: np.ndarray, limit: float) -> dict:
+    spans, units = group_slices(groups), scouts["unit"].to_numpy()
+    return {
+        "group": scouts["group"].take([span.start for span in spans]),
+        "centres": [_centres(np.stack(units[span]), limit) for span in spans],
+    }
+
+
+def _in_parts(members: DataFrame, limit: float) -> tuple[DataFrame, DataFrame]:
+    """The members with the ``part`` of their group that they are in, and those parts."""
+    # Spark applies so small a rank limit in every map task, before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
+    scouts = members.withColumn("rank", rank).where(F.col("rank") <= _SCOUTS)
+    find = partial(_find_centres, limit=limit)
+    centres = map_groups(scouts, ["group"], find, "group long, centres array<array<double>>")
+    centres = materialize(centres)
+
+    def offer(centre: Column, part: Column) -> Column:
+        return F.struct(_angle("unit", centre).alias("angle"), part.alias("part"))
+
+    placed = attach(members, centres, ["group"], "node")
+    placed = placed.withColumn("nearest", F.array_min(F.transform("centres", offer)))
+    is_close = F.col("nearest.angle") <= limit / 2 - _MARGIN
+    part = F.when(is_close, F.col("nearest.part")).otherwise(_LOOSE).alias("part")
+    placed = materialize(placed.select(*members.columns, "nearest.angle", part))
+    parts = placed.groupBy("group", "part").agg(
+        F.count("*").alias("size"),
+        F.sum("copies").alias("total"),
+        F.min("node").alias("leader"),
+        F.max("angle").alias("radius"),
+    )
+    located = parts.join(centres, "group").withColumn("centre", F.get("centres", F.col("part")))
+    return placed, materialize(located.drop("centres"))
+
+
+def _relations(parts: DataFrame, limit: float, block_rows: int) -> DataFrame:
+    """For each part, the ``leaders`` and rows of surely ``linked`` parts, and the ``open`` ones."""
+    parts = parts.withColumn("blocks", F.ceil(F.col("size") / block_rows))
+    others = parts.select("group", F.struct("*").alias("other"))
+    apart, spread = _angle("centre", "other.centre"), F.expr("radius + other.radius") + _MARGIN
+    are_cliques = (F.col("part") != _LOOSE) & (F.col("other.part") != _LOOSE)
+    is_linked = are_cliques & (apart + spread <= limit)
+    is_open = ~is_linked & ~(are_cliques & (apart - spread > limit))
+    return (
+        parts.join(others, "group")
+        .groupBy("group", "part", "blocks")
+        .agg(
+            F.collect_list(F.when(is_linked, F.col("other.leader"))).alias("leaders"),
+            F.sum(F.when(is_linked, F.col("other.total"))).alias("linked"),
+            F.collect_list(F.when(is_open, F.struct("other.part", "other.blocks"))).alias("open"),
+        )
     )
-    return sums.select(*_CROWD, _unit(F.col("sum")).alias("centre"))
 
 
-def find_cliques(hashed: DataFrame, crowds: DataFrame, min_cosine: float) -> DataFrame:
-    """A stored table of each ``node`` that is in a ``clique``, which its least node names.
+def large_groups(
+    hashed: DataFrame, crowds: DataFrame, min_cosine: float, block_rows: int
+) -> Groups:
+    """Gather the members of ``crowds``, a stored table of ``cell`` and ``size``, into ``Groups``.
 
-    ``hashed`` holds each node's ``label``, ``vector``, ``cells`` and the number of ``copies`` that
-    it stands for. Only the members of ``crowds``, a stored table of ``cell`` and ``size``, can be
-    in a clique. ``links`` is the number of copies that the clique's other nodes stand for.
+    ``hashed`` holds each ``node``'s ``label``, ``vector``, ``cells`` and the number of ``copies``
+    that it stands for. A tile holds at most two blocks of about ``block_rows`` members.
     """
-    if crowds.isEmpty():
-        return hashed.limit(0).selectExpr("node", "node AS clique", "copies AS links")
+    limit = math.acos(min_cosine)
     shape = {"dimensions": F.size("vector"), "unit": _unit(F.col("vector"))}
-    crowding = hashed.join(_homes(hashed, crowds), "node").withColumns(shape)
-    crowding = materialize(crowding.select(*_CROWD, "node", "copies", "unit"))
-    is_close = _dot("unit", "centre") >= math.sqrt((1 + min_cosine) / 2) + _MARGIN
-    close = attach(crowding, _centres(crowding), _CROWD, "node").where(is_close)
-    close = materialize(close.drop("unit", "centre"))
-    totals = F.min("node").alias("clique"), F.sum("copies").alias("total")
-    cliques = attach(close, close.groupBy(*_CROWD).agg(*totals), _CROWD, "node")
-    return materialize(cliques.selectExpr("node", "clique", "total - copies AS links"))
+    homed = hashed.join(_homes(hashed, crowds), "node").withColumns(shape)
+    homed = materialize(homed.select(*_CROWD, "node", "copies", "unit"))
+    names = homed.groupBy(*_CROWD).agg(F.min("node").alias("group"))
+    members, parts = _in_parts(attach(homed, names, _CROWD, "node").drop(*_CROWD), limit)
+    related = attach(members, _relations(parts, limit, block_rows), ["group", "part"], "node")
+    settled = related.selectExpr("*", "posexplode(leaders) AS (place, b)").selectExpr(
+        "node AS a", "b", "if(place = 0, linked - copies, 0) AS links"
+    )
+    tiles = (
+        related.selectExpr("*", "explode(open) AS other")
+        .selectExpr("*", "explode(sequence(0, other.blocks - 1)) AS block")
+        .selectExpr(
+            "*",
+            "shiftleft(bigint(part), 40) + pmod(xxhash64(node), blocks) AS own",
+            "shiftleft(bigint(other.part), 40) + block AS theirs",
+        )
+        .selectExpr(
+            "group",
+            "concat_ws(':', least(own, theirs), greatest(own, theirs)) AS tile",
+            "tinyint(signum(own - theirs)) AS side",
+            *("node", "copies", "unit"),
+        )
+    )
+    return Groups(members.select("node", "group"), settled, tiles)

@@ -43,14 +43,14 @@ def tiled(members: DataFrame, block_rows: int) -> DataFrame:
     return _in_tiles(placed, block_rows, F.lit(0), F.lit(False)).drop("size")
 
 
-def tiled_around_cliques(members: DataFrame, crowds: DataFrame, block_rows: int) -> DataFrame:
-    """``tiled`` for members of which some are in a ``clique``, and so known to be linked.
+def tiled_around_groups(members: DataFrame, crowds: DataFrame, block_rows: int) -> DataFrame:
+    """``tiled`` for members of which some are in a ``group``, whose own links are known.
 
-    In each of the ``crowded_cells``, the members of the largest clique meet all others but not each
-    other. Two members of any other clique may still meet.
+    In each of the ``crowded_cells``, the members of the largest group meet all others but not each
+    other. Two members of any other group may still meet.
     """
-    parts = members.where("clique IS NOT NULL").groupBy("cell", "clique").count()
-    largest = parts.groupBy("cell").agg(F.max(F.struct("count", "clique")).alias("largest"))
+    parts = members.where("group IS NOT NULL").groupBy("cell", "group").count()
+    largest = parts.groupBy("cell").agg(F.max(F.struct("count", "group")).alias("largest"))
     placed = attach(members, crowds.join(largest, "cell", "left"), ["cell"], "node")
-    settled, is_settled = F.zeroifnull("largest.count"), F.expr("clique = largest.clique")
+    settled, is_settled = F.zeroifnull("largest.count"), F.expr("group = largest.group")
     return _in_tiles(placed, block_rows, settled, is_settled).drop("size", "largest")

@@ -3,7 +3,7 @@
 Equal vectors are merged first. Only cell numbers are shuffled to find out which vectors have
 company, and only those vectors travel to their cells. A cell returns counts and a spanning forest,
 never its pairs. A pair that shares several cells belongs to the least of them, so it counts once.
-The near copies that crowd a cell form a clique, and are only compared with the vectors outside it.
+The near copies that crowd cells form a group, whose own links are found once, apart from the cells.
 """
 
 from functools import partial
@@ -13,17 +13,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phasorlake.llm.cliques import find_cliques
+from phasorlake.llm.cliques import large_groups
 from phasorlake.llm.graph import with_component
 from phasorlake.llm.joins import attach
 from phasorlake.llm.lattice import LatticeHash
-from phasorlake.llm.tiles import TILE_KEYS, crowded_cells, tiled_around_cliques
+from phasorlake.llm.tiles import TILE_KEYS, crowded_cells, tiled_around_groups
 from phasorlake.plans.components import least_connected
-from phasorlake.plans.groups import map_groups
+from phasorlake.plans.groups import group_slices, map_groups
 from phasorlake.sources.scratch import materialize
 
 BLOCK_ROWS = 256
+# A group's members carry no cells, so its blocks can be this many times as large as a cell's.
+GROUP_BLOCKS = 8
 
+_LINKS = "a long, b long, links long"
 _HASHED_AT_ONCE = 1024
 # Tiles of one size are compared together, as long as their arrays stay below this many numbers.
 _NUMBERS_AT_ONCE = 1 << 21
@@ -72,11 +75,11 @@ def _met_before(earlier: pa.Array, size: int) -> np.ndarray:
 
 
 def _owned_links(rows: pa.RecordBatch, size: int, min_cosine: float) -> np.ndarray:
-    """For tiles of ``size`` rows each: which two are linked, share no clique and meet first."""
+    """For tiles of ``size`` rows each: which two are linked, share no group and meet first."""
     units = _unit_vectors(rows["vector"]).reshape(len(rows) // size, size, -1)
-    sides, cliques = (rows[name].to_numpy().reshape(-1, size) for name in ("side", "clique"))
+    sides, groups = (rows[name].to_numpy().reshape(-1, size) for name in ("side", "group"))
     linked = np.triu(units @ units.transpose(0, 2, 1) >= min_cosine, 1)
-    linked &= cliques[:, :, None] != cliques[:, None, :]
+    linked &= groups[:, :, None] != groups[:, None, :]
     return linked & (sides[:, :, None] == -sides[:, None, :]) & ~_met_before(rows["earlier"], size)
 
 
@@ -98,32 +101,65 @@ def _compare(table: pa.Table, tiles: np.ndarray, min_cosine: float, cells: int)
     return {"a": nodes[found], "b": nodes[roots[found]], "links": links[found].astype(np.int64)}
 
 
-def _links(
-    classes: DataFrame, family: LatticeHash, min_cosine: float, block_rows: int
+def _compare_in_groups(table: pa.Table, tiles: np.ndarray, min_cosine: float) -> dict:
+    """``_compare`` for the tiles of large groups, a strip of rows at a time."""
+    sides, nodes, copies = (table[name].to_numpy() for name in ("side", "node", "copies"))
+    links, roots = np.zeros(len(nodes)), np.arange(len(nodes))
+    for tile in group_slices(tiles):
+        units, first = _unit_vectors(table["unit"][tile].combine_chunks()), tile.start
+        left, right = np.flatnonzero(sides[tile] <= 0), np.flatnonzero(sides[tile] >= 0)
+        forest, strips = np.arange(len(units)), len(left) * len(right) // _NUMBERS_AT_ONCE + 1
+        for strip in np.array_split(left, strips):
+            linked = units[strip] @ units[right].T >= min_cosine
+            linked &= (sides[first] != 0) | (strip[:, None] < right)
+            links[first + strip] += linked @ copies[first + right].astype(float)
+            links[first + right] += copies[first + strip].astype(float) @ linked
+            a, b = np.nonzero(linked & (forest[strip, None] != forest[right]))
+            forest = least_connected(forest[strip[a]], forest[right[b]], len(units))[forest]
+        roots[tile] = first + forest
+    found = links > 0
+    return {"a": nodes[found], "b": nodes[roots[found]], "links": links[found].astype(np.int64)}
+
+
+def _links_in_cells(
+    classes: DataFrame, crowds: DataFrame, cells: int, min_cosine: float, block_rows: int
 ) -> DataFrame:
-    """Rows that connect node ``a`` to ``b``, and whose ``links`` add up to those of ``a``."""
-    each_cell = F.explode("cells").alias("cell")
-    crowds = materialize(crowded_cells(classes.select(each_cell), block_rows))
-    cliques = find_cliques(classes, crowds, min_cosine)
-    members = classes.join(cliques, "node", "left").select("node", "clique", each_cell)
-    members = tiled_around_cliques(members, crowds, block_rows)
-    company = F.count("*").over(Window.partitionBy(*TILE_KEYS))
-    members = members.withColumn("company", company).where("company > 1")
-    candidates = members.join(classes, "node").select(
+    """The links between nodes that are not in the same ``group``."""
+    members = classes.select("node", "group", F.explode("cells").alias("cell"))
+    members = tiled_around_groups(members, crowds, block_rows)
+    group, tile = F.coalesce("group", "node"), Window.partitionBy(*TILE_KEYS)
+    is_mixed = F.min(group).over(tile) != F.max(group).over(tile)
+    members = members.withColumn("is_mixed", is_mixed).where("is_mixed")
+    candidates = members.join(classes.drop("group"), "node").select(
         *TILE_KEYS,
         "label",
         F.size("vector").alias("dimensions"),
         "side",
         "node",
-        F.coalesce("clique", "node").alias("clique"),
+        group.alias("group"),
         "copies",
         "vector",
         F.filter("cells", lambda other: other < F.col("cell")).alias("earlier"),
     )
-    compare = partial(_compare, min_cosine=min_cosine, cells=family.tables * family.probes)
-    keys = [*TILE_KEYS, "label", "dimensions"]
-    compared = materialize(map_groups(candidates, keys, compare, "a long, b long, links long"))
-    return compared.union(cliques.select("node", "clique", "links"))
+    compare = partial(_compare, min_cosine=min_cosine, cells=cells)
+    return map_groups(candidates, [*TILE_KEYS, "label", "dimensions"], compare, _LINKS)
+
+
+def _links(
+    classes: DataFrame, family: LatticeHash, min_cosine: float, block_rows: int
+) -> DataFrame:
+    """Rows that connect node ``a`` to ``b``, and whose ``links`` add up to those of ``a``."""
+    each_cell = F.explode("cells").alias("cell")
+    crowds = materialize(crowded_cells(classes.select(each_cell), block_rows))
+    settings = crowds, family.tables * family.probes, min_cosine, block_rows
+    if crowds.isEmpty():
+        alone = classes.withColumn("group", F.lit(None).cast("long"))
+        return materialize(_links_in_cells(alone, *settings))
+    groups = large_groups(classes, crowds, min_cosine, GROUP_BLOCKS * block_rows)
+    compare = partial(_compare_in_groups, min_cosine=min_cosine)
+    within = map_groups(groups.tiles, ["group", "tile"], compare, _LINKS).union(groups.settled)
+    between = _links_in_cells(classes.join(groups.members, "node", "left"), *settings)
+    return materialize(between.union(within))
 
 
 def near_duplicate_vectors(

@@ -5,11 +5,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from phasorlake.llm import queries
-from phasorlake.llm.cliques import find_cliques
+from phasorlake.llm import queries, vector_dedup
+from phasorlake.llm.cliques import large_groups
 from phasorlake.llm.graph import components
 from phasorlake.llm.joins import attach
 from phasorlake.llm.lattice import ROOTS, LatticeHash, nearest_e8
@@ -19,9 +21,10 @@ from phasorlake.llm.simhash import (
     link_fingerprints,
     near_duplicate_groups,
 )
-from phasorlake.llm.tiles import crowded_cells, tiled, tiled_around_cliques
+from phasorlake.llm.tiles import crowded_cells, tiled, tiled_around_groups
 from phasorlake.llm.vector_dedup import near_duplicate_vectors
-from tests.llm.corpus import prose, table
+from phasorlake.plans.groups import map_groups
+from tests.llm.corpus import documents, prose, table, very_long_texts
 from tests.support import assert_same_rows, connected_sets, plan_of, rows_of
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -96,6 +99,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_same_rows(kept.select("doc_id", "text", "source"), [rows[n] for n in (1, 3, 4, 7, 8)])
 
 
+def test_fingerprints_of_very_long_texts(spark):
+    found = rows_of(near_duplicate_groups(documents(spark, very_long_texts())).orderBy("doc_id"))
+    assert [row[1] % (1 << 64) for row in found] == list(map(plain_fingerprint, very_long_texts()))
+
+
 def test_empty_tables(spark):
     assert rows_of(drop_near_duplicates(table(spark, []))) == []
     assert rows_of(near_duplicate_vectors(table(spark, [], VECTORS))) == []
@@ -137,24 +145,31 @@ def test_a_crowded_cell_is_cut_into_small_tiles(spark):
     assert len(sizes) == 20 * 21 / 2 and max(sizes) < 270
 
 
-def test_a_clique_meets_the_rest_of_its_cell_but_not_itself(spark):
+def test_a_group_meets_the_rest_of_its_cell_but_not_itself(spark):
     members = spark.range(4000).selectExpr(
-        "id AS node", "id % 2 AS cell", "if(id IN (0, 2, 4), NULL, id % 2) AS clique"
+        "id AS node", "id % 2 AS cell", "if(id IN (0, 2, 4), NULL, id % 2) AS group"
     )
-    tiles = tiled_around_cliques(members, crowded_cells(members, 100), block_rows=100)
-    rows = tiles.groupBy("cell", "clique").count()
+    tiles = tiled_around_groups(members, crowded_cells(members, 100), block_rows=100)
+    rows = tiles.groupBy("cell", "group").count()
     assert_same_rows(rows, [(0, 0, 1997), (0, None, 3 * 21)])
 
 
-def test_a_clique_holds_what_lies_within_half_the_angle_of_the_centre(spark):
-    half = math.acos(0.98) / 2
-    angles = [0, 0.99 * half, -0.99 * half, 1.01 * half, -1.01 * half]
+def test_bounds_settle_cliques_and_leave_only_the_doubtful_ones_to_compare(spark):
+    # In units of the linking angle: two cliques that surely link, one that is too far from all, and
+    # one that only some members of the second reach.
+    limit, places = math.acos(0.98), [0.0, 0.8, 5.0, 1.8]
+    angles = [limit * (place + step / 100) for place in places for step in (-2, -1, 0, 1, 2)]
     rows = [(n, [1e200 * math.cos(a), 1e200 * math.sin(a)], [7, 8]) for n, a in enumerate(angles)]
-    rows += [(5, [1.0, 0.0], [6]), (6, [1.0, 0.0], [9]), (7, [-1.0, 0.0], [9])]
-    hashed = spark.createDataFrame(rows, "node long, vector array<double>, cells array<long>")
-    crowds = spark.createDataFrame([(7, 5), (8, 5), (9, 2)], "cell long, size long")
-    cliques = find_cliques(hashed.selectExpr("*", "0 AS label", "node + 1 AS copies"), crowds, 0.98)
-    assert_same_rows(cliques, [(0, 0, 5), (1, 0, 4), (2, 0, 3)])
+    hashed = spark.createDataFrame(
+        [*rows, (99, [1.0, 0.0], [6])], "node long, vector array<double>, cells array<long>"
+    ).selectExpr("*", "0 AS label", "2L AS copies")
+    crowds = spark.createDataFrame([(7, 20), (8, 20)], "cell long, size long")
+    groups = large_groups(hashed, crowds, 0.98, block_rows=100)
+    assert_same_rows(groups.members, [(node, 0) for node in range(20)])
+    links = groups.settled.groupBy("a").sum("links")
+    assert_same_rows(links, [(node, 18 if node < 10 else 8) for node in range(20)])
+    compared = {node for (node,) in rows_of(groups.tiles.select("node"))}
+    assert compared >= {*range(5, 10), *range(15, 20)} and not compared & set(range(10, 15))
 
 
 def test_e8_decoding_leaves_no_nearer_neighbour():
@@ -205,3 +220,25 @@ def test_unrelated_sample_vectors_stay_apart(spark, corpus_dir):
     found = rows_of(queries.embedding_duplicates(spark, corpus_dir))
     assert len(found) == queries.read_table(spark, corpus_dir, "embeddings").count()
     assert all(row == (row[0], 0, row[0], True) for row in found)
+
+
+def test_planted_groups_have_exact_links_and_travel_little(spark, tmp_path, monkeypatch):
+    rng, sent = np.random.default_rng(3), []
+    loose, tight, *strangers = random_units(rng, 200)
+    twin = at_cosine(rng, tight, 0.99)
+    planted = [(loose, 4000, 0.992), (tight, 600, 0.9999), (twin, 600, 0.9999)]
+    units = [at_cosine(rng, np.tile(unit, (size, 1)), cosine) for unit, size, cosine in planted]
+    units = np.vstack([*units, strangers, at_cosine(rng, np.array(strangers[:20]), 0.99)])
+    columns = {"vec_id": range(len(units)), "embedding": list(units), "label": [0] * len(units)}
+    pq.write_table(pa.table(columns), tmp_path / "embeddings.parquet")
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(vector_dedup, "map_groups", counting)
+    found = sorted(rows_of(queries.embedding_duplicates(spark, str(tmp_path))))
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert [row[1] for row in found] == links.tolist() and links[:4000].min() < 3999
+    assert [row[2] for row in found[:5200]] == [0] * 4000 + [4000] * 1200
+    assert sum(sent) < 3 * 4000
