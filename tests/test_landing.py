@@ -4,15 +4,17 @@ import json
 
 import pyarrow as pa
 
+from phasorlake import cli
 from phasorlake.sources import landing
 from phasorlake.sources.client import LANDED
 from phasorlake.sources.landing import LandingReader, LandingWriter, read_landed, stream_landed
+from tests.builders import Pmu, config_frame, data_frame
 from tests.support import assert_same_rows, rows_of
 
 
-def land(writer, stream_id, offsets):
+def land(writer, stream_id, offsets, payload=b"x"):
     """Land one chunk per file, and return the rows."""
-    rows, schema = [(stream_id, offset, b"x", 7) for offset in offsets], LANDED["chunks"]
+    rows, schema = [(stream_id, offset, payload, 7) for offset in offsets], LANDED["chunks"]
     for row in rows:
         writer.land("chunks", pa.Table.from_pylist([dict(zip(schema.names, row))], schema))
     return rows
@@ -63,3 +65,12 @@ def test_known_writers_are_never_listed_and_old_folders_may_go(tmp_path, monkeyp
     assert listed == [f"{tmp_path}/chunks"] and len(shares) == 2
     batches = [batch for share in shares for batch in reader.read(share)]
     assert rows_of(pa.Table.from_batches(batches)) == sent
+
+
+def test_another_job_catches_up_with_a_landing(spark, tmp_path):
+    sent = config_frame(Pmu()) + data_frame(Pmu().measure(freq=50.25))
+    land(LandingWriter(f"file:{tmp_path}", "w"), "s", [0], sent)
+    locations = ["--output", str(tmp_path / "output"), "--checkpoint", str(tmp_path / "checkpoint")]
+    cli.main(["frequency_stream", "--chunks", f"landing:{tmp_path}", *locations, "--catch-up"])
+    result = spark.read.parquet(str(tmp_path / "output" / "frequency"))
+    assert rows_of(result.select("freq_hz")) == [(50.25,)]
