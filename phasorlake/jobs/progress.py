@@ -95,11 +95,11 @@ class Load:
         self._seen, self._bits, self._last = seen, block_bits, last or seen.place
         self._progress = self.store.read(PROGRESS) if PROGRESS in self.store else None
         self._carry_type = carry_type
-        if overlaps := self._survey(rows):
+        if overlaps := self._take(rows):
             known = self._read(seen, overlaps)
-            self._survey(materialize(rows.join(known, seen.identity, "left_anti")))
+            self._take(materialize(rows.join(known, seen.identity, "left_anti")))
 
-    def _survey(self, rows: DataFrame) -> list[_Range]:
+    def _take(self, rows: DataFrame) -> list[_Range]:
         """Take ``rows`` as the load, and tell where earlier loads may have brought the same."""
         first, last = self._seen.place, self._last
         buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))

@@ -22,6 +22,7 @@ from phasorlake.sources.scratch import materialize
 from phasorlake.sources.store import Commit
 
 # Checked frames with their destination, and the Config-2 frames among them once more on their own.
+# A frame that one load brings twice is stored twice; binding removes such copies.
 FRAMES, CONFIG_FRAMES = History("frames"), History("config_frames")
 LISTINGS = "configurations"
 # A block of a history holds about a million frames of a stream.
