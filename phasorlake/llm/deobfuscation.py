@@ -36,7 +36,7 @@ _LETTERLESS = 24
 
 _END = "\n"
 _CLOSING = ".,:;?!"
-_INVISIBLE = re.compile(r"[\xad​-‍⁠﻿]")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
 # The characters with readings of their own, behind one for all other signs and one for all letters.
 _TELLING = [".", "a", " ", _END, *LOOK_ALIKES, *_CYRILLIC_TWINS]
 
