@@ -3,6 +3,7 @@
 import base64
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phasorlake.llm.texts import Kernel, cut_bytes, distinct_values, flat_bytes, over_texts
@@ -150,6 +151,25 @@ def decode(
     return rows.withColumn(text_col, F.arrow_udf(spell, "string")(ids_col))
 
 
+def round_trip(
+    docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN
+) -> Column:
+    """The ``token_ids`` of ``encode``, and what ``decode`` makes of them as ``decoded``.
+
+    Both steps run in one Python worker, as does an Arrow function that is applied to the result.
+    """
+    start_encoder = _encoder(docs, ranks, pattern)
+    tokens = docs.sparkSession.sparkContext.broadcast(token_table(ranks))
+
+    def there_and_back(encode_texts: Kernel, texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts)
+        both = ids, decode_batch(ids, tokens.value)
+        return pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+    returns = "struct<token_ids: array<int>, decoded: string>"
+    return over_texts(text_col, lambda: partial(there_and_back, start_encoder()), returns)
+
+
 def encode_and_verify(
     docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:

@@ -44,13 +44,10 @@ DECISION_SCORE = 0.7
 # The fold that each model leaves out, and the number of folds.
 QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_MODEL_FOLD = (2, 4), (1, 3), (2, 7)
 
-_PIECE_DIGESTS = (
-    StructType()
-    .add("n_tokens", "long")
-    .add("ids_sha256", "string")
-    .add("decoded_sha256", "string")
-    .add("spanned_bytes", "long")
+_DIGESTS = (
+    StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
 )
+_PIECE_DIGESTS = StructType([*_DIGESTS]).add("spanned_bytes", "long")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -73,18 +70,25 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def _sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts])
+
+
+def _token_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        ids, decoded = batch.flatten()
+        fields = ids.value_lengths().cast("int64"), _sha256(bpe.pack_ids(ids)), _sha256(decoded)
+        yield pa.StructArray.from_arrays(fields, _DIGESTS.names)
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of their decoded text."""
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.arrow_udf(bpe.pack_ids, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = F.arrow_udf(_token_digests, _DIGESTS)(bpe.round_trip(docs, ranks))
+    return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def _training_tables(
@@ -187,10 +191,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, is_training=~in_fold(*LANGUAGE_MODEL_FOLD))
 
 
-def _sha256(texts: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts])
-
-
 def _piece_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         ids, offsets, decoded = batch.flatten()
