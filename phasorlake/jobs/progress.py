@@ -11,6 +11,7 @@ partition grows for ever, and the streams of a day fill the same few at a time.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.phasorlake.history.buckets", 8
 # Whether a key's load starts at or before something that an earlier load brought.
 IS_LATE = "coalesce(low <= reach, false)"
 ENDLESS = 1 << 62
+# A search for the nearest stored row begins with this many bits less than a block.
+_CLOSE_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -78,8 +81,8 @@ class Load:
     A block spans ``2 ** block_bits`` places, and a row reaches from its own to the place ``last``.
 
     In ``keys``, a key's ``row_count`` rows lie from ``low`` to ``high``, and their lengths add up
-    to ``extent``. ``reach`` is the highest place of earlier loads and ``carry`` what the last of
-    them left; both are null for a new key. No row of the key has ever exceeded ``longest``.
+    to ``extent``. Earlier loads went from ``lowest`` to ``reach``, and ``carry`` is what the last
+    of them left; all are null for a new key. No row of the key has ever exceeded ``longest``.
     """
 
     def __init__(
@@ -115,13 +118,13 @@ class Load:
         )
         if self._progress is None:
             blank = "string AS bucket", "bigint AS first_block", "bigint AS reach"
-            blank += "bigint AS longest", f"{self._carry_type} AS carry"
+            blank += "bigint AS lowest", "bigint AS longest", f"{self._carry_type} AS carry"
             keys = extents.selectExpr("*", *(f"NULL::{column}" for column in blank))
         else:
             keys = extents.join(self._progress, self.key, "left")
         first_block = "0" if self._seen.is_timed else f"low >> {self._bits}"
         keys = keys.selectExpr(
-            *(self.key, "low", "high", "extent", "row_count", "blocks", "reach", "carry"),
+            *(self.key, "low", "high", "extent", "row_count", "blocks", "lowest", "reach", "carry"),
             "coalesce(bucket, offered) AS bucket",
             f"coalesce(first_block, {first_block}) AS first_block",
             "greatest(longest, longest_here) AS longest",
@@ -152,7 +155,7 @@ class Load:
         self, history: History, keys: DataFrame, start: Sql, until: Sql = str(ENDLESS)
     ) -> DataFrame:
         """Earlier loads' rows from ``start`` up to just before ``until``, for some ``keys``."""
-        bounds = f"{start} AS first", f"least({until} - 1, reach) AS last"
+        bounds = f"greatest({start}, lowest) AS first", f"least({until} - 1, reach) AS last"
         spans = (
             keys.where("reach IS NOT NULL")
             .selectExpr(f"{self.key} AS owner", "bucket", "first_block", *bounds)
@@ -163,6 +166,31 @@ class Load:
         inside = F.expr(f"{self.key} = owner AND {history.place} BETWEEN first AND last")
         return self._read(history, [_Range(*row) for row in ranges]).join(spans, inside, "semi")
 
+    def nearest(
+        self, history: History, keys: DataFrame, place: Sql, backwards: bool = False
+    ) -> DataFrame:
+        """For some ``keys``, the first stored row from ``place`` on, or else the last before it.
+
+        The search looks close by, then a block away, and only then everywhere on that side.
+        """
+        found, pick = [], F.max_by if backwards else F.min_by
+        for width in (1 << self._bits >> _CLOSE_BITS, 1 << self._bits, ENDLESS):
+            edge = f"{place} - {width}" if backwards else f"{place} + {width}"
+            rows = self.stored(history, keys, *((edge, place) if backwards else (place, edge)))
+            best = rows.groupBy(self.key).agg(
+                pick(F.struct(*rows.columns), history.position).alias("nearest")
+            )
+            has_more = f"lowest < {edge}" if backwards else f"{edge} <= reach"
+            is_open = f"nearest IS NULL AND {has_more}"
+            searched, (goes_on,) = materialize_and_observe(
+                keys.join(best, self.key, "left"), f"any({is_open})"
+            )
+            found.append(searched.where("nearest IS NOT NULL").select("nearest.*"))
+            if not goes_on:
+                break
+            keys = searched.where(is_open).drop("nearest")
+        return reduce(DataFrame.union, found)
+
     def _placed(self, history: History, rows: DataFrame) -> DataFrame:
         homes = rows.join(self.keys.select(self.key, "bucket", "first_block"), self.key)
         return homes.selectExpr("* EXCEPT (first_block)", f"{self._block(history.place)} AS block")
@@ -182,9 +210,8 @@ class Load:
         self.commit.meanwhile(self._write_progress, carries)
 
     def _write_progress(self, carries: DataFrame | None) -> None:
-        rows = self.keys.selectExpr(
-            self.key, "bucket", "first_block", "greatest(reach, high) AS reach", "longest", "carry"
-        )
+        ends = "least(lowest, low) AS lowest", "greatest(reach, high) AS reach"
+        rows = self.keys.selectExpr(self.key, "bucket", "first_block", *ends, "longest", "carry")
         if carries is not None:
             rows = rows.drop("carry").join(carries, self.key, "left")
         if self._progress is not None:

@@ -58,16 +58,25 @@ def record_configs(load: Load, changes: DataFrame, decoding: Decoding) -> None:
             decoding.config_sink(listing, load.commit.number)
 
 
-def _carried_configs(keys: DataFrame) -> DataFrame:
+def carried_configs(keys: DataFrame) -> DataFrame:
+    """The last Config-2 frame that earlier loads brought for each of some keys."""
     return keys.where("carry.config IS NOT NULL").select("stream_id", "carry.config.*")
 
 
 def _configs_around(load: Load, keys: DataFrame, changes: DataFrame) -> DataFrame:
-    """The standing Config-2 frames from the one in force at each stream's ``low`` on."""
-    is_overtaken = "coalesce(low <= carry.config.seq, false)"
-    known = _carried_configs(keys.where(f"NOT {is_overtaken}"))
-    if not (overtaken := keys.where(is_overtaken)).isEmpty():
-        known = known.unionByName(load.stored(CONFIG_FRAMES, overtaken, str(-ENDLESS)))
+    """The standing Config-2 frames among and next to the changes, and each stream's last one."""
+    known = carried_configs(keys)
+    if not (overtaken := keys.where("low <= carry.config.seq")).isEmpty():
+        late = changes.join(overtaken.select("stream_id", "reach"), "stream_id")
+        ends = F.min("seq").alias("start"), (F.max("seq") + 1).alias("until")
+        spans = late.where("seq <= reach").groupBy("stream_id").agg(*ends)
+        spans = materialize(spans.join(overtaken, "stream_id").where("start <= carry.config.seq"))
+        known = (
+            known.unionByName(load.nearest(CONFIG_FRAMES, spans, "start", backwards=True))
+            .unionByName(load.stored(CONFIG_FRAMES, spans, "start", "until"))
+            .unionByName(load.nearest(CONFIG_FRAMES, spans, "until"))
+            .distinct()
+        )
     return materialize(changed(known, changes.where(_IS_CONFIG), FRAME_KEY))
 
 
@@ -125,7 +134,7 @@ def decode_load(commit: Commit, frames: DataFrame, decoding: Decoding) -> DataFr
         commit.meanwhile(record_configs, load, added(fresh), decoding)
     if not (announces or load.is_late):
         load.remember()
-        bound = bind_checked(fresh.where(_IS_DATA), _carried_configs(load.keys))
+        bound = bind_checked(fresh.where(_IS_DATA), carried_configs(load.keys))
         return added(load.append(decoding.results, decoding.decode(bound)))
     changes, last_configs = rebind(load, load.keys, added(fresh), decoding)
     load.remember(last_configs.selectExpr("stream_id", "struct(config) AS carry"))

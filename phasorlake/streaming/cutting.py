@@ -1,9 +1,12 @@
 """Cutting byte streams batch by batch, with the result of cutting them all at once.
 
 Most batches just continue a stream. Its few new bytes are then cut by one task, behind the
-unfinished tail that the batch before left. Late bytes and large backlogs go to ``split_frames``
-instead, which spreads a stream over many tasks. It cuts again from just before the new bytes to
-just behind them, where the cut nearly always has found its way back into the stored one.
+unfinished tail that the batch before left. So are a few late bytes that only fill a hole, together
+with the stored bytes around them.
+
+Large backlogs, and late bytes that overturn something, go to ``split_frames`` instead, which
+spreads a stream over many tasks. It cuts again from just before the new bytes to just behind them,
+where the cut nearly always has found its way back into the stored one.
 """
 
 from collections.abc import Iterable
@@ -16,9 +19,9 @@ from pyspark.sql import functions as F
 from phasorlake.functions import header
 from phasorlake.functions.header import FRAME_TYPES, MAX_FRAME_BYTES
 from phasorlake.jobs.progress import ENDLESS, IS_LATE, History, Load
-from phasorlake.jobs.rebinding import FRAMES, LAST_CONFIG
+from phasorlake.jobs.rebinding import CONFIG_FRAMES, FRAMES, LAST_CONFIG, carried_configs
 from phasorlake.operators.splitting import cut_run, split_frames, undecided_from
-from phasorlake.plans.groups import group_slices, map_groups
+from phasorlake.plans.groups import group_slices, map_groups, map_sorted_groups
 from phasorlake.schemas import FRAME_KEY
 from phasorlake.sources.changes import added, changed, differences
 from phasorlake.sources.scratch import materialize, materialize_and_observe
@@ -31,6 +34,7 @@ CARRY = f"struct<tail_offset: bigint, tail: binary, {LAST_CONFIG}>"
 # One task continues a stream if its new chunks take at most this much memory.
 TASK_BYTES = 8 << 20
 _BYTES_PER_CHUNK = 100
+_NEW_BYTES = f"extent + row_count * {_BYTES_PER_CHUNK}"
 
 _CONTINUED = (
     "stream_id string, config_seq bigint, config_frame binary, "
@@ -40,6 +44,10 @@ _SPAN = "struct<start: bigint, until: bigint, first_offset: bigint>"
 _CONFIG_2 = FRAME_TYPES.index("Config-2")
 
 
+def _is_config(frame: bytes) -> bool:
+    return frame[1] >> 4 & 7 == _CONFIG_2
+
+
 def _runs(start: int, tail: bytes, chunks: Iterable[tuple[int, bytes]]) -> list[tuple[int, bytes]]:
     """The offset and bytes of each run, from a tail and the chunks behind it in order."""
     runs = [(start, bytearray(tail))]
@@ -65,7 +73,7 @@ def _continue_stream(carry: dict, chunks: Iterable[tuple[int, bytes]]) -> list[t
             return [(None,) * 4]
         for start, end in zip(starts[handed_on:].tolist(), ends[handed_on:].tolist()):
             frame = first + start, data[start:end]
-            if data[start + 1] >> 4 & 7 == _CONFIG_2:
+            if _is_config(frame[1]):
                 spans.append((frame, []))
             spans[-1][1].append(frame)
         handed_on, kept = 0, undecided_from(data, starts, ends)
@@ -73,14 +81,18 @@ def _continue_stream(carry: dict, chunks: Iterable[tuple[int, bytes]]) -> list[t
     return [(*(span[0] or (None, None)), span[1], left) for span, left in zip(spans, carries)]
 
 
+def _as_columns(spans: list[tuple]) -> dict:
+    columns = "stream_id", "config_seq", "config_frame", "frames", "carry"
+    return {name: [row[place] for row in spans] for place, name in enumerate(columns)}
+
+
 def _continue_streams(rows: pa.Table, streams: np.ndarray) -> dict:
     names, offsets, payloads, carries = rows.to_pydict().values()
     found = []
     for own in group_slices(streams):
         spans = _continue_stream(carries[own.start], zip(offsets[own][1:], payloads[own][1:]))
         found += [(names[own.start], *span) for span in spans]
-    columns = "stream_id", "config_seq", "config_frame", "frames", "carry"
-    return {name: [row[place] for row in found] for place, name in enumerate(columns)}
+    return _as_columns(found)
 
 
 def _continued(carries: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -90,19 +102,89 @@ def _continued(carries: DataFrame, chunks: DataFrame) -> DataFrame:
     return map_groups(rows, ["stream_id"], _continue_streams, _CONTINUED, order=["byte_offset"])
 
 
+def _fill_stream(hole: dict, stored: dict[int, bytes], chunks: list[tuple]) -> list[tuple]:
+    """``_continue_stream`` from the ``start`` of a hole on, without the frames that are ``stored``.
+
+    Gives nothing if the late bytes overturn one of those, or complete a Config-2 frame.
+    """
+    start, until, reach, carry = hole.values()
+    rewound = {"tail_offset": start, "tail": b"", "config": None}
+    for seq, frame in stored.items():
+        if seq < start:
+            rewound["tail_offset"] = max(start, seq + len(frame))
+            if _is_config(frame):
+                rewound["config"] = {"seq": seq, "frame": frame}
+    around = [chunk for chunk in chunks if chunk[0] < until + MAX_FRAME_BYTES]
+    spans = _continue_stream(rewound, around)
+    cut = {seq: frame for span in spans for seq, frame in span[2] if seq < until}
+    fresh = cut.keys() - stored.keys()
+    if any(cut.get(seq) != frame for seq, frame in stored.items() if seq >= start):
+        return []
+    if any(seq <= reach and _is_config(cut[seq]) for seq in fresh):
+        return []
+    spans = [(*span[:2], [each for each in span[2] if each[0] in fresh], span[3]) for span in spans]
+    if until < ENDLESS:
+        spans = [(*span[:3], None) for span in spans]
+        spans += _continue_stream(carry, chunks[len(around) :])
+    return [span for span in spans if span[2] or span[3]] if spans[-1][3] else []
+
+
+def _fill_streams(rows: pa.Table, streams: np.ndarray) -> dict:
+    names, offsets, payloads, frames, holes = rows.to_pydict().values()
+    found = []
+    for own in group_slices(streams):
+        stored, chunks = (
+            [(offset, data) for offset, data in zip(offsets[own], column[own]) if data]
+            for column in (frames, payloads)
+        )
+        spans = _fill_stream(holes[own.start], dict(stored), chunks)
+        found += [(names[own.start], *span) for span in spans]
+    return _as_columns(found)
+
+
+def _filled(load: Load) -> DataFrame:
+    """The rows of ``continue_cuts`` for the streams whose late bytes only add frames."""
+    late = load.keys.where(f"{IS_LATE} AND {_NEW_BYTES} <= {TASK_BYTES}")
+    is_small = f"first_offset = -{ENDLESS} AND least(until, reach) - start <= {TASK_BYTES}"
+    is_overtaken = "lowest < start AND start <= carry.config.seq"
+    holes = _spans_to_cut(late, load.rows).where(is_small)
+    holes, (needs_configs,) = materialize_and_observe(
+        holes.join(late.select("stream_id", "carry"), "stream_id"), f"any({is_overtaken})"
+    )
+    frames = load.stored(FRAMES, holes, f"start - {MAX_FRAME_BYTES}", "until").drop("destination")
+    frames = frames.unionByName(carried_configs(holes.where("carry.config.seq < start")))
+    if needs_configs and CONFIG_FRAMES.name in load.store:
+        overtaken = holes.where(is_overtaken)
+        frames = frames.unionByName(load.nearest(CONFIG_FRAMES, overtaken, "start", backwards=True))
+    chunks = load.stored(CHUNKS, holes, "start - longest", f"until + {MAX_FRAME_BYTES}")
+    arrived = load.rows.join(holes, "stream_id", "left_semi")
+    rows = arrived.unionByName(chunks).select("stream_id", "byte_offset", "payload")
+    heads = holes.selectExpr("stream_id", "struct(start, until, reach, carry) AS hole")
+    for more in (frames.withColumnRenamed("seq", "byte_offset"), heads):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    # Stored chunks may be tiny or overlap, so a narrow span alone doesn't bound a task's memory.
+    size = f"sum(length(nvl(payload, frame)) + {_BYTES_PER_CHUNK}) OVER (PARTITION BY stream_id)"
+    fitting = rows.selectExpr("*", f"{size} AS size").where(f"size <= {TASK_BYTES}").drop("size")
+    in_order = fitting.sortWithinPartitions("stream_id", "byte_offset")
+    return map_sorted_groups(in_order, ["stream_id"], _fill_streams, _CONTINUED)
+
+
 def continue_cuts(load: Load) -> DataFrame:
-    """Cut the streams of a load that simply go on, and leave out the others.
+    """Cut the streams of a load that simply go on or have a hole filled, and leave out the others.
 
-    A row holds a stream's new ``frames`` from one Config-2 frame on, or under its earlier
+    A row holds a stream's new ``frames`` from one Config-2 frame on, or under an earlier
     configuration. Each stream's last row has its next ``carry``. A stream that is left out has one
     row of nulls.
     """
     blank = f"(low, X'', NULL)::{CARRY}"
-    is_simple = f"extent + row_count * {_BYTES_PER_CHUNK} <= {TASK_BYTES} AND NOT {IS_LATE}"
-    simple, others = load.keys.where(is_simple), load.keys.where(f"NOT ({is_simple})")
+    is_simple = f"{_NEW_BYTES} <= {TASK_BYTES} AND NOT {IS_LATE}"
+    simple = load.keys.where(is_simple)
+    others = load.keys.where(f"NOT ({is_simple})").select("stream_id")
+    if load.is_late:
+        others = others.join(_filled(load), "stream_id", "left")
     carries = simple.selectExpr("stream_id", f"coalesce(carry, {blank}) AS carry")
     continued = _continued(carries, load.rows.join(simple, "stream_id", "left_semi"))
-    return continued.unionByName(others.select("stream_id"), allowMissingColumns=True)
+    return continued.unionByName(others, allowMissingColumns=True)
 
 
 def _entered(spans: DataFrame, frames: DataFrame, border: str) -> DataFrame:

@@ -9,7 +9,7 @@ from phasorlake.analytics.lines import angle_alarms_of
 from phasorlake.analytics.quality import SPELL_GAP_US, merge_spells, spells_of
 from phasorlake.analytics.readings import is_sample, once, voltage_angles
 from phasorlake.functions import clock, status
-from phasorlake.jobs.progress import IS_LATE, History, Load
+from phasorlake.jobs.progress import ENDLESS, IS_LATE, History, Load
 from phasorlake.schemas import READING_KEY
 from phasorlake.sources.changes import added, differences
 from phasorlake.sources.scratch import materialize
@@ -51,19 +51,16 @@ def _alarms_from(signals: DataFrame, starts: DataFrame) -> DataFrame:
 def _replayed_alarms(load: Load) -> DataFrame:
     """Replay late PMUs up to the first stored signal behind their new ones, and compare."""
     late = load.keys.where(IS_LATE)
-    stored, alarms = (load.stored(history, late, "low") for history in (_SIGNALS, FREQUENCY_ALARMS))
-    behind = stored.join(late.select("pmu_id", "high"), "pmu_id").where(f"{_TIME} > high")
-    ends = behind.groupBy("pmu_id").agg(F.min("event_time").alias("end"))
-    # The state before a stretch is the one that the next alarm leaves, or else the present one.
-    left = alarms.groupBy("pmu_id").agg(F.min_by("old_state", "event_time").alias("left"))
+    before = load.nearest(_SIGNALS, late, "low", backwards=True).select("pmu_id", "new_state")
+    behind = load.nearest(_SIGNALS, late, "high + 1").selectExpr("pmu_id", f"{_TIME} AS end")
+    state, until = f"if({IS_LATE}, new_state, carry)", f"coalesce(end + 1, {ENDLESS})"
     stretches = materialize(
-        load.keys.join(left, "pmu_id", "left")
-        .join(ends, "pmu_id", "left")
-        .selectExpr("pmu_id", "low", "end", "coalesce(left, carry) AS state")
+        load.keys.join(before, "pmu_id", "left")
+        .join(behind, "pmu_id", "left")
+        .selectExpr(*load.keys.columns, f"{state} AS state", f"{until} AS until")
     )
     stored, alarms = (
-        rows.join(stretches.drop("low"), "pmu_id").where("end IS NULL OR event_time <= end")
-        for rows in (stored, alarms)
+        load.stored(history, stretches, "low", "until") for history in (_SIGNALS, FREQUENCY_ALARMS)
     )
     replay = load.rows.union(stored.select(load.rows.columns))
     return differences(alarms, _alarms_from(replay, stretches), READING_KEY)
@@ -158,7 +155,9 @@ def latest_state_stream(
 
 def _merged_with_stored(load: Load, fresh: DataFrame) -> DataFrame:
     """The changes to ``SPELLS`` from the spells of a load in which some readings are late."""
-    stored = load.stored(SPELLS, load.keys, f"low - {SPELL_GAP_US}").join(load.keys, "pmu_id")
+    start, until = f"low - {SPELL_GAP_US}", f"high + {SPELL_GAP_US}"
+    ending_there = load.stored(SPELLS, load.keys, start, until)
+    stored = ending_there.union(load.nearest(SPELLS, load.keys, until)).join(load.keys, "pmu_id")
     near = stored.where(f"unix_micros(start_time) - high <= {SPELL_GAP_US}").select(fresh.columns)
     near = materialize(near)
     return differences(near, merge_spells(near.union(materialize(fresh))), SPELLS.identity)

@@ -151,7 +151,58 @@ def test_late_bytes_open_only_their_own_partitions(spark, tmp_path, monkeypatch)
     assert_same_rows(feed.plain(chunks.FREQUENCY).drop("event_time"), expected)
 
 
-def test_a_stored_chunk_may_begin_many_blocks_before_late_bytes(spark, tmp_path, monkeypatch):
+def test_a_hole_is_filled_without_a_repair_under_the_configuration_of_its_time(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(chunks, "HISTORY_BYTE_BITS", 19)
+    monkeypatch.delattr(chunks, "Recut")
+    pmus = [Pmu(format=0, analogs=500, nominal_hz=hz) for hz in (50, 60)]
+    parts = [config_frame(pmu) + data_frame(pmu.measure(freq=5)) * 150 for pmu in pmus] * 7
+    pieces = list(builders.cut_up(b"".join(parts), [20_000], random.Random(1)))
+    sent = [(stream, *piece, 0) for stream in ("early", "recent") for piece in pieces]
+    # One hole lies in the first block and one near the end, in the fifth. Both streams go on.
+    held_back = [sent[13], sent[len(pieces) - 2], sent[-4], sent[-2]]
+    last = [sent[len(pieces) - 1], sent[-1]]
+
+    feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
+    feed.deliver([row for row in sent if row not in held_back + last])
+    with feed.readable_only("*/*/block=[034]"):
+        feed.deliver(held_back, last)
+    expected = [
+        (stream, seq, 60.005 if seq // len(parts[0]) % 2 else 50.005)
+        for stream, seq, data, _ in frames_cut_from(sent)
+        if data[1] == builders.DATA
+    ]
+    assert_same_rows(feed.plain(chunks.FREQUENCY).drop("event_time"), expected)
+
+
+def test_random_holes_among_noise_quotes_and_overlaps(spark, tmp_path):
+    rng, batches = random.Random(8), [[], [], []]
+    pmus = [Pmu(format=0, nominal_hz=hz) for hz in (50, 60)]
+    data = [data_frame(pmus[0].measure(freq=n)) for n in range(12)]
+    # False headers, dead bytes and quoted frames, all made up for the test.
+    parts = [*data, *map(config_frame, pmus), b"\xaa\x01\x00\x40", bytes(30)]
+    parts += [frame(builders.HEADER, data[0] * 3), frame(builders.HEADER, bytes(50_000))]
+    for stream in map(str, range(30)):
+        content = b"".join(rng.choices(parts, k=rng.randrange(5, 120)))
+        busy = [at for at, byte in enumerate(content) if byte]
+        cuts = sorted({0, *rng.choices(busy, k=12)})
+        for first, end in zip(cuts, [*cuts[1:], len(content)]):
+            turn = min(2 * first // len(content) + rng.choice([0] * 8 + [1, 2]), 2)
+            overlap = rng.choice([b""] * 8 + [content[end : end + 9], b"\x07"])
+            batches[turn].append((stream, first, content[first:end] + overlap, 0))
+    feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
+    feed.deliver(*batches)
+    cut = frames_cut_from(row for rows in batches for row in rows)
+    assert_same_rows(feed.plain(chunks.FRAMES).drop("destination"), [row[:3] for row in cut])
+    assert_same_rows(feed.plain(chunks.FREQUENCY), stated_on("frequency_series", frames=cut))
+
+
+@pytest.mark.parametrize("task_bytes", [cutting.TASK_BYTES, 420_000])
+def test_a_stored_chunk_may_begin_many_blocks_before_late_bytes(
+    spark, tmp_path, monkeypatch, task_bytes
+):
+    monkeypatch.setattr(cutting, "TASK_BYTES", task_bytes)
     monkeypatch.setattr(chunks, "HISTORY_BYTE_BITS", 16)
     data = frame(builders.HEADER, bytes(984)) * 400
     sent = [("s", 0, data[:390_500], 0), ("s", 390_600, data[390_600:], 0)]
@@ -162,7 +213,11 @@ def test_a_stored_chunk_may_begin_many_blocks_before_late_bytes(spark, tmp_path,
     assert_same_rows(feed.plain(chunks.FRAMES).select("seq"), [(1000 * n,) for n in range(400)])
 
 
-def test_a_repair_ends_where_the_cut_rejoins_and_goes_on_where_it_does_not(spark, tmp_path):
+def test_a_repair_ends_where_the_cut_rejoins_and_goes_on_where_it_does_not(
+    spark, tmp_path, monkeypatch
+):
+    # Enough to continue these streams in one task, but not to fill their holes.
+    monkeypatch.setattr(cutting, "TASK_BYTES", 210_000)
     plain = frame(builders.HEADER, bytes(984)) * 300
     streams = {"plain": plain, "interlocked": builders.interlocked_frames(4000)}
     batches = [
@@ -251,6 +306,27 @@ def test_loads_without_a_configuration_use_the_one_in_force(spark, tmp_path):
     assert_same_rows(store.read("configurations"), stated_on("config_report", frames=rows))
 
 
+def test_a_late_frame_reads_only_the_configurations_next_to_it(spark, tmp_path):
+    narrow, wide = Pmu(format=0), Pmu()
+    sent = [config_frame(narrow), config_frame(wide), data_frame(wide.measure())]
+    blocks = {"often": range(10), "seldom": (-7, 4, 12)}
+    rows = [
+        (stream, (block << 20) + 1000 * n, data, 0)
+        for stream in blocks
+        for block in blocks[stream]
+        for n, data in enumerate(sent)
+    ]
+    late, lone = rows[13], rows[-6:-3]
+    feed = Feed(spark, tmp_path, "frames", frames.record_stream)
+    feed.deliver([row for row in rows if row not in (late, *lone)])
+    with feed.readable_only("*/*/block=[345]"):
+        feed.deliver([late])
+    store = feed.deliver(lone[2:])
+    fields = frames.RECORDS.read(store).selectExpr("stream_id", "seq", "inline(fields)")
+    arrived = [row for row in rows if row not in lone[:2]]
+    assert_same_rows(fields, stated_on("record_stream", frames=arrived))
+
+
 def test_counts_survive_a_stop_on_either_side_of_the_commit(spark, tmp_path):
     def failing_sink(*_):
         raise InterruptedError
@@ -304,6 +380,31 @@ def test_late_readings_correct_frequency_alarms(spark, tmp_path):
     assert_same_rows(alarms, stated_on_odd_rows("frequency_alarm_stream", "readings", "pmu_sites"))
 
 
+@pytest.mark.parametrize(
+    "job, table, registry",
+    [
+        (readings.frequency_alarm_stream, readings.FREQUENCY_ALARMS, ["pmu_sites"]),
+        (readings.reporting_spells_stream, readings.SPELLS, []),
+    ],
+)
+def test_a_late_reading_opens_only_its_own_block(spark, tmp_path, job, table, registry):
+    sites = {name: odd_rows(name) for name in registry}
+    pmu_id = next(row[0] for row in odd_rows("pmu_sites") if row[5] == 50)
+    starts = [(block << readings.HISTORY_TIME_BITS) + HOUR for block in range(6)]
+    rows = [
+        (pmu_id, start + 200_000 * n, 0, 0, freq_hz, None, None, None)
+        for start in starts
+        for n, freq_hz in enumerate([50.0, 49.0, 51.0, 49.0, 50.0])
+    ]
+    feed = Feed(spark, tmp_path, "readings", job, *registry)
+    feed.deliver(rows[:12] + rows[13:])
+    with feed.readable_only("*/*/block=2"):
+        feed.deliver(rows[12:13])
+    expected = stated_on(job.__name__, readings=rows, **sites)
+    assert_same_rows(feed.plain(table), expected)
+    assert feed.plain(table).count() >= len(starts)
+
+
 def test_line_ends_are_paired_across_batches(spark, tmp_path):
     feed = Feed(spark, tmp_path, "readings", readings.angle_alarm_stream, "grid_lines")
     feed.deliver_shuffled()
