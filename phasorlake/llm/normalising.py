@@ -3,10 +3,12 @@
 A model's compiled character map is a double-array trie of byte strings, followed by what replaces
 each. A text is read from the left, always taking the longest string of the map that starts there,
 or else one character as it is. Here the trie is walked from all places of a batch at once, and the
-matches that begin inside an earlier one are struck out afterwards.
+matches that begin inside an earlier one are struck out afterwards. A user-defined piece, such as a
+chat marker, goes before the map and stays as it is.
 """
 
 import re
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,18 @@ class Rewrites(NamedTuple):
     new_lengths: np.ndarray
 
 
+class Matches(NamedTuple):
+    """Stretches of a batch, by ascending start, that spell a key with one of the ``values``."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    values: np.ndarray
+
+    def at(self, places: np.ndarray) -> "Matches":
+        """The matches that a mask or some positions pick."""
+        return Matches(*(field[places] for field in self))
+
+
 def _all_alike(starts: np.ndarray, length: int, replacement: str) -> Rewrites:
     new, ones = np.frombuffer(replacement.encode(), np.uint8), np.ones_like(starts)
     return Rewrites(starts, ones * length, np.tile(new, len(starts)), ones * len(new))
@@ -102,14 +116,48 @@ def valid_utf8(texts: pa.Array) -> pa.Array:
     return cut_bytes(*_mended(batch, _stray_bytes(batch))[:2])
 
 
-def _read_from_the_left(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which matches are taken: those that don't begin inside one that was."""
+def read_from_the_left(matches: Matches) -> Matches:
+    """The matches that are taken: those that don't begin inside one that was."""
+    starts, ends, _ = matches
     taken = starts >= np.append(0, np.maximum.accumulate(ends))[:-1]
     reach = 0
     for match in np.flatnonzero(~taken):
         reach = ends[match - 1] if taken[match - 1] else reach
         taken[match] = starts[match] >= reach
-    return taken
+    return matches.at(taken)
+
+
+def _text_ends(batch: Normalised) -> np.ndarray:
+    ends_text = np.zeros(len(batch.data) + 1, bool)
+    ends_text[batch.bounds] = True
+    return ends_text
+
+
+class Literals:
+    """A trie of strings with their ids. Its nodes are numbered by depth, so its edges ascend."""
+
+    def __init__(self, ids: Mapping[str, int]) -> None:
+        keys = {text.encode(): id_ for text, id_ in ids.items()}
+        prefixes = {key[:length] for key in keys for length in range(len(key) + 1)}
+        nodes = {prefix: node for node, prefix in enumerate(sorted(sorted(prefixes), key=len))}
+        self._edges = np.array([nodes[path[:-1]] << 8 | path[-1] if path else -1 for path in nodes])
+        self._ids = np.array([keys.get(prefix, -1) for prefix in nodes])
+
+    def longest_matches(self, batch: Normalised) -> Matches:
+        """The longest string at every place where one begins, with its id."""
+        starts = np.flatnonzero(np.isin(np.arange(256), self._edges)[batch.data])
+        found, ends_text = Matches(starts, starts.copy(), starts.copy()), _text_ends(batch)
+        walks, reached, nodes = np.arange(len(starts)), starts, np.zeros_like(starts)
+        while len(walks):
+            edges, reached = nodes << 8 | batch.data[reached], reached + 1
+            nodes = np.searchsorted(self._edges, edges, "right") - 1
+            going = self._edges[nodes] == edges
+            spelt = going & (self._ids[nodes] >= 0)
+            found.ends[walks[spelt]] = reached[spelt]
+            found.values[walks[spelt]] = self._ids[nodes[spelt]]
+            going &= ~ends_text[reached]
+            walks, reached, nodes = walks[going], reached[going], nodes[going]
+        return found.at(found.ends > starts)
 
 
 class CharacterMap:
@@ -125,14 +173,12 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._zeros = np.flatnonzero(self._replacements == 0)
 
-    def _longest_matches(self, batch: Normalised) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and trie node of the longest key at every place where one begins."""
+    def longest_matches(self, batch: Normalised) -> Matches:
+        """The longest key at every place where one begins, with its trie node."""
         octets, root = np.arange(256), self._children[0]
         begins_key = (self._labels[root ^ octets] == octets) & (octets > 0)
         starts = np.flatnonzero(begins_key[batch.data])
-        ends_text = np.zeros(len(batch.data) + 1, bool)
-        ends_text[batch.bounds] = True
-        ends, last_nodes = starts.copy(), np.zeros_like(starts)
+        ends, last_nodes, ends_text = starts.copy(), np.zeros_like(starts), _text_ends(batch)
         walks, reached, nodes = np.arange(len(starts)), starts + 1, root ^ batch.data[starts]
         while len(walks):
             found = np.flatnonzero(self._ends_key[nodes])
@@ -141,17 +187,14 @@ class CharacterMap:
             nodes = self._children[nodes] ^ octets
             going = (self._labels[nodes] == octets) & (octets > 0) & ~ends_text[reached]
             walks, reached, nodes = walks[going], reached[going] + 1, nodes[going]
-        matched = ends > starts
-        return starts[matched], ends[matched], last_nodes[matched]
-
-    def rewrites(self, batch: Normalised) -> Rewrites:
-        """The longest keys in a batch, read from the left, with their replacements."""
-        starts, ends, nodes = self._longest_matches(batch)
-        taken = _read_from_the_left(starts, ends)
-        firsts = self._values[self._children[nodes[taken]]]
+        return Matches(starts, ends, last_nodes).at(ends > starts)
+
+    def rewrites(self, matches: Matches) -> Rewrites:
+        """Some of the ``longest_matches`` that don't overlap, with their replacements."""
+        starts, ends, nodes = matches
+        firsts = self._values[self._children[nodes]]
         lengths = self._zeros[np.searchsorted(self._zeros, firsts)] - firsts
-        new = self._replacements[ranges(firsts, lengths)]
-        return Rewrites(starts[taken], (ends - starts)[taken], new, lengths)
+        return Rewrites(starts, ends - starts, self._replacements[ranges(firsts, lengths)], lengths)
 
 
 def _squeezed(batch: Normalised) -> Normalised:
@@ -192,18 +235,37 @@ def _with_leading_space(batch: Normalised, gets_one: np.ndarray, origins: np.nda
 
 
 class Normaliser:
-    """A model's character map, if it has one, and its rules for spaces."""
-
-    def __init__(self, compiled_map: bytes, adds_space: bool, squeezes_spaces: bool) -> None:
+    """A model's character map, if it has one, its rules for spaces and its user-defined pieces."""
+
+    def __init__(
+        self,
+        compiled_map: bytes,
+        adds_space: bool,
+        squeezes_spaces: bool,
+        user_defined: Mapping[str, int],
+    ) -> None:
         self._map = CharacterMap(compiled_map) if compiled_map else None
+        self._kept = Literals(user_defined) if user_defined else None
         self.adds_space, self.squeezes_spaces = adds_space, squeezes_spaces
 
+    def _read(self, batch: Normalised) -> tuple[Matches, Matches]:
+        """The user-defined pieces and the keys of the map that are met from the left."""
+        kept, keys = (
+            trie.longest_matches(batch) if trie else Matches(*np.empty((3, 0), np.int64))
+            for trie in (self._kept, self._map)
+        )
+        both = Matches(*map(np.append, kept._replace(values=np.full_like(kept.values, -1)), keys))
+        taken = read_from_the_left(both.at(np.unique(both.starts, return_index=True)[1]))
+        return taken.at(taken.values < 0), taken.at(taken.values >= 0)
+
     def __call__(self, texts: pa.Array) -> Normalised:
         """Normalise binary texts. Spaces stay plain, and stray bytes become U+FFFD."""
         batch = original = _as_they_are(texts)
         stray, resized = _stray_bytes(batch), original.bounds[-1:]
+        (starts, ends, _), keys = self._read(batch)
+        batch.source[ranges(starts, ends - starts)] = np.repeat(starts, ends - starts)
         if self._map:
-            rewrites = self._map.rewrites(batch)
+            rewrites = self._map.rewrites(keys)
             batch = batch.rewritten(rewrites)
             resized = np.append(rewrites.starts[rewrites.new_lengths != 1], resized)
             stray = np.searchsorted(batch.source, stray.astype(batch.source.dtype))

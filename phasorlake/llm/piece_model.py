@@ -74,7 +74,7 @@ def parse_model(content: bytes) -> PieceModel:
     """The model in the bytes of a model file.
 
     Raises ``ValueError`` for one that could not be followed exactly: one that isn't BPE, has
-    user-defined or unused pieces or a denormaliser, or doesn't mark spaces in front of words.
+    unused pieces or a denormaliser, or doesn't mark spaces in front of words.
     """
     fields = list(_fields(content))
     # A message that occurs several times is read as one, whose later fields win.
@@ -84,17 +84,19 @@ def parse_model(content: bytes) -> PieceModel:
     )
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
     kinds = [entry.get(_KIND, Kind.NORMAL.value) for entry in entries]
+    texts = [entry[_TEXT].decode() for entry in entries]
+    user_defined = {text: id_ for id_, text in enumerate(texts) if kinds[id_] == Kind.USER_DEFINED}
     unsupported = {
         "another algorithm than BPE": trainer.get(_ALGORITHM) != _BPE,
-        "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds),
+        "unused pieces": Kind.UNUSED in kinds,
         "a denormaliser": denormaliser.get(_CHARACTER_MAP),
         "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
-        "unmarked spaces": not rules.get(_ESCAPE_SPACES, 1),
+        "unmarked spaces": not rules.get(_ESCAPE_SPACES, 1) or " " in "".join(user_defined),
     }
     if features := [feature for feature, is_used in unsupported.items() if is_used]:
         raise ValueError(f"models with {' and '.join(features)} are not supported")
     return PieceModel(
-        pieces=[entry[_TEXT].decode().replace(SPACE_MARK, " ") for entry in entries],
+        pieces=[text.replace(SPACE_MARK, " ") for text in texts],
         scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
         kinds=kinds,
         byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
@@ -103,6 +105,7 @@ def parse_model(content: bytes) -> PieceModel:
             rules.get(_CHARACTER_MAP, b""),
             adds_space=bool(rules.get(_DUMMY_PREFIX, 1)),
             squeezes_spaces=bool(rules.get(_SQUEEZE_SPACES, 1)),
+            user_defined=user_defined,
         ),
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from phasorlake.llm.joins import private_name
 from phasorlake.llm.merging import Merges, Tokens, encode_words
-from phasorlake.llm.normalising import Normalised, valid_utf8
+from phasorlake.llm.normalising import Literals, Normalised, read_from_the_left, valid_utf8
 from phasorlake.llm.piece_model import Kind, PieceModel
 from phasorlake.llm.texts import (
     character_starts,
@@ -46,6 +46,8 @@ class PieceEncoder:
         known = {piece: id_ for id_, (piece, kind) in numbered if kind == Kind.NORMAL}
         byte_ids = [id_ for _, id_ in sorted((p, i) for i, (p, k) in numbered if k == Kind.BYTE)]
         self._byte_ids = np.array(byte_ids) if model.byte_fallback else None
+        user_defined = {piece: id_ for id_, (piece, kind) in numbered if kind == Kind.USER_DEFINED}
+        self._user_defined = Literals(user_defined) if user_defined else None
 
         # A character that occurs only within longer pieces still takes part in merges.
         inner = sorted(set("".join(known)) - known.keys())
@@ -79,13 +81,24 @@ class PieceEncoder:
             ids = np.where(ids == self.unknown, self._byte_ids[data[starts]], ids)
         return Tokens(ids, np.append(starts[1:], len(data)))
 
+    def _between_cuts(self, batch: Normalised, is_cut: np.ndarray) -> Tokens:
+        """Merge the parts between cuts. A user-defined piece stays whole and joins no other."""
+        if not self._user_defined:
+            return encode_words(batch.data, np.flatnonzero(is_cut), self._encode_words)
+        starts, stops, whole_ids = read_from_the_left(self._user_defined.longest_matches(batch))
+        is_cut[starts] = is_cut[stops] = True
+        ids, ends = encode_words(batch.data, np.flatnonzero(is_cut), self._encode_words)
+        firsts, lasts = np.searchsorted(ends, starts, "right"), np.searchsorted(ends, stops)
+        ids[lasts], inner = whole_ids, ranges(firsts, lasts - firsts)
+        return Tokens(np.delete(ids, inner), np.delete(ends, inner))
+
     def segment(self, batch: Normalised) -> Tokens:
         """The pieces of a normalised batch. A run of unknown characters is one piece."""
         data = batch.data
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._separates.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[batch.bounds] = True
-        ids, ends = encode_words(data, np.flatnonzero(is_cut), self._encode_words)
+        ids, ends = self._between_cuts(batch, is_cut)
         runs_on = np.flatnonzero((ids[:-1] == self.unknown) & (ids[1:] == self.unknown))
         runs_on = runs_on[~np.isin(ends[runs_on], batch.bounds)]
         return Tokens(np.delete(ids, runs_on), np.delete(ends, runs_on))
@@ -112,8 +125,9 @@ class PieceDecoder:
     def __init__(self, model: PieceModel) -> None:
         surfaces, rules = model.surfaces(), model.normaliser
         strips = rules.adds_space or rules.squeezes_spaces
+        stripped_kinds = (Kind.NORMAL, Kind.USER_DEFINED) if strips else ()
         leading = [
-            surface.removeprefix(b" ") if strips and kind == Kind.NORMAL else surface
+            surface.removeprefix(b" ") if kind in stripped_kinds else surface
             for surface, kind in zip(surfaces, model.kinds)
         ]
         self._size, self._unknown = len(surfaces), model.kinds.index(Kind.UNKNOWN)
@@ -150,6 +164,7 @@ def encode(
     UTF-8. Where one character gives several pieces, the last gets its bytes and the others none;
     nor does the space that the model puts in front get any. Null and empty texts give two empty
     lists, and a byte that is no valid UTF-8 counts as U+FFFD. Of equal merges the leftmost is made.
+    User-defined pieces are taken whole wherever they occur, from the left and the longest first.
     Nothing is shuffled, and a very long text takes memory in proportion to its length.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(PieceEncoder(model))

@@ -93,6 +93,25 @@ def test_stray_bytes_count_as_replacement_characters(rule):
     assert [row["ids"] for row in encoded(variant(rule), texts)] == list(map(library.encode, texts))
 
 
+@pytest.mark.parametrize("rule", [None, "nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("adds_space, squeezes", [(1, 0), (1, 1), (0, 0)])
+def test_user_defined_pieces_are_neither_normalised_nor_merged(rule, adds_space, squeezes):
+    # Markers made up for the test. They overlap, and some hold what a character map would change.
+    markers = ["<Turn>", "<turn>", "<Turn>\n", "\n\n", "\n\n\n", "ﬁ①", "▁<x>", "><T", "⑬", "▁\t"]
+    content = variant(rule, adds_space, squeezes)
+    content += b"".join(field(1, field(1, marker.encode()) + field(3, 4)) for marker in markers)
+    library, rng = sentencepiece.SentencePieceProcessor(model_proto=content), random.Random(4)
+    parts = [*AWKWARD, *markers, "<Tu", "rn>", "<x>", "＜turn＞"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(3000)]
+    rows = encoded(content, [text.encode() for text in texts])
+    for text, row in zip(texts, rows):
+        assert row["ids"] == library.encode(text), text
+        assert list(zip(row["offsets"], row["offsets"][1:])) == library_spans(library, text), text
+    lists = [row["ids"] for row in rows if row["ids"]]
+    decoded = pieces.PieceDecoder(parse_model(content))(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == list(map(library.decode, lists))
+
+
 def test_unknown_runs_are_one_piece_without_byte_fallback():
     # A tiny vocabulary, made up for the test; "c" occurs only inside a longer piece.
     entries = [("<unk>", 2), ("ab", 1), ("bc", 1), ("aa", 1), ("▁", 1), ("a", 1), ("b", 1)]
