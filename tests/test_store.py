@@ -147,3 +147,6 @@ def test_what_a_long_run_keeps_stays_small(spark, tmp_path):
         late = load_of(commit, ("busy", 799))
         assert late.is_late
         assert_same_rows(late.stored(LOG, late.keys, "807", "809"), [("busy", 807), ("busy", 808)])
+        assert_same_rows(late.nearest(LOG, late.keys, "low"), [("busy", 800)])
+        assert_same_rows(late.nearest(LOG, late.keys, "9000", backwards=True), [("busy", 809)])
+        assert late.nearest(LOG, late.keys, "800", backwards=True).isEmpty()
