@@ -17,9 +17,17 @@ from phasorlake.operators.binding import BYTE_BLOCK_BITS, bind_spans, records_of
 from phasorlake.operators.records import frequency_series
 from phasorlake.schemas import FRAME_KEY
 from phasorlake.sources.changes import added
-from phasorlake.sources.scratch import materialize_and_observe
+from phasorlake.sources.scratch import materialize, materialize_and_observe
 from phasorlake.sources.store import Commit
-from phasorlake.streaming.cutting import CARRY, CHUNKS, HISTORY_BYTE_BITS, Recut, continue_cuts
+from phasorlake.streaming.cutting import (
+    ANNOUNCES,
+    CARRY,
+    CHUNKS,
+    HISTORY_BYTE_BITS,
+    Recut,
+    continue_cuts,
+    with_margin,
+)
 from phasorlake.streaming.runner import EVERY_SECOND, Sink, Trigger, start_commits
 
 FREQUENCY, BOUND_FRAMES = History("frequency"), History("bound_frames")
@@ -34,22 +42,30 @@ def _frames_of(spans: DataFrame) -> DataFrame:
     return frames.withColumn("destination", header.frame_type())
 
 
-def _with_repairs(load: Load, spans: DataFrame, decoding: Decoding | None) -> DataFrame:
-    """Finish a batch in which some streams could not simply be continued."""
-    carries = _carries_of(spans)
-    recut = Recut(load, load.keys.join(carries, "stream_id", "left_anti"))
-    changes = load.correct(FRAMES, added(_frames_of(spans)).unionByName(recut.changes))
-    ends = recut.tails(changes).withColumn("config", F.lit(None))
+def _with_repairs(
+    load: Load, spans: DataFrame, decoding: Decoding | None, needs_cut: bool
+) -> DataFrame:
+    """Finish a batch in which some streams have to be bound anew, and perhaps cut first."""
+    finished = spans.where("is_reconfigured IS NOT TRUE")
+    keys = load.keys.join(_carries_of(finished), "stream_id", "left_anti")
+    ends = _carries_of(spans.where("is_reconfigured")).select("stream_id", "carry.*")
+    if needs_cut:
+        recut = Recut(load, load.keys.join(_carries_of(spans), "stream_id", "left_anti"))
+        changes = load.correct(FRAMES, added(_frames_of(spans)).unionByName(recut.changes))
+        ends = ends.unionByName(recut.tails(changes), allowMissingColumns=True)
+    else:
+        changes = load.correct(FRAMES, added(_frames_of(spans)))
     if decoding:
         load.commit.meanwhile(record_configs, load, changes, decoding)
-        redone = changes.join(recut.keys, "stream_id", "left_semi")
-        corrected, last_configs = rebind(load, recut.keys, redone, decoding, BYTE_BLOCK_BITS)
+        keys = materialize(with_margin(keys))
+        redone = changes.join(keys, "stream_id", "left_semi")
+        corrected, last_configs = rebind(load, keys, redone, decoding, BYTE_BLOCK_BITS)
         ends = ends.drop("config").join(last_configs, "stream_id", "left")
     carry = f"(tail_offset, tail, config)::{CARRY}"
-    load.remember(carries.union(ends.selectExpr("stream_id", carry)))
+    load.remember(_carries_of(finished).union(ends.selectExpr("stream_id", carry)))
     if not decoding:
         return changes
-    continued = added(decoding.decode(bind_spans(spans)))
+    continued = added(decoding.decode(bind_spans(finished)))
     return load.correct(decoding.results, continued.unionByName(corrected))
 
 
@@ -59,11 +75,11 @@ def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None)
     filled = sized.where("last_byte >= byte_offset")
     load = Load(commit, filled, CHUNKS, HISTORY_BYTE_BITS, "last_byte", CARRY)
     commit.meanwhile(load.append, CHUNKS, load.rows)
-    spans, (needs_repairs, announces) = materialize_and_observe(
-        continue_cuts(load), "any(frames IS NULL)", "any(config_seq = get(frames, 0).seq)"
+    spans, (needs_cut, is_reconfigured, announces) = materialize_and_observe(
+        continue_cuts(load), "any(frames IS NULL)", "any(is_reconfigured)", f"any({ANNOUNCES})"
     )
-    if needs_repairs:
-        return _with_repairs(load, spans, decoding)
+    if needs_cut or is_reconfigured:
+        return _with_repairs(load, spans, decoding, needs_cut)
 
     load.remember(_carries_of(spans))
     frames = _frames_of(spans)

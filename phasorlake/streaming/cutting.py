@@ -4,7 +4,7 @@ Most batches just continue a stream. Its few new bytes are then cut by one task,
 unfinished tail that the batch before left. So are a few late bytes that only fill a hole, together
 with the stored bytes around them.
 
-Large backlogs, and late bytes that overturn something, go to ``split_frames`` instead, which
+Large backlogs, and late bytes that overturn a frame, go to ``split_frames`` instead, which
 spreads a stream over many tasks. It cuts again from just before the new bytes to just behind them,
 where the cut nearly always has found its way back into the stored one.
 """
@@ -40,6 +40,8 @@ _CONTINUED = (
     "stream_id string, config_seq bigint, config_frame binary, "
     f"frames array<struct<seq: bigint, frame: binary>>, carry {CARRY}"
 )
+# Whether the frames of such a row begin with their Config-2 frame.
+ANNOUNCES = "config_seq = get(frames, 0).seq"
 _SPAN = "struct<start: bigint, until: bigint, first_offset: bigint>"
 _CONFIG_2 = FRAME_TYPES.index("Config-2")
 
@@ -105,9 +107,9 @@ def _continued(carries: DataFrame, chunks: DataFrame) -> DataFrame:
 def _fill_stream(hole: dict, stored: dict[int, bytes], chunks: list[tuple]) -> list[tuple]:
     """``_continue_stream`` from the ``start`` of a hole on, without the frames that are ``stored``.
 
-    Gives nothing if the late bytes overturn one of those, or complete a Config-2 frame.
+    Gives nothing if the late bytes overturn one of those.
     """
-    start, until, reach, carry = hole.values()
+    start, until, carry = hole.values()
     rewound = {"tail_offset": start, "tail": b"", "config": None}
     for seq, frame in stored.items():
         if seq < start:
@@ -120,8 +122,6 @@ def _fill_stream(hole: dict, stored: dict[int, bytes], chunks: list[tuple]) -> l
     fresh = cut.keys() - stored.keys()
     if any(cut.get(seq) != frame for seq, frame in stored.items() if seq >= start):
         return []
-    if any(seq <= reach and _is_config(cut[seq]) for seq in fresh):
-        return []
     spans = [(*span[:2], [each for each in span[2] if each[0] in fresh], span[3]) for span in spans]
     if until < ENDLESS:
         spans = [(*span[:3], None) for span in spans]
@@ -159,7 +159,7 @@ def _filled(load: Load) -> DataFrame:
     chunks = load.stored(CHUNKS, holes, "start - longest", f"until + {MAX_FRAME_BYTES}")
     arrived = load.rows.join(holes, "stream_id", "left_semi")
     rows = arrived.unionByName(chunks).select("stream_id", "byte_offset", "payload")
-    heads = holes.selectExpr("stream_id", "struct(start, until, reach, carry) AS hole")
+    heads = holes.selectExpr("stream_id", "struct(start, until, carry) AS hole")
     for more in (frames.withColumnRenamed("seq", "byte_offset"), heads):
         rows = rows.unionByName(more, allowMissingColumns=True)
     # Stored chunks may be tiny or overlap, so a narrow span alone doesn't bound a task's memory.
@@ -174,19 +174,28 @@ def continue_cuts(load: Load) -> DataFrame:
 
     A row holds a stream's new ``frames`` from one Config-2 frame on, or under an earlier
     configuration. Each stream's last row has its next ``carry``. A stream that is left out has one
-    row of nulls.
+    row of nulls. One that ``is_reconfigured`` by late bytes has its frames and its tail right, but
+    has to be bound anew.
     """
     blank = f"(low, X'', NULL)::{CARRY}"
     is_simple = f"{_NEW_BYTES} <= {TASK_BYTES} AND NOT {IS_LATE}"
     simple = load.keys.where(is_simple)
-    others = load.keys.where(f"NOT ({is_simple})").select("stream_id")
+    others = load.keys.where(f"NOT ({is_simple})").select("stream_id", "reach")
+    is_reconfigured = "false"
     if load.is_late:
         others = others.join(_filled(load), "stream_id", "left")
+        is_reconfigured = f"any({ANNOUNCES} AND config_seq <= reach) OVER (PARTITION BY stream_id)"
+    others = others.selectExpr("* EXCEPT (reach)", f"{is_reconfigured} AS is_reconfigured")
     carries = simple.selectExpr("stream_id", f"coalesce(carry, {blank}) AS carry")
     continued = _continued(carries, load.rows.join(simple, "stream_id", "left_semi"))
     return continued.unionByName(others, allowMissingColumns=True)
 
 
+def with_margin(keys: DataFrame) -> DataFrame:
+    """Move each stream's ``low`` back to where its frames may have changed."""
+    return keys.withColumn("low", F.col("low") - MAX_FRAME_BYTES)
+
+
 def _entered(spans: DataFrame, frames: DataFrame, border: str) -> DataFrame:
     """Move each span's ``border`` to the end of the frame that lies across it, if one does."""
     across = frames.join(spans.select("stream_id", border), "stream_id").where(
@@ -217,15 +226,11 @@ def _spans_to_cut(keys: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 class Recut:
-    """The ``changes`` to ``FRAMES`` for the streams of a load that ``continue_cuts`` left out.
-
-    In ``keys``, each stream's ``low`` is moved back to where its frames may have changed.
-    """
+    """The ``changes`` to ``FRAMES`` for the streams of a load that ``continue_cuts`` left out."""
 
     def __init__(self, load: Load, keys: DataFrame) -> None:
         keys = materialize(keys)
-        self._load, self._chunks = load, load.rows
-        self.keys = keys.withColumn("low", F.col("low") - MAX_FRAME_BYTES)
+        self._load, self._keys, self._chunks = load, keys, load.rows
         self._spans, (has_history, ends_early) = materialize_and_observe(
             _spans_to_cut(keys, load.rows), "any(reach >= start)", f"any(until < {ENDLESS})"
         )
@@ -276,6 +281,6 @@ class Recut:
         last_chunks = self._chunks.join(at_end, "stream_id").where("last_byte >= start")
         last_chunks = last_chunks.select("stream_id", "byte_offset", "payload").distinct()
         renewed = _continued(carries, last_chunks).where("carry IS NOT NULL")
-        unchanged = self.keys.join(at_end, "stream_id", "left_anti")
+        unchanged = self._keys.join(at_end, "stream_id", "left_anti")
         tail = "stream_id", "carry.tail_offset", "carry.tail"
         return renewed.select(*tail).union(unchanged.select(*tail))

@@ -125,7 +125,8 @@ def test_batches_in_order_read_no_history_and_repeats_repair_nothing(spark, tmp_
     assert_same_rows(chunks.FREQUENCY.read(store), expected)
 
 
-def test_late_bytes_open_only_their_own_partitions(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("task_bytes", [cutting.TASK_BYTES, 2000])
+def test_late_bytes_open_only_their_own_partitions(spark, tmp_path, monkeypatch, task_bytes):
     monkeypatch.setattr(chunks, "HISTORY_BYTE_BITS", 18)
     fifty, sixty = (Pmu(format=0, analogs=500, nominal_hz=hz) for hz in (50, 60))
     run = data_frame(fifty.measure(freq=5)) * 4
@@ -140,6 +141,7 @@ def test_late_bytes_open_only_their_own_partitions(spark, tmp_path, monkeypatch)
     store = feed.deliver([row for row in sent if row not in held_back])
     buckets = dict(rows_of(store.read(PROGRESS).select("stream_id", "bucket")))
     assert len(set(buckets.values())) > 1
+    monkeypatch.setattr(cutting, "TASK_BYTES", task_bytes)
     # The hole lies in the first block, and the stream goes on in the sixth.
     with feed.readable_only(f"*/bucket={buckets['a']}/block=[05]"):
         feed.deliver(held_back)
