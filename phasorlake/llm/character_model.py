@@ -17,7 +17,6 @@ from phasorlake.sources.scratch import materialize
 
 ORDER = 5
 UNITS = 1 << 16
-MAX_GRAMS = 400_000
 # Symbols are code points. ``NOTHING`` leaves the state alone, and ``GAP`` ends a word.
 NOTHING, GAP = 0, ord(" ")
 UNSEEN_LETTER = 1e-3
@@ -34,12 +33,12 @@ def in_units(nats: np.ndarray | float) -> np.ndarray:
     return np.rint(np.multiply(nats, UNITS)).astype(np.int64)
 
 
-def count_character_grams(examples: DataFrame, max_grams: int = MAX_GRAMS) -> pa.Table:
+def count_character_grams(examples: DataFrame, max_grams: int | None = None) -> pa.Table:
     """Each ``gram`` of ``ORDER`` characters in the padded words of some texts, with its ``weight``.
 
-    Examples are taken in the order of their ``key`` for as long as they hold at most ``max_grams``
-    distinct grams, and all grams of those count. So the result is bounded in any script. A word
-    weighs a little less than its count, so that rare words shape the model as well.
+    A word weighs a little less than its count, so that rare words shape the model as well. Every
+    example counts, unless ``max_grams`` is given: then they are taken in the order of their ``key``
+    for as long as they hold at most so many distinct grams.
     """
     found = F.explode(F.split(F.lower(F.col("text").cast("string")), r"\P{L}+")).alias("word")
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
@@ -52,7 +51,7 @@ def count_character_grams(examples: DataFrame, max_grams: int = MAX_GRAMS) -> pa
         return grams.groupBy("gram").agg(F.sum("weight").alias("weight"), F.min("key").alias("key"))
 
     grams = materialize(grams_of(examples))
-    if grams.count() > max_grams:
+    if max_grams is not None and grams.count() > max_grams:
         earliest = grams.select("key").orderBy("key").limit(max_grams + 1)
         (too_far,) = earliest.agg(F.max("key")).first()
         grams = grams_of(examples.where(F.col("key") < too_far))

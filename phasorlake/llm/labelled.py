@@ -1,4 +1,4 @@
-"""The bounded sample of labelled documents on which a classifier is fitted."""
+"""The labelled documents on which a classifier is fitted: all of them, or a bounded sample."""
 
 from itertools import accumulate
 
@@ -8,6 +8,39 @@ from pyspark.sql import functions as F
 from phasorlake.llm.texts import utf8
 from phasorlake.sources.scratch import materialize
 
+# The labels of up to so many ids are broadcast, so that texts without one are not shuffled.
+_BROADCAST_IDS = 1_000_000
+
+
+def _labels_by_id(labels: DataFrame, label_col: str, id_col: str) -> DataFrame:
+    label = F.col(label_col).cast("double")
+    known = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label.alias("label"))
+    return known.groupBy("id").agg(F.avg("label").alias("label"))
+
+
+def _by_text(texts: DataFrame, known: DataFrame) -> DataFrame:
+    copies = texts.join(known, "id").groupBy(F.xxhash64("text").alias("key"), "text")
+    return copies.agg(F.avg("label").alias("label"))
+
+
+def labelled_examples(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """A stored table of every labelled text, as ``key``, binary ``text`` and ``label``.
+
+    Rows without an id or a label of 0 or 1 are no examples. Equal texts become one example with the
+    mean of their labels, so that a large group of copies counts once.
+    """
+    known = materialize(_labels_by_id(labels, label_col, id_col))
+    if known.count() <= _BROADCAST_IDS:
+        known = F.broadcast(known)
+    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
+    return materialize(_by_text(texts, known))
+
 
 def labelled_sample(
     docs: DataFrame,
@@ -23,23 +56,16 @@ def labelled_sample(
     1 are no examples. Equal texts become one example with the mean of their labels, so that a large
     group of copies counts once. ``key`` gives the examples a fixed order.
     """
-    label = F.col(label_col).cast("double")
-    known = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label.alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     chosen = (
-        known.groupBy("id")
-        .agg(F.avg("label").alias("label"))
+        _labels_by_id(labels, label_col, id_col)
         .join(texts.select("id").distinct(), "id", "left_semi")
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_examples)
     )
     tasks = docs.sparkSession.sparkContext.defaultParallelism
-    examples = materialize(
-        texts.join(F.broadcast(materialize(chosen)), "id")
-        .groupBy(F.xxhash64("text").alias("key"), "text")
-        .agg(F.avg("label").alias("label"))
-        .repartition(tasks, "key")
-    )
+    examples = _by_text(texts, F.broadcast(materialize(chosen)))
+    examples = materialize(examples.repartition(tasks, "key"))
     if examples.count() <= max_examples:
         return examples
     # Some ids name several texts.

@@ -1,23 +1,27 @@
 """A toxicity classifier that scores texts after their disguises are undone.
 
-Everything is learned from a bounded sample of labelled documents: the character model that restores
-words, a lexicon of the words and word beginnings that mark toxic texts, and a logistic model over
-that lexicon. Scoring broadcasts these and shuffles nothing.
+Everything is learned from all labelled documents: the character model that restores words, a
+lexicon of the words and word beginnings that mark toxic texts, and a logistic model over that
+lexicon. The examples stay on the executors, and only counts and gradients are collected. Scoring
+broadcasts the model and shuffles nothing.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.llm.character_model import MAX_GRAMS, CharacterModel, count_character_grams
+from phasorlake.llm.character_model import CharacterModel, count_character_grams
 from phasorlake.llm.deobfuscation import Restorer
-from phasorlake.llm.labelled import labelled_sample, within_bytes
+from phasorlake.llm.descent import minimise
+from phasorlake.llm.labelled import labelled_examples, labelled_sample, within_bytes
 from phasorlake.llm.texts import (
     Kernel,
     distinct_values,
@@ -28,18 +32,18 @@ from phasorlake.llm.texts import (
 )
 from phasorlake.sources.scratch import materialize
 
-MAX_EXAMPLES, MAX_EXAMPLE_BYTES = 25_000, 96 << 20
-
 # Beginnings of this many bytes are terms too, so that unseen forms of a toxic word count.
 _STEM_BYTES = (5, 7)
 _TERMS = "array<struct<term: long, uses: int>>"
+_LOSSES = "loss double, gradient array<double>, curvature array<double>"
 # A lexicon term is in at least so many toxic examples, and so many times as common in those.
 _LEAST_EXAMPLES, _LEAST_LIFT = 2, 4.0
 # The prior log odds that a term is toxic, and the share of a toxic term's texts that are toxic.
 _PRIOR_LOG_ODDS, _PURITY = -7.0, 0.95
 # Penalties on the weights: L1 for single terms, L2 for all, and L2 per example for the length.
 _SPARSITY, _RIDGE, _LENGTH_RIDGE = 0.3, 0.01, 0.001
-_STEPS, _STEP_SIZE = 1000, 0.1
+# Summing the loss of fewer examples than this takes less time than starting a task.
+_EXAMPLES_PER_TASK = 20_000
 
 # The rows, columns and values of a sparse matrix.
 _Features = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -80,10 +84,14 @@ def _terms(restored: pa.Array) -> pa.Array:
     return lists_by_owner(terms, owners, len(restored))
 
 
+def _with_sizes(restored: pa.Array) -> pa.Array:
+    return pc.make_struct(restored, _terms(restored).value_lengths(), field_names=["text", "size"])
+
+
 def _lexicon(examples: DataFrame) -> Lexicon:
     """Every term that enough toxic examples hold, and that is much rarer in clean ones."""
     is_toxic, toxic, clean = F.col("label") >= 0.5, F.col("toxic"), F.col("clean")
-    sizes = examples.agg(F.sum(F.when(is_toxic, F.size("terms"))), F.sum(F.size("terms"))).first()
+    sizes = examples.agg(F.sum(F.when(is_toxic, F.col("size"))), F.sum("size")).first()
     chance = ((sizes[0] or 0) + 1) / ((sizes[1] or 0) + 2)
     counts = (
         examples.select(F.explode(F.array_distinct("terms.term")).alias("term"), "label")
@@ -142,20 +150,41 @@ def _chances(features: _Features, weights: np.ndarray) -> np.ndarray:
     return _sigmoid(np.bincount(rows, weights[columns] * values))
 
 
-def _fit_weights(features: _Features, labels: np.ndarray, terms: int) -> np.ndarray:
-    """Logistic regression by projected Adam. No term may make a text look cleaner."""
-    rows, columns, values = features
-    weights, momentum, scale, sparsity, ridge = np.zeros((5, terms + 3))
-    sparsity[:terms], ridge[terms + 1] = _SPARSITY, _LENGTH_RIDGE * len(labels)
-    for step in range(_STEPS):
-        errors = _chances(features, weights) - labels
-        gradient = np.bincount(columns, errors[rows] * values, len(weights))
-        gradient = gradient + (_RIDGE + ridge) * weights + sparsity
-        momentum += 0.1 * (gradient - momentum)
-        scale += 0.05 * (gradient**2 - scale)
-        weights -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-        weights[: terms + 1] = np.maximum(weights[: terms + 1], 0)
-    return weights
+def _sum_losses(
+    batches: Iterator[pa.RecordBatch], lexicon: Broadcast, weights: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One row for a task's examples: their log loss, its gradient and its Hessian's diagonal."""
+    loss, (gradient, curvature) = 0.0, np.zeros((2, len(weights)))
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        features = _features(batch["hits"], batch["size"].to_numpy(), lexicon.value, labels)
+        rows, columns, values = features
+        log_odds = np.bincount(rows, weights[columns] * values)
+        chances = _sigmoid(log_odds)
+        loss += np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
+        gradient += np.bincount(columns, (chances - labels)[rows] * values, len(weights))
+        curvature += np.bincount(columns, (chances * (1 - chances))[rows] * values**2, len(weights))
+    yield pa.record_batch({"loss": [loss], "gradient": [gradient], "curvature": [curvature]})
+
+
+def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """Logistic regression, each step a pass over all examples. No term may make a text cleaner."""
+    context, terms, count = examples.sparkSession.sparkContext, len(lexicon.terms), examples.count()
+    tasks = min(1 + count // _EXAMPLES_PER_TASK, context.defaultParallelism)
+    hits = _in_lexicon(examples, lexicon).alias("hits")
+    narrow = examples.select("key", "label", "size", hits)
+    # A fixed order of the sums makes fits repeatable.
+    narrow = materialize(narrow.repartition(tasks, "key").sortWithinPartitions("key").drop("key"))
+    narrow, shared = narrow.coalesce(tasks), context.broadcast(lexicon)
+    sparsity, ridge = np.append(np.full(terms, _SPARSITY), np.zeros(3)), np.full(terms + 3, _RIDGE)
+    ridge[terms + 1] += _LENGTH_RIDGE * count
+
+    def loss_at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = narrow.mapInArrow(partial(_sum_losses, lexicon=shared, weights=weights), _LOSSES)
+        penalty = weights @ (sparsity + ridge * weights / 2), sparsity + ridge * weights, ridge
+        return tuple(np.sum(parts, axis=0) for parts in zip(penalty, *sums.collect()))
+
+    return minimise(loss_at, np.append(np.zeros(terms + 1), [-np.inf, -np.inf]))
 
 
 def _after_restoring(
@@ -176,27 +205,30 @@ def fit_toxicity(
     label_col: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_examples: int = MAX_EXAMPLES,
-    max_bytes: int = MAX_EXAMPLE_BYTES,
-    max_grams: int = MAX_GRAMS,
+    max_examples: int | None = None,
+    max_bytes: int | None = None,
+    max_grams: int | None = None,
 ) -> ToxicityModel:
-    """Fit on a ``labelled_sample`` of at most ``max_examples`` whole texts and ``max_bytes``.
+    """Fit on all ``labelled_examples``. No text, term or gram is left out.
 
-    The character model learns from as many of those as hold ``max_grams`` distinct grams, and takes
-    at most 150 bytes for each. Nothing else bounds the model: no term or gram is cut off.
+    The character model takes at most 150 bytes for each distinct gram. For a quick trial or a
+    smaller model, ``max_examples`` and ``max_bytes`` ask for a ``labelled_sample`` instead, and
+    ``max_grams`` for a character model of as many examples as hold so many grams.
     """
-    sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
-    sample = within_bytes(sample, max_bytes)
-    characters = CharacterModel(count_character_grams(sample, max_grams))
-    terms = _after_restoring(docs, characters, "text", _terms, _TERMS)
-    examples = materialize(sample.select("key", "label", terms.alias("terms")))
+    if max_examples is None:
+        texts = labelled_examples(docs, labels, label_col, id_col, text_col)
+    else:
+        texts = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
+    if max_bytes is not None:
+        texts = within_bytes(texts, max_bytes)
+    characters = CharacterModel(count_character_grams(texts, max_grams))
+    read = _after_restoring(docs, characters, "text", _with_sizes, "text binary, size int")
+    # Terms take over twice the room of their text, so they are derived anew instead of stored.
+    restored = materialize(texts.select("key", "label", read.alias("read")))
+    terms = over_texts("read.text", lambda: _terms, _TERMS)
+    examples = restored.select("key", "label", "read.size", terms.alias("terms"))
     lexicon = _lexicon(examples)
-    hits = _in_lexicon(examples, lexicon).alias("hits")
-    table = examples.select("key", "label", F.size("terms").alias("size"), hits).toArrow()
-    _, label, size, hits = (column.combine_chunks() for column in table.sort_by("key").columns)
-    features = _features(hits, size.to_numpy(), lexicon, label.to_numpy())
-    weights = _fit_weights(features, label.to_numpy(), len(lexicon.terms))
-    return ToxicityModel(characters, lexicon, weights)
+    return ToxicityModel(characters, lexicon, _fit_weights(examples, lexicon))
 
 
 def restore_texts(

@@ -11,6 +11,7 @@ import pytest
 
 from phasorlake.llm import queries
 from phasorlake.llm.character_model import count_character_grams
+from phasorlake.llm.descent import minimise
 from phasorlake.llm.labelled import labelled_sample, within_bytes
 from phasorlake.llm.neighbour_quality import fit_quality, score_quality, term_vectors
 from phasorlake.llm.texts import hash_bytes
@@ -148,6 +149,41 @@ def test_the_model_keeps_every_toxic_term_and_every_gram(spark):
     assert score_toxicity(documents(spark, regrouped), model).where("score < 0.7").isEmpty()
 
 
+def test_every_labelled_text_is_counted(spark):
+    # Made up for the test: 27,000 distinct texts, of which every tenth holds an insult.
+    rows = spark.range(27_000).selectExpr("id AS doc_id", "int(id % 10 = 0) AS toxic")
+    text = "if(toxic = 1, 'clown ', 'hello ') || translate(doc_id, '0123456789', 'abcdefghij')"
+    lexicon = fit_toxicity(rows.selectExpr("doc_id", f"{text} AS text"), rows).lexicon
+    insult = hash_bytes(pa.array([b"clown"], pa.large_binary())).view(np.int64)
+    assert lexicon.toxic[lexicon.terms == insult].tolist() == [2700]
+
+
+def test_grams_are_counted_in_all_texts_by_default(spark):
+    # Made up for the test: random ideographs, so that hardly any gram occurs twice.
+    rng = random.Random(3)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x5A00)) for _ in range(99)) for _ in range(4200)]
+    grams = count_character_grams(documents(spark, texts).selectExpr("doc_id AS key", "text"))
+    assert grams["weight"].to_numpy().sum() == 420_000
+
+
+def test_the_descent_ends_where_no_allowed_move_lowers_the_loss():
+    rng = np.random.default_rng(4)
+    features = np.c_[rng.random((2000, 30)) < 0.1, np.ones(2000)]
+    labels = rng.logistic(size=2000) < features @ np.append(rng.normal(size=30), -1)
+    floors = np.append(np.zeros(30), -np.inf)
+
+    def loss_at(weights):
+        log_odds = features @ weights
+        chances = 1 / (1 + np.exp(-log_odds))
+        loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
+        return loss, (chances - labels) @ features, chances * (1 - chances) @ features**2
+
+    weights = minimise(loss_at, floors)
+    gradient, is_held = loss_at(weights)[1], weights == floors
+    assert (weights >= floors).all() and is_held.any() and (gradient[is_held] > 0).all()
+    assert gradient[~is_held] == pytest.approx(0, abs=0.1)
+
+
 def test_a_script_with_countless_grams_gives_a_bounded_model(spark):
     # Made up for the test: random ideographs, so that hardly any gram occurs twice.
     rng = random.Random(2)
