@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from phasorlake.analytics.lines import neighbours
 from phasorlake.functions.clock import MILLISECOND, SECOND
 from phasorlake.jobs import studies
-from phasorlake.models import anomalies, classifier, clusters, estimation, forecast
+from phasorlake.models import anomalies, classifier, clusters, estimation, forecast, recovery
 from phasorlake.models.origins import event_origins
 from phasorlake.models.recovery import missing_phasor_recovery, with_site_ratings
 from phasorlake.models.swings import swing_modes
@@ -360,6 +360,32 @@ def test_gaps_of_any_length_are_rebuilt_in_full_and_the_rest_is_reported(spark):
     assert_same_rows(recovered.drop(*HOW_SURE), expected, tolerance=1e-6)
 
 
+def test_recovery_stores_no_row_per_ratio_and_instant(spark, monkeypatch):
+    def voltages(pmu_id, t):
+        return [cmath.rect(1_000 + 20 * pmu_id, math.sin(t) + 2 * phase) for phase in range(3)]
+
+    def counting(rows, materialize=recovery.materialize):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    sizes, gap = [], range(100, 1_900)
+    rows = [
+        reading(pmu_id, t, voltages=voltages(pmu_id, t))
+        for pmu_id in (0, 1)
+        for t in range(2_000)
+        if pmu_id == 0 or t not in gap
+    ]
+    monkeypatch.setattr(recovery, "materialize", counting)
+    recovered = missing_phasor_recovery(dataframe(spark, "readings", rows), chain(spark, 5.0))
+    expected = [
+        (1, MIDNIGHT + t * SECOND, "voltage", phase, "lost", *cmath.polar(value), 1)
+        for t in gap
+        for phase, value in enumerate(voltages(1, t), 1)
+    ]
+    assert_same_rows(recovered.drop(*HOW_SURE), expected, tolerance=1e-6)
+    assert max(sizes) <= len(rows)
+
+
 def test_rebuilt_voltages_are_rated_by_their_site(spark):
     rebuilt = [(1, "current", 9.0), *((pmu_id, "voltage", 950.0) for pmu_id in (1, 2, 3, 4))]
     rated = [(1, "north", 1000.0), (2, "north", 0.0), (3, None, math.nan)]
