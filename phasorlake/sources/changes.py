@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phasorlake.sources.store import Commit
+from phasorlake.sources.store import Commit, LayOut, by_partition
 
 
 def added(rows: DataFrame) -> DataFrame:
@@ -43,9 +43,10 @@ def apply_changes(
     changes: DataFrame,
     identity: Sequence[str],
     partition_by: Sequence[str],
+    lay_out: LayOut = by_partition,
 ) -> DataFrame:
     """Overwrite the partitions that lose a row, append to the others, and return the changes."""
-    written, overturned = commit.append_except(table, changes, "retracted", partition_by)
+    written, overturned = commit.append_except(table, changes, "retracted", partition_by, lay_out)
     if overturned:
         stored = commit.store.read(table, overturned)
         kept = stored.join(written.where("retracted"), list(identity), "left_anti")

@@ -47,6 +47,9 @@ _MARKERS = "_commits"
 # A run keeps its latest markers, since a reader may be about to open one of them.
 _MARKERS_KEPT = 8
 
+# Takes rows and their partition columns, and deals the rows to the tasks that write them.
+LayOut = Callable[..., DataFrame]
+
 
 def by_partition(rows: DataFrame, *columns: str) -> DataFrame:
     """Ready rows for writing: small partitions get few files, and large ones many tasks."""
@@ -189,18 +192,29 @@ class Commit:
         self.additions[table] = staged
         self.grown[table] = self._partitions(staged, len(partition_by))
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        lay_out: LayOut = by_partition,
+    ) -> DataFrame:
         """Add ``rows`` to the table."""
-        laid_out = by_partition(rows, *partition_by)
+        laid_out = lay_out(rows, *partition_by)
         staged, written = self._write(table, laid_out, "append", partition_by, "parquet")
         self._join(table, staged, partition_by)
         return written
 
     def append_except(
-        self, table: str, rows: DataFrame, flag: str, partition_by: Sequence[str]
+        self,
+        table: str,
+        rows: DataFrame,
+        flag: str,
+        partition_by: Sequence[str],
+        lay_out: LayOut = by_partition,
     ) -> tuple[DataFrame, list[str]]:
         """``append`` the rows whose ``flag`` is clear. Gives all, and the others' partitions."""
-        laid_out = by_partition(rows, *partition_by)
+        laid_out = lay_out(rows, *partition_by)
         staged, written = self._write(table, laid_out, "append", [flag, *partition_by], "parquet")
         self.tables[table]["schema"] = rows.drop(flag).schema.jsonValue()
         self._join(table, self._made(f"{staged}/{flag}=false"), partition_by)

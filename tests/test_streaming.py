@@ -7,10 +7,12 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from phasorlake.functions.clock import HOUR, SECOND
+from phasorlake.jobs import progress
 from phasorlake.jobs.progress import PARTITIONS, PROGRESS
 from phasorlake.queries import streams as queries
 from phasorlake.sources.store import Store
@@ -103,6 +105,20 @@ def test_chunks_in_any_order(spark, tmp_path, monkeypatch, task_bytes):
     assert_same_rows(feed.plain(chunks.FREQUENCY), expected)
 
 
+def test_a_backlog_is_written_in_even_shares(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(progress, "WRITE_BYTES", 20_000)
+    pmu = Pmu(format=0)
+    data = [data_frame(pmu.measure(freq=n)) for n in range(3_000)]
+    sent = [(name, 0, config_frame(pmu) + b"".join(data[:100]), 0) for name in "abc"]
+    sent.append(("long", 0, config_frame(pmu) + b"".join(data), 0))
+    feed = Feed(spark, tmp_path, "chunks", chunks.frequency_stream)
+    store = feed.deliver(sent)
+    expected = stated_on("frequency_series", frames=frames_cut_from(sent))
+    assert_same_rows(chunks.FREQUENCY.read(store), expected)
+    files = Path(feed.output, chunks.FREQUENCY.name).rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) * len(data[0]) < 24_000
+
+
 def test_batches_in_order_read_no_history_and_repeats_repair_nothing(spark, tmp_path, monkeypatch):
     pmu, rng = Pmu(format=0), random.Random(3)
     data = b"".join(
