@@ -15,6 +15,7 @@ from phasorlake.jobs.progress import History, Load
 from phasorlake.jobs.rebinding import CONFIG_FRAMES, FRAMES, Decoding, rebind, record_configs
 from phasorlake.operators.binding import BYTE_BLOCK_BITS, bind_spans, records_of
 from phasorlake.operators.records import frequency_series
+from phasorlake.plans.groups import send_small_batches
 from phasorlake.schemas import FRAME_KEY
 from phasorlake.sources.changes import added
 from phasorlake.sources.scratch import materialize, materialize_and_observe
@@ -71,6 +72,7 @@ def _with_repairs(
 
 def _cut_and_decode(commit: Commit, batch: DataFrame, decoding: Decoding | None) -> DataFrame:
     """Take in one batch, and return its changes: to the results, or else to ``FRAMES``."""
+    send_small_batches(batch.sparkSession)
     sized = batch.selectExpr("*", "byte_offset + length(payload) - 1 AS last_byte")
     filled = sized.where("last_byte >= byte_offset")
     load = Load(commit, filled, CHUNKS, HISTORY_BYTE_BITS, "last_byte", CARRY)

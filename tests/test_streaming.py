@@ -119,6 +119,17 @@ def test_a_backlog_is_written_in_even_shares(spark, tmp_path, monkeypatch):
     assert max(pq.read_metadata(file).num_rows for file in files) * len(data[0]) < 24_000
 
 
+def test_a_stream_sends_python_small_batches_in_its_own_session(spark, tmp_path):
+    setting, limits = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    session = spark.newSession()
+    feed = Feed(session, tmp_path, "chunks", chunks.split_stream)
+    feed.deliver(
+        [("s", 0, config_frame(Pmu()), 0)],
+        sink=lambda rows, _: limits.append(rows.sparkSession.conf.get(setting, None)),
+    )
+    assert limits == [str(2 << 20)] and session.conf.get(setting, None) is None
+
+
 def test_batches_in_order_read_no_history_and_repeats_repair_nothing(spark, tmp_path, monkeypatch):
     pmu, rng = Pmu(format=0), random.Random(3)
     data = b"".join(
