@@ -78,7 +78,9 @@ def classify_disturbances(
     with store.commit() as commit:
         features = materialize(classifier.window_features(readings, windows, max_feature))
         if model := classifier.fit_classifier(features):
-            model.save(commit.new_folder("model"))
+            model.save(folder := commit.new_folder("model"))
+            # A fresh forest of up to two classes holds its session, which tasks may not serialize.
+            model = PipelineModel.load(folder)
         predictions = commit.replace("predictions", classifier.classify(features, model))
         commit.replace("accuracy", classifier.held_out_accuracy(predictions))
     return store.read("predictions")
