@@ -23,8 +23,8 @@ UNSEEN_LETTER = 1e-3
 
 _COUNT_POWER = 0.8
 _SYMBOL_BITS = 21
-# Steps from so many states by so many symbols are worked out in advance, and others when needed.
-_COMMON_STATES, _COMMON_SYMBOLS = 1 << 16, 64
+# So many steps, by at most so many symbols, are worked out in advance, and others when needed.
+_COMMON_STEPS, _COMMON_SYMBOLS = 1 << 22, 64
 _ROOT = 0
 
 
@@ -59,7 +59,7 @@ def count_character_grams(examples: DataFrame, max_grams: int | None = None) ->
 
 
 def _commonest(counts: np.ndarray, most: int) -> np.ndarray:
-    return np.sort(np.argsort(-counts, kind="stable")[: min(most, np.count_nonzero(counts))])
+    return np.argsort(-counts, kind="stable")[: min(most, np.count_nonzero(counts))]
 
 
 class CharacterModel:
@@ -94,9 +94,9 @@ class CharacterModel:
             levels.append([keys, *(part.astype(np.int32) for part in (following[first], *costs))])
         self._keys, self._following, self._costs, self._backoffs = map(np.concatenate, zip(*levels))
         visits = np.bincount(np.concatenate(contexts), np.tile(weights, ORDER))
-        self._common_states = _commonest(visits, _COMMON_STATES)
         letters = _commonest(np.bincount(last, weights), _COMMON_SYMBOLS)
         self._common_symbols = np.union1d(letters, [NOTHING, GAP])
+        self._common_states = _commonest(visits, _COMMON_STEPS // len(letters))
 
     def _look_up(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_idle = (symbols == NOTHING) | (symbols == GAP) & (states == self.start)
@@ -115,26 +115,42 @@ class CharacterModel:
 
     @cached_property
     def _common_steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cost and state in one number, for the commonest states and symbols, and where each is.
+        """A table with a row for each common symbol and a column for each common state.
 
-        All others are in the first row or column, which hold -1.
+        A cell holds a cost and the column of the next state in one number. The commonest states
+        come first, so that the cells in use lie close together. All other symbols and states are
+        in the first row or column, which hold 0: a walk that gets there stays there.
         """
         states, symbols = self._common_states, self._common_symbols
-        steps = np.full((len(states) + 1, len(symbols) + 1), -1)
-        for column, symbol in enumerate(symbols, 1):
-            following, costs = self._look_up(states, np.full_like(states, symbol))
-            steps[1:, column] = costs << 32 | following
-        rows, columns = np.zeros(len(self._shorter), np.intp), np.zeros(symbols[-1] + 2, np.intp)
-        rows[states] = np.arange(1, len(states) + 1) * steps.shape[1]
-        columns[symbols] = np.arange(1, len(symbols) + 1)
+        steps = np.zeros((len(symbols) + 1, len(states) + 1), np.int64)
+        rows, columns = np.zeros(symbols[-1] + 2, np.intp), np.zeros(len(self._shorter), np.intp)
+        rows[symbols] = np.arange(1, len(symbols) + 1) * steps.shape[1]
+        columns[states] = np.arange(1, len(states) + 1)
+        ascending = np.sort(states)
+        for row, symbol in zip(steps[1:], symbols):
+            following, costs = self._look_up(ascending, np.full_like(states, symbol))
+            row[columns[ascending]] = costs << 32 | columns[following]
         return steps.ravel(), rows, columns
 
-    def advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The state after each symbol, and the symbol's cost. A second gap in a row is free."""
+    def advance(self, states: np.ndarray, *symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each state after its symbol of every array in turn, and what these cost together.
+
+        A second gap in a row is free.
+        """
         table, rows, columns = self._common_steps
-        steps = table.take(rows.take(states) + columns.take(symbols, mode="clip"))
-        if steps.min(initial=0) < 0:
-            rare = np.flatnonzero(steps < 0)
-            following, costs = self._look_up(states[rare], symbols[rare])
-            steps[rare] = costs << 32 | following
-        return steps & 0xFFFFFFFF, steps >> 32
+        reached, costs = columns.take(states, mode="clip"), np.zeros(len(states), np.int64)
+        for spelt in symbols:
+            reached += rows.take(spelt, mode="clip")
+            reached = table.take(reached, mode="clip")
+            costs += reached
+            reached &= 0xFFFFFFFF
+        costs >>= 32
+        following = self._common_states.take(reached - 1, mode="clip")
+        if not reached.all():
+            rare = np.flatnonzero(reached == 0)
+            following[rare], costs[rare] = states[rare], 0
+            step = self.advance if len(symbols) > 1 else self._look_up
+            for spelt in symbols:
+                following[rare], spelling = step(following[rare], spelt[rare])
+                costs[rare] += spelling
+        return following, costs

@@ -7,7 +7,6 @@ the result under a character language model.
 """
 
 import math
-import re
 import sys
 import unicodedata
 from enum import IntEnum
@@ -36,7 +35,7 @@ _LETTERLESS = 24
 
 _END = "\n"
 _CLOSING = ".,:;?!"
-_INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
+_INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
 # The characters with readings of their own, behind one for all other signs and one for all letters.
 _TELLING = [".", "a", " ", _END, *LOOK_ALIKES, *_CYRILLIC_TWINS]
 
@@ -80,8 +79,17 @@ def _within_runs(flags: np.ndarray, length: int) -> np.ndarray:
 
 
 def _tidied(text: bytes) -> str:
-    visible = _INVISIBLE.sub("", text.decode(errors="replace"))
-    return " ".join(unicodedata.normalize("NFKC", visible).lower().split()) + _END
+    visible = text.decode(errors="replace")
+    for character in _INVISIBLE:
+        visible = visible.replace(character, "")
+    return unicodedata.normalize("NFKC", visible).lower() + _END
+
+
+def _single_spaced(characters: np.ndarray) -> np.ndarray:
+    """Lines of code points without repeated spaces, and without any at either end of a line."""
+    is_space = characters == GAP
+    characters = characters[~(is_space & np.roll(is_space | (characters == ord(_END)), 1))]
+    return characters[(characters != GAP) | np.roll(characters != ord(_END), -1)]
 
 
 class Restorer:
@@ -92,10 +100,20 @@ class Restorer:
         self._decode = Decoder(model, self.readings)
         everything = np.arange(sys.maxunicode + 1, dtype="<u4")
         self._is_letter = np.strings.isalpha(everything.view("<U1"))
+        self._is_space = np.strings.isspace(everything.view("<U1"))
         self._is_closing = np.isin(everything, [*map(ord, _CLOSING)])
         self._kinds = self._is_letter.astype(np.uint8)
         self._kinds[[*map(ord, _TELLING)]] = range(len(_TELLING))
 
+    def _characters(self, texts: pa.Array) -> np.ndarray:
+        """The code points of a line for each text, with one space between its words."""
+        lines = [*map(_tidied, texts.to_pylist())]
+        characters = np.frombuffer("".join(lines).encode("utf-32-le"), "<i4").copy()
+        unusual = np.flatnonzero((characters < ord(" ")) | (characters > ord("~")))
+        characters[unusual[self._is_space[characters[unusual]]]] = ord(" ")
+        characters[np.cumsum([*map(len, lines)], dtype=np.intp) - 1] = ord(_END)
+        return _single_spaced(characters)
+
     def _is_loose(self, characters: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
         ends = np.flatnonzero((characters == ord(" ")) | (characters == ord(_END)))
         sizes = np.diff(ends, prepend=-1)
@@ -114,8 +132,7 @@ class Restorer:
 
     def lattice(self, texts: pa.Array) -> Lattice:
         """One lattice for a batch of binary texts, in lower case and with a column behind each."""
-        tidied = "".join(map(_tidied, texts.to_pylist()))
-        characters = np.frombuffer(tidied.encode("utf-32-le"), "<i4")
+        characters = self._characters(texts)
         is_letter = self._is_letter[characters]
         is_wedged = np.roll(is_letter, 1) & np.roll(is_letter, -1)
         settings = is_wedged * np.uint8(Setting.WEDGED)
@@ -129,5 +146,5 @@ class Restorer:
         """Each binary text as its restored words, separated by single spaces."""
         lattice = self.lattice(texts)
         read = np.where(lattice.characters == ord(_END), np.int32(ord(_END)), self._decode(lattice))
-        lines = read[read != NOTHING].tobytes().decode("utf-32-le").encode().split(_END.encode())
-        return pa.array([b" ".join(line.split()) for line in lines[:-1]], pa.large_binary())
+        lines = _single_spaced(read[read != NOTHING]).tobytes().decode("utf-32-le").encode()
+        return pa.array(lines.split(_END.encode())[:-1], pa.large_binary())

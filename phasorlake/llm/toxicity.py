@@ -44,6 +44,8 @@ _PRIOR_LOG_ODDS, _PURITY = -7.0, 0.95
 _SPARSITY, _RIDGE, _LENGTH_RIDGE = 0.3, 0.01, 0.001
 # Summing the loss of fewer examples than this takes less time than starting a task.
 _EXAMPLES_PER_TASK = 20_000
+# A lattice takes many times the bytes of its text, so batches are smaller than usual.
+_RESTORED_AT_ONCE = 512 << 10
 
 # The rows, columns and values of a sparse matrix.
 _Features = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -196,7 +198,7 @@ def _after_restoring(
         restorer = Restorer(shared.value)
         return lambda texts: finish(restorer.restore(texts))
 
-    return over_texts(text, start_task, returns)
+    return over_texts(text, start_task, returns, _RESTORED_AT_ONCE)
 
 
 def fit_toxicity(

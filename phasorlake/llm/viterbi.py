@@ -17,7 +17,7 @@ from phasorlake.llm.texts import Memo
 # The symbol of a reading that gives the column's own character.
 ITSELF = -1
 
-_STRETCHES_AT_ONCE = 8192
+_STRETCHES_AT_ONCE = 2048
 # Stretches that together need more entries than this are decoded in two halves.
 _MAX_ENTRIES = 1 << 21
 # Arrays only pay for so many stretches; the few that are longer than all others go one by one.
@@ -66,9 +66,9 @@ class Decoder:
 
         ends = np.flatnonzero((room >= ORDER) | np.equal(behind, GAP).any(axis=0)) + 1
         lengths = np.diff(ends, prepend=0)
-        starts, states = ends - lengths, np.full(len(ends), self._model.start)
-        for back in range(ORDER - 1, 0, -1):
-            states = self._model.advance(states, read.take(places[starts] - back, mode="wrap"))[0]
+        starts, fresh = ends - lengths, np.full(len(ends), self._model.start)
+        ahead = (read.take(places[starts] - back, mode="wrap") for back in range(ORDER - 1, 0, -1))
+        states, _ = self._model.advance(fresh, *ahead)
         stretches = np.stack([starts, lengths, states]).take(np.argsort(-lengths, kind="stable"), 1)
 
         chosen = np.empty(len(forks), np.int32)
@@ -86,25 +86,33 @@ class Decoder:
         (starts, lengths, states), readings = stretches, self._readings
         owners, costs, trail, entries = np.arange(len(starts)), np.zeros_like(starts), [], 0
         for step, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            places = starts[owners[: np.searchsorted(owners, unfinished)]] + step
-            counts = readings.counts.take(forks[places, 0])
+            # Rows are fetched once per stretch, so that the edges only read short, dense arrays.
+            met = forks.take(starts[:unfinished] + step, 0)
+            kinds, characters, *behind = met.T.astype(np.intp, order="C")
+            owners = owners[: np.searchsorted(owners, unfinished)]
+            kinds = kinds[owners]
+            counts = readings.counts[kinds]
             entries += counts.sum()
             if entries > _MAX_ENTRIES and len(starts) > 1:
                 trail.clear()
                 for half in np.array_split(stretches, 2, axis=1):
                     self._decode_together(forks, half, out)
                 return
-            parents = np.repeat(np.arange(len(places)), counts)
-            kinds, characters, *behind = forks.take(places[parents], 0).T
-            edges = np.arange(len(parents))
-            choices = readings.firsts.take(kinds) + edges - (np.cumsum(counts) - counts)[parents]
-            symbols = readings.symbols[choices]
-            symbols += (symbols == ITSELF) * (characters - ITSELF)
-            owners, states = owners[parents], states[parents]
-            costs = costs[parents] + readings.costs[choices]
-            for spelt in (symbols, *behind):
-                states, spelling = self._model.advance(states, spelt)
-                costs += spelling
+            parents = np.repeat(np.arange(len(owners)), counts)
+            choices = (readings.firsts[kinds] + counts - np.cumsum(counts))[parents]
+            choices += np.arange(len(parents))
+            owners, symbols = owners[parents], readings.symbols[choices]
+            literal = np.flatnonzero(symbols == ITSELF)
+            symbols[literal] = characters[owners[literal]]
+            states, spelling = self._model.advance(states[parents], symbols)
+            costs = costs[parents] + readings.costs[choices] + spelling
+
+            # Within a run of signs, where edges are most, nothing lies behind a fork.
+            followed = np.flatnonzero((behind[0] != NOTHING)[owners])
+            whose = owners[followed]
+            certain = (spelt[whose] for spelt in behind)
+            states[followed], spelling = self._model.advance(states[followed], *certain)
+            costs[followed] += spelling
 
             best = _cheapest(owners * (states.max() + 1) + states, costs)
             owners, states, costs = owners[best], states[best], costs[best]
@@ -152,5 +160,8 @@ def _cheapest(targets: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """For each distinct target in order, the first of the cheapest edges that lead to it."""
     edges, bits = np.arange(len(targets)), len(targets).bit_length()
     ordered, mask = np.sort(targets << bits | edges), (1 << bits) - 1
-    firsts = np.flatnonzero(np.append(True, ordered[1:] ^ ordered[:-1] > mask))
-    return np.minimum.reduceat((costs << bits | edges)[ordered & mask], firsts) & mask
+    groups = np.zeros_like(edges)
+    np.cumsum(ordered[1:] ^ ordered[:-1] > mask, out=groups[1:])
+    least = np.full(groups[-1] + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, groups, (costs << bits | edges)[ordered & mask])
+    return least & mask

@@ -3,14 +3,18 @@
 import itertools
 import math
 import random
+import string
+import sys
+import unicodedata
 from collections import Counter
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from phasorlake.llm import queries, viterbi
+from phasorlake.llm import character_model, queries, viterbi
 from phasorlake.llm.character_model import (
     NOTHING,
     ORDER,
@@ -114,3 +118,51 @@ def test_the_chances_of_all_symbols_add_up_to_at_most_one(grams):
         state, _ = model.advance(state, np.array([ord(letter)]))
         _, costs = model.advance(state.repeat(len(symbols)), symbols)
         assert 0.99 < np.exp(-costs / UNITS).sum() < 1.0001
+
+
+def test_an_edge_within_a_run_of_signs_takes_one_step_of_the_model(grams, monkeypatch):
+    model = CharacterModel(grams)
+    monkeypatch.setattr(model, "advance", advance := Mock(wraps=model.advance))
+    monkeypatch.setattr(viterbi, "_cheapest", cheapest := Mock(wraps=viterbi._cheapest))
+    Restorer(model).restore(batch([f"the {'!' * 20} end"] * 40))
+    steps = sum(len(spelt) for call in advance.call_args_list for spelt in call.args[1:])
+    edges = sum(len(call.args[0]) for call in cheapest.call_args_list)
+    assert edges <= steps < 1.5 * edges
+
+
+def test_many_states_over_a_small_alphabet_need_no_search(monkeypatch):
+    rng = random.Random(2)
+    spelt = sorted({"".join(rng.choices(string.ascii_lowercase, k=ORDER)) for _ in range(80_000)})
+    model = CharacterModel(pa.table({"gram": spelt, "weight": [1] * len(spelt)}))
+    states = np.arange(len(model._shorter))
+    assert len(states) > 80_000
+    letters = np.full_like(states, ord("e"))
+    model.advance(states[:1], letters[:1])
+    monkeypatch.setattr(model, "_look_up", search := Mock(wraps=model._look_up))
+    model.advance(states, letters)
+    search.assert_not_called()
+
+
+@pytest.mark.parametrize("table_size", [100, 20_000, 1 << 22])
+def test_a_walk_is_the_same_however_little_of_the_model_is_tabled(grams, monkeypatch, table_size):
+    monkeypatch.setattr(character_model, "_COMMON_STEPS", table_size)
+    rng, model = np.random.default_rng(3), CharacterModel(grams)
+    starts = rng.integers(len(model._shorter), size=20_000)
+    symbols = rng.choice([NOTHING, *map(ord, "theandor  éж語")], (ORDER, len(starts)))
+    states, costs = starts, 0
+    for length, spelt in enumerate(symbols, 1):
+        states, spelling = model._look_up(states, spelt)
+        costs = costs + spelling
+        assert np.array_equal(model.advance(starts, *symbols[:length]), [states, costs])
+
+
+def test_any_white_space_becomes_one_column_between_words(grams):
+    rng, invisible = random.Random(4), "\N{SOFT HYPHEN}\N{ZERO WIDTH NON-JOINER}\N{WORD JOINER}"
+    spaces = [*filter(str.isspace, map(chr, range(sys.maxunicode + 1)))]
+    # Made-up scraps of white space, control characters and letters that change when tidied.
+    signs = [*spaces, *invisible, *"aB1.\0\x7fİΣﬁ¨" * 3]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(9))) for _ in range(2000)]
+    visible = (text.translate(dict.fromkeys(map(ord, invisible))) for text in texts)
+    lines = (" ".join(unicodedata.normalize("NFKC", text).lower().split()) for text in visible)
+    columns = Restorer(CharacterModel(grams)).lattice(batch(texts)).characters
+    assert "".join(map(chr, columns)) == "".join(line + "\n" for line in lines)
